@@ -1,0 +1,76 @@
+"""Building blocks that put names and values into Spark SQL expressions safely."""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Iterable, Mapping
+from numbers import Integral, Real
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_NEEDS_ESCAPE = re.compile(r"[\\'$\x00-\x1f]")
+
+
+def exprs(*texts: str) -> list[Column]:
+    """Columns for ``agg`` and ``groupBy``, which have no variant that takes text."""
+    return [F.expr(text) for text in texts]
+
+
+def quoted(name: str) -> str:
+    """A column name as an identifier, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def literal(value: object) -> str:
+    """A Python value as a constant. Floats stay exact doubles; sequences become arrays."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, bool):
+        return str(value).upper()
+    if isinstance(value, Integral):
+        return f"({int(value)})"
+    if isinstance(value, Real):
+        return f"double('{float(value)!r}')"
+    if isinstance(value, str):
+        return "'" + _NEEDS_ESCAPE.sub(lambda found: f"\\u{ord(found[0]):04x}", value) + "'"
+    if isinstance(value, bytes):
+        return f"X'{value.hex()}'"
+    return array_of(map(literal, value))
+
+
+def array_of(items: Iterable[str]) -> str:
+    """An array of the given expressions."""
+    return f"array({', '.join(items)})"
+
+
+def one_of(value: str, options: Iterable[object]) -> str:
+    """Whether the value equals one of the constants."""
+    listed = ", ".join(map(literal, options))
+    return f"({value} IN ({listed}))" if listed else "FALSE"
+
+
+def all_of(conditions: Iterable[str]) -> str:
+    """The conjunction of the conditions; true when there are none."""
+    return "(" + (" AND ".join(f"({condition})" for condition in conditions) or "TRUE") + ")"
+
+
+def first_match(branches: Iterable[tuple[str, str]], otherwise: str = "NULL") -> str:
+    """The result of the first (condition, result) branch that holds."""
+    whens = " ".join(f"WHEN {condition} THEN {result}" for condition, result in branches)
+    return f"CASE {whens} ELSE {otherwise} END" if whens else otherwise
+
+
+def recode(value: str, mapping: Mapping[object, object], otherwise: str = "NULL") -> str:
+    """Translate constants into constants."""
+    branches = [(f"{value} = {literal(old)}", literal(new)) for old, new in mapping.items()]
+    return first_match(branches, otherwise)
+
+
+def stacked(rows: Iterable[Iterable[str]], *names: str) -> str:
+    """A generator that turns one row into several, each given as a list of expressions."""
+    structs = (
+        "struct(" + ", ".join(f"{cell} AS {quoted(name)}" for cell, name in zip(row, names)) + ")"
+        for row in rows
+    )
+    return f"inline({array_of(structs)})"
