@@ -1,5 +1 @@
-"""Scalar functions.
-
-Each takes Spark SQL expressions as text and returns one, ready for ``selectExpr``, ``where`` or
-``expr``. The few that Spark cannot compute itself are pandas UDFs and take columns.
-"""
+"""Scalar functions: each takes columns or column names and returns a column."""

@@ -1,50 +1,60 @@
-"""Reading dates, numbering calendar periods and encoding cycles."""
+"""Reading dates, stepping through calendar periods and encoding cycles."""
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Sequence
 
-from tamis.functions.sql import first_match
-from tamis.functions.text import matches, replace_pattern
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tamis.functions.columns import ColumnOrName, as_column, first_match
+from tamis.functions.text import matches
 
 # What each letter of a date layout stands for. There is no year 0.
 _FIELDS = {"y": "(?<y>(?!0000)[0-9]{4})", "m": "(?<m>[0-9]{1,2})", "d": "(?<d>[0-9]{1,2})"}
 
-# For each period: its running number from a date, and its last day from that number.
-_PERIODS = {
-    "day": ("unix_date({})", "date_from_unix_date({})"),
-    "week": ("int(floor((unix_date({}) + 3) / 7))", "date_from_unix_date(7 * {} + 3)"),
-    "month": ("(12 * (year({0}) - 1970) + month({0}))", "add_months(DATE'1969-12-31', {})"),
-    "quarter": ("(4 * (year({0}) - 1970) + quarter({0}))", "add_months(DATE'1969-12-31', 3 * {})"),
-}
+_DAYS_IN = {"day": 1, "week": 7}
+_MONTHS_IN = {"month": 1, "quarter": 3, "year": 12}
+
+# Days from 1970-01-01 to the first Sunday after it, on which period 0 of days and weeks ends.
+_FIRST_SUNDAY = 3
 
 
-def parse_date(text: str, layouts: Sequence[str]) -> str:
+def parse_date(text: ColumnOrName, layouts: Sequence[str]) -> Column:
     """Read the whole text in the first layout that fits, such as ``d/m/y``; otherwise null.
 
     Years have four digits, months and days one or two. Layouts are recognised by pattern, which
     is much cheaper than letting a date parser fail on each in turn.
     """
+    text = as_column(text)
     branches = []
     for layout in layouts:
         pattern = "".join(_FIELDS.get(symbol, re.escape(symbol)) for symbol in layout)
-        iso = text if layout == "y-m-d" else replace_pattern(text, pattern, "${y}-${m}-${d}")
+        iso = text if layout == "y-m-d" else F.regexp_replace(text, pattern, "${y}-${m}-${d}")
         branches.append((matches(text, pattern), iso))
-    return f"try_cast({first_match(branches)} AS date)"
+    return first_match(branches).try_cast("date")
 
 
-def period_number(date: str, period: str) -> str:
-    """Number days, weeks (Monday to Sunday), months or quarters consecutively."""
-    return _PERIODS[period][0].format(date)
+def period_number(date: ColumnOrName, period: str) -> Column:
+    """Number days, weeks (Monday to Sunday), months, quarters or years consecutively."""
+    if period in _DAYS_IN:
+        return F.ceil((F.unix_date(date) - _FIRST_SUNDAY) / _DAYS_IN[period]).cast("int")
+    months = 12 * (F.year(date) - 1970) + F.month(date)
+    return F.ceil(months / _MONTHS_IN[period]).cast("int")
 
 
-def period_end(number: str, period: str) -> str:
+def period_end(number: ColumnOrName, period: str) -> Column:
     """The last day of the period with that number."""
-    return _PERIODS[period][1].format(number)
+    number = as_column(number)
+    if period in _DAYS_IN:
+        return F.date_from_unix_date(number * _DAYS_IN[period] + _FIRST_SUNDAY)
+    return F.add_months(F.date_from_unix_date(F.lit(-1)), number * _MONTHS_IN[period])
 
 
-def cyclic(value: str, length: int, decimals: int = 9) -> tuple[str, str]:
+def cyclic(value: ColumnOrName, length: int, decimals: int = 9) -> tuple[Column, Column]:
     """Sine and cosine of a position in a cycle, so that its end lies next to its start."""
-    angle = f"2 * pi() * {value} / {length}"
-    return f"round(sin({angle}), {decimals})", f"round(cos({angle}), {decimals})"
+    angle = as_column(value) * (2 * math.pi / length)
+    unit = 10.0**decimals
+    return F.rint(F.sin(angle) * unit) / unit + 0.0, F.rint(F.cos(angle) * unit) / unit + 0.0

@@ -1,4 +1,4 @@
-"""Tails and quantiles of the distributions behind the tests. Null in, null out.
+"""Tails and quantiles of the distributions behind the statistical tests. Null in, null out.
 
 Tails call the special functions of Apache Commons Math, which ships with Spark, so they run in
 the JVM next to the aggregates. Spark allows such calls in a projection only: compute the
@@ -8,124 +8,75 @@ statistic in one step and its p-value in the next.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from tamis.functions.sql import first_match, literal
+from tamis.functions.columns import ColumnOrName, as_column
 
 # Beyond this many denominator degrees of freedom the incomplete beta function loses more digits
 # than Bartlett's chi-square form of the F tail.
 _LARGE_DOF = 1e8
 
-# Numerator and denominator coefficients, by rising power, of Wichura's normal quantile
-# (Applied Statistics algorithm 241) in the centre, the tails and the far tails.
-_QUANTILE_CENTRE = (
-    (3.387132872796366608, 133.14166789178437745, 1971.5909503065514427, 13731.693765509461125,
-     45921.953931549871457, 67265.770927008700853, 33430.575583588128105, 2509.0809287301226727),
-    (1.0, 42.313330701600911252, 687.1870074920579083, 5394.1960214247511077,
-     21213.794301586595867, 39307.89580009271061, 28729.085735721942674, 5226.495278852854561),
-)
-_QUANTILE_TAIL = (
-    (1.42343711074968357734, 4.6303378461565452959, 5.7694972214606914055, 3.64784832476320460504,
-     1.27045825245236838258, 0.24178072517745061177, 0.0227238449892691845833,
-     7.7454501427834140764e-4),
-    (1.0, 2.05319162663775882187, 1.6763848301838038494, 0.68976733498510000455,
-     0.14810397642748007459, 0.0151986665636164571966, 5.475938084995344946e-4,
-     1.05075007164441684324e-9),
-)
-_QUANTILE_FAR_TAIL = (
-    (6.6579046435011037772, 5.4637849111641143699, 1.7848265399172913358, 0.29656057182850489123,
-     0.026532189526576123093, 0.0012426609473880784386, 2.71155556874348757815e-5,
-     2.01033439929228813265e-7),
-    (1.0, 0.59983220655588793769, 0.13692988092273580531, 0.0148753612908506148525,
-     7.868691311456132591e-4, 1.8463183175100546818e-5, 1.4215117583164458887e-7,
-     2.04426310338993978564e-15),
-)
-
-
-def polynomial(x: str, coefficients: Sequence[float]) -> str:
-    """A polynomial given by rising power, in Horner's form."""
-    constant, *higher = coefficients
-    if not higher:
-        return f"({constant!r}D)"
-    return f"({constant!r}D + ({x}) * {polynomial(x, higher)})"
-
-
-def _special(owner: str, method: str, *arguments: str) -> str:
-    listed = ", ".join(f"double({argument})" for argument in arguments)
-    return f"double(reflect('org.apache.commons.math3.special.{owner}', '{method}', {listed}))"
-
-
-def normal_tail(z: str) -> str:
+
+def _special(owner: str, method: str, *arguments: Column) -> Column:
+    java_class = F.lit(f"org.apache.commons.math3.special.{owner}")
+    return F.reflect(java_class, F.lit(method), *arguments).cast("double")
+
+
+def normal_tail(z: ColumnOrName) -> Column:
     """The probability that a standard normal value exceeds ``z``."""
-    return f"if(({z}) IS NULL, NULL, {_special('Erf', 'erfc', f'({z}) / sqrt(2)')} / 2)"
+    z = as_column(z)
+    return F.when(z <= math.inf, _special("Erf", "erfc", z / math.sqrt(2)) / 2)
 
 
-def normal_two_sided(z: str) -> str:
+def normal_two_sided(z: ColumnOrName) -> Column:
     """The probability that a standard normal value is further from 0 than ``z``."""
-    return f"(2 * {normal_tail(f'abs({z})')})"
+    return 2 * normal_tail(F.abs(z))
+
 
+def normal_quantile(p: ColumnOrName) -> Column:
+    """The value below which a standard normal one falls with probability ``p``."""
+    p = as_column(p)
+    return F.when(p.between(0, 1), math.sqrt(2) * _special("Erf", "erfInv", 2.0 * p - 1))
 
-def chi2_tail(statistic: str, dof: str) -> str:
+
+def chi2_tail(statistic: ColumnOrName, dof: ColumnOrName) -> Column:
     """The upper tail of the chi-square distribution."""
-    tail = _special("Gamma", "regularizedGammaQ", f"({dof}) / 2", f"({statistic}) / 2")
-    return first_match(
-        [
-            (f"isnan({statistic})", "NULL"),
-            (f"({statistic}) = double('inf')", "0D"),
-            (f"({statistic}) >= 0 AND ({dof}) > 0", tail),
-        ]
-    )
+    statistic, dof = as_column(statistic), as_column(dof)
+    tail = _special("Gamma", "regularizedGammaQ", dof / 2.0, statistic / 2.0)
+    defined = statistic.between(0, math.inf) & (dof > 0)
+    return F.when(defined, F.when(statistic < math.inf, tail).otherwise(0.0))
 
 
-def f_tail(statistic: str, dof_between: str, dof_within: str) -> str:
+def f_tail(statistic: ColumnOrName, dof_between: ColumnOrName, dof_within: ColumnOrName) -> Column:
     """The upper tail of the F distribution."""
-    a, b = f"double({dof_between})", f"double({dof_within})"
-    ratio = f"{a} * ({statistic}) / {b}"
-    return first_match(
-        [
-            (f"(({statistic}) >= 0 AND {a} > 0 AND {b} > 0) IS NOT TRUE", "NULL"),
-            (f"{b} > {_LARGE_DOF}", chi2_tail(f"({b} + {a} / 2 - 1) * log1p({ratio})", a)),
-        ],
-        _special("Beta", "regularizedBeta", f"1 / (1 + {ratio})", f"{b} / 2", f"{a} / 2"),
-    )
-
-
-def t_two_sided(t: str, dof: str) -> str:
-    """The probability that Student's t is further from 0 than ``t``."""
-    return f_tail(f"pow({t}, 2)", "1", dof)
+    statistic, between, within = map(as_column, (statistic, dof_between, dof_within))
+    ratio = F.try_divide(statistic * between, within)
+    beta = _special("Beta", "regularizedBeta", 1 / (1 + ratio), within / 2.0, between / 2.0)
+    limit = chi2_tail((within + between / 2 - 1) * F.log1p(ratio), between)
+    defined = statistic.between(0, math.inf) & (between > 0) & (within > 0)
+    return F.when(defined, F.when(within > _LARGE_DOF, limit).otherwise(beta))
 
 
-def t_critical(dof: str, confidence: float = 0.95) -> str:
-    """The half-width, in standard errors, of a Student interval; found by bisection on atan(t)."""
-    too_small = f"{t_two_sided('tan(angle + pi() / pow(2, step))', dof)} > {literal(1 - confidence)}"
-    refine = f"(angle, step) -> if({too_small}, angle + pi() / pow(2, step), angle)"
-    return f"if(({dof}) > 0, tan(aggregate(sequence(2, 52), 0D, {refine})), NULL)"
-
+def t_two_sided(t: ColumnOrName, dof: ColumnOrName) -> Column:
+    """The probability that Student's t is further from 0 than ``t``."""
+    return f_tail(F.pow(t, 2), F.lit(1), dof)
 
-def normal_quantile(p: str) -> str:
-    """The standard normal quantile of a probability strictly between 0 and 1.
 
-    Plain arithmetic, so it is cheap enough for every row of a table.
-    """
+def t_critical(dof: ColumnOrName, confidence: float) -> Column:
+    """The half-width of a Student interval in standard errors, by bisection on atan(t)."""
 
-    def ratio(x: str, coefficients: tuple[Sequence[float], Sequence[float]]) -> str:
-        return f"{polynomial(x, coefficients[0])} / {polynomial(x, coefficients[1])}"
+    def refine(angle: Column, step: Column) -> Column:
+        wider = angle + math.pi * F.pow(0.5, step)
+        return F.when(t_two_sided(F.tan(wider), dof) > 1 - confidence, wider).otherwise(angle)
 
-    offset = f"({p} - 0.5D)"
-    depth = f"sqrt(-ln(least({p}, 1 - {p})))"
-    centre = ratio(f"0.180625D - {offset} * {offset}", _QUANTILE_CENTRE)
-    return first_match(
-        [
-            (f"abs({offset}) <= 0.425D", f"{offset} * {centre}"),
-            (f"{depth} <= 5", f"sign({offset}) * {ratio(f'{depth} - 1.6D', _QUANTILE_TAIL)}"),
-        ],
-        f"sign({offset}) * {ratio(f'{depth} - 5', _QUANTILE_FAR_TAIL)}",
-    )
+    steps = F.sequence(F.lit(2), F.lit(52))
+    return F.when(as_column(dof) > 0, F.tan(F.aggregate(steps, F.lit(0.0), refine)))
 
 
 def _range_tail(q: float, groups: int, dof: float) -> float:
@@ -143,14 +94,14 @@ def _range_tail(q: float, groups: int, dof: float) -> float:
 
 def _range_quantile(p: float, groups: int, dof: float) -> float:
     angle = 0.0
-    for step in range(2, 32):
+    for step in range(2, 28):
         wider = angle + math.pi / 2**step
         if _range_tail(math.tan(wider), groups, dof) > 1 - p:
             angle = wider
     return math.tan(angle)
 
 
-def _on_distinct_rows(function, *columns: pd.Series) -> pd.Series:
+def _on_distinct_rows(function: Callable[..., float], *columns: pd.Series) -> pd.Series:
     rows = list(zip(*columns))
     results = {row: function(*row) for row in set(rows) if not pd.isna(list(row)).any()}
     return pd.Series([results.get(row) for row in rows], dtype="float64")

@@ -1,52 +1,38 @@
 """Repeatable randomness.
 
 A draw is a hash of a seed and a row's key. It does not depend on how rows are ordered or
-partitioned, and a task that is run again after a failure draws the same numbers.
+partitioned, and a task that is run again after a failure draws the same numbers. A seed may be
+any value with a stable text form; tuples such as ``(seed, "fold")`` give independent streams.
 """
 
 from __future__ import annotations
 
-import hashlib
+import math
 
-from tamis.functions.sql import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-DEFAULT_SEED = 42
+from tamis.functions.columns import ColumnOrName
 
-_SHA256_BLOCK_BYTES = 64
+DEFAULT_SEED = 42
 
 
-def random_bits(key: str, seed: object) -> str:
+def random_bits(key: ColumnOrName, seed: object) -> Column:
     """64 random bits per key, as a signed integer."""
-    return f"xxhash64({literal(str(seed))}, {key})"
+    return F.xxhash64(F.lit(str(seed)), key)
 
 
-def uniform(key: str, seed: object) -> str:
+def uniform(key: ColumnOrName, seed: object) -> Column:
     """A uniform draw strictly between 0 and 1."""
-    return f"((shiftrightunsigned({random_bits(key, seed)}, 12) + 0.5D) / {2**52}D)"
+    return (F.shiftrightunsigned(random_bits(key, seed), 12) + 0.5) / 2.0**52
 
 
-def random_index(key: str, seed: object, size: int) -> str:
+def random_index(key: ColumnOrName, seed: object, size: int) -> Column:
     """A uniform draw from 0 to ``size - 1``."""
-    return f"int(pmod({random_bits(key, seed)}, {size}))"
+    return F.pmod(random_bits(key, seed), F.lit(size)).cast("int")
 
 
-def standard_normal(key: str, seed: object) -> str:
+def standard_normal(key: ColumnOrName, seed: object) -> Column:
     """A standard normal draw, by the Box-Muller transform."""
     radius, angle = uniform(key, (seed, "radius")), uniform(key, (seed, "angle"))
-    return f"(sqrt(-2 * ln({radius})) * cos(2 * pi() * {angle}))"
-
-
-def pseudonym(identifier: str, secret: str) -> str:
-    """The HMAC-SHA-256 of an identifier under a secret, in hexadecimal.
-
-    The padded keys are constants of the plan: guard query plans and event logs like the secret.
-    """
-    if not secret:
-        raise ValueError("pseudonyms need a non-empty secret")
-    key = secret.encode()
-    if len(key) > _SHA256_BLOCK_BYTES:
-        key = hashlib.sha256(key).digest()
-    key = key.ljust(_SHA256_BLOCK_BYTES, b"\0")
-    inner_key, outer_key = (literal(bytes(byte ^ pad for byte in key)) for pad in (0x36, 0x5C))
-    inner = f"unhex(sha2(concat({inner_key}, binary(string({identifier}))), 256))"
-    return f"sha2(concat({outer_key}, {inner}), 256)"
+    return F.sqrt(-2 * F.ln(radius)) * F.cos(2 * math.pi * angle)

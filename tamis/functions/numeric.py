@@ -2,79 +2,104 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from itertools import pairwise
 
-from tamis.functions.sql import first_match, literal, one_of, recode
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from tamis.functions.columns import ColumnOrName, as_column, first_match, recode, total
 
-def nan_to_null(value: str) -> str:
+
+def nan_to_null(value: ColumnOrName) -> Column:
     """Null for NaN, which Spark would otherwise sort above every number."""
-    return f"nanvl({value}, double(NULL))"
+    return F.nanvl(value, F.lit(None))
 
 
-def is_finite(value: str) -> str:
-    """True for an ordinary number, false for NaN and infinities, null for null."""
-    return f"(abs(double({value})) < double('inf'))"
+def canonical(value: ColumnOrName) -> Column:
+    """A double with NaN as null and -0.0 as 0.0, so that equal values are also written alike."""
+    return nan_to_null(value) + 0.0
 
 
-def keep_if(value: str, condition: str) -> str:
-    """The value where the condition holds, else null."""
-    return f"if({condition}, {value}, NULL)"
+def is_finite(value: ColumnOrName) -> Column:
+    """True for an ordinary number, false for NaN and infinities, null for null."""
+    return F.abs(as_column(value).cast("double")) < math.inf
 
 
-def finite(value: str) -> str:
+def finite(value: ColumnOrName) -> Column:
     """The value if it is an ordinary number, else null."""
-    return keep_if(value, is_finite(value))
+    value = as_column(value)
+    return F.when(is_finite(value), value)
+
 
+def positive(value: ColumnOrName) -> Column:
+    """The value if it is an ordinary number above 0, else null."""
+    value = as_column(value)
+    return F.when((value > 0) & (value < math.inf), value)
 
-def void_codes(value: str, codes: Iterable[object]) -> str:
+
+def void_codes(value: ColumnOrName, codes: Iterable[object]) -> Column:
     """Null for the codes that stand for "no answer"."""
-    return keep_if(value, f"NOT {one_of(value, codes)}")
+    value = as_column(value)
+    return F.when(~value.isin(list(codes)), value)
+
+
+def void_unlisted(value: ColumnOrName, levels: Iterable[object]) -> Column:
+    """Null for anything but the given levels."""
+    value = as_column(value)
+    return F.when(value.isin(list(levels)), value)
 
 
-def clip(value: str, lower: str = "NULL", upper: str = "NULL") -> str:
-    """Cap the value at the bounds given. Unlike ``greatest`` and ``least``, null stays null."""
-    return first_match([(f"{value} < {lower}", lower), (f"{value} > {upper}", upper)], value)
+def void_outside(value: ColumnOrName, lowest: float, highest: float = math.inf) -> Column:
+    """Null for NaN and for values outside a range whose ends are allowed."""
+    value = as_column(value)
+    return F.when(value.between(lowest, highest), value)
 
 
-def percent(part: str, whole: str) -> str:
+def clip(
+    value: ColumnOrName, lower: Column | float | None = None, upper: Column | float | None = None
+) -> Column:
+    """Cap the value at the bounds given. Unlike with ``greatest`` and ``least``, null stays null."""
+    value = as_column(value)
+    return F.when(value < lower, lower).when(value > upper, upper).otherwise(value)
+
+
+def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """``part`` as a percentage of ``whole``; null when the whole is 0."""
-    return f"try_divide(100D * ({part}), {whole})"
+    return F.try_divide(100.0 * as_column(part), whole)
 
 
-def band(value: str, edges: Sequence[float], labels: Sequence[str], right: bool = True) -> str:
+def band(
+    value: ColumnOrName, edges: Sequence[float], labels: Sequence[str], right: bool = True
+) -> Column:
     """The label of the interval that holds the value; null outside all of them.
 
     Intervals include their upper edge, or their lower edge when ``right`` is false.
     """
-    above, below = (">", "<=") if right else (">=", "<")
-    return first_match(
-        (f"{value} {above} {literal(low)} AND {value} {below} {literal(high)}", literal(label))
-        for (low, high), label in zip(pairwise(edges), labels, strict=True)
-    )
+    value = as_column(value)
 
+    def inside(low: float, high: float) -> Column:
+        return (value > low) & (value <= high) if right else (value >= low) & (value < high)
 
-def ordinal(value: str, levels: Sequence[str]) -> str:
-    """The position of a level in a stated order, from 0; null for anything else."""
-    return recode(value, {level: position for position, level in enumerate(levels)})
+    intervals = zip(pairwise(edges), labels, strict=True)
+    return first_match((inside(*ends), label) for ends, label in intervals)
 
 
-def total(terms: Sequence[str]) -> str:
-    """The sum of the terms, nested as a balanced tree so that long sums stay shallow."""
-    if len(terms) <= 1:
-        return f"({terms[0]})" if terms else "0D"
-    middle = len(terms) // 2
-    return f"({total(terms[:middle])} + {total(terms[middle:])})"
+def ordinal(value: ColumnOrName, levels: Sequence[str]) -> Column:
+    """The position of a level in a stated order, from 0; null for anything else."""
+    return recode(value, {level: position for position, level in enumerate(levels)})
 
 
-def linear_combination(terms: Iterable[str], weights: Iterable[float]) -> str:
+def linear_combination(terms: Iterable[ColumnOrName], weights: Iterable[float]) -> Column:
     """The weighted sum of the terms."""
     pairs = zip(terms, weights, strict=True)
-    return total([f"{literal(float(weight))} * ({term})" for term, weight in pairs])
+    return total([as_column(term) * float(weight) for term, weight in pairs])
 
 
-def squared_distance(coordinates: Iterable[str], point: Iterable[float]) -> str:
-    """The squared Euclidean distance from a row to a fixed point."""
-    gaps = [f"({name} - {literal(float(at))})" for name, at in zip(coordinates, point, strict=True)]
-    return total([f"{gap} * {gap}" for gap in gaps])
+def polynomial(x: Column, coefficients: Sequence[float]) -> Column:
+    """A polynomial given by rising power, in Horner's form."""
+    result = F.lit(coefficients[-1])
+    for coefficient in reversed(coefficients[:-1]):
+        result = result * x + coefficient
+    return result

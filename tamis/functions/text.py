@@ -2,82 +2,92 @@
 
 from __future__ import annotations
 
+import codecs
 import re
 import unicodedata
 from difflib import SequenceMatcher
 
 import pandas as pd
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
-from tamis.functions.numeric import finite, keep_if
-from tamis.functions.sql import literal
+from tamis.functions.columns import ColumnOrName, as_column
 
-
-def matches(text: str, pattern: str) -> str:
-    """Whether the whole text matches the pattern; a final line break is not forgiven."""
-    anchored = rf"\A(?:{pattern})\z"
-    return f"({text} RLIKE {literal(anchored)})"
+# Capitalised words joined by one space, apostrophe or hyphen.
+_WELL_FORMED_NAME = r"[A-Z]\p{Ll}*+(?:[ '-][A-Z]\p{Ll}*+)*+"
 
 
-def replace_pattern(text: str, pattern: str, replacement: str) -> str:
-    """Replace every match of a Java regular expression."""
-    return f"regexp_replace({text}, {literal(pattern)}, {literal(replacement)})"
+def matches(text: ColumnOrName, pattern: str) -> Column:
+    """Whether the whole text matches the pattern; a final line break is not forgiven."""
+    return as_column(text).rlike(rf"\A(?:{pattern})\z")
 
 
-def extract_number(text: str) -> str:
+def extract_number(text: ColumnOrName) -> Column:
     """The number in a text such as ``1 350,50 F``; null if its digits and marks make none."""
-    kept = replace_pattern(text, r"[^0-9,.-]+", "")
-    return finite(f"try_cast(replace({kept}, ',', '.') AS double)")
+    kept = F.regexp_replace(text, "[^0-9,.-]+", "")
+    return F.replace(kept, F.lit(","), F.lit(".")).try_cast("double")
 
 
-def parse_decimal(text: str, decimal_mark: str = ".", grouping_marks: str = "") -> str:
+def parse_decimal(text: ColumnOrName, decimal_mark: str = ".", grouping_marks: str = "") -> Column:
     """Read a text that is wholly a decimal number in the given notation; otherwise null."""
-    bare = f"translate({text}, {literal(grouping_marks)}, '')" if grouping_marks else text
-    number = f"try_cast(replace({bare}, {literal(decimal_mark)}, '.') AS double)"
-    return keep_if(number, matches(bare, f"-?[0-9]+({re.escape(decimal_mark)}[0-9]+)?"))
+    bare = F.translate(text, grouping_marks, "") if grouping_marks else as_column(text)
+    number = F.replace(bare, F.lit(decimal_mark), F.lit(".")).try_cast("double")
+    return F.when(matches(bare, f"-?[0-9]+({re.escape(decimal_mark)}[0-9]+)?"), number)
 
 
-def parse_count(text: str) -> str:
+def parse_count(text: ColumnOrName) -> Column:
     """Read one to nine digits as an integer; otherwise null."""
-    return keep_if(f"try_cast({text} AS int)", matches(text, "[0-9]{1,9}"))
+    text = as_column(text)
+    return F.when(matches(text, "[0-9]{1,9}"), text.try_cast("int"))
 
 
-def collapse_spaces(text: str) -> str:
+def collapse_spaces(text: ColumnOrName) -> Column:
     """Trim Unicode white space and make every inner run one plain space."""
-    return "trim(" + replace_pattern(text, r"\p{IsWhite_Space}+", " ") + ")"
+    return F.trim(F.regexp_replace(text, r"\p{IsWhite_Space}+", " "))
 
 
-def title_case(text: str) -> str:
+def title_case(text: ColumnOrName) -> Column:
     """Capitalise every run of letters, also after a hyphen or an apostrophe.
 
     ``initcap`` only starts a word after a space, so one is lent to each run and taken back.
     """
-    spaced = replace_pattern(text, r"\p{L}+", " $0")
-    return replace_pattern(f"initcap({spaced})", r" (?=\p{L})", "")
+    spaced = F.regexp_replace(text, r"\p{L}+", " $0")
+    return F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
 
 
-def normalise_name(text: str) -> str:
-    """The usual written form of a proper name: single spaces and title case."""
-    return title_case(collapse_spaces(text))
+def normalise_name(text: ColumnOrName) -> Column:
+    """The usual written form of a proper name: single spaces and title case.
+
+    Most names are already in that form, and one match spares them the rewriting.
+    """
+    text = as_column(text)
+    rewritten = title_case(collapse_spaces(text))
+    return F.when(matches(text, _WELL_FORMED_NAME), text).otherwise(rewritten)
 
 
-def digit_shape(text: str) -> str:
+def digit_shape(text: ColumnOrName) -> Column:
     """The layout of a text, with every digit shown as 9."""
-    return replace_pattern(text, "[0-8]", "9")
+    return F.translate(text, "012345678", "999999999")
 
 
-def decode_text(content: str) -> str:
+def decode_text(content: ColumnOrName) -> Column:
     """Bytes as UTF-8 without a byte-order mark if they are valid as such, else as Latin-1."""
-    unmarked = f"if(substring({content}, 1, 3) = X'EFBBBF', substring({content}, 4), {content})"
-    latin = f"decode({content}, 'ISO-8859-1')"
-    return f"if(is_valid_utf8(string({content})), string({unmarked}), {latin})"
+    content, mark = as_column(content), codecs.BOM_UTF8
+    after_mark = F.substr(content, F.lit(len(mark) + 1))
+    return (
+        F.when(~F.is_valid_utf8(content.cast("string")), F.decode(content, "ISO-8859-1"))
+        .when(F.startswith(content, F.lit(mark)), after_mark.cast("string"))
+        .otherwise(content.cast("string"))
+    )
 
 
-def repair_encoding(text: str) -> str:
+def repair_encoding(text: ColumnOrName) -> Column:
     """Undo UTF-8 that was read as Latin-1; null when the text shows no such damage."""
-    reread = f"nullif(try_validate_utf8(string(encode({text}, 'ISO-8859-1'))), {text})"
-    return keep_if(reread, matches(text, r"[\x00-\xFF]*"))
+    text = as_column(text)
+    latin = F.when(matches(text, r"[\x00-\xFF]*"), text)
+    reread = F.try_validate_utf8(F.encode(latin, "ISO-8859-1").cast("string"))
+    return F.when(reread != text, reread)
 
 
 @F.pandas_udf(StringType())

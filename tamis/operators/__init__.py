@@ -1,5 +1,5 @@
 """Operators on DataFrames. They know nothing about particular tables.
 
-Arguments named ``by``, ``on`` or ``key`` are column names; values and conditions are Spark SQL
-expressions. Working columns start with an underscore.
+Arguments named ``by``, ``on`` or ``key`` are column names; a ``value`` is a column or its name.
+Working columns start with an underscore.
 """

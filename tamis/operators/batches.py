@@ -10,6 +10,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tamis.sources.checkpoints import materialise, measure
@@ -21,9 +22,16 @@ _MIN_ROWS_PER_TASK = 5000
 
 
 def as_matrix(batch: pa.RecordBatch | pa.Table, columns: Sequence[str]) -> np.ndarray:
-    """The columns of a batch as a matrix of doubles, one row per row."""
+    """The columns of a batch as a matrix of doubles, one row per row; nulls become NaN."""
     arrays = [batch.column(name).to_numpy(zero_copy_only=False) for name in columns]
-    return np.column_stack(arrays).astype(np.float64, copy=False)
+    return np.array(arrays, dtype=np.float64).T
+
+
+def _as_arrow(values: np.ndarray) -> pa.Array:
+    if values.ndim == 1:
+        return pa.array(values)
+    offsets = np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]
+    return pa.ListArray.from_arrays(offsets, values.ravel())
 
 
 def add_up(first: Any, second: Any) -> Any:
@@ -72,15 +80,15 @@ def fold_batches(
 
 
 def with_computed(
-    frame: DataFrame, compute: Callable[[pa.RecordBatch], Mapping[str, Any]], added: str
+    frame: DataFrame, compute: Callable[[pa.RecordBatch], Mapping[str, np.ndarray]], added: str
 ) -> DataFrame:
-    """Append the columns declared in ``added``, computed batch by batch."""
+    """Append the columns declared in ``added``, computed batch by batch; matrices give arrays."""
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 for name, values in compute(batch).items():
-                    batch = batch.append_column(name, pa.array(values))
+                    batch = batch.append_column(name, _as_arrow(values))
                 yield batch
 
     return frame.mapInArrow(extend, StructType([*frame.schema, *StructType.fromDDL(added)]))
@@ -88,9 +96,9 @@ def with_computed(
 
 def spread(frame: DataFrame) -> tuple[DataFrame, int]:
     """Materialise a table for repeated passes, on all cores if it is worth it; also count it."""
-    stored, n_rows = measure(frame, "count(*)")
+    stored, n_rows = measure(frame, F.count("*"))
     cores = frame.sparkSession.sparkContext.defaultParallelism
     wanted = min(cores, n_rows // _MIN_ROWS_PER_TASK)
-    if 2 * stored.rdd.getNumPartitions() <= wanted:
+    if wanted > 1 and 2 * stored.rdd.getNumPartitions() <= wanted:
         stored = materialise(stored.repartition(wanted))
     return stored, n_rows

@@ -5,13 +5,15 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tamis.functions.sql import literal, quoted, stacked
-from tamis.operators.descriptive import shape_from_values, values_with_summary
-from tamis.operators.lookup import attach, summarise
-from tamis.operators.outliers import fences
-from tamis.operators.quantiles import frequency_table, quantile
+from tamis.functions.aggregates import sum_or_zero
+from tamis.functions.columns import ColumnOrName, as_column, stack
+from tamis.operators.descriptive import describe_frequencies
+from tamis.operators.lookup import attach, summarise, with_group_statistics
+from tamis.operators.outliers import FENCE_SLACK, fences
+from tamis.operators.quantiles import QUARTILES, frequency_table, named_quantiles, quantile
 
 # Values are pooled at their mean in bins this many times narrower than the kernel, which moves a
 # density by less than 0.02 % of the kernel's peak. Beyond the reach a kernel is below 1e-17 of it.
@@ -19,118 +21,151 @@ _BINS_PER_BANDWIDTH = 32
 _KERNEL_REACH = 9
 
 
-def histograms(frame: DataFrame, value: str, fixed_bins: int = 50) -> DataFrame:
+def _bin_counts(n: int, span: float, iqr: float, fixed_bins: int) -> dict[str, int]:
+    return {
+        "fixed": fixed_bins,
+        "sturges": math.ceil(math.log2(n) + 1),
+        "fd": math.ceil(span / (2 * iqr / n ** (1 / 3))) if iqr else 1,
+    }
+
+
+def histograms(frame: DataFrame, value: ColumnOrName, fixed_bins: int = 50) -> DataFrame:
     """The non-empty equal-width bins under three rules: 'fixed', 'sturges' and 'fd'.
 
     'fd' is the Freedman-Diaconis rule. A constant column gets one bin of width 1.
     """
-    table = frequency_table(frame, f"double({value})")
-    n, low, high, iqr = table.selectExpr(
-        "sum(n)", "min(value)", "max(value)", f"{quantile(0.75)} - {quantile(0.25)}"
+    table = frequency_table(frame, value)
+    n_values, low, high, iqr = table.select(
+        sum_or_zero("n"), F.min("value"), F.max("value"), quantile(0.75) - quantile(0.25)
     ).first()
-    rules = dict.fromkeys(("fixed", "sturges", "fd"), 1)
     if low == high:
-        low, high = (low or 0.0) - 0.5, (high or 0.0) + 0.5
+        low, span, rules = (low or 0.0) - 0.5, 1.0, _bin_counts(1, 1.0, 0.0, 1)
     else:
-        rules["fixed"], rules["sturges"] = fixed_bins, math.ceil(math.log2(n) + 1)
-        if iqr:
-            rules["fd"] = math.ceil((high - low) / (2 * iqr / n ** (1 / 3)))
-    start, span = literal(low), literal(high - low)
-    choices = [(literal(rule), f"bigint({bins})") for rule, bins in rules.items()]
-    binned = table.selectExpr("value", "n", stacked(choices, "bin_rule", "n_bins")).selectExpr(
-        "*", f"least(floor((value - {start}) * n_bins / {span}), n_bins - 1) AS bin_no"
+        span, rules = high - low, _bin_counts(n_values, high - low, iqr, fixed_bins)
+
+    n_bins, bin_no = F.col("n_bins"), F.col("bin_no")
+    choices = [(rule, F.lit(count).cast("bigint")) for rule, count in rules.items()]
+    binned = table.select("value", "n", stack(choices, "bin_rule", "n_bins")).withColumn(
+        "bin_no", F.least(F.floor((F.col("value") - low) * n_bins / span), n_bins - 1)
     )
-    return summarise(binned, ["bin_rule", "bin_no", "n_bins"], "sum(n) AS n").selectExpr(
+    return summarise(binned, ["bin_rule", "bin_no", "n_bins"], n=F.sum("n")).select(
         "bin_rule",
         "bin_no",
         "n_bins",
-        f"{start} + bin_no * {span} / n_bins AS lower_edge",
-        f"{start} + (bin_no + 1) * {span} / n_bins AS upper_edge",
+        (low + bin_no * span / n_bins).alias("lower_edge"),
+        (low + (bin_no + 1) * span / n_bins).alias("upper_edge"),
+        "n",
+        (F.col("n") / (n_values * span / n_bins)).alias("density"),
+    )
+
+
+def empirical_distribution(
+    frame: DataFrame, value: ColumnOrName, by: Sequence[str] = ()
+) -> DataFrame:
+    """Each distinct ``value`` with its count ``n``, ``n_at_most`` and ``cumulative_share``."""
+    return frequency_table(frame, value, by).select(
+        *by,
+        "value",
         "n",
-        f"n / ({literal(n)} * {span} / n_bins) AS density",
+        F.col("n_running").alias("n_at_most"),
+        F.expr("n_running / n_total AS cumulative_share"),
     )
 
 
 def density_curves(
-    frame: DataFrame, value: str, by: Sequence[str] = (), points: int = 100
+    frame: DataFrame, value: ColumnOrName, by: Sequence[str] = (), points: int = 100
 ) -> DataFrame:
     """A Gaussian kernel density at equally spaced values ``x`` per group, with its quartiles.
 
     The bandwidth follows Scott's rule. Groups with a single distinct value give no rows.
     """
-    values = values_with_summary(frame, value, by).where("minimum < maximum")
-    curves = shape_from_values(values, by).selectExpr(
-        *map(quoted, by),
-        "n AS n_group",
-        "sd * pow(n, -0.2D) AS bandwidth",
-        f"(maximum - minimum) / {points - 1} AS step",
-    )
-    curve = [*by, "n_group", "bandwidth", "step", "minimum", "q1", "median", "q3"]
-    binned = attach(values, curves, by).selectExpr(
-        "*", f"floor((value - minimum) / bandwidth * {_BINS_PER_BANDWIDTH}) AS _bin"
+    table = frequency_table(frame, value, by)
+    curves = describe_frequencies(table, by).select(
+        *by,
+        "minimum",
+        *QUARTILES,
+        F.expr("sd * pow(n, -0.2D) AS bandwidth"),
+        (F.expr("maximum - minimum") / (points - 1)).alias("step"),
     )
-    pooled = summarise(
-        binned, [*curve, "_bin"], "sum(n) AS n", "sum(n * (value - minimum)) / sum(n) AS _offset"
+    curve = [*curves.columns, "n_total"]
+    n, offset, bandwidth, step = map(F.col, ("n", "_offset", "bandwidth", "step"))
+    binned = (
+        attach(table, curves, by)
+        .where(bandwidth > 0)
+        .withColumn("_offset", F.expr("value - minimum"))
+        .withColumn("_bin", F.floor(offset / bandwidth * _BINS_PER_BANDWIDTH))
     )
+    pooled = summarise(binned, [*curve, "_bin"], n=F.sum(n), _offset=F.sum(n * offset) / F.sum(n))
+
     # The lowest bin reaches every point, so that points in an empty stretch still get a row.
-    reach = f"if(_bin = 0, step * {points}, {_KERNEL_REACH} * bandwidth)"
-    first = f"int(greatest(floor((_offset - {reach}) / step), 0))"
-    last = f"int(least(ceil((_offset + {reach}) / step), {points - 1}))"
-    spread = pooled.selectExpr("*", f"explode(sequence({first}, {last})) AS point_no")
-    kernel = "exp(-pow((point_no * step - _offset) / bandwidth, 2) / 2)"
-    return summarise(spread, [*curve, "point_no"], f"sum(n * {kernel}) AS _mass").selectExpr(
-        *map(quoted, by),
+    reach = F.when(F.col("_bin") == 0, step * points).otherwise(0) + _KERNEL_REACH * bandwidth
+    first = F.greatest(F.floor((offset - reach) / step), F.lit(0)).cast("int")
+    last = F.least(F.ceil((offset + reach) / step), F.lit(points - 1)).cast("int")
+    reached = pooled.withColumn("point_no", F.explode(F.sequence(first, last)))
+    kernel = F.expr("exp(-pow((point_no * step - _offset) / bandwidth, 2) / 2) / sqrt(2 * pi())")
+    return summarise(reached, [*curve, "point_no"], _mass=F.sum(n * kernel)).select(
+        *by,
         "point_no",
-        "minimum + point_no * step AS x",
+        F.expr("minimum + point_no * step AS x"),
         "bandwidth",
-        "_mass / (n_group * bandwidth * sqrt(2 * pi())) AS density",
-        "q1",
-        "median",
-        "q3",
+        F.expr("_mass / (n_total * bandwidth) AS density"),
+        *QUARTILES,
     )
 
 
-def box_statistics(frame: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+def box_statistics(frame: DataFrame, value: ColumnOrName, by: Sequence[str] = ()) -> DataFrame:
     """Quartiles, whiskers and the number of points beyond each whisker, per group."""
-    low, high = fences("q1", "q3", slack=1e-9)
-    inside = f"FILTER (WHERE value BETWEEN {low} AND {high})"
-    boxes = summarise(
-        values_with_summary(frame, value, by),
-        [*by, "q1", "median", "q3"],
-        "sum(n) AS n",
-        f"least(min(value) {inside}, q1) AS whisker_low",
-        f"greatest(max(value) {inside}, q3) AS whisker_high",
-        f"sum(if(value < {low}, n, 0)) AS n_below",
-        f"sum(if(value > {high}, n, 0)) AS n_above",
+    table = frequency_table(frame, value, by)
+    x, n, q1, q3 = map(F.col, ("value", "n", "q1", "q3"))
+    low, high = fences(q1, q3, slack=FENCE_SLACK)
+    inside = F.when(x.between(low, high), x)
+    return summarise(
+        with_group_statistics(table, by, **named_quantiles(QUARTILES)),
+        by,
+        n=F.sum(n),
+        **{name: F.max(name) for name in QUARTILES},
+        whisker_low=F.min(F.least(inside, q1)),
+        whisker_high=F.max(F.greatest(inside, q3)),
+        n_below=sum_or_zero(F.when(x < low, n)),
+        n_above=sum_or_zero(F.when(x > high, n)),
     )
-    figures = ("n", "q1", "median", "q3", "whisker_low", "whisker_high", "n_below", "n_above")
-    return boxes.select(*map(quoted, by), *figures)
 
 
-def hexagonal_bins(frame: DataFrame, x: str, y: str, columns: int = 35) -> DataFrame:
+def _nearest_hexagon(u: Column, v: Column, columns: int, rows: int) -> dict[str, Column]:
+    """The doubled coordinates of the nearer of two centres: a grid corner or a cell's middle."""
+    corner = F.rint(u), F.rint(v)
+    middle = (
+        F.least(F.floor(u), F.lit(columns - 1)) + 0.5,
+        F.least(F.floor(v), F.lit(rows - 1)) + 0.5,
+    )
+    to_corner, to_middle = ((u - a) ** 2 + 3 * (v - b) ** 2 for a, b in (corner, middle))
+    return {
+        name: (2 * F.when(to_corner < to_middle, whole).otherwise(half)).cast("int")
+        for name, whole, half in zip(("cell_u", "cell_v"), corner, middle)
+    }
+
+
+def hexagonal_bins(
+    frame: DataFrame, x: ColumnOrName, y: ColumnOrName, columns: int = 35
+) -> DataFrame:
     """Count rows in a honeycomb laid over the observed ranges; ``x`` and ``y`` are cell centres.
 
     The honeycomb is two rectangular grids, half a cell apart. ``cell_u`` and ``cell_v`` count
     half cells, so they are even in one grid and odd in the other.
     """
     rows = int(columns / math.sqrt(3))
-    points = frame.selectExpr(f"double({x}) AS x", f"double({y}) AS y").dropna()
+    points = frame.select(as_column(x).alias("x"), as_column(y).alias("y")).dropna()
     extent = points.selectExpr("min(x)", "max(x) - min(x)", "min(y)", "max(y) - min(y)").first()
-    x_low, x_span, y_low, y_span = (literal(bound or 0.0) for bound in extent)
-    placed = points.selectExpr(
-        f"coalesce(try_divide(x - {x_low}, {x_span}), 0) * {columns} AS u",
-        f"coalesce(try_divide(y - {y_low}, {y_span}), 0) * {rows} AS v",
-        f"least(floor(u), {columns - 1}) + 0.5D AS odd_u",
-        f"least(floor(v), {rows - 1}) + 0.5D AS odd_v",
-        """pow(u - rint(u), 2) + 3 * pow(v - rint(v), 2)
-           < pow(u - odd_u, 2) + 3 * pow(v - odd_v, 2) AS even""",
-        "int(2 * if(even, rint(u), odd_u)) AS cell_u",
-        "int(2 * if(even, rint(v), odd_v)) AS cell_v",
+    x_low, x_span, y_low, y_span = (float(bound or 0) for bound in extent)
+    placed = points.select(
+        ((F.col("x") - x_low) / (x_span or 1) * columns).alias("u"),
+        ((F.col("y") - y_low) / (y_span or 1) * rows).alias("v"),
     )
-    return summarise(placed, ["cell_u", "cell_v"], "count(*) AS n").selectExpr(
+    cells = placed.withColumns(_nearest_hexagon(F.col("u"), F.col("v"), columns, rows))
+    return summarise(cells, ["cell_u", "cell_v"], n=F.count("*")).select(
         "cell_u",
         "cell_v",
-        f"{x_low} + cell_u / {2 * columns} * {x_span} AS x",
-        f"{y_low} + cell_v / {2 * rows} * {y_span} AS y",
+        (x_low + F.col("cell_u") / (2 * columns) * x_span).alias("x"),
+        (y_low + F.col("cell_v") / (2 * rows) * y_span).alias("y"),
         "n",
     )

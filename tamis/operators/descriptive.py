@@ -5,96 +5,78 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tamis.functions.sql import first_match, quoted
-from tamis.operators.lookup import attach, summarise
+from tamis.functions.aggregates import exact_mean, sum_or_zero, variance, varies
+from tamis.functions.columns import ColumnOrName, as_column
+from tamis.operators.lookup import attach, summarise, with_group_statistics
 from tamis.operators.quantiles import QUARTILES, frequency_table, medians, named_quantiles
-from tamis.sources.checkpoints import materialise
+from tamis.sources.checkpoints import settle
 
-SUMMARY = ("mean", "minimum", "q1", "median", "q3", "maximum")
-
-_SKEWNESS = first_match(
-    [("n < 3", "NULL"), ("m2 = 0", "0D")], "sqrt(n * (n - 1D)) / (n - 2) * m3 / pow(m2, 1.5)"
-)
-_EXCESS_KURTOSIS = first_match(
-    [("n < 4", "NULL"), ("m2 = 0", "0D")],
-    "(n - 1D) / (n - 2) / (n - 3) * ((n + 1) * (m4 / m2 / m2 - 3) + 6)",
-)
-
-
-def unless_constant(value: str, spread: str) -> str:
-    """Aggregate: a measure of spread, made exactly 0 when all values are equal.
-
-    Merging partial sums leaves rounding noise that tests of "no variation" must not see.
-    """
-    return f"if(min({value}) = max({value}), 0D, {spread})"
+# The bias-corrected estimates G1 and G2, from the central moments of n values.
+_SKEWNESS = """
+    CASE WHEN n < 3 THEN NULL WHEN m2 = 0 THEN 0D
+         ELSE sqrt(n * (n - 1D)) / (n - 2) * try_divide(m3, pow(m2, 1.5)) END"""
+_EXCESS_KURTOSIS = """
+    CASE WHEN n < 4 THEN NULL WHEN m2 = 0 THEN 0D
+         ELSE (n - 1D) / (n - 2) / (n - 3) * ((n + 1) * (m4 / m2 / m2 - 3) + 6) END"""
 
 
 def moments(
-    frame: DataFrame, value: str, by: Sequence[str] = (), weight: str | None = None
+    frame: DataFrame, value: ColumnOrName, by: Sequence[str] = (), weight: str | None = None
 ) -> DataFrame:
     """Per group with values: ``n``, ``mean``, ``minimum``, ``maximum`` and ``squares``.
 
     ``squares`` sums the squared distances from the mean. ``weight`` counts each row's copies.
     """
-    known = frame.selectExpr(*map(quoted, by), f"double({value}) AS _x", f"{weight or '1L'} AS _w")
-    known = known.where("_x IS NOT NULL")
-    mean = "if(min(_x) = max(_x), min(_x), sum(_w * _x) / sum(_w))"
-    squares = "var_pop(_x) * count(*)"
+    x = F.col("_x")
+    known = frame.withColumn("_x", as_column(value).cast("double")).where(x.isNotNull())
     if weight:
-        known = attach(known, summarise(known, by, f"{mean} AS _mean"), by)
-        squares = "sum(_w * pow(_x - _mean, 2))"
-    return summarise(
-        known,
-        by,
-        "coalesce(sum(_w), 0) AS n",
-        f"{mean} AS mean",
-        "min(_x) AS minimum",
-        "max(_x) AS maximum",
-        f"{unless_constant('_x', squares)} AS squares",
-    )
-
-
-def values_with_summary(frame: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
-    """Each distinct ``value`` with its count ``n`` and the ``SUMMARY`` figures of its group.
-
-    The rows are scanned once; statistics that need a second look read this table instead.
-    """
-    table = materialise(frequency_table(frame, value, by))
-    summary = summarise(
+        copies = F.col(weight)
+        n = sum_or_zero(copies)
+        mean = F.when(varies(x), F.sum(copies * x) / n).otherwise(F.min(x))
+        known = with_group_statistics(known, by, _mean=mean)
+        squares = F.sum(copies * (x - F.col("_mean")) ** 2)
+    else:
+        n, mean = F.count("*"), exact_mean(x)
+        squares = variance(x, ddof=0) * n
+    return summarise(known, by, n=n, mean=mean, minimum=F.min(x), maximum=F.max(x), squares=squares)
+
+
+def describe_frequencies(table: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The figures of ``describe``, from a frequency table."""
+    n, gap = F.col("n"), F.expr("value - mean")
+    central = {f"m{power}": F.sum(n * gap**power) / F.sum(n) for power in (2, 3, 4)}
+    figures = summarise(
         table,
         by,
-        "sum(n * double(value)) / sum(n) AS mean",
-        "double(min(value)) AS minimum",
-        *named_quantiles(QUARTILES),
-        "double(max(value)) AS maximum",
+        n=sum_or_zero(n),
+        mean=F.max("mean"),
+        minimum=F.min("value"),
+        **named_quantiles(QUARTILES),
+        maximum=F.max("value"),
+        **central,
     )
-    return attach(table.select(*map(quoted, by), "value", "n"), summary, by)
+    shape = {
+        "sd": F.expr("sqrt(try_divide(m2 * n, n - 1))"),
+        "skewness": F.expr(_SKEWNESS),
+        "excess_kurtosis": F.expr(_EXCESS_KURTOSIS),
+    }
+    return figures.withColumns(shape).drop(*central)
 
 
-def shape_from_values(values: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Reduce ``values_with_summary`` to one row per group, as ``describe`` returns it."""
-    central = [
-        f"{unless_constant('value', f'sum(n * pow(value - mean, {power})) / sum(n)')} AS m{power}"
-        for power in (2, 3, 4)
-    ]
-    return summarise(values, [*by, *SUMMARY], "sum(n) AS n", *central).selectExpr(
-        *map(quoted, by),
-        "n",
-        *SUMMARY,
-        "sqrt(try_divide(m2 * n, n - 1)) AS sd",
-        f"{_SKEWNESS} AS skewness",
-        f"{_EXCESS_KURTOSIS} AS excess_kurtosis",
-    )
-
-
-def describe(frame: DataFrame, value: str, by: Sequence[str] = (), mad: bool = False) -> DataFrame:
+def describe(
+    frame: DataFrame, value: ColumnOrName, by: Sequence[str] = (), mad: bool = False
+) -> DataFrame:
     """Count, mean, extremes, exact quartiles, ``sd``, and bias-corrected skewness and kurtosis.
 
-    On request also ``mad``, the unscaled median absolute distance from the median.
+    On request also ``mad``, the unscaled median absolute distance from the median. The rows are
+    scanned once; whatever needs a second look reads their frequency table.
     """
-    values = values_with_summary(frame, value, by)
-    figures = shape_from_values(values, by)
+    table = frequency_table(frame, value, by)
+    figures = describe_frequencies(table, by)
     if not mad:
         return figures
-    return attach(figures, medians(values, "abs(value - median)", "mad", by, weight="n"), by)
+    figures = settle(figures)
+    centred = attach(table, figures.select(*by, "median"), by)
+    return attach(figures, medians(centred, F.expr("abs(value - median)"), "mad", by, "n"), by)

@@ -2,36 +2,65 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from tamis.functions.numeric import total
-from tamis.functions.sql import quoted
+from tamis.functions.columns import ColumnOrName, total
 from tamis.operators.lookup import summarise
 
 
 def count_copies(frame: DataFrame) -> DataFrame:
     """One row per distinct row, nulls being equal, with its number of ``copies``."""
-    return summarise(frame, frame.columns, "count(*) AS copies")
+    return summarise(frame, frame.columns, copies=F.count("*"))
 
 
-def completeness(columns: Sequence[str]) -> str:
+def count_copies_in(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Every distinct row of like tables, with its number of copies under each table's name."""
+    marked = (
+        frame.withColumn("_table", F.lit(number)) for number, frame in enumerate(tables.values())
+    )
+    rows = reduce(DataFrame.unionByName, marked)
+    counts = {name: F.count_if(F.col("_table") == number) for number, name in enumerate(tables)}
+    return summarise(rows, rows.drop("_table").columns, **counts)
+
+
+def completeness(columns: Sequence[str]) -> Column:
     """The number of the columns that are not null."""
-    return total([f"int({quoted(name)} IS NOT NULL)" for name in columns])
+    return total([F.isnotnull(name).cast("int") for name in columns])
 
 
-def keep_best(frame: DataFrame, key: Sequence[str], preference: Sequence[str]) -> DataFrame:
-    """One row per key: the greatest by the ``preference`` expressions, nulls lowest.
+def keep_first(
+    frame: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName], count: int = 1
+) -> DataFrame:
+    """The first few rows of each key in the given order.
 
-    Spark applies the rank limit inside every input partition first, so a hot key sends one row
-    per partition through the shuffle.
+    Spark applies such a rank limit inside every input partition first, so a hot key sends only
+    ``count`` rows per partition through the shuffle.
     """
-    order = ", ".join(f"{criterion} DESC NULLS LAST" for criterion in preference)
-    rank = f"row_number() OVER (PARTITION BY {', '.join(map(quoted, key))} ORDER BY {order})"
-    return frame.selectExpr("*", f"{rank} AS _rank").where("_rank = 1").drop("_rank")
+    rank = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return frame.withColumn("_rank", rank).where(F.col("_rank") <= count).drop("_rank")
 
 
-def fingerprint(columns: Sequence[str]) -> str:
+def fingerprint(columns: Sequence[str]) -> Column:
     """A 32-byte digest that stands for a whole row where storing the row would be wasteful."""
-    return f"unhex(sha2(to_json(struct({', '.join(map(quoted, columns))})), 256))"
+    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))
+
+
+def repeated_keys(frame: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys on several rows: ``n_rows``, distinct ``n_versions`` and ``differing_columns``."""
+
+    def differs(name: str) -> Column:
+        return (F.min(name) < F.max(name)) | F.count(name).between(1, F.count("*") - 1)
+
+    disputed = (F.when(differs(name), name) for name in frame.columns if name not in key)
+    keys = summarise(
+        count_copies(frame),
+        key,
+        n_rows=F.sum("copies"),
+        n_versions=F.count("*"),
+        differing_columns=F.concat_ws(",", *disputed),
+    )
+    return keys.where("n_rows > 1")

@@ -2,105 +2,120 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from tamis.functions.columns import constant_array, stack
 from tamis.functions.draws import DEFAULT_SEED, random_index
-from tamis.functions.sql import array_of, literal, quoted, stacked
 from tamis.operators.lookup import attach, summarise
-from tamis.sources.checkpoints import materialise
+from tamis.operators.sampling import FOLDS
+from tamis.sources.checkpoints import settle
 
 # A column with more levels than this calls for target encoding rather than indicators.
-MAX_LEVELS = 2000
-
-LevelCounts = dict[str | None, int]
+MAX_LEVELS = 5000
 
 
 @dataclass(frozen=True)
 class Indicators:
-    """One 0/1 value per learned level of a column; any other level gives zeros."""
+    """One 0/1 value per learned level of a column; any other level gives zeros.
+
+    Null counts as ``fill`` if that is given, and may otherwise be the last of the levels.
+    """
 
     column: str
     levels: Sequence[str | None]
+    fill: str | None = None
 
     @property
-    def terms(self) -> dict[str, str]:
-        """The indicator expressions in order, under names such as ``region=North``."""
-        value = f"string({quoted(self.column)})"
-        return {
-            f"{self.column} is null" if level is None else f"{self.column}={level}": (
-                f"int({value} <=> {literal(level)})"
-            )
+    def names(self) -> list[str]:
+        """The indicators' names in order, such as ``region=North``."""
+        return [
+            f"{self.column} is null" if level is None else f"{self.column}={level}"
             for level in self.levels
-        }
+        ]
+
+    @property
+    def index(self) -> Column:
+        """Which indicator is 1, counted from 1; 0 when none is."""
+        value = F.coalesce(F.col(self.column).cast("string"), F.lit(self.fill))
+        position = F.array_position(constant_array(self.levels, "string"), value)
+        return F.coalesce(position, F.lit(len(self.levels) * (None in self.levels))).cast("int")
 
     @property
-    def vector(self) -> str:
-        """All indicators as one array."""
-        return f"cast({array_of(self.terms.values())} AS array<int>)"
+    def vector(self) -> Column:
+        """All indicators as one array: a window on a strip of zeros with a single 1."""
+        width = len(self.levels)
+        strip = constant_array([0] * width + [1] + [0] * width, "int")
+        return F.slice(strip, width + 2 - self.index, width)
 
 
 def count_levels(
-    frame: DataFrame, columns: Sequence[str], part: str = "0", n_parts: int = 1
-) -> dict[int, dict[str, LevelCounts]]:
-    """Rows per level, null included, by ``part`` and column. Fails on too many levels."""
-    counts = defaultdict(lambda: {column: {} for column in columns})
+    frame: DataFrame, columns: Sequence[str], fold: str | None = None, n_folds: int = 1
+) -> dict[str, dict[int, Counter]]:
+    """Rows per level, null included, by column and fold (0 without). Fails on too many levels."""
+    counts = {name: defaultdict(Counter) for name in columns}
     if not columns:
         return counts
-    rows = [(literal(name), f"string({quoted(name)})") for name in columns]
-    cells = frame.selectExpr(f"{part} AS part", stacked(rows, "name", "level"))
-    allowed = MAX_LEVELS * len(columns) * n_parts
-    found = summarise(cells, ["part", "name", "level"], "count(*) AS n").take(allowed + 1)
+    cells = frame.select(
+        (F.col(fold) if fold else F.lit(0)).alias("fold"),
+        stack([(no, F.col(name).cast("string")) for no, name in enumerate(columns)], "no", "level"),
+    )
+    allowed = MAX_LEVELS * len(columns) * n_folds
+    found = cells.groupBy("no", "fold", "level").count().take(allowed + 1)
     if len(found) > allowed:
         raise ValueError(f"one of {list(columns)} has more than {MAX_LEVELS} levels")
-    for part_no, name, level, n in found:
-        counts[part_no][name][level] = n
+    for no, fold_no, level, n in found:
+        counts[columns[no]][fold_no][level] = n
     return counts
 
 
-def sorted_levels(counts: LevelCounts) -> list[str | None]:
-    """The levels by code point, null last."""
-    return sorted(counts, key=lambda level: (level is None, level))
-
-
 def fit_indicators(
     frame: DataFrame, columns: Sequence[str], drop_first: bool = True
-) -> dict[str, Indicators]:
-    """Learn the levels of each column; null counts as one. The first is the base by default."""
-    return {
-        column: Indicators(column, sorted_levels(counts)[int(drop_first) :])
-        for column, counts in count_levels(frame, columns)[0].items()
-    }
+) -> list[Indicators]:
+    """Learn each column's levels, by code point and null last; the first is the base by default."""
+    learned = []
+    for name, counts in count_levels(frame, columns).items():
+        levels = sorted(counts[0], key=lambda level: (level is None, level))
+        learned.append(Indicators(name, levels[1:] if drop_first else levels))
+    return learned
 
 
 def with_target_encoding(
-    frame: DataFrame, key: str, column: str, target: str, folds: int = 5, seed: int = DEFAULT_SEED
+    frame: DataFrame,
+    key: str,
+    column: str,
+    target: str,
+    folds: int = FOLDS,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Add a random ``fold`` per key, the level's ``frequency`` and its ``target_rate``.
 
     The rate is the level's mean target in the other folds, so a row never sees its own target.
-    A level that has no rows there takes the mean target of all rows in those folds.
+    A level that has no rows there takes the mean target of all rows in those folds. The frame is
+    read twice.
     """
-    folded = frame.selectExpr("*", f"{random_index(quoted(key), seed, folds)} AS fold")
-    outside = [f"FILTER (WHERE fold != {fold})" for fold in range(folds)]
-    levels = materialise(
+    fold, hits, seen = F.col("fold"), F.col("_hits"), F.col("_seen")
+    folded = frame.withColumn("fold", random_index(key, (seed, "fold"), folds))
+    outside = [F.when(fold != number, F.col(target)) for number in range(folds)]
+    levels = settle(
         summarise(
             folded,
             [column],
-            "count(*) AS _rows",
-            f"{array_of(f'sum({target}) {rest}' for rest in outside)} AS _hits",
-            f"{array_of(f'count({target}) {rest}' for rest in outside)} AS _seen",
+            _rows=F.count("*"),
+            _hits=F.array(*map(F.sum, outside)),
+            _seen=F.array(*map(F.count, outside)),
         )
     )
-    n_rows, *overall = levels.selectExpr(
-        "sum(_rows)", *(f"try_divide(sum(_hits[{f}]), sum(_seen[{f}]))" for f in range(folds))
-    ).first()
-    fallback = f"cast({literal(overall)} AS array<double>)[fold]"
-    return attach(folded, levels, [column]).selectExpr(
-        *map(quoted, folded.columns),
-        f"_rows / {literal(n_rows)} AS frequency",
-        f"coalesce(try_divide(_hits[fold], _seen[fold]), {fallback}) AS target_rate",
+    overall = summarise(
+        levels,
+        _all_rows=F.sum("_rows"),
+        _rates=F.array(*(F.try_divide(F.sum(hits[no]), F.sum(seen[no])) for no in range(folds))),
+    )
+    rate = F.coalesce(F.try_divide(hits[fold], seen[fold]), F.col("_rates")[fold])
+    return attach(attach(folded, levels, [column]), overall, []).select(
+        *folded.columns, F.expr("_rows / _all_rows AS frequency"), rate.alias("target_rate")
     )

@@ -14,23 +14,29 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tamis.functions.sql import literal, quoted
-from tamis.operators.descriptive import moments
-from tamis.operators.features.scaling import Scaler
-from tamis.operators.lookup import with_group_statistics
+from tamis.functions.columns import ColumnOrName, as_column
+from tamis.operators.lookup import summarise, with_group_statistics
 
 _BINS = 4096
-_SEARCH_STEPS = 60
+_SEARCH_STEPS = 70
 
-# Exponents are searched as far as exp(r u) stays well inside the range of a double.
-_MAX_LOG_GROWTH = 300
+# exp(r u) is kept well inside the range of a double.
+_MAX_LOG_GROWTH = 300.0
+
+# Stands in for a rate of 0, at which the transformation is the log scale itself.
+_TINY_RATE = 1e-100
+
+
+def _signed_log(value: ColumnOrName) -> Column:
+    return F.signum(value) * F.log1p(F.abs(value))
 
 
 @dataclass(frozen=True)
 class YeoJohnson:
-    """A fitted exponent with the standardisation that follows it.
+    """A fitted exponent with the ``centre`` and ``spread`` that standardise the result.
 
     Values are measured from ``origin`` on the log scale. That only shifts and stretches the
     result, which standardising undoes, and it keeps digits that large values would lose.
@@ -38,66 +44,81 @@ class YeoJohnson:
 
     exponent: float = 1.0
     origin: float = 0.0
-    scaler: Scaler = Scaler(None, None)
+    centre: float = 0.0
+    spread: float = 1.0
+
+    def apply(self, value: ColumnOrName) -> Column:
+        """The transformed and standardised value, of either sign."""
+        value = as_column(value)
+        rates = [self.exponent or _TINY_RATE, self.exponent - 2 or _TINY_RATE]
+        own_side = value >= 0 if self.origin >= 0 else value < 0
+        own_rate, other_rate = rates if self.origin >= 0 else reversed(rates)
+        u = _signed_log(value)
 
-    def _rate(self, u: float) -> float:
-        return (self.exponent if u >= 0 else self.exponent - 2) or 1e-100
+        def grown(rate: float, distance: Column) -> Column:
+            return F.expm1(F.least(rate * distance, F.lit(_MAX_LOG_GROWTH))) / rate
 
-    def apply(self, value: str) -> str:
-        """The expression for the transformed and standardised value, of either sign."""
-        own_rate = self._rate(self.origin)
-        own_side, other_rate = (">=", self._rate(-1)) if self.origin >= 0 else ("<", self._rate(1))
-        u = f"sign({value}) * log1p(abs({value}))"
-        near = f"expm1({literal(own_rate)} * ({u} - {literal(self.origin)})) / {literal(own_rate)}"
         to_zero = min(-own_rate * self.origin, _MAX_LOG_GROWTH)
-        at_zero, stretch = math.expm1(to_zero) / own_rate, math.exp(to_zero) / other_rate
-        across = f"{literal(at_zero)} + {literal(stretch)} * expm1({literal(other_rate)} * {u})"
-        return self.scaler.apply(f"if({value} {own_side} 0, {near}, {across})")
+        across = math.expm1(to_zero) / own_rate + math.exp(to_zero) * grown(other_rate, u)
+        shaped = F.when(own_side, grown(own_rate, u - self.origin)).when(~own_side, across)
+        return (shaped - self.centre) / self.spread
 
 
 def _maximise_likelihood(u: np.ndarray, weights: np.ndarray) -> YeoJohnson:
     if u.min() == u.max():
         return YeoJohnson(origin=float(u[0]))
     weights = weights / weights.sum()
-    mean_u = float(weights @ u)
+    mean_u = float(np.sum(weights * u))
     origin = mean_u if u.min() >= 0 or u.max() < 0 else 0.0
 
-    def scaler(exponent: float) -> Scaler:
-        rate = np.where(u >= 0, exponent or 1e-100, exponent - 2 or 1e-100)
-        transformed = np.expm1(rate * (u - origin)) / rate
-        mean = float(weights @ transformed)
-        return Scaler(mean, math.sqrt(weights @ (transformed - mean) ** 2))
+    def standardising(exponent: float) -> tuple[float, float]:
+        rate = np.where(u >= 0, exponent or _TINY_RATE, exponent - 2 or _TINY_RATE)
+        shaped = np.expm1(rate * (u - origin)) / rate
+        centre = float(np.sum(weights * shaped))
+        return centre, math.sqrt(np.sum(weights * (shaped - centre) ** 2))
 
     def likelihood(exponent: float) -> float:
-        return exponent * (mean_u - origin) - math.log(scaler(exponent).spread)
+        return exponent * (mean_u - origin) - math.log(standardising(exponent)[1])
 
     # The likelihood is concave in the exponent, so a ternary search finds its peak.
-    high = _MAX_LOG_GROWTH / float(np.abs(u - origin).max())
-    low = -high
+    least_reach = 1e-9 * float(np.ptp(u))
+    low = -_MAX_LOG_GROWTH / max(origin - float(u.min()), least_reach)
+    high = _MAX_LOG_GROWTH / max(float(u.max()) - origin, least_reach)
     for _ in range(_SEARCH_STEPS):
         left, right = 0.55 * low + 0.45 * high, 0.45 * low + 0.55 * high
         low, high = (left, high) if likelihood(left) < likelihood(right) else (low, right)
-    return YeoJohnson(low, origin, scaler(low))
+    return YeoJohnson(low, origin, *standardising(low))
 
 
-def fit_yeo_johnson(
-    frame: DataFrame, value: str, by: Sequence[str] = ()
+def fit_yeo_johnson_by(
+    frame: DataFrame, value: ColumnOrName, by: Sequence[str], weight: str | None = None
 ) -> dict[tuple, YeoJohnson]:
     """One transformation per group, keyed by the tuple of its ``by`` values.
 
-    Meant for a few groups, such as columns and folds: each sends up to 4097 bins back.
+    Meant for a few groups, such as columns and folds: each sends about 4,096 bins back.
     """
-    logs = frame.selectExpr(*map(quoted, by), f"sign({value}) * log1p(abs({value})) AS _u")
-    ranged = with_group_statistics(logs, by, "min(_u) AS _low", "max(_u) - min(_u) AS _width")
-    binned = ranged.selectExpr(
-        "*", f"floor({_BINS} * try_divide(_u - _low, _width)) AS _bin", "sign(_u) AS _sign"
-    )
-    bins = moments(binned, "_u", [*by, "_bin", "_sign"]).selectExpr(
-        *map(quoted, by), "mean", "sqrt(squares / n) AS sd", "n"
+    u, low, n = F.col("_u"), F.col("_low"), F.col(weight) if weight else F.lit(1)
+    logs = frame.where(F.isnotnull(value)).withColumn("_u", _signed_log(value))
+    ranged = with_group_statistics(logs, by, _low=F.min(u), _step=(F.max(u) - F.min(u)) / _BINS)
+    edge = low + F.zeroifnull(F.floor(F.try_divide(u - low, "_step"))) * F.col("_step")
+    binned = ranged.withColumns({"_edge": edge, "_negative": u < 0})
+    first, second = (F.sum(n * (u - F.col("_edge")) ** power) / F.sum(n) for power in (1, 2))
+    bins = summarise(
+        binned,
+        [*by, "_edge", "_negative"],
+        mean=F.col("_edge") + first,
+        sd=F.sqrt(F.greatest(second - first * first, F.lit(0.0))),
+        rows=F.sum(n),
     )
+    columns = bins.select(*by, "mean", "sd", "rows").toArrow().to_pydict()
     groups = defaultdict(list)
-    for *group, mean, sd, n in zip(*bins.toArrow().to_pydict().values()):
-        groups[tuple(group)] += [(mean - sd, n), (mean + sd, n)]
+    for *group, mean, sd, rows in zip(*columns.values()):
+        groups[tuple(group)] += [(mean - sd, rows), (mean + sd, rows)]
     return {
         group: _maximise_likelihood(*np.array(sorted(points)).T) for group, points in groups.items()
     }
+
+
+def fit_yeo_johnson(frame: DataFrame, value: ColumnOrName) -> YeoJohnson:
+    """The transformation that makes the known values most nearly normal."""
+    return fit_yeo_johnson_by(frame, value, []).get((), YeoJohnson())

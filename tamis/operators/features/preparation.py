@@ -1,28 +1,31 @@
 """A recipe that turns a table's columns into model features, learned on training rows only.
 
-What is learned is a set of named expressions with all statistics written in as constants, so
-applying it is a projection that works alike on batches and streams.
+What is learned is a list of steps that hold plain numbers and levels. Applying them is a
+projection, so it works alike on batches and streams, and they can be stored as JSON.
 """
 
 from __future__ import annotations
 
+import json
 import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import asdict, astuple, dataclass, field
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from tamis.functions.columns import constant_array, stack
 from tamis.functions.numeric import ordinal
-from tamis.functions.sql import literal, quoted, stacked
-from tamis.operators.features.encoding import LevelCounts, count_levels
-from tamis.operators.features.power import fit_yeo_johnson
-from tamis.operators.features.scaling import Scaler, standardising_aggregate
+from tamis.operators.features.design import Design
+from tamis.operators.features.encoding import Indicators, count_levels
+from tamis.operators.features.power import YeoJohnson, fit_yeo_johnson_by
+from tamis.operators.features.scaling import Scaler, centre_and_spread
 from tamis.operators.imputation.simple import filled
 from tamis.operators.lookup import attach, summarise
 from tamis.operators.quantiles import frequency_table, quantile
-from tamis.sources.checkpoints import materialise
-
-Features = dict[str, str]
+from tamis.sources.checkpoints import settle
 
 
 @dataclass(frozen=True)
@@ -41,74 +44,160 @@ class Recipe:
     nominal: Sequence[str] = ()
 
 
-def _mode(counts: LevelCounts) -> str | None:
+@dataclass(frozen=True)
+class Standardised:
+    """A plain number, with gaps at its mean."""
+
+    column: str
+    centre: float | None
+    spread: float | None
+
+    def term(self) -> tuple[str, Column]:
+        """The feature's name and value."""
+        return self.column, filled(Scaler(self.centre, self.spread).apply(self.column), 0.0)
+
+
+@dataclass(frozen=True)
+class Symmetrised:
+    """A skewed number, with gaps at its median; ``power`` holds the fields of a ``YeoJohnson``."""
+
+    column: str
+    median: float
+    power: Sequence[float]
+
+    def term(self) -> tuple[str, Column]:
+        """The feature's name and value."""
+        return self.column, YeoJohnson(*self.power).apply(filled(self.column, self.median))
+
+
+@dataclass(frozen=True)
+class WasMissing:
+    """The standardised indicator of a column's gaps. No power would change a 0/1 value's shape."""
+
+    column: str
+    share: float
+
+    def term(self) -> tuple[str, Column]:
+        """The feature's name and value."""
+        scaler = Scaler(self.share, math.sqrt(self.share * (1 - self.share)))
+        return f"{self.column} is null", scaler.apply(F.isnull(self.column).cast("int"))
+
+
+@dataclass(frozen=True)
+class Coded:
+    """The standardised position of a level in its order, with gaps at the mode's position."""
+
+    column: str
+    order: Sequence[str]
+    mode: int
+    centre: float
+    spread: float
+
+    def term(self) -> tuple[str, Column]:
+        """The feature's name and value."""
+        code = filled(ordinal(self.column, self.order), self.mode)
+        return self.column, Scaler(self.centre, self.spread).apply(code)
+
+
+Step = Standardised | Symmetrised | WasMissing | Coded | Indicators
+
+_STEP_TYPES = {kind.__name__: kind for kind in Step.__args__}
+
+
+@dataclass(frozen=True)
+class Preparation:
+    """Everything that a recipe learned from one set of training rows."""
+
+    steps: Sequence[Step] = ()
+
+    @cached_property
+    def design(self) -> Design:
+        """The prepared features, for any rows that have the recipe's columns."""
+        factors = [step for step in self.steps if isinstance(step, Indicators)]
+        return Design(dict(step.term() for step in self.steps if step not in factors), factors)
+
+    def to_json(self) -> str:
+        """The steps as text."""
+        return json.dumps([(type(step).__name__, asdict(step)) for step in self.steps])
+
+    @classmethod
+    def from_json(cls, text: str) -> Preparation:
+        """The inverse of ``to_json``."""
+        return cls([_STEP_TYPES[kind](**fields) for kind, fields in json.loads(text)])
+
+
+def _mode(counts: Mapping[str | None, int]) -> str | None:
     known = [(-n, level) for level, n in counts.items() if level is not None]
     return min(known)[1] if known else None
 
 
-def _ordered_features(column: str, order: Sequence[str], counts: LevelCounts) -> Features:
-    mode = _mode({level: n for level, n in counts.items() if level in order})
-    if mode is None:
-        return {}
-    codes = [(order.index(level if level in order else mode), n) for level, n in counts.items()]
-    size = sum(counts.values())
-    mean = sum(code * n for code, n in codes) / size
-    sd = math.sqrt(math.fsum(n * (code - mean) ** 2 for code, n in codes) / size)
-    code = filled(ordinal(quoted(column), order), order.index(mode))
-    return {column: Scaler(mean, sd).apply(code)}
+def _level_steps(recipe: Recipe, counts: Mapping[str, Counter]) -> Iterator[Step]:
+    for name, order in recipe.ordered.items():
+        mode = _mode({level: n for level, n in counts[name].items() if level in order})
+        if mode is not None:
+            codes = [(order.index(x if x in order else mode), n) for x, n in counts[name].items()]
+            size = counts[name].total()
+            mean = sum(code * n for code, n in codes) / size
+            sd = math.sqrt(math.fsum(n * (code - mean) ** 2 for code, n in codes) / size)
+            yield Coded(name, order, order.index(mode), mean, sd)
+    for name in recipe.nominal:
+        levels = sorted(level for level in counts[name] if level is not None)
+        yield Indicators(name, levels[1:] if len(levels) == 2 else levels, _mode(counts[name]))
 
 
-def _nominal_features(column: str, counts: LevelCounts) -> Features:
-    levels = sorted(level for level in counts if level is not None)
-    value = filled(f"string({quoted(column)})", _mode(counts))
-    kept = levels[1:] if len(levels) == 2 else levels
-    return {f"{column}={level}": f"double({value} = {literal(level)})" for level in kept}
+def _in_training_sets(rows: DataFrame, held_out: Sequence[int]) -> DataFrame:
+    """Each row once per training set that it belongs to, named by the fold ``_without``."""
+    copies = rows.withColumn("_without", F.explode(constant_array(held_out, "int")))
+    return copies.where("fold != _without")
 
 
-def _skewed_features(
+def _skewed_steps(
     rows: DataFrame, columns: Sequence[str], sizes: Mapping[int, int]
-) -> dict[int, Features]:
-    features = {part: {} for part in sizes}
-    if not columns:
-        return features
-    group = ["_part", "_column"]
-    values = [(str(number), f"double({quoted(name)})") for number, name in enumerate(columns)]
-    cells = rows.selectExpr("_part", stacked(values, "_column", "_value"))
-    known = materialise(
-        summarise(
-            frequency_table(cells, "_value", group),
-            group,
-            f"{quantile(0.5)} AS _median",
-            "sum(n) AS _known",
-        )
+) -> Iterator[tuple[int, Step]]:
+    """Values are counted per fold first, so only the counts are repeated for each training set."""
+    group = ["_without", "_column"]
+    values = [(number, F.col(name).cast("double")) for number, name in enumerate(columns)]
+    cells = rows.select("fold", stack(values, "_column", "_value"))
+    counts = _in_training_sets(settle(cells.groupBy(cells.columns).count()), list(sizes))
+    table = frequency_table(counts, "_value", group, "count")
+    known = summarise(table, group, _median=quantile(0.5), _known=F.sum("n"))
+    completed = attach(counts, known, group)
+    powers = fit_yeo_johnson_by(completed, F.coalesce("_value", "_median"), group, "count")
+    for fold, number, median, n_known in sorted(known.collect()):
+        yield fold, Symmetrised(columns[number], median, astuple(powers[fold, number]))
+        if n_known < sizes[fold]:
+            yield fold, WasMissing(columns[number], 1 - n_known / sizes[fold])
+
+
+def fit_preparations(
+    rows: DataFrame, recipe: Recipe, held_out: Sequence[int]
+) -> dict[int, Preparation]:
+    """For each number in ``held_out``, learn the recipe from the rows of any other ``fold``.
+
+    All training sets share the same scans. One that has no rows learns no steps.
+    """
+    totals = (
+        _in_training_sets(rows, held_out)
+        .groupBy("_without")
+        .agg(F.count("*"), *map(centre_and_spread, recipe.plain))
+        .collect()
     )
-    powers = fit_yeo_johnson(attach(cells, known, group), "coalesce(_value, _median)", group)
-    for part, number, median, n_known in sorted(known.collect()):
-        name, gaps = columns[number], 1 - n_known / sizes[part]
-        features[part][name] = powers[part, number].apply(filled(quoted(name), median))
-        if gaps:
-            # Any rising transformation of a 0/1 value gives the same result once standardised.
-            scaler = Scaler(gaps, math.sqrt(gaps * (1 - gaps)))
-            features[part][f"{name} is null"] = scaler.apply(f"int({quoted(name)} IS NULL)")
-    return features
-
-
-def fit_preparations(rows: DataFrame, recipe: Recipe, n_parts: int) -> dict[int, Features]:
-    """Learn the recipe for several training sets, told apart by ``_part``, in shared scans."""
-    scalers = [standardising_aggregate(quoted(name)) for name in recipe.plain]
-    totals = summarise(rows, ["_part"], "count(*)", *scalers).collect()
-    skewed = _skewed_features(rows, recipe.skewed, {part: size for part, size, *_ in totals})
-    levels = count_levels(rows, [*recipe.ordered, *recipe.nominal], "_part", n_parts)
-    preparations = {}
-    for part, _, *learned in totals:
-        features = {
-            name: filled(Scaler(*fields).apply(quoted(name)), 0.0)
-            for name, fields in zip(recipe.plain, learned)
+    steps = {fold: [] for fold in held_out}
+    for fold, _, *scalers in totals:
+        steps[fold] += [Standardised(name, *scaler) for name, scaler in zip(recipe.plain, scalers)]
+    if recipe.skewed:
+        for fold, step in _skewed_steps(rows, recipe.skewed, {row[0]: row[1] for row in totals}):
+            steps[fold].append(step)
+    levels = count_levels(rows, [*recipe.ordered, *recipe.nominal], "fold", len(held_out))
+    for fold in held_out:
+        counts = {
+            name: sum((n for other, n in by_fold.items() if other != fold), Counter())
+            for name, by_fold in levels.items()
         }
-        features |= skewed[part]
-        for name, order in recipe.ordered.items():
-            features |= _ordered_features(name, order, levels[part][name])
-        for name in recipe.nominal:
-            features |= _nominal_features(name, levels[part][name])
-        preparations[part] = features
-    return preparations
+        steps[fold] += _level_steps(recipe, counts)
+    return {fold: Preparation(learned) for fold, learned in steps.items()}
+
+
+def fit_preparation(training: DataFrame, recipe: Recipe) -> Preparation:
+    """Learn the recipe from all the given rows."""
+    return fit_preparations(training.withColumn("fold", F.lit(0)), recipe, [1])[1]

@@ -5,14 +5,15 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from tamis.functions.aggregates import exact_mean, standard_deviation
+from tamis.functions.columns import ColumnOrName, as_column
 from tamis.functions.numeric import band
-from tamis.functions.sql import literal
-from tamis.operators.descriptive import moments
-from tamis.operators.quantiles import QUARTILES, quantiles
+from tamis.operators.descriptive import describe
+from tamis.operators.quantiles import quantiles
 
 # A value this close to a cut, relatively, counts as lying on it.
 _CUT_TOLERANCE = 1e-12
@@ -25,46 +26,40 @@ class Scaler:
     centre: float | None
     spread: float | None
 
-    def apply(self, value: str) -> str:
-        """The expression for the rescaled value."""
-        centre, spread = float(self.centre or 0), float(self.spread or 1)
-        return f"(({value} - {literal(centre)}) / {literal(spread)})"
+    def apply(self, value: ColumnOrName) -> Column:
+        """The rescaled value."""
+        return (as_column(value) - float(self.centre or 0)) / float(self.spread or 1)
 
 
-def fit_scalers(frame: DataFrame, value: str) -> dict[str, Scaler]:
-    """Learn the scalings ``z_population``, ``z_sample``, ``min_max`` and ``robust``."""
-    n, mean, low, high, squares = moments(frame, value).first()
-    q1, median, q3 = quantiles(frame, value, QUARTILES).first()
-    varies = n > 1
-    return {
-        "z_population": Scaler(mean, math.sqrt(squares / n) if varies else None),
-        "z_sample": Scaler(mean, math.sqrt(squares / (n - 1)) if varies else None),
-        "min_max": Scaler(low, high - low if varies else None),
-        "robust": Scaler(median, q3 - q1 if varies else None),
-    }
+def fit_scalers(frame: DataFrame, value: ColumnOrName) -> dict[str, Scaler]:
+    """Learn the scalings ``z_population``, ``z_sample``, ``min_max`` and ``robust`` in one scan."""
+    learned = describe(frame, value).selectExpr(
+        "struct(mean, sd * sqrt(try_divide(n - 1, n))) AS z_population",
+        "struct(mean, sd) AS z_sample",
+        "struct(minimum, maximum - minimum) AS min_max",
+        "struct(median, q3 - q1) AS robust",
+    )
+    return {name: Scaler(*fields) for name, fields in learned.first().asDict().items()}
 
 
-def standardising_aggregate(value: str) -> str:
+def centre_and_spread(value: ColumnOrName) -> Column:
     """Aggregate: the mean and population standard deviation, as the fields of a ``Scaler``."""
-    constant = f"min({value}) = max({value})"
-    return f"""struct(if({constant}, double(min({value})), avg({value})) AS centre,
-                      if({constant}, 0D, stddev_pop({value})) AS spread)"""
+    value = as_column(value)
+    return F.struct(exact_mean(value), standard_deviation(value, ddof=0))
 
 
-def standardised(frame: DataFrame, values: Mapping[str, str]) -> dict[str, str]:
-    """Expressions with mean 0 and population variance 1 on these rows; a constant becomes 0."""
-    learned = frame.selectExpr(*map(standardising_aggregate, values.values())).first()
-    return {
-        name: Scaler(*fields).apply(value) for (name, value), fields in zip(values.items(), learned)
-    }
+def standardised(frame: DataFrame, values: Mapping[str, Column]) -> dict[str, Column]:
+    """The values rescaled to mean 0 and population variance 1 on these rows; a constant gives 0."""
+    learned = frame.select(*map(centre_and_spread, values.values())).first()
+    return {name: Scaler(*fields).apply(values[name]) for name, fields in zip(values, learned)}
 
 
-def quantile_classes(frame: DataFrame, value: str, labels: Sequence[str]) -> str:
-    """An expression that labels classes of equal share, upper cuts included.
+def quantile_classes(frame: DataFrame, value: ColumnOrName, labels: Sequence[str]) -> Column:
+    """Labels for classes of equal share, upper cuts included.
 
     Equal values always share a class, so classes may differ in size or be empty.
     """
-    levels = {f"cut_{number}": Fraction(number, len(labels)) for number in range(1, len(labels))}
+    levels = {f"cut_{number}": number / len(labels) for number in range(1, len(labels))}
     cuts = [cut or 0.0 for cut in quantiles(frame, value, levels).first()]
     edges = [-math.inf, *(cut + abs(cut) * _CUT_TOLERANCE for cut in cuts), math.inf]
     return band(value, edges, labels)

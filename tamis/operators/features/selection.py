@@ -4,27 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tamis.functions.numeric import finite
-from tamis.functions.sql import array_of, quoted
 from tamis.operators.inference.means import one_way_anova
-from tamis.operators.ordering import nulls_last, number_rows
+from tamis.operators.ordering import number_rows
 
 
 def score_features(frame: DataFrame, vector: str, label: str, keep: int) -> DataFrame:
     """Rank each position of an array column by its F statistic; the best ``keep`` are selected."""
-    values = frame.where(f"{quoted(label)} IS NOT NULL").selectExpr(
-        f"{quoted(label)} AS _class", f"posexplode({quoted(vector)}) AS (feature_no, value)"
+    values = frame.where(F.isnotnull(label)).select(
+        label, F.posexplode(vector).alias("feature_no", "_value")
     )
-    tests = one_way_anova(values, finite("value"), "_class", ["feature_no"])
-    return number_rows(tests, [*nulls_last("-f_stat"), "feature_no"]).selectExpr(
+    tests = one_way_anova(values, finite("_value"), label, ["feature_no"])
+    rank = F.col("position")
+    return number_rows(tests, [F.desc_nulls_last("f_stat"), "feature_no"]).select(
         "feature_no",
         "n",
         "f_stat",
-        "f_p AS p_value",
-        "int(position) AS feature_rank",
-        f"position <= {keep} AND f_stat IS NOT NULL AS selected",
+        F.col("f_p").alias("p_value"),
+        rank.cast("int").alias("feature_rank"),
+        ((rank <= keep) & F.isnotnull("f_stat")).alias("selected"),
     )
 
 
@@ -34,6 +35,6 @@ def fit_selection(training: DataFrame, vector: str, label: str, keep: int) -> li
     return sorted(row.feature_no for row in chosen.collect())
 
 
-def selected_features(vector: str, positions: Sequence[int]) -> str:
-    """The expression that applies a selection to any rows; a short array gives nulls."""
-    return array_of(f"get({quoted(vector)}, {position})" for position in positions)
+def selected_features(vector: str, positions: Sequence[int]) -> Column:
+    """Apply a selection to any rows; positions that a short array lacks give nulls."""
+    return F.array(*(F.get(vector, position) for position in positions))

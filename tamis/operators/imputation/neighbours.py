@@ -6,24 +6,36 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from tamis.functions.numeric import total
-from tamis.functions.sql import all_of, literal, quoted
+from tamis.functions.columns import all_known, constant_array, named, total
 from tamis.operators.batches import as_matrix, with_computed
+from tamis.operators.duplicates import keep_first
 from tamis.operators.lookup import attach, summarise
 from tamis.operators.spatial import Cells, meet, tiles
 from tamis.sources.checkpoints import measure
 
+NEIGHBOURS = 10
+
 # Distances are compared at this precision, so that ties do not hang on the last bit.
 _DECIMALS = 9
 
 
-def _first(frame: DataFrame, k: int, within: Sequence[str], order: str) -> DataFrame:
-    """The first ``k`` rows of each group; Spark applies the limit before the shuffle as well."""
-    rank = f"row_number() OVER (PARTITION BY {', '.join(within)} ORDER BY {order})"
-    return frame.selectExpr("*", f"{rank} AS _rank").where(f"_rank <= {k}").drop("_rank")
+def _shortlist(
+    visitors: np.ndarray, residents: np.ndarray, reach: np.ndarray, k: int
+) -> tuple[np.ndarray, ...]:
+    """Visitor rows, resident rows and distances of each visitor's ``k`` nearest; ties go first."""
+    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+    for asking, near, gaps in tiles(visitors, residents, reach):
+        gaps, last = gaps.round(_DECIMALS), min(k, len(near)) - 1
+        limit = np.minimum(np.partition(gaps, last, axis=1)[:, last], reach[asking])
+        rows, columns = np.nonzero(gaps <= limit[:, None])
+        order = np.lexsort((near[columns], gaps[rows, columns], rows))
+        best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
+        found.append((asking[rows[best]], near[columns[best]], gaps[rows[best], columns[best]]))
+    return tuple(map(np.concatenate, zip(*found)))
 
 
 def _nearest_donors(
@@ -32,7 +44,7 @@ def _nearest_donors(
     """The ``k`` nearest donors of every wanted point, ties going to the smaller key."""
     point = ["_space", *axes]
     # Of donors at one and the same point, only the first k can ever be chosen.
-    donors, n_donors = measure(_first(donors, k, point, "_key"), "count(*)")
+    donors, n_donors = measure(keep_first(donors, point, ["_key"], k), F.count("*"))
     cells = Cells.fit(donors, n_donors, axes, spaces)
     margin = 2 * 10.0**-_DECIMALS
     probes = with_computed(
@@ -42,74 +54,62 @@ def _nearest_donors(
     def route(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         return cells.within(batch, batch.column("_reach").to_numpy())
 
-    def shortlist(visitors: pa.Table, residents: pa.Table) -> pa.Table:
+    def search(visitors: pa.Table, residents: pa.Table) -> pa.Table:
         residents = residents.sort_by("_key")
-        found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-        for asking, near, gaps in tiles(
-            as_matrix(visitors, axes), as_matrix(residents, axes), visitors["_reach"].to_numpy()
-        ):
-            gaps, last = gaps.round(_DECIMALS), min(k, len(near)) - 1
-            rows, columns = np.nonzero(gaps <= np.partition(gaps, last, axis=1)[:, [last]])
-            order = np.lexsort((near[columns], gaps[rows, columns], rows))
-            best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-            found.append((asking[rows[best]], near[columns[best]], gaps[rows[best], columns[best]]))
-        asked, chosen, gaps = map(np.concatenate, zip(*found))
+        asked, chosen, gaps = _shortlist(
+            as_matrix(visitors, axes), as_matrix(residents, axes), visitors["_reach"].to_numpy(), k
+        )
         columns = {name: visitors[name].take(asked) for name in point}
         columns |= {name: residents[name].take(chosen) for name in ("_key", "_value")}
         return pa.table({**columns, "_distance": gaps})
 
     fields = [donors.schema[name] for name in (*point, "_key", "_value")]
-    schema = StructType([*fields, StructField("_distance", DoubleType())]).toNullable()
-    candidates = meet(cells, probes, n_wanted, donors, route, shortlist, schema)
-    return _first(candidates, k, point, "_distance, _key")
+    schema = StructType([*fields, StructField("_distance", DoubleType())])
+    candidates = meet(cells, probes, n_wanted, donors, route, search, schema)
+    return keep_first(candidates, point, ["_distance", "_key"], k)
 
 
 def neighbour_estimates(
-    frame: DataFrame, key: str, value: str, coordinates: Sequence[str], k: int = 10, part: str = "0"
+    frame: DataFrame,
+    key: str,
+    value: Column,
+    coordinates: Sequence[Column],
+    k: int = NEIGHBOURS,
+    pool: str | None = None,
 ) -> DataFrame:
     """The rows that lack the value, with an ``estimate`` and ``n_neighbours`` added.
 
     Donors are the rows with the value and all coordinates. The estimate is the mean value of the
     ``k`` nearest, measured on the coordinates that the row has. A row with none takes the mean of
-    all donors and has no neighbours. ``part``, a small whole number, keeps separate pools apart.
+    all donors and has no neighbours. ``pool``, a column of small whole numbers, keeps rows apart.
     """
-    axes = [f"_x{number}" for number in range(len(coordinates))]
-    n_masks = 2 ** len(axes)
+    axes = {f"_x{number}": x.cast("double") for number, x in enumerate(coordinates)}
+    n_masks, space = 2 ** len(axes), F.col("_space")
+    pooled = frame.withColumn("_pool", (F.col(pool) if pool else F.lit(0)).cast("bigint"))
+
     # Rows that have the same coordinates search in a space of their own, with the others at 0.
-    mask = total([f"if({x} IS NULL, 0, {2**bit})" for bit, x in enumerate(coordinates)])
-    takers = frame.where(f"{value} IS NULL").selectExpr(
-        "*",
-        f"bigint({part}) AS _part",
-        f"_part * {n_masks} + {mask} AS _space",
-        *(f"coalesce(double({x}), 0) AS {axis}" for x, axis in zip(coordinates, axes)),
+    mask = total([x.isNotNull().cast("int") * 2**bit for bit, x in enumerate(coordinates)])
+    takers = pooled.where(value.isNull()).withColumns(
+        {"_space": F.col("_pool") * n_masks + mask}
+        | {axis: F.zeroifnull(x) for axis, x in axes.items()}
     )
-    givers = frame.where(all_of(f"{x} IS NOT NULL" for x in (value, *coordinates))).selectExpr(
-        f"{quoted(key)} AS _key",
-        f"double({value}) AS _value",
-        f"bigint({part}) AS _part",
-        *(f"double({x}) AS {axis}" for x, axis in zip(coordinates, axes)),
-    )
-    wanted, n_wanted, spaces = measure(
-        takers.where(f"_space % {n_masks} > 0").select("_space", *axes).distinct(),
-        "count(*)",
-        "concat_ws(' ', collect_set(_space))",
+    searching = takers.where(space % n_masks > 0).select("_space", *axes).distinct()
+    wanted, n_wanted, spaces = measure(searching, F.count("*"), F.collect_set(space))
+
+    givers = pooled.where(all_known([value, *coordinates])).select(
+        "_pool", *named({"_key": key, "_value": value.cast("double"), **axes})
     )
-    spaces = [int(space) for space in spaces.split()] or [0]
     donors = (
-        givers.selectExpr("*", f"explode(cast({literal(spaces)} AS array<bigint>)) AS _space")
-        .where(f"_space DIV {n_masks} = _part")
-        .selectExpr(
-            "_key",
-            "_value",
-            "_space",
-            *(f"if(getbit(_space, {bit}) = 1, {axis}, 0) AS {axis}" for bit, axis in enumerate(axes)),
-        )
+        givers.withColumn("_space", F.explode(constant_array(spaces, "bigint")))
+        .where(F.floor(space / n_masks) == F.col("_pool"))
+        .withColumns({x: F.col(x) * F.getbit(space, F.lit(bit)) for bit, x in enumerate(axes)})
+        .drop("_pool")
     )
-    nearest = _nearest_donors(wanted, n_wanted, donors, axes, spaces, k)
-    local = summarise(nearest, ["_space", *axes], "avg(_value) AS _local", "count(*) AS _found")
-    overall = summarise(givers, ["_part"], "avg(_value) AS _overall")
-    return attach(attach(takers, local, ["_space", *axes]), overall, ["_part"]).selectExpr(
-        *map(quoted, frame.columns),
-        "coalesce(_local, _overall) AS estimate",
-        "int(coalesce(_found, 0)) AS n_neighbours",
+    nearest = _nearest_donors(wanted, n_wanted, donors, list(axes), spaces or [0], k)
+    local = summarise(nearest, ["_space", *axes], _local=F.avg("_value"), _found=F.count("*"))
+    overall = summarise(givers, ["_pool"], _overall=F.avg("_value"))
+    return attach(attach(takers, local, ["_space", *axes]), overall, ["_pool"]).select(
+        *frame.columns,
+        F.coalesce("_local", "_overall").alias("estimate"),
+        F.zeroifnull("_found").cast("int").alias("n_neighbours"),
     )

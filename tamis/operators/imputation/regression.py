@@ -2,118 +2,119 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from tamis.functions.aggregates import variance
+from tamis.functions.columns import first_match, stack, total
 from tamis.functions.draws import DEFAULT_SEED, standard_normal
-from tamis.functions.numeric import linear_combination, total
-from tamis.functions.sql import array_of, first_match, quoted
-from tamis.operators.descriptive import unless_constant
-from tamis.operators.lookup import with_group_statistics
-from tamis.operators.models.least_squares import Design, condense, fit_least_squares, solve
-from tamis.sources.checkpoints import materialise
+from tamis.operators.features.design import Design, fit_design
+from tamis.operators.lookup import summarise, with_group_statistics
+from tamis.operators.models.least_squares import Condensed, condense, fit_least_squares, solve
+from tamis.sources.checkpoints import settle
 
 MAX_CHAINED_VARIABLES = 10
 
 
+def _chain(groups: Mapping[int, Condensed], n_variables: int, sweeps: int) -> list[dict]:
+    """For each variable and each pattern of gaps that lacks it, the coefficients that fill it.
+
+    Bit ``v`` of a pattern says that variable ``v``, which is term ``v + 1``, is missing.
+    """
+    variables = range(n_variables)
+    lacking = [[gaps for gaps in groups if gaps >> v & 1] for v in variables]
+    having = [[gaps for gaps in groups if not gaps >> v & 1] for v in variables]
+    fillable = [v for v in variables if having[v] and lacking[v]]
+
+    # completed[gaps] maps a row with those gaps to the same row with its gaps filled.
+    completed = {gaps: np.eye(group.rows.shape[1]) for gaps, group in groups.items()}
+    for v in fillable:
+        known = np.vstack([groups[gaps].rows for gaps in having[v]])
+        for gaps in lacking[v]:
+            completed[gaps][0, v + 1] = known[:, 0] @ known[:, v + 1] / (known[:, 0] @ known[:, 0])
+
+    fillable.sort(key=lambda v: sum(groups[gaps].n for gaps in lacking[v]))
+    for v in fillable * sweeps:
+        known = np.vstack([groups[gaps].rows @ completed[gaps] for gaps in having[v]])
+        others = np.delete(np.arange(known.shape[1]), v + 1)
+        coefficients = solve(known[:, others], known[:, v + 1]).coefficients
+        for gaps in lacking[v]:
+            completed[gaps][:, v + 1] = completed[gaps][:, others] @ coefficients
+    return [
+        {gaps: completed[gaps][:, v + 1] for gaps in lacking[v] if v in fillable} for v in variables
+    ]
+
+
 def chained_predictions(
-    frame: DataFrame, variables: Mapping[str, str], design: Design, sweeps: int = 10
-) -> dict[str, str]:
-    """For each variable, an expression that predicts it on the rows where it is missing.
+    frame: DataFrame, variables: Mapping[str, Column], factors: Sequence[str], sweeps: int = 10
+) -> dict[str, Column]:
+    """For each variable, its prediction on the rows where it is missing.
 
     Gaps start at the mean. Each sweep then regresses every variable, those with fewest gaps
-    first, on the design and the current values of the others, and refills its gaps.
+    first, on the factors and the current values of the others, and refills its gaps.
 
     Among rows with the same gaps, every filled value is a linear function of the known ones. So
     one scan condenses each such group to a small matrix, and all sweeps run on those matrices.
     """
     if len(variables) > MAX_CHAINED_VARIABLES:
         raise ValueError(f"at most {MAX_CHAINED_VARIABLES} variables can be chained")
-    values = list(variables.values())
-    pattern = total([f"if({value} IS NULL, {2**bit}, 0)" for bit, value in enumerate(values)])
-    columns = [*design.values(), *(f"coalesce(double({value}), 0)" for value in values)]
-    groups = condense(frame, columns, pattern)
-    slots = {len(design) + bit: bit for bit in range(len(values))}
-    lacking = {slot: [gaps for gaps in groups if gaps >> bit & 1] for slot, bit in slots.items()}
-    having = {slot: [gaps for gaps in groups if gaps not in lacking[slot]] for slot in slots}
-    usable = [slot for slot in slots if having[slot]]
-
-    # current[gaps] maps a row of that group to the row with its gaps filled.
-    current = {gaps: np.eye(len(columns)) for gaps in groups}
-    for slot in usable:
-        known = [groups[gaps] for gaps in having[slot]]
-        value_sum = sum(group.rows[:, 0] @ group.rows[:, slot] for group in known)
-        mean = value_sum / sum(group.n for group in known)
-        for gaps in lacking[slot]:
-            current[gaps][:, slot] = mean * current[gaps][:, 0]
-
-    visits = sorted(usable, key=lambda slot: sum(groups[gaps].n for gaps in lacking[slot]))
-    for slot in visits * sweeps:
-        predictors = [*range(len(design)), *(other for other in usable if other != slot)]
-        known = np.vstack([groups[gaps].rows @ current[gaps] for gaps in having[slot]])
-        coefficients = solve(known[:, [*predictors, slot]]).coefficients
-        for gaps in lacking[slot]:
-            current[gaps][:, slot] = current[gaps][:, predictors] @ coefficients
-
-    def prediction(slot: int) -> str:
-        cases = lacking[slot] if slot in usable else []
-        branches = [
-            (f"{pattern} = {gaps}", linear_combination(columns, current[gaps][:, slot]))
-            for gaps in cases
-        ]
-        return first_match(branches, "double(NULL)")
-
-    return {name: prediction(slot) for name, slot in zip(variables, slots)}
+    pattern = total([x.isNull().cast("int") * 2**bit for bit, x in enumerate(variables.values())])
+    design = fit_design(frame, {name: F.zeroifnull(x) for name, x in variables.items()}, factors)
+    fills = _chain(condense(frame, design, part=pattern), len(variables), sweeps)
+    return {
+        name: first_match(
+            (pattern == gaps, design.predict(coefficients)) for gaps, coefficients in cases.items()
+        ).cast("double")
+        for name, cases in zip(variables, fills)
+    }
 
 
 def multiple_imputations(
-    frame: DataFrame, key: str, value: str, design: Design, count: int = 5, seed: int = DEFAULT_SEED
-) -> list[str]:
-    """Expressions for ``count`` random predictions of the value, to put where it is missing.
+    frame: DataFrame,
+    key: str,
+    value: Column,
+    design: Design,
+    count: int = 5,
+    seed: int = DEFAULT_SEED,
+) -> list[Column]:
+    """``count`` random predictions of the value, to put where it is missing.
 
     Each draws a residual variance and coefficients from their posterior, then noise for each row.
     """
     fit = fit_least_squares(frame, value, design)
     if fit is None:
-        return ["double(NULL)"] * count
-    generator = np.random.default_rng(seed)
+        return [F.lit(None).cast("double")] * count
+    generator, dof = np.random.default_rng(seed), fit.n - fit.rank
     draws = []
     for number in range(count):
-        dof = fit.n - fit.rank
         sd = float(np.sqrt(fit.residual_squares / generator.chisquare(dof))) if dof else 0.0
-        shift = sd * fit.covariance_root @ generator.standard_normal(len(design))
-        terms = [*design.values(), standard_normal(quoted(key), (seed, number))]
-        draws.append(linear_combination(terms, [*(fit.coefficients + shift), sd]))
+        shift = sd * fit.covariance_root @ generator.standard_normal(len(fit.coefficients))
+        noise = sd * standard_normal(key, (seed, number))
+        draws.append(design.predict(fit.coefficients + shift) + noise)
     return draws
 
 
-def pool_means(frame: DataFrame, value: str, draws: list[str]) -> DataFrame:
+def pool_means(frame: DataFrame, completed: Sequence[Column], was_missing: Column) -> DataFrame:
     """The mean of each completed column, and their combination by Rubin's rules."""
-    completed = frame.selectExpr(
-        f"{value} AS _known", *(f"coalesce(_known, {draw}) AS _{n}" for n, draw in enumerate(draws))
-    )
-    figures = array_of(
-        f"""struct(avg(_{n}) AS estimate,
-                   if(count(_{n}) > 1, {unless_constant(f'_{n}', f'var_samp(_{n})')}, NULL) AS spread)"""
-        for n in range(len(draws))
-    )
-    totals = completed.selectExpr(
-        "count(*) AS n", "count(_0) - count(_known) AS n_imputed", f"{figures} AS figures"
-    )
-    each = totals.selectExpr("*", "posexplode(figures)").selectExpr(
-        "pos + 1 AS imputation_no",
-        "n",
-        "n_imputed",
-        "col.estimate",
-        "try_divide(col.spread, n) AS within_variance",
+    numbered = list(enumerate(completed, start=1))
+    long = frame.select(was_missing.alias("missing"), stack(numbered, "imputation_no", "value"))
+    each = summarise(
+        long,
+        ["imputation_no"],
+        n=F.count("*"),
+        n_imputed=F.count_if(F.col("missing") & F.isnotnull("value")),
+        estimate=F.avg("value"),
+        within_variance=variance("value") / F.count("*"),
     )
-    between = unless_constant("estimate", "var_samp(estimate)")
+    numbers = frame.sparkSession.range(1, len(completed) + 1, numPartitions=1)
+    listed = numbers.selectExpr("int(id) AS imputation_no").join(each, "imputation_no", "left")
+    between = variance("estimate")
     return with_group_statistics(
-        materialise(each),
-        [],
-        "avg(estimate) AS pooled_estimate",
-        f"{between} AS between_variance",
-        f"avg(within_variance) + (1 + 1 / count(*)) * {between} AS total_variance",
+        settle(listed.fillna(0, ["n", "n_imputed"])),
+        pooled_estimate=F.avg("estimate"),
+        between_variance=between,
+        total_variance=F.avg("within_variance") + (1 + 1 / len(completed)) * between,
     )

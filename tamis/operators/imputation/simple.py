@@ -2,33 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tamis.functions.sql import all_of, literal, quoted, stacked
+from tamis.functions.columns import ColumnOrName, all_known
 from tamis.operators.lookup import attach
-from tamis.operators.quantiles import count_values, medians
+from tamis.operators.quantiles import column_medians, count_values, medians
 
 
-def filled(value: str, replacement: object) -> str:
+def filled(value: ColumnOrName, replacement: object) -> Column:
     """The value, or a constant where it is null."""
-    return f"coalesce({value}, {literal(replacement)})"
+    return F.coalesce(value, F.lit(replacement))
 
 
-def learn_medians(frame: DataFrame, values: Mapping[str, str]) -> dict[str, float | None]:
-    """The exact median of each named value, from one scan; None where nothing is known."""
-    rows = [(literal(name), f"double({value})") for name, value in values.items()]
-    cells = frame.selectExpr(stacked(rows, "name", "value"))
-    return dict.fromkeys(values) | dict(medians(cells, "value", "median", ["name"]).collect())
+def learn_mean(frame: DataFrame, value: ColumnOrName) -> float | None:
+    """The mean of the known values; None if there is none."""
+    return frame.select(F.avg(value)).first()[0]
 
 
-def learn_mode(frame: DataFrame, value: str) -> object:
+def learn_medians(frame: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
+    """The exact median of each column, from one scan; None where nothing is known."""
+    return column_medians(frame, columns).first().asDict()
+
+
+def learn_mode(frame: DataFrame, value: ColumnOrName) -> object:
     """The most frequent known value, the smallest among equals; None if there is none."""
-    return count_values(frame, value).selectExpr("min(struct(-n, value)).value").first()[0]
+    top = count_values(frame, value).orderBy(F.desc("n"), "value").first()
+    return top.value if top else None
 
 
-def with_group_median(frame: DataFrame, value: str, by: Sequence[str], name: str) -> DataFrame:
+def with_group_median(
+    frame: DataFrame, value: ColumnOrName, by: Sequence[str], name: str, weight: str | None = None
+) -> DataFrame:
     """Add the median of the row's group. A row with a null key has no group and gets null."""
-    grouped = frame.where(all_of(f"{quoted(key)} IS NOT NULL" for key in by))
-    return attach(frame, medians(grouped, value, name, by), by)
+    return attach(frame, medians(frame.where(all_known(by)), value, name, by, weight), by)

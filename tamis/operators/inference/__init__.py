@@ -1 +1 @@
-"""Intervals and tests. Spark reduces the rows to a few sums; statistics follow from those."""
+"""Intervals, tests and effect sizes, each computed from aggregates over all rows."""

@@ -1,4 +1,4 @@
-"""Bootstrap intervals for medians, at a cost that does not grow with the number of resamples.
+"""Bootstrap intervals, at a cost that does not multiply the rows by the resamples.
 
 A resample's median depends only on which positions of the sorted data its middle draws hit.
 Those are order statistics of uniform draws, which follow beta distributions. Drawing the
@@ -7,17 +7,18 @@ positions directly gives exactly the distribution of full-size resampling with r
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
+from tamis.functions.columns import ColumnOrName
 from tamis.functions.distributions import normal_quantile, normal_tail
-from tamis.functions.draws import DEFAULT_SEED, random_bits
-from tamis.functions.sql import literal, quoted
+from tamis.functions.draws import DEFAULT_SEED, random_bits, random_index
+from tamis.functions.numeric import clip
 from tamis.operators.inference.contrasts import (
     CONTRAST_SIDE,
     Contrast,
@@ -27,12 +28,13 @@ from tamis.operators.inference.contrasts import (
 from tamis.operators.inference.intervals import CONFIDENCE, normal_critical
 from tamis.operators.lookup import attach, summarise
 from tamis.operators.quantiles import frequency_table, quantile, value_at
-from tamis.sources.checkpoints import materialise
+from tamis.sources.checkpoints import settle
 
 RESAMPLES = 5000
+BLOCKS = 1000
 
-# A resampled middle strays this many times sqrt(n) from n / 2 with a probability below 1e-86.
-_MIDDLE_REACH = 10
+# A resampled middle strays this many times sqrt(n) from n / 2 with a probability below 1e-21.
+_MIDDLE_REACH = 5
 
 
 @F.pandas_udf(ArrayType(LongType()))
@@ -50,56 +52,48 @@ def _middle_positions(sizes: pd.Series, seeds: pd.Series, counts: pd.Series) ->
 
 
 def resampled_medians(
-    frame: DataFrame, value: str, by: Sequence[str], resamples: int, seed: int
+    frame: DataFrame, value: ColumnOrName, by: Sequence[str], resamples: int, seed: int
 ) -> DataFrame:
     """Per group: ``n``, the ``median`` and the array of resampled ``medians``.
 
     ``below`` and ``above`` are the values next to the middle one of an odd group.
     """
-    groups = [quoted(name) for name in by]
-    reach = f"{_MIDDLE_REACH} * sqrt(n_total)"
-    middle = materialise(
-        frequency_table(frame, f"double({value})", by).where(
-            f"n_running >= n_total / 2 - {reach} AND n_below <= n_total / 2 + {reach}"
-        )
-    )
+    half, reach = F.expr("n_total DIV 2"), 1 + _MIDDLE_REACH * F.sqrt("n_total")
+    near = (F.col("n_running") >= half - reach) & (F.col("n_below") <= half + reach)
+    middle = settle(frequency_table(frame, value, by).where(near))
     figures = summarise(
         middle,
         by,
-        "max(n_total) AS n",
-        f"{quantile(0.5)} AS median",
-        f"{value_at('n_total DIV 2 - 1')} AS below",
-        f"{value_at('n_total DIV 2 + 1')} AS above",
+        n=F.max("n_total"),
+        median=quantile(0.5),
+        below=value_at(half - 1),
+        above=value_at(half + 1),
     ).where("n > 0")
-    group_seed = F.expr(random_bits(", ".join([*groups, "n"]), seed))
-    positions = F.posexplode(_middle_positions("n", group_seed, F.lit(resamples)))
-    draws = figures.select(*groups, positions.alias("_draw", "_at"))
+    positions = _middle_positions("n", random_bits(F.struct(*by, "n"), seed), F.lit(resamples))
+    draws = figures.select(*by, F.posexplode(positions).alias("_draw", "_at"))
+
     # Sorted together with the values near the middle, each draw follows the value that it hit.
-    scope = f"PARTITION BY {', '.join(groups)}" if by else ""
-    hit = f"last(value, TRUE) OVER ({scope} ORDER BY _at, _draw ROWS UNBOUNDED PRECEDING)"
-    steps = middle.selectExpr(*groups, "n_below AS _at", "value")
+    steps = middle.select(*by, "value", F.col("n_below").alias("_at"))
+    hit = F.last("value", ignorenulls=True).over(Window.partitionBy(*by).orderBy("_at", "_draw"))
     hits = (
         steps.unionByName(draws, allowMissingColumns=True)
-        .selectExpr(*groups, "_draw DIV 2 AS _resample", f"{hit} AS _hit")
+        .select(*by, F.expr("_draw DIV 2 AS _resample"), hit.alias("_hit"))
         .where("_resample IS NOT NULL")
     )
-    replicates = summarise(
-        summarise(hits, [*by, "_resample"], "sum(_hit) / 2 AS _median"),
-        by,
-        "sort_array(collect_list(struct(_resample, _median)))._median AS medians",
-    )
-    return attach(replicates, figures, by)
+    each = summarise(hits, [*by, "_resample"], _median=F.avg("_hit"))
+    in_order = F.sort_array(F.collect_list(F.struct("_resample", "_median")))["_median"]
+    return attach(summarise(each, by, medians=in_order), figures, by)
 
 
-def _sorted_quantile(values: str, p: str) -> str:
-    position = f"(({p}) * (size({values}) - 1))"
-    low, high = (f"get({values}, int({end}({position})))" for end in ("floor", "ceil"))
-    return f"({low} + ({high} - {low}) * ({position} % 1))"
+def _sorted_quantile(values: str, p: Column | float) -> Column:
+    position = p * (F.array_size(values) - 1)
+    low, high = (F.get(values, end(position).try_cast("int")) for end in (F.floor, F.ceil))
+    return low + (high - low) * (position % 1)
 
 
 def median_gap_interval(
     frame: DataFrame,
-    value: str,
+    value: ColumnOrName,
     contrast: Contrast,
     resamples: int = RESAMPLES,
     confidence: float = CONFIDENCE,
@@ -108,60 +102,104 @@ def median_gap_interval(
     """One row: the ``gap`` between two groups' medians and its percentile bootstrap interval."""
     values = contrast_values(frame, value, [contrast])
     sides = resampled_medians(values, "value", CONTRAST_SIDE, resamples, seed)
-    gaps = side_by_side(sides, [contrast]).selectExpr(
-        "*", "sort_array(zip_with(medians_a, medians_b, (a, b) -> a - b)) AS gaps"
+    gaps = F.sort_array(F.zip_with("medians_a", "medians_b", lambda a, b: a - b))
+    return (
+        side_by_side(sides, [contrast])
+        .withColumn("gaps", gaps)
+        .select(
+            "n_a",
+            "n_b",
+            F.expr("median_a - median_b AS gap"),
+            _sorted_quantile("gaps", (1 - confidence) / 2).alias("ci_low"),
+            _sorted_quantile("gaps", (1 + confidence) / 2).alias("ci_high"),
+        )
     )
-    return gaps.selectExpr(
-        "n_a",
-        "n_b",
-        "median_a - median_b AS gap",
-        f"{_sorted_quantile('gaps', literal((1 - confidence) / 2))} AS ci_low",
-        f"{_sorted_quantile('gaps', literal((1 + confidence) / 2))} AS ci_high",
+
+
+def _median_acceleration() -> Column:
+    """The jackknife skewness in closed form: leaving one value out gives only three medians.
+
+    For an even count they are symmetric and the acceleration is 0.
+    """
+    n, half = F.col("n"), F.expr("n DIV 2")
+    up, down = F.expr("(above - median) / 2"), F.expr("(below - median) / 2")
+    mean = (half + 1) * (up + down) / n
+    squares, cubes = (
+        half * ((mean - up) ** power + (mean - down) ** power) + (mean - up - down) ** power
+        for power in (2, 3)
     )
+    return F.zeroifnull(F.when(n % 2 == 1, F.try_divide(cubes, 6 * squares**1.5)))
 
 
 def median_bca_intervals(
     frame: DataFrame,
-    value: str,
+    value: ColumnOrName,
+    by: Sequence[str] = (),
+    resamples: int = RESAMPLES,
+    confidence: float = CONFIDENCE,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Each group's median with its bias-corrected and accelerated bootstrap interval."""
+    median, bias, acceleration = F.col("median"), F.col("bias"), F.col("acceleration")
+    n_below = F.aggregate("medians", F.lit(0.0), lambda n, m: n + (1 + F.signum(median - m)) / 2)
+    corrections = {
+        "medians": F.sort_array("medians"),
+        "bias": normal_quantile(clip("n_below", 0.5, resamples - 0.5) / resamples),
+        "acceleration": _median_acceleration(),
+    }
+    z = normal_critical(confidence)
+    levels = {
+        name: normal_tail(-bias - F.try_divide(bias + end, 1 - acceleration * (bias + end)))
+        for name, end in (("ci_low", -z), ("ci_high", z))
+    }
+    ends = (_sorted_quantile("medians", F.col(name)).alias(name) for name in levels)
+    return (
+        resampled_medians(frame, value, by, resamples, seed)
+        .withColumn("n_below", n_below)
+        .withColumns(corrections)
+        .withColumns(levels)
+        .select(*by, "n", "median", *ends)
+    )
+
+
+def bootstrap_of_sums(
+    frame: DataFrame,
+    key: str,
+    sums: Mapping[str, Column],
+    statistic: Column,
     by: Sequence[str] = (),
     resamples: int = RESAMPLES,
     confidence: float = CONFIDENCE,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Each group's median with its bias-corrected and accelerated bootstrap interval.
+    """Per group: ``n``, the ``estimate`` of any statistic of named sums, and a percentile interval.
 
-    Leaving one value out gives only three possible medians, so the jackknife has a closed form.
-    For an even count it is symmetric and the acceleration is 0.
+    Means, ratios, variances and slopes are all such statistics. Rows are dealt at random into
+    ``BLOCKS`` blocks, and the blocks, which are as independent as the rows, are resampled.
     """
-    share_below = "aggregate(medians, 0D, (seen, m) -> seen + (1 + sign(median - m)) / 2)"
-    corrected = resampled_medians(frame, value, by, resamples, seed).selectExpr(
-        "*",
-        "sort_array(medians) AS ordered",
-        f"least(greatest({share_below}, 0.5), {resamples} - 0.5) / {resamples} AS share",
-        f"{normal_quantile('share')} AS bias",
-        "if(n % 2 = 1, coalesce(above - median, 0) / 2, 0) AS up",
-        "if(n % 2 = 1, (below - median) / 2, 0) AS down",
-        "n DIV 2 AS half",
-        "(half + 1) * (up + down) / n AS centre",
-        *(
-            f"""half * (pow(centre - up, {power}) + pow(centre - down, {power}))
-                + pow(centre - up - down, {power}) AS sum{power}"""
-            for power in (2, 3)
-        ),
-        "coalesce(try_divide(sum3, 6 * pow(sum2, 1.5)), 0) AS acceleration",
-    )
-    z = normal_critical(confidence)
-    shifted = {"low": f"(bias - {literal(z)})", "high": f"(bias + {literal(z)})"}
-    levels = corrected.selectExpr(
-        "*",
-        *(
-            f"{normal_tail(f'-bias - {end} / (1 - acceleration * {end})')} AS level_{name}"
-            for name, end in shifted.items()
-        ),
+    dealt = frame.withColumn("_block", random_index(key, (seed, "block"), BLOCKS))
+    totals = {name: F.sum(F.zeroifnull(value).cast("double")) for name, value in sums.items()}
+    blocks = summarise(dealt, [*by, "_block"], n=F.count("*"), **totals)
+    listed = F.sort_array(F.collect_list(F.struct("_block", *sums)))
+    groups = summarise(blocks, by, n=F.sum("n"), _blocks=listed, **{s: F.sum(s) for s in sums})
+    groups = groups.where("n > 0").select(*by, "n", statistic.alias("estimate"), "_blocks")
+
+    group, n_blocks = [*by, "n", "estimate"], F.array_size("_blocks")
+    choice = F.pmod(random_bits(F.struct(*by, "_resample", "_draw"), seed), n_blocks).cast("int")
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    lanes = min(cores, resamples)
+    drawn = (
+        groups.withColumn("_lane", F.explode(F.sequence(F.lit(1), F.lit(lanes))))
+        .repartition(cores)
+        .withColumn("_resample", F.explode(F.sequence("_lane", F.lit(resamples), F.lit(lanes))))
+        .withColumn("_draw", F.explode(F.sequence(F.lit(1), n_blocks)))
+        .withColumn("_drawn", F.get("_blocks", choice))
+        .select(*group, "_resample", "_drawn.*")
     )
-    return levels.selectExpr(
-        *map(quoted, by),
-        "n",
-        "median",
-        *(f"{_sorted_quantile('ordered', f'level_{name}')} AS ci_{name}" for name in shifted),
+    replicates = summarise(drawn, [*group, "_resample"], **{name: F.sum(name) for name in sums})
+    return summarise(
+        replicates,
+        group,
+        ci_low=F.percentile(statistic, (1 - confidence) / 2),
+        ci_high=F.percentile(statistic, (1 + confidence) / 2),
     )

@@ -1,14 +1,16 @@
-"""Naming the two groups that a test compares."""
+"""Naming the groups that a test compares, and setting their summaries side by side."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tamis.functions.sql import literal, recode, stacked
+from tamis.functions.columns import ColumnOrName, as_column, recode, stack
 from tamis.operators.lookup import summarise
+from tamis.operators.ordering import number_rows
 from tamis.sources.tables import small_table
 
 CONTRAST_SIDE = ("contrast", "side")
@@ -24,16 +26,17 @@ class Contrast:
     b: str
 
     @property
-    def side(self) -> str:
-        """An expression that gives 'a', 'b', or null for a row in neither group."""
+    def side(self) -> Column:
+        """'a', 'b', or null for a row in neither group."""
         return recode(self.column, {self.a: "a", self.b: "b"})
 
 
-def contrast_values(frame: DataFrame, value: str, contrasts: Sequence[Contrast]) -> DataFrame:
+def contrast_values(
+    frame: DataFrame, value: ColumnOrName, contrasts: Sequence[Contrast]
+) -> DataFrame:
     """The non-null ``value`` of each row, once per ``contrast`` in which it has a ``side``."""
-    sides = [(literal(contrast.name), contrast.side) for contrast in contrasts]
-    values = frame.selectExpr(stacked(sides, *CONTRAST_SIDE), f"double({value}) AS value")
-    return values.where("side IS NOT NULL AND value IS NOT NULL")
+    sides = stack([(contrast.name, contrast.side) for contrast in contrasts], *CONTRAST_SIDE)
+    return frame.select(sides, as_column(value).cast("double").alias("value")).dropna()
 
 
 def side_by_side(figures: DataFrame, contrasts: Sequence[Contrast]) -> DataFrame:
@@ -43,11 +46,27 @@ def side_by_side(figures: DataFrame, contrasts: Sequence[Contrast]) -> DataFrame
     """
     names = [(contrast.name,) for contrast in contrasts]
     blanks = small_table(figures.sparkSession, names, "contrast string")
-    columns = [
-        f"max({column}) FILTER (WHERE side = '{side}') AS {column}_{side}"
-        for column in figures.columns
-        if column not in CONTRAST_SIDE
-        for side in "ab"
-    ]
+    on_side = {side: F.col("side") == side for side in "ab"}
+    columns = {
+        f"{name}_{side}": F.max(F.when(condition, F.col(name)))
+        for name in figures.drop(*CONTRAST_SIDE).columns
+        for side, condition in on_side.items()
+    }
     complete = figures.unionByName(blanks, allowMissingColumns=True)
-    return summarise(complete, ["contrast"], *columns).fillna(0, ["n_a", "n_b"])
+    return summarise(complete, ["contrast"], **columns).fillna(0, ["n_a", "n_b"])
+
+
+def compare_groups(groups: DataFrame, key: str) -> DataFrame:
+    """Set the one-row summaries of groups side by side for post-hoc tests.
+
+    Columns get the suffixes ``_a`` and ``_b``, with ``key_a`` before ``key_b``. Each group asks
+    for its successors by number, so only the rows of the result are ever produced.
+    """
+    numbered = number_rows(groups, [key])
+
+    def side(suffix: str) -> list[Column]:
+        return [F.col(name).alias(f"{name}_{suffix}") for name in groups.columns]
+
+    successors = F.explode(F.sequence(F.col("position") + 1, "group_size"))
+    first = numbered.where("position < group_size").select(*side("a"), successors.alias("position"))
+    return first.join(numbered.select(*side("b"), "position"), "position").drop("position")

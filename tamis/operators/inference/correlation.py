@@ -7,69 +7,68 @@ from collections.abc import Iterable, Sequence
 from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
+from tamis.functions.aggregates import pearson, varies
+from tamis.functions.columns import stack
 from tamis.functions.distributions import normal_two_sided, t_two_sided
-from tamis.functions.numeric import is_finite, keep_if
-from tamis.functions.sql import literal, quoted, stacked
+from tamis.functions.numeric import is_finite
 from tamis.operators.lookup import attach, summarise
 from tamis.operators.ordering import number_rows, running_totals
 from tamis.operators.quantiles import count_values, frequency_table
-from tamis.sources.checkpoints import materialise
+from tamis.sources.checkpoints import settle
 from tamis.sources.tables import small_table
 
 COLUMN_PAIR = ("x_column", "y_column")
 
-_BOTH_AXES = stacked([("'x'", "x"), ("'y'", "y")], "_axis", "value")
-
-
-def pearson(x: str, y: str) -> str:
-    """Aggregate over complete rows: the correlation, null if either side is constant."""
-    r = f"try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y}))"
-    varies = f"min({x}) < max({x}) AND min({y}) < max({y})"
-    return keep_if(f"if(abs({r}) > 1 - 1e-14, sign({r}), {r})", varies)
-
 
 def paired_values(
     frame: DataFrame, pairs: Iterable[tuple[str, str]], by: Sequence[str] = ()
 ) -> DataFrame:
-    """``x`` and ``y`` for each named pair of columns, wherever both are finite."""
+    """``x`` and ``y`` for each named pair of columns, wherever both are finite.
+
+    A pair is identified by ``COLUMN_PAIR`` and, more cheaply, by ``pair_no``.
+    """
     rows = [
-        (literal(x), literal(y), f"double({quoted(x)})", f"double({quoted(y)})") for x, y in pairs
+        (number, x, y, F.col(x).cast("double"), F.col(y).cast("double"))
+        for number, (x, y) in enumerate(pairs)
     ]
-    values = frame.selectExpr(*map(quoted, by), stacked(rows, *COLUMN_PAIR, "x", "y"))
-    return values.where(f"{is_finite('x')} AND {is_finite('y')}")
+    values = frame.select(*by, stack(rows, "pair_no", *COLUMN_PAIR, "x", "y"))
+    return values.where(is_finite("x") & is_finite("y"))
 
 
-def trend_lines(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The least-squares line of ``y`` on ``x`` and their correlation, per group."""
-    slope = "if(min(y) = max(y), 0D, try_divide(covar_pop(x, y), var_pop(x)))"
-    lines = summarise(
+def trend_lines(points: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
+    """The least-squares line of ``y`` on ``x`` and their correlation, from complete rows."""
+    slope = F.when(varies(y), F.try_divide(F.covar_pop(x, y), F.var_pop(x))).otherwise(0.0)
+    slope = F.when(varies(x), slope)
+    return summarise(
         points,
         by,
-        "count(*) AS n",
-        "avg(x) AS mean_x",
-        "avg(y) AS mean_y",
-        f"{keep_if(slope, 'min(x) < max(x)')} AS slope",
-        f"{pearson('x', 'y')} AS r",
+        n=F.count("*"),
+        mean_x=F.avg(x),
+        mean_y=F.avg(y),
+        slope=slope,
+        intercept=F.avg(y) - slope * F.avg(x),
+        r=pearson(x, y),
     )
-    return lines.selectExpr("* EXCEPT (r)", "mean_y - slope * mean_x AS intercept", "r")
 
 
 def correlations(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``n``, ``pearson`` and ``spearman`` of ``x`` and ``y`` per group, ranked within the group."""
-    axes = points.selectExpr(*map(quoted, by), _BOTH_AXES)
+    axes = points.unpivot(list(by), ["x", "y"], "_axis", "value")
     table = frequency_table(axes, "value", [*by, "_axis"])
+    average_rank = F.expr("n_below + (n + 1) / 2")
     for axis in "xy":
-        ranks = table.where(f"_axis = '{axis}'").selectExpr(
-            *map(quoted, by), f"value AS {axis}", f"n_below + (n + 1) / 2 AS _rank_{axis}"
+        ranks = table.where(F.col("_axis") == axis).select(
+            *by, F.col("value").alias(axis), average_rank.alias(f"_rank_{axis}")
         )
         points = attach(points, ranks, [*by, axis])
     return summarise(
         points,
         by,
-        "count(*) AS n",
-        f"{pearson('x', 'y')} AS pearson",
-        f"{pearson('_rank_x', '_rank_y')} AS spearman",
+        n=F.count("*"),
+        pearson=pearson("x", "y"),
+        spearman=pearson("_rank_x", "_rank_y"),
     )
 
 
@@ -78,32 +77,31 @@ def correlation_matrix(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     pairs = list(combinations_with_replacement(columns, 2))
     entries = small_table(
         frame.sparkSession,
-        sorted({(x, y, *entry) for x, y in pairs for entry in ((x, y), (y, x))}),
-        "x_column string, y_column string, column_a string, column_b string",
+        sorted({(no, *entry) for no, (x, y) in enumerate(pairs) for entry in ((x, y), (y, x))}),
+        "pair_no int, column_a string, column_b string",
     )
-    upper = correlations(paired_values(frame, pairs), COLUMN_PAIR)
-    return entries.join(upper, list(COLUMN_PAIR), "left").drop(*COLUMN_PAIR).fillna(0, ["n"])
+    upper = correlations(paired_values(frame, pairs), ["pair_no"])
+    return entries.join(upper, "pair_no", "left").drop("pair_no").fillna(0, ["n"])
 
 
 def _concordance(cells: DataFrame, levels: DataFrame, n_levels: int, axis: str) -> DataFrame:
-    """Concordant less discordant pairs, without forming a pair.
+    """The ``surplus`` of concordant over discordant pairs, without forming a pair.
 
     Two different levels of ``axis`` first differ at exactly one bit of their dense ranks. Within
     each group that shares the higher bits, running totals along the other axis count how many
     rows of the opposite half came before.
     """
     other = "y" if axis == "x" else "x"
-    dense = number_rows(levels, ["value"]).selectExpr(f"value AS {axis}", "position - 1 AS _dense")
-    bits = max(1, (n_levels - 1).bit_length())
+    dense = number_rows(levels.toDF(axis), [axis]).select(axis, F.expr("position - 1 AS _dense"))
+    bits = F.sequence(F.lit(0), F.lit((n_levels - 1).bit_length() - 1))
     halves = (
         attach(cells, dense, [axis])
-        .selectExpr("*", f"explode(sequence(0, {bits - 1})) AS _bit")
+        .withColumn("_bit", F.explode(bits))
         .selectExpr("*", "shiftright(_dense, _bit + 1) AS _stem", "getbit(_dense, _bit) AS _upper")
     )
-    counts = summarise(
-        halves, ["_bit", "_stem", other], "sum(n * _upper) AS high", "sum(n * (1 - _upper)) AS low"
-    )
-    return running_totals(counts, [other], ["high", "low"], ["_bit", "_stem"]).selectExpr(
+    n, upper, stem = F.col("n"), F.col("_upper"), ["_bit", "_stem"]
+    counts = summarise(halves, [*stem, other], high=F.sum(n * upper), low=F.sum(n * (1 - upper)))
+    return running_totals(counts, [other], {"high": "high", "low": "low"}, stem).selectExpr(
         "sum(double(high) * (low_running - low) - double(low) * (high_running - high)) AS surplus"
     )
 
@@ -122,36 +120,38 @@ def _kendall_scales(x: Row, y: Row) -> tuple[float, float]:
 
 def kendall_test(points: DataFrame) -> DataFrame:
     """One row: ``n``, Kendall's tau-b of ``x`` and ``y`` as ``coefficient``, and ``p_value``."""
-    cells = materialise(summarise(points, ["x", "y"], "count(*) AS n"))
-    margins = count_values(cells.selectExpr("n", _BOTH_AXES), "value", ["_axis"], "n")
+    cells = settle(summarise(points, ["x", "y"], n=F.count("*")))
+    axes = cells.unpivot("n", ["x", "y"], "axis", "value")
+    margins = count_values(axes, "value", ["axis"], "n")
     ties = summarise(
         margins,
-        ["_axis"],
-        "sum(n) AS n",
-        "count(*) AS levels",
-        "sum(n * (n - 1D)) AS pairs",
-        "sum(n * (n - 1D) * (n - 2)) AS triples",
+        ["axis"],
+        n=F.sum("n"),
+        levels=F.count("*"),
+        pairs=F.expr("sum(n * (n - 1D))"),
+        triples=F.expr("sum(n * (n - 1D) * (n - 2))"),
     ).collect()
     coarse = min(ties, key=lambda axis: axis.levels, default=Row(n=0, levels=0))
     if coarse.n < 3 or coarse.levels < 2:
         schema = "n bigint, coefficient double, p_value double"
         return small_table(points.sparkSession, [(coarse.n, None, None)], schema)
-    divisor, sd = map(literal, _kendall_scales(*ties))
-    levels = margins.where(f"_axis = '{coarse['_axis']}'").select("value")
-    return _concordance(cells, levels, coarse.levels, coarse["_axis"]).selectExpr(
-        f"bigint({coarse.n}) AS n",
-        f"surplus / {divisor} AS coefficient",
-        f"{normal_two_sided(f'surplus / {sd}')} AS p_value",
+    divisor, sd = _kendall_scales(*ties)
+    levels = margins.where(F.col("axis") == coarse.axis).select("value")
+    surplus = F.col("surplus")
+    return _concordance(cells, levels, coarse.levels, coarse.axis).select(
+        F.lit(coarse.n).cast("bigint").alias("n"),
+        (surplus / divisor).alias("coefficient"),
+        normal_two_sided(surplus / sd).alias("p_value"),
     )
 
 
 def correlation_tests(frame: DataFrame, x: str, y: str) -> DataFrame:
     """The 'pearson', 'spearman' and 'kendall' coefficients of two columns, with p-values."""
     points = paired_values(frame, [(x, y)]).select("x", "y")
-    methods = [(f"'{method}'", "n", keep_if(method, "n > 2")) for method in ("pearson", "spearman")]
-    linear = correlations(points).selectExpr(stacked(methods, "method", "n", "coefficient"))
-    t = "coefficient * sqrt(try_divide(n - 2, (1 - coefficient) * (1 + coefficient)))"
-    tested = linear.selectExpr(
-        "*", f"if(abs(coefficient) = 1, 0D, {t_two_sided(t, 'n - 2')}) AS p_value"
-    )
-    return tested.union(kendall_test(points).selectExpr("'kendall'", "*"))
+    n, r = F.col("n"), F.col("coefficient")
+    methods = [(method, n, F.when(n > 2, F.col(method))) for method in ("pearson", "spearman")]
+    linear = correlations(points).select(stack(methods, "method", "n", "coefficient"))
+    t = r * F.sqrt(F.try_divide(n - 2, (1 - r) * (1 + r)))
+    p_value = F.when(F.abs(r) == 1, 0.0).otherwise(t_two_sided(t, n - 2))
+    kendall = kendall_test(points).select(F.lit("kendall"), "*")
+    return linear.withColumn("p_value", p_value).union(kendall)

@@ -2,25 +2,35 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tamis.functions.distributions import chi2_tail, polynomial
-from tamis.functions.numeric import keep_if, total
-from tamis.functions.sql import quoted
+from tamis.functions.columns import total
+from tamis.functions.distributions import chi2_tail
+from tamis.functions.numeric import polynomial
 from tamis.operators.lookup import attach, summarise, with_group_statistics
 from tamis.operators.reshape import expand_ranges
-from tamis.sources.checkpoints import materialise
+from tamis.sources.checkpoints import settle
 
-# The Stirling series of ln(x!) in odd powers of 1 / x.
+# The smallest expected count for which the chi-square approximation is trusted.
+MIN_EXPECTED = 5
+
+# The Stirling series of ln(x!) in odd powers of 1 / x, used beyond the factorials of a long.
 _STIRLING_SERIES = (1 / 12, -1 / 360, 1 / 1260, -1 / 1680)
+_LARGEST_FACTORIAL = 20
+
+# Tables whose probabilities differ relatively by less than this are equally likely.
+_EQUAL_LIKELIHOOD = 1e-7
 
 
-def _corrected_chi2(gap: str, row: str, column: str, n: str) -> str:
+def _corrected_chi2(cell: Column, row: Column, column: Column, n: Column) -> Column:
     """Yates's statistic of a two-by-two table from any one cell: all have the same gap."""
-    margins = f"double({row}) * ({n} - {row}) * {column} * ({n} - {column})"
-    return f"try_divide(pow(greatest(abs({gap}) - 0.5, 0), 2) * pow({n}, 3), {margins})"
+    row = row.cast("double")
+    gap = F.greatest(F.abs(cell - F.try_divide(row * column, n)) - 0.5, F.lit(0.0))
+    return F.try_divide(gap * gap * n**3, row * (n - row) * column * (n - column))
 
 
 def chi_square_tests(frame: DataFrame, rows: str, columns: str, by: Sequence[str]) -> DataFrame:
@@ -29,63 +39,61 @@ def chi_square_tests(frame: DataFrame, rows: str, columns: str, by: Sequence[str
     Empty cells are accounted for without being listed: together they add their expected counts.
     With one level on a side only ``n`` remains.
     """
+    cell, row, column, n = map(F.col, ("_cell", "_row", "_column", "n"))
     known = frame.dropna(subset=[rows, columns])
-    cells = materialise(summarise(known, [*by, rows, columns], "count(*) AS _cell"))
+    cells = settle(summarise(known, [*by, rows, columns], _cell=F.count("*")))
     column_totals = with_group_statistics(
-        summarise(cells, [*by, columns], "sum(_cell) AS _column"),
+        summarise(cells, [*by, columns], _column=F.sum(cell)),
         by,
-        "sum(_column) AS _table",
-        "count(*) AS _columns",
+        n=F.sum(column),
+        _columns=F.count("*"),
     )
-    margins = with_group_statistics(cells, [*by, rows], "sum(_cell) AS _row")
-    expected = "(double(_row) * _column / _table)"
-    covered = "sum(cast(_row AS decimal(18)) * cast(_column AS decimal(18)))"
-    unseen = f"double(cast(_table AS decimal(18)) * cast(_table AS decimal(18)) - {covered})"
+    margins = with_group_statistics(cells, [*by, rows], _row=F.sum(cell))
+    expected = row / n * column
+    unlisted = n.cast("decimal(18)") * n - F.sum(row.cast("decimal(18)") * column)
     sums = summarise(
         attach(margins, column_totals, [*by, columns]),
-        [*by, "_table", "_columns"],
-        f"count(DISTINCT {quoted(rows)}) AS _rows",
-        f"sum(pow(_cell - {expected}, 2) / {expected}) + {unseen} / _table AS _plain",
-        f"max({_corrected_chi2(f'_cell - {expected}', '_row', '_column', '_table')}) AS _corrected",
-        "double(min(_row)) * min(_column) / _table AS _least",
+        [*by, "n", "_columns"],
+        _rows=F.count_distinct(rows),
+        _plain=F.sum((cell - expected) ** 2 / expected) + unlisted.cast("double") / n,
+        _corrected=F.max(_corrected_chi2(cell, row, column, n)),
+        _least=F.min(row).cast("double") * F.min(column) / n,
     )
     statistics = sums.selectExpr(
         "*",
         "nullif(int((_rows - 1) * (_columns - 1)), 0) AS dof",
         "CASE WHEN dof = 1 THEN _corrected WHEN dof > 1 THEN _plain END AS chi2",
-        f"{keep_if('_least', 'dof > 0')} AS min_expected",
+        "if(dof > 0, _least, NULL) AS min_expected",
     )
-    return statistics.selectExpr(
-        *map(quoted, by),
-        "_table AS n",
+    return statistics.select(
+        *by,
+        "n",
         "dof",
         "chi2",
-        f"{chi2_tail('chi2', 'dof')} AS p_value",
-        "sqrt(try_divide(chi2, _table * (least(_rows, _columns) - 1))) AS cramers_v",
+        chi2_tail("chi2", "dof").alias("p_value"),
+        F.expr("sqrt(try_divide(chi2, n * (least(_rows, _columns) - 1))) AS cramers_v"),
         "min_expected",
-        "min_expected >= 5 AS expected_ok",
+        (F.col("min_expected") >= MIN_EXPECTED).alias("expected_ok"),
     )
 
 
-def _log_weight(corner: str) -> str:
+def _log_weight(corner: Column, row: Column, column: Column, n: Column) -> Column:
     """The log probability, up to a constant, of the table with this corner and fixed margins.
 
     Each factorial is taken relative to its cell's expected count, so that no large terms cancel.
     """
-    cells = {
-        corner: "_row * _column / _n",
-        f"(_row - {corner})": "_row * (_n - _column) / _n",
-        f"(_column - {corner})": "(_n - _row) * _column / _n",
-        f"(_n - _row - _column + {corner})": "(_n - _row) * (_n - _column) / _n",
-    }
-    terms = []
-    for x, expected in cells.items():
-        gap = f"({x} - {expected})"
-        exact = f"ln(factorial(int({x}))) - {x} * ln({expected}) + {expected}"
-        series = f"{polynomial(f'1 / {x} / {x}', _STIRLING_SERIES)} / {x}"
-        large = f"{x} * log1p({gap} / ({expected})) - {gap} + ln(2 * pi() * {x}) / 2 + {series}"
-        terms.append(f"log1p(2 * pi() * {expected}) / 2 - if({x} <= 20, {exact}, {large})")
-    return total(terms)
+
+    def log_share(x: Column, expected: Column) -> Column:
+        gap = x - expected
+        exact = F.ln(F.factorial(x.cast("int"))) - x * F.ln(expected) + expected
+        series = F.ln(2 * math.pi * x) / 2 + polynomial(x**-2, _STIRLING_SERIES) / x
+        large = x * F.log1p(gap / expected) - gap + series
+        peak = F.log1p(2 * math.pi * expected) / 2
+        return peak - F.when(x <= _LARGEST_FACTORIAL, exact).otherwise(large)
+
+    counts = F.array(corner, row - corner, column - corner, n - row - column + corner)
+    expected = F.array(*(a * b / n for a in (row, n - row) for b in (column, n - column)))
+    return F.aggregate(F.zip_with(counts, expected, log_share), F.lit(0.0), lambda a, b: a + b)
 
 
 def _fisher_p(margins: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -93,24 +101,22 @@ def _fisher_p(margins: DataFrame, by: Sequence[str]) -> DataFrame:
 
     By Bernstein's inequality, terms further than the reach from the mean underflow to 0.
     """
-    variance = "_row * (_n - _row) * _column * (_n - _column) / _n / _n / (_n - 1)"
-    spans = margins.where("least(_row, _column) > 0 AND greatest(_row, _column) < _n").selectExpr(
-        *map(quoted, by),
-        "_row",
-        "_column",
-        "_n",
-        f"{_log_weight('_corner')} AS _observed",
-        f"500 + 39 * sqrt({variance}) AS _reach",
+    corner, row, column, n = map(F.col, ("_corner", "_row", "_column", "_n"))
+    mean = row * column / n
+    reach = 500 + 39 * F.sqrt(mean * (n - row) * (n - column) / n / (n - 1))
+    log_weight = _log_weight(corner, row, column, n)
+    observed = margins.where((F.least(row, column) > 0) & (F.greatest(row, column) < n)).select(
+        *by, row, column, n, log_weight.alias("_observed")
     )
-    corners = expand_ranges(
-        spans,
-        "floor(greatest(_row * _column / _n - _reach, _row + _column - _n, 0))",
-        "ceil(least(_row * _column / _n + _reach, _row, _column))",
-        "_other",
-    )
-    terms = corners.selectExpr("*", f"{_log_weight('double(_other)')} AS _weight")
-    no_likelier = "sum(if(_weight <= _observed + 1e-7, exp(_weight), 0))"
-    return summarise(terms, by, f"least({no_likelier} / sum(exp(_weight)), 1) AS _fisher")
+    tables = expand_ranges(
+        observed,
+        F.floor(F.greatest(mean - reach, row + column - n, F.lit(0))),
+        F.ceil(F.least(mean + reach, row, column)),
+        "_corner",
+    ).withColumn("_weight", log_weight)
+    no_likelier = F.col("_weight") <= F.col("_observed") + _EQUAL_LIKELIHOOD
+    weight = F.exp("_weight")
+    return summarise(tables, by, _fisher=F.sum(weight * no_likelier.cast("int")) / F.sum(weight))
 
 
 def two_by_two_tests(tables: DataFrame, cells: Sequence[str], by: Sequence[str]) -> DataFrame:
@@ -118,23 +124,17 @@ def two_by_two_tests(tables: DataFrame, cells: Sequence[str], by: Sequence[str])
 
     ``cells`` names the four count columns, row by row; ``by`` identifies each table.
     """
-    a, b, c, d = (f"double({quoted(name)})" for name in cells)
-    margins = materialise(tables).selectExpr(
-        "*",
-        f"{a} AS _corner",
-        f"{a} + {b} AS _row",
-        f"{a} + {c} AS _column",
-        f"{a} + {b} + {c} + {d} AS _n",
-    )
-    gap = f"try_divide({a} * {d} - {b} * {c}, _n)"
-    tested = attach(margins, _fisher_p(margins, by), by).selectExpr(
-        "*", f"{_corrected_chi2(gap, '_row', '_column', '_n')} AS chi2"
+    a, b, c, d = (F.col(name).cast("double") for name in cells)
+    totals = {"_corner": a, "_row": a + b, "_column": a + c, "_n": total([a, b, c, d])}
+    margins = settle(tables.withColumns(totals))
+    tested = attach(margins, _fisher_p(margins, by), by).withColumn(
+        "chi2", _corrected_chi2(*map(F.col, totals))
     )
-    return tested.selectExpr(
-        *map(quoted, tables.columns),
-        f"try_divide({a} * {d}, {b} * {c}) AS odds_ratio",
-        "coalesce(_fisher, 1) AS fisher_p",
+    return tested.select(
+        *tables.columns,
+        F.try_divide(a * d, b * c).alias("odds_ratio"),
+        F.least("_fisher", F.lit(1.0)).alias("fisher_p"),
         "chi2",
-        f"{chi2_tail('chi2', '1')} AS chi2_p",
-        "sqrt(try_divide(chi2, _n)) AS cramers_v",
+        chi2_tail("chi2", F.lit(1)).alias("chi2_p"),
+        F.sqrt(F.try_divide("chi2", "_n")).alias("cramers_v"),
     )

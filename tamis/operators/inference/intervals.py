@@ -5,10 +5,10 @@ from __future__ import annotations
 from statistics import NormalDist
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tamis.functions.distributions import t_critical
 from tamis.functions.numeric import clip
-from tamis.functions.sql import literal
 
 CONFIDENCE = 0.95
 
@@ -22,15 +22,13 @@ def with_mean_interval(
     groups: DataFrame, n: str, mean: str, sd: str, confidence: float = CONFIDENCE
 ) -> DataFrame:
     """Add ``std_error`` and the Student interval from ``mean_low`` to ``mean_high``."""
-    margins = groups.selectExpr(
-        "*",
-        f"if({n} > 1, {sd} / sqrt({n}), NULL) AS std_error",
-        f"{t_critical(f'{n} - 1', confidence)} AS _critical",
-    )
-    return margins.selectExpr(
-        "* EXCEPT (_critical)",
-        f"{mean} - _critical * std_error AS mean_low",
-        f"{mean} + _critical * std_error AS mean_high",
+    std_error, centre, margin = F.try_divide(sd, F.sqrt(n)), F.col(mean), F.col("_margin")
+    return (
+        groups.withColumn("_margin", t_critical(F.col(n) - 1, confidence) * std_error)
+        .withColumns(
+            {"std_error": std_error, "mean_low": centre - margin, "mean_high": centre + margin}
+        )
+        .drop("_margin")
     )
 
 
@@ -38,21 +36,15 @@ def with_rate_intervals(
     groups: DataFrame, n: str, successes: str, confidence: float = CONFIDENCE
 ) -> DataFrame:
     """Add the ``rate`` with its Wilson score interval and its Wald interval, both within 0..1."""
-    z, size = literal(normal_critical(confidence)), f"nullif({n}, 0)"
-    parts = groups.selectExpr(
-        "*",
-        f"{successes} / {size} AS rate",
-        f"{z} * {z} / {size} AS _pull",
-        "sqrt(_pull * rate * (1 - rate)) AS _wald",
-        "hypot(_wald, _pull / 2) AS _wilson",
-    )
+    rate = F.try_divide(successes, n)
+    pull = F.try_divide(F.lit(normal_critical(confidence) ** 2), n)
+    wald = F.sqrt(pull * rate * (1 - rate))
+    wilson = F.hypot(wald, pull / 2)
     bounds = {
-        "wilson_low": "(rate + _pull / 2 - _wilson) / (1 + _pull)",
-        "wilson_high": "(rate + _pull / 2 + _wilson) / (1 + _pull)",
-        "wald_low": "rate - _wald",
-        "wald_high": "rate + _wald",
+        "wilson_low": (rate + pull / 2 - wilson) / (1 + pull),
+        "wilson_high": (rate + pull / 2 + wilson) / (1 + pull),
+        "wald_low": rate - wald,
+        "wald_high": rate + wald,
     }
-    return parts.selectExpr(
-        "* EXCEPT (_pull, _wald, _wilson)",
-        *(f"{clip(bound, '0D', '1D')} AS {name}" for name, bound in bounds.items()),
-    )
+    clipped = {name: clip(bound, 0.0, 1.0) for name, bound in bounds.items()}
+    return groups.withColumns({"rate": rate, **clipped})

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tamis.functions.aggregates import sum_or_zero
+from tamis.functions.columns import ColumnOrName
 from tamis.functions.distributions import (
     f_tail,
     studentised_range_quantile,
@@ -14,46 +16,42 @@ from tamis.functions.distributions import (
     t_critical,
     t_two_sided,
 )
-from tamis.functions.numeric import keep_if
-from tamis.functions.sql import quoted
 from tamis.operators.descriptive import moments
 from tamis.operators.inference.contrasts import (
     CONTRAST_SIDE,
     Contrast,
+    compare_groups,
     contrast_values,
     side_by_side,
 )
 from tamis.operators.inference.intervals import CONFIDENCE
-from tamis.operators.inference.multiplicity import adjust_p_values, significant
-from tamis.operators.joins import compare_groups
+from tamis.operators.inference.multiplicity import SIGNIFICANCE, adjust_p_values, significant
 from tamis.operators.lookup import attach, summarise, with_group_statistics
 from tamis.operators.quantiles import medians
-from tamis.sources.checkpoints import materialise
-
-_BOTH_MEASURABLE = "n_a > 1 AND n_b > 1"
+from tamis.sources.checkpoints import settle
 
 
 def _with_welch(sides: DataFrame) -> DataFrame:
-    """Add Welch's test to rows that hold the moments of two groups."""
-    variances = [
-        f"{keep_if(f'squares_{side} / (n_{side} - 1) / n_{side}', _BOTH_MEASURABLE)} AS _var_{side}"
-        for side in "ab"
-    ]
+    """Add Welch's test to rows that hold the moments of two groups; each needs two values."""
     statistics = sides.selectExpr(
         "*",
-        *variances,
+        "try_divide(squares_a / n_a, n_a - 1) AS _var_a",
+        "try_divide(squares_b / n_b, n_b - 1) AS _var_b",
         "mean_a - mean_b AS difference",
-        "nullif(sqrt(_var_a + _var_b), 0) AS welch_error",
-        "difference / welch_error AS welch_t",
+        "sqrt(_var_a + _var_b) AS welch_error",
+        "try_divide(difference, welch_error) AS welch_t",
         """try_divide(pow(_var_a + _var_b, 2),
                       try_divide(_var_a * _var_a, n_a - 1) + try_divide(_var_b * _var_b, n_b - 1))
            AS welch_df""",
     )
-    return statistics.selectExpr("*", f"{t_two_sided('welch_t', 'welch_df')} AS welch_p")
+    return statistics.withColumn("welch_p", t_two_sided("welch_t", "welch_df"))
 
 
 def two_sample_tests(
-    frame: DataFrame, value: str, contrasts: Sequence[Contrast], confidence: float = CONFIDENCE
+    frame: DataFrame,
+    value: ColumnOrName,
+    contrasts: Sequence[Contrast],
+    confidence: float = CONFIDENCE,
 ) -> DataFrame:
     """Per contrast: Welch's test and interval, Student's test, Cohen's d and Levene's test.
 
@@ -61,39 +59,40 @@ def two_sample_tests(
     """
     values = contrast_values(frame, value, contrasts)
     centred = attach(values, medians(values, "value", "median", CONTRAST_SIDE), CONTRAST_SIDE)
-    spreads = moments(centred, "abs(value - median)", CONTRAST_SIDE).selectExpr(
+    spreads = moments(centred, F.expr("abs(value - median)"), CONTRAST_SIDE).selectExpr(
         *CONTRAST_SIDE, "mean AS spread", "squares AS spread_squares"
     )
-    figures = moments(values, "value", CONTRAST_SIDE).join(spreads, list(CONTRAST_SIDE))
-    tests = _with_welch(side_by_side(figures, contrasts)).selectExpr(
+    figures = moments(values, "value", CONTRAST_SIDE).drop("minimum", "maximum")
+    sides = side_by_side(figures.join(spreads, list(CONTRAST_SIDE)), contrasts)
+    tests = _with_welch(sides).selectExpr(
         "*",
-        f"{keep_if('n_a + n_b - 2', _BOTH_MEASURABLE)} AS _dof",
+        "if(n_a > 1 AND n_b > 1, n_a + n_b - 2, NULL) AS _dof",
         "try_divide(double(n_a) * n_b, n_a + n_b) AS _size",
         "try_divide(difference, sqrt((squares_a + squares_b) / _dof)) AS cohen_d",
         "cohen_d * sqrt(_size) AS student_t",
         """try_divide(_size * pow(spread_a - spread_b, 2) * _dof,
                       spread_squares_a + spread_squares_b) AS levene_f""",
-        f"{t_critical('welch_df', confidence)} * welch_error AS _margin",
     )
-    return tests.selectExpr(
+    margin = t_critical("welch_df", confidence) * F.col("welch_error")
+    return tests.withColumn("_margin", margin).select(
         "contrast",
         "n_a",
         "n_b",
-        f"{keep_if('difference', _BOTH_MEASURABLE)} AS difference",
+        F.expr("if(_dof > 0, difference, NULL) AS difference"),
         "welch_t",
         "welch_df",
         "welch_p",
-        "difference - _margin AS ci_low",
-        "difference + _margin AS ci_high",
+        F.expr("difference - _margin AS ci_low"),
+        F.expr("difference + _margin AS ci_high"),
         "student_t",
-        f"{t_two_sided('student_t', '_dof')} AS student_p",
+        t_two_sided("student_t", "_dof").alias("student_p"),
         "cohen_d",
         "levene_f",
-        f"{f_tail('levene_f', '1', '_dof')} AS levene_p",
+        f_tail("levene_f", F.lit(1), "_dof").alias("levene_p"),
     )
 
 
-def paired_t_test(frame: DataFrame, gain: str) -> DataFrame:
+def paired_t_test(frame: DataFrame, gain: ColumnOrName) -> DataFrame:
     """One row: the mean of paired differences, its effect size and Student's test against 0."""
     statistics = moments(frame, gain).selectExpr(
         "n",
@@ -101,54 +100,57 @@ def paired_t_test(frame: DataFrame, gain: str) -> DataFrame:
         "try_divide(mean, sqrt(try_divide(squares, n - 1))) AS paired_d",
         "paired_d * sqrt(n) AS t_stat",
     )
-    return statistics.selectExpr("*", f"{t_two_sided('t_stat', 'n - 1')} AS t_p")
+    return statistics.withColumn("t_p", t_two_sided("t_stat", F.col("n") - 1))
 
 
 def one_way_anova(
-    frame: DataFrame, value: str, group: str, by: Sequence[str] = (), weight: str | None = None
+    frame: DataFrame,
+    value: ColumnOrName,
+    group: str,
+    by: Sequence[str] = (),
+    weight: str | None = None,
 ) -> DataFrame:
     """Sums of squares, eta squared and the F test of the value across groups, for each ``by``.
 
     With one group or one value only the counts remain; F also needs variation inside a group.
     """
-    groups = materialise(moments(frame, value, [*by, group], weight))
-    centred = with_group_statistics(groups, by, "sum(n * mean) / sum(n) AS _grand_mean")
-    comparable = "count(*) > 1 AND min(minimum) < max(maximum)"
+    groups = settle(moments(frame, value, [*by, group], weight))
+    comparable = F.expr("count(*) > 1 AND min(minimum) < max(maximum)")
     sums = summarise(
-        centred,
+        with_group_statistics(groups, by, _grand_mean=F.expr("sum(n * mean) / sum(n)")),
         by,
-        "coalesce(sum(n), 0) AS n",
-        "int(count(*)) AS n_groups",
-        f"{keep_if('sum(n * pow(mean - _grand_mean, 2))', comparable)} AS ss_between",
-        f"{keep_if('sum(squares)', comparable)} AS ss_within",
+        n=sum_or_zero("n"),
+        n_groups=F.count("*").cast("int"),
+        ss_between=F.when(comparable, F.expr("sum(n * pow(mean - _grand_mean, 2))")),
+        ss_within=F.when(comparable, F.sum("squares")),
     )
     statistics = sums.selectExpr(
         "*",
         "try_divide(ss_between, ss_between + ss_within) AS eta_squared",
         "try_divide(ss_between * (n - n_groups), ss_within * (n_groups - 1)) AS f_stat",
     )
-    return statistics.selectExpr("*", f"{f_tail('f_stat', 'n_groups - 1', 'n - n_groups')} AS f_p")
+    n, n_groups = F.col("n"), F.col("n_groups")
+    return statistics.withColumn("f_p", f_tail("f_stat", n_groups - 1, n - n_groups))
 
 
-def welch_comparisons(frame: DataFrame, value: str, group: str) -> DataFrame:
+def welch_comparisons(frame: DataFrame, value: ColumnOrName, group: str) -> DataFrame:
     """Welch's test between every two groups, with three corrections; Holm's decides."""
-    tests = _with_welch(compare_groups(moments(frame, value, [group]), group)).selectExpr(
-        quoted(f"{group}_a"),
-        quoted(f"{group}_b"),
+    tests = _with_welch(compare_groups(moments(frame, value, [group]), group)).select(
+        f"{group}_a",
+        f"{group}_b",
         "difference",
-        "welch_t AS t_stat",
-        "welch_df AS dof",
-        "welch_p AS p_value",
+        F.col("welch_t").alias("t_stat"),
+        F.col("welch_df").alias("dof"),
+        F.col("welch_p").alias("p_value"),
     )
-    adjusted = adjust_p_values(tests, "p_value")
-    return adjusted.selectExpr("*", f"{significant('p_holm')} AS significant")
+    return adjust_p_values(tests, "p_value").withColumn("significant", significant("p_holm"))
 
 
 def tukey_comparisons(
-    frame: DataFrame, value: str, group: str, confidence: float = CONFIDENCE
+    frame: DataFrame, value: ColumnOrName, group: str, level: float = SIGNIFICANCE
 ) -> DataFrame:
     """Tukey's honest significant difference, mean b less mean a, between every two groups."""
-    groups = materialise(moments(frame, value, [group]))
+    groups = settle(moments(frame, value, [group]))
     pooled = groups.selectExpr(
         "count(*) AS _groups",
         "if(sum(squares) > 0, sum(n) - count(*), NULL) AS _dof",
@@ -163,18 +165,18 @@ def tukey_comparisons(
     tested = gaps.withColumns(
         {
             "p_adjusted": studentised_range_tail("q_stat", "_groups", "_dof"),
-            "_critical": studentised_range_quantile(F.lit(confidence), "_groups", "_dof"),
+            "_critical": studentised_range_quantile(F.lit(1 - level), "_groups", "_dof"),
         }
     )
-    return tested.selectExpr(
-        quoted(f"{group}_a"),
-        quoted(f"{group}_b"),
+    return tested.select(
+        f"{group}_a",
+        f"{group}_b",
         "n_a",
         "n_b",
         "difference",
         "q_stat",
         "p_adjusted",
-        "difference - _critical * _error AS ci_low",
-        "difference + _critical * _error AS ci_high",
-        f"{significant('p_adjusted', round(1 - confidence, 12))} AS significant",
+        F.expr("difference - _critical * _error AS ci_low"),
+        F.expr("difference + _critical * _error AS ci_high"),
+        significant("p_adjusted", level).alias("significant"),
     )

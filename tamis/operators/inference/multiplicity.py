@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tamis.functions.numeric import keep_if
-from tamis.functions.sql import quoted
 from tamis.operators.ordering import running_extremes, running_totals
 
 SIGNIFICANCE = 0.05
 
 
-def significant(p_value: str, level: float = SIGNIFICANCE) -> str:
+def significant(p_value: str, level: float = SIGNIFICANCE) -> Column:
     """Whether a p-value is below the level; false when it is null."""
-    return f"(({p_value} < {level}) IS TRUE)"
+    return F.coalesce(F.col(p_value) < level, F.lit(False))
 
 
 def adjust_p_values(tests: DataFrame, p_value: str) -> DataFrame:
@@ -21,20 +20,19 @@ def adjust_p_values(tests: DataFrame, p_value: str) -> DataFrame:
 
     The family is the rows that have a p-value; the others get nulls.
     """
-    tested = f"{p_value} IS NOT NULL"
-    ranked = running_totals(tests.selectExpr("*", f"int({tested}) AS _tests"), [p_value], ["_tests"])
+    p, rank, n_tests = F.col(p_value), F.col("_tests_running"), F.col("_tests_total")
+    ranked = running_totals(tests, [p_value], {"_tests": p.isNotNull().cast("int")})
     stepped = running_extremes(
         ranked,
-        p_value,
-        rising=f"{p_value} * (_tests_total - _tests_below)",
-        falling=f"{p_value} * try_divide(_tests_total, _tests_below + _tests_tied)",
+        "_tests_running",
+        rising=p * (n_tests - rank + 1),
+        falling=p * F.try_divide(n_tests, rank),
     )
-    adjusted = {
-        "p_bonferroni": f"{p_value} * _tests_total",
-        "p_holm": "max_so_far",
-        "p_bh": "min_to_come",
-    }
-    return stepped.selectExpr(
-        *map(quoted, tests.columns),
-        *(f"{keep_if(f'least({value}, 1D)', tested)} AS {name}" for name, value in adjusted.items()),
+    adjusted = {"p_bonferroni": p * n_tests, "p_holm": "max_so_far", "p_bh": "min_to_come"}
+    return stepped.select(
+        *tests.columns,
+        *(
+            F.when(p.isNotNull(), F.least(value, F.lit(1.0))).alias(name)
+            for name, value in adjusted.items()
+        ),
     )

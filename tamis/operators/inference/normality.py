@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tamis.functions.distributions import normal_quantile, normal_tail, polynomial
-from tamis.functions.numeric import clip
-from tamis.functions.sql import first_match, quoted
-from tamis.operators.lookup import summarise, with_group_statistics
+from tamis.functions.columns import ColumnOrName
+from tamis.functions.distributions import normal_quantile, normal_tail
+from tamis.functions.numeric import clip, polynomial
+from tamis.operators.lookup import summarise
 from tamis.operators.ordering import number_rows
 from tamis.operators.quantiles import frequency_table
 from tamis.operators.reshape import expand_ranges
@@ -28,66 +30,63 @@ _LARGE_LOG_SD = (-0.4803, -0.082676, 0.0030302)
 RELIABLE_SIZES = (3, 5000)
 
 
-def _order_statistic_sums(frame: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
-    """Sums of sorted values against their normal scores, and the two outermost ranges."""
-    table = with_group_statistics(
-        frequency_table(frame, f"double({value})", by), by, "sum(n * value) / sum(n) AS _mean"
-    )
-    scored = expand_ranges(table, "n_below + 1", "n_running", "i").selectExpr(
-        "*", "(i - 0.375D) / (n_total + 0.25D) AS _p", f"{normal_quantile('_p')} AS m"
-    )
+def _order_statistic_sums(frame: DataFrame, value: ColumnOrName, by: Sequence[str]) -> DataFrame:
+    """Sums of the sorted values against their normal scores ``m``, and the outermost of both."""
+    i, size, m = F.col("i"), F.col("n_total"), F.col("m")
+    x = F.expr("value - mean")
+    table = frequency_table(frame, value, by)
+    ordered = expand_ranges(table, F.col("n_below") + 1, F.col("n_running"), "i")
     return summarise(
-        scored,
+        ordered.withColumn("m", normal_quantile((i - 0.375) / (size + 0.25))),
         by,
-        "count(*) AS n",
-        "if(min(value) < max(value), sum(pow(value - _mean, 2)), NULL) AS squares",
-        "sum(m * m) AS m_squares",
-        "sum(m * (value - _mean)) AS products",
-        "max(m) AS m_outer",
-        "max(m) FILTER (WHERE i < n_total) AS m_inner",
-        "max(value) - min(value) AS range_outer",
-        "max(value) FILTER (WHERE i < n_total) - min(value) FILTER (WHERE i > 1) AS range_inner",
+        n=F.count("*"),
+        squares=F.sum(x * x),
+        m_squares=F.sum(m * m),
+        products=F.sum(m * x),
+        m1=F.max(m),
+        m2=F.zeroifnull(F.max(F.when((i < size) & (size > 5), m))),
+        range1=F.max(x) - F.min(x),
+        range2=F.max(F.when(i < size, x)) - F.min(F.when(i > 1, x)),
+    )
+
+
+def _p_value(w: Column, n: Column) -> Column:
+    shortfall, log_n = F.ln(1 - w), F.ln(n)
+    bounded = -F.ln(F.greatest(polynomial(n, _SMALL_BOUND) - shortfall, F.lit(1e-300)))
+    small = (bounded - polynomial(n, _SMALL_MEAN)) / F.exp(polynomial(n, _SMALL_LOG_SD))
+    large = (shortfall - polynomial(log_n, _LARGE_MEAN)) / F.exp(polynomial(log_n, _LARGE_LOG_SD))
+    return (
+        F.when(w == 1, 1.0)
+        .when(n == 3, clip(6 / math.pi * F.asin(F.sqrt(w)) - 2, lower=0.0))
+        .when(n > 3, normal_tail(F.when(n <= 11, small).otherwise(large)))
     )
 
 
-def shapiro_wilk(frame: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+def shapiro_wilk(frame: DataFrame, value: ColumnOrName, by: Sequence[str] = ()) -> DataFrame:
     """The Shapiro-Wilk ``w`` and ``p_value`` per group, from all its values.
 
     Both are null for under three values or no variation. ``p_reliable`` says whether the group's
     size is one that the approximation of the p-value was made for.
     """
-    weighted = _order_statistic_sums(frame, value, by).selectExpr(
+    n, norm = F.col("n"), F.sqrt("m_squares")
+    outer, inner = (polynomial(n**-0.5, weight) for weight in (_OUTER_WEIGHT, _INNER_WEIGHT))
+    weights = {
+        "a1": F.try_divide("m1", norm) + outer,
+        "a2": F.when(n > 5, F.try_divide("m2", norm) + inner).otherwise(0.0),
+    }
+    weighted = _order_statistic_sums(frame, value, by).withColumns(weights)
+    estimates = weighted.selectExpr(
         "*",
-        f"try_divide(m_outer, sqrt(m_squares)) + {polynomial('1 / sqrt(n)', _OUTER_WEIGHT)} AS a1",
-        f"if(n > 5, m_inner / sqrt(m_squares) + {polynomial('1 / sqrt(n)', _INNER_WEIGHT)}, 0) AS a2",
-        "if(n > 5, m_inner, 0) AS m2",
-        """sqrt(try_divide(1 - 2 * a1 * a1 - 2 * a2 * a2,
-                           m_squares - 2 * m_outer * m_outer - 2 * m2 * m2)) AS scale""",
-        """CASE WHEN n = 3 THEN range_outer / sqrt(2)
-                WHEN n > 3 THEN a1 * range_outer + a2 * range_inner
-                                + scale * (products - m_outer * range_outer - m2 * range_inner)
+        """sqrt(try_divide(1 - 2 * a1 * a1 - 2 * a2 * a2, m_squares - 2 * m1 * m1 - 2 * m2 * m2))
+           AS scale""",
+        """CASE WHEN n = 3 THEN range1 / sqrt(2)
+                WHEN n > 3 THEN a1 * range1 + a2 * range2
+                                + scale * (products - m1 * range1 - m2 * range2)
            END AS estimate""",
-        f"{clip('try_divide(estimate * estimate, squares)', upper='1D')} AS w",
     )
-    small = f"-ln(greatest({polynomial('n', _SMALL_BOUND)} - ln(1 - w), 1e-300))"
-    z = f"""if(n <= 11,
-        ({small} - {polynomial('n', _SMALL_MEAN)}) / exp({polynomial('n', _SMALL_LOG_SD)}),
-        (ln(1 - w) - {polynomial('ln(n)', _LARGE_MEAN)}) / exp({polynomial('ln(n)', _LARGE_LOG_SD)}))
-    """
-    p_value = first_match(
-        [
-            ("w = 1", "1D"),
-            ("w < 1 AND n = 3", "greatest(6 / pi() * asin(sqrt(w)) - 2, 0)"),
-            ("w < 1", normal_tail(z)),
-        ]
-    )
-    smallest, largest = RELIABLE_SIZES
-    return weighted.selectExpr(
-        *map(quoted, by),
-        "n",
-        "w",
-        f"{p_value} AS p_value",
-        f"n BETWEEN {smallest} AND {largest} AS p_reliable",
+    w = clip(F.try_divide(F.pow("estimate", 2), "squares"), upper=1.0)
+    return estimates.select(*by, n, w.alias("w")).withColumns(
+        {"p_value": _p_value(F.col("w"), n), "p_reliable": n.between(*RELIABLE_SIZES)}
     )
 
 
@@ -96,12 +95,8 @@ def with_normal_scores(frame: DataFrame, value: str, key: str) -> DataFrame:
 
     Plotting positions are Filliben's medians of the uniform order statistics.
     """
-    last = "pow(0.5D, 1 / group_size)"
-    share = first_match(
-        [("position = group_size", last), ("position = 1", "-expm1(ln(0.5D) / group_size)")],
-        "(position - 0.3175D) / (group_size + 0.365D)",
-    )
-    placed = number_rows(frame, [value, quoted(key)]).selectExpr("*", f"{share} AS _p")
-    return placed.selectExpr(
-        "* EXCEPT (group_size, _p)", f"{normal_quantile('_p')} AS normal_quantile"
-    )
+    i, n = F.col("position"), F.col("group_size")
+    last = F.pow(0.5, 1 / n)
+    share = F.when(i == n, last).when(i == 1, 1 - last).otherwise((i - 0.3175) / (n + 0.365))
+    placed = number_rows(frame, [value, key]).withColumn("_share", share)
+    return placed.select(*frame.columns, i, normal_quantile("_share").alias("normal_quantile"))

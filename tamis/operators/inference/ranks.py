@@ -4,97 +4,117 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
+from tamis.functions.aggregates import sum_or_zero
+from tamis.functions.columns import ColumnOrName, as_column
 from tamis.functions.distributions import chi2_tail, normal_two_sided
 from tamis.functions.numeric import clip
-from tamis.functions.sql import quoted
-from tamis.operators.inference.contrasts import Contrast, side_by_side
+from tamis.operators.inference.contrasts import Contrast, compare_groups, side_by_side
 from tamis.operators.inference.multiplicity import adjust_p_values
-from tamis.operators.joins import compare_groups
 from tamis.operators.lookup import attach, summarise
 from tamis.operators.ordering import running_totals
 from tamis.operators.quantiles import count_values
-from tamis.sources.checkpoints import materialise
+from tamis.sources.checkpoints import settle
+
+
+def joint_ranks(
+    frame: DataFrame,
+    value: ColumnOrName,
+    group: str,
+    by: Sequence[str] = (),
+    weight: str | None = None,
+) -> DataFrame:
+    """The count ``n`` of each value in each group, with its average ``rank`` among ``n_total``."""
+    counts = count_values(frame, value, [*by, group], weight)
+    n, last, tied = F.col("n"), F.col("n_running"), Window.partitionBy(*by, "value")
+    rank = (F.min(last - n + 1).over(tied) + F.max(last).over(tied)) / 2
+    return running_totals(counts, ["value"], {"n": n}, by).withColumn("rank", rank)
 
 
 def rank_sums(
-    frame: DataFrame, value: str, group: str, by: Sequence[str] = (), weight: str = "1L"
+    frame: DataFrame,
+    value: ColumnOrName,
+    group: str,
+    by: Sequence[str] = (),
+    weight: str | None = None,
 ) -> DataFrame:
     """Per group: ``n``, and the sum (``excess``) and sum of ``squares`` of its centred ranks.
 
-    Tied values share their average rank, and ranks are centred on the middle one. The squares
-    add up to the tie-corrected variance that every rank test needs.
+    Ranks are centred on the middle one. Their squares add up to the tie-corrected variance that
+    every rank test needs.
     """
-    ranked = running_totals(count_values(frame, value, [*by, group], weight), ["value"], ["n"], by)
-    centred = "(n_below + (n_tied - n_total) / 2)"
+    n, centred = F.col("n"), F.expr("rank - (n_total + 1) / 2")
     return summarise(
-        ranked,
+        joint_ranks(frame, value, group, by, weight),
         [*by, group],
-        "sum(n) AS n",
-        f"sum(n * {centred}) AS excess",
-        f"sum(n * pow({centred}, 2)) AS squares",
+        n=F.sum(n),
+        excess=F.sum(n * centred),
+        squares=F.sum(n * centred * centred),
     )
 
 
 def mann_whitney(values: DataFrame, contrasts: Sequence[Contrast]) -> DataFrame:
     """The two-sided Mann-Whitney test, with continuity correction, on ``contrast_values``."""
     sides = side_by_side(rank_sums(values, "value", "side", ["contrast"]), contrasts)
-    pairs, n = "double(n_a) * n_b", "double(n_a + n_b)"
-    variance = f"try_divide({pairs} * (squares_a + squares_b), {n} * ({n} - 1))"
-    statistics = sides.selectExpr(
+    pairs, n, excess = F.expr("double(n_a) * n_b"), F.expr("double(n_a + n_b)"), F.col("excess_a")
+    variance = F.try_divide(pairs * F.expr("squares_a + squares_b"), n * (n - 1))
+    statistics = sides.select(
         "contrast",
         "n_a",
         "n_b",
-        f"coalesce(excess_a, 0) + {pairs} / 2 AS u",
-        f"try_divide(abs(excess_a) - 0.5, sqrt({variance})) AS z",
+        (F.zeroifnull(excess) + pairs / 2).alias("u"),
+        F.try_divide(F.abs(excess) - 0.5, F.sqrt(variance)).alias("z"),
     )
-    return statistics.selectExpr("*", f"{normal_two_sided(clip('z', '0D'))} AS p_value")
+    return statistics.withColumn("p_value", normal_two_sided(clip("z", lower=0.0)))
 
 
 def kruskal_wallis(
-    frame: DataFrame, value: str, group: str, by: Sequence[str] = (), weight: str = "1L"
+    frame: DataFrame,
+    value: ColumnOrName,
+    group: str,
+    by: Sequence[str] = (),
+    weight: str | None = None,
 ) -> DataFrame:
     """The Kruskal-Wallis ``h_stat`` and ``h_p`` for each ``by``; null with one group or value."""
-    statistic = "try_divide((sum(n) - 1) * sum(excess * excess / n), sum(squares))"
-    tests = summarise(
-        rank_sums(frame, value, group, by, weight),
-        by,
-        "count(*) - 1 AS _dof",
-        f"if(count(*) > 1, {statistic}, NULL) AS h_stat",
-    )
-    return tests.selectExpr(*map(quoted, by), "h_stat", f"{chi2_tail('h_stat', '_dof')} AS h_p")
+    statistic = F.expr("try_divide((sum(n) - 1) * sum(excess * excess / n), sum(squares))")
+    dof = F.count("*") - 1
+    groups = rank_sums(frame, value, group, by, weight)
+    tests = summarise(groups, by, h_stat=F.when(dof > 0, statistic), _dof=dof)
+    return tests.select(*by, "h_stat", chi2_tail("h_stat", "_dof").alias("h_p"))
 
 
-def dunn_comparisons(frame: DataFrame, value: str, group: str) -> DataFrame:
+def dunn_comparisons(frame: DataFrame, value: ColumnOrName, group: str) -> DataFrame:
     """Dunn's test between every two groups on their joint ranks, with Holm's correction."""
-    groups = materialise(rank_sums(frame, value, group))
+    groups = settle(rank_sums(frame, value, group))
     joint = groups.selectExpr(
         "(sum(n) + 1) / 2 AS _middle", "try_divide(sum(squares), sum(n) - 1) AS _variance"
     )
-    statistics = attach(compare_groups(groups, group), joint, []).selectExpr(
-        quoted(f"{group}_a"),
-        quoted(f"{group}_b"),
+    gap, variance = F.expr("excess_a / n_a - excess_b / n_b"), F.col("_variance")
+    statistics = attach(compare_groups(groups, group), joint, []).select(
+        f"{group}_a",
+        f"{group}_b",
         "n_a",
         "n_b",
-        "_middle + excess_a / n_a AS mean_rank_a",
-        "_middle + excess_b / n_b AS mean_rank_b",
-        "try_divide(excess_a / n_a - excess_b / n_b, sqrt(_variance * (1 / n_a + 1 / n_b))) AS z",
+        F.expr("_middle + excess_a / n_a AS mean_rank_a"),
+        F.expr("_middle + excess_b / n_b AS mean_rank_b"),
+        F.try_divide(gap, F.sqrt(variance * F.expr("1 / n_a + 1 / n_b"))).alias("z"),
     )
-    tests = statistics.selectExpr("*", f"{normal_two_sided('z')} AS p_value")
+    tests = statistics.withColumn("p_value", normal_two_sided("z"))
     return adjust_p_values(tests, "p_value").drop("p_bonferroni", "p_bh")
 
 
-def signed_rank_test(frame: DataFrame, gain: str) -> DataFrame:
+def signed_rank_test(frame: DataFrame, gain: ColumnOrName) -> DataFrame:
     """One row: Wilcoxon's test on paired differences, zeros dropped, no continuity correction."""
-    signed = frame.selectExpr(f"{gain} AS _gain", "_gain > 0 AS _positive").where("_gain != 0")
-    ranked = running_totals(count_values(signed, "abs(_gain)", ["_positive"]), ["value"], ["n"])
-    rank = "(n_below + (n_tied + 1) / 2)"
-    sums = ranked.selectExpr(
-        "coalesce(sum(n), 0) AS n_nonzero",
-        f"coalesce(sum(n * {rank}) FILTER (WHERE _positive), 0) AS w_plus",
-        f"coalesce(sum(n * {rank}) FILTER (WHERE NOT _positive), 0) AS w_minus",
-        f"sum(n * pow({rank}, 2)) AS _squares",
+    gain, n, rank, rose = as_column(gain), F.col("n"), F.col("rank"), F.col("_rose")
+    signed = frame.where(gain != 0).withColumn("_rose", gain > 0)
+    w_plus, w_minus = (sum_or_zero(F.when(side, n * rank)) for side in (rose, ~rose))
+    statistics = summarise(
+        joint_ranks(signed, F.abs(gain), "_rose"),
+        n_nonzero=sum_or_zero(n),
+        w_plus=w_plus,
+        w_minus=w_minus,
+        z=(w_plus - w_minus) / F.sqrt(F.sum(n * rank * rank)),
     )
-    statistics = sums.selectExpr("* EXCEPT (_squares)", "(w_plus - w_minus) / sqrt(_squares) AS z")
-    return statistics.selectExpr("*", f"{normal_two_sided('z')} AS w_p")
+    return statistics.withColumn("w_p", normal_two_sided("z"))

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tamis.functions.sql import all_of, first_match, literal, quoted
+from tamis.functions.aggregates import sum_or_zero
+from tamis.functions.columns import all_known
 from tamis.functions.text import match_ratio
-from tamis.operators.lookup import broadcast_if_small, summarise
-from tamis.operators.ordering import number_rows
-from tamis.sources.checkpoints import materialise, measure
+from tamis.operators.lookup import sized_for_join, summarise
+from tamis.sources.checkpoints import measure, settle
 
 ORIGINS = ("both", "left_only", "right_only")
+RELATIONS = ("one_to_one", "many_to_one", "one_to_many", "many_to_many")
 
 _SIZE_COLUMNS = {
     "inner": "inner_rows",
@@ -34,12 +37,21 @@ def join_with_origin(
     origins: Sequence[str] = ORIGINS,
 ) -> DataFrame:
     """Join on equal keys, and say in ``origin`` which sides each row came from."""
-    both, left_only, right_only = map(literal, origins)
-    joined = left.selectExpr("*", "TRUE AS _left").join(
-        right.selectExpr("*", "TRUE AS _right"), list(on), how
+    both, left_only, right_only = origins
+    joined = left.withColumn("_left", F.lit(True)).join(
+        right.withColumn("_right", F.lit(True)), list(on), how
     )
-    origin = first_match([("_left AND _right", both), ("_left", left_only)], right_only)
-    return joined.selectExpr("* EXCEPT (_left, _right)", f"{origin} AS origin")
+    origin = F.when(F.isnull("_right"), left_only).when(F.isnull("_left"), right_only)
+    return joined.withColumn("origin", origin.otherwise(both)).drop("_left", "_right")
+
+
+def align(tables: Mapping[str, DataFrame], on: Sequence[str]) -> DataFrame:
+    """Set tables with one row per key side by side; other columns end in their table's name."""
+    renamed = (
+        frame.toDF(*(name if name in on else f"{name}_{suffix}" for name in frame.columns))
+        for suffix, frame in tables.items()
+    )
+    return reduce(lambda left, right: left.join(right, list(on), "full"), renamed)
 
 
 def join_report(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -48,22 +60,20 @@ def join_report(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFra
     Sizes come from key counts, so a many-to-many blow-up is measured without being produced.
     A key that holds a null matches nothing.
     """
-    keys = [quoted(name) for name in on]
-    sides = left.selectExpr(*keys, "TRUE AS _left").union(right.selectExpr(*keys, "FALSE"))
-    counts = summarise(sides, on, "count_if(_left) AS _l", "count_if(NOT _left) AS _r").selectExpr(
-        "_l",
-        "_r",
-        f"{all_of(f'{key} IS NOT NULL' for key in keys)} AS usable",
-        "usable AND _l > 0 AND _r > 0 AS matched",
-    )
-    totals = counts.selectExpr(
-        "coalesce(sum(_l), 0) AS left_rows",
-        "coalesce(sum(_r), 0) AS right_rows",
-        "count_if(usable AND _l > 1) AS left_repeated_keys",
-        "count_if(usable AND _r > 1) AS right_repeated_keys",
-        "coalesce(sum(_l) FILTER (WHERE NOT matched), 0) AS left_orphans",
-        "coalesce(sum(_r) FILTER (WHERE NOT matched), 0) AS right_orphans",
-        "coalesce(sum(if(matched, _l * _r, 0)), 0) AS inner_rows",
+    is_left, n_left, n_right = F.col("_left"), F.col("_n_left"), F.col("_n_right")
+    sides = left.select(*on, F.lit(True).alias("_left")).union(right.select(*on, F.lit(False)))
+    keys = summarise(sides, on, _n_left=F.count_if(is_left), _n_right=F.count_if(~is_left))
+    usable = all_known(on)
+    matched = usable & (n_left > 0) & (n_right > 0)
+    totals = summarise(
+        keys,
+        left_rows=sum_or_zero(n_left),
+        right_rows=sum_or_zero(n_right),
+        left_repeated_keys=F.count_if(usable & (n_left > 1)),
+        right_repeated_keys=F.count_if(usable & (n_right > 1)),
+        left_orphans=sum_or_zero(F.when(~matched, n_left)),
+        right_orphans=sum_or_zero(F.when(~matched, n_right)),
+        inner_rows=sum_or_zero(F.when(matched, n_left * n_right)),
     )
     return totals.selectExpr(
         "left_rows",
@@ -93,13 +103,15 @@ def checked_join(
 
     The rows are counted afterwards and must be as many as the keys predicted.
     """
-    left, right = materialise(left), materialise(right)
+    if relation not in RELATIONS or how not in _SIZE_COLUMNS:
+        raise ValueError(f"expected one of {RELATIONS} and one of {tuple(_SIZE_COLUMNS)}")
+    left, right = settle(left), settle(right)
     report = join_report(left, right, on).first()
-    for side, allowed in zip(("left", "right"), relation.split("_to_"), strict=True):
+    for side, allowed in zip(("left", "right"), relation.split("_to_")):
         repeated = report[f"{side}_repeated_keys"]
-        if allowed != "many" and repeated:
+        if allowed == "one" and repeated:
             raise UnsafeJoin(f"not {relation}: {repeated} keys are repeated on the {side}")
-    joined, n_rows = measure(join_with_origin(left, right, on, how, origins), "count(*)")
+    joined, n_rows = measure(join_with_origin(left, right, on, how, origins), F.count("*"))
     if n_rows != report[_SIZE_COLUMNS[how]]:
         raise UnsafeJoin(f"expected {report[_SIZE_COLUMNS[how]]} joined rows, found {n_rows}")
     return joined
@@ -108,41 +120,24 @@ def checked_join(
 def closest_names(
     typed: DataFrame, listing: DataFrame, column: str, cutoff: float = 0.7
 ) -> DataFrame:
-    """Add to each row the most similar listed name, as ``suggestion`` and ``similarity``.
+    """Add to each distinct text the most similar listed name: ``suggestion`` and ``similarity``.
 
-    Two texts can only reach the cutoff if their lengths are close enough, so candidates are
-    found by an equi-join on length that misses none. Ties go to the greatest name.
+    Two texts can only reach the cutoff if their lengths are close enough and they share enough
+    characters. An equi-join on length and a count of shared characters therefore find the
+    candidates without missing any, and only those are scored. Ties go to the greatest name.
     """
     if not 0 < cutoff <= 1:
         raise ValueError("the cutoff must be above 0 and at most 1")
-    name = quoted(column)
-    ratio = literal(cutoff / (2 - cutoff))
-    lengths = f"sequence(floor(length(listed) * {ratio}), ceil(length(listed) / {ratio}))"
-    reachable = listing.toDF("listed").selectExpr("listed", f"explode({lengths}) AS _length")
-    texts = typed.selectExpr(name, f"bigint(length({name})) AS _length").distinct()
-    scored = texts.join(broadcast_if_small(reachable), "_length").withColumn(
-        "score", match_ratio("listed", name)
-    )
-    best = summarise(scored, [column], "max(struct(score, listed)) AS best")
-    suggestions = best.where(f"best.score >= {literal(float(cutoff))}").selectExpr(
-        name, "best.listed AS suggestion", "best.score AS similarity"
-    )
-    return typed.join(suggestions, column, "left")
-
-
-def compare_groups(groups: DataFrame, key: str) -> DataFrame:
-    """Set the one-row summaries of groups side by side for post-hoc tests.
-
-    Columns get the suffixes ``_a`` and ``_b``, with ``key_a`` before ``key_b``. Each group asks
-    for its successors by number, so only the rows of the result are ever produced.
-    """
-    numbered = number_rows(groups, [quoted(key)])
-
-    def side(suffix: str) -> list[str]:
-        return [f"{quoted(name)} AS {quoted(f'{name}_{suffix}')}" for name in groups.columns]
-
-    first = numbered.where("position < group_size").selectExpr(
-        *side("a"), "explode(sequence(position + 1, group_size)) AS _partner"
+    own_length, listed_length = F.length(column), F.length("_listed")
+    ratio = cutoff / (2 - cutoff)
+    lengths = F.sequence(F.floor(listed_length * ratio), F.ceil(listed_length / ratio))
+    names, _ = sized_for_join(listing.toDF("_listed").withColumn("_length", F.explode(lengths)))
+    unshared = F.call_function("translate", F.col(column), F.col("_listed"), F.lit(""))
+    at_best = 2 * (own_length - F.length(unshared)) / F.greatest(own_length + listed_length, F.lit(1))
+    candidates = typed.join(names, (own_length == F.col("_length")) & (at_best >= cutoff))
+    scored = candidates.select(
+        column, F.col("_listed").alias("suggestion"), match_ratio("_listed", column).alias("similarity")
     )
-    second = numbered.selectExpr(*side("b"), "position AS _partner")
-    return first.join(second, "_partner").drop("_partner")
+    best = summarise(scored, [column], best=F.max(F.struct("similarity", "suggestion")))
+    suggestions = best.select(column, "best.suggestion", "best.similarity")
+    return typed.join(suggestions.where(F.col("similarity") >= cutoff), column, "left")

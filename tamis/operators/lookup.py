@@ -4,70 +4,105 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from tamis.functions.numeric import total
-from tamis.functions.sql import all_of, exprs, quoted
+from tamis.functions.columns import all_of, named, total
 from tamis.sources.checkpoints import measure
 
 BROADCAST_BYTES = 64 * 2**20
 
+# Hot keys are looked for in this share of the rows. At most so many are split, in so many parts.
+HOT_KEY_SAMPLE = 0.001
+_MAX_HOT_KEYS = 1000
+_MAX_SALTS = 1000
 
-def _row_bytes(frame: DataFrame) -> str:
-    sizes = [f"{32 + 8 * len(frame.columns)}L"]
+
+def _row_bytes(frame: DataFrame) -> Column:
+    sizes = [F.lit(32.0 + 8 * len(frame.columns))]
     for field in frame.schema:
-        name = quoted(field.name)
         if isinstance(field.dataType, (StringType, BinaryType)):
-            sizes.append(f"coalesce(octet_length({name}), 0)")
+            sizes.append(F.zeroifnull(F.octet_length(field.name)))
         elif not isinstance(field.dataType, AtomicType):
-            sizes.append(f"coalesce(4 * octet_length(string({name})), 0)")
+            sizes.append(4.0 * F.zeroifnull(F.octet_length(F.col(field.name).cast("string"))))
     return total(sizes)
 
 
-def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Materialise a join side, and mark it for broadcast only if its measured size allows.
+def sized_for_join(frame: DataFrame) -> tuple[DataFrame, bool]:
+    """Materialise a join side, marked for broadcast only if its measured size allows; say which."""
+    stored, size = measure(frame, F.sum(_row_bytes(frame)))
+    fits = (size or 0) <= BROADCAST_BYTES
+    return (F.broadcast(stored) if fits else stored.hint("merge")), fits
+
+
+def _same_key(left: Sequence[str], right: Sequence[str]) -> Column:
+    return all_of(F.equal_null(a, b) for a, b in zip(left, right, strict=True))
+
 
-    A larger side is shuffled; adaptive execution then splits the partitions of hot keys.
+def _salted_join(
+    frame: DataFrame, side: DataFrame, on: Sequence[str], side_keys: Sequence[str], how: str
+) -> DataFrame:
+    """A shuffle join in which the rows of the most frequent keys are spread over many tasks.
+
+    The side's rows for those keys are repeated once per salt. Which keys count as hot affects
+    only the balance of the work, never the result.
     """
-    stored, size = measure(frame, f"coalesce(sum({_row_bytes(frame)}), 0)")
-    return F.broadcast(stored) if size <= BROADCAST_BYTES else stored.hint("merge")
+    salts = min(_MAX_SALTS, int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    hot_keys = [f"_hot_{number}" for number in range(len(on))]
+    seen = frame.sample(HOT_KEY_SAMPLE, seed=0).groupBy(*on).count().toDF(*hot_keys, "_heat")
+    hot, _ = sized_for_join(seen.where("_heat > 1").orderBy(F.desc("_heat")).limit(_MAX_HOT_KEYS))
+
+    def salted(rows: DataFrame, keys: Sequence[str], salt: Column) -> DataFrame:
+        marked = rows.join(hot, _same_key(keys, hot_keys), "left")
+        return marked.select("*", salt).drop(*hot_keys, "_heat")
+
+    parts = F.when(F.isnull("_heat"), 1).otherwise(salts)
+    left = salted(frame, on, F.pmod(F.spark_partition_id(), parts).alias("_salt"))
+    right = salted(side, side_keys, F.explode(F.sequence(F.lit(0), parts - 1)).alias("_copy"))
+    joined = left.join(right, _same_key([*on, "_salt"], [*side_keys, "_copy"]), how)
+    return joined.drop("_salt", "_copy")
 
 
 def attach(frame: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Add the columns of ``lookup``, which has one row per key. Null keys match each other.
 
-    Without keys the lookup is a single row, and is added as a scalar subquery.
+    The lookup is broadcast if its measured size allows, and joined with salted hot keys if not.
+    Without keys it is a single row, and is added as a scalar subquery.
     """
     if not on:
-        facts = lookup.selectExpr("struct(*)").scalar()
+        facts = lookup.select(F.struct("*")).scalar()
         return frame.withColumn("_facts", facts).select("*", "_facts.*").drop("_facts")
-    aliases = {name: f"_key_{number}" for number, name in enumerate(on)}
-    same_key = all_of(f"{quoted(name)} <=> {alias}" for name, alias in aliases.items())
-    side = broadcast_if_small(lookup.withColumnsRenamed(aliases))
-    return frame.join(side, F.expr(same_key), how).drop(*aliases.values())
+    side_keys = [f"_key_{number}" for number in range(len(on))]
+    side, fits = sized_for_join(lookup.withColumnsRenamed(dict(zip(on, side_keys))))
+    if fits:
+        return frame.join(side, _same_key(on, side_keys), how).drop(*side_keys)
+    return _salted_join(frame, side, on, side_keys, how).drop(*side_keys)
 
 
-def summarise(frame: DataFrame, by: Sequence[str], *aggregates: str) -> DataFrame:
-    """One row per group, with aggregates written as ``"sum(x) AS total"``."""
-    return frame.groupBy(*map(quoted, by)).agg(*exprs(*aggregates))
+def summarise(frame: DataFrame, by: Sequence[str] = (), /, **aggregates: Column) -> DataFrame:
+    """One row per group, with each aggregate under its keyword."""
+    return frame.groupBy(*by).agg(*named(aggregates))
 
 
-def with_group_statistics(frame: DataFrame, by: Sequence[str], *aggregates: str) -> DataFrame:
-    """Add aggregates of its group to every row.
+def with_group_statistics(
+    frame: DataFrame, by: Sequence[str] = (), /, **aggregates: Column
+) -> DataFrame:
+    """Add aggregates of its group to every row. The frame is read twice.
 
     A window would move each group to one task; this aggregates map-side and joins back.
     """
-    return attach(frame, summarise(frame, by, *aggregates), by)
+    return attach(frame, summarise(frame, by, **aggregates), by)
 
 
-def keep_groups(frame: DataFrame, by: Sequence[str], aggregate: str, condition: str) -> DataFrame:
-    """Keep, with the aggregate added, all rows of the groups whose aggregate meets a condition."""
-    return attach(frame, summarise(frame, by, aggregate).where(condition), by, "inner")
+def keep_groups(
+    frame: DataFrame, by: Sequence[str], condition: Column, /, **aggregates: Column
+) -> DataFrame:
+    """Keep, with the aggregates added, all rows of the groups whose aggregates meet a condition."""
+    return attach(frame, summarise(frame, by, **aggregates).where(condition), by, "inner")
 
 
 def mark_listed(frame: DataFrame, column: str, listing: DataFrame, flag: str) -> DataFrame:
     """Add a flag: whether the column's value is in the one-column ``listing``. Null never is."""
-    listed = listing.toDF(column).dropna().distinct().selectExpr("*", f"TRUE AS {quoted(flag)}")
-    return attach(frame, listed, [column]).withColumn(flag, F.expr(f"{quoted(flag)} IS TRUE"))
+    listed = listing.toDF(column).dropna().distinct().withColumn(flag, F.lit(True))
+    return attach(frame, listed, [column]).withColumn(flag, F.isnotnull(flag))

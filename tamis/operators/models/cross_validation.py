@@ -2,91 +2,96 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import reduce
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tamis.functions.numeric import linear_combination
-from tamis.functions.sql import literal, recode, stacked
-from tamis.operators.features.preparation import Features, Recipe, fit_preparations
-from tamis.operators.lookup import summarise
+from tamis.functions.columns import recode
+from tamis.operators.features.preparation import Recipe, fit_preparations
 from tamis.operators.models.forest import ForestSettings, fit_forest
-from tamis.operators.models.logistic import fit_logistic_grid
+from tamis.operators.models.logistic import LogisticModel, fit_coefficients, pack_folds
+from tamis.operators.sampling import FOLDS, stratified_split
+from tamis.sources.checkpoints import materialise
+
+
+class LogisticTrial(NamedTuple):
+    """Scores at every loss weight ``c``, and for each ``c`` the model refitted on all folds."""
+
+    scores: DataFrame
+    refitted: dict[float, LogisticModel]
 
 
-@dataclass
 class CrossValidation:
-    """Scores each fold with models that never saw it.
+    """Splits rows with a unique key and a 0/1 ``label`` once, so that all models share the folds.
 
-    ``rows`` is materialised and has a unique ``key``, a 0/1 ``label`` and a ``fold``. Rows whose
-    fold is ``n_folds`` are a held-out set: no model learns from them, and a model of all folds
-    scores them. Each method returns ``fold``, ``label`` and ``probability``.
+    Each model is tried by scoring every fold with a fit that never saw it, which gives ``fold``,
+    ``label`` and ``probability``. A ``test_share`` is held out under the fold number ``test_fold``,
+    and nothing is ever learned from it.
     """
 
-    rows: DataFrame
-    key: str
-    recipe: Recipe
-    n_folds: int
-    holdout: bool = False
-
-    @cached_property
-    def _training(self) -> DataFrame:
-        """The training rows of every model, under the number of the fold that it will score."""
-        learnable = self.rows.where(f"fold < {self.n_folds}")
-        parts = (
-            learnable.where(f"fold != {part}").selectExpr("*", f"{part} AS _part")
-            for part in range(self.n_folds + self.holdout)
-        )
-        return reduce(DataFrame.union, parts)
-
-    @cached_property
-    def _preparations(self) -> Mapping[int, Features]:
-        return fit_preparations(self._training, self.recipe, self.n_folds + 1)
-
-    def _stack(self, parts: Sequence[DataFrame], *extra: str) -> DataFrame:
-        nothing = self.rows.limit(0).selectExpr("fold", "label", *extra, "0D AS probability")
-        return reduce(DataFrame.unionByName, parts, nothing)
+    def __init__(
+        self,
+        rows: DataFrame,
+        key: str,
+        recipe: Recipe,
+        seed: int,
+        folds: int = FOLDS,
+        test_share: float = 0.0,
+    ):
+        self.key, self.folds, self.test_fold = key, range(folds), folds
+        split = stratified_split(rows, key, ["label"], test_share, folds, seed)
+        self.rows = materialise(split.drop("is_test").fillna({"fold": self.test_fold}))
+        self.training = self.rows.where(F.col("fold") != self.test_fold)
+        self.preparations = fit_preparations(self.training, recipe, [*self.folds, self.test_fold])
 
     def baseline(self) -> DataFrame:
         """Always name the majority class of the training rows."""
-        majority = summarise(self._training, ["_part"], "double(avg(label) > 0.5)").collect()
-        return self.rows.where(f"fold < {self.n_folds}").selectExpr(
-            "fold", "label", f"double({recode('fold', dict(majority))}) AS probability"
-        )
-
-    def logistic(self, strengths: Sequence[float] = (1.0,)) -> DataFrame:
-        """Logistic regression at each loss weight ``c``; the only model to score held-out rows."""
-        models = fit_logistic_grid(self._training, "label", self._preparations, strengths)
-        parts = []
-        for part, features in self._preparations.items():
-            names = [f"_f{number}" for number in range(len(features))]
-            prepared = self.rows.where(f"fold = {part}").selectExpr(
-                "fold", "label", *(f"{x} AS {name}" for x, name in zip(features.values(), names))
-            )
-            margins = {
-                c: linear_combination(["1", *names], models[part, c].coefficients) for c in strengths
-            }
-            grid = [(literal(float(c)), f"1 / (1 + exp(-{z}))") for c, z in margins.items()]
-            parts.append(prepared.selectExpr("fold", "label", stacked(grid, "c", "probability")))
-        return self._stack(parts, "0D AS c")
-
-    def forest(self, settings: ForestSettings = ForestSettings()) -> DataFrame:
+        fold, label = F.col("fold"), F.col("label")
+        rates = self.training.select(*(F.avg(F.when(fold != no, label)) for no in self.folds))
+        majority = {no: float((rate or 0) > 0.5) for no, rate in enumerate(rates.first())}
+        return self.training.select(fold, label, recode(fold, majority).alias("probability"))
+
+    def logistic(self, strengths: Sequence[float] = (1.0,)) -> LogisticTrial:
+        """Logistic regression at each loss weight; the refitted models score the held-out rows."""
+        packed, layouts = pack_folds(self.rows, self.preparations)
+        training = packed.where(F.col("fold") != self.test_fold)
+        coefficients = fit_coefficients(training, layouts, strengths)
+
+        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for fold, layout in layouts.items():
+                    unseen = batch.filter(batch.column("fold").to_numpy() == fold)
+                    x, truth = layout.matrix(unseen), unseen.select(["fold", "label"])
+                    for c in strengths:
+                        scored = truth.append_column("c", pa.array(np.full(len(x), float(c))))
+                        yield scored.append_column("margin", pa.array(x @ coefficients[fold, c]))
+
+        margins = packed.mapInArrow(score, "fold int, label int, c double, margin double")
+        scores = margins.withColumn("probability", 1 / (1 + F.exp(-F.col("margin")))).drop("margin")
+        final = self.preparations[self.test_fold]
+        refitted = {c: LogisticModel.of(final, coefficients[self.test_fold, c]) for c in strengths}
+        return LogisticTrial(scores, refitted)
+
+    def forest(self, settings: ForestSettings) -> DataFrame:
         """A random forest per fold; the folds are trained side by side."""
-        preparations = self._preparations
+        fold, label = F.col("fold"), F.col("label")
 
-        def score_fold(part: int) -> DataFrame:
-            training = self._training.where(f"_part = {part}")
-            features = list(preparations[part].values())
-            forest = fit_forest(training, self.key, "label", 2, features, settings)
-            scored = forest.score(self.rows.where(f"fold = {part}"))
-            return scored.selectExpr("fold", "label", "probabilities[1] AS probability")
+        def score_fold(number: int) -> DataFrame:
+            features, unseen = self.preparations[number].design.vector, fold == number
+            forest = fit_forest(self.training.where(~unseen), self.key, label, 2, features, settings)
+            rows = self.training.where(unseen)
+            if forest is None:
+                return rows.select(fold, label, F.lit(0.5).alias("probability"))
+            return forest.score(rows).selectExpr("fold", "label", "probabilities[1] AS probability")
 
-        folds = [part for part in preparations if part < self.n_folds]
         inherit = inheritable_thread_target(self.rows.sparkSession)
-        with ThreadPoolExecutor(self.n_folds) as pool:
-            running = [pool.submit(inherit(score_fold), part) for part in folds]
-        return self._stack([task.result() for task in running])
+        with ThreadPoolExecutor(len(self.folds)) as pool:
+            running = [pool.submit(inherit(score_fold), number) for number in self.folds]
+        return reduce(DataFrame.union, (task.result() for task in running))

@@ -1,8 +1,7 @@
-"""Random forests from Spark ML, fed with feature expressions."""
+"""Random forests from Spark ML, trained repeatably on an array of features."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -11,11 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tamis.functions.draws import DEFAULT_SEED
-from tamis.functions.sql import array_of
-from tamis.sources.checkpoints import materialise, measure
+from tamis.sources.checkpoints import materialise
 
-_ROWS_PER_PARTITION = 20_000
-_MAX_PARTITIONS = 4096
+# Every partition sends its own split statistics for every node, so there should be few of them.
+_MIN_ROWS_PER_PARTITION = 10_000
+_MAX_ROWS_PER_PARTITION = 200_000
 
 
 @dataclass(frozen=True)
@@ -28,46 +27,44 @@ class ForestSettings:
     seed: int = DEFAULT_SEED
 
 
-def _vector(features: Sequence[str]) -> Column:
-    return array_to_vector(F.expr(array_of(f"double({value})" for value in features)))
-
-
 @dataclass(frozen=True)
 class Forest:
-    """A trained forest with the expressions that give its features."""
+    """A trained forest with the array of its features."""
 
-    features: Sequence[str]
+    features: Column
     model: RandomForestClassificationModel
 
     def score(self, frame: DataFrame) -> DataFrame:
         """Add ``probabilities``, an array indexed by class number."""
-        scored = self.model.transform(frame.withColumn("_features", _vector(self.features)))
-        votes = scored.withColumn("probabilities", vector_to_array("_votes"))
-        return votes.drop("_features", "_votes")
+        scored = self.model.transform(frame.withColumn("_features", array_to_vector(self.features)))
+        return scored.select(*frame.columns, vector_to_array("_votes").alias("probabilities"))
 
 
 def fit_forest(
     training: DataFrame,
     key: str,
-    label: str,
+    label: Column,
     n_classes: int,
-    features: Sequence[str],
-    settings: ForestSettings = ForestSettings(),
-) -> Forest:
-    """Train on a non-empty table whose ``label`` is a class number from 0.
+    features: Column,
+    settings: ForestSettings,
+) -> Forest | None:
+    """Train on rows whose ``label`` is a class number from 0; None if there are no rows.
 
     Bootstrap draws follow the layout of the rows, so that is first made a function of the keys.
     """
+    n_rows = training.count()
+    if not n_rows:
+        return None
+    cores = training.sparkSession.sparkContext.defaultParallelism
+    partitions = max(
+        min(cores, n_rows // _MIN_ROWS_PER_PARTITION), 1 + n_rows // _MAX_ROWS_PER_PARTITION
+    )
     classes = {"ml_attr": {"type": "nominal", "num_vals": max(n_classes, 2)}}
-    rows, n_rows = measure(
-        training.select(
-            key,
-            F.expr(f"double({label})").alias("_label", metadata=classes),
-            _vector(features).alias("_features"),
-        ),
-        "count(*)",
+    rows = training.select(
+        key,
+        label.cast("double").alias("_label", metadata=classes),
+        array_to_vector(features).alias("_features"),
     )
-    partitions = min(_MAX_PARTITIONS, 1 + n_rows // _ROWS_PER_PARTITION)
     classifier = RandomForestClassifier(
         featuresCol="_features",
         labelCol="_label",

@@ -6,24 +6,20 @@ merged the same way. Unlike normal equations this keeps full precision and revea
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tamis.functions.distributions import t_critical, t_two_sided
-from tamis.functions.numeric import linear_combination
-from tamis.functions.sql import literal
-from tamis.operators.batches import as_matrix, fold_batches
-from tamis.operators.features.encoding import fit_indicators
+from tamis.operators.batches import fold_batches
+from tamis.operators.features.design import Design
+from tamis.operators.inference.intervals import CONFIDENCE
 from tamis.sources.tables import small_table
 
-# The terms of a linear model by name, the intercept first.
-Design = dict[str, str]
-
 # Directions this much weaker than the strongest are rounding noise.
 _RANK_TOLERANCE = 1e-11
 
@@ -54,25 +50,23 @@ class LinearFit:
         """Whether the solution is unique and leaves residual variance."""
         return self.rank == len(self.coefficients) < self.n and self.residual_squares > 0
 
-    def predict(self, design: Design) -> str:
-        """The expression for the fitted value."""
-        return linear_combination(design.values(), self.coefficients)
-
-
-def fit_design(frame: DataFrame, numbers: Mapping[str, str], factors: Sequence[str]) -> Design:
-    """An intercept, the named numbers, and an indicator for all but each factor's first level."""
-    design = {"intercept": "1D", **numbers}
-    for indicators in fit_indicators(frame, factors).values():
-        design |= indicators.terms
-    return design
 
+def condense(
+    frame: DataFrame, design: Design, target: Column | None = None, part: Column | None = None
+) -> dict[int, Condensed]:
+    """Condense the design's terms, followed by the target if there is one.
 
-def condense(frame: DataFrame, columns: Sequence[str], part: str = "0") -> dict[int, Condensed]:
-    """Condense non-null columns separately for each value of ``part``, a small whole number."""
-    names = [f"c{number}" for number in range(len(columns))]
+    Each value of ``part``, a small whole number, is condensed on its own; without it the key is 0.
+    """
+    columns, layout = design.pack()
+    columns.append((F.lit(0) if part is None else part).alias("part"))
+    if target is not None:
+        columns.append(target.cast("double").alias("target"))
 
     def factorise(batch: pa.RecordBatch) -> dict:
-        matrix, parts = as_matrix(batch, names), batch.column("part").to_numpy()
+        matrix, parts = layout.matrix(batch), batch.column("part").to_numpy()
+        if "target" in batch.column_names:
+            matrix = np.column_stack([matrix, batch.column("target").to_numpy()])
         pieces = {int(number): matrix[parts == number] for number in np.unique(parts)}
         return {number: (len(rows), np.linalg.qr(rows, "r")) for number, rows in pieces.items()}
 
@@ -83,16 +77,12 @@ def condense(frame: DataFrame, columns: Sequence[str], part: str = "0") -> dict[
             merged[number] = (n_a + n_b, np.linalg.qr(np.vstack([a, b]), "r"))
         return merged
 
-    matrix = frame.selectExpr(
-        f"int({part}) AS part", *(f"double({value}) AS {name}" for value, name in zip(columns, names))
-    )
-    found = fold_batches(matrix, factorise, merge) or {}
+    found = fold_batches(frame.select(*columns), factorise, merge) or {}
     return {number: Condensed(*found[number]) for number in sorted(found)}
 
 
-def solve(rows: np.ndarray, n: int = 0) -> LinearFit:
-    """Regress the last column of condensed rows on the others, the first being the intercept."""
-    predictors, target = rows[:, :-1], rows[:, -1]
+def solve(predictors: np.ndarray, target: np.ndarray, n: int = 0) -> LinearFit:
+    """Regress a target on predictors, the first being the intercept, from ``n`` condensed rows."""
     norms = np.linalg.norm(predictors, axis=0)
     norms[norms == 0] = 1
     left, strengths, right = np.linalg.svd(predictors / norms, full_matrices=False)
@@ -116,40 +106,48 @@ def solve(rows: np.ndarray, n: int = 0) -> LinearFit:
 
 
 def fit_least_squares_by(
-    frame: DataFrame, target: str, design: Design, part: str
+    frame: DataFrame, target: Column, design: Design, part: Column | None
 ) -> dict[int, LinearFit]:
     """One fit per value of ``part``, on the rows that have the target."""
-    groups = condense(frame.where(f"{target} IS NOT NULL"), [*design.values(), target], part)
-    return {number: solve(group.rows, group.n) for number, group in groups.items()}
+    groups = condense(frame.where(target.isNotNull()), design, target, part)
+    return {number: solve(rows[:, :-1], rows[:, -1], n) for number, (n, rows) in groups.items()}
 
 
-def fit_least_squares(frame: DataFrame, target: str, design: Design) -> LinearFit | None:
+def fit_least_squares(frame: DataFrame, target: Column, design: Design) -> LinearFit | None:
     """Fit on the rows that have the target; None if there are none."""
-    return fit_least_squares_by(frame, target, design, "0").get(0)
+    return fit_least_squares_by(frame, target, design, None).get(0)
 
 
-def coefficient_table(spark: SparkSession, design: Design, fit: LinearFit | None) -> DataFrame:
-    """Each term's coefficient, standard error, t test and 95 % interval, with the fit's R².
+def coefficient_table(
+    spark: SparkSession, design: Design, fit: LinearFit | None, confidence: float = CONFIDENCE
+) -> DataFrame:
+    """Each term's coefficient, standard error, t test and interval, with the fit's R².
 
     All but ``n`` is null if the fit does not support inference.
     """
-    n, dof, r2, adjusted = fit.n if fit else 0, None, None, None
-    rows = [(term, None, None) for term in design]
+    n = fit.n if fit else 0
+    rows = [(term, None, None, None, n, None, None) for term in design.names]
     if fit and fit.supports_inference:
-        dof = n - len(design)
+        dof = n - fit.rank
         errors = np.sqrt(fit.residual_squares / dof) * np.linalg.norm(fit.covariance_root, axis=1)
-        rows = list(zip(design, fit.coefficients, errors))
-        r2 = 1 - fit.residual_squares / fit.total_squares
-        adjusted = 1 - (1 - r2) * (n - 1) / dof
-    terms = small_table(spark, rows, "term string, coefficient double, std_error double").selectExpr(
-        "*", "coefficient / std_error AS t_stat", f"bigint({literal(dof)}) AS _dof"
+        unexplained = fit.residual_squares / fit.total_squares
+        shared = (dof, n, 1 - unexplained, 1 - unexplained * (n - 1) / dof)
+        rows = [(*term, *shared) for term in zip(design.names, fit.coefficients, errors)]
+    schema = """term string, coefficient double, std_error double, dof bigint, n bigint,
+                r2 double, adjusted_r2 double"""
+    coefficient, std_error, margin = F.col("coefficient"), F.col("std_error"), F.col("margin")
+    terms = small_table(spark, rows, schema).withColumns(
+        {"t_stat": coefficient / std_error, "margin": t_critical("dof", confidence) * std_error}
     )
-    return terms.selectExpr("*", f"{t_critical('_dof')} * std_error AS _margin").selectExpr(
-        "* EXCEPT (_dof, _margin)",
-        f"{t_two_sided('t_stat', '_dof')} AS p_value",
-        "coefficient - _margin AS ci_low",
-        "coefficient + _margin AS ci_high",
-        f"bigint({n}) AS n",
-        f"double({literal(r2)}) AS r2",
-        f"double({literal(adjusted)}) AS adjusted_r2",
+    return terms.select(
+        "term",
+        coefficient,
+        std_error,
+        "t_stat",
+        t_two_sided("t_stat", "dof").alias("p_value"),
+        (coefficient - margin).alias("ci_low"),
+        (coefficient + margin).alias("ci_high"),
+        "n",
+        "r2",
+        "adjusted_r2",
     )

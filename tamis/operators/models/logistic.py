@@ -1,74 +1,38 @@
-"""Penalised logistic regression, with its preparation, as one storable model.
+"""Penalised logistic regression, with its preparation, as one Spark ML estimator and model.
 
-A grid search needs a model per fold and penalty. Newton's method fits them all together in
-about six scans, where fitting them one by one with a quasi-Newton method takes hundreds.
+A grid search needs a model per fold and penalty. Newton's method fits them all together in about
+six scans, where fitting them one by one with a quasi-Newton method takes hundreds. It also
+converges to full precision, so that a refit gives the same scores.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml import Estimator, Model
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tamis.functions.numeric import linear_combination
-from tamis.operators.batches import as_matrix, fold_batches, spread
-from tamis.operators.features.preparation import Features, Recipe, fit_preparations
-from tamis.sources.files import child
-from tamis.sources.tables import publish, small_table
+from tamis.operators.batches import fold_batches, spread
+from tamis.operators.features.design import Layout
+from tamis.operators.features.preparation import Preparation, Recipe, fit_preparation
+from tamis.sources.tables import small_table
+
+DECISION_THRESHOLD = 0.5
 
 _MAX_PASSES = 50
 _STEP_TOLERANCE = 1e-4
 
-_STORED_SCHEMA = "position int, feature string, expression string, coefficient double"
-
 _log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class LogisticModel:
-    """Prepared features, the intercept first, and their coefficients."""
-
-    features: Features
-    coefficients: Sequence[float]
-
-    @property
-    def probability(self) -> str:
-        """The expression for the probability of label 1."""
-        return f"(1 / (1 + exp(-{linear_combination(self.features.values(), self.coefficients)})))"
-
-    def score(self, frame: DataFrame) -> DataFrame:
-        """Add ``probability`` and ``predicted`` to a batch or a stream."""
-        scored = frame.selectExpr("*", f"{self.probability} AS probability")
-        return scored.selectExpr("*", "int(probability > 0.5) AS predicted")
-
-    def _as_table(self, spark: SparkSession) -> DataFrame:
-        terms = enumerate(zip(self.features.items(), self.coefficients))
-        rows = [(position, *feature, weight) for position, (feature, weight) in terms]
-        return small_table(spark, rows, _STORED_SCHEMA)
-
-    def coefficient_table(self, spark: SparkSession) -> DataFrame:
-        """The feature names with their coefficients, from most negative to most positive."""
-        features = self._as_table(spark).where("position > 0")
-        return features.select("feature", "coefficient").orderBy("coefficient")
-
-    def save(self, spark: SparkSession, folder: str, name: str) -> None:
-        """Store preparation and coefficients together, as one small table."""
-        publish(self._as_table(spark).coalesce(1), folder, name)
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str, name: str) -> LogisticModel:
-        """Read a stored model. It holds expressions that will be run, so trust it like code."""
-        rows = sorted(spark.read.schema(_STORED_SCHEMA).parquet(child(folder, name)).collect())
-        return cls({row.feature: row.expression for row in rows}, [row.coefficient for row in rows])
-
-
 class _NewtonSearch:
-    """Minimises ``c`` times the summed log loss plus half the squared weights."""
+    """Minimises ``c`` times the summed log loss plus half the squared weights but the first."""
 
     def __init__(self, c: float, width: int):
         self.c = c
@@ -77,73 +41,117 @@ class _NewtonSearch:
         self.done = False
 
     def advance(self, loss: float, gradient: np.ndarray, curvature: np.ndarray) -> None:
-        penalised = np.arange(len(self.weights)) > 0
+        """Take a Newton step from the current weights, or halve the last if it went too far."""
         objective = self.c * loss + (self.weights[1:] @ self.weights[1:]) / 2
         if objective > self.lowest * (1 + 1e-9):
             self.weights = (self.weights + self.accepted) / 2
             return
         self.accepted, self.lowest = self.weights, objective
+        penalised = np.arange(len(self.weights)) > 0
         slope = self.c * gradient + penalised * self.weights
         step = np.linalg.solve(self.c * curvature + np.diag(penalised + 1e-12), slope)
         self.weights = self.weights - step
         self.done = np.abs(step).max() < _STEP_TOLERANCE or step @ slope < 1e-8 * self.c
 
 
-def _derivatives(matrix: DataFrame, names: Sequence[str], weights: Mapping) -> dict:
-    """One scan: the loss, gradient and curvature at the weights of every (part, c)."""
+def _derivatives(
+    packed: DataFrame, layouts: Mapping[int, Layout], weights: Mapping[tuple[int, float], np.ndarray]
+) -> dict:
+    """One scan: the loss, gradient and curvature at the weights of every (held-out fold, c)."""
 
     def partial(batch: pa.RecordBatch) -> dict:
-        rows, parts = as_matrix(batch, names), batch.column("part").to_numpy()
-        labels = batch.column("label").to_numpy()
         sums = {}
-        for part in np.unique(parts):
-            x, y = rows[parts == part], labels[parts == part]
-            for key in (key for key in weights if key[0] == part):
+        for fold in {fold for fold, _ in weights}:
+            training = batch.filter(batch.column("fold").to_numpy() != fold)
+            x, y = layouts[fold].matrix(training), training.column("label").to_numpy()
+            for key in (key for key in weights if key[0] == fold):
                 margin = x @ weights[key]
-                softplus = np.logaddexp(0, margin)
+                softplus = np.maximum(margin, 0) + np.log1p(np.exp(-np.abs(margin)))
                 p = np.exp(margin - softplus)
                 scaled = x * np.sqrt(p * (1 - p))[:, None]
                 sums[key] = [(softplus - y * margin).sum(), (p - y) @ x, scaled.T @ scaled]
         return sums
 
-    return fold_batches(matrix, partial)
-
-
-def fit_logistic_grid(
-    rows: DataFrame, label: str, preparations: Mapping[int, Features], strengths: Sequence[float]
-) -> dict[tuple[int, float], LogisticModel]:
-    """A model for every training set (``_part``) and loss weight ``c``; the label is 0 or 1."""
-    if not preparations:
-        return {}
-    designs = {part: {"intercept": "1D", **features} for part, features in preparations.items()}
-    names = [f"f{number}" for number in range(max(map(len, designs.values())))]
-
-    def prepared(part: int) -> DataFrame:
-        values = [*designs[part].values(), *["0D"] * len(names)]
-        return rows.where(f"_part = {part}").selectExpr(
-            "_part AS part",
-            f"double({label}) AS label",
-            *(f"{value} AS {name}" for name, value in zip(names, values)),
-        )
-
-    matrix, _ = spread(reduce(DataFrame.union, map(prepared, designs)))
-    searches = {(part, c): _NewtonSearch(c, len(names)) for part in designs for c in strengths}
+    return fold_batches(packed, partial) or {}
+
+
+def pack_folds(
+    rows: DataFrame, preparations: Mapping[int, Preparation]
+) -> tuple[DataFrame, dict[int, Layout]]:
+    """Materialise ``fold``, ``label`` and the features under each preparation, side by side."""
+    columns, layouts = [], {}
+    for fold, preparation in preparations.items():
+        features, layouts[fold] = preparation.design.pack(f"_x{fold}")
+        columns += features
+    packed, _ = spread(rows.select("fold", "label", *columns))
+    return packed, layouts
+
+
+def fit_coefficients(
+    packed: DataFrame, layouts: Mapping[int, Layout], strengths: Sequence[float]
+) -> dict[tuple[int, float], np.ndarray]:
+    """Coefficients for every held-out fold and loss weight ``c``, from the other folds' rows."""
+    searches = {
+        (fold, c): _NewtonSearch(c, layout.width)
+        for fold, layout in layouts.items()
+        for c in strengths
+    }
     for _ in range(_MAX_PASSES):
         pending = {key: search.weights for key, search in searches.items() if not search.done}
-        if not pending:
+        found = _derivatives(packed, layouts, pending) if pending else {}
+        if not found:
             break
-        for key, derivatives in _derivatives(matrix, names, pending).items():
+        for key, derivatives in found.items():
             searches[key].advance(*derivatives)
     else:
         _log.warning("logistic regression stopped after %d passes", _MAX_PASSES)
-    return {
-        (part, c): LogisticModel(designs[part], search.weights[: len(designs[part])].tolist())
-        for (part, c), search in searches.items()
-    }
+    return {key: search.weights for key, search in searches.items()}
+
+
+class LogisticModel(Model, DefaultParamsReadable, DefaultParamsWritable):
+    """Adds ``probability`` of label 1 and ``predicted`` to a batch or a stream of unprepared rows."""
+
+    preparation = Param(
+        Params._dummy(), "preparation", "the learned steps, as JSON", TypeConverters.toString
+    )
+    coefficients = Param(
+        Params._dummy(), "coefficients", "one per term, intercept first", TypeConverters.toListFloat
+    )
+
+    @classmethod
+    def of(cls, preparation: Preparation, coefficients: np.ndarray) -> LogisticModel:
+        """The model with this preparation and these coefficients."""
+        return cls()._set(preparation=preparation.to_json(), coefficients=coefficients.tolist())
+
+    def _parts(self) -> tuple[Preparation, list[float]]:
+        stored = self.getOrDefault(self.preparation)
+        return Preparation.from_json(stored), self.getOrDefault(self.coefficients)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        preparation, coefficients = self._parts()
+        probability = 1 / (1 + F.exp(-preparation.design.predict(coefficients)))
+        predicted = (F.col("probability") > DECISION_THRESHOLD).cast("int")
+        return dataset.withColumn("probability", probability).withColumn("predicted", predicted)
+
+    def coefficient_table(self, spark: SparkSession) -> DataFrame:
+        """The feature names with their coefficients, from most negative to most positive."""
+        preparation, coefficients = self._parts()
+        _, *features = zip(preparation.design.names, coefficients)
+        features.sort(key=lambda feature: feature[1])
+        return small_table(spark, features, "feature string, coefficient double")
+
+
+class PreparedLogistic(Estimator):
+    """Learns a recipe and a logistic regression of the 0/1 column ``label`` from the same rows.
+
+    It minimises ``c`` times the summed log loss plus half the squared weights.
+    """
 
+    def __init__(self, recipe: Recipe, c: float = 1.0):
+        super().__init__()
+        self.recipe, self.c = recipe, c
 
-def fit_logistic(training: DataFrame, label: str, recipe: Recipe, c: float = 1.0) -> LogisticModel:
-    """Learn preparation and model from the training rows; without rows every probability is 0.5."""
-    rows = training.selectExpr("*", "0 AS _part")
-    models = fit_logistic_grid(rows, label, fit_preparations(rows, recipe, 1), [c])
-    return models.get((0, c), LogisticModel({"intercept": "1D"}, [0.0]))
+    def _fit(self, dataset: DataFrame) -> LogisticModel:
+        preparation = fit_preparation(dataset, self.recipe)
+        packed, layouts = pack_folds(dataset.withColumn("fold", F.lit(0)), {1: preparation})
+        return LogisticModel.of(preparation, fit_coefficients(packed, layouts, [self.c])[1, self.c])

@@ -2,112 +2,114 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tamis.functions.sql import exprs, literal, quoted, stacked
-from tamis.operators.descriptive import unless_constant
+from tamis.functions.aggregates import sum_or_zero, variance
+from tamis.functions.columns import stack
 from tamis.operators.lookup import summarise
+from tamis.operators.models.logistic import DECISION_THRESHOLD
 from tamis.operators.ordering import running_totals
 
 
-def _ratio(part: str, whole: str) -> str:
-    return f"coalesce(try_divide({part}, {whole}), 0)"
+def _ratio(part: Column, whole: Column) -> Column:
+    return F.zeroifnull(F.try_divide(part, whole))
 
 
 def binary_scores(
-    frame: DataFrame, positive: str, score: str, decision: str = "> 0.5", by: Sequence[str] = ()
+    frame: DataFrame,
+    positive: Column,
+    score: str,
+    by: Sequence[str] = (),
+    decide: Callable[[Column], Column] = lambda score: score > DECISION_THRESHOLD,
 ) -> DataFrame:
     """Confusion counts, ``accuracy``, ``f1`` and the exact ``roc_auc``, ties counting half.
 
-    ``positive`` is the true class as a boolean; scores that meet ``decision`` predict it.
+    ``positive`` is the true class as a boolean, and ``decide`` predicts it from the score.
     """
-    rows = frame.selectExpr(*map(quoted, by), f"{positive} AS _truth", f"{score} AS _score")
-    counts = summarise(
-        rows.where("_truth IS NOT NULL AND _score IS NOT NULL"),
-        [*by, "_score"],
-        "count_if(_truth) AS yes",
-        "count_if(NOT _truth) AS no",
-    )
-    outcomes = {"tp": ("yes", ""), "fp": ("no", ""), "fn": ("yes", "NOT"), "tn": ("no", "NOT")}
+    known = frame.where(positive.isNotNull() & F.isnotnull(score))
+    counts = summarise(known, [*by, score], yes=F.count_if(positive), no=F.count_if(~positive))
+    yes, no, called = F.col("yes"), F.col("no"), decide(F.col(score))
     totals = summarise(
-        running_totals(counts, ["_score"], ["no"], by),
+        running_totals(counts, [score], {"no": no}, by),
         by,
-        *(
-            f"coalesce(sum({truth}) FILTER (WHERE {negation} _score {decision}), 0) AS {name}"
-            for name, (truth, negation) in outcomes.items()
-        ),
-        "try_divide(sum(yes * (no_running - no / 2)), double(sum(yes)) * sum(no)) AS roc_auc",
+        tp=sum_or_zero(F.when(called, yes)),
+        fp=sum_or_zero(F.when(called, no)),
+        fn=sum_or_zero(F.when(~called, yes)),
+        tn=sum_or_zero(F.when(~called, no)),
+        roc_auc=F.expr("try_divide(sum(yes * (no_running - no / 2)), double(sum(yes)) * sum(no))"),
     )
     return totals.selectExpr(
         "*",
         "try_divide(tp + tn, tp + fp + fn + tn) AS accuracy",
-        f"{_ratio('2 * tp', '2 * tp + fp + fn')} AS f1",
+        "zeroifnull(try_divide(2 * tp, 2 * tp + fp + fn)) AS f1",
     )
 
 
 def class_report(scores: DataFrame, positive_name: str, negative_name: str) -> DataFrame:
     """From one row of ``binary_scores``, a row for each class taken as the positive one."""
-    classes = [(literal(positive_name), "tp", "fp", "fn"), (literal(negative_name), "tn", "fn", "fp")]
-    return scores.selectExpr("*", stacked(classes, "class_label", "hit", "extra", "lost")).selectExpr(
+    tp, fp, fn, tn = map(F.col, ("tp", "fp", "fn", "tn"))
+    counts = ("true_positives", "false_positives", "false_negatives")
+    hit, extra, lost = map(F.col, counts)
+    classes = [(positive_name, tp, fp, fn), (negative_name, tn, fn, fp)]
+    return scores.select("*", stack(classes, "class_label", *counts)).select(
         "class_label",
-        "hit + lost AS support",
-        "hit AS true_positives",
-        "extra AS false_positives",
-        "lost AS false_negatives",
-        f"{_ratio('hit', 'hit + extra')} AS precision_score",
-        f"{_ratio('hit', 'hit + lost')} AS recall_score",
-        f"{_ratio('2 * hit', '2 * hit + extra + lost')} AS f1_score",
+        (hit + lost).alias("support"),
+        *counts,
+        _ratio(hit, hit + extra).alias("precision_score"),
+        _ratio(hit, hit + lost).alias("recall_score"),
+        _ratio(2 * hit, 2 * hit + extra + lost).alias("f1_score"),
         "accuracy",
-        "try_divide(greatest(tp + fn, tn + fp), tp + fp + fn + tn) AS baseline_accuracy",
+        F.try_divide(F.greatest(tp + fn, tn + fp), tp + fp + fn + tn).alias("baseline_accuracy"),
         "roc_auc",
     )
 
 
 def accuracy_against_baseline(scored: DataFrame, label: str, predicted: str) -> DataFrame:
     """One row: accuracy on the 'test' ``subset``, beside always naming the 'train' majority."""
+    subset = F.col("subset")
     classes = summarise(
-        scored.where(f"{quoted(label)} IS NOT NULL"),
+        scored.where(F.isnotnull(label)),
         [label],
-        "count_if(subset = 'train') AS trained",
-        "count_if(subset = 'test') AS tested",
-        f"count_if(subset = 'test' AND {quoted(label)} = {quoted(predicted)}) AS correct",
+        trained=F.count_if(subset == "train"),
+        tested=F.count_if(subset == "test"),
+        correct=F.count_if((subset == "test") & (F.col(label) == F.col(predicted))),
     )
-    majority = f"min(struct(-trained, {quoted(label)}, tested)).tested"
-    return classes.selectExpr(
-        "coalesce(sum(tested), 0) AS n_test",
-        "try_divide(sum(correct), sum(tested)) AS accuracy",
-        f"try_divide({majority}, sum(tested)) AS baseline_accuracy",
+    majority = F.min(F.struct(-F.col("trained"), label, "tested"))["tested"]
+    return summarise(
+        classes,
+        n_test=sum_or_zero("tested"),
+        accuracy=F.try_divide(F.sum("correct"), F.sum("tested")),
+        baseline_accuracy=F.try_divide(majority, F.sum("tested")),
     )
 
 
-def r_squared(actual: str, predicted: str) -> str:
+def r_squared(actual: Column, predicted: Column) -> Column:
     """Aggregate: 1 less the residual over the total sum of squares; null without variation."""
-    variance = unless_constant(actual, f"var_pop({actual})")
-    return f"(1 - try_divide(avg(pow({actual} - {predicted}, 2)), {variance}))"
+    return 1 - F.try_divide(F.avg((actual - predicted) ** 2), variance(actual, ddof=0))
 
 
-def mean_absolute_error(actual: str, predicted: str) -> str:
+def mean_absolute_error(actual: Column, predicted: Column) -> Column:
     """Aggregate: the mean distance between truth and prediction."""
-    return f"avg(abs({actual} - {predicted}))"
+    return F.avg(F.abs(actual - predicted))
+
+
+def root_mean_squared_error(actual: Column, predicted: Column) -> Column:
+    """Aggregate: an error in the units of the target that weighs large misses more."""
+    return F.sqrt(F.avg((actual - predicted) ** 2))
 
 
 def adjusted_rand(cells: DataFrame, first: str, second: str, by: Sequence[str] = ()) -> DataFrame:
     """The Hubert-Arabie ``adjusted_rand`` index from counts ``n`` per pair of non-null labels."""
-    groups, a, b = [quoted(name) for name in by], quoted(first), quoted(second)
-    sets = [[*groups, a, b], [*groups, a], [*groups, b], groups]
-    sizes = cells.groupingSets(sets, *groups, a, b).agg(
-        *exprs("grouping_id() % 4 AS _margin", "sum(n) * (sum(n) - 1D) / 2 AS _pairs")
+    sets = [[*by, first, second], [*by, first], [*by, second], list(by)]
+    sizes = cells.groupingSets(sets, *by, first, second).agg(
+        F.grouping_id().alias("_set"), F.expr("sum(n) * (sum(n) - 1D) / 2 AS _pairs")
     )
-    sums = summarise(
-        sizes,
-        by,
-        *(
-            f"sum(_pairs) FILTER (WHERE _margin = {margin}) AS {name}"
-            for margin, name in enumerate(("_both", "_first", "_second", "_all"))
-        ),
+    in_both, in_first, in_second, in_all = (
+        F.sum(F.when(F.col("_set") == number, F.col("_pairs"))) for number in range(len(sets))
     )
-    chance = "_first * try_divide(_second, _all)"
-    index = f"try_divide(_both - {chance}, (_first + _second) / 2 - {chance})"
-    return sums.selectExpr(*groups, f"coalesce({index}, 1) AS adjusted_rand")
+    chance = in_first * F.try_divide(in_second, in_all)
+    index = F.try_divide(in_both - chance, (in_first + in_second) / 2 - chance)
+    return summarise(sizes, by, adjusted_rand=F.coalesce(index, F.lit(1.0)))

@@ -6,10 +6,12 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tamis.functions.columns import named
 from tamis.functions.numeric import linear_combination, percent
-from tamis.functions.sql import literal
+from tamis.operators.features.design import Design
 from tamis.operators.features.scaling import standardised
 from tamis.operators.models.least_squares import condense
 from tamis.sources.tables import small_table
@@ -22,14 +24,17 @@ class PrincipalAxes:
     Each vector's entry of largest magnitude is positive. Under two rows give no axes.
     """
 
-    variables: Mapping[str, str]
+    variables: Mapping[str, Column]
     variances: np.ndarray
     loadings: np.ndarray
 
-    @property
-    def scores(self) -> list[str]:
-        """The expressions for a row's coordinate on each axis."""
-        return [linear_combination(self.variables.values(), vector) for vector in self.loadings]
+    def project(self, frame: DataFrame, *keep: str) -> DataFrame:
+        """The kept columns of any rows, with their coordinates ``pc1``, ``pc2`` and so on."""
+        rows, vectors = frame.select(*keep, *named(self.variables)), self.loadings
+        if not len(vectors):
+            rows, vectors = rows.limit(0), np.eye(len(self.variables))
+        scores = (linear_combination(self.variables, vector) for vector in vectors)
+        return rows.select(*keep, *(x.alias(f"pc{axis}") for axis, x in enumerate(scores, start=1)))
 
     def table(self, spark: SparkSession) -> DataFrame:
         """One row per axis and variable, with Kaiser's rule and the 80 % rule for keeping axes."""
@@ -41,24 +46,24 @@ class PrincipalAxes:
         ]
         schema = """axis int, variable string, eigenvalue double, earlier double, so_far double,
                     loading double"""
-        whole = literal(float(running[-1]))
-        return small_table(spark, rows, schema).selectExpr(
+        whole = F.lit(float(running[-1]))
+        return small_table(spark, rows, schema).select(
             "axis",
             "variable",
             "eigenvalue",
-            f"{percent('eigenvalue', whole)} AS pct_variance",
-            f"{percent('so_far', whole)} AS cumulative_pct",
-            "eigenvalue > 1 AS keep_kaiser",
-            f"{percent('earlier', whole)} < 80 AS keep_80",
+            percent("eigenvalue", whole).alias("pct_variance"),
+            percent("so_far", whole).alias("cumulative_pct"),
+            F.expr("eigenvalue > 1 AS keep_kaiser"),
+            (percent("earlier", whole) < 80).alias("keep_80"),
             "loading",
-            "loading * sqrt(eigenvalue) AS correlation",
+            F.expr("loading * sqrt(eigenvalue) AS correlation"),
         )
 
 
-def fit_principal_axes(frame: DataFrame, values: Mapping[str, str]) -> PrincipalAxes:
+def fit_principal_axes(frame: DataFrame, values: Mapping[str, Column]) -> PrincipalAxes:
     """Standardise the named non-null values and find their axes, in two scans."""
     variables = standardised(frame, values)
-    found = condense(frame, ["1", *variables.values()]).get(0)
+    found = condense(frame, Design(variables)).get(0)
     if found is None or found.n < 2:
         return PrincipalAxes(variables, np.empty(0), np.empty((0, len(values))))
     # Below its first row the triangular factor is centred, as the first column is constant.

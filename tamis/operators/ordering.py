@@ -1,155 +1,134 @@
-"""Running totals, positions and ranks over groups of any size.
+"""Running totals and positions over groups of any size.
 
 A plain window sorts a whole group in one task. Here the order is cut into slices of similar
 size, each slice is summed on its own, and the totals of earlier slices are added as an offset.
-A row's slice depends on its values alone, so a recomputed task gives the same result.
+A large group spans many slices, and so does a run of equal rows.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tamis.functions.sql import literal, quoted
+from tamis.functions.aggregates import sum_or_zero
+from tamis.functions.columns import ColumnOrName, named
 from tamis.operators.lookup import attach, summarise
-from tamis.sources.checkpoints import measure
-
-UNSLICED_ROWS = 100_000
-MAX_SLICES = 16_384
-_SAMPLES_PER_SLICE = 32
-
-
-def nulls_last(*values: str) -> list[str]:
-    """Sort keys that order the values ascending with nulls at the end."""
-    return [key for value in values for key in (f"({value}) IS NULL", value)]
-
-
-def _sampled_slice(frame: DataFrame, n_rows: int, keys: Sequence[str]) -> str:
-    """An expression that finds a row's slice by binary search among sampled cut points."""
-    n_slices = min(MAX_SLICES, 4 * math.ceil(n_rows / UNSLICED_ROWS))
-    key = "struct(" + ", ".join(f"{part} AS k{number}" for number, part in enumerate(keys)) + ")"
-    sample_size = min(n_rows, n_slices * _SAMPLES_PER_SLICE)
-    sample = frame.selectExpr(f"{key} AS key").sample(sample_size / n_rows, seed=0)
-    stride = max(1, sample_size // n_slices)
-    thinned = f"filter(sort_array(collect_list(key)), (key, at) -> (at + 1) % {stride} = 0)"
-    text, n_cuts = sample.selectExpr(f"to_json({thinned})", f"size({thinned})").first()
-    key_type = sample.schema["key"].dataType.simpleString()
-    cuts = f"sort_array(from_json({literal(text)}, 'array<{key_type}>'))"
-    steps = literal([2**power for power in reversed(range(max(1, n_cuts.bit_length())))])
-    advance = f"(_at, _step) -> if(get({cuts}, _at + _step - 1) <= {key}, _at + _step, _at)"
-    return f"aggregate({steps}, 0, {advance})"
-
-
-def _with_slices(
-    frame: DataFrame, keys: Sequence[str], slice_key: str | None = None
-) -> tuple[DataFrame, bool]:
-    """The frame with a ``_slice`` column, and whether it may hold more than one slice."""
-    if slice_key is None:
-        frame, n_rows = measure(frame.selectExpr("*", "0 AS _slice"), "count(*)")
-        if n_rows <= UNSLICED_ROWS:
-            return frame, False
-        slice_key = _sampled_slice(frame, n_rows, keys)
-    return frame.withColumn("_slice", F.expr(slice_key)), True
-
-
-def _slice_offsets(sliced: DataFrame, weights: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """For groups that span several slices, the totals before and outside each slice."""
-    groups = [quoted(name) for name in by]
-    scope = f"PARTITION BY {', '.join(groups)}" if by else ""
-    earlier = f"{scope} ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    subtotals = [f"coalesce(sum({weight}), 0) AS {weight}" for weight in weights]
-    return (
-        summarise(sliced, [*by, "_slice"], *subtotals)
-        .selectExpr(
-            *groups,
-            "_slice",
-            f"count(*) OVER ({scope}) AS _slices",
-            *(f"sum({weight}) OVER ({earlier}) AS _before_{weight}" for weight in weights),
-            *(f"sum({weight}) OVER ({scope}) - {weight} AS _beyond_{weight}" for weight in weights),
-        )
-        .where("_slices > 1")
-        .drop("_slices")
-    )
+from tamis.sources.checkpoints import is_small, materialise, measure
+
+SLICE_ROWS = 4_000_000
+
+
+def _cut(frame: DataFrame, order: Sequence[ColumnOrName]) -> tuple[DataFrame, int]:
+    """The rows with their ``_slice`` of the order and a tie-breaker ``_row``; the slice count.
+
+    Both columns depend on how rows happened to be partitioned, so each is fixed by a checkpoint
+    before anything relies on it.
+    """
+    marks = {"_row": F.monotonically_increasing_id(), "_slice": F.lit(0)}
+    stored, n_rows = measure(frame.withColumns(marks), F.count("*"))
+    if is_small(n_rows):
+        return stored.coalesce(1), 1
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    n_slices = max(2, cores, math.ceil(n_rows / SLICE_ROWS))
+    ranged = stored.repartitionByRange(n_slices, *order, "_row")
+    return materialise(ranged.withColumn("_slice", F.spark_partition_id())), n_slices
+
+
+def _so_far(window: WindowSpec, *order: ColumnOrName) -> WindowSpec:
+    return window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _before(window: WindowSpec, *order: ColumnOrName) -> WindowSpec:
+    return window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _with_offsets(
+    sliced: DataFrame, weights: Mapping[str, ColumnOrName], by: Sequence[str]
+) -> DataFrame:
+    """Where a group spans several slices, add its totals before the row's slice and overall."""
+    group = Window.partitionBy(*by)
+    subtotals = {name: sum_or_zero(weight) for name, weight in weights.items()}
+    offsets = {"_slices": F.count("*").over(group)}
+    for name in weights:
+        offsets[f"_before_{name}"] = F.sum(name).over(_before(group, "_slice"))
+        offsets[f"_whole_{name}"] = F.sum(name).over(group)
+    key = [*by, "_slice"]
+    table = summarise(sliced, key, **subtotals).select(*key, *named(offsets))
+    return attach(sliced, table.where("_slices > 1").drop("_slices"), key)
 
 
 def running_totals(
     frame: DataFrame,
-    order: Sequence[str],
-    weights: Sequence[str],
+    order: Sequence[ColumnOrName],
+    weights: Mapping[str, ColumnOrName],
     by: Sequence[str] = (),
-    slice_key: str | None = None,
+    slice_key: Column | None = None,
 ) -> DataFrame:
-    """Sum weight columns along an ascending order (nulls first) within each group.
+    """Sum named weights along an order within each group; null weights add 0.
 
-    For each weight ``w`` this adds ``w_running`` (up to and including the row), ``w_below``
-    (rows strictly before it), ``w_tied`` (rows equal to it in the order) and ``w_total``.
-    Spark computes only those that are used.
-
-    Equal rows share a slice, so count frequent values first or end the order with a tie-breaker.
-    A caller who knows an even, order-preserving ``slice_key`` saves the sampling pass.
+    For a weight ``w`` this adds ``w_running``, up to and including the row, and ``w_total``.
+    A caller whose order has no ties, and who knows an even ``slice_key`` that rises with it,
+    saves the passes that find the slices.
     """
-    groups = [quoted(name) for name in by]
-    sliced, split = _with_slices(frame, [*groups, *order], slice_key)
-    if split:
-        sliced = attach(sliced, _slice_offsets(sliced, weights, by), [*by, "_slice"])
-
-    scope = f"PARTITION BY {', '.join([*groups, '_slice'])}"
-    keys = ", ".join(order)
-    outputs = []
-    for weight in weights:
-        add_up = f"sum(coalesce({weight}, 0)) OVER"
-        before = f"coalesce(_before_{weight}, 0)" if split else "0"
-        beyond = f"coalesce(_beyond_{weight}, 0)" if split else "0"
-        tied = f"{add_up} ({scope}, {keys})"
-        running = f"{add_up} ({scope} ORDER BY {keys} ROWS UNBOUNDED PRECEDING)"
-        outputs += [
-            f"{before} + {running} AS {weight}_running",
-            f"{before} + {add_up} ({scope} ORDER BY {keys}) - {tied} AS {weight}_below",
-            f"{tied} AS {weight}_tied",
-            f"{beyond} + {add_up} ({scope}) AS {weight}_total",
-        ]
-    return sliced.selectExpr(*map(quoted, frame.columns), *outputs)
-
-
-def running_extremes(frame: DataFrame, order: str, rising: str, falling: str) -> DataFrame:
-    """Along an ascending order, add ``max_so_far`` of one value and ``min_to_come`` of another.
-
-    Both include the row itself and the rows tied with it.
+    if slice_key is None:
+        rows, n_slices = _cut(frame, [*by, *order])
+        order, split = [*order, "_row"], n_slices > 1
+        if split:
+            rows = _with_offsets(rows, weights, by).repartitionById(n_slices, "_slice")
+    else:
+        rows, split = _with_offsets(frame.withColumn("_slice", slice_key), weights, by), True
+
+    own_slice = Window.partitionBy(*by, "_slice")
+    sums = {}
+    for name, weight in weights.items():
+        add_up = F.sum(F.zeroifnull(weight))
+        running, whole = add_up.over(_so_far(own_slice, *order)), add_up.over(own_slice)
+        if split:
+            running = F.zeroifnull(f"_before_{name}") + running
+            whole = F.coalesce(f"_whole_{name}", whole)
+        sums |= {f"{name}_running": running, f"{name}_total": whole}
+    return rows.select(*frame.columns, *named(sums))
+
+
+def running_extremes(frame: DataFrame, order: str, rising: Column, falling: Column) -> DataFrame:
+    """Along a column without ties, add ``max_so_far`` of one value and ``min_to_come`` of another.
+
+    Both include the row itself.
     """
-    sliced, split = _with_slices(frame, [order])
-    highest = f"max({rising}) OVER (PARTITION BY _slice ORDER BY {order})"
-    lowest = f"min({falling}) OVER (PARTITION BY _slice ORDER BY {order} DESC)"
-    if split:
-        others = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        own = summarise(sliced, ["_slice"], f"max({rising}) AS high", f"min({falling}) AS low")
-        carried = own.selectExpr(
+    rows, n_slices = _cut(frame, [order])
+    own_slice, all_slices = Window.partitionBy("_slice"), Window.partitionBy()
+    highest = F.max(rising).over(_so_far(own_slice, order))
+    lowest = F.min(falling).over(_so_far(own_slice, F.desc(order)))
+    if n_slices > 1:
+        carried = summarise(rows, ["_slice"], high=F.max(rising), low=F.min(falling)).select(
             "_slice",
-            f"max(high) OVER (ORDER BY _slice {others}) AS _earlier",
-            f"min(low) OVER (ORDER BY _slice DESC {others}) AS _later",
+            F.max("high").over(_before(all_slices, "_slice")).alias("_earlier"),
+            F.min("low").over(_before(all_slices, F.desc("_slice"))).alias("_later"),
         )
-        sliced = attach(sliced, carried, ["_slice"])
-        highest, lowest = f"greatest({highest}, _earlier)", f"least({lowest}, _later)"
-    return sliced.selectExpr(
-        *map(quoted, frame.columns), f"{highest} AS max_so_far", f"{lowest} AS min_to_come"
-    )
+        rows = attach(rows, carried, ["_slice"]).repartitionById(n_slices, "_slice")
+        highest, lowest = F.greatest(highest, "_earlier"), F.least(lowest, "_later")
+    return rows.select(*frame.columns, highest.alias("max_so_far"), lowest.alias("min_to_come"))
 
 
 def number_rows(
-    frame: DataFrame, order: Sequence[str], by: Sequence[str] = (), slice_key: str | None = None
+    frame: DataFrame,
+    order: Sequence[ColumnOrName],
+    by: Sequence[str] = (),
+    slice_key: Column | None = None,
 ) -> DataFrame:
     """Add ``position``, from 1 within each group, and the ``group_size``."""
-    counted = running_totals(frame.selectExpr("*", "1L AS _row"), order, ["_row"], by, slice_key)
-    return counted.selectExpr(
-        *map(quoted, frame.columns), "_row_running AS position", "_row_total AS group_size"
-    )
+    counted = running_totals(frame, order, {"_count": F.lit(1)}, by, slice_key)
+    return counted.withColumnsRenamed({"_count_running": "position", "_count_total": "group_size"})
 
 
 def select_positions(
-    frame: DataFrame, column: str, start: int, end: int, include_end: bool = False
+    frame: DataFrame, column: str, start: int, end: int | None, include_end: bool = False
 ) -> DataFrame:
-    """The rows numbered from ``start`` up to ``end``."""
-    last = end if include_end else end - 1
-    return frame.where(f"{quoted(column)} BETWEEN {literal(start)} AND {literal(last)}")
+    """The rows numbered from ``start`` up to ``end``, or up to the last if that is None."""
+    position = F.col(column)
+    if end is None:
+        return frame.where(position >= start)
+    return frame.where(position.between(start, end if include_end else end - 1))

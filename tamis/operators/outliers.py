@@ -2,81 +2,71 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from tamis.functions.columns import ColumnOrName, as_column, stack
 from tamis.functions.numeric import clip
-from tamis.functions.sql import literal, stacked
-from tamis.operators.lookup import summarise
-from tamis.operators.quantiles import (
-    QUARTILES,
-    count_values,
-    frequency_table,
-    medians,
-    named_quantiles,
-)
-from tamis.sources.checkpoints import materialise
+from tamis.operators.quantiles import QUARTILES, count_values, medians, quantiles
+from tamis.sources.checkpoints import settle
 
-# The usual constants: Tukey's fence width, the robust z limit, and the factor that makes the
-# median absolute deviation of normal data estimate its standard deviation.
+# The usual constants: Tukey's fence width, the robust z limit, the factor that makes the median
+# absolute deviation of normal data estimate its standard deviation, and the share capped per end.
 FENCE_WIDTH = 1.5
 ROBUST_Z_LIMIT = 3.5
 MAD_TO_SD = 1.4826
+CAP_SHARE = 0.01
 
-
-def fences(q1: str, q3: str, width: float = FENCE_WIDTH, slack: float = 0.0) -> tuple[str, str]:
-    """Tukey's lower and upper fences, widened by ``slack`` to keep values on a fence inside."""
-    reach = f"{literal(width)} * ({q3} - {q1})"
-    return f"({q1} - {reach} - {literal(slack)})", f"({q3} + {reach} + {literal(slack)})"
+# Added to the fences where a value that lies on one must not be put outside by rounding.
+FENCE_SLACK = 1e-9
 
 
-def outside_fences(
-    value: str, q1: str, q3: str, width: float = FENCE_WIDTH, slack: float = 0.0
-) -> str:
-    """Whether the value lies strictly outside Tukey's fences."""
-    low, high = fences(q1, q3, width, slack)
-    return f"({value} < {low} OR {value} > {high})"
+def fences(
+    q1: Column, q3: Column, width: float = FENCE_WIDTH, slack: float = 0.0
+) -> tuple[Column, Column]:
+    """Tukey's lower and upper fences."""
+    reach = width * (q3 - q1)
+    return q1 - reach - slack, q3 + reach + slack
 
 
-def far_from_median(value: str, median: str, mad: str, limit: float = ROBUST_Z_LIMIT) -> str:
+def far_from_median(
+    value: Column, median: Column, mad: Column, limit: float = ROBUST_Z_LIMIT
+) -> Column:
     """Whether the robust z-score exceeds the limit; with no spread, any value off the median."""
-    return f"(abs({value} - {median}) > {literal(limit * MAD_TO_SD)} * {mad})"
-
+    return F.abs(value - median) > limit * MAD_TO_SD * mad
 
-@dataclass(frozen=True)
-class OutlierRules:
-    """Thresholds for ``flag_outliers``; ``cap_share`` is winsorised at each end."""
 
-    fence_width: float = FENCE_WIDTH
-    robust_z_limit: float = ROBUST_Z_LIMIT
-    cap_share: float = 0.01
-
-
-def flag_outliers(frame: DataFrame, value: str, rules: OutlierRules = OutlierRules()) -> DataFrame:
+def flag_outliers(
+    frame: DataFrame,
+    value: ColumnOrName,
+    fence_width: float = FENCE_WIDTH,
+    robust_z_limit: float = ROBUST_Z_LIMIT,
+    cap_share: float = CAP_SHARE,
+) -> DataFrame:
     """Add Tukey flags on the raw and log scales, a robust z-score, its flag and a capped value.
 
     The thresholds come from one scan; flagging is then a projection, with no shuffle.
     """
-    counts = materialise(count_values(frame, f"double({value})"))
-    scales = counts.selectExpr(
-        "n", stacked([("'raw'", "value"), ("'log'", "ln(value)")], "scale", "scaled")
-    )
-    levels = {**QUARTILES, "floor": rules.cap_share, "ceiling": 1 - rules.cap_share}
-    table = frequency_table(scales, "scaled", ["scale"], weight="n")
-    found = {row.scale: row for row in summarise(table, ["scale"], *named_quantiles(levels)).collect()}
+    value = as_column(value).cast("double")
+    counts = settle(count_values(frame, value))
+    scales = {"raw": F.col("value"), "log": F.ln("value")}
+    levels = {**QUARTILES, "floor": cap_share, "ceiling": 1 - cap_share}
+    scaled = counts.select("n", stack(list(scales.items()), "scale", "scaled"))
+    found = quantiles(scaled, "scaled", levels, ["scale"], "n").collect()
+    learned = {row.scale: row.asDict() for row in found}
     raw, log = (
-        {name: literal(found[scale][name]) if scale in found else "double(NULL)" for name in levels}
-        for scale in ("raw", "log")
+        {name: F.lit(learned.get(scale, {}).get(name)).cast("double") for name in levels}
+        for scale in scales
     )
     median = raw["median"]
-    mad = literal(medians(counts, f"abs(value - {median})", "mad", weight="n").first().mad)
-    width = rules.fence_width
-    return frame.selectExpr(
-        "*",
-        f"{outside_fences(value, raw['q1'], raw['q3'], width)} AS tukey_outlier",
-        f"{outside_fences(f'ln({value})', log['q1'], log['q3'], width)} AS tukey_log_outlier",
-        f"try_divide({value} - {median}, {literal(MAD_TO_SD)} * {mad}) AS robust_z",
-        f"{far_from_median(value, median, mad, rules.robust_z_limit)} AS mad_outlier",
-        f"{clip(value, raw['floor'], raw['ceiling'])} AS winsorised",
+    spread = medians(counts, F.abs(F.col("value") - median), "mad", weight="n").first()
+    mad = F.lit(spread.mad).cast("double")
+    return frame.withColumns(
+        {
+            "tukey_outlier": ~value.between(*fences(raw["q1"], raw["q3"], fence_width)),
+            "tukey_log_outlier": ~F.ln(value).between(*fences(log["q1"], log["q3"], fence_width)),
+            "robust_z": F.try_divide(value - median, MAD_TO_SD * mad),
+            "mad_outlier": far_from_median(value, median, mad, robust_z_limit),
+            "winsorised": clip(value, raw["floor"], raw["ceiling"]),
+        }
     )

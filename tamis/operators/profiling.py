@@ -2,93 +2,104 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import BinaryType, DoubleType, FloatType, NumericType, StructField
-
-from tamis.functions.numeric import finite, keep_if, nan_to_null, percent, total
-from tamis.functions.sql import exprs, literal, quoted, stacked
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    BinaryType,
+    DataType,
+    DoubleType,
+    FloatType,
+    NumericType,
+    StringType,
+    StructField,
+)
+
+from tamis.functions.aggregates import share_where
+from tamis.functions.columns import ColumnOrName, named, quoted, stack, total
+from tamis.functions.numeric import canonical, finite, percent
 from tamis.functions.text import digit_shape
 from tamis.operators.descriptive import describe
 from tamis.operators.lookup import summarise, with_group_statistics
 from tamis.operators.ordering import running_totals
 from tamis.operators.quantiles import count_values
-from tamis.operators.reshape import FACTOR_LEVEL, by_factor, with_overall_group
-from tamis.sources.checkpoints import materialise
+from tamis.operators.reshape import FACTOR_LEVEL, OVERALL, by_factor, with_overall_group
+from tamis.sources.checkpoints import settle
 from tamis.sources.tables import small_table
 
+SPARSE_ABOVE = 0.5
+
 # 2^14 registers give distinct counts with a standard error below 1 %.
 _SKETCH_BITS = 14
 
-_COLUMN = ["table_name", "column_name"]
+_COLUMN = ("table_name", "column_name")
 
 
-def _present(field: StructField) -> str:
+def _present(field: StructField) -> Column:
     """The column with NaN as null and one spelling of zero."""
-    name = quoted(field.name)
-    floating = isinstance(field.dataType, (FloatType, DoubleType))
-    return f"({nan_to_null(name)} + 0D)" if floating else name
+    value = F.col(quoted(field.name))
+    return canonical(value) if isinstance(field.dataType, (FloatType, DoubleType)) else value
 
 
-def _as_text(field: StructField) -> str:
-    render = "hex" if isinstance(field.dataType, BinaryType) else "string"
-    return f"{render}({_present(field)})"
+def _as_text(field: StructField) -> Column:
+    value = _present(field)
+    return F.hex(value) if isinstance(field.dataType, BinaryType) else value.cast("string")
 
 
-def _cells(frame: DataFrame, values: Mapping[str, str]) -> DataFrame:
-    rows = [(literal(name), value) for name, value in values.items()]
-    return frame.selectExpr(stacked(rows, "column_name", "value"))
+def _as_number(field: StructField) -> Column:
+    return finite(F.col(quoted(field.name)).cast("double"))
 
 
-def _union_of_tables(parts: Iterable[tuple[str, DataFrame]]) -> DataFrame:
-    named = (part.selectExpr(f"{literal(name)} AS table_name", "*") for name, part in parts)
-    return reduce(DataFrame.union, named)
+def _cells(
+    tables: Mapping[str, DataFrame], kind: type[DataType], read: Callable[[StructField], Column]
+) -> tuple[DataFrame, DataFrame]:
+    """The columns of one kind, listed by ``column_no``, and all their values in one long table."""
+    listed, parts = [], []
+    for table, frame in tables.items():
+        fields = [field for field in frame.schema if isinstance(field.dataType, kind)]
+        numbered = list(enumerate(fields, start=len(listed)))
+        listed += [(no, table, field.name, field.dataType.simpleString()) for no, field in numbered]
+        if fields:
+            values = [(no, read(field)) for no, field in numbered]
+            parts.append(frame.select(stack(values, "column_no", "value")))
+    if not parts:
+        raise ValueError(f"the tables have no column of {kind.__name__}")
+    schema = "column_no int, table_name string, column_name string, data_type string"
+    return small_table(parts[0].sparkSession, listed, schema), reduce(DataFrame.union, parts)
 
 
-def profile_columns(tables: Mapping[str, DataFrame], sparse_above: float = 0.5) -> DataFrame:
+def profile_columns(tables: Mapping[str, DataFrame], sparse_above: float = SPARSE_ABOVE) -> DataFrame:
     """Type, missing values, exact distinct count and an example for each column of flat tables.
 
     Columns come by falling missing share; ``sparse`` marks those too empty to keep.
     """
-    cells = _union_of_tables(
-        (name, _cells(frame, {field.name: _as_text(field) for field in frame.schema}))
-        for name, frame in tables.items()
-    )
+    columns, cells = _cells(tables, DataType, _as_text)
     figures = summarise(
-        summarise(cells, [*_COLUMN, "value"], "count(*) AS n"),
-        _COLUMN,
-        "sum(n) AS n_rows",
-        "sum(if(value IS NULL, n, 0)) AS n_missing",
-        "count(value) AS n_distinct",
-        "min(value) AS example",
-    )
-    declared = small_table(
-        cells.sparkSession,
-        [(name, *column) for name, frame in tables.items() for column in frame.dtypes],
-        "table_name string, column_name string, data_type string",
+        summarise(cells, ["column_no", "value"], n=F.count("*")),
+        ["column_no"],
+        n_rows=F.sum("n"),
+        n_missing=F.sum(F.when(F.isnull("value"), F.col("n"))),
+        n_distinct=F.count("value"),
+        example=F.min("value"),
     )
-    return (
-        declared.join(figures, _COLUMN, "left")
-        .fillna(0)
-        .selectExpr(
-            *_COLUMN,
-            "data_type",
-            "n_rows",
-            "n_missing",
-            f"round({percent('n_missing', 'n_rows')}, 2) AS pct_missing",
-            "n_distinct",
-            "example",
-            f"n_missing > {literal(sparse_above)} * n_rows AS sparse",
-        )
-        .orderBy("pct_missing", *_COLUMN, ascending=[False, True, True])
-    )
-
-
-def drop_sparse_columns(frame: DataFrame, above: float = 0.5) -> DataFrame:
+    profile = columns.join(figures, "column_no", "left").fillna(0)
+    return profile.select(
+        *_COLUMN,
+        "data_type",
+        "n_rows",
+        "n_missing",
+        F.round(percent("n_missing", "n_rows"), 2).alias("pct_missing"),
+        "n_distinct",
+        "example",
+        (F.col("n_missing") > sparse_above * F.col("n_rows")).alias("sparse"),
+    ).orderBy(F.desc("pct_missing"), *_COLUMN)
+
+
+def drop_sparse_columns(frame: DataFrame, above: float = SPARSE_ABOVE) -> DataFrame:
     """Drop the columns in which more than the given share of values is missing."""
-    shares = frame.selectExpr(*(f"avg(int({_present(field)} IS NULL))" for field in frame.schema))
+    shares = frame.select(*(share_where(_present(field).isNull()) for field in frame.schema))
     missing = zip(frame.columns, shares.first())
     return frame.drop(*(name for name, share in missing if (share or 0) > above))
 
@@ -98,55 +109,54 @@ def sketch_columns(frame: DataFrame, part: str) -> DataFrame:
 
     The table is scanned once: the sketches of the parts are merged into that of the whole.
     """
-    fields = [field for field in frame.schema if field.name != part]
-    per_part, merged, rows = [], [], []
-    for number, field in enumerate(fields):
+    per_part, merged, rows = {"_rows": F.count("*")}, {"_rows": F.sum("_rows")}, []
+    for number, field in enumerate(frame.drop(part).schema):
         value, missing, sketch = _present(field), f"_missing_{number}", f"_sketch_{number}"
-        hashed = keep_if(f"xxhash64({value})", f"{value} IS NOT NULL")
-        per_part += [
-            f"count_if({value} IS NULL) AS {missing}",
-            f"hll_sketch_agg({hashed}, {_SKETCH_BITS}) AS {sketch}",
-        ]
-        merged += [f"sum({missing}) AS {missing}", f"hll_union_agg({sketch}) AS {sketch}"]
-        rows.append((literal(field.name), "_rows", missing, f"hll_sketch_estimate({sketch})"))
+        hashed = F.when(value.isNotNull(), F.xxhash64(value))
+        per_part[missing], merged[missing] = F.count_if(value.isNull()), F.sum(missing)
+        per_part[sketch] = F.hll_sketch_agg(hashed, _SKETCH_BITS)
+        merged[sketch] = F.hll_union_agg(sketch)
+        rows.append((field.name, F.col("_rows"), F.col(missing), F.hll_sketch_estimate(sketch)))
     return (
-        summarise(frame, [part], "count(*) AS _rows", *per_part)
+        summarise(frame, [part], **per_part)
         .rollup(part)
-        .agg(*exprs("grouping_id() = 1 AS _whole", "sum(_rows) AS _rows", *merged))
-        .selectExpr(
-            f"if(_whole, 'all', {part}) AS {part}",
-            stacked(rows, "column_name", "n_rows", "n_missing", "approx_distinct"),
+        .agg(F.grouping_id().alias("_whole"), *named(merged))
+        .select(
+            F.when(F.col("_whole") == 1, OVERALL).otherwise(F.col(part)).alias(part),
+            stack(rows, "column_name", "n_rows", "n_missing", "approx_distinct"),
         )
     )
 
 
 def summarise_numbers(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Count, mean, spread and exact quartiles of the finite values of every numeric column."""
-    numeric = {
-        name: [field.name for field in frame.schema if isinstance(field.dataType, NumericType)]
-        for name, frame in tables.items()
-    }
-    cells = _union_of_tables(
-        (name, _cells(tables[name], {column: f"double({quoted(column)})" for column in columns}))
-        for name, columns in numeric.items()
-        if columns
-    )
-    declared = small_table(
-        cells.sparkSession,
-        [(name, column) for name, columns in numeric.items() for column in columns],
-        "table_name string, column_name string",
-    )
-    figures = declared.join(describe(cells, finite("value"), _COLUMN), _COLUMN, "left")
-    return figures.selectExpr(
-        *_COLUMN, "coalesce(n, 0) AS n", "mean", "sd", "minimum", "q1", "median", "q3", "maximum"
+    columns, cells = _cells(tables, NumericType, _as_number)
+    figures = columns.join(describe(cells, "value", ["column_no"]), "column_no", "left")
+    measures = ("mean", "sd", "minimum", "q1", "median", "q3", "maximum")
+    return figures.select(*_COLUMN, F.zeroifnull("n").alias("n"), *measures)
+
+
+def summarise_texts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Count, distinct count and most frequent value (the smallest of equals) of every text column."""
+    columns, cells = _cells(tables, StringType, _as_text)
+    figures = summarise(
+        count_values(cells, "value", ["column_no"]),
+        ["column_no"],
+        n=F.sum("n"),
+        n_distinct=F.count("*"),
+        top=F.min(F.struct(-F.col("n"), "value"))["value"],
+        top_count=F.max("n"),
     )
+    summary = columns.join(figures, "column_no", "left").fillna(0)
+    return summary.select(*_COLUMN, "n", "n_distinct", "top", "top_count")
 
 
 def level_frequencies(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, share and frequency rank of every level of the columns; rank 1 is the mode."""
-    cells = _cells(frame, {name: f"string({quoted(name)})" for name in columns})
-    counts = count_values(cells, "value", ["column_name"]).selectExpr("*", "1L AS levels")
-    return running_totals(counts, ["-n", "value"], ["n", "levels"], ["column_name"]).selectExpr(
+    cells = frame.unpivot([], list(columns), "column_name", "value")
+    counts = count_values(cells, "value", ["column_name"])
+    weights = {"n": "n", "levels": F.lit(1)}
+    return running_totals(counts, [F.desc("n"), "value"], weights, ["column_name"]).selectExpr(
         "column_name",
         "value AS level",
         "n",
@@ -158,29 +168,31 @@ def level_frequencies(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def shape_census(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """How often each layout of digits and other characters occurs in the text columns."""
-    cells = _cells(frame, {name: quoted(name) for name in columns})
-    counts = materialise(count_values(cells, digit_shape("value"), ["column_name"]))
-    return with_group_statistics(counts, ["column_name"], "sum(n) AS n_known").selectExpr(
-        "column_name", "value AS shape", "n AS n_rows", f"{percent('n', 'n_known')} AS pct_rows"
+    cells = frame.unpivot([], list(columns), "column_name", "text")
+    counts = settle(count_values(cells, digit_shape("text"), ["column_name"]))
+    return with_group_statistics(counts, ["column_name"], n_known=F.sum("n")).select(
+        "column_name",
+        F.col("value").alias("shape"),
+        F.col("n").alias("n_rows"),
+        percent("n", "n_known").alias("pct_rows"),
     )
 
 
 def missing_patterns(frame: DataFrame) -> DataFrame:
     """The number ``n`` and percentage ``pct`` of rows for each set of columns missing together."""
-    flags = frame.selectExpr(*(f"{quoted(name)} IS NULL AS {quoted(name)}" for name in frame.columns))
-    names = ", ".join(keep_if(literal(name), quoted(name)) for name in frame.columns)
-    patterns = summarise(flags, frame.columns, "count(*) AS _rows").selectExpr(
-        f"concat_ws(',', {names}) AS pattern",
-        f"{total([f'int({quoted(name)})' for name in frame.columns])} AS n_missing_columns",
-        "_rows AS n",
-    )
-    return with_group_statistics(materialise(patterns), [], "sum(n) AS _all").selectExpr(
-        "pattern", "n_missing_columns", "n", f"{percent('n', '_all')} AS pct"
+    flags = frame.select(*(F.isnull(name).alias(name) for name in frame.columns))
+    absent = {name: F.col(name) for name in frame.columns}
+    patterns = summarise(flags, frame.columns, _rows=F.count("*")).select(
+        F.concat_ws(",", *(F.when(flag, name) for name, flag in absent.items())).alias("pattern"),
+        total([flag.cast("int") for flag in absent.values()]).alias("n_missing_columns"),
+        F.col("_rows").alias("n"),
     )
+    shares = with_group_statistics(settle(patterns), _all=F.sum("n"))
+    return shares.withColumn("pct", percent("n", "_all")).drop("_all")
 
 
-def missing_rates(frame: DataFrame, value: str, factors: Sequence[str]) -> DataFrame:
+def missing_rates(frame: DataFrame, value: ColumnOrName, factors: Sequence[str]) -> DataFrame:
     """How often the value is missing, overall and at each level of the factors."""
-    groups = with_overall_group(by_factor(frame, factors, f"{value} IS NULL AS missing"))
-    counts = summarise(groups, FACTOR_LEVEL, "count(missing) AS n", "count_if(missing) AS n_missing")
-    return counts.selectExpr("*", f"{percent('n_missing', 'n')} AS pct_missing")
+    groups = with_overall_group(by_factor(frame, factors, F.isnull(value).alias("missing")))
+    counts = summarise(groups, FACTOR_LEVEL, n=F.count("missing"), n_missing=F.count_if("missing"))
+    return counts.withColumn("pct_missing", percent("n_missing", "n"))

@@ -9,9 +9,10 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tamis.functions.sql import literal, quoted, stacked
+from tamis.functions.columns import ColumnOrName, as_column, stack
 from tamis.operators.lookup import attach, summarise
 from tamis.operators.ordering import running_totals
 
@@ -19,74 +20,108 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
 def count_values(
-    frame: DataFrame, value: str, by: Sequence[str] = (), weight: str = "1L"
+    frame: DataFrame, value: ColumnOrName, by: Sequence[str] = (), weight: str | None = None
 ) -> DataFrame:
-    """The count ``n`` of every distinct non-null ``value`` in each group."""
-    known = frame.selectExpr(*map(quoted, by), f"{value} AS value", f"{weight} AS n")
-    return summarise(known.where("value IS NOT NULL"), [*by, "value"], "sum(n) AS n")
+    """The count ``n`` of every distinct non-null ``value`` in each group.
+
+    ``weight`` names a column that says how many rows each row stands for.
+    """
+    counts = frame.groupBy(*by, as_column(value).alias("value"))
+    n = F.sum(weight) if weight else F.count("*")
+    return counts.agg(n.alias("n")).where("value IS NOT NULL")
 
 
 def frequency_table(
-    frame: DataFrame, value: str, by: Sequence[str] = (), weight: str = "1L"
+    frame: DataFrame, value: ColumnOrName, by: Sequence[str] = (), weight: str | None = None
 ) -> DataFrame:
-    """Value counts with ``n_below``, ``n_running`` (at most the value) and ``n_total``."""
-    table = running_totals(count_values(frame, value, by, weight), ["value"], ["n"], by)
-    return table.selectExpr(
-        *map(quoted, by), "value", "n", "n_running - n AS n_below", "n_running", "n_total"
+    """Counts of a numeric value, with the rows below it (``n_below``) and up to it (``n_running``).
+
+    Every row also has its group's ``n_total`` and ``mean``.
+    """
+    counts = count_values(frame, as_column(value).cast("double"), by, weight)
+    table = running_totals(counts, ["value"], {"n": "n", "mass": F.expr("n * value")}, by)
+    return table.select(
+        *by,
+        "value",
+        "n",
+        F.expr("n_running - n AS n_below"),
+        "n_running",
+        "n_total",
+        F.expr("if(n = n_total, value, mass_total / n_total) AS mean"),
     )
 
 
-def value_at(position: str) -> str:
+def value_at(position: Column) -> Column:
     """Aggregate of a frequency table: the value at a position of the sorted rows, from 0."""
-    return f"min(if(n_running > {position}, double(value), NULL))"
+    return F.min(F.when(F.col("n_running") > position, F.col("value")))
 
 
-def quantile(p: float | Fraction) -> str:
+def quantile(p: float) -> Column:
     """Aggregate of a frequency table: the quantile interpolated at position p * (n - 1)."""
-    if isinstance(p, Fraction):
-        position = f"((n_total - 1) * {p.numerator} / {p.denominator})"
-    else:
-        position = f"((n_total - 1) * {literal(float(p))})"
-    low, high = value_at(f"floor({position})"), value_at(f"ceil({position})")
-    if p == 0.5:
-        return f"(({low} + {high}) / 2)"
-    return f"({low} + ({high} - {low}) * max({position} % 1))"
+    # As a fraction, a share such as a third lands exactly on a whole position when it should.
+    share = Fraction(p).limit_denominator(10**9)
+    position = (F.col("n_total") - 1.0) * share.numerator / share.denominator
+    low, high, past = value_at(F.floor(position)), value_at(F.ceil(position)), F.max(position % 1)
+    return F.when(low == high, low).otherwise(low * (1 - past) + high * past)
 
 
-def named_quantiles(levels: Mapping[str, float | Fraction]) -> list[str]:
+def named_quantiles(levels: Mapping[str, float]) -> dict[str, Column]:
     """Aggregates of a frequency table, one per named probability."""
-    return [f"{quantile(p)} AS {quoted(name)}" for name, p in levels.items()]
+    return {name: quantile(p) for name, p in levels.items()}
 
 
 def quantiles(
     frame: DataFrame,
-    value: str,
-    levels: Mapping[str, float | Fraction],
+    value: ColumnOrName,
+    levels: Mapping[str, float],
     by: Sequence[str] = (),
-    weight: str = "1L",
+    weight: str | None = None,
 ) -> DataFrame:
     """One row per group that has values, with one column per named probability."""
-    return summarise(frequency_table(frame, value, by, weight), by, *named_quantiles(levels))
+    return summarise(frequency_table(frame, value, by, weight), by, **named_quantiles(levels))
 
 
 def medians(
-    frame: DataFrame, value: str, name: str, by: Sequence[str] = (), weight: str = "1L"
+    frame: DataFrame,
+    value: ColumnOrName,
+    name: str,
+    by: Sequence[str] = (),
+    weight: str | None = None,
 ) -> DataFrame:
     """One row per group that has values, with its median in the column ``name``."""
     return quantiles(frame, value, {name: 0.5}, by, weight)
 
 
-def with_ranks(frame: DataFrame, key: Sequence[str], ranks: Mapping[str, str]) -> DataFrame:
+def column_medians(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Per group, the median of each of several columns under its own name, from one scan."""
+    values = [(number, F.col(name).cast("double")) for number, name in enumerate(columns)]
+    cells = frame.select(*by, stack(values, "_column", "_value"))
+    found = medians(cells, "_value", "_median", [*by, "_column"])
+    number, median = F.col("_column"), F.col("_median")
+    wide = {name: F.max(F.when(number == at, median)) for at, name in enumerate(columns)}
+    return summarise(found, by, **wide)
+
+
+def approximate_quantiles(
+    frame: DataFrame, value: str, levels: Sequence[float], by: Sequence[str], rank_error: float
+) -> DataFrame:
+    """Per group and probability ``p``: the exact ``n`` and a sketched ``value``, in one scan."""
+    sketch = F.percentile_approx(value, list(levels), round(1 / rank_error))
+    groups = summarise(frame.dropna(subset=value), by, n=F.count("*"), value=sketch)
+    return groups.select(*by, "n", F.inline(F.arrays_zip(F.lit(list(levels)).alias("p"), "value")))
+
+
+def with_ranks(frame: DataFrame, ranks: Mapping[str, Column]) -> DataFrame:
     """Add named competition ranks: 1 plus the number of rows with a strictly smaller value.
 
-    Negate a value to rank from the top. A null value has no rank. The frame is read three times.
+    Negate a value to rank from the top. A null value has no rank. The rows must all differ, and
+    the frame is read twice.
     """
-    rows = [(literal(name), f"double({value}) + 0D") for name, value in ranks.items()]
-    long = frame.selectExpr(*map(quoted, key), stacked(rows, "_rank", "value"))
-    below = frequency_table(long, "value", ["_rank"]).select("_rank", "value", "n_below")
-    columns = [
-        f"max(n_below + 1) FILTER (WHERE _rank = {literal(name)}) AS {quoted(name)}"
-        for name in ranks
-    ]
-    wide = summarise(attach(long, below, ["_rank", "value"]), key, *columns)
-    return frame.join(wide, list(key), "left")
+    values = [(name, value.cast("double")) for name, value in ranks.items()]
+    long = frame.select("*", stack(values, "_rank", "_value"))
+    places = frequency_table(long, "_value", ["_rank"]).selectExpr(
+        "_rank", "value AS _value", "n_below + 1 AS _place"
+    )
+    rank, place = F.col("_rank"), F.col("_place")
+    columns = {name: F.max(F.when(rank == name, place)) for name in ranks}
+    return summarise(attach(long, places, ["_rank", "_value"]), frame.columns, **columns)

@@ -3,111 +3,119 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tamis.functions.sql import literal, quoted, stacked
-from tamis.operators.lookup import attach, summarise, with_group_statistics
-from tamis.sources.checkpoints import materialise
+from tamis.functions.columns import ColumnOrName, stack
+from tamis.operators.lookup import attach, summarise
+from tamis.sources.checkpoints import settle
+from tamis.sources.tables import small_table
 
 FACTOR_LEVEL = ("factor", "level")
+OVERALL = "all"
 
 _RANGE_BLOCK = 4096
 
 
-def by_factor(frame: DataFrame, factors: Sequence[str], *values: str) -> DataFrame:
+def stack_tables(tables: Mapping[str, DataFrame], name: str) -> DataFrame:
+    """Put like tables one below the other, with each one's key in the first column, ``name``."""
+    parts = (frame.select(F.lit(key).alias(name), "*") for key, frame in tables.items())
+    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)
+
+
+def by_factor(frame: DataFrame, factors: Sequence[str], *values: ColumnOrName) -> DataFrame:
     """Repeat each row under ``factor`` and ``level``: once as 'all', and once per known factor.
 
     One aggregation then gives the overall figures and every breakdown.
     """
-    groups = [("'all'", "'all'"), *((literal(name), quoted(name)) for name in factors)]
-    return frame.selectExpr(stacked(groups, *FACTOR_LEVEL), *values).where("level IS NOT NULL")
+    groups = [(OVERALL, OVERALL), *((name, F.col(name).cast("string")) for name in factors)]
+    return frame.select(stack(groups, *FACTOR_LEVEL), *values).where("level IS NOT NULL")
 
 
 def with_overall_group(factored: DataFrame) -> DataFrame:
     """Add a row of nulls under 'all', so that the overall figures exist even without data."""
-    blank = factored.sparkSession.sql("SELECT 'all' AS factor, 'all' AS level")
+    blank = small_table(factored.sparkSession, [(OVERALL, OVERALL)], "factor string, level string")
     return factored.unionByName(blank, allowMissingColumns=True)
 
 
 def pivot_sums(
-    frame: DataFrame, by: Sequence[str], value: str, cells: Mapping[str, str]
+    frame: DataFrame, by: Sequence[str], value: ColumnOrName, cells: Mapping[str, Column]
 ) -> DataFrame:
     """A wide table with one column of sums per named condition.
 
     Null values add 0, and a cell that no row falls in is null.
     """
-    sums = [
-        f"sum(coalesce({value}, 0)) FILTER (WHERE {condition}) AS {quoted(name)}"
-        for name, condition in cells.items()
-    ]
-    return summarise(frame, by, *sums)
+    amount = F.zeroifnull(value)
+    sums = {name: F.sum(F.when(condition, amount)) for name, condition in cells.items()}
+    return summarise(frame, by, **sums)
 
 
 def with_margin(wide: DataFrame, key: str, label: str = "Total") -> DataFrame:
     """Add the row of column sums, told apart from any real ``label`` by ``is_total``."""
-    wide = materialise(wide)
-    cells = [quoted(name) for name in wide.columns if name != key]
-    margin = wide.selectExpr(literal(label), "TRUE", *(f"sum({cell})" for cell in cells))
-    return wide.selectExpr(quoted(key), "FALSE AS is_total", *cells).union(margin)
+    wide = settle(wide)
+    cells = [name for name in wide.columns if name != key]
+    margin = wide.select(F.lit(label), F.lit(True), *map(F.sum, cells))
+    return wide.select(key, F.lit(False).alias("is_total"), *cells).union(margin)
 
 
 def lengthen(
     wide: DataFrame, by: Sequence[str], columns: Mapping[str, object], name: str, value: str
 ) -> DataFrame:
     """One row per cell, null cells included; ``columns`` maps each wide column to its label."""
-    cells = [(literal(label), quoted(column)) for column, label in columns.items()]
-    return wide.selectExpr(*map(quoted, by), stacked(cells, name, value))
+    cells = [(label, F.col(column)) for column, label in columns.items()]
+    return wide.select(*by, stack(cells, name, value))
 
 
 def widen(
     long: DataFrame, by: Sequence[str], columns: Mapping[str, object], name: str, value: str
 ) -> DataFrame:
     """The inverse of ``lengthen``. Nothing is summed: the query fails on a repeated cell."""
-    cells = []
+    cells = {}
     for column, label in columns.items():
-        here = f"FILTER (WHERE {quoted(name)} = {literal(label)})"
-        refusal = f"raise_error({literal(f'repeated cell in column {column}')})"
-        only_value = f"if(count(*) {here} > 1, {refusal}, max({quoted(value)}) {here})"
-        cells.append(f"{only_value} AS {quoted(column)}")
-    return summarise(long, by, *cells)
+        here = F.col(name) == label
+        refusal = F.when(F.count_if(here) > 1, F.raise_error(f"repeated cell in column {column}"))
+        cells[column] = refusal.otherwise(F.max(F.when(here, F.col(value))))
+    return summarise(long, by, **cells)
 
 
 def cross_table(frame: DataFrame, rows: str, columns: str, by: Sequence[str] = ()) -> DataFrame:
     """Counts ``n`` for every combination of the levels that occur, empty cells included.
 
-    Each cell carries ``n_row``, ``n_column`` and ``n_table``. Null levels are left out.
+    Each cell carries ``n_row``, ``n_column`` and ``n_table``. Null levels are left out. As in a
+    pivot, ``columns`` is the side with few levels: they are kept as one list per table.
     """
     known = frame.dropna(subset=[rows, columns])
-    table_key = f"struct({', '.join(map(quoted, by))})" if by else "0"
-    cells = summarise(known, [*by, rows, columns], "count(*) AS n")
-    cells = materialise(cells.selectExpr("*", f"{table_key} AS _table"))
-    row_totals = summarise(cells, ["_table", *by, rows], "sum(n) AS n_row")
-    column_totals = with_group_statistics(
-        summarise(cells, ["_table", columns], "sum(n) AS n_column"),
-        ["_table"],
-        "sum(n_column) AS n_table",
+    cells = settle(summarise(known, [*by, rows, columns], n=F.count("*")))
+    headers = summarise(
+        summarise(cells, [*by, columns], n_column=F.sum("n")),
+        by,
+        n_table=F.sum("n_column"),
+        _header=F.collect_list(F.struct(columns, "n_column")),
     )
-    layout = row_totals.join(column_totals, "_table").drop("_table")
-    return attach(layout, cells.drop("_table"), [*by, rows, columns]).fillna(0, ["n"])
+    lines = summarise(
+        cells,
+        [*by, rows],
+        n_row=F.sum("n"),
+        _counts=F.map_from_entries(F.collect_list(F.struct(columns, "n"))),
+    )
+    grid = attach(lines, headers, by).select("*", F.inline("_header"))
+    n = F.zeroifnull(F.try_element_at("_counts", columns))
+    return grid.select(*by, rows, columns, n.alias("n"), "n_row", "n_column", "n_table")
 
 
-def expand_ranges(frame: DataFrame, first: str, last: str, name: str) -> DataFrame:
+def expand_ranges(frame: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
     """Repeat each row for every integer from ``first`` to ``last``, which must not be smaller.
 
     Ranges are cut into blocks that are dealt out across the cluster before they are expanded.
     """
-    outer = _RANGE_BLOCK**2
-    blocks = (
-        frame.selectExpr("*", f"bigint({first}) AS _from", f"bigint({last}) AS _to")
-        .selectExpr("*", f"explode(sequence(_from, _to, {outer}L)) AS _outer")
-        .selectExpr(
-            "*",
-            f"explode(sequence(_outer, least(_outer + {outer - 1}, _to), {_RANGE_BLOCK}L)) AS _block",
-        )
-        .repartition(frame.sparkSession.sparkContext.defaultParallelism, "_block", "_to")
-    )
-    return blocks.selectExpr(
-        *map(quoted, frame.columns),
-        f"explode(sequence(_block, least(_block + {_RANGE_BLOCK - 1}, _to))) AS {quoted(name)}",
-    )
+
+    def cut(ranges: DataFrame, step: int) -> DataFrame:
+        starts = ranges.withColumn("_from", F.explode(F.sequence("_from", "_to", F.lit(step))))
+        return starts.withColumn("_to", F.least(F.col("_from") + (step - 1), "_to"))
+
+    whole = frame.withColumns({"_from": first.cast("bigint"), "_to": last.cast("bigint")})
+    blocks = cut(cut(whole, _RANGE_BLOCK**2), _RANGE_BLOCK)
+    dealt = blocks.repartition(frame.sparkSession.sparkContext.defaultParallelism, "_from", "_to")
+    return dealt.select(*frame.columns, F.explode(F.sequence("_from", "_to")).alias(name))

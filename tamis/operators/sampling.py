@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tamis.functions.draws import DEFAULT_SEED, random_bits, uniform
-from tamis.functions.sql import literal, quoted
-from tamis.operators.ordering import MAX_SLICES, number_rows
+from tamis.functions.draws import DEFAULT_SEED, uniform
+from tamis.operators.ordering import number_rows
 from tamis.sources.checkpoints import measure
 
+TEST_SHARE = 0.25
+FOLDS = 5
+
 _SLICES_PER_PARTITION = 16
 
 
@@ -21,23 +25,23 @@ def draw_sample(frame: DataFrame, key: str, size: int, seed: int = DEFAULT_SEED)
     The sample is the rows with the smallest draws. Only rows under a threshold are sorted; it is
     raised in the rare case that too few pass, so it never affects who is drawn.
     """
-    draw = uniform(quoted(key), seed)
+    draw = uniform(key, (seed, "sample"))
     threshold = (size + 6 * math.sqrt(size) + 10) / max(frame.count(), 1)
     while True:
-        shortlist, n_rows = measure(frame.where(f"{draw} < {literal(threshold)}"), "count(*)")
+        shortlist, n_rows = measure(frame.where(draw < threshold), F.count("*"))
         if n_rows >= size or threshold >= 1:
             break
         threshold *= 2
-    drawn = number_rows(shortlist, [draw, quoted(key)]).where(f"position <= {size}")
-    return drawn.selectExpr("int(position) AS draw_no", *map(quoted, frame.columns))
+    drawn = number_rows(shortlist, [draw, key]).where(F.col("position") <= size)
+    return drawn.select(F.col("position").cast("int").alias("draw_no"), *frame.columns)
 
 
 def stratified_split(
     frame: DataFrame,
     key: str,
     strata: Sequence[str] = (),
-    test_share: float = 0.25,
-    folds: int = 5,
+    test_share: float = TEST_SHARE,
+    folds: int = FOLDS,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Add ``is_test`` and, on the other rows, a ``fold``, with exact shares in every stratum.
@@ -47,25 +51,22 @@ def stratified_split(
     if not 0 <= test_share <= 1 or folds < 1:
         raise ValueError("the test share must lie in 0..1 and there must be at least one fold")
     partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slice_bits = min(MAX_SLICES, partitions * _SLICES_PER_PARTITION).bit_length() - 1
-    draw = random_bits(quoted(key), seed)
-    shuffled = number_rows(
-        frame, [draw, quoted(key)], strata, slice_key=f"shiftright({draw}, {64 - slice_bits})"
-    )
-    n_test = f"ceil(group_size * cast({literal(test_share)} AS decimal(13, 12)))"
-    return shuffled.selectExpr(
-        *map(quoted, frame.columns),
-        f"position <= {n_test} AS is_test",
-        f"if(position <= {n_test}, NULL, int((group_size - position) % {folds})) AS fold",
+    draw = uniform(key, (seed, "split"))
+    even_slices = F.floor(draw * (partitions * _SLICES_PER_PARTITION))
+    position, size = F.col("position"), F.col("group_size")
+    is_test = position <= F.ceil(size * F.lit(Decimal(str(test_share))))
+    return number_rows(frame, [draw, key], strata, even_slices).select(
+        *frame.columns,
+        is_test.alias("is_test"),
+        F.when(~is_test, (size - position) % folds).cast("int").alias("fold"),
     )
 
 
 def with_subset(
-    frame: DataFrame, key: str, label: str, test_share: float = 0.25, seed: int = DEFAULT_SEED
+    frame: DataFrame, key: str, label: str, test_share: float = TEST_SHARE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Add ``subset``: 'test' or 'train', stratified by the label, or 'unlabelled' without one."""
-    labelled = frame.where(f"{quoted(label)} IS NOT NULL")
-    split = stratified_split(labelled, key, [label], test_share, seed=seed).selectExpr(
-        *map(quoted, frame.columns), "if(is_test, 'test', 'train') AS subset"
-    )
-    return split.union(frame.where(f"{quoted(label)} IS NULL").selectExpr("*", "'unlabelled'"))
+    split = stratified_split(frame.where(F.isnotnull(label)), key, [label], test_share, seed=seed)
+    subset = F.when(F.col("is_test"), "test").otherwise("train")
+    unlabelled = frame.where(F.isnull(label)).withColumn("subset", F.lit("unlabelled"))
+    return split.select(*frame.columns, subset.alias("subset")).union(unlabelled)

@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tamis.operators.batches import as_matrix, fold_batches
@@ -181,7 +181,7 @@ def _lanes(cells: Cells, probes: DataFrame, n_probes: int, route: Route) -> np.n
     return lanes
 
 
-def _dispatch(frame: DataFrame, route: Route, partitions: int):
+def _dispatch(frame: DataFrame, route: Route, partitions: int) -> GroupedData:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
@@ -199,7 +199,7 @@ def meet(
     residents: DataFrame,
     route: Route,
     work: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str | StructType,
+    schema: StructType,
 ) -> DataFrame:
     """Call ``work(probes, residents)`` in every cell; ``route`` lists the (row, cell) visits.
 
@@ -226,4 +226,5 @@ def meet(
     n_tasks = int(lanes[cells.child < 0].sum())
     partitions = min(n_tasks, max(2 * cores, n_tasks // 16))
     visitors = _dispatch(probes, to_one_lane, partitions)
-    return visitors.cogroup(_dispatch(residents, to_all_lanes, partitions)).applyInArrow(work, schema)
+    hosts = _dispatch(residents, to_all_lanes, partitions)
+    return visitors.cogroup(hosts).applyInArrow(work, schema.toNullable())

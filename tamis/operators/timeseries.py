@@ -8,62 +8,72 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tamis.functions.columns import ColumnOrName
 from tamis.functions.dates import period_end, period_number
-from tamis.functions.numeric import keep_if
-from tamis.functions.sql import quoted
 from tamis.operators.lookup import summarise
 
 
-def along(date: str, by: Sequence[str] = (), frame: str = "") -> str:
-    """The OVER clause that follows each series through time."""
-    scope = f"PARTITION BY {', '.join(map(quoted, by))}" if by else ""
-    return f"OVER ({scope} ORDER BY {date} {frame})"
+def along(date: ColumnOrName, by: Sequence[str] = ()) -> WindowSpec:
+    """The window that follows each series through time."""
+    return Window.partitionBy(*by).orderBy(date)
 
 
 def moving_mean(
-    value: str, date: str, width: int, by: Sequence[str] = (), centred: bool = False
-) -> str:
+    value: ColumnOrName, date: str, width: int, by: Sequence[str] = (), centred: bool = False
+) -> Column:
     """The mean of ``width`` consecutive rows; null unless all of them have a value.
 
     A centred window of even width reaches one row further back than forward.
     """
     after = (width - 1) // 2 if centred else 0
-    window = along(date, by, f"ROWS BETWEEN {width - 1 - after} PRECEDING AND {after} FOLLOWING")
-    return keep_if(f"avg({value}) {window}", f"count({value}) {window} = {width}")
+    window = along(date, by).rowsBetween(after + 1 - width, after)
+    return F.when(F.count(value).over(window) == width, F.avg(value).over(window))
 
 
 def fill_calendar(
     series: DataFrame, date: str, by: Sequence[str] = (), period: str = "day"
 ) -> DataFrame:
     """Insert a row of nulls for every period absent between a series' first and last rows."""
-    measures = [quoted(name) for name in series.columns if name not in (*by, date)]
-    number = period_number(date, period)
-    spans = series.selectExpr(
-        "*", f"{number} AS _own", f"coalesce(lead({number}) {along(date, by)} - 1, {number}) AS _last"
+    measures = [name for name in series.columns if name not in (*by, date)]
+    own = period_number(date, period)
+    spans = series.withColumns(
+        {"_own": own, "_last": F.coalesce(F.lead(own).over(along(date, by)) - 1, own)}
     )
-    return spans.selectExpr("*", "explode(sequence(_own, _last)) AS _period").selectExpr(
-        *map(quoted, by),
-        f"{period_end('_period', period)} AS {date}",
-        *(f"{keep_if(measure, '_period = _own')} AS {measure}" for measure in measures),
+    present = F.expr("_period = _own")
+    return spans.withColumn("_period", F.explode(F.sequence("_own", "_last"))).select(
+        *by,
+        period_end("_period", period).alias(date),
+        *(F.when(present, F.col(name)).alias(name) for name in measures),
     )
 
 
+def calendar_gaps(series: DataFrame, date: str, by: Sequence[str] = ()) -> DataFrame:
+    """Every run of days absent inside a series: ``first_absent``, ``last_absent`` and ``n_days``."""
+    following = F.lead(date).over(along(date, by))
+    runs = series.select(
+        *by,
+        F.date_add(date, 1).alias("first_absent"),
+        F.date_sub(following, 1).alias("last_absent"),
+        (F.datediff(following, date) - 1).alias("n_days"),
+    )
+    return runs.where("n_days > 0")
+
+
 def resample(
     frame: DataFrame,
     date: str,
     period: str,
     label: str,
-    totals: Mapping[str, str],
+    totals: Mapping[str, Column],
     by: Sequence[str] = (),
 ) -> DataFrame:
     """Named totals per calendar period, with 0 for empty ones; ``label`` gets its last day."""
-    dated = frame.where(f"{date} IS NOT NULL").withColumn(
-        label, F.expr(period_end(period_number(date, period), period))
-    )
-    sums = summarise(dated, [*by, label], *(f"{total} AS {name}" for name, total in totals.items()))
+    last_day = period_end(period_number(date, period), period)
+    dated = frame.where(F.isnotnull(date)).withColumn(label, last_day)
+    sums = summarise(dated, [*by, label], **totals)
     return fill_calendar(sums, label, by, period).fillna(0, list(totals))
 
 
@@ -74,21 +84,22 @@ def interpolate(
 
     Past the last known value that value is repeated; before the first, nothing is filled.
     """
-    day = f"unix_date({date})"
+    day = F.unix_date(date)
     # Looking back along the reversed order is linear in Spark; looking ahead is quadratic.
-    directions = {"past": date, "next": f"{date} DESC"}
+    backwards, forwards = (
+        along(order, by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        for order in (date, F.desc(date))
+    )
     neighbours, filled = {}, {}
-    for number, column in enumerate(columns):
-        value = quoted(column)
-        reading = keep_if(f"struct({day} AS day, {value} AS value)", f"{value} IS NOT NULL")
-        for direction, order in directions.items():
-            window = along(order, by, "ROWS UNBOUNDED PRECEDING")
-            neighbours[f"_{direction}_{number}"] = F.expr(f"last({reading}, TRUE) {window}")
-        past, ahead = f"_past_{number}", f"_next_{number}"
-        slope = f"coalesce(try_divide({ahead}.value - {past}.value, {ahead}.day - {past}.day), 0)"
-        elapsed = f"({day} - {past}.day)"
-        estimate = keep_if(f"{past}.value + {slope} * {elapsed}", f"{elapsed} <= {limit}")
-        filled[column] = F.expr(f"coalesce({value}, {estimate})")
+    for name in columns:
+        value, past, ahead = F.col(name), F.col(f"_past_{name}"), F.col(f"_next_{name}")
+        reading = F.when(value.isNotNull(), F.struct(day.alias("day"), value.alias("value")))
+        neighbours[f"_past_{name}"] = F.last(reading, ignorenulls=True).over(backwards)
+        neighbours[f"_next_{name}"] = F.last(reading, ignorenulls=True).over(forwards)
+        slope = F.try_divide(ahead["value"] - past["value"], ahead["day"] - past["day"])
+        elapsed = day - past["day"]
+        estimate = past["value"] + F.zeroifnull(slope) * elapsed
+        filled[name] = F.coalesce(value, F.when(elapsed <= limit, estimate))
     return series.withColumns(neighbours).withColumns(filled).drop(*neighbours)
 
 
@@ -97,9 +108,9 @@ def carry_forward(series: DataFrame, date: str, limit: int, by: Sequence[str] =
 
     Only the rows of the result are generated, and none past a series' last day.
     """
-    gap = f"coalesce(datediff(lead({date}) {along(date, by)}, {date}) - 1, 0)"
+    gap = F.zeroifnull(F.datediff(F.lead(date).over(along(date, by)), date) - 1)
     return (
-        series.selectExpr("*", f"least({gap}, {limit}) AS _reach")
-        .selectExpr("* EXCEPT (_reach)", "explode(sequence(0, _reach)) AS days_carried")
-        .withColumn(date, F.expr(f"date_add({date}, days_carried)"))
+        series.withColumn("_reach", F.least(gap, F.lit(limit)))
+        .select(*series.columns, F.explode(F.sequence(F.lit(0), "_reach")).alias("days_carried"))
+        .withColumn(date, F.date_add(date, "days_carried"))
     )

@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tamis.functions.sql import literal, quoted, stacked
+from tamis.functions.columns import stack
+from tamis.operators.lookup import summarise
 
 _log = logging.getLogger(__name__)
 
@@ -19,30 +21,34 @@ class Rule:
     """A rule's name and the aggregate that counts the rows breaking it."""
 
     name: str
-    failures: str
+    failures: Column
 
 
-def require(name: str, condition: str) -> Rule:
+def _condition(condition: Column | str) -> Column:
+    return F.expr(condition) if isinstance(condition, str) else condition
+
+
+def require(name: str, condition: Column | str) -> Rule:
     """A rule broken by every row where the condition is false or null."""
-    return Rule(name, f"count_if(({condition}) IS NOT TRUE)")
+    return Rule(name, F.count("*") - F.count_if(_condition(condition)))
 
 
-def forbid(name: str, condition: str) -> Rule:
+def forbid(name: str, condition: Column | str) -> Rule:
     """A rule broken by every row where the condition is true."""
-    return Rule(name, f"count_if({condition})")
+    return Rule(name, F.count_if(_condition(condition)))
 
 
 def unique(name: str, *columns: str) -> Rule:
     """A rule broken by every row beyond the first with its key."""
-    return Rule(name, f"count(*) - count(DISTINCT struct({', '.join(map(quoted, columns))}))")
+    return Rule(name, F.count("*") - F.count_distinct(F.struct(*columns)))
 
 
-def _countable(frame: DataFrame, rule: Rule) -> str:
+def _countable(frame: DataFrame, rule: Rule) -> Column:
     try:
-        frame.selectExpr(rule.failures)
+        frame.select(rule.failures)
     except AnalysisException as error:
         _log.warning("rule %s cannot be evaluated: %s", rule.name, error.getCondition())
-        return "NULL"
+        return F.lit(None).cast("bigint")
     return rule.failures
 
 
@@ -52,10 +58,8 @@ def check_rules(frame: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     No rule stops the audit. One that does not fit the table is reported as not passed, with a
     null count.
     """
-    counts = frame.selectExpr(
-        "count(*) AS n_rows",
-        *(f"bigint({_countable(frame, rule)}) AS _{number}" for number, rule in enumerate(rules)),
-    )
-    rows = [(literal(rule.name), "n_rows", f"_{number}") for number, rule in enumerate(rules)]
-    report = counts.selectExpr(stacked(rows, "rule_name", "n_rows", "n_failed"))
-    return report.selectExpr("*", "n_failed <=> 0 AS passed")
+    failures = {f"rule_{number}": _countable(frame, rule) for number, rule in enumerate(rules)}
+    counts = summarise(frame, n_rows=F.count("*"), **failures)
+    rows = [(rule.name, F.col("n_rows"), F.col(name)) for rule, name in zip(rules, failures)]
+    report = counts.select(stack(rows, "rule_name", "n_rows", "n_failed"))
+    return report.withColumn("passed", F.col("n_failed").eqNullSafe(0))

@@ -8,13 +8,16 @@ import tempfile
 import uuid
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from tamis.functions.sql import exprs
 from tamis.sources.files import child
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Up to this many counted rows, one task is quicker than any shuffle.
+SMALL_ROWS = 100_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -45,10 +48,29 @@ def materialise(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def measure(frame: DataFrame, *aggregates: str) -> tuple[Any, ...]:
+def measure(frame: DataFrame, *aggregates: Column) -> tuple[Any, ...]:
     """Materialise the frame; return it followed by aggregates taken in the same pass."""
     observation = Observation()
-    named = [f"{aggregate} AS measure_{number}" for number, aggregate in enumerate(aggregates)]
-    stored = materialise(frame.observe(observation, *exprs(*named)))
+    names = [f"measure_{number}" for number in range(len(aggregates))]
+    metrics = [aggregate.alias(name) for aggregate, name in zip(aggregates, names)]
+    stored = materialise(frame.observe(observation, *metrics))
     values = observation.get
-    return stored, *(values[f"measure_{number}"] for number in range(len(aggregates)))
+    return stored, *(values[name] for name in names)
+
+
+def is_small(n_rows: int) -> bool:
+    """Whether so many rows are better handled by one task."""
+    return n_rows <= SMALL_ROWS
+
+
+def settle(frame: DataFrame) -> DataFrame:
+    """Materialise a summary table. If it proves small, later steps on it need no shuffle."""
+    stored, n_rows = measure(frame, F.count("*"))
+    return stored.coalesce(1) if is_small(n_rows) else stored
+
+
+def stage(frame: DataFrame) -> DataFrame:
+    """Compute the frame once into Parquet, whose readers get column pruning and true sizes."""
+    path = scratch_folder(frame.sparkSession, "stage")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import SparkSession
 
+_COMPLETION_MARKER = "_SUCCESS"
+
 
 def child(folder: str, *names: str) -> str:
     """A path below a folder, which may be a URI."""
     return "/".join([str(folder).rstrip("/"), *names])
 
 
-def _locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system and path, for which PySpark has no API of its own."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
@@ -21,15 +26,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, sorted."""
-    system, location = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
-
-
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to the folder ran to its end."""
-    return exists(spark, child(folder, "_SUCCESS"))
+    return exists(spark, child(folder, _COMPLETION_MARKER))
+
+
+def complete_children(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of the sub-folders whose write ran to its end."""
+    system, pattern = _locate(spark, child(folder, "*", _COMPLETION_MARKER))
+    markers = system.globStatus(pattern) or []
+    return sorted(marker.getPath().getParent().getName() for marker in markers)
 
 
 def data_size(spark: SparkSession, folder: str) -> int:

@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tamis.functions.columns import named
+from tamis.sources.checkpoints import scratch_folder
 from tamis.sources.files import child, exists
+from tamis.sources.formats import RAW_CSV
 from tamis.sources.schemas import SCHEMAS
 
-# Raw CSV exports: a header that must name the declared columns, and RFC 4180 quoting.
-_CSV_OPTIONS = {"header": "true", "enforceSchema": "false", "escape": '"', "mode": "FAILFAST"}
+FILES_PER_BATCH = 1000
 
 
 def _stored_format(spark: SparkSession, folder: str, table: str) -> tuple[str, dict[str, str]]:
-    for file_format, options in (("parquet", {}), ("csv", _CSV_OPTIONS)):
+    for file_format, options in (("parquet", {}), ("csv", RAW_CSV)):
         if exists(spark, child(folder, f"{table}.{file_format}")):
             return file_format, options
     raise FileNotFoundError(f"{folder} holds neither {table}.parquet nor {table}.csv")
@@ -31,7 +34,7 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000
+    spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Read the files of a raw table as they arrive."""
     file_format, options = _stored_format(spark, folder, table)
@@ -47,20 +50,50 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     """A few rows of fitted parameters as a DataFrame, without starting a Python task."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    table = pa.Table.from_pylist(records, to_arrow_schema(struct))
+    return spark.createDataFrame(table, struct).coalesce(1)
 
 
-def publish(frame: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write a result as the Parquet table ``folder/name`` and return it as stored.
+class Output:
+    """The folder in which a job keeps its tables; without one, a fresh shared scratch folder.
 
-    A rerun replaces the table. Result names carry no extension, so they never meet a raw table.
+    Each table has a sub-folder of its own, which a rerun replaces. Table names carry no
+    extension, so they never meet a raw table.
     """
-    path = child(folder, name)
-    frame.write.mode("overwrite").parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
-
-def publish_all(folder: str, **frames: DataFrame) -> None:
-    """Write several results, each under its keyword."""
-    for name, frame in frames.items():
-        publish(frame, folder, name)
+    def __init__(self, spark: SparkSession, folder: str | None = None):
+        self.spark = spark
+        self.folder = folder or scratch_folder(spark, "output")
+
+    def path(self, *names: str) -> str:
+        """Where a table, model or stream of this name is kept."""
+        return child(self.folder, *names)
+
+    def publish(self, name: str, frame: DataFrame) -> DataFrame:
+        """Write a Parquet table and return it as stored."""
+        frame.write.mode("overwrite").parquet(self.path(name))
+        return self.spark.read.schema(frame.schema).parquet(self.path(name))
+
+    def publish_with_journal(
+        self, name: str, frame: DataFrame, counts: dict[str, Column], columns: Sequence[str] = ("*",)
+    ) -> DataFrame:
+        """Write ``columns`` as a table, and as ``NAME_journal`` counts taken in the same pass."""
+        journal = Observation()
+        stored = self.publish(name, frame.observe(journal, *named(counts)).select(*columns))
+        values = journal.get
+        entries = [(entry, values[entry]) for entry in counts]
+        self.publish(f"{name}_journal", small_table(self.spark, entries, "entry string, n bigint"))
+        return stored
+
+
+class Imported(NamedTuple):
+    """The typed rows of an import, and the input that was kept aside with its ``reason``."""
+
+    rows: DataFrame
+    rejects: DataFrame
+
+    def publish(self, output: Output, name: str) -> DataFrame:
+        """Write ``NAME_rejects``, their count per reason as ``NAME_journal``, and the rows."""
+        rejects = output.publish(f"{name}_rejects", self.rejects)
+        output.publish(f"{name}_journal", rejects.groupBy("reason").count().toDF("entry", "n"))
+        return output.publish(name, self.rows)
