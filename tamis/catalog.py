@@ -13,7 +13,7 @@ from tamis.plans import customers, households, profiles, sales, students, weathe
 
 SUBJECTS = (sales, households, students, customers, weather, profiles, streaming)
 
-_TABLE_NAME = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
+_TABLE_NAME = re.compile(r"\b(?:FROM|JOIN|UNPIVOT)\s+(\w+)")
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

@@ -128,8 +128,9 @@ def _memberships(sites: Sites, flagged: DataFrame, radius: float) -> DataFrame:
         roots, rows, touched = _local_groups(
             as_matrix(residents, axes), own_nodes, as_matrix(visitors, axes), nodes, radius
         )
-        linked = np.flatnonzero(np.isin(roots, roots[own_nodes[own_nodes >= 0]]))
         rows, touched = np.unique([rows, roots[touched]], axis=1)
+        in_use = np.concatenate([roots[own_nodes[own_nodes >= 0]], touched])
+        linked = np.flatnonzero(np.isin(roots, in_use))
         return pa.table(
             {
                 "site": pa.chunked_array([names.take(linked), *residents["site"].take(rows).chunks]),

@@ -52,7 +52,7 @@ def _order_statistic_sums(frame: DataFrame, value: ColumnOrName, by: Sequence[st
 
 def _p_value(w: Column, n: Column) -> Column:
     shortfall, log_n = F.ln(1 - w), F.ln(n)
-    bounded = -F.ln(F.greatest(polynomial(n, _SMALL_BOUND) - shortfall, F.lit(1e-300)))
+    bounded = -F.ln(clip(polynomial(n, _SMALL_BOUND) - shortfall, lower=1e-300))
     small = (bounded - polynomial(n, _SMALL_MEAN)) / F.exp(polynomial(n, _SMALL_LOG_SD))
     large = (shortfall - polynomial(log_n, _LARGE_MEAN)) / F.exp(polynomial(log_n, _LARGE_LOG_SD))
     return (

@@ -77,4 +77,5 @@ def fit_forest(
         seed=settings.seed,
     )
     laid_out = materialise(rows.repartition(partitions, key).sortWithinPartitions(key).drop(key))
-    return Forest(features, classifier.fit(laid_out))
+    # The copy sheds the training summary, which holds the session and cannot be sent to tasks.
+    return Forest(features, classifier.fit(laid_out).copy())

@@ -8,9 +8,16 @@ from pyspark.sql import DataFrame
 # default, the empty text, it would turn quoted empty fields into null as well.
 _NULL_STAND_IN = "￿null￿"
 
-# RFC 4180 quoting, and a header that must name the declared columns.
+# RFC 4180 quoting, and a header that must name the declared columns. As quoted fields may hold
+# line breaks, each file is read by one task: large CSV tables should come as many files.
 _CSV = {"header": "true", "encoding": "UTF-8", "escape": '"'}
-RAW_CSV = {**_CSV, "enforceSchema": "false", "nullValue": _NULL_STAND_IN, "mode": "FAILFAST"}
+RAW_CSV = {
+    **_CSV,
+    "multiLine": "true",
+    "enforceSchema": "false",
+    "nullValue": _NULL_STAND_IN,
+    "mode": "FAILFAST",
+}
 
 _WRITE_OPTIONS = {
     "csv": {
@@ -23,7 +30,7 @@ _WRITE_OPTIONS = {
     "parquet": {},
 }
 _READ_OPTIONS = {
-    "csv": {**RAW_CSV, "lineSep": "\n", "multiLine": "true"},
+    "csv": {**RAW_CSV, "lineSep": "\n"},
     "json": {"mode": "FAILFAST"},
     "parquet": {},
 }
