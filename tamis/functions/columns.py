@@ -59,7 +59,9 @@ def first_match(branches: Iterable[tuple[Column, object]], otherwise: object = N
     return F.lit(otherwise) if chain is None else chain.otherwise(otherwise)
 
 
-def recode(value: ColumnOrName, mapping: Mapping[object, object], otherwise: object = None) -> Column:
+def recode(
+    value: ColumnOrName, mapping: Mapping[object, object], otherwise: object = None
+) -> Column:
     """Translate the keys of ``mapping`` into its values."""
     value = as_column(value)
     return first_match(((value == old, new) for old, new in mapping.items()), otherwise)

@@ -60,7 +60,7 @@ def void_outside(value: ColumnOrName, lowest: float, highest: float = math.inf)
 def clip(
     value: ColumnOrName, lower: Column | float | None = None, upper: Column | float | None = None
 ) -> Column:
-    """Cap the value at the bounds given. Unlike with ``greatest`` and ``least``, null stays null."""
+    """Cap the value at the bounds given. Null stays null, unlike with ``greatest``."""
     value = as_column(value)
     return F.when(value < lower, lower).when(value > upper, upper).otherwise(value)
 

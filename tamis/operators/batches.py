@@ -10,15 +10,16 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tamis.sources.checkpoints import materialise, measure
+from tamis.sources.checkpoints import checkpoint, is_small, materialise
 
 # No process merges more partial results than this, however many partitions there are.
 FAN_IN = 64
 
-_MIN_ROWS_PER_TASK = 5000
+# Fewer rows than the first do not pay for a task; a scan of more than the second per core has
+# enough partitions of its own.
+_ROWS_PER_TASK = (5000, 1_000_000)
 
 
 def as_matrix(batch: pa.RecordBatch | pa.Table, columns: Sequence[str]) -> np.ndarray:
@@ -94,11 +95,10 @@ def with_computed(
     return frame.mapInArrow(extend, StructType([*frame.schema, *StructType.fromDDL(added)]))
 
 
-def spread(frame: DataFrame) -> tuple[DataFrame, int]:
-    """Materialise a table for repeated passes, on all cores if it is worth it; also count it."""
-    stored, n_rows = measure(frame, F.count("*"))
+def spread(frame: DataFrame, n_rows: int) -> DataFrame:
+    """Store a table of ``n_rows`` for repeated passes, on as many cores as it can keep busy."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    wanted = min(cores, n_rows // _MIN_ROWS_PER_TASK)
-    if wanted > 1 and 2 * stored.rdd.getNumPartitions() <= wanted:
-        stored = materialise(stored.repartition(wanted))
-    return stored, n_rows
+    least, most = _ROWS_PER_TASK
+    if n_rows < cores * most:
+        frame = frame.repartition(max(1, min(cores, n_rows // least)))
+    return checkpoint(frame) if is_small(n_rows) else materialise(frame)

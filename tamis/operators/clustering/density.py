@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tamis.operators.batches import as_matrix, fold_batches
-from tamis.operators.clustering.points import Points, squared_distances
+from tamis.operators.clustering.points import Points
+from tamis.operators.geometry import pairs_within, squared_distances
 from tamis.operators.graph import connected_components, merge_components
 from tamis.operators.lookup import attach, summarise
-from tamis.operators.spatial import Cells, meet, tiles
-from tamis.sources.checkpoints import materialise, measure
+from tamis.operators.spatial import Cells, meet
+from tamis.sources.checkpoints import materialise
 
 # The default radius makes about this share of the rows core rows, judging by so many of them.
 CORE_SHARE = 0.8
@@ -44,9 +45,8 @@ class Sites:
         """Merge equal rows, map-side first."""
         axes = list(points.axes)
         merged = summarise(points.rows, axes, site=F.min(points.key), rows=F.count("*"))
-        table, n, typical = measure(
-            merged.withColumn("_space", F.lit(0)), F.count("*"), F.exp(F.avg(F.ln("rows")))
-        )
+        table = materialise(merged.withColumn("_space", F.lit(0)))
+        n, typical = table.selectExpr("count(*)", "exp(avg(ln(rows)))").first()
         return cls(table, n, round(typical or 1), axes, Cells.fit(table, n, axes, [0]))
 
 
@@ -64,7 +64,8 @@ def _default_radius(points: Points, sites: Sites, min_points: int) -> float:
 
     def nearest_in(batch: pa.RecordBatch) -> np.ndarray:
         copies = np.clip(np.rint(batch.column("rows").to_numpy() / unit), 1, k).astype(int)
-        return smallest(squared_distances(probes, np.repeat(as_matrix(batch, axes), copies, axis=0)))
+        repeated = np.repeat(as_matrix(batch, axes), copies, axis=0)
+        return smallest(squared_distances(probes, repeated))
 
     squares = fold_batches(sites.table.select(*axes, "rows"), nearest_in, smallest)
     reaches = np.sqrt(squares.max(axis=1).round(12))
@@ -77,26 +78,30 @@ def _with_core_flag(sites: Sites, radius: float, min_points: int) -> DataFrame:
     axes, cells, columns = sites.axes, sites.cells, sites.table.columns
 
     def count_neighbours(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        counts, weights = np.zeros(residents.num_rows), visitors["rows"].to_numpy().astype(float)
-        for asking, near, gaps in tiles(as_matrix(residents, axes), as_matrix(visitors, axes), radius):
-            counts[asking] = (gaps <= radius) @ weights[near]
-        return residents.select(columns).append_column("neighbours", pa.array(counts, pa.int64()))
+        counts, weights = np.zeros(residents.num_rows, np.int64), visitors["rows"].to_numpy()
+        pairs = pairs_within(as_matrix(residents, axes), as_matrix(visitors, axes), radius)
+        for own, other in pairs:
+            np.add.at(counts, own, weights[other])
+        return residents.select(columns).append_column("neighbours", pa.array(counts))
 
-    schema = StructType([*sites.table.schema, StructField("neighbours", LongType())])
     counted = meet(
         cells,
-        sites.table,
-        sites.n,
-        sites.table,
-        lambda batch: cells.within(batch, radius),
-        count_neighbours,
-        schema,
+        probes=sites.table,
+        n_probes=sites.n,
+        residents=sites.table,
+        route=lambda batch: cells.within(batch, radius),
+        work=count_neighbours,
+        schema=StructType([*sites.table.schema, StructField("neighbours", LongType())]),
     )
     return materialise(summarise(counted, columns, core=F.sum("neighbours") >= min_points))
 
 
 def _local_groups(
-    residents: np.ndarray, own_nodes: np.ndarray, cores: np.ndarray, nodes: np.ndarray, radius: float
+    residents: np.ndarray,
+    own_nodes: np.ndarray,
+    cores: np.ndarray,
+    nodes: np.ndarray,
+    radius: float,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Link one cell's residents to the visiting cores; ``own_nodes`` is -1 for a non-core.
 
@@ -104,50 +109,49 @@ def _local_groups(
     """
     roots = np.arange(max(own_nodes.max(initial=-1), nodes.max(initial=-1)) + 1)
     contacts = [(np.empty(0, int), np.empty(0, int))]
-    for asking, near, gaps in tiles(residents, cores, radius):
-        own, others = own_nodes[asking], nodes[near]
-        own_roots = np.where(own < 0, -1, roots[own])
-        rows, columns = np.nonzero((gaps <= radius) & (own_roots[:, None] != roots[others]))
-        border = own[rows] < 0
-        roots = merge_components(roots, own[rows[~border]], others[columns[~border]])
-        contacts.append((asking[rows[border]], others[columns[border]]))
+    for rows, others in pairs_within(residents, cores, radius):
+        own, border = own_nodes[rows], own_nodes[rows] < 0
+        roots = merge_components(roots, own[~border], nodes[others[~border]])
+        contacts.append((rows[border], nodes[others[border]]))
     return roots, *map(np.concatenate, zip(*contacts))
 
 
+def _link_cell(visitors: pa.Table, residents: pa.Table, axes: list[str], radius: float) -> pa.Table:
+    """The local ``group`` of every ``site`` that is linked, or borders on one, in this cell."""
+    resident_cores = residents["site"].filter(residents["core"])
+    chunks = [*visitors["site"].chunks, *resident_cores.chunks]
+    names = pa.chunked_array(chunks, resident_cores.type).unique().sort()
+
+    def nodes_of(side: pa.Table) -> np.ndarray:
+        return pc.index_in(side["site"], names).fill_null(-1).to_numpy()
+
+    own_nodes = nodes_of(residents)
+    roots, rows, touched = _local_groups(
+        as_matrix(residents, axes), own_nodes, as_matrix(visitors, axes), nodes_of(visitors), radius
+    )
+    rows, touched = np.unique([rows, roots[touched]], axis=1)
+    in_use = np.concatenate([roots[own_nodes[own_nodes >= 0]], touched])
+    linked, borders = np.flatnonzero(np.isin(roots, in_use)), residents["site"].take(rows)
+    return pa.table(
+        {
+            "site": pa.chunked_array([names.take(linked), *borders.chunks]),
+            "group": names.take(np.concatenate([roots[linked], touched])),
+            "core": np.arange(len(linked) + len(rows)) < len(linked),
+        }
+    )
+
+
 def _memberships(sites: Sites, flagged: DataFrame, radius: float) -> DataFrame:
     """Each core or border ``site`` with the local ``groups`` that it belongs to or touches."""
     axes, cells = sites.axes, sites.cells
-
-    def link(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        resident_cores = residents["site"].filter(residents["core"])
-        chunks = [*visitors["site"].chunks, *resident_cores.chunks]
-        names = pa.chunked_array(chunks, resident_cores.type).unique().sort()
-        own_nodes, nodes = (
-            pc.index_in(side["site"], names).fill_null(-1).to_numpy() for side in (residents, visitors)
-        )
-        roots, rows, touched = _local_groups(
-            as_matrix(residents, axes), own_nodes, as_matrix(visitors, axes), nodes, radius
-        )
-        rows, touched = np.unique([rows, roots[touched]], axis=1)
-        in_use = np.concatenate([roots[own_nodes[own_nodes >= 0]], touched])
-        linked = np.flatnonzero(np.isin(roots, in_use))
-        return pa.table(
-            {
-                "site": pa.chunked_array([names.take(linked), *residents["site"].take(rows).chunks]),
-                "group": names.take(np.concatenate([roots[linked], touched])),
-                "core": np.arange(len(linked) + len(rows)) < len(linked),
-            }
-        )
-
-    schema = flagged.select("site", F.col("site").alias("group"), "core").schema
     links = meet(
         cells,
-        flagged.where("core"),
-        sites.n,
-        flagged,
-        lambda batch: cells.within(batch, radius),
-        link,
-        schema,
+        probes=flagged.where("core"),
+        n_probes=sites.n,
+        residents=flagged,
+        route=lambda batch: cells.within(batch, radius),
+        work=lambda visitors, residents: _link_cell(visitors, residents, axes, radius),
+        schema=flagged.select("site", F.col("site").alias("group"), "core").schema,
     )
     return materialise(summarise(links, ["site", "core"], groups=F.collect_set("group")))
 
@@ -182,4 +186,5 @@ def density_clusters(
     alone = labelled.where("rows = 1").select(F.col("site").alias(points.key), "role", "cluster_id")
     shared = labelled.where("rows > 1").select(*sites.axes, "role", "cluster_id")
     together = attach(points.rows, shared, sites.axes, "inner").select(alone.columns)
-    return alone.union(together).withColumns({"radius": F.lit(radius), "min_points": F.lit(min_points)})
+    settings = {"radius": F.lit(radius), "min_points": F.lit(min_points)}
+    return alone.union(together).withColumns(settings)

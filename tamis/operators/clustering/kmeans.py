@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from tamis.functions.columns import constant_array
 from tamis.functions.draws import DEFAULT_SEED
 from tamis.operators.batches import as_matrix, fold_batches, with_computed
-from tamis.operators.clustering.points import EVERY_ROW, Points, squared_distances
+from tamis.operators.clustering.points import EVERY_ROW, Points
+from tamis.operators.geometry import squared_distances, squared_norms
 from tamis.sources.tables import small_table
 
 STARTS = 10
@@ -59,7 +60,7 @@ class Clustering:
 def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The number of each point's nearest centre."""
     scores = points @ (-2 * centres.T)
-    scores += np.einsum("ij,ij->i", centres, centres)
+    scores += squared_norms(centres)
     return scores.argmin(axis=1)
 
 
@@ -90,7 +91,8 @@ def _start(
     centres, weighted = points[chosen], points * weights[:, None]
     for _ in range(steps):
         labels, before = nearest(points, centres), centres
-        centres = _means(np.bincount(labels, weights, k), _cluster_sums(labels, weighted, k), before)
+        sizes = np.bincount(labels, weights, k)
+        centres = _means(sizes, _cluster_sums(labels, weighted, k), before)
         if np.abs(centres - before).max() < 1e-3:
             break
     return np.unique(centres, axis=0)
@@ -251,7 +253,9 @@ def compare_clusterings(
 
     added = "base_cluster bigint, cluster array<bigint>, squares array<double>"
     placed = with_computed(points.rows.select(*axes), place, added)
-    each = placed.select("base_cluster", "squares", F.posexplode("cluster").alias("other", "cluster"))
+    each = placed.select(
+        "base_cluster", "squares", F.posexplode("cluster").alias("other", "cluster")
+    )
     return each.groupBy("other", "base_cluster", "cluster").agg(
         F.count("*").alias("n"), F.expr("sum(squares[other]) AS squares")
     )

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from tamis.functions.draws import DEFAULT_SEED
 from tamis.operators.batches import as_matrix, with_computed
 from tamis.operators.clustering.kmeans import micro_clusters
-from tamis.operators.clustering.points import Points, squared_distances
+from tamis.operators.clustering.points import Points
+from tamis.operators.geometry import squared_distances
 
 LANDMARKS = 512
 
@@ -80,7 +81,7 @@ def _place(rows: np.ndarray, landmarks: np.ndarray, places: np.ndarray) -> np.nd
 def with_map_position(
     points: Points, landmarks: int = LANDMARKS, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """The rows with ``map_x`` and ``map_y``. Nearness on the map has a meaning; its axes have none."""
+    """The rows with ``map_x`` and ``map_y``. Only nearness on the map has a meaning."""
     # t-SNE magnifies the last digits, which depend on the order of summation.
     axes, means = points.axes, micro_clusters(points, landmarks, seed).means.round(6)
     places = _lay_out(means)

@@ -69,7 +69,9 @@ class Points:
         sample = self._gather(drawn.select(*self.axes, *named(weights)))
         if len(sample.points) >= _FEW_POINTS:
             return sample
-        counts = summarise(self.rows, self.axes, **{name: F.count_if(name) for name in self.subsets})
+        counts = summarise(
+            self.rows, self.axes, **{name: F.count_if(name) for name in self.subsets}
+        )
         return self._gather(counts.orderBy(F.desc(EVERY_ROW), *self.axes).limit(SAMPLE_ROWS))
 
     def _gather(self, drawn: DataFrame) -> Sample:
@@ -87,15 +89,8 @@ def standardised_points(
     subsets: Mapping[str, Column] | None = None,
 ) -> Points:
     """Rescale the named non-null values to mean 0 and variance 1; ``keep`` columns come along."""
-    axes = {f"_z{number}": z for number, z in enumerate(standardised(frame, values).values())}
+    scaled, n = standardised(frame, values)
+    axes = {f"_z{number}": z for number, z in enumerate(scaled.values())}
     flags = {EVERY_ROW: F.lit(True), **(subsets or {})}
-    rows, n = spread(frame.select(key, *keep, *named(axes), *named(flags)))
+    rows = spread(frame.select(key, *keep, *named(axes), *named(flags)), n)
     return Points(rows, n, key, list(values), list(axes), list(flags))
-
-
-def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Squared Euclidean distances from each point (rows) to each of the others (columns)."""
-    squares = points @ (-2 * others.T)
-    squares += np.einsum("ij,ij->i", others, others)
-    squares += np.einsum("ij,ij->i", points, points)[:, None]
-    return np.maximum(squares, 0, out=squares)

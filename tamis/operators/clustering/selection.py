@@ -38,8 +38,9 @@ class ClusterCounts:
         return small_table(self.points.rows.sparkSession, rows, schema)
 
 
-def try_cluster_counts(points: Points, counts: Iterable[int], seed: int = DEFAULT_SEED) -> ClusterCounts:
-    """Cluster all rows for every k that is below the number of distinct points."""
-    searches = [Search(k, seed) for k in sorted(counts) if k < len(points.sample.points)]
-    clusterings = fit_kmeans(points, searches)
+def try_cluster_counts(
+    points: Points, counts: Iterable[int], seed: int = DEFAULT_SEED
+) -> ClusterCounts:
+    """Cluster all rows for every k, none of which may exceed the number of distinct points."""
+    clusterings = fit_kmeans(points, [Search(k, seed) for k in sorted(counts)])
     return ClusterCounts(points, clusterings, mean_silhouettes(points, clusterings))

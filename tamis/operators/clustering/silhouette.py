@@ -14,7 +14,8 @@ import pyarrow as pa
 
 from tamis.operators.batches import as_matrix, fold_batches
 from tamis.operators.clustering.kmeans import Clustering, nearest
-from tamis.operators.clustering.points import Points, squared_distances
+from tamis.operators.clustering.points import Points
+from tamis.operators.geometry import distance_factors
 
 DELEGATES = 300
 
@@ -40,6 +41,16 @@ def _delegates(points: Points, clusterings: Sequence[Clustering]) -> tuple[np.nd
     return pool[serving], shares[serving] / np.maximum(shares.sum(axis=0), 1e-300)
 
 
+def _mean_distances(x: np.ndarray, delegates: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """The main cost, so it is done in single precision and in blocks that fit the cache."""
+    left, right, shares = (m.astype(np.float32) for m in (*distance_factors(x, delegates), shares))
+    means = []
+    for rows in np.split(left, np.arange(_BLOCK_ROWS, len(x), _BLOCK_ROWS)):
+        gaps = rows @ right
+        means.append(np.sqrt(np.abs(gaps, out=gaps), out=gaps) @ shares)
+    return np.vstack(means)
+
+
 def _scores(mean_distances: np.ndarray, labels: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     rows, own_size = np.arange(len(labels)), sizes[labels]
     inside = mean_distances[rows, labels] * own_size / np.maximum(own_size - 1, 1)
@@ -59,8 +70,7 @@ def mean_silhouettes(points: Points, clusterings: Sequence[Clustering]) -> list[
 
     def add_scores(batch: pa.RecordBatch) -> list[float]:
         x = as_matrix(batch, axes)
-        blocks = np.split(x, np.arange(_BLOCK_ROWS, len(x), _BLOCK_ROWS))
-        means = np.vstack([np.sqrt(squared_distances(rows, delegates)) @ shares for rows in blocks])
+        means = _mean_distances(x, delegates, shares)
         return [
             float(_scores(distances, nearest(x, clustering.centres), clustering.sizes).sum())
             for clustering, distances in zip(clusterings, np.split(means, ends, axis=1))

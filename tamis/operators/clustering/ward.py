@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tamis.functions.draws import DEFAULT_SEED
 from tamis.operators.clustering.kmeans import micro_clusters, with_cluster
 from tamis.operators.clustering.points import Points
-from tamis.operators.spatial import distances
+from tamis.operators.geometry import distances
 from tamis.sources.checkpoints import materialise
 from tamis.sources.tables import small_table
 

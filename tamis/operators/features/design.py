@@ -69,15 +69,32 @@ class Design:
         widths = {name: len(factor.levels) for name, factor in factors.items()}
         return columns, Layout(list(numbers), widths)
 
-    def predict(self, coefficients: Sequence[float]) -> Column:
-        """The sum of the terms weighted by the coefficients."""
-        weights = map(float, coefficients)
-        terms = [F.lit(next(weights)), *(value * next(weights) for value in self.numbers.values())]
+    def _slots(self, coefficients: Sequence[float]) -> list[float]:
+        """The coefficients with a 0 in front of each factor's, for rows that have no indicator."""
+        remaining = map(float, coefficients)
+        slots = list(islice(remaining, 1 + len(self.numbers)))
+        for factor in self.factors:
+            slots += [0.0, *islice(remaining, len(factor.levels))]
+        return slots
+
+    def _weighted_sum(self, slots: Column) -> Column:
+        terms = [slots[0], *(x * slots[at] for at, x in enumerate(self.numbers.values(), start=1))]
+        start = len(terms)
         for factor in self.factors:
-            effects = constant_array([0.0, *islice(weights, len(factor.levels))], "double")
-            terms.append(effects[factor.index])
+            terms.append(slots[start + factor.index])
+            start += 1 + len(factor.levels)
         return total(terms)
 
+    def predict(self, coefficients: Sequence[float]) -> Column:
+        """The sum of the terms weighted by the coefficients."""
+        return self._weighted_sum(constant_array(self._slots(coefficients), "double"))
+
+    def predict_by(self, part: Column, coefficients: Mapping[int, Sequence[float]]) -> Column:
+        """The same with the coefficients of each row's ``part``; null for a part that has none."""
+        slots = {number: self._slots(weights) for number, weights in coefficients.items()}
+        table = map(slots.get, range(max(slots, default=0) + 1))
+        return self._weighted_sum(F.get(constant_array(table, "array<double>"), part))
+
 
 def fit_design(frame: DataFrame, numbers: Mapping[str, Column], factors: Sequence[str]) -> Design:
     """A design in which each factor's first level is its base; null counts as a level."""

@@ -48,10 +48,14 @@ def centre_and_spread(value: ColumnOrName) -> Column:
     return F.struct(exact_mean(value), standard_deviation(value, ddof=0))
 
 
-def standardised(frame: DataFrame, values: Mapping[str, Column]) -> dict[str, Column]:
-    """The values rescaled to mean 0 and population variance 1 on these rows; a constant gives 0."""
-    learned = frame.select(*map(centre_and_spread, values.values())).first()
-    return {name: Scaler(*fields).apply(values[name]) for name, fields in zip(values, learned)}
+def standardised(frame: DataFrame, values: Mapping[str, Column]) -> tuple[dict[str, Column], int]:
+    """The values rescaled to mean 0 and population variance 1, and the number of rows.
+
+    A constant becomes 0.
+    """
+    n_rows, *learned = frame.select(F.count("*"), *map(centre_and_spread, values.values())).first()
+    scalers = {name: Scaler(*fields) for name, fields in zip(values, learned)}
+    return {name: scaler.apply(values[name]) for name, scaler in scalers.items()}, n_rows
 
 
 def quantile_classes(frame: DataFrame, value: ColumnOrName, labels: Sequence[str]) -> Column:

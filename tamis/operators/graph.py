@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from tamis.functions.draws import random_bits
 from tamis.operators.lookup import attach, summarise, with_group_statistics
-from tamis.sources.checkpoints import is_small, stage
+from tamis.sources.checkpoints import is_small, materialise
 
 
 def merge_components(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Inside one task: join the nodes ``a`` to the nodes ``b``, given each node's smallest relative."""
+    """Inside one task: update each node's smallest relative for links from ``a`` to ``b``."""
     while (apart := roots[a] != roots[b]).any():
         a, b = roots[a[apart]], roots[b[apart]]
         np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
@@ -37,12 +37,12 @@ def _solve_in_one_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 def _renamed(frame: DataFrame, column: str, names: DataFrame) -> DataFrame:
     """Replace the column's values by their ``component`` where ``names`` lists them as ``node``."""
-    joined = attach(frame, names.select(F.col("node").alias(column), F.col("component").alias("_new")), [column])
+    joined = attach(frame, names.select("node", "component").toDF(column, "_new"), [column])
     return joined.withColumn(column, F.coalesce("_new", column)).drop("_new")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For two columns of linked nodes: each ``node`` and its ``component``, the smallest node in it.
+    """From two columns of linked nodes: each ``node`` and the smallest of its ``component``.
 
     Every step merges each node into the first of itself and its neighbours in a fresh random
     order, which shrinks any graph geometrically. What is left once it is small goes to one task.
@@ -50,12 +50,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges, steps = edges.toDF("a", "b"), []
     for step in count():
-        edges = stage(edges.where("a != b").distinct())
+        edges = materialise(edges.where("a != b").distinct())
         if is_small(edges.count()):
             break
         first = F.least(*(F.struct(random_bits(end, step), F.col(end).alias("id")) for end in "ab"))
         ends = edges.select(F.explode(F.array("a", "b")).alias("node"), first.alias("first"))
-        steps.append(stage(summarise(ends, ["node"], component=F.min("first")["id"])))
+        steps.append(materialise(summarise(ends, ["node"], component=F.min("first")["id"])))
         edges = _renamed(_renamed(edges, "a", steps[-1]), "b", steps[-1])
 
     schema = edges.toDF("node", "component").schema
@@ -63,6 +63,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     if not steps:
         return components
     for merged in reversed(steps):
-        components = stage(_renamed(merged, "component", components))
+        components = materialise(_renamed(merged, "component", components))
     smallest = with_group_statistics(components, ["component"], smallest=F.min("node"))
     return smallest.selectExpr("node", "smallest AS component")

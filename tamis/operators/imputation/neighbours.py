@@ -13,8 +13,9 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from tamis.functions.columns import all_known, constant_array, named, total
 from tamis.operators.batches import as_matrix, with_computed
 from tamis.operators.duplicates import keep_first
+from tamis.operators.geometry import distances, tiles
 from tamis.operators.lookup import attach, summarise
-from tamis.operators.spatial import Cells, meet, tiles
+from tamis.operators.spatial import Cells, meet
 from tamis.sources.checkpoints import measure
 
 NEIGHBOURS = 10
@@ -28,8 +29,9 @@ def _shortlist(
 ) -> tuple[np.ndarray, ...]:
     """Visitor rows, resident rows and distances of each visitor's ``k`` nearest; ties go first."""
     found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-    for asking, near, gaps in tiles(visitors, residents, reach):
-        gaps, last = gaps.round(_DECIMALS), min(k, len(near)) - 1
+    for asking, near in tiles(visitors, residents, reach, pairs=2**16):
+        gaps = distances(visitors[asking], residents[near]).round(_DECIMALS)
+        last = min(k, len(near)) - 1
         limit = np.minimum(np.partition(gaps, last, axis=1)[:, last], reach[asking])
         rows, columns = np.nonzero(gaps <= limit[:, None])
         order = np.lexsort((near[columns], gaps[rows, columns], rows))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tamis.functions.aggregates import variance
-from tamis.functions.columns import first_match, stack, total
+from tamis.functions.columns import stack, total
 from tamis.functions.draws import DEFAULT_SEED, standard_normal
 from tamis.operators.features.design import Design, fit_design
 from tamis.operators.lookup import summarise, with_group_statistics
@@ -64,12 +64,7 @@ def chained_predictions(
     pattern = total([x.isNull().cast("int") * 2**bit for bit, x in enumerate(variables.values())])
     design = fit_design(frame, {name: F.zeroifnull(x) for name, x in variables.items()}, factors)
     fills = _chain(condense(frame, design, part=pattern), len(variables), sweeps)
-    return {
-        name: first_match(
-            (pattern == gaps, design.predict(coefficients)) for gaps, coefficients in cases.items()
-        ).cast("double")
-        for name, cases in zip(variables, fills)
-    }
+    return {name: design.predict_by(pattern, cases) for name, cases in zip(variables, fills)}
 
 
 def multiple_imputations(

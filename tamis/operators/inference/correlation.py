@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from tamis.functions.aggregates import pearson, varies
 from tamis.functions.columns import stack
 from tamis.functions.distributions import normal_two_sided, t_two_sided
-from tamis.functions.numeric import is_finite
+from tamis.functions.numeric import finite, is_finite
 from tamis.operators.lookup import attach, summarise
 from tamis.operators.ordering import number_rows, running_totals
-from tamis.operators.quantiles import count_values, frequency_table
+from tamis.operators.quantiles import count_values
 from tamis.sources.checkpoints import settle
 from tamis.sources.tables import small_table
 
@@ -25,15 +25,9 @@ COLUMN_PAIR = ("x_column", "y_column")
 def paired_values(
     frame: DataFrame, pairs: Iterable[tuple[str, str]], by: Sequence[str] = ()
 ) -> DataFrame:
-    """``x`` and ``y`` for each named pair of columns, wherever both are finite.
-
-    A pair is identified by ``COLUMN_PAIR`` and, more cheaply, by ``pair_no``.
-    """
-    rows = [
-        (number, x, y, F.col(x).cast("double"), F.col(y).cast("double"))
-        for number, (x, y) in enumerate(pairs)
-    ]
-    values = frame.select(*by, stack(rows, "pair_no", *COLUMN_PAIR, "x", "y"))
+    """``x`` and ``y`` for each ``COLUMN_PAIR``, wherever both are finite."""
+    rows = [(x, y, F.col(x).cast("double"), F.col(y).cast("double")) for x, y in pairs]
+    values = frame.select(*by, stack(rows, *COLUMN_PAIR, "x", "y"))
     return values.where(is_finite("x") & is_finite("y"))
 
 
@@ -53,35 +47,43 @@ def trend_lines(points: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> Da
     )
 
 
-def correlations(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``n``, ``pearson`` and ``spearman`` of ``x`` and ``y`` per group, ranked within the group."""
-    axes = points.unpivot(list(by), ["x", "y"], "_axis", "value")
-    table = frequency_table(axes, "value", [*by, "_axis"])
-    average_rank = F.expr("n_below + (n + 1) / 2")
-    for axis in "xy":
-        ranks = table.where(F.col("_axis") == axis).select(
-            *by, F.col("value").alias(axis), average_rank.alias(f"_rank_{axis}")
-        )
-        points = attach(points, ranks, [*by, axis])
-    return summarise(
-        points,
-        by,
-        n=F.count("*"),
-        pearson=pearson("x", "y"),
-        spearman=pearson("_rank_x", "_rank_y"),
-    )
+def _with_pairwise_ranks(values: DataFrame) -> DataFrame:
+    """For all columns ``a`` and ``b``, add ``a_by_b``: the average rank of a where b is known."""
+    names = values.columns
+    cells = values.select("*", F.posexplode(F.array(*names)).alias("_column", "_value"))
+    partners = {f"n_{name}": F.count(name) for name in names}
+    counts = summarise(cells.dropna(subset="_value"), ["_column", "_value"], **partners)
+    table = running_totals(counts, ["_value"], {n: n for n in partners}, ["_column"])
+    ranks = [F.col(f"{n}_running") - (F.col(n) - 1) / 2 for n in partners]
+    for number, a in enumerate(names):
+        own = table.where(F.col("_column") == number).select("_value", *ranks)
+        values = attach(values, own.toDF(a, *(f"{a}_by_{b}" for b in names)), [a])
+    return values
 
 
 def correlation_matrix(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Both matrices in long form; each entry uses all rows where its two columns are known."""
-    pairs = list(combinations_with_replacement(columns, 2))
+    """``n``, ``pearson`` and ``spearman`` for every ``column_a`` and ``column_b``.
+
+    Each entry uses, and ranks anew, all rows where its two columns are finite.
+    """
+    names = {f"v{number}": name for number, name in enumerate(columns)}
+    values = frame.select(*(finite(name).cast("double") for name in columns)).toDF(*names)
+    pairs = list(enumerate(combinations_with_replacement(names, 2)))
+    rows = [(no, *map(F.col, (a, b, f"{a}_by_{b}", f"{b}_by_{a}"))) for no, (a, b) in pairs]
+    points = _with_pairwise_ranks(values).select(stack(rows, "pair", "x", "y", "rank_x", "rank_y"))
+    upper = summarise(
+        points.dropna(),
+        ["pair"],
+        n=F.count("*"),
+        pearson=pearson("x", "y"),
+        spearman=pearson("rank_x", "rank_y"),
+    )
     entries = small_table(
         frame.sparkSession,
-        sorted({(no, *entry) for no, (x, y) in enumerate(pairs) for entry in ((x, y), (y, x))}),
-        "pair_no int, column_a string, column_b string",
+        sorted({(no, names[x], names[y]) for no, (a, b) in pairs for x, y in ((a, b), (b, a))}),
+        "pair int, column_a string, column_b string",
     )
-    upper = correlations(paired_values(frame, pairs), ["pair_no"])
-    return entries.join(upper, "pair_no", "left").drop("pair_no").fillna(0, ["n"])
+    return entries.join(upper, "pair", "left").drop("pair").fillna(0, ["n"])
 
 
 def _concordance(cells: DataFrame, levels: DataFrame, n_levels: int, axis: str) -> DataFrame:
@@ -150,7 +152,8 @@ def correlation_tests(frame: DataFrame, x: str, y: str) -> DataFrame:
     points = paired_values(frame, [(x, y)]).select("x", "y")
     n, r = F.col("n"), F.col("coefficient")
     methods = [(method, n, F.when(n > 2, F.col(method))) for method in ("pearson", "spearman")]
-    linear = correlations(points).select(stack(methods, "method", "n", "coefficient"))
+    entry = correlation_matrix(points, ["x", "y"]).where("column_a < column_b")
+    linear = entry.select(stack(methods, "method", "n", "coefficient"))
     t = r * F.sqrt(F.try_divide(n - 2, (1 - r) * (1 + r)))
     p_value = F.when(F.abs(r) == 1, 0.0).otherwise(t_two_sided(t, n - 2))
     kendall = kendall_test(points).select(F.lit("kendall"), "*")

@@ -133,10 +133,13 @@ def closest_names(
     lengths = F.sequence(F.floor(listed_length * ratio), F.ceil(listed_length / ratio))
     names, _ = sized_for_join(listing.toDF("_listed").withColumn("_length", F.explode(lengths)))
     unshared = F.call_function("translate", F.col(column), F.col("_listed"), F.lit(""))
-    at_best = 2 * (own_length - F.length(unshared)) / F.greatest(own_length + listed_length, F.lit(1))
+    both_lengths = F.greatest(own_length + listed_length, F.lit(1))
+    at_best = 2 * (own_length - F.length(unshared)) / both_lengths
     candidates = typed.join(names, (own_length == F.col("_length")) & (at_best >= cutoff))
     scored = candidates.select(
-        column, F.col("_listed").alias("suggestion"), match_ratio("_listed", column).alias("similarity")
+        column,
+        F.col("_listed").alias("suggestion"),
+        match_ratio("_listed", column).alias("similarity"),
     )
     best = summarise(scored, [column], best=F.max(F.struct("similarity", "suggestion")))
     suggestions = best.select(column, "best.suggestion", "best.similarity")

@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +16,7 @@ from tamis.operators.features.preparation import Recipe, fit_preparations
 from tamis.operators.models.forest import ForestSettings, fit_forest
 from tamis.operators.models.logistic import LogisticModel, fit_coefficients, pack_folds
 from tamis.operators.sampling import FOLDS, stratified_split
+from tamis.session import run_concurrently
 from tamis.sources.checkpoints import materialise
 
 
@@ -76,7 +75,7 @@ class CrossValidation:
         margins = packed.mapInArrow(score, "fold int, label int, c double, margin double")
         scores = margins.withColumn("probability", 1 / (1 + F.exp(-F.col("margin")))).drop("margin")
         final = self.preparations[self.test_fold]
-        refitted = {c: LogisticModel.of(final, coefficients[self.test_fold, c]) for c in strengths}
+        refitted = {c: LogisticModel(final, coefficients[self.test_fold, c]) for c in strengths}
         return LogisticTrial(scores, refitted)
 
     def forest(self, settings: ForestSettings) -> DataFrame:
@@ -85,13 +84,13 @@ class CrossValidation:
 
         def score_fold(number: int) -> DataFrame:
             features, unseen = self.preparations[number].design.vector, fold == number
-            forest = fit_forest(self.training.where(~unseen), self.key, label, 2, features, settings)
-            rows = self.training.where(unseen)
+            rows, others = self.training.where(unseen), self.training.where(~unseen)
+            forest = fit_forest(others, self.key, label, 2, features, settings)
             if forest is None:
                 return rows.select(fold, label, F.lit(0.5).alias("probability"))
-            return forest.score(rows).selectExpr("fold", "label", "probabilities[1] AS probability")
+            # Stored scores spare later tasks from each receiving all the forests.
+            probability = F.expr("probabilities[1] AS probability")
+            return materialise(forest.score(rows).select(fold, label, probability))
 
-        inherit = inheritable_thread_target(self.rows.sparkSession)
-        with ThreadPoolExecutor(len(self.folds)) as pool:
-            running = [pool.submit(inherit(score_fold), number) for number in self.folds]
-        return reduce(DataFrame.union, (task.result() for task in running))
+        scores = run_concurrently(self.rows.sparkSession, score_fold, self.folds)
+        return reduce(DataFrame.union, scores)

@@ -1,7 +1,14 @@
-"""Random forests from Spark ML, trained repeatably on an array of features."""
+"""Random forests from Spark ML, trained repeatably on an array of features.
+
+Spark ML walks every row through every tree at every level. On a large table the rows are
+therefore dealt at random into shards, and each shard grows an equal share of the trees. Every row
+is still learned from, and trees of bounded depth gain nothing from seeing more.
+"""
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -9,12 +16,18 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tamis.functions.draws import DEFAULT_SEED
-from tamis.sources.checkpoints import materialise
+from tamis.functions.columns import total
+from tamis.functions.draws import DEFAULT_SEED, random_index
+from tamis.session import run_concurrently
+from tamis.sources.checkpoints import checkpoint
+
+# Starting a fit costs about as much as learning from this many rows, so the cheapest number of
+# shards grows with the square root of the rows.
+FIT_OVERHEAD_ROWS = 1500
+MAX_SHARDS = 30
 
-# Every partition sends its own split statistics for every node, so there should be few of them.
-_MIN_ROWS_PER_PARTITION = 10_000
-_MAX_ROWS_PER_PARTITION = 200_000
+# Every partition sends its own split statistics for every node, so it should hold many rows.
+_ROWS_PER_PARTITION = 100_000
 
 
 @dataclass(frozen=True)
@@ -29,15 +42,24 @@ class ForestSettings:
 
 @dataclass(frozen=True)
 class Forest:
-    """A trained forest with the array of its features."""
+    """The equally large ``groves`` of a trained forest, with the array of its features."""
 
     features: Column
-    model: RandomForestClassificationModel
+    n_classes: int
+    groves: Sequence[RandomForestClassificationModel]
 
     def score(self, frame: DataFrame) -> DataFrame:
         """Add ``probabilities``, an array indexed by class number."""
-        scored = self.model.transform(frame.withColumn("_features", array_to_vector(self.features)))
-        return scored.select(*frame.columns, vector_to_array("_votes").alias("probabilities"))
+        scored, votes = frame.withColumn("_features", array_to_vector(self.features)), {}
+        for grove in self.groves:
+            scored, name = grove.transform(scored), grove.getProbabilityCol()
+            votes[name] = vector_to_array(name)
+        shares = (
+            total([F.col(name)[number] for name in votes]) / len(votes)
+            for number in range(self.n_classes)
+        )
+        probabilities = F.array(*shares).alias("probabilities")
+        return scored.withColumns(votes).select(*frame.columns, probabilities)
 
 
 def fit_forest(
@@ -48,34 +70,37 @@ def fit_forest(
     features: Column,
     settings: ForestSettings,
 ) -> Forest | None:
-    """Train on rows whose ``label`` is a class number from 0; None if there are no rows.
-
-    Bootstrap draws follow the layout of the rows, so that is first made a function of the keys.
-    """
+    """Train on rows whose ``label`` is a class number from 0; None if there are no rows."""
     n_rows = training.count()
     if not n_rows:
         return None
-    cores = training.sparkSession.sparkContext.defaultParallelism
-    partitions = max(
-        min(cores, n_rows // _MIN_ROWS_PER_PARTITION), 1 + n_rows // _MAX_ROWS_PER_PARTITION
-    )
+    most = min(MAX_SHARDS, max(1, math.isqrt(n_rows // FIT_OVERHEAD_ROWS)))
+    shards = max(count for count in range(1, most + 1) if settings.trees % count == 0)
+    partitions = 1 + n_rows // shards // _ROWS_PER_PARTITION
+    shard = random_index(key, (settings.seed, "shard"), shards)
     classes = {"ml_attr": {"type": "nominal", "num_vals": max(n_classes, 2)}}
     rows = training.select(
         key,
         label.cast("double").alias("_label", metadata=classes),
         array_to_vector(features).alias("_features"),
     )
-    classifier = RandomForestClassifier(
-        featuresCol="_features",
-        labelCol="_label",
-        probabilityCol="_votes",
-        predictionCol="",
-        rawPredictionCol="",
-        numTrees=settings.trees,
-        minInstancesPerNode=settings.min_leaf_rows,
-        maxDepth=settings.depth,
-        seed=settings.seed,
-    )
-    laid_out = materialise(rows.repartition(partitions, key).sortWithinPartitions(key).drop(key))
-    # The copy sheds the training summary, which holds the session and cannot be sent to tasks.
-    return Forest(features, classifier.fit(laid_out).copy())
+
+    def grow(number: int) -> RandomForestClassificationModel:
+        classifier = RandomForestClassifier(
+            featuresCol="_features",
+            labelCol="_label",
+            probabilityCol=f"_votes_{number}",
+            predictionCol="",
+            rawPredictionCol="",
+            numTrees=settings.trees // shards,
+            minInstancesPerNode=settings.min_leaf_rows,
+            maxDepth=settings.depth,
+            featureSubsetStrategy="sqrt",
+            seed=settings.seed + number,
+        )
+        # Bootstrap draws follow the layout of the rows, so that is made a function of the keys.
+        dealt = rows.where(shard == number).repartition(partitions, key)
+        # The copy sheds the training summary, which holds the session and cannot be sent to tasks.
+        return classifier.fit(checkpoint(dealt.sortWithinPartitions(key).drop(key))).copy()
+
+    return Forest(features, n_classes, run_concurrently(training.sparkSession, grow, range(shards)))

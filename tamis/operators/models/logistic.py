@@ -13,21 +13,21 @@ from collections.abc import Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import Estimator, Model
-from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tamis.operators.batches import fold_batches, spread
 from tamis.operators.features.design import Layout
 from tamis.operators.features.preparation import Preparation, Recipe, fit_preparation
-from tamis.sources.tables import small_table
+from tamis.sources.tables import Output, small_table
 
 DECISION_THRESHOLD = 0.5
 
 _MAX_PASSES = 50
 _STEP_TOLERANCE = 1e-4
 
+_STORED_SCHEMA = "preparation string, coefficients array<double>"
+
 _log = logging.getLogger(__name__)
 
 
@@ -55,7 +55,9 @@ class _NewtonSearch:
 
 
 def _derivatives(
-    packed: DataFrame, layouts: Mapping[int, Layout], weights: Mapping[tuple[int, float], np.ndarray]
+    packed: DataFrame,
+    layouts: Mapping[int, Layout],
+    weights: Mapping[tuple[int, float], np.ndarray],
 ) -> dict:
     """One scan: the loss, gradient and curvature at the weights of every (held-out fold, c)."""
 
@@ -83,8 +85,7 @@ def pack_folds(
     for fold, preparation in preparations.items():
         features, layouts[fold] = preparation.design.pack(f"_x{fold}")
         columns += features
-    packed, _ = spread(rows.select("fold", "label", *columns))
-    return packed, layouts
+    return spread(rows.select("fold", "label", *columns), rows.count()), layouts
 
 
 def fit_coefficients(
@@ -108,38 +109,35 @@ def fit_coefficients(
     return {key: search.weights for key, search in searches.items()}
 
 
-class LogisticModel(Model, DefaultParamsReadable, DefaultParamsWritable):
-    """Adds ``probability`` of label 1 and ``predicted`` to a batch or a stream of unprepared rows."""
-
-    preparation = Param(
-        Params._dummy(), "preparation", "the learned steps, as JSON", TypeConverters.toString
-    )
-    coefficients = Param(
-        Params._dummy(), "coefficients", "one per term, intercept first", TypeConverters.toListFloat
-    )
-
-    @classmethod
-    def of(cls, preparation: Preparation, coefficients: np.ndarray) -> LogisticModel:
-        """The model with this preparation and these coefficients."""
-        return cls()._set(preparation=preparation.to_json(), coefficients=coefficients.tolist())
+class LogisticModel(Model):
+    """Adds ``probability`` of label 1 and ``predicted`` to unprepared rows, also in a stream."""
 
-    def _parts(self) -> tuple[Preparation, list[float]]:
-        stored = self.getOrDefault(self.preparation)
-        return Preparation.from_json(stored), self.getOrDefault(self.coefficients)
+    def __init__(self, preparation: Preparation, coefficients: Sequence[float]):
+        super().__init__()
+        self.preparation, self.coefficients = preparation, list(map(float, coefficients))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        preparation, coefficients = self._parts()
-        probability = 1 / (1 + F.exp(-preparation.design.predict(coefficients)))
+        probability = 1 / (1 + F.exp(-self.preparation.design.predict(self.coefficients)))
         predicted = (F.col("probability") > DECISION_THRESHOLD).cast("int")
         return dataset.withColumn("probability", probability).withColumn("predicted", predicted)
 
     def coefficient_table(self, spark: SparkSession) -> DataFrame:
         """The feature names with their coefficients, from most negative to most positive."""
-        preparation, coefficients = self._parts()
-        _, *features = zip(preparation.design.names, coefficients)
+        _, *features = zip(self.preparation.design.names, self.coefficients)
         features.sort(key=lambda feature: feature[1])
         return small_table(spark, features, "feature string, coefficient double")
 
+    def save(self, output: Output, name: str) -> None:
+        """Store preparation and coefficients together, as a table of one row."""
+        row = self.preparation.to_json(), self.coefficients
+        output.publish(name, small_table(output.spark, [row], _STORED_SCHEMA))
+
+    @classmethod
+    def load(cls, output: Output, name: str) -> LogisticModel:
+        """The model that was saved under this name."""
+        row = output.spark.read.schema(_STORED_SCHEMA).parquet(output.path(name)).first()
+        return cls(Preparation.from_json(row.preparation), row.coefficients)
+
 
 class PreparedLogistic(Estimator):
     """Learns a recipe and a logistic regression of the 0/1 column ``label`` from the same rows.
@@ -154,4 +152,4 @@ class PreparedLogistic(Estimator):
     def _fit(self, dataset: DataFrame) -> LogisticModel:
         preparation = fit_preparation(dataset, self.recipe)
         packed, layouts = pack_folds(dataset.withColumn("fold", F.lit(0)), {1: preparation})
-        return LogisticModel.of(preparation, fit_coefficients(packed, layouts, [self.c])[1, self.c])
+        return LogisticModel(preparation, fit_coefficients(packed, layouts, [self.c])[1, self.c])

@@ -62,12 +62,11 @@ class PrincipalAxes:
 
 def fit_principal_axes(frame: DataFrame, values: Mapping[str, Column]) -> PrincipalAxes:
     """Standardise the named non-null values and find their axes, in two scans."""
-    variables = standardised(frame, values)
-    found = condense(frame, Design(variables)).get(0)
-    if found is None or found.n < 2:
+    variables, n_rows = standardised(frame, values)
+    if n_rows < 2:
         return PrincipalAxes(variables, np.empty(0), np.empty((0, len(values))))
     # Below its first row the triangular factor is centred, as the first column is constant.
-    _, strengths, vectors = np.linalg.svd(found.rows[1:, 1:])
-    variances = np.pad(strengths**2 / (found.n - 1), (0, len(values) - len(strengths)))
+    _, strengths, vectors = np.linalg.svd(condense(frame, Design(variables))[0].rows[1:, 1:])
+    variances = np.pad(strengths**2 / (n_rows - 1), (0, len(values) - len(strengths)))
     leading = np.take_along_axis(vectors, np.abs(vectors).argmax(axis=1)[:, None], axis=1)
     return PrincipalAxes(variables, variances, vectors * np.sign(leading))

@@ -24,8 +24,8 @@ SLICE_ROWS = 4_000_000
 def _cut(frame: DataFrame, order: Sequence[ColumnOrName]) -> tuple[DataFrame, int]:
     """The rows with their ``_slice`` of the order and a tie-breaker ``_row``; the slice count.
 
-    Both columns depend on how rows happened to be partitioned, so each is fixed by a checkpoint
-    before anything relies on it.
+    Both columns depend on how rows happened to be partitioned, so each is stored before
+    anything relies on it.
     """
     marks = {"_row": F.monotonically_increasing_id(), "_slice": F.lit(0)}
     stored, n_rows = measure(frame.withColumns(marks), F.count("*"))
@@ -81,11 +81,12 @@ def running_totals(
     else:
         rows, split = _with_offsets(frame.withColumn("_slice", slice_key), weights, by), True
 
-    own_slice = Window.partitionBy(*by, "_slice")
+    so_far = _so_far(Window.partitionBy(*by, "_slice"), *order)
+    own_slice = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     sums = {}
     for name, weight in weights.items():
         add_up = F.sum(F.zeroifnull(weight))
-        running, whole = add_up.over(_so_far(own_slice, *order)), add_up.over(own_slice)
+        running, whole = add_up.over(so_far), add_up.over(own_slice)
         if split:
             running = F.zeroifnull(f"_before_{name}") + running
             whole = F.coalesce(f"_whole_{name}", whole)

@@ -70,7 +70,9 @@ def _cells(
     return small_table(parts[0].sparkSession, listed, schema), reduce(DataFrame.union, parts)
 
 
-def profile_columns(tables: Mapping[str, DataFrame], sparse_above: float = SPARSE_ABOVE) -> DataFrame:
+def profile_columns(
+    tables: Mapping[str, DataFrame], sparse_above: float = SPARSE_ABOVE
+) -> DataFrame:
     """Type, missing values, exact distinct count and an example for each column of flat tables.
 
     Columns come by falling missing share; ``sparse`` marks those too empty to keep.
@@ -137,7 +139,7 @@ def summarise_numbers(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def summarise_texts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Count, distinct count and most frequent value (the smallest of equals) of every text column."""
+    """Count, distinct count and mode (the smallest of equals) of every text column."""
     columns, cells = _cells(tables, StringType, _as_text)
     figures = summarise(
         count_values(cells, "value", ["column_no"]),

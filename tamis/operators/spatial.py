@@ -14,58 +14,20 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tamis.operators.batches import as_matrix, fold_batches
+from tamis.operators.geometry import SLACK, box_distance, distances
 
 CELL_ROWS = 4096
-MAX_CELLS = 16_384
+MAX_CELLS = 65_536
 PROBES_PER_TASK = 200_000
 
 _SAMPLES_PER_CELL = 64
-_TILE_PAIRS = 2**17
-
-# Guards "within reach" against rounding; it can only add candidates.
-_SLACK = 1 + 1e-12
 
 Route = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 
 
-def distances(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Euclidean distances between the rows of two matrices, from exact differences."""
-    squares = np.zeros((len(first), len(second)))
-    for a, b in zip(first.T, np.ascontiguousarray(second.T)):
-        gap = a[:, None] - b
-        squares += np.multiply(gap, gap, out=gap)
-    return np.sqrt(squares, out=squares)
-
-
-def _box_distance(points: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    gap = points - np.clip(points, low, high)
-    return np.sqrt(np.einsum("ij,ij->i", gap, gap))
-
-
-def tiles(
-    probes: np.ndarray, residents: np.ndarray, reach: np.ndarray | float
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Yield (probe rows, resident rows, distances) in small blocks.
-
-    A probe is in at most one block, which holds every resident within its reach.
-    """
-    reach = np.broadcast_to(reach, len(probes))
-    pending = [(np.arange(len(probes)), np.arange(len(residents)))] if len(probes) else []
-    while pending:
-        asking, near = pending.pop()
-        points = probes[asking]
-        low, high = points.min(axis=0), points.max(axis=0)
-        near = near[_box_distance(residents[near], low, high) <= reach[asking].max() * _SLACK]
-        if len(asking) > 1 and len(asking) * len(near) > _TILE_PAIRS:
-            order = np.argsort(points[:, np.argmax(high - low)])
-            pending += [(asking[half], near) for half in np.array_split(order, 2)]
-        elif len(near):
-            yield asking, near, distances(points, residents[near])
-
-
 def _even_cut(sample: np.ndarray) -> tuple[int, float] | None:
     """A cut near the median of the widest axis that can be cut evenly, else the most even one."""
     cuts = []
@@ -137,8 +99,8 @@ class Cells:
         reach, rows = np.broadcast_to(reach, len(points)), np.arange(len(points))
         visits = []
         while len(rows):
-            gaps = _box_distance(points[rows], self.low[nodes], self.high[nodes])
-            keep = gaps <= reach[rows] * _SLACK
+            gaps = box_distance(points[rows], self.low[nodes], self.high[nodes])
+            keep = gaps <= reach[rows] * SLACK
             if wanted:
                 keep &= wanted(rows, nodes)
             children = self.child[nodes]
@@ -148,28 +110,24 @@ class Cells:
             nodes = np.concatenate([children[deeper], children[deeper] + 1])
         return tuple(map(np.concatenate, zip(*visits)))
 
-    def against_sample(
-        self, batch: pa.RecordBatch
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Yield, cell by cell: the rows at home there, its sample rows, and their distances."""
+    def reach_for(self, batch: pa.RecordBatch, k: int) -> np.ndarray:
+        """For each row, a distance within which at least ``k`` residents are sure to lie.
+
+        It is the distance to the k-th nearest of the sampled residents of the row's own cell.
+        """
         points, homes = as_matrix(batch, self.coordinates), self.home(batch)
-        order = np.argsort(homes)
+        reach, order = np.full(batch.num_rows, np.inf), np.argsort(homes)
         for rows in np.split(order, np.flatnonzero(np.diff(homes[order])) + 1):
-            members = self.members[homes[rows[0]]]
-            yield rows, members, np.linalg.norm(points[rows, None] - self.sample[members], axis=2)
-
-    def reach_for(self, batch: pa.RecordBatch, k: int) -> np.ndarray:
-        """For each row, a distance within which at least ``k`` residents are sure to lie."""
-        reach = np.full(batch.num_rows, np.inf)
-        for rows, members, gaps in self.against_sample(batch):
+            members = self.sample[self.members[homes[rows[0]]]]
             if len(members) >= k:
-                reach[rows] = np.partition(gaps, k - 1, axis=1)[:, k - 1] * _SLACK
+                gaps = distances(points[rows], members)
+                reach[rows] = np.partition(gaps, k - 1, axis=1)[:, k - 1] * SLACK
         return reach
 
 
 def _lanes(cells: Cells, probes: DataFrame, n_probes: int, route: Route) -> np.ndarray:
     """The number of tasks that share each cell's visitors, estimated from a sample of them."""
-    lanes = np.ones(len(cells.child), dtype=np.int64)
+    lanes = (cells.child < 0).astype(np.int64)
     if n_probes > PROBES_PER_TASK:
         share = min(1.0, _SAMPLES_PER_CELL / PROBES_PER_TASK)
         visits = fold_batches(
@@ -186,10 +144,10 @@ def _dispatch(frame: DataFrame, route: Route, partitions: int) -> GroupedData:
         for batch in batches:
             if batch.num_rows:
                 rows, tasks = route(batch)
-                yield batch.take(rows).append_column("_task", pa.array(tasks, pa.int64()))
+                yield batch.take(rows).append_column("_task", pa.array(tasks, pa.int32()))
 
-    routed = frame.mapInArrow(send, StructType([*frame.schema, StructField("_task", LongType())]))
-    return routed.repartition(partitions, "_task").groupBy("_task")
+    schema = StructType([*frame.schema, StructField("_task", IntegerType())])
+    return frame.mapInArrow(send, schema).repartitionById(partitions, "_task").groupBy("_task")
 
 
 def meet(
@@ -223,7 +181,7 @@ def meet(
         return rows, first_task[homes[rows]] + lane
 
     cores = probes.sparkSession.sparkContext.defaultParallelism
-    n_tasks = int(lanes[cells.child < 0].sum())
+    n_tasks = int(lanes.sum())
     partitions = min(n_tasks, max(2 * cores, n_tasks // 16))
     visitors = _dispatch(probes, to_one_lane, partitions)
     hosts = _dispatch(residents, to_all_lanes, partitions)

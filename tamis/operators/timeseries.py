@@ -51,7 +51,7 @@ def fill_calendar(
 
 
 def calendar_gaps(series: DataFrame, date: str, by: Sequence[str] = ()) -> DataFrame:
-    """Every run of days absent inside a series: ``first_absent``, ``last_absent`` and ``n_days``."""
+    """Every run of days absent inside a series: ``first_absent``, ``last_absent``, ``n_days``."""
     following = F.lead(date).over(along(date, by))
     runs = series.select(
         *by,

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from tamis.functions.columns import constant_array
 from tamis.functions.draws import DEFAULT_SEED
+from tamis.operators.batches import spread
 from tamis.operators.features.encoding import fit_indicators
 from tamis.operators.models.forest import ForestSettings, fit_forest
 from tamis.operators.models.metrics import accuracy_against_baseline
 from tamis.operators.sampling import with_subset
 from tamis.plans.customers.usage import KEY, LABEL, USAGE, load_usable
-from tamis.sources.checkpoints import materialise
 from tamis.sources.tables import Output
 
 
@@ -28,11 +28,14 @@ def segment_label_forest(
 
     The test accuracy and the majority baseline are stored as ``segment_label_accuracy``.
     """
-    rows = materialise(with_subset(load_usable(spark, source), KEY, LABEL, seed=seed))
+    customers = load_usable(spark, source)
+    rows = spread(with_subset(customers, KEY, LABEL, seed=seed), customers.count())
     training = rows.where("subset = 'train'")
     (classes,) = fit_indicators(training, [LABEL], drop_first=False)
     settings = ForestSettings(trees, depth=depth, seed=seed)
-    forest = fit_forest(training, KEY, classes.index - 1, len(classes.levels), F.array(*USAGE), settings)
+    forest = fit_forest(
+        training, KEY, classes.index - 1, len(classes.levels), F.array(*USAGE), settings
+    )
     if forest:
         scored = forest.score(rows)
     else:

@@ -56,7 +56,7 @@ def segment_count_selection(
 def segment_portraits(
     spark: SparkSession, source: str, segments: int = SEGMENTS, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Portray each segment by its size and median usage, so that it can be named and made an offer."""
+    """Portray each segment by its size and median usage, so that it can be named and served."""
     points = usage_points(spark, source, keep=USAGE)
     found = find_segments(points, segments, seed)
     sizes = found.means.select("segment", "n").distinct()
@@ -67,7 +67,7 @@ def segment_portraits(
 def segment_label_agreement(
     spark: SparkSession, source: str, segments: int = SEGMENTS, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Compare the segments with the hand-given labels: a cross table and the adjusted Rand index."""
+    """Compare the segments with the hand-given labels by cross table and adjusted Rand index."""
     found = find_segments(usage_points(spark, source, keep=[LABEL]), segments, seed)
     table = settle(cross_table(found.rows, LABEL, "segment"))
     cells = table.selectExpr(LABEL, "segment", "n", "n_row AS n_label", "n_column AS n_segment")
@@ -84,7 +84,9 @@ def segment_stability(
 ) -> DataFrame:
     """Check that the segments survive other seeds and sub-samples, by their adjusted Rand index."""
     numbers = range(1, repeats + 1)
-    draws = {f"_draw_{no}": uniform(KEY, (seed, "subsample", no)) < subsample_share for no in numbers}
+    draws = {
+        f"_draw_{no}": uniform(KEY, (seed, "subsample", no)) < subsample_share for no in numbers
+    }
     runs = [("seed", no, EVERY_ROW) for no in numbers]
     runs += [("subsample", no, draw) for no, draw in zip(numbers, draws)]
     points = usage_points(spark, source, subsets=draws)
@@ -92,11 +94,12 @@ def segment_stability(
     base, *others = fit_kmeans(points, [Search(segments, seed), *searches])
 
     # With fewer distinct points than segments, centres are repeated to make up the number.
-    rows = [
-        (at, variation, no, points.n, int(found.sizes.sum()), np.resize(found.means, segments * len(USAGE)).tolist())
-        for at, ((variation, no, _), found) in enumerate(zip(runs, others))
-    ]
-    schema = "other int, variation string, run_no int, n bigint, n_fitted bigint, centres array<double>"
+    rows = []
+    for at, ((variation, run_no, _), found) in enumerate(zip(runs, others)):
+        centres = np.resize(found.means, segments * len(USAGE)).tolist()
+        rows.append((at, variation, run_no, points.n, int(found.sizes.sum()), centres))
+    schema = """other int, variation string, run_no int, n bigint, n_fitted bigint,
+                centres array<double>"""
     cells = settle(compare_clusterings(points, base, others))
     return (
         small_table(spark, rows, schema)

@@ -46,7 +46,8 @@ def customer_gaussian_mixture(
     The weights, means and covariances are stored as ``customer_mixture_components``.
     """
     points, out = usage_points(spark, source), Output(spark, output)
-    mixture = fit_mixture(points, fit_kmeans(points, [Search(components, seed)], max_passes=1)[0], components)
+    (start,) = fit_kmeans(points, [Search(components, seed)])
+    mixture = fit_mixture(points, start, components)
     out.publish("customer_mixture_components", mixture_table(points, mixture))
     return out.publish("customer_gaussian_mixture", with_memberships(points, mixture))
 
@@ -54,7 +55,7 @@ def customer_gaussian_mixture(
 def customer_density_clusters(
     spark: SparkSession, source: str, radius: float | None = None, min_points: int | None = None
 ) -> DataFrame:
-    """Find customer groups of any shape, and the isolated customers, by density-based clustering."""
+    """Find customer groups of any shape, and the isolated customers, by their density."""
     return density_clusters(usage_points(spark, source), radius, min_points)
 
 
@@ -67,7 +68,7 @@ def customer_neighbour_map(
     are listed without a segment or a position.
     """
     points = usage_points(spark, source)
-    clustering = fit_kmeans(points, [Search(segments, seed)])[0]
+    (clustering,) = fit_kmeans(points, [Search(segments, seed)])
     mapped = Segments(replace(points, rows=with_map_position(points, seed=seed)), clustering)
     others = read_table(spark, source, "clients_mobile").where(~is_usable()).select(KEY)
     placed = mapped.rows.select(KEY, "segment", "map_x", "map_y")

@@ -47,7 +47,10 @@ def load_households(spark: SparkSession, source: str) -> DataFrame:
 def household_clean(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store the clean households, with a journal of the values voided in each column."""
     raw, answers = read_table(spark, source, "menages"), _valid_answers()
-    voided = {f"{name}_voided": F.isnotnull(name) & valid.isNull() for name, valid in answers.items()}
+    voided = {
+        f"{name}_voided": F.isnotnull(name) & valid.isNull() for name, valid in answers.items()
+    }
     traced = raw.select("*", *named(voided)).withColumns(answers)
     journal = {entry: F.count_if(entry) for entry in voided}
-    return Output(spark, output).publish_with_journal("household_clean", traced, journal, raw.columns)
+    out = Output(spark, output)
+    return out.publish_with_journal("household_clean", traced, journal, raw.columns)

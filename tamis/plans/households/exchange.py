@@ -55,14 +55,16 @@ def survey_csv_import(
     return imported.publish(Output(spark, output), "survey_csv_import")
 
 
-def household_format_export(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def household_format_export(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
     """Export the clean households as CSV, JSON and Parquet, and check each by reading it back."""
     out, clean = Output(spark, output), load_households(spark, source)
     paths = {name: out.path(f"households_{name}") for name in FILE_FORMATS}
     read_back = {name: export(clean, path, name) for name, path in paths.items()}
-    rows = count_copies_in({"original": clean, **read_back}).select(
-        KEY, INCOME, "original", stack([(name, F.col(name)) for name in paths], "file_format", "copies")
-    )
+    counted = count_copies_in({"original": clean, **read_back})
+    per_format = stack([(name, F.col(name)) for name in paths], "file_format", "copies")
+    rows = counted.select(KEY, INCOME, "original", per_format)
     copies = F.col("copies")
     content = summarise(
         rows,
@@ -74,7 +76,8 @@ def household_format_export(spark: SparkSession, source: str, output: str | None
     )
     sizes = [(name, data_size(spark, path)) for name, path in paths.items()]
     stored = small_table(spark, sizes, "file_format string, size_bytes bigint")
-    return out.publish("household_format_export", content.join(stored, "file_format", "right").fillna(0))
+    report = content.join(stored, "file_format", "right").fillna(0)
+    return out.publish("household_format_export", report)
 
 
 def household_text_filter(
@@ -83,7 +86,7 @@ def household_text_filter(
     condition: str = "milieu = 'Rural' AND taille_menage > 15",
     columns: Sequence[str] = (KEY, "region", SIZE, INCOME, "secondary_or_more"),
 ) -> DataFrame:
-    """Extract the clean households that meet a condition in SQL, by default the large rural ones."""
+    """Extract the households that meet a condition in SQL, by default the large rural ones."""
     schooled = ordinal(EDUCATION, EDUCATION_LEVELS) >= EDUCATION_LEVELS.index("Secondaire")
     households = load_households(spark, source)
     flagged = households.withColumn("secondary_or_more", F.coalesce(schooled, F.lit(False)))

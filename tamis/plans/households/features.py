@@ -53,7 +53,8 @@ def living_standard_terciles(spark: SparkSession, source: str) -> DataFrame:
     """Class households into three standards of living by the terciles of income per head."""
     per_head = (F.col(INCOME) / F.col(SIZE)).alias("revenu_par_tete")
     rows = load_households(spark, source).select(KEY, per_head)
-    return rows.withColumn("niveau_vie", quantile_classes(rows, "revenu_par_tete", LIVING_STANDARDS))
+    standard = quantile_classes(rows, "revenu_par_tete", LIVING_STANDARDS)
+    return rows.withColumn("niveau_vie", standard)
 
 
 def household_category_encoding(spark: SparkSession, source: str) -> DataFrame:
@@ -66,7 +67,8 @@ def household_category_encoding(spark: SparkSession, source: str) -> DataFrame:
         learned.vector.alias(f"{learned.column}_indicators", metadata={"names": learned.names})
         for learned in fit_indicators(households, ["milieu", "region"])
     )
-    return households.select(KEY, *arrays, ordinal(EDUCATION, EDUCATION_LEVELS).alias("education_ord"))
+    education = ordinal(EDUCATION, EDUCATION_LEVELS).alias("education_ord")
+    return households.select(KEY, *arrays, education)
 
 
 def income_scalers(spark: SparkSession, source: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tamis.functions.aggregates import standard_deviation
-from tamis.functions.columns import named, recode, stack
+from tamis.functions.columns import named, stack
 from tamis.functions.draws import DEFAULT_SEED, uniform
 from tamis.operators.duplicates import completeness
 from tamis.operators.features.design import fit_design
@@ -27,7 +27,7 @@ from tamis.operators.imputation.simple import (
 )
 from tamis.operators.lookup import attach, summarise
 from tamis.operators.models.least_squares import fit_least_squares_by
-from tamis.operators.models.metrics import mean_absolute_error
+from tamis.operators.models.metrics import mean_absolute_error, root_mean_squared_error
 from tamis.operators.quantiles import frequency_table, medians, quantile
 from tamis.plans.households.cleaning import (
     AGE,
@@ -124,7 +124,8 @@ def _estimate_hidden(trials: DataFrame) -> DataFrame:
     groups = medians(trials.dropna(subset=peers), "seen", "by_group_median", peers)
     design = fit_design(trials, {SPENDING: F.ln(SPENDING), SIZE: F.col(SIZE)}, INCOME_FACTORS)
     fits = fit_least_squares_by(trials, F.ln("seen"), design, F.col("scenario_no"))
-    regressed = recode("scenario_no", {no: design.predict(fit.coefficients) for no, fit in fits.items()})
+    coefficients = {number: fit.coefficients for number, fit in fits.items()}
+    regressed = design.predict_by(F.col("scenario_no"), coefficients)
     hidden = _similar_incomes(trials, "seen", pool="scenario_no").withColumns(
         {"by_knn": F.col("estimate"), "by_chained": F.exp(regressed)}
     )
@@ -132,7 +133,7 @@ def _estimate_hidden(trials: DataFrame) -> DataFrame:
 
 
 def compare_imputations(benchmark: DataFrame) -> DataFrame:
-    """Per scenario and method: the completed incomes' mean and spread, and the error where hidden."""
+    """Per scenario and method: mean and spread of the completed incomes, and the errors made."""
     truth, hidden, estimate = F.col("true_income"), F.col("hidden"), F.col("estimate")
     methods = {name: F.col(f"by_{name}") for name in _METHODS} | {"deletion": None, "truth": truth}
     completed = F.when(hidden, estimate).otherwise(truth)
@@ -143,6 +144,7 @@ def compare_imputations(benchmark: DataFrame) -> DataFrame:
         mean=F.avg(completed),
         sd=standard_deviation(completed),
         mae_hidden=mean_absolute_error(truth, F.when(hidden, estimate)),
+        rmse_hidden=root_mean_squared_error(truth, F.when(hidden, estimate)),
     )
 
 

@@ -34,7 +34,7 @@ def load_incomes(spark: SparkSession, source: str, column: str = INCOME) -> Data
 
 
 def income_distribution_by_group(spark: SparkSession, source: str) -> DataFrame:
-    """Describe the position, spread and shape of income, overall and by area, region and education."""
+    """Describe the position, spread and shape of income, overall and in groups of households."""
     groups = by_factor(load_households(spark, source), ["milieu", "region", EDUCATION], INCOME)
     return describe(groups, INCOME, FACTOR_LEVEL, mad=True).select(
         *FACTOR_LEVEL,
@@ -64,7 +64,7 @@ def income_ecdf(spark: SparkSession, source: str) -> DataFrame:
 
 
 def income_density_curves(spark: SparkSession, source: str) -> DataFrame:
-    """Estimate the density of log income per area, with quartiles, for density and violin charts."""
+    """Estimate the density of log income per area, with its quartiles, for violin charts."""
     curves = density_curves(load_households(spark, source), F.log10(INCOME), ["milieu"])
     return curves.withColumnRenamed("x", "log_income")
 
@@ -76,7 +76,7 @@ def income_box_statistics(spark: SparkSession, source: str) -> DataFrame:
 
 
 def income_spending_hexbin(spark: SparkSession, source: str) -> DataFrame:
-    """Count households in hexagons of log income against log spending, in place of a scatter plot."""
+    """Count households in hexagons of log income and log spending, instead of plotting each."""
     cells = hexagonal_bins(load_households(spark, source), F.log10(INCOME), F.log10(SPENDING))
     return cells.withColumnsRenamed({"x": "log_income", "y": "log_spending"})
 
@@ -93,5 +93,5 @@ def income_outlier_flags(
     fence_width: float = FENCE_WIDTH,
     robust_z_limit: float = ROBUST_Z_LIMIT,
 ) -> DataFrame:
-    """Flag extreme incomes by Tukey fences, raw and logged, and by robust z-score; also cap them."""
+    """Flag extreme incomes by Tukey fences, raw and logged, and by robust z-score; cap them."""
     return flag_outliers(load_incomes(spark, source, column), "income", fence_width, robust_z_limit)

@@ -51,14 +51,15 @@ def education_internet_crosstab(spark: SparkSession, source: str) -> DataFrame:
 
 
 def access_factor_tests(spark: SparkSession, source: str) -> DataFrame:
-    """Find the traits linked with internet access and mobile money, with Holm-corrected p-values."""
+    """Find the traits linked with internet access and mobile money, with Holm's correction."""
     pairs = [(number, *pair) for number, pair in enumerate(product(OUTCOMES, TRAITS))]
     answers = load_households(spark, source).select(
         stack([(no, F.col(a), F.col(b)) for no, a, b in pairs], "test_no", "answer", "level")
     )
     listed = small_table(spark, pairs, "test_no int, outcome string, factor string")
-    tests = listed.join(chi_square_tests(answers, "level", "answer", ["test_no"]), "test_no", "left")
-    return adjust_p_values(tests.fillna(0, ["n"]), "p_value").drop("test_no", "p_bonferroni", "p_bh")
+    tests = chi_square_tests(answers, "level", "answer", ["test_no"])
+    complete = listed.join(tests, "test_no", "left").fillna(0, ["n"]).drop("test_no")
+    return adjust_p_values(complete, "p_value").drop("p_bonferroni", "p_bh")
 
 
 def regional_income_dunn_pairs(spark: SparkSession, source: str) -> DataFrame:

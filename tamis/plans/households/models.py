@@ -47,14 +47,17 @@ MOBILE_MONEY_RECIPE = Recipe(
 MOBILE_MONEY_SCORER = "mobile_money_scorer"
 
 
-def income_regression_holdout(spark: SparkSession, source: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def income_regression_holdout(
+    spark: SparkSession, source: str, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Predict log income from household traits, and measure the error on a held-out quarter.
 
     Spending is left out: it is nearly the target itself.
     """
     factors = ["milieu", "region", EDUCATION, "acces_internet"]
     known = load_households(spark, source).dropna(subset=INCOME)
-    rows = materialise(stratified_split(known.select(KEY, INCOME, SIZE, AGE, *factors), KEY, seed=seed))
+    traits = known.select(KEY, INCOME, SIZE, AGE, *factors)
+    rows = materialise(stratified_split(traits, KEY, seed=seed))
     training = rows.where("NOT is_test")
     typical = learn_medians(training, [SIZE, AGE])
     design = fit_design(training, {x: filled(x, typical[x] or 0.0) for x in typical}, factors)
@@ -83,22 +86,22 @@ def _labelled(spark: SparkSession, source: str) -> DataFrame:
 
 
 def store_mobile_money_scorer(
-    spark: SparkSession, source: str, path: str, seed: int = DEFAULT_SEED
+    spark: SparkSession, source: str, output: Output, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Train and save preparation and model as one object; return the households with their subset."""
+    """Train and save the model with its preparation; return the households with their subset."""
     rows = materialise(with_subset(_labelled(spark, source), KEY, "label", seed=seed))
     model = PreparedLogistic(MOBILE_MONEY_RECIPE).fit(rows.where("subset = 'train'"))
-    model.write().overwrite().save(path)
+    model.save(output, MOBILE_MONEY_SCORER)
     return rows
 
 
 def mobile_money_model(
     spark: SparkSession, source: str, output: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Train, evaluate and store a leak-free model of mobile-money use, and score every household."""
+    """Train, test and store a leak-free model of mobile-money use, and score every household."""
     out = Output(spark, output)
-    rows = store_mobile_money_scorer(spark, source, out.path(MOBILE_MONEY_SCORER), seed)
-    model = LogisticModel.load(out.path(MOBILE_MONEY_SCORER))
+    rows = store_mobile_money_scorer(spark, source, out, seed)
+    model = LogisticModel.load(out, MOBILE_MONEY_SCORER)
     scored = model.transform(rows).select(KEY, "label", "subset", "probability", "predicted")
     scores = out.publish("mobile_money_model", scored)
     out.publish("mobile_money_accuracy", accuracy_against_baseline(scores, "label", "predicted"))
@@ -134,6 +137,6 @@ def mobile_money_grid_search(
     results = sorted(settings.collect(), key=lambda row: row.c)
     best = max(results, key=lambda row: row.auc_mean or 0).c if results else min(strengths)
     out = Output(spark, output)
-    trial.refitted[best].write().overwrite().save(out.path("mobile_money_tuned"))
+    trial.refitted[best].save(out, "mobile_money_tuned")
     table = small_table(spark, results, settings.schema.toDDL())
     return out.publish("mobile_money_grid_search", table.withColumn("chosen", F.col("c") == best))

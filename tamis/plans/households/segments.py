@@ -53,9 +53,11 @@ def household_segmentation(
     counts: Sequence[int] = (2, 3, 4, 5, 6),
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Segment households by means, size and services, choosing the number of segments by silhouette."""
+    """Segment households by means, size and services, choosing how many by silhouette."""
     households = load_households(spark, source)
-    amounts = {"income": F.ln(INCOME), "spending": F.ln(SPENDING), "size": F.col(SIZE), "age": F.col(AGE)}
+    amounts = {
+        "income": F.ln(INCOME), "spending": F.ln(SPENDING), "size": F.col(SIZE), "age": F.col(AGE)
+    }
     typical = learn_medians(households.select(*named(amounts)), list(amounts))
     features = {name: filled(value, typical[name] or 0.0) for name, value in amounts.items()}
     features |= {name: F.col(name).eqNullSafe(YES).cast("double") for name in SERVICES}

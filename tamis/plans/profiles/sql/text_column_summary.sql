@@ -1,4 +1,6 @@
-WITH counted AS (SELECT table_name, column_name, value, count(*) AS copies FROM raw_cells GROUP BY ALL)
+WITH counted AS (
+    SELECT table_name, column_name, value, count(*) AS copies FROM raw_cells GROUP BY ALL
+)
 SELECT
     table_name,
     column_name,

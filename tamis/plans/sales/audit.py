@@ -58,7 +58,7 @@ def value_shape_census(spark: SparkSession, source: str) -> DataFrame:
 
 
 def approx_distinct_profile(spark: SparkSession, source: str) -> DataFrame:
-    """Profile each monthly delivery and the whole export in one scan, with sketched distinct counts."""
+    """Profile each monthly delivery and the whole export cheaply, sketching distinct counts."""
     raw = read_table(spark, source, "ventes")
     return sketch_columns(raw.withColumn("delivery", delivery_month()).drop("recu_le"), "delivery")
 
@@ -112,6 +112,7 @@ def join_safety_report(spark: SparkSession, source: str, store: str | None = Non
     keys = {"regions_ref": ["region"], "stocks": ["boutique", "produit"]}
     sales = materialise(load_sales(spark, source, store, "region", "boutique", "produit"))
     reports = {
-        table: join_report(sales, read_table(spark, source, table), on) for table, on in keys.items()
+        table: join_report(sales, read_table(spark, source, table), on)
+        for table, on in keys.items()
     }
     return stack_tables(reports, "right_table")

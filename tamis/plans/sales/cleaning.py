@@ -48,7 +48,8 @@ def as_sent(raw: DataFrame) -> DataFrame:
 
 def with_clean_region(frame: DataFrame, column: str = "region") -> DataFrame:
     """Bring a column of region names into normal form and resolve synonyms."""
-    return frame.withColumn(column, normalise_name(column)).replace(REGION_SYNONYMS, subset=[column])
+    normalised = frame.withColumn(column, normalise_name(column))
+    return normalised.replace(REGION_SYNONYMS, subset=[column])
 
 
 def with_types(rows: DataFrame) -> DataFrame:

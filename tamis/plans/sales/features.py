@@ -23,7 +23,7 @@ MEDIUM_BASKET, LARGE_BASKET = 2_000, 20_000
 def sale_derived_features(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """Add calendar fields, a cyclic month encoding and basket size classes to every sale.
 
-    ``taille_panier`` always has a class, so an unknown amount falls to the last; ``tranche`` does not.
+    An unknown amount has no ``tranche``, but falls to the last class of ``taille_panier``.
     """
     date, amount = F.col("date_vente"), F.col("montant")
     month_sin, month_cos = cyclic(F.month(date), 12)

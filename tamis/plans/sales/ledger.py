@@ -34,8 +34,8 @@ def merge_delivery(ledger: MergedTable, name: str, delivery: DataFrame) -> None:
 def _monthly_deliveries(raw: DataFrame) -> dict[str, DataFrame]:
     """The export cut by month in one scan. A name includes the row count, so it changes with it."""
     spark, rows = raw.sparkSession, raw.withColumn("month", delivery_month())
-    folder = scratch_folder(spark, "deliveries")
-    rows.write.partitionBy("month").parquet(folder)
+    folder = scratch_folder(spark)
+    rows.write.mode("append").partitionBy("month").parquet(folder)
     landed = spark.read.schema(rows.schema).parquet(folder)
     return {
         f"{month}_{n}_rows": landed.where(F.col("month") == month).drop("month")

@@ -27,7 +27,8 @@ BASKET_RANK_ERROR = 0.0002
 
 def regional_sales_summary(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """Summarise the sales by region and reconcile the result with the official region list."""
-    sales = load_sales(spark, source, store, "region", "boutique", "montant").dropna(subset="region")
+    sales = load_sales(spark, source, store, "region", "boutique", "montant")
+    sales = sales.dropna(subset="region")
     totals = summarise(
         sales,
         ["region"],
@@ -38,7 +39,9 @@ def regional_sales_summary(spark: SparkSession, source: str, store: str | None =
     )
     summary = totals.join(medians(sales, "montant", "median_basket", ["region"]), "region", "left")
     official = read_table(spark, source, "regions_ref")
-    matched = checked_join(summary, official, ["region"], origins=("both", "sales_only", "list_only"))
+    matched = checked_join(
+        summary, official, ["region"], origins=("both", "sales_only", "list_only")
+    )
     measures = ("n_transactions", "revenue", "mean_basket", "median_basket", "n_shops")
     return matched.select("region", "origin", "zone", "superficie_km2", *measures)
 
@@ -59,7 +62,9 @@ def category_revenue_share(spark: SparkSession, source: str, store: str | None =
     )
 
 
-def approx_basket_quantiles(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
+def approx_basket_quantiles(
+    spark: SparkSession, source: str, store: str | None = None
+) -> DataFrame:
     """Estimate the quartiles and capping bounds of the basket per category from a sketch."""
     sales = load_sales(spark, source, store, "categorie", "montant")
     found = approximate_quantiles(sales, "montant", BASKET_LEVELS, ["categorie"], BASKET_RANK_ERROR)
@@ -83,7 +88,9 @@ def category_payment_pivot(spark: SparkSession, source: str, store: str | None =
     return with_margin(pivot_sums(sales, ["categorie"], "montant", cells), "categorie")
 
 
-def quarterly_revenue_table(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
+def quarterly_revenue_table(
+    spark: SparkSession, source: str, store: str | None = None
+) -> DataFrame:
     """Lay out revenue as a wide table of regions by calendar quarters, all years pooled."""
     sales = load_sales(spark, source, store, "region", "date_vente", "montant")
     quarter = F.quarter("date_vente")

@@ -57,7 +57,7 @@ def shop_half_year_comparison(
 
 
 def shop_product_totals(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """Build the shop-by-product revenue matrix with its totals per shop, per product and overall."""
+    """Build the shop-by-product revenue matrix with totals per shop, per product and overall."""
     sales = load_sales(spark, source, store, *_ARTICLE, "quantite", "montant")
     cells = summarise(
         sales.dropna(subset="boutique"),
@@ -88,10 +88,12 @@ def shop_price_forward_fill(
 
 
 def stock_valuation(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """Value each shop's stock at its own mean prices, showing articles without a price or a count."""
+    """Value each shop's stock at its own mean prices, keeping unpriced and uncounted articles."""
     sales = load_sales(spark, source, store, *_ARTICLE, "prix_unitaire")
     prices = summarise(sales, _ARTICLE, mean_price=F.avg("prix_unitaire")).dropna()
     stock = summarise(read_table(spark, source, "stocks"), _ARTICLE, units=F.sum("unites"))
-    matched = join_with_origin(prices, stock, _ARTICLE, origins=("both", "price_only", "stock_only"))
+    matched = join_with_origin(
+        prices, stock, _ARTICLE, origins=("both", "price_only", "stock_only")
+    )
     value = F.expr("mean_price * units AS stock_value")
     return matched.select(*_ARTICLE, "origin", "mean_price", "units", value)

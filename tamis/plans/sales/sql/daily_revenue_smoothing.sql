@@ -1,4 +1,6 @@
-WITH sold AS (SELECT date_vente AS jour, sum(montant) AS revenue FROM till_export_clean GROUP BY jour),
+WITH sold AS (
+    SELECT date_vente AS jour, sum(montant) AS revenue FROM till_export_clean GROUP BY jour
+),
 calendar AS (
     SELECT unnest(generate_series(min(jour), max(jour), INTERVAL 1 DAY))::DATE AS jour FROM sold
 ),

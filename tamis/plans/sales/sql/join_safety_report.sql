@@ -17,8 +17,8 @@ SELECT
     coalesce(sum(r), 0)::BIGINT AS right_rows,
     count(a) FILTER (l > 1) AS left_repeated_keys,
     count(a) FILTER (r > 1) AS right_repeated_keys,
-    if(left_repeated_keys > 0, 'many', 'one') || '_to_' || if(right_repeated_keys > 0, 'many', 'one')
-        AS relation,
+    if(left_repeated_keys > 0, 'many', 'one') || '_to_'
+        || if(right_repeated_keys > 0, 'many', 'one') AS relation,
     coalesce(sum(l) FILTER (r IS NULL), 0)::BIGINT AS left_orphans,
     coalesce(sum(r) FILTER (l IS NULL), 0)::BIGINT AS right_orphans,
     coalesce(sum(l * r), 0)::BIGINT AS inner_rows,

@@ -1,11 +1,15 @@
 WITH sold AS (
-    SELECT region, categorie, date_trunc('month', date_vente) AS start, count(*) AS n, sum(montant) AS sum
+    SELECT
+        region, categorie, date_trunc('month', date_vente) AS start,
+        count(*) AS n, sum(montant) AS sum
     FROM till_export_clean
     WHERE region IS NOT NULL
     GROUP BY ALL
 ),
 calendar AS (
-    SELECT region, categorie, unnest(generate_series(min(start), max(start), INTERVAL 1 MONTH)) AS start
+    SELECT
+        region, categorie,
+        unnest(generate_series(min(start), max(start), INTERVAL 1 MONTH)) AS start
     FROM sold
     GROUP BY region, categorie
 ),

@@ -7,9 +7,9 @@ WITH months AS (
         100 * avg((mode_paiement IN ('Mobile Azuli', 'Mobile Torvo'))::INT) AS pct_mobile,
         100 * avg((mode_paiement = 'Carte')::INT) AS pct_card,
         100 * avg((mode_paiement = 'Inconnu')::INT) AS pct_unknown,
-        100 * avg(
-            (mode_paiement NOT IN ('Espèces', 'Mobile Azuli', 'Mobile Torvo', 'Carte', 'Inconnu'))::INT
-        ) AS pct_other
+        100 * avg((
+            mode_paiement NOT IN ('Espèces', 'Mobile Azuli', 'Mobile Torvo', 'Carte', 'Inconnu')
+        )::INT) AS pct_other
     FROM till_export_clean
     WHERE region IS NOT NULL AND date_vente IS NOT NULL
     GROUP BY ALL

@@ -1,5 +1,7 @@
 WITH versions AS (
-    SELECT * EXCLUDE (recu_le) REPLACE (if(isnan(quantite), NULL, quantite) AS quantite), count(*) AS copies
+    SELECT
+        * EXCLUDE (recu_le) REPLACE (if(isnan(quantite), NULL, quantite) AS quantite),
+        count(*) AS copies
     FROM ventes
     GROUP BY ALL
 )

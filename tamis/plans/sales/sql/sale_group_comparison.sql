@@ -4,7 +4,8 @@ WITH compared AS (
         if(region IS NULL, NULL, montant / nullif(sum(montant) OVER (PARTITION BY region), 0))
             AS region_share,
         prix_unitaire - avg(prix_unitaire) OVER (PARTITION BY produit) AS price_gap,
-        prix_unitaire / nullif(median(prix_unitaire) OVER (PARTITION BY produit), 0) AS relative_price
+        prix_unitaire / nullif(median(prix_unitaire) OVER (PARTITION BY produit), 0)
+            AS relative_price
     FROM till_export_clean
 )
 SELECT

@@ -12,6 +12,7 @@ SELECT
     *,
     rank() OVER (ORDER BY revenue DESC) AS revenue_rank,
     rank() OVER (ORDER BY n_transactions DESC) AS transactions_rank,
-    if(mean_basket IS NULL, NULL, rank() OVER (ORDER BY mean_basket DESC NULLS LAST)) AS basket_rank,
+    if(mean_basket IS NULL, NULL, rank() OVER (ORDER BY mean_basket DESC NULLS LAST))
+        AS basket_rank,
     rank() OVER (ORDER BY revenue) AS rank_from_bottom
 FROM shops

@@ -5,13 +5,15 @@ WITH prices AS (
     GROUP BY ALL
 ),
 shelves AS (
-    SELECT boutique, produit, sum(unites)::BIGINT AS units, count(*) AS lots FROM stocks GROUP BY ALL
+    SELECT boutique, produit, sum(unites)::BIGINT AS units, count(*) AS lots
+    FROM stocks
+    GROUP BY ALL
 )
 SELECT
     boutique,
     produit,
-    CASE WHEN lots IS NULL THEN 'price_only' WHEN mean_price IS NULL THEN 'stock_only' ELSE 'both' END
-        AS origin,
+    CASE WHEN lots IS NULL THEN 'price_only' WHEN mean_price IS NULL THEN 'stock_only'
+         ELSE 'both' END AS origin,
     mean_price,
     units,
     mean_price * units AS stock_value

@@ -14,7 +14,6 @@ from tamis.plans.sales.cleaning import (
     cleaning_journal,
     traced_sales,
 )
-from tamis.sources.files import child, is_complete
 from tamis.sources.tables import Output, read_table
 
 CLEAN_TABLE = "till_export_clean"
@@ -43,6 +42,7 @@ def load_sales(spark: SparkSession, source: str, store: str | None, *columns: st
     """Some columns of the clean sales: from the store if there is one, else cleaned on the way."""
     if store is None:
         return clean_sales(read_table(spark, source, "ventes"), *columns)
-    if not is_complete(spark, child(store, CLEAN_TABLE)):
+    stored = Output(spark, store)
+    if not stored.has(CLEAN_TABLE):
         till_export_clean(spark, source, store)
-    return spark.read.parquet(child(store, CLEAN_TABLE)).select(*columns)
+    return spark.read.parquet(stored.path(CLEAN_TABLE)).select(*columns)

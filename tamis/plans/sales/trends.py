@@ -11,7 +11,9 @@ from tamis.operators.timeseries import along, moving_mean, resample
 from tamis.plans.sales.store import load_sales
 
 
-def daily_revenue_smoothing(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
+def daily_revenue_smoothing(
+    spark: SparkSession, source: str, store: str | None = None
+) -> DataFrame:
     """Smooth the network's daily revenue with centred 7-day and 30-day moving averages."""
     sales = load_sales(spark, source, store, "date_vente", "montant")
     days = resample(sales, "date_vente", "day", "jour", {"revenue": F.sum("montant")})

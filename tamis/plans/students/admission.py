@@ -82,7 +82,8 @@ def admission_model_comparison(
         "forest": validation.forest(ForestSettings(trees, seed=seed)),
     }
     predictions = stack_tables(models, "model")
-    scores = settle(binary_scores(predictions, F.col("label") == 1, "probability", ["model", "fold"]))
+    admitted = F.col("label") == 1
+    scores = settle(binary_scores(predictions, admitted, "probability", ["model", "fold"]))
 
     held_out, value = F.col("fold") == validation.test_fold, F.col("value")
     figures = summarise(
@@ -96,4 +97,5 @@ def admission_model_comparison(
     listed = small_table(spark, cases, "model string, metric string, n bigint")
     out = Output(spark, output)
     out.publish("admission_test_report", class_report(scores.where(held_out), YES, NO))
-    return out.publish("admission_model_comparison", listed.join(figures, ["model", "metric"], "left"))
+    comparison = listed.join(figures, ["model", "metric"], "left")
+    return out.publish("admission_model_comparison", comparison)

@@ -70,7 +70,7 @@ def programme_welch_pairs(spark: SparkSession, source: str) -> DataFrame:
 
 
 def tutoring_admission_tests(spark: SparkSession, source: str) -> DataFrame:
-    """Test, overall and per programme, whether admission depends on tutoring (Fisher, chi-square)."""
+    """Test by Fisher and chi-square whether admission depends on tutoring, per programme too."""
     students = load_students(spark, source).withColumns(
         {"tutored": answer("tutorat"), "passed": answer("admis")}
     )

@@ -24,7 +24,8 @@ from tamis.plans.students.results import COURSEWORK, EXAM, HOURS, PROGRAMME, ans
 
 def programme_confidence_intervals(spark: SparkSession, source: str) -> DataFrame:
     """Estimate the mean exam mark and the admission rate with 95 % intervals, per programme too."""
-    groups = by_factor(load_students(spark, source), [PROGRAMME], EXAM, answer("admis").alias("passed"))
+    students = load_students(spark, source).withColumn("passed", answer("admis"))
+    groups = by_factor(students, [PROGRAMME], EXAM, "passed")
     figures = summarise(
         with_overall_group(groups),
         FACTOR_LEVEL,
@@ -45,7 +46,7 @@ def programme_confidence_intervals(spark: SparkSession, source: str) -> DataFram
 def study_hours_bca_bootstrap(
     spark: SparkSession, source: str, resamples: int = RESAMPLES, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Give bias-corrected and accelerated 95 % intervals for median study hours, per programme too."""
+    """Give 95 % BCa bootstrap intervals for median study hours, overall and per programme."""
     groups = by_factor(load_students(spark, source), [PROGRAMME], HOURS)
     return median_bca_intervals(groups, HOURS, FACTOR_LEVEL, resamples, seed=seed)
 

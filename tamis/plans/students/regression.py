@@ -38,7 +38,9 @@ def exam_residual_diagnostics(
         fitted = design.predict(fit.coefficients)
     else:
         students, fitted = students.limit(0), F.lit(0.0)
-    residuals = students.select(KEY, fitted.alias("fitted"), (F.col(EXAM) - fitted).alias("residual"))
+    residuals = students.select(
+        KEY, fitted.alias("fitted"), (F.col(EXAM) - fitted).alias("residual")
+    )
     scored = with_normal_scores(residuals, "residual", KEY)
     out = Output(spark, output)
     points = out.publish(

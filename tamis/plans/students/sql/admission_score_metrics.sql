@@ -1,5 +1,8 @@
 WITH scored AS (
-    SELECT admis AS truth, note_controle_continu AS score, if(score >= 10, 'Oui', 'Non') AS predicted
+    SELECT
+        admis AS truth,
+        note_controle_continu AS score,
+        if(score >= 10, 'Oui', 'Non') AS predicted
     FROM etudiants
     WHERE admis IN ('Oui', 'Non') AND isfinite(score)
 ),

@@ -2,7 +2,8 @@ WITH points AS (
     SELECT
         filiere,
         tutorat,
-        unnest(['heures_etude_semaine', 'heures_etude_semaine', 'note_controle_continu']) AS x_column,
+        unnest(['heures_etude_semaine', 'heures_etude_semaine', 'note_controle_continu'])
+            AS x_column,
         unnest(['note_controle_continu', 'note_examen', 'note_examen']) AS y_column,
         unnest([heures_etude_semaine, heures_etude_semaine, note_controle_continu]) AS x,
         unnest([note_controle_continu, note_examen, note_examen]) AS y

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tamis.functions.dates import period_number
+from tamis.functions.dates import period_end, period_number
 from tamis.functions.numeric import is_finite, nan_to_null, void_outside
 from tamis.operators.duplicates import count_copies
 from tamis.operators.lookup import summarise
@@ -38,7 +38,7 @@ def _readings(spark: SparkSession, source: str, *measures: str) -> DataFrame:
 
 
 def weather_audit(spark: SparkSession, source: str) -> DataFrame:
-    """Audit each station: repeated rows, absent days, missing values and impossible temperatures."""
+    """Audit each station for repeats, absent days, missing values and impossible temperatures."""
     first, last, n_days = F.min("jour"), F.max("jour"), F.count("*")
     return summarise(
         count_copies(_readings(spark, source)),
@@ -96,7 +96,8 @@ def station_climate_profile(spark: SparkSession, source: str) -> DataFrame:
     )
     start, end = period_number("first", "month"), period_number("last", "month")
     spanned = stations.withColumn("period", F.explode(F.sequence(start, F.least(end, start + 11))))
-    month_no, n_years = F.pmod(F.col("period") - 1, F.lit(12)) + 1, F.expr("year(last) - year(first) + 1")
+    month_no = F.month(period_end("period", "month"))
+    n_years = F.year("last") - F.year("first") + 1
     figures = F.try_element_at("by_month", month_no)
     return spanned.select(
         "station",

@@ -1,9 +1,13 @@
-"""The Spark session that the command line starts. Any other session works as well."""
+"""Starting a Spark session and sharing it between threads. Any other session works as well."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -12,11 +16,18 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM does not compile longer methods, which wide feature projections would generate.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_CONCURRENT_JOBS = 8
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 
 def build_session(
     name: str = "tamis", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -26,3 +37,25 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session has not set itself, and take them back afterwards."""
+    added = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in added:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in added:
+            spark.conf.unset(name)
+
+
+def run_concurrently(
+    spark: SparkSession, work: Callable[[Item], Result], items: Sequence[Item]
+) -> list[Result]:
+    """Submit the Spark jobs of a few independent items at once; the results keep their order."""
+    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    return [task.result() for task in running]

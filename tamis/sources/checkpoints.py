@@ -5,13 +5,12 @@ from __future__ import annotations
 import atexit
 import shutil
 import tempfile
-import uuid
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tamis.sources.files import child
+from tamis.sources.files import new_temporary_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -37,23 +36,31 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return child(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder inside the shared one, which lasts as long as the application."""
+    return new_temporary_folder(spark, shared_folder(spark))
 
 
 def materialise(frame: DataFrame) -> DataFrame:
-    """Compute the frame once and cut its lineage with a reliable checkpoint."""
+    """Compute a row-level table once, as Parquet, which is cheaper to reread than a checkpoint."""
+    spark = frame.sparkSession
+    folder = scratch_folder(spark)
+    frame.write.mode("append").parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Compute the frame once into a reliable checkpoint, which keeps its partitions as they are."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
 
 
 def measure(frame: DataFrame, *aggregates: Column) -> tuple[Any, ...]:
-    """Materialise the frame; return it followed by aggregates taken in the same pass."""
+    """Checkpoint the frame; return it followed by aggregates taken in the same pass."""
     observation = Observation()
     names = [f"measure_{number}" for number in range(len(aggregates))]
     metrics = [aggregate.alias(name) for aggregate, name in zip(aggregates, names)]
-    stored = materialise(frame.observe(observation, *metrics))
+    stored = checkpoint(frame.observe(observation, *metrics))
     values = observation.get
     return stored, *(values[name] for name in names)
 
@@ -64,13 +71,6 @@ def is_small(n_rows: int) -> bool:
 
 
 def settle(frame: DataFrame) -> DataFrame:
-    """Materialise a summary table. If it proves small, later steps on it need no shuffle."""
+    """Checkpoint a summary table. If it proves small, later steps on it need no shuffle."""
     stored, n_rows = measure(frame, F.count("*"))
     return stored.coalesce(1) if is_small(n_rows) else stored
-
-
-def stage(frame: DataFrame) -> DataFrame:
-    """Compute the frame once into Parquet, whose readers get column pruning and true sizes."""
-    path = scratch_folder(frame.sparkSession, "stage")
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -82,6 +82,10 @@ def import_files(
     were neither missing nor of their type. Files without the header, and lines that are not blank
     but have another number of fields, are kept aside.
     """
+    # Files pack many lines into few bytes, so a scan of them can leave cores idle.
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < cores:
+        files = files.repartition(cores, key)
     line, fields = F.col("line"), F.col("_fields")
     lines = _data_lines(files, key, content, dialect.separator.join(columns)).withColumn(
         "_fields", F.split(line, re.escape(dialect.separator))
@@ -98,6 +102,7 @@ def import_files(
         .select(key, "line_no", *columns, total(lost).alias("n_unparsed"))
     )
 
-    reason = F.when(line.isNull(), "no_header").when(~well_formed & line.rlike(r"\S"), "field_count")
+    malformed = ~well_formed & line.rlike(r"\S")
+    reason = F.when(line.isNull(), "no_header").when(malformed, "field_count")
     rejects = lines.select(key, "line_no", line, reason.alias("reason")).dropna(subset="reason")
     return Imported(rows, rejects)

@@ -1,7 +1,8 @@
-"""Looking at folders on whichever file system Spark is configured for."""
+"""Folders on whichever file system Spark is configured for."""
 
 from __future__ import annotations
 
+import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -20,6 +21,15 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def new_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a folder with a fresh name. It, and nothing else, goes when the application ends."""
+    folder = child(parent, f"scratch-{uuid.uuid4().hex}")
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return folder
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     system, location = _locate(spark, path)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 # Spark reads an unquoted empty field as this text and then turns the text into null. Left at its
 # default, the empty text, it would turn quoted empty fields into null as well.
-_NULL_STAND_IN = "￿null￿"
+_NULL_STAND_IN = "\x01null\x01"
 
 # RFC 4180 quoting, and a header that must name the declared columns. As quoted fields may hold
 # line breaks, each file is read by one task: large CSV tables should come as many files.
@@ -17,6 +17,10 @@ RAW_CSV = {
     "enforceSchema": "false",
     "nullValue": _NULL_STAND_IN,
     "mode": "FAILFAST",
+    # How Python tools spell these values; Spark's own "NaN" and "Infinity" are read anyway.
+    "nanValue": "nan",
+    "positiveInf": "inf",
+    "negativeInf": "-inf",
 }
 
 _WRITE_OPTIONS = {

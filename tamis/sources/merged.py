@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tamis.operators.duplicates import keep_first
 from tamis.operators.lookup import sized_for_join, summarise
 from tamis.sources.files import child, complete_children
 from tamis.sources.tables import small_table
@@ -27,7 +26,7 @@ class MergedTable:
     ):
         self.spark, self.folder, self.key = spark, folder, key
         self._schema = f"{schema}, merge_no int, replaces int"
-        self._preference = F.struct(*(part.alias(f"p{no}") for no, part in enumerate(preference)))
+        self._preference = preference
         self._merges = complete_children(spark, folder)
 
     @property
@@ -41,25 +40,29 @@ class MergedTable:
         folders = [child(self.folder, name) for name in self._merges]
         return self.spark.read.schema(self._schema).parquet(*folders)
 
-    def _rivals(self, arrivals: DataFrame, few_arrivals: bool) -> DataFrame:
-        """The stored versions of the arriving keys, found without shuffling whole stored rows."""
-        versions, keys = self._versions(), arrivals.select(self.key)
-        if not few_arrivals:
-            keys, _ = sized_for_join(versions.select(self.key).join(keys, self.key, "left_semi"))
+    def _rivals(self, batch: DataFrame) -> DataFrame:
+        """The stored versions of the batch's keys, found without shuffling whole stored rows."""
+        versions = self._versions()
+        keys, few = sized_for_join(batch.select(self.key))
+        if not few:
+            stored_keys = versions.select(self.key)
+            keys, _ = sized_for_join(stored_keys.join(keys.distinct(), self.key, "left_semi"))
         return versions.join(keys, self.key, "left_semi")
 
     def merge(self, name: str, batch: DataFrame) -> None:
         """Insert the batch's new keys and replace older versions; equal ones change nothing."""
-        merge_no, best = len(self._merges) + 1, self._preference
-        arrivals, few = sized_for_join(keep_first(batch, [self.key], [best.desc()]))
-        # A stored version beat all before it, so the last merge of a key also holds its best row.
-        stored = summarise(
-            self._rivals(arrivals, few), [self.key], replaces=F.max("merge_no"), _best=F.max(best)
+        merge_no, details = len(self._merges) + 1, batch.drop(self.key).columns
+        standing = F.struct(*self._preference, F.isnotnull("merge_no"))
+        contests = summarise(
+            batch.unionByName(self._rivals(batch), allowMissingColumns=True),
+            [self.key],
+            winner=F.max_by(F.struct(*details, "merge_no"), standing),
+            replaces=F.max("merge_no"),
         )
-        winners = arrivals.join(stored, self.key, "left").where(F.isnull("_best") | (best > F.col("_best")))
+        changes = contests.select(self.key, "winner.*", "replaces").where(F.isnull("merge_no"))
         folder = f"{merge_no:06d}_{name}"
-        rows = winners.select(*batch.columns, F.lit(merge_no).alias("merge_no"), "replaces")
-        rows.write.mode("overwrite").parquet(child(self.folder, folder))
+        numbered = changes.withColumn("merge_no", F.lit(merge_no))
+        numbered.write.mode("overwrite").parquet(child(self.folder, folder))
         self._merges.append(folder)
 
     def read(self) -> DataFrame:

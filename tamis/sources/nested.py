@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from tamis.functions.columns import quoted
+from tamis.session import using_settings
+from tamis.sources.checkpoints import materialise
 from tamis.sources.tables import Imported
 
 # For each declared leaf type, the variant types that a JSON value of that kind can have.
@@ -20,6 +22,8 @@ _JSON_KINDS = {
     "double": "^(BIGINT|DECIMAL|DOUBLE)",
 }
 
+_LAST_DUPLICATE_KEY_WINS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 
 def _leaves(schema: StructType, *parents: str) -> Iterator[tuple[tuple[str, ...], DataType]]:
     for field in schema:
@@ -52,13 +56,11 @@ def _json_array(text: Column) -> Column:
 def _strictly(value: Column, data_type: DataType) -> Column:
     """A JSON value as the declared type. A leaf of another kind is null rather than converted."""
     if isinstance(data_type, StructType):
-        members = {
-            field.name: F.try_variant_get(value, f'$["{field.name}"]', "variant")
-            for field in data_type
-        }
-        return F.struct(
-            *(_strictly(members[field.name], field.dataType).alias(field.name) for field in data_type)
-        )
+        members = []
+        for field in data_type:
+            member = F.try_variant_get(value, f'$["{field.name}"]', "variant")
+            members.append(_strictly(member, field.dataType).alias(field.name))
+        return F.struct(*members)
     right_kind = F.schema_of_variant(value).rlike(_JSON_KINDS[data_type.simpleString()])
     return F.when(right_kind, value.try_cast(data_type))
 
@@ -67,17 +69,19 @@ def import_json_arrays(bodies: DataFrame, key: str, body: str, record_schema: st
     """One flat row per array element, with the body's ``key`` and the element's ``record_no``.
 
     A leaf that is absent or of the wrong kind is null and spoils nothing else. Bodies that are
-    null, not JSON, not an array, or that repeat a key inside an object are kept aside.
+    null, not JSON or not an array are kept aside.
     """
-    elements = _json_array(F.col(body))
     record = _strictly(F.col("_element"), StructType.fromDDL(record_schema))
-    records = (
-        bodies.select(key, elements.alias("_elements"))
-        .select(key, F.posexplode_outer("_elements").alias("record_no", "_element"))
-        .where(F.isnotnull("record_no"))
-        .select(key, "record_no", record.alias("_record"))
-        .select(key, "record_no", "_record.*")
-    )
-    reason = F.when(F.isnull(body), "no_body").otherwise("not_a_json_array")
-    rejects = bodies.where(elements.isNull()).select(key, body, reason.alias("reason"))
+    reason = F.when(F.isnull(body), "no_body").otherwise("not_a_json_array").alias("reason")
+    reject = F.when(F.isnull("_elements"), F.struct(body, reason))
+    # Parsing is the main cost, so records and rejects are stored together from a single pass.
+    with using_settings(bodies.sparkSession, _LAST_DUPLICATE_KEY_WINS):
+        parsed = materialise(
+            bodies.withColumn("_elements", _json_array(F.col(body)))
+            .withColumn("_reject", reject)
+            .select(key, "_reject", F.posexplode_outer("_elements").alias("record_no", "_element"))
+            .select(key, "_reject", "record_no", record.alias("_record"))
+        )
+    records = parsed.where(F.isnotnull("record_no")).select(key, "record_no", "_record.*")
+    rejects = parsed.where(F.isnotnull("_reject")).select(key, "_reject.*")
     return Imported(flatten(records), rejects)

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tamis.functions.columns import named
 from tamis.sources.checkpoints import scratch_folder
-from tamis.sources.files import child, exists
+from tamis.sources.files import child, exists, is_complete
 from tamis.sources.formats import RAW_CSV
 from tamis.sources.schemas import SCHEMAS
 
@@ -55,7 +55,7 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 
 class Output:
-    """The folder in which a job keeps its tables; without one, a fresh shared scratch folder.
+    """The folder in which a job keeps its tables; without one, a temporary shared folder.
 
     Each table has a sub-folder of its own, which a rerun replaces. Table names carry no
     extension, so they never meet a raw table.
@@ -63,19 +63,27 @@ class Output:
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
-        self.folder = folder or scratch_folder(spark, "output")
+        self.folder = folder or scratch_folder(spark)
 
     def path(self, *names: str) -> str:
         """Where a table, model or stream of this name is kept."""
         return child(self.folder, *names)
 
+    def has(self, name: str) -> bool:
+        """Whether a table of this name was written to its end."""
+        return is_complete(self.spark, self.path(name))
+
     def publish(self, name: str, frame: DataFrame) -> DataFrame:
         """Write a Parquet table and return it as stored."""
         frame.write.mode("overwrite").parquet(self.path(name))
         return self.spark.read.schema(frame.schema).parquet(self.path(name))
 
     def publish_with_journal(
-        self, name: str, frame: DataFrame, counts: dict[str, Column], columns: Sequence[str] = ("*",)
+        self,
+        name: str,
+        frame: DataFrame,
+        counts: dict[str, Column],
+        columns: Sequence[str] = ("*",),
     ) -> DataFrame:
         """Write ``columns`` as a table, and as ``NAME_journal`` counts taken in the same pass."""
         journal = Observation()

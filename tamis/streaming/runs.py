@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from tamis.sources.files import child, complete_children
@@ -21,19 +18,6 @@ LARGE_STATE_SETTINGS = {
 }
 
 
-@contextmanager
-def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session has not set itself, and take them back afterwards."""
-    added = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in added:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in added:
-            spark.conf.unset(name)
-
-
 def catch_up(writer: DataStreamWriter, output: Output, name: str) -> None:
     """Process everything that has arrived since the stream of this name last ran, then stop."""
     progress = output.path(f"{name}_checkpoint")
@@ -58,7 +42,7 @@ class Snapshots:
         frame.write.mode("overwrite").parquet(child(self.folder, f"{batch_id:012d}"))
 
     def latest(self, before: int | None = None) -> DataFrame:
-        """The newest complete version, or the newest from before a batch; empty if there is none."""
+        """The newest complete version, optionally from before a batch; empty if there is none."""
         names = complete_children(self.spark, self.folder)
         versions = [name for name in names if before is None or int(name) < before]
         if not versions:

@@ -10,11 +10,13 @@ from tamis.functions.numeric import clip
 from tamis.operators.duplicates import fingerprint
 from tamis.operators.lookup import summarise
 from tamis.plans.sales.cleaning import as_sent, valid_quantity, with_types
+from tamis.session import using_settings
 from tamis.sources.tables import FILES_PER_BATCH, Output, stream_table
-from tamis.streaming.runs import LARGE_STATE_SETTINGS, Snapshots, catch_up, using_settings
+from tamis.streaming.runs import LARGE_STATE_SETTINGS, Snapshots, catch_up
 
 _DAY = ["date_vente", "region"]
-_TAKINGS_SCHEMA = "date_vente date, region string, n_transactions bigint, n_valued bigint, takings double"
+_TAKINGS_SCHEMA = """
+    date_vente date, region string, n_transactions bigint, n_valued bigint, takings double"""
 
 
 def stream_quantity_total(
@@ -83,5 +85,6 @@ def stream_daily_takings(
     days = stored.latest()
     lacking = F.when(F.isnull("date_vente"), "no_date").when(F.isnull("region"), "no_region")
     left_out = days.withColumn("reason", lacking).dropna(subset="reason")
-    out.publish("daily_takings_left_out", summarise(left_out, ["reason"], n=F.sum("n_transactions")))
+    counts = summarise(left_out, ["reason"], n=F.sum("n_transactions"))
+    out.publish("daily_takings_left_out", counts)
     return days.dropna(subset=_DAY)

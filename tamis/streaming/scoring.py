@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tamis.operators.models.logistic import LogisticModel
 from tamis.plans.households.cleaning import KEY, clean_households
 from tamis.plans.households.models import MOBILE_MONEY_SCORER, store_mobile_money_scorer
-from tamis.sources.files import child, is_complete
 from tamis.sources.tables import FILES_PER_BATCH, Output, stream_table
 from tamis.streaming.runs import catch_up
 
@@ -24,11 +23,12 @@ def stream_household_scoring(
     first if it is absent. The file sink's log stores each batch once, also across restarts.
     """
     out = Output(spark, output)
-    scorer, table = out.path(MOBILE_MONEY_SCORER), out.path("stream_household_scoring")
-    if not is_complete(spark, child(scorer, "metadata")):
-        store_mobile_money_scorer(spark, source, scorer)
+    if not out.has(MOBILE_MONEY_SCORER):
+        store_mobile_money_scorer(spark, source, out)
+    model = LogisticModel.load(out, MOBILE_MONEY_SCORER)
+    table = out.path("stream_household_scoring")
     households = clean_households(stream_table(spark, source, "menages", files_per_batch))
-    scores = LogisticModel.load(scorer).transform(households).select(KEY, "probability", "predicted")
+    scores = model.transform(households).select(KEY, "probability", "predicted")
     writer = scores.writeStream.format("parquet").option("path", table)
     catch_up(writer, out, "stream_household_scoring")
     return spark.read.schema(scores.schema).parquet(table)

@@ -55,34 +55,41 @@ def household(number: int, **changes: object) -> tuple:
 
 
 _DAYS = [
-    "2025-3-9", "9/3/2025", "09-03-2025", "2024-02-29", "2025-02-29", "31/04/2025", "2025-03-09\n",
-    " 2025-03-09", "2025/03/09", "9/3-2025", "09/03/25", "0000-01-01", "2026-01-04", "", None,
+    *("2025-3-9", "9/3/2025", "09-03-2025", "2024-02-29", "2026-01-04"),
+    *("2025-02-29", "31/04/2025", "0000-01-01", "2025-03-09\n", " 2025-03-09"),
+    *("2025/03/09", "9/3-2025", "09/03/25", "", None),
 ]
 _PRICES = [
-    "1 350,50 F", "1\N{NARROW NO-BREAK SPACE}350\N{NO-BREAK SPACE}FCFA", "1.350,00", "offert", "0",
-    "-250", "12.", ",5", "1e3", "5-", "-", "500\n", "2000", "20000", "", None,
+    *("1 350,50 F", "1\N{NARROW NO-BREAK SPACE}350\xa0FCFA", "0", "-250", "12.", ",5"),
+    *("1e3", "500\n", "2000", "20000", "1.350,00", "offert", "5-", "-", "", None),
 ]
 _REGIONS = [
-    "  st-ORVEL\t", "n'golvène", "HAUTE \N{NO-BREAK SPACE} MÉRANE", "TiÃ©mora", "Tiemora", "écrinval",
-    "Tie\N{COMBINING ACUTE ACCENT}mora", "zone 3b", "Valdoré 😀", "Ã", "\N{EM SPACE}", "", None,
+    *("  st-ORVEL\t", "n'golvène", "HAUTE \xa0 MÉRANE", "écrinval", "TiÃ©mora", "Tiemora"),
+    *("Tie\N{COMBINING ACUTE ACCENT}mora", "zone 3b", "Valdoré 😀", "Ã", "\N{EM SPACE}", "", None),
 ]
 _QUANTITIES = [0.0, -0.0, -2.0, 0.5, 2.5, 50.0, 50.5, inf, nan, None]
+_AGES = [nan, 0.0, 30.0, 60.0, 120.0, 121.0]
+_INCOMES = [nan, inf, 0.0, -5.0, 0.5]
+_EDUCATION = ["NSP", "primaire", "", None]
+_GAPPY_TEMPERATURES = {0: None, 1: 20.0, 2: -99.0, 12: 31.0, 70: 50.0, 78: 85.0}
 
 _HEADER = "id;region;revenu;date_enquete;taille"
 _FILES = [
     b"",
     _HEADER.encode(),
     b"Q1;Nord;1;1/1/2025;2\n",
-    f"\N{BYTE ORDER MARK}{_HEADER}\r\nQ2; Tiémora ;128\N{NO-BREAK SPACE}000,75;22/02/2025;99\r\n".encode(),
-    f"Enquête\n\n{_HEADER}\nQ3;Valdoré;NSP;31/02/2025;x\n\n{_HEADER}\nQ4;99;99;1/2/2025;007".encode("latin-1"),
-    f"{_HEADER}\n;;;;\nQ5;a;b\nQ6;a;1;;2;3\nQ7;-;-1 0,5;ND;1234567890\n \nQ8;\ta;1.5;1/1/25;3\r".encode(),
+    f"{_HEADER}\r\nQ2; Tiémora ;128\xa0000,75;22/02/2025;99\r\n".encode("utf-8-sig"),
+    f"Enquête\n\n{_HEADER}\nQ3;Valdoré;NSP;31/02/2025;x\n".encode("latin-1"),
+    f"{_HEADER}\n\n{_HEADER}\nQ4;99;99;1/2/2025;007\n;;;;\nQ5;a;b\nQ6;a;1;;2;3".encode(),
+    f"{_HEADER}\nQ7;-;-1 0,5;ND;1234567890\n \nQ8;\ta;1.5;1/1/25;3\r".encode(),
 ]
 _BODIES = [
-    None, "", "[]", "{}", "7", "null", '[{"id": 1}', '[{"id": 1}] x', '[{"id": 1}]]', "[1], [2]",
-    "[{'id': 1}]", '[{"id": NaN}]', '[{"id": 1},]', '"[{\\"id\\": 1}]"', '[1, null, [], "{\\"id\\": 1}"]',
-    '[{"id": "7", "station": {"nom": 5, "coord": {"lat": "1", "lon": 2}}, "mesures": {"temp": true}}]',
+    *(None, "", "[]", "{}", "7", "null", '"[{\\"id\\": 1}]"', "[1], [2]", "[{'id': 1}]"),
+    *('[{"id": 1}', '[{"id": 1}] x', '[{"id": 1}]]', '[{"id": NaN}]', '[{"id": 1},]'),
+    '[1, null, [], "{\\"id\\": 1}", {"id": 1, "id": 2}, {"mesures": {"temp": true}}]',
+    '[{"id": "7", "station": {"nom": 5, "coord": {"lat": "1", "lon": 2}}}]',
     '[{"id": 1.5, "station": "x", "mesures": [1]}, {"id": 2.0, "mesures": {"temp": 1e2}}]',
-    ' \n[{"mesures": {"temp": -99}, "x": {}, "station": {"n\\u006fm": "V\\u00e8"}, "ID": 4, "id": 3}]\n',
+    ' \n[{"mesures": {"temp": -99}, "station": {"n\\u006fm": "V\\u00e8"}, "ID": 4, "id": 3}]\n',
 ]
 
 
@@ -107,21 +114,23 @@ ODD_ROWS = {
         sale(502, payment="Carte"),
         sale(503, received=APRIL, shop=None, region=None),
         sale(503),
-        sale(504, category="Total", payment="Troc", price=None, shop="BTQ-ODD-002", region="Ailleurs"),
+        sale(
+            504, category="Total", payment="Troc", price=None, shop="BTQ-ODD-002", region="Ailleurs"
+        ),
         sale(505, product="Don", price="0", quantity=None, shop="BTQ-ODD-003", day="2025-11-03"),
     ],
     "stocks": [(-1, "BTQ-ODD-001", "Savon", None), (-2, "BTQ-ODD-009", "Savon", 4)],
     "meteo": [
         *_series("Seule", date(2021, 6, 1), {0: nan}) * 3,
-        *_series("Trous", date(2020, 12, 28), {0: None, 1: 20.0, 2: -99.0, 12: 31.0, 70: 50.0, 78: 85.0}),
+        *_series("Trous", date(2020, 12, 28), _GAPPY_TEMPERATURES),
         ("Trous", date(2021, 1, 20), 0.0, None, None, inf),
         ("Trous", date(2021, 1, 21), -7.5, 40.0, 0.0, 3.5),
     ],
     "menages": [
         *(household(no, size=size) for no, size in enumerate([99, 0, -1, None, 16, 100])),
-        *(household(10 + no, age=age) for no, age in enumerate([nan, 0.0, 30.0, 60.0, 120.0, 121.0])),
-        *(household(20 + no, income=income) for no, income in enumerate([nan, inf, 0.0, -5.0, 0.5])),
-        *(household(30 + no, education=level) for no, level in enumerate(["NSP", "primaire", "", None])),
+        *(household(10 + no, age=age) for no, age in enumerate(_AGES)),
+        *(household(20 + no, income=income) for no, income in enumerate(_INCOMES)),
+        *(household(30 + no, education=level) for no, level in enumerate(_EDUCATION)),
         *(household(40 + no, income=100_000.0 + no) for no in range(15)),
         household(60, income=None, spending=-99.0),
         household(61, income=None, size=99),

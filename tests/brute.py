@@ -80,7 +80,7 @@ def kruskal(values: pd.Series, groups: pd.Series) -> tuple:
 
 
 def chi_square(table: np.ndarray) -> tuple[int, float, float, float, float]:
-    """The degrees of freedom, the statistic, its p-value, Cramér's V and the least expected count."""
+    """Degrees of freedom, statistic, p-value, Cramér's V and the least expected count."""
     expected = np.outer(table.sum(axis=1), table.sum(axis=0)) / table.sum()
     dof = (table.shape[0] - 1) * (table.shape[1] - 1)
     gaps = np.maximum(np.abs(table - expected) - 0.5 * (dof == 1), 0)
@@ -190,7 +190,9 @@ def adjusted_rand(first: np.ndarray, second: np.ndarray) -> float:
     return float(((a & b).mean() - chance) / ((a.mean() + b.mean()) / 2 - chance))
 
 
-def density_clusters(ids: Sequence[str], x: np.ndarray, radius: float, min_points: int) -> list[tuple]:
+def density_clusters(
+    ids: Sequence[str], x: np.ndarray, radius: float, min_points: int
+) -> list[tuple]:
     """Each id with its role and cluster, by flooding from the cores in id order."""
     near = distances(x, x) <= radius
     core, cluster = near.sum(axis=1) >= min_points, {}

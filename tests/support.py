@@ -68,7 +68,7 @@ def assert_rows(
     tolerance: float = 1e-9,
     floor: float = 1e-9,
 ) -> None:
-    """The same rows in any order; doubles may differ by a relative tolerance or an absolute floor."""
+    """The same rows in any order, doubles within a relative tolerance or an absolute floor."""
     found = sorted(rows_of(actual) if isinstance(actual, DataFrame) else actual, key=_order)
     wanted = sorted(expected, key=_order)
     for row, other in zip(found, wanted):

@@ -9,7 +9,9 @@ from tests.support import read_pandas
 
 def test_every_job_is_listed_with_its_purpose(capsys):
     cli.main(["list"])
-    lines = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines() if line[0] == " "]
+    lines = [
+        line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines() if line[0] == " "
+    ]
     assert [name for name, _ in lines] == list(jobs())
 
 
@@ -21,7 +23,9 @@ def test_a_description_shows_the_options(capsys):
 def test_a_report_is_stored_under_its_name(spark, source, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
     options = ["--set", "condition=age_chef > 120", "--set", 'columns=["age_chef"]']
-    cli.main(["run", "household_text_filter", "--input", source, "--output", str(tmp_path), *options])
+    cli.main(
+        ["run", "household_text_filter", "--input", source, "--output", str(tmp_path), *options]
+    )
     assert read_pandas(tmp_path, "household_text_filter").to_dict("list") == {"age_chef": [121.0]}
 
 

@@ -63,7 +63,17 @@ def test_principal_axes(spark, source, usable, x):
     vectors = vectors * np.sign(vectors[np.abs(vectors).argmax(axis=0), range(6)])
     shares = 100 * variances / variances.sum()
     expected = [
-        (axis + 1, name, variance, share, so_far, variance > 1, so_far - share < 80, loading, loading * variance**0.5)
+        (
+            axis + 1,
+            name,
+            variance,
+            share,
+            so_far,
+            variance > 1,
+            so_far - share < 80,
+            loading,
+            loading * variance**0.5,
+        )
         for axis, (variance, share, so_far) in enumerate(zip(variances, shares, shares.cumsum()))
         for name, loading in zip(USAGE, vectors[:, axis])
     ]
@@ -74,7 +84,8 @@ def test_principal_axes(spark, source, usable, x):
 def assert_good_kmeans(x: np.ndarray, labels: np.ndarray, slack: float) -> None:
     sizes = np.bincount(labels)
     assert list(sizes) == sorted(sizes, reverse=True)
-    assert np.mean(brute.distances(x, brute.cluster_means(x, labels)).argmin(axis=1) == labels) >= 0.995
+    nearest = brute.distances(x, brute.cluster_means(x, labels)).argmin(axis=1)
+    assert np.mean(nearest == labels) >= 0.995
     assert brute.inertia(x, labels) <= (1 + slack) * brute.inertia(x, brute.kmeans(x, len(sizes)))
 
 
@@ -88,7 +99,9 @@ def test_segments_are_converged_and_near_the_best(segmentation, segments, usable
 
 def test_portraits_describe_the_same_segments(spark, source, segments, usable):
     groups = usable[list(USAGE)].groupby(segments)
-    expected = [(no, len(rows), 100 * len(rows) / len(usable), *rows.median()) for no, rows in groups]
+    expected = [
+        (no, len(rows), 100 * len(rows) / len(usable), *rows.median()) for no, rows in groups
+    ]
     assert_rows(customers.segment_portraits(spark, source), expected)
 
 
@@ -108,16 +121,20 @@ def test_stability_figures_follow_from_the_centres(spark, source, segments, x):
     assert len(runs) == 6
     for run in runs:
         gaps = brute.distances(x, np.reshape(run.centres, (4, 6)))
-        assert run.n_fitted == pytest.approx(len(x) * (1 if run.variation == "seed" else 0.8), rel=0.07)
+        assert run.n_fitted == pytest.approx(
+            len(x) * (1 if run.variation == "seed" else 0.8), rel=0.07
+        )
         assert run.inertia == pytest.approx(np.sum(gaps.min(axis=1) ** 2))
         assert run.inertia <= 1.05 * brute.inertia(x, segments)
-        assert run.adjusted_rand == pytest.approx(brute.adjusted_rand(gaps.argmin(axis=1), segments))
+        assert run.adjusted_rand == pytest.approx(
+            brute.adjusted_rand(gaps.argmin(axis=1), segments)
+        )
 
 
 def test_cluster_counts(spark, source, x):
     rows = customers.segment_count_selection(spark, source).collect()
     assert [row.k for row in rows] == list(range(2, 9))
-    assert [row.chosen for row in rows] == [row is max(rows, key=lambda r: r.silhouette) for row in rows]
+    assert [row for row in rows if row.chosen] == [max(rows, key=lambda row: row.silhouette)]
     for row in rows:
         labels = brute.kmeans(x, row.k)
         assert row.inertia == pytest.approx(brute.inertia(x, labels), rel=0.05)
@@ -127,11 +144,15 @@ def test_cluster_counts(spark, source, x):
 
 def test_household_segments(spark, source, clean_households, tmp_path):
     rows = clean_households
-    numbers = pd.concat([np.log(rows.income), np.log(rows.spending), rows.persons, rows.age], axis=1)
+    numbers = pd.concat(
+        [np.log(rows.income), np.log(rows.spending), rows.persons, rows.age], axis=1
+    )
     x = standard(numbers.fillna(numbers.median()).join(rows.iloc[:, -3:].eq("Oui").astype(float)))
     found = by_id(households.household_segmentation(spark, source, str(tmp_path)), rows)
     assert_good_kmeans(x, found.segment.values, slack=0.05)
-    assert found.silhouette.values == pytest.approx(brute.silhouette(x, found.segment.values), abs=0.02)
+    assert found.silhouette.values == pytest.approx(
+        brute.silhouette(x, found.segment.values), abs=0.02
+    )
     tried = read_pandas(tmp_path, "household_segment_counts").set_index("k")
     assert set(found.k) == {tried.silhouette.idxmax()} and len(tried) == 5
     portraits = read_pandas(tmp_path, "household_segment_portraits").sort_values("segment")
@@ -160,7 +181,8 @@ def mixture_log_density(x: np.ndarray, memberships: np.ndarray) -> np.ndarray:
         gaps = x - np.average(x, axis=0, weights=shares)
         covariance = np.cov(x.T, aweights=shares, ddof=0) + 1e-6 * np.eye(6)
         exponent = np.sum(gaps @ np.linalg.inv(covariance) * gaps, axis=1) / 2
-        density += shares.mean() * np.exp(-exponent) / np.sqrt(np.linalg.det(2 * np.pi * covariance))
+        scale = np.sqrt(np.linalg.det(2 * np.pi * covariance))
+        density += shares.mean() * np.exp(-exponent) / scale
     return np.log(density)
 
 
@@ -171,14 +193,17 @@ def test_the_mixture_has_converged(spark, source, segments, usable, x, tmp_path)
     assert list(found.component) == list(memberships.argmax(axis=1))
     assert level == pytest.approx(mixture_log_density(x, memberships).mean(), abs=0.001)
     assert level >= mixture_log_density(x, np.eye(4)[segments]).mean() - 0.01
-    weights = read_pandas(tmp_path, "customer_mixture_components").groupby("component").weight.first()
+    components = read_pandas(tmp_path, "customer_mixture_components")
+    weights = components.groupby("component").weight.first()
     assert weights.is_monotonic_decreasing
     assert weights.values == pytest.approx(memberships.mean(axis=0), abs=0.005)
 
 
 def test_the_default_density_settings_leave_some_noise(spark, source, usable, x):
     found = by_id(customers.customer_density_clusters(spark, source), usable)
-    expected = brute.density_clusters(usable.index, x, found.radius.iloc[0], found.min_points.iloc[0])
+    expected = brute.density_clusters(
+        usable.index, x, found.radius.iloc[0], found.min_points.iloc[0]
+    )
     assert_rows(found[["role", "cluster_id"]].itertuples(), expected)
     assert 0.005 <= (found.role == "noise").mean() <= 0.3
 
@@ -222,7 +247,9 @@ def test_few_distinct_points_get_a_segment_each(spark, tmp_path):
     ages = {"C1": 30.0, "C2": 20.0, "C3": 20.0, "C4": 30.0, "C5": 60.0}
     rows = [(name, 5.0, 100.0, 0.5, 0.5, 12.0, age, None) for name, age in ages.items()]
     source, expected = write_tables(tmp_path, clients_mobile=rows), list(zip(ages, [0, 1, 1, 0, 2]))
-    assert_rows(customers.customer_segmentation(spark, source).select("id_client", "segment"), expected)
+    assert_rows(
+        customers.customer_segmentation(spark, source).select("id_client", "segment"), expected
+    )
     finest = customers.customer_ward_hierarchy(spark, source).where("k > 2")
     assert_rows(finest.select("id_client", "segment"), expected)
     assert [row.k for row in customers.segment_count_selection(spark, source).collect()] == [2]

@@ -28,7 +28,8 @@ def test_numbers_are_extracted_from_text(evaluate):
 
 def test_names_get_single_spaces_and_title_case(evaluate):
     names = ["  saint-ORVEL\t", "n'golvène", "HAUTE \xa0MÉRANE", "Déjà Bon", "a1b", "", "é" * 9000]
-    assert evaluate(text.normalise_name, names) == [" ".join(name.split()).title() for name in names]
+    expected = [" ".join(name.split()).title() for name in names]
+    assert evaluate(text.normalise_name, names) == expected
 
 
 def test_wrong_decoding_is_repaired_only_where_it_happened(evaluate):
@@ -39,7 +40,8 @@ def test_wrong_decoding_is_repaired_only_where_it_happened(evaluate):
 def test_dates_must_fit_a_layout_as_a_whole(evaluate):
     day = date(2025, 3, 9)
     cases = {"2025-3-9": day, "09/03/2025": day, "30/02/2025": None, "2025-03-09 10:00": None}
-    assert evaluate(lambda x: dates.parse_date(x, ["y-m-d", "d/m/y"]), cases) == list(cases.values())
+    found = evaluate(lambda x: dates.parse_date(x, ["y-m-d", "d/m/y"]), cases)
+    assert found == list(cases.values())
 
 
 @pytest.mark.parametrize(
@@ -70,13 +72,19 @@ def test_clipping_keeps_null(evaluate):
 
 
 def test_draws_have_the_right_moments_and_differ_by_seed(spark):
-    first, second, normal = draws.uniform("id", 1), draws.uniform("id", 2), draws.standard_normal("id", 1)
-    figures = [F.avg(first), F.corr(first, second), F.corr(first, "id"), F.avg(normal), F.stddev(normal)]
-    assert spark.range(200_000).select(figures).first() == pytest.approx((0.5, 0, 0, 0, 1), abs=0.01)
+    first, second = draws.uniform("id", 1), draws.uniform("id", 2)
+    normal = draws.standard_normal("id", 1)
+    figures = [
+        F.avg(first), F.corr(first, second), F.corr(first, "id"), F.avg(normal), F.stddev(normal)
+    ]
+    found = spark.range(200_000).select(figures).first()
+    assert found == pytest.approx((0.5, 0, 0, 0, 1), abs=0.01)
 
 
 def test_tails_agree_with_numerical_integration(spark):
-    cases = [(x, a, b) for x in (0.01, 1.0, 4.5, 120.0) for a in (1, 7) for b in (2.5, 40.0, 60_000.0)]
+    cases = [
+        (x, a, b) for x in (0.01, 1.0, 4.5, 120.0) for a in (1, 7) for b in (2.5, 40.0, 60_000.0)
+    ]
     found = small_table(spark, cases, "x double, a int, b double").select(
         distributions.chi2_tail("x", "a"),
         distributions.f_tail("x", "a", "b"),
@@ -84,12 +92,15 @@ def test_tails_agree_with_numerical_integration(spark):
         distributions.t_critical("b", 0.95),
     )
     for (x, a, b), row in zip(cases, found.collect()):
-        expected = brute.chi2_tail(x, a), brute.f_tail(x, a, b), brute.chi2_tail(x, 1), brute.t_critical(b)
+        tails = brute.chi2_tail(x, a), brute.f_tail(x, a, b), brute.chi2_tail(x, 1)
+        expected = (*tails, brute.t_critical(b))
         assert row == pytest.approx(expected, rel=1e-8, abs=0)
 
 
 def test_t_tail_tends_to_the_normal_one_for_huge_tables(evaluate):
-    found = evaluate(lambda dof: distributions.t_two_sided(F.lit(3.0), dof), [9e7, 2e8, 1e13], "double")
+    found = evaluate(
+        lambda dof: distributions.t_two_sided(F.lit(3.0), dof), [9e7, 2e8, 1e13], "double"
+    )
     assert found == pytest.approx([brute.normal_two_sided(3)] * 3, rel=1e-6)
 
 
@@ -97,17 +108,21 @@ def test_tails_of_undefined_and_extreme_statistics(evaluate):
     values = [None, math.nan, -1.0, 0.0, 1e300, math.inf]
     expected = [None, None, None, 1, 0, 0]
     assert evaluate(lambda x: distributions.chi2_tail(x, F.lit(3)), values, "double") == expected
-    assert evaluate(lambda x: distributions.f_tail(x, F.lit(3), F.lit(9)), values, "double") == expected
+    f_tails = evaluate(lambda x: distributions.f_tail(x, F.lit(3), F.lit(9)), values, "double")
+    assert f_tails == expected
 
 
 def test_normal_quantiles(evaluate):
     shares = [1e-8, 0.001, 0.3, 0.5, 0.975]
     expected = [NormalDist().inv_cdf(p) for p in shares]
-    assert evaluate(distributions.normal_quantile, shares, "double") == pytest.approx(expected, rel=1e-9)
+    found = evaluate(distributions.normal_quantile, shares, "double")
+    assert found == pytest.approx(expected, rel=1e-9)
 
 
 def test_studentised_range_matches_published_tables(spark):
-    table = [(2, 1.0, 17.969), (10, 2.0, 13.988), (3, 10.0, 3.877), (5, 20.0, 4.232), (8, 1e9, 4.286)]
+    table = [
+        (2, 1.0, 17.969), (10, 2.0, 13.988), (3, 10.0, 3.877), (5, 20.0, 4.232), (8, 1e9, 4.286)
+    ]
     found = small_table(spark, table, "k int, dof double, q double").select(
         distributions.studentised_range_quantile(F.lit(0.95), "k", "dof"),
         distributions.studentised_range_tail("q", "k", "dof"),

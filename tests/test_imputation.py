@@ -47,7 +47,9 @@ def test_chained_regressions(spark, source, clean_households):
     determined = rows.milieu != "Nomade"
     expected = pd.concat([np.exp(values.i), np.exp(values.s), values.n, gaps.sum(axis=1)], axis=1)
     found = households.household_chained_impute(spark, source).toPandas().set_index("id_menage")
-    assert_rows(found.loc[rows.index[determined]].itertuples(), expected[determined].itertuples(), 1e-7)
+    assert_rows(
+        found.loc[rows.index[determined]].itertuples(), expected[determined].itertuples(), 1e-7
+    )
     assert found.notna().all(axis=None)
     assert found.income[rows.income.dropna().index].equals(rows.income.dropna())
 
@@ -62,7 +64,9 @@ def test_multiple_imputation(spark, source, clean_households, tmp_path):
     means, within = logs.mean(), logs.var() / len(logs)
     shared = (means.mean(), means.var(), within.mean() + 1.2 * means.var())
     each = enumerate(zip(means, within), start=1)
-    assert_rows(pooled, [(no, len(logs), (~known).sum(), *own, *shared) for no, own in each], 1e-6, 0)
+    assert_rows(
+        pooled, [(no, len(logs), (~known).sum(), *own, *shared) for no, own in each], 1e-6, 0
+    )
 
     x = brute.design_matrix([], clean_households[FACTORS])
     fitted = x @ brute.least_squares(x[known], np.log(income[known]))
@@ -86,7 +90,9 @@ def test_benchmark_estimates_use_visible_rows_only(spark, source, clean_househol
             "median": seen.income.median(),
             "group_median": peers[hidden],
             "knn": [estimate for _, estimate, _ in nearest_incomes(seen)],
-            "chained": np.exp(x[hidden] @ brute.least_squares(x[~hidden], np.log(pool.income[~hidden]))),
+            "chained": np.exp(
+                x[hidden] @ brute.least_squares(x[~hidden], np.log(pool.income[~hidden]))
+            ),
         }
         assert hidden.groupby(pool.milieu).mean().tolist() == pytest.approx(chances, abs=0.08)
         assert trial[~hidden].filter(like="by_").isna().all(axis=None)

@@ -23,7 +23,11 @@ CLOSE = {"tolerance": 1e-7, "floor": 1e-13}
 
 @pytest.fixture(scope="module")
 def results(source) -> pd.DataFrame:
-    names = {"heures_etude_semaine": "hours", "note_controle_continu": "coursework", "note_examen": "mark"}
+    names = {
+        "heures_etude_semaine": "hours",
+        "note_controle_continu": "coursework",
+        "note_examen": "mark",
+    }
     return read_pandas(source, "etudiants").rename(columns=names).replace(np.inf, np.nan)
 
 
@@ -75,7 +79,9 @@ def test_two_group_ranks(spark, source, marks, clean_households, any_size):
     by_tutoring, by_area = marks.groupby("tutorat").mark, clean_households.groupby("milieu").income
     samples = {
         "mark_by_tutoring": (by_tutoring.get_group("Oui"), by_tutoring.get_group("Non")),
-        "income_by_area": (by_area.get_group("Urbain").dropna(), by_area.get_group("Rural").dropna()),
+        "income_by_area": (
+            by_area.get_group("Urbain").dropna(), by_area.get_group("Rural").dropna()
+        ),
     }
     expected = []
     for name, (a, b) in samples.items():
@@ -94,7 +100,13 @@ def test_paired_marks(spark, source, results):
     plus, minus = ranks[moved > 0].sum(), ranks[moved < 0].sum()
     variance = n * (n + 1) * (2 * n + 1) / 24 - brute.tie_term(moved.abs()) / 48
     z = (plus - n * (n + 1) / 4) / math.sqrt(variance)
-    paired = (len(gains), gains.mean(), gains.mean() / gains.std(), t, brute.t_two_sided(t, len(gains) - 1))
+    paired = (
+        len(gains),
+        gains.mean(),
+        gains.mean() / gains.std(),
+        t,
+        brute.t_two_sided(t, len(gains) - 1),
+    )
     signed = (n, plus, minus, z, brute.normal_two_sided(z))
     assert_rows(students.paired_mark_tests(spark, source), [paired + signed], **CLOSE)
 
@@ -172,7 +184,13 @@ def test_tutoring_and_admission(spark, source, results):
 
 
 def test_fisher_is_exact_for_large_lopsided_and_symmetric_tables(spark):
-    tables = [(1500, 1400, 1300, 1600), (0, 900, 40, 3), (30, 20, 20, 30), (1, 0, 0, 1), (2, 10**7, 9, 10**7)]
+    tables = [
+        (1500, 1400, 1300, 1600),
+        (0, 900, 40, 3),
+        (30, 20, 20, 30),
+        (1, 0, 0, 1),
+        (2, 10**7, 9, 10**7),
+    ]
     frame = small_table(spark, tables, "a bigint, b bigint, c bigint, d bigint")
     found = two_by_two_tests(frame, list("abcd"), list("abcd")).select(*"abcd", "fisher_p")
     assert_rows(found, [(*table, brute.fisher(*table)) for table in tables], 1e-7, floor=0)
@@ -183,13 +201,17 @@ def test_correlations(spark, source, results):
     n, expected = len(rows), []
     for method, values in (("pearson", rows), ("spearman", rows.rank())):
         r = values.corr().iloc[0, 1]
-        expected.append((method, n, r, brute.t_two_sided(r * math.sqrt((n - 2) / (1 - r * r)), n - 2)))
+        expected.append(
+            (method, n, r, brute.t_two_sided(r * math.sqrt((n - 2) / (1 - r * r)), n - 2))
+        )
     x, y = (np.sign(column[:, None] - column) for column in rows.to_numpy().T)
     pairs = np.sum(x * x) * np.sum(y * y)
     triples = np.prod([np.sum(s.sum(axis=1) ** 2) - np.sum(s * s) for s in (x, y)])
     sd = math.sqrt(triples / (n * (n - 1) * (n - 2)) + pairs / (2 * n * (n - 1)))
     surplus = np.sum(x * y) / 2
-    expected.append(("kendall", n, 2 * surplus / math.sqrt(pairs), brute.normal_two_sided(surplus / sd)))
+    expected.append(
+        ("kendall", n, 2 * surplus / math.sqrt(pairs), brute.normal_two_sided(surplus / sd))
+    )
     assert_rows(students.study_hours_correlation_tests(spark, source), expected, 1e-7, floor=0)
 
 
@@ -197,9 +219,9 @@ def test_shapiro_wilk_matches_published_examples(spark):
     samples = {
         "weights": [148, 154, 158, 160, 161, 162, 166, 170, 182, 195, 236],
         "mileages": [
-            21.0, 21.0, 22.8, 21.4, 18.7, 18.1, 14.3, 24.4, 22.8, 19.2, 17.8, 16.4, 17.3, 15.2, 10.4,
-            10.4, 14.7, 32.4, 30.4, 33.9, 21.5, 15.5, 15.2, 13.3, 19.2, 27.3, 26.0, 30.4, 15.8, 19.7,
-            15.0, 21.4,
+            *(21.0, 21.0, 22.8, 21.4, 18.7, 18.1, 14.3, 24.4, 22.8, 19.2, 17.8),
+            *(16.4, 17.3, 15.2, 10.4, 10.4, 14.7, 32.4, 30.4, 33.9, 21.5, 15.5),
+            *(15.2, 13.3, 19.2, 27.3, 26.0, 30.4, 15.8, 19.7, 15.0, 21.4),
         ],
         "three": [1, 2, 4],
         "two": [1, 2],
@@ -215,14 +237,20 @@ def test_shapiro_wilk_matches_published_examples(spark):
         ("one", 1, None, None, False),
         ("equal", 7, None, None, True),
     ]
-    assert_rows(shapiro_wilk(small_table(spark, rows, "g string, x double"), "x", ["g"]), expected, floor=1e-5)
+    assert_rows(
+        shapiro_wilk(small_table(spark, rows, "g string, x double"), "x", ["g"]),
+        expected,
+        floor=1e-5,
+    )
 
 
 def test_exam_normality_is_near_the_squared_plot_correlation(spark, source, marks):
     for row in students.exam_normality_test(spark, source).where("n > 50").collect():
         x = np.sort(marks.mark[marks.tutorat == row.tutorat])
         scores = [NormalDist().inv_cdf((i + 0.625) / (len(x) + 0.25)) for i in range(len(x))]
-        assert (row.n, row.w) == pytest.approx((len(x), np.corrcoef(x, scores)[0, 1] ** 2), abs=0.004)
+        assert (row.n, row.w) == pytest.approx(
+            (len(x), np.corrcoef(x, scores)[0, 1] ** 2), abs=0.004
+        )
 
 
 def resampled_medians(values: pd.Series, seed: int) -> np.ndarray:

@@ -7,7 +7,6 @@ from statistics import NormalDist
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from tamis.operators.features.encoding import fit_indicators
 from tamis.operators.features.power import fit_yeo_johnson
@@ -30,9 +29,12 @@ def test_splits_are_exact_and_independent_of_row_order(spark, source):
 
 
 def test_samples_are_repeatable_and_without_replacement(spark, source):
-    drawn = sorted(rows_of(customers.customer_seeded_sample(spark, source).select("draw_no", "id_client")))
+    drawn = sorted(
+        rows_of(customers.customer_seeded_sample(spark, source).select("draw_no", "id_client"))
+    )
     numbers, names = zip(*drawn)
-    assert numbers == tuple(range(1, 301)) and len(set(names)) == 300 and list(names) != sorted(names)
+    assert numbers == tuple(range(1, 301))
+    assert len(set(names)) == 300 and list(names) != sorted(names)
     everyone = read_table(spark, source, "clients_mobile").select("id_client").repartition(5)
     shuffled = sorted(rows_of(draw_sample(everyone, "id_client", 10**6)))
     assert shuffled[:300] == drawn and len(shuffled) == everyone.count()
@@ -63,10 +65,14 @@ def test_learned_levels_apply_to_new_rows(spark):
 
 def test_a_learned_selection_applies_to_new_rows(spark):
     generator = np.random.default_rng(0)
-    rows = [(no % 2, (generator.normal(size=6) + [0, 3 * (no % 2), 0, 0, no % 2, 0]).tolist()) for no in range(200)]
+    rows = [
+        (no % 2, (generator.normal(size=6) + [0, 3 * (no % 2), 0, 0, no % 2, 0]).tolist())
+        for no in range(200)
+    ]
     positions = fit_selection(small_table(spark, rows, "y int, x array<double>"), "x", "y", keep=2)
     new = small_table(spark, [([9.0, 8.0, 7.0],)], "x array<double>")
-    assert (positions, new.select(selected_features("x", positions)).first()[0]) == ([1, 4], [8.0, None])
+    assert positions == [1, 4]
+    assert new.select(selected_features("x", positions)).first()[0] == [8.0, None]
 
 
 @pytest.mark.parametrize("shift", [0.0, -4.0, -100.0])
@@ -82,9 +88,13 @@ def test_the_power_transform_takes_any_sign_and_applies_to_other_rows(spark, shi
 
 def test_income_power_transform(spark, source):
     rows = households.income_power_transform(spark, source).toPandas()
-    assert rows.exponent[0] == pytest.approx(brute.yeo_johnson_exponent(rows.income.values), abs=1e-5)
+    assert rows.exponent[0] == pytest.approx(
+        brute.yeo_johnson_exponent(rows.income.values), abs=1e-5
+    )
     shaped = brute.yeo_johnson(rows.income.values, rows.exponent[0])
-    assert rows.transformed.values == pytest.approx((shaped - shaped.mean()) / shaped.std(), abs=1e-8)
+    assert rows.transformed.values == pytest.approx(
+        (shaped - shaped.mean()) / shaped.std(), abs=1e-8
+    )
 
 
 @pytest.fixture(scope="module")
@@ -99,13 +109,26 @@ def mark_model(source) -> tuple[pd.DataFrame, np.ndarray, np.ndarray]:
 def test_regression_table(spark, source, mark_model):
     rows, x, weights = mark_model
     terms = ["intercept", "note_controle_continu", "heures_etude_semaine"]
-    terms += [f"{name}={level}" for name in ("tutorat", "filiere") for level in sorted(set(rows[name]))[1:]]
+    terms += [
+        f"{name}={level}"
+        for name in ("tutorat", "filiere")
+        for level in sorted(set(rows[name]))[1:]
+    ]
     residuals, dof = rows.note_examen - x @ weights, len(x) - len(terms)
     errors = np.sqrt(np.diag(np.linalg.inv(x.T @ x)) * (residuals**2).sum() / dof)
     r2, critical = 1 - residuals.var() / rows.note_examen.var(), brute.t_critical(dof)
     shared = (len(x), r2, 1 - (1 - r2) * (len(x) - 1) / dof)
     expected = [
-        (term, b, e, b / e, brute.t_two_sided(b / e, dof), b - critical * e, b + critical * e, *shared)
+        (
+            term,
+            b,
+            e,
+            b / e,
+            brute.t_two_sided(b / e, dof),
+            b - critical * e,
+            b + critical * e,
+            *shared,
+        )
         for term, b, e in zip(terms, weights, errors)
     ]
     assert_rows(students.exam_mark_regression(spark, source), expected, 1e-7, floor=0)
@@ -124,7 +147,9 @@ def test_residual_diagnostics(spark, source, mark_model, tmp_path):
 
 
 def test_a_regression_that_is_not_unique_reports_nothing(spark, tmp_path):
-    rows = [(f"E{no}", "Droit", "F", 0.1 * no, "Oui", 0.3 * no, no * no % 7.0, "Oui") for no in range(9)]
+    rows = [
+        (f"E{no}", "Droit", "F", 0.1 * no, "Oui", 0.3 * no, no * no % 7.0, "Oui") for no in range(9)
+    ]
     source = write_tables(tmp_path, etudiants=rows)
     assert {row[1:] for row in students.exam_mark_regression(spark, source).collect()} == {
         (*[None] * 6, 9, None, None)
@@ -144,7 +169,9 @@ def test_income_holdout(spark, source, clean_households):
     assert found.predicted_log[seen].values == pytest.approx(expected)
     r2 = 1 - ((y - found.predicted_log)[test] ** 2).mean() / y[test].var(ddof=0)
     assert found.test_r2.values == pytest.approx(r2)
-    assert found.test_mae.values == pytest.approx((rows.income - found.predicted_income)[test].abs().mean())
+    assert found.test_mae.values == pytest.approx(
+        (rows.income - found.predicted_income)[test].abs().mean()
+    )
 
 
 def prepared(rows: pd.DataFrame, training: pd.Series) -> np.ndarray:
@@ -159,7 +186,9 @@ def prepared(rows: pd.DataFrame, training: pd.Series) -> np.ndarray:
     columns = []
     for name in ("persons", "age", "income", "spending"):
         values = rows[name].fillna(rows[name][training].median()).to_numpy()
-        columns.append(standard(brute.yeo_johnson(values, brute.yeo_johnson_exponent(values[training]))))
+        columns.append(
+            standard(brute.yeo_johnson(values, brute.yeo_johnson_exponent(values[training])))
+        )
         if rows[name][training].hasnans:
             columns.append(standard(rows[name].isna().to_numpy(float)))
     order = ["Aucun", "Coranique", "Primaire", "Secondaire", "Supérieur"]
@@ -171,7 +200,8 @@ def prepared(rows: pd.DataFrame, training: pd.Series) -> np.ndarray:
 
 
 def test_mobile_money_model(spark, source, clean_households, tmp_path):
-    found = households.mobile_money_model(spark, source, str(tmp_path)).toPandas().set_index("id_menage")
+    scores = households.mobile_money_model(spark, source, str(tmp_path))
+    found = scores.toPandas().set_index("id_menage")
     training, test = found.subset == "train", found[found.subset == "test"]
     assert (found.subset == "unlabelled").equals(found.label.isna())
     assert (test.label.value_counts() - found.label.value_counts() / 4).abs().max() < 1
@@ -180,7 +210,9 @@ def test_mobile_money_model(spark, source, clean_households, tmp_path):
     assert found.probability.values == pytest.approx(expected, abs=1e-5)
     report = read_pandas(tmp_path, "mobile_money_accuracy").iloc[0]
     assert report.accuracy == pytest.approx((test.label == test.predicted).mean())
-    assert report.baseline_accuracy == pytest.approx((test.label == found.label[training].mode()[0]).mean())
+    assert report.baseline_accuracy == pytest.approx(
+        (test.label == found.label[training].mode()[0]).mean()
+    )
     coefficients = read_pandas(tmp_path, "mobile_money_coefficients").coefficient
     assert len(coefficients) == x.shape[1] and coefficients.is_monotonic_increasing
 
@@ -190,14 +222,20 @@ def test_grid_search_relearns_everything_in_each_fold(spark, source, clean_house
     y = (rows.utilise_mobile_money == "Oui").to_numpy(int)
     labels = small_table(spark, zip(rows.index, y), "id string, label int")
     split = stratified_split(labels, "id", ["label"], test_share=0).toPandas().set_index("id")
-    folds = [(prepared(rows, mask), mask.values) for mask in (split.fold[rows.index] != no for no in range(5))]
+    folds = [
+        (prepared(rows, mask), mask.values)
+        for mask in (split.fold[rows.index] != no for no in range(5))
+    ]
     found = households.mobile_money_grid_search(spark, source, str(tmp_path)).collect()
-    assert [row.chosen for row in found] == [row is max(found, key=lambda r: r.auc_mean) for row in found]
+    assert [row for row in found if row.chosen] == [max(found, key=lambda row: row.auc_mean)]
     for row in found:
-        scores = [brute.auc(brute.logistic(x[fit], y[fit], row.c)(x[~fit]), y[~fit]) for x, fit in folds]
+        scores = [
+            brute.auc(brute.logistic(x[fit], y[fit], row.c)(x[~fit]), y[~fit]) for x, fit in folds
+        ]
         expected = [len(y), *scores, np.mean(scores), np.std(scores)]
-        assert [row.n, *row.fold_aucs, row.auc_mean, row.auc_sd] == pytest.approx(expected, abs=5e-4)
-    assert (tmp_path / "mobile_money_tuned" / "metadata" / "_SUCCESS").exists()
+        figures = [row.n, *row.fold_aucs, row.auc_mean, row.auc_sd]
+        assert figures == pytest.approx(expected, abs=5e-4)
+    assert (tmp_path / "mobile_money_tuned" / "_SUCCESS").exists()
 
 
 def test_admission_models(spark, source, tmp_path):
@@ -209,11 +247,15 @@ def test_admission_models(spark, source, tmp_path):
     raw = read_pandas(source, "etudiants").replace(np.inf, np.nan).drop(columns="note_examen")
     rows = raw[raw.admis.isin(["Oui", "Non"])].dropna().set_index("id_etudiant")
     y = (rows.pop("admis") == "Oui").to_numpy(int)
-    split = stratified_split(small_table(spark, zip(rows.index, y), "id string, y int"), "id", ["y"])
+    split = stratified_split(
+        small_table(spark, zip(rows.index, y), "id string, y int"), "id", ["y"]
+    )
     test = split.toPandas().set_index("id").is_test[rows.index].values
     numbers = rows.select_dtypes(float)
     standard = (numbers - numbers[~test].mean()) / numbers[~test].std(ddof=0)
-    x = np.column_stack([standard, pd.get_dummies(rows.filiere), rows.tutorat == "Oui", rows.sexe == "M"])
+    x = np.column_stack(
+        [standard, pd.get_dummies(rows.filiere), rows.tutorat == "Oui", rows.sexe == "M"]
+    )
     scores = brute.logistic(x[~test], y[~test])(x[test])
     tested = found.dropna().set_index("metric")
     assert set(tested.model) == {"logistic"} and set(found.n) == {len(rows)}

@@ -65,7 +65,8 @@ def test_a_lookup_that_is_too_big_is_salted_instead_of_broadcast(frame, large, c
 
 def test_partial_results_are_combined_in_a_tree(spark, large):
     rows = spark.range(1000, numPartitions=7)
-    assert fold_batches(rows, lambda batch: [batch.num_rows, sum(batch[0].to_pylist())]) == [1000, 499_500]
+    totals = fold_batches(rows, lambda batch: [batch.num_rows, sum(batch[0].to_pylist())])
+    assert totals == [1000, 499_500]
     assert fold_batches(rows.limit(0), lambda batch: 1) is None
 
 
@@ -73,7 +74,8 @@ def test_connected_components_of_a_path_a_star_and_a_loop(spark, any_size):
     path = [(node + 1, node) for node in range(10, 22)]
     star = [(99, node) for node in range(50, 60)]
     edges = small_table(spark, [*path, *star, *star, (7, 7)], "x int, y int")
-    expected = [(node, 10) for node in range(10, 23)] + [(node, 50) for node in [*range(50, 60), 99]]
+    expected = [(node, 10) for node in range(10, 23)]
+    expected += [(node, 50) for node in [*range(50, 60), 99]]
     assert_rows(connected_components(edges), expected)
 
 

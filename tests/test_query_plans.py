@@ -16,7 +16,11 @@ def shuffles(plan: str) -> int:
 
 @pytest.mark.parametrize(
     "job",
-    [households.income_outlier_flags, households.income_scalers, households.living_standard_terciles],
+    [
+        households.income_outlier_flags,
+        households.income_scalers,
+        households.living_standard_terciles,
+    ],
 )
 def test_learned_statistics_are_applied_without_a_shuffle_or_python(spark, source, job, capsys):
     plan = physical_plan(job(spark, source), capsys)
@@ -29,7 +33,8 @@ def test_only_the_needed_columns_are_read(spark, source, capsys):
 
 
 def test_a_text_condition_reaches_the_scan(spark, source, capsys):
-    assert "EqualTo(milieu,Rural)" in physical_plan(households.household_text_filter(spark, source), capsys)
+    plan = physical_plan(households.household_text_filter(spark, source), capsys)
+    assert "EqualTo(milieu,Rural)" in plan
 
 
 def test_sales_are_cleaned_in_the_jvm(spark, source, capsys):

@@ -43,19 +43,25 @@ def test_an_unfinished_clean_table_is_rebuilt_from_a_csv_export(spark, source, t
     assert_matches_sql(summary, plain_sql()["regional_sales_summary"], source)
 
 
-def test_reports_need_no_raw_export_once_the_clean_table_is_stored(spark, store, clean_sales, tmp_path):
+def test_reports_need_no_raw_export_once_the_clean_table_is_stored(
+    spark, store, clean_sales, tmp_path
+):
     page = sales.sales_date_numbering(spark, str(tmp_path), store, 10, 15, include_end=True)
     assert sorted(row.row_no for row in page.collect()) == list(range(10, 16))
     assert sales.sales_date_numbering(spark, str(tmp_path), store, 10, 15).count() == 5
 
 
 def test_the_caller_can_add_rules(spark, source, clean_sales):
-    report = sales.till_validation_rules(spark, source, more_clean_rules=[require("shop", "boutique > ''")])
+    report = sales.till_validation_rules(
+        spark, source, more_clean_rules=[require("shop", "boutique > ''")]
+    )
     assert report.where("rule_name = 'shop'").first().n_failed == clean_sales.boutique.isna().sum()
 
 
 def unaccented(name: str) -> str:
-    return "".join(c for c in unicodedata.normalize("NFKD", name) if unicodedata.category(c) != "Mn")
+    return "".join(
+        c for c in unicodedata.normalize("NFKD", name) if unicodedata.category(c) != "Mn"
+    )
 
 
 def repaired(spelling: str) -> str | None:
@@ -68,10 +74,22 @@ def repaired(spelling: str) -> str | None:
 def test_region_spellings(spark, source):
     official = set(read_pandas(source, "regions_ref").region)
     counts = read_pandas(source, "ventes").region.value_counts()
-    normal = {raw: " ".join(raw.split()).title().replace("St-Orvel", "Saint-Orvel") for raw in counts.index}
+    normal = {
+        raw: " ".join(raw.split()).title().replace("St-Orvel", "Saint-Orvel")
+        for raw in counts.index
+    }
     variants, bare = Counter(normal.values()), set(map(unaccented, official))
     expected = [
-        (raw, counts[raw], name, variants[name], name in official, unaccented(name), unaccented(name) in bare, repaired(raw))
+        (
+            raw,
+            counts[raw],
+            name,
+            variants[name],
+            name in official,
+            unaccented(name),
+            unaccented(name) in bare,
+            repaired(raw),
+        )
         for raw, name in normal.items()
     ]
     assert_rows(sales.region_spelling_variants(spark, source), expected)
@@ -115,7 +133,9 @@ def test_target_rates_come_from_the_other_folds_only(spark, source, store):
     for (shop, fold), own in rows.groupby(["boutique", "fold"]):
         others = rows[rows.fold != fold]
         peers = others[others.boutique == shop]
-        assert own.shop_target_rate.values == pytest.approx((peers if len(peers) else others).target.mean())
+        assert own.shop_target_rate.values == pytest.approx(
+            (peers if len(peers) else others).target.mean()
+        )
         assert own.shop_frequency.values == pytest.approx((rows.boutique == shop).mean())
 
 

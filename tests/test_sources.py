@@ -9,7 +9,7 @@ import pytest
 
 from tamis.plans.households import household_clean, household_format_export, survey_csv_import
 from tamis.plans.weather import station_json_flatten, weather_clean
-from tamis.sources.checkpoints import materialise
+from tamis.sources.checkpoints import checkpoint, materialise
 from tamis.sources.delimited import Dialect, import_files, read_files
 from tamis.sources.tables import read_table
 from tests.support import assert_rows, read_pandas
@@ -83,7 +83,13 @@ def test_service_answers_are_flattened_record_by_record(spark, source, tmp_path)
     arrays = {key: value for key, value in parsed.items() if isinstance(value, list)}
     numbers = ("station.coord.lat", "station.coord.lon", "mesures.temp")
     expected = [
-        (key, at, leaf(x, "id", int), leaf(x, "station.nom", str), *(leaf(x, p, float, int) for p in numbers))
+        (
+            key,
+            at,
+            leaf(x, "id", int),
+            leaf(x, "station.nom", str),
+            *(leaf(x, p, float, int) for p in numbers),
+        )
         for key, records in arrays.items()
         for at, x in enumerate(records)
     ]
@@ -122,9 +128,10 @@ def test_an_absent_table_is_named(spark, tmp_path):
         read_table(spark, str(tmp_path), "ventes")
 
 
-def test_checkpoints_go_to_the_shared_folder_of_the_session(spark):
+@pytest.mark.parametrize(("keep", "pattern"), [(checkpoint, "*/rdd-*"), (materialise, "scratch-*")])
+def test_intermediate_results_go_to_the_shared_folder_of_the_session(spark, keep, pattern):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
-    before = set(shared.glob("*/rdd-*"))
-    stored = materialise(spark.range(5))
-    assert set(shared.glob("*/rdd-*")) - before
+    before = set(shared.glob(pattern))
+    stored = keep(spark.range(5))
+    assert set(shared.glob(pattern)) - before
     assert stored.count() == 5

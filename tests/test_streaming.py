@@ -56,7 +56,9 @@ def test_takings_drop_repeats_across_batches_and_restarts(spark, source, clean_s
 def test_streamed_scores_equal_the_batch_scores(spark, source, tmp_path):
     batch = mobile_money_model(spark, source, str(tmp_path / "out"))
     expected = rows_of(batch.select("id_menage", "probability", "predicted"))
-    assert_rows(run_with_a_stop(spark, "stream_household_scoring", "menages", source, tmp_path), expected)
+    assert_rows(
+        run_with_a_stop(spark, "stream_household_scoring", "menages", source, tmp_path), expected
+    )
     assert_rows(streaming.stream_household_scoring(spark, source), expected, floor=1e-7)
 
 
