@@ -7,8 +7,10 @@ measures all starts on every row, and the best of each search goes on until it h
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import zip_longest
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,10 @@ from tamis.operators.geometry import squared_distances, squared_norms
 from tamis.sources.tables import small_table
 
 STARTS = 10
-MAX_PASSES = 100
+
+# Each start is the best of this many seedings on the sample, where trying costs next to nothing.
+_SEEDINGS = 4
+_MAX_STEPS = 100
 
 # A clustering has converged when at most this share of its rows would still change cluster.
 _SETTLED_SHARE = 0.002
@@ -38,6 +43,13 @@ class Search:
     subset: str = EVERY_ROW
 
 
+class Run(NamedTuple):
+    """One start of a search."""
+
+    search: Search
+    start: int
+
+
 @dataclass(frozen=True)
 class Clustering:
     """Rows belong to the nearest of the ``centres``; ``sizes`` and ``means`` are then exact.
@@ -73,13 +85,12 @@ def _means(sizes: np.ndarray, sums: np.ndarray, centres: np.ndarray) -> np.ndarr
     return np.divide(sums, sizes[:, None], out=centres.copy(), where=sizes[:, None] > 0)
 
 
-def _start(
-    points: np.ndarray, weights: np.ndarray, k: int, seed: Sequence[int], steps: int
+def _seed(
+    points: np.ndarray, weights: np.ndarray, k: int, generator: np.random.Generator
 ) -> np.ndarray:
-    """Greedy k-means++ on distinct weighted points, followed by Lloyd steps on them."""
+    """Greedy k-means++ on distinct weighted points; all of them if there are no more than k."""
     if len(points) <= k:
         return points
-    generator = np.random.default_rng(seed)
     chosen, gaps, pull = [], np.inf, weights
     for _ in range(k):
         n_trials = 2 + int(np.log(k)) if chosen else 1
@@ -88,7 +99,12 @@ def _start(
         best = np.argmin(outcomes @ weights)
         chosen.append(trials[best])
         gaps, pull = outcomes[best], outcomes[best] * weights
-    centres, weighted = points[chosen], points * weights[:, None]
+    return points[chosen]
+
+
+def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray, steps: int) -> np.ndarray:
+    """Lloyd steps on weighted points."""
+    k, weighted = len(centres), points * weights[:, None]
     for _ in range(steps):
         labels, before = nearest(points, centres), centres
         sizes = np.bincount(labels, weights, k)
@@ -98,90 +114,100 @@ def _start(
     return np.unique(centres, axis=0)
 
 
-def _starting_centres(
-    points: Points, searches: Sequence[Search], starts: int, steps: int
-) -> dict[tuple[int, int], np.ndarray]:
-    """Centres for every (search, start), worked out in parallel."""
+def _starting_centres(points: Points, runs: Sequence[Run]) -> list[np.ndarray]:
+    """The centres that each run starts from, worked out on the sample in parallel tasks."""
     sample, spark = points.sample, points.rows.sparkSession
 
-    def settle(batch: pa.RecordBatch) -> dict:
-        found = {}
-        for task in batch.column(0).to_pylist():
-            start, number = divmod(task, len(searches))
-            search = searches[number]
-            seed = (search.seed % 2**64, start)
-            found[number, start] = _start(*sample.of(search.subset), search.k, seed, steps)
-        return found
+    def prepare(run: Run) -> np.ndarray:
+        x, weights = sample.of(run.search.subset)
+        generator = np.random.default_rng((run.search.seed % 2**64, run.start))
+        seedings = (_seed(x, weights, run.search.k, generator) for _ in range(_SEEDINGS))
+        settled = (_settle(x, weights, centres, _MAX_STEPS) for centres in seedings)
+        return min(settled, key=lambda centres: squared_distances(centres, x).min(axis=0) @ weights)
+
+    def prepare_all(batch: pa.RecordBatch) -> dict[int, np.ndarray]:
+        return {number: prepare(runs[number]) for number in batch.column(0).to_pylist()}
 
-    n_tasks = len(searches) * starts
-    tasks = spark.range(n_tasks, numPartitions=min(n_tasks, spark.sparkContext.defaultParallelism))
-    return {run: centres for run, centres in fold_batches(tasks, settle).items() if len(centres)}
+    tasks = min(len(runs), spark.sparkContext.defaultParallelism)
+    found = fold_batches(spark.range(len(runs), numPartitions=tasks), prepare_all)
+    return [found[number] for number in range(len(runs))]
 
 
 def _lloyd_pass(
     points: Points,
-    searches: Sequence[Search],
-    runs: Mapping[tuple[int, int], np.ndarray],
-    earlier: Mapping[tuple[int, int], np.ndarray],
-) -> dict[tuple[int, int], tuple[Clustering, int]]:
-    """One scan: each run's clustering, and how many rows moved since its ``earlier`` centres."""
+    subsets: Sequence[str],
+    centres: Sequence[np.ndarray],
+    earlier: Sequence[np.ndarray] = (),
+) -> list[tuple[Clustering, int]]:
+    """One scan: each subset's clustering by its centres, and the rows moved since ``earlier``."""
     axes = points.axes
 
-    def tally(batch: pa.RecordBatch) -> dict:
-        subsets = {searches[number].subset for number, _ in runs}
-        members = {name: as_matrix(batch.filter(batch.column(name)), axes) for name in subsets}
-        sums = {}
-        for run, centres in runs.items():
-            x, k = members[searches[run[0]].subset], len(centres)
-            labels = nearest(x, centres)
-            moved = np.count_nonzero(labels != nearest(x, earlier[run])) if run in earlier else 0
+    def tally(batch: pa.RecordBatch) -> list:
+        members = {name: as_matrix(batch.filter(batch.column(name)), axes) for name in set(subsets)}
+        sums = []
+        for subset, own, before in zip_longest(subsets, centres, earlier):
+            x, k = members[subset], len(own)
+            labels = nearest(x, own)
+            moved = 0 if before is None else np.count_nonzero(labels != nearest(x, before))
             sizes, squares = np.bincount(labels, minlength=k), np.einsum("ij,ij", x, x)
-            sums[run] = [sizes, _cluster_sums(labels, x, k), squares, moved]
+            sums.append([sizes, _cluster_sums(labels, x, k), squares, moved])
         return sums
 
-    outcomes = {}
-    for run, (sizes, sums, squares, moved) in fold_batches(points.coordinates, tally).items():
-        means = _means(sizes, sums, runs[run])
+    outcomes = []
+    for own, (sizes, sums, squares, moved) in zip(centres, fold_batches(points.coordinates, tally)):
+        means = _means(sizes, sums, own)
         inertia = max(float(squares - np.sum(sums * means)), 0.0)
-        outcomes[run] = Clustering(runs[run], sizes, means, inertia), moved
+        outcomes.append((Clustering(own, sizes, means, inertia), moved))
     return outcomes
 
 
+def _no_clusters(points: Points) -> Clustering:
+    nowhere = np.empty((0, len(points.axes)))
+    return Clustering(nowhere, np.empty(0, int), nowhere, 0.0)
+
+
+def _best_starts(points: Points, runs: Sequence[Run]) -> dict[Search, Clustering]:
+    subsets, best = [run.search.subset for run in runs], {}
+    for run, (found, _) in zip(runs, _lloyd_pass(points, subsets, _starting_centres(points, runs))):
+        # The margin keeps the order of summation from picking the winner among equals.
+        if run.search not in best or found.inertia < best[run.search].inertia * (1 - 1e-9):
+            best[run.search] = found
+    return best
+
+
 def fit_kmeans(
-    points: Points, searches: Sequence[Search], starts: int = STARTS, max_passes: int = MAX_PASSES
+    points: Points, searches: Sequence[Search], starts: int = STARTS
 ) -> list[Clustering]:
     """The clustering of least inertia that each search finds; without rows it has no clusters."""
-    nowhere = np.empty((0, len(points.axes)))
-    results = [Clustering(nowhere, np.empty(0, int), nowhere, 0.0)] * len(searches)
-    runs = _starting_centres(points, searches, starts, max(max_passes, 10)) if searches else {}
-    if not runs:
-        return results
-
-    first = {run: found for run, (found, _) in _lloyd_pass(points, searches, runs, {}).items()}
-    best = {}
-    # Inertias are compared at nine digits, so that the order of summation cannot pick the winner.
-    for run in sorted(first, key=lambda run: (float(f"{first[run].inertia:.9g}"), run)):
-        best.setdefault(run[0], run)
-    for number, run in best.items():
-        results[number] = first[run]
-
-    active = list(best.values())
-    for _ in range(max_passes - 1):
-        centres = {run: results[run[0]].centres for run in active}
-        means = {run: results[run[0]].means for run in active}
-        for run, (clustering, moved) in _lloyd_pass(points, searches, means, centres).items():
-            if moved <= _SETTLED_SHARE * clustering.sizes.sum():
-                active.remove(run)
-            else:
-                results[run[0]] = clustering
+    active = [search for search in searches if points.sample.weights[search.subset].any()]
+    runs = [Run(search, start) for start in range(starts) for search in active]
+    best = _best_starts(points, runs) if runs else {}
+    for _ in range(_MAX_STEPS):
         if not active:
             break
-    return results
+        stepped = _lloyd_pass(
+            points,
+            subsets=[search.subset for search in active],
+            centres=[best[search].means for search in active],
+            earlier=[best[search].centres for search in active],
+        )
+        unsettled = {
+            search: clustering
+            for search, (clustering, moved) in zip(active, stepped)
+            if moved > _SETTLED_SHARE * clustering.sizes.sum()
+        }
+        best, active = best | unsettled, list(unsettled)
+    return [best.get(search) or _no_clusters(points) for search in searches]
 
 
 def micro_clusters(points: Points, count: int, seed: int = DEFAULT_SEED) -> Clustering:
     """Many small clusters that summarise all rows, from a single scan."""
-    return fit_kmeans(points, [Search(count, seed)], starts=1, max_passes=1)[0]
+    if not points.n:
+        return _no_clusters(points)
+    x, weights = points.sample.of()
+    seeds = _seed(x, weights, count, np.random.default_rng(seed % 2**64))
+    ((clustering, _),) = _lloyd_pass(points, [EVERY_ROW], [_settle(x, weights, seeds, steps=10)])
+    return clustering
 
 
 def with_cluster(points: Points, clustering: Clustering) -> DataFrame:

@@ -22,10 +22,21 @@ DELEGATES = 300
 _BLOCK_ROWS = 64
 
 
+def _shares(weights: np.ndarray) -> np.ndarray:
+    """Thin one cluster's weights: heavy points keep their share, the first others take the rest."""
+    shares = weights / (weights.sum() or 1)
+    light = np.flatnonzero((shares > 0) & (shares < 1 / DELEGATES))
+    chosen, passed_over = light[:DELEGATES], light[DELEGATES:]
+    if len(passed_over):
+        shares[chosen] *= shares[light].sum() / shares[chosen].sum()
+        shares[passed_over] = 0
+    return shares
+
+
 def _delegates(points: Points, clusterings: Sequence[Clustering]) -> tuple[np.ndarray, np.ndarray]:
     """Delegate points, and their shares in each cluster of one clustering after another.
 
-    Each cluster takes its first members in one common shuffle, so most delegates serve several.
+    All clusters choose from one common shuffle of the sample, so most delegates serve several.
     """
     sample, weights = points.sample.of()
     shuffle = np.random.default_rng(0).permutation(len(sample))
@@ -34,11 +45,11 @@ def _delegates(points: Points, clusterings: Sequence[Clustering]) -> tuple[np.nd
     weights = np.pad(weights[shuffle], (0, len(pool) - len(sample)), constant_values=1e-12)
     columns = []
     for clustering in clusterings:
-        members = nearest(pool, clustering.centres)[:, None] == np.arange(clustering.k)
-        columns.append(weights[:, None] * (members & (members.cumsum(axis=0) <= DELEGATES)))
-    shares = np.hstack(columns)
+        labels = nearest(pool, clustering.centres)
+        columns += [_shares(weights * (labels == cluster)) for cluster in range(clustering.k)]
+    shares = np.column_stack(columns)
     serving = shares.any(axis=1)
-    return pool[serving], shares[serving] / np.maximum(shares.sum(axis=0), 1e-300)
+    return pool[serving], shares[serving]
 
 
 def _mean_distances(x: np.ndarray, delegates: np.ndarray, shares: np.ndarray) -> np.ndarray:

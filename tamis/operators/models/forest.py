@@ -40,6 +40,17 @@ class ForestSettings:
     seed: int = DEFAULT_SEED
 
 
+class _Grove(RandomForestClassificationModel):
+    """PySpark would wrap every tree in a Python object, which takes longer than growing it."""
+
+    trees = None
+
+
+class _GroveClassifier(RandomForestClassifier):
+    def _create_model(self, java_model: object) -> _Grove:
+        return _Grove(java_model)
+
+
 @dataclass(frozen=True)
 class Forest:
     """The equally large ``groves`` of a trained forest, with the array of its features."""
@@ -86,7 +97,7 @@ def fit_forest(
     )
 
     def grow(number: int) -> RandomForestClassificationModel:
-        classifier = RandomForestClassifier(
+        classifier = _GroveClassifier(
             featuresCol="_features",
             labelCol="_label",
             probabilityCol=f"_votes_{number}",

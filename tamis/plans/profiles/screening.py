@@ -3,11 +3,30 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tamis.functions.aggregates import standard_deviation
+from tamis.functions.draws import DEFAULT_SEED
 from tamis.operators.features.selection import score_features
+from tamis.operators.lookup import summarise
+from tamis.operators.models.leakage import selection_accuracies
 from tamis.sources.tables import read_table
 
 
 def best_features_by_anova(spark: SparkSession, source: str, keep: int = 20) -> DataFrame:
     """Score every feature of a wide numeric table against its class label and select the best."""
     return score_features(read_table(spark, source, "embeddings"), "embedding", "label", keep)
+
+
+def selection_leakage_check(
+    spark: SparkSession, source: str, keep: int = 20, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Show how much accuracy is overstated when features are selected before cross-validating."""
+    table = read_table(spark, source, "embeddings")
+    return summarise(
+        selection_accuracies(table, "vec_id", "embedding", "label", keep, seed=seed),
+        ["protocol"],
+        n=F.sum("n"),
+        accuracy_mean=F.avg("accuracy"),
+        accuracy_sd=standard_deviation("accuracy", ddof=0),
+    )

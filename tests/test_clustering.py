@@ -142,6 +142,17 @@ def test_cluster_counts(spark, source, x):
             assert row.silhouette == pytest.approx(brute.silhouette(x, labels), abs=0.02)
 
 
+def test_silhouettes_hold_when_a_third_of_the_rows_are_equal(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(points, "SAMPLE_ROWS", 4000)
+    rows = read_pandas(data_folder("sf0.01"), "clients_mobile").head(3000)
+    rows.loc[::3, list(USAGE)] = [12.0, 8000.0, 0.4, 0.2, 24.0, 35.0]
+    source = write_tables(tmp_path, clients_mobile=rows.itertuples(index=False))
+    x = usage_space(usable_customers(source))
+    for row in customers.segment_count_selection(spark, source, counts=[2, 3]).collect():
+        exact = brute.silhouette(x, brute.kmeans(x, row.k))
+        assert row.silhouette == pytest.approx(exact, abs=0.02)
+
+
 def test_household_segments(spark, source, clean_households, tmp_path):
     rows = clean_households
     numbers = pd.concat(

@@ -12,7 +12,7 @@ from tamis.operators.features.encoding import fit_indicators
 from tamis.operators.features.power import fit_yeo_johnson
 from tamis.operators.features.selection import fit_selection, selected_features
 from tamis.operators.sampling import draw_sample, stratified_split
-from tamis.plans import customers, households, students
+from tamis.plans import customers, households, profiles, students
 from tamis.plans.customers.extracts import SECRET_VARIABLE
 from tamis.sources.tables import read_table, small_table
 from tests import brute
@@ -75,6 +75,16 @@ def test_a_learned_selection_applies_to_new_rows(spark):
     assert new.select(selected_features("x", positions)).first()[0] == [8.0, None]
 
 
+def test_selecting_before_the_folds_finds_signal_in_pure_noise(spark, tmp_path):
+    noise = np.random.default_rng(0).normal(size=(100, 2000))
+    rows = [(number, values.tolist(), number % 2) for number, values in enumerate(noise)]
+    source = write_tables(tmp_path, embeddings=[*rows, (-1, [math.nan], 0), (-2, None, 1)])
+    found = profiles.selection_leakage_check(spark, source).toPandas().set_index("protocol")
+    assert set(found.n) == {101}
+    assert found.accuracy_mean["selected_before_folds"] > 0.75
+    assert found.accuracy_mean["selected_inside_folds"] == pytest.approx(0.5, abs=0.17)
+
+
 @pytest.mark.parametrize("shift", [0.0, -4.0, -100.0])
 def test_the_power_transform_takes_any_sign_and_applies_to_other_rows(spark, shift):
     x = np.random.default_rng(0).gamma(4, 2 if shift > -50 else 8, 500).clip(max=99) + shift
