@@ -1 +1 @@
-"""Finding groups of similar rows, judging them and laying them out for viewing."""
+"""Finding groups of similar rows, evaluating them and laying them out for viewing."""

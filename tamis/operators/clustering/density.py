@@ -25,7 +25,7 @@ from tamis.operators.lookup import attach, summarise
 from tamis.operators.spatial import Cells, meet
 from tamis.sources.checkpoints import materialise
 
-# The default radius makes about this share of the rows core rows, judging by so many of them.
+# The share of core rows that the default radius aims at, and the rows used to estimate it.
 CORE_SHARE = 0.8
 _RADIUS_PROBES = 500
 

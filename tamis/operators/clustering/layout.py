@@ -9,6 +9,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tamis.functions.draws import DEFAULT_SEED
 from tamis.operators.batches import as_matrix, with_computed
@@ -68,7 +69,10 @@ def _lay_out(landmarks: np.ndarray) -> np.ndarray:
 
 
 def _place(rows: np.ndarray, landmarks: np.ndarray, places: np.ndarray) -> np.ndarray:
-    squares, count = squared_distances(rows, landmarks), min(_ANCHORS, len(landmarks))
+    """Distances to the landmarks are taken over the coordinates that each row has."""
+    known, count = np.isfinite(rows), min(_ANCHORS, len(landmarks))
+    # A row's own squared length is left out: only differences between its distances matter.
+    squares = known @ landmarks.T**2 - 2 * np.where(known, rows, 0) @ landmarks.T
     closest = np.argpartition(squares, count - 1, axis=1)[:, :count]
     shares = _affinities(np.take_along_axis(squares, closest, axis=1), _ROW_PERPLEXITY)
     anchors, position = places[closest], places[squares.argmin(axis=1)]
@@ -79,9 +83,14 @@ def _place(rows: np.ndarray, landmarks: np.ndarray, places: np.ndarray) -> np.nd
 
 
 def with_map_position(
-    points: Points, landmarks: int = LANDMARKS, seed: int = DEFAULT_SEED
+    frame: DataFrame, points: Points, landmarks: int = LANDMARKS, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """The rows with ``map_x`` and ``map_y``. Only nearness on the map has a meaning."""
+    """Add ``map_x`` and ``map_y`` on the map of the points to rows that have their axes.
+
+    Only nearness on the map has a meaning. Without any points, all rows lie at the origin.
+    """
+    if not points.n:
+        return frame.withColumns({"map_x": F.lit(0.0), "map_y": F.lit(0.0)})
     # t-SNE magnifies the last digits, which depend on the order of summation.
     axes, means = points.axes, micro_clusters(points, landmarks, seed).means.round(6)
     places = _lay_out(means)
@@ -89,4 +98,4 @@ def with_map_position(
     def locate(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
         return dict(zip(("map_x", "map_y"), _place(as_matrix(batch, axes), means, places).T))
 
-    return with_computed(points.rows, locate, "map_x double, map_y double")
+    return with_computed(frame, locate, "map_x double, map_y double")

@@ -38,18 +38,24 @@ class Sample(NamedTuple):
 
 @dataclass(frozen=True)
 class Points:
-    """``n`` materialised rows with a unique ``key``, one of the ``axes`` per variable in ``names``.
+    """``n`` stored rows with a unique ``key`` and one axis per variable in ``names``.
 
-    ``subsets`` are boolean columns that a clustering can be restricted to.
+    ``scaling`` computes each axis from the original columns, also for other rows. ``subsets`` are
+    boolean columns that a clustering can be restricted to.
     """
 
     rows: DataFrame
     n: int
     key: str
     names: Sequence[str]
-    axes: Sequence[str]
+    scaling: Mapping[str, Column]
     subsets: Sequence[str]
 
+    @property
+    def axes(self) -> list[str]:
+        """The names of the standardised columns."""
+        return list(self.scaling)
+
     @cached_property
     def coordinates(self) -> DataFrame:
         """Only the columns that a pass needs."""
@@ -93,4 +99,4 @@ def standardised_points(
     axes = {f"_z{number}": z for number, z in enumerate(scaled.values())}
     flags = {EVERY_ROW: F.lit(True), **(subsets or {})}
     rows = spread(frame.select(key, *keep, *named(axes), *named(flags)), n)
-    return Points(rows, n, key, list(values), list(axes), list(flags))
+    return Points(rows, n, key, list(values), axes, list(flags))

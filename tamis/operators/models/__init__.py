@@ -1 +1 @@
-"""Supervised models, principal axes and the metrics that judge them."""
+"""Supervised models, principal axes and the metrics that evaluate them."""

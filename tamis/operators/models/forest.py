@@ -16,7 +16,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tamis.functions.columns import total
+from tamis.functions.columns import named, total
 from tamis.functions.draws import DEFAULT_SEED, random_index
 from tamis.session import run_concurrently
 from tamis.sources.checkpoints import checkpoint
@@ -89,12 +89,14 @@ def fit_forest(
     shards = max(count for count in range(1, most + 1) if settings.trees % count == 0)
     partitions = 1 + n_rows // shards // _ROWS_PER_PARTITION
     shard = random_index(key, (settings.seed, "shard"), shards)
+    rows = training.select(key, *named({"_label": label, "_features": features, "_shard": shard}))
+    if shards > 1:
+        rows = materialise(rows, partition_by="_shard")
     classes = {"ml_attr": {"type": "nominal", "num_vals": max(n_classes, 2)}}
-    rows = training.select(
-        key,
-        label.cast("double").alias("_label", metadata=classes),
-        array_to_vector(features).alias("_features"),
-    )
+    inputs = [
+        F.col("_label").cast("double").alias("_label", metadata=classes),
+        array_to_vector("_features").alias("_features"),
+    ]
 
     def grow(number: int) -> RandomForestClassificationModel:
         classifier = _GroveClassifier(
@@ -110,8 +112,9 @@ def fit_forest(
             seed=settings.seed + number,
         )
         # Bootstrap draws follow the layout of the rows, so that is made a function of the keys.
-        dealt = rows.where(shard == number).repartition(partitions, key)
+        own = rows.where(F.col("_shard") == number).repartition(partitions, key)
+        laid_out = checkpoint(own.sortWithinPartitions(key).select(inputs))
         # The copy sheds the training summary, which holds the session and cannot be sent to tasks.
-        return classifier.fit(checkpoint(dealt.sortWithinPartitions(key).drop(key))).copy()
+        return classifier.fit(laid_out).copy()
 
     return Forest(features, n_classes, run_concurrently(training.sparkSession, grow, range(shards)))

@@ -9,11 +9,14 @@ Rows carry an integer ``_space``; points of different spaces never meet.
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tamis.operators.batches import as_matrix, fold_batches
@@ -43,29 +46,51 @@ def _even_cut(sample: np.ndarray) -> tuple[int, float] | None:
     return min(cuts)[1:] if cuts else None
 
 
+@dataclass
+class _Node:
+    """A box with its sample ``rows``. Once split, its halves are node ``child`` and the next."""
+
+    rows: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    child: int = -1
+    axis: int = 0
+    cut: float = 0.0
+
+
+def _grow(sample: np.ndarray, roots: Sequence[np.ndarray]) -> list[_Node]:
+    """Split the roots, breadth first, until every box holds about a cell's share of the sample."""
+    unbounded = np.full(sample.shape[1], np.inf)
+    nodes = [_Node(rows, -unbounded, unbounded) for rows in roots]
+    pending = deque(nodes)
+    while pending:
+        node = pending.popleft()
+        if len(node.rows) > 1.5 * _SAMPLES_PER_CELL and (found := _even_cut(sample[node.rows])):
+            node.child, (node.axis, node.cut) = len(nodes), found
+            above = sample[node.rows, node.axis] >= node.cut
+            lower = _Node(node.rows[~above], node.low, node.high.copy())
+            upper = _Node(node.rows[above], node.low.copy(), node.high)
+            lower.high[node.axis] = upper.low[node.axis] = node.cut
+            nodes += [lower, upper]
+            pending += [lower, upper]
+    return nodes
+
+
 class Cells:
-    """One k-d tree per space. Nodes are numbered together; the leaves are the cells."""
+    """One k-d tree per space, as arrays indexed by node number. The leaves are the cells."""
 
     def __init__(self, sample: pa.Table, coordinates: Sequence[str], spaces: Iterable[int]):
         self.coordinates = list(coordinates)
         self.sample = as_matrix(sample, coordinates)
         self.spaces = np.array(sorted(spaces), dtype=np.int64)
-        sample_spaces = sample.column("_space").to_numpy()
-        unbounded = np.full(len(coordinates), np.inf)
-        nodes = [(np.flatnonzero(sample_spaces == s), -unbounded, unbounded) for s in self.spaces]
-        splits = []
-        while len(splits) < len(nodes):
-            rows, low, high = nodes[len(splits)]
-            found = _even_cut(self.sample[rows]) if len(rows) > 1.5 * _SAMPLES_PER_CELL else None
-            splits.append((len(nodes), *found) if found else (-1, 0, 0.0))
-            if found:
-                axis, cut = found
-                on_axis, upper = np.arange(len(low)) == axis, self.sample[rows, axis] >= cut
-                nodes.append((rows[~upper], low, np.where(on_axis, cut, high)))
-                nodes.append((rows[upper], np.where(on_axis, cut, low), high))
-        self.child, self.axis, self.cut = map(np.array, zip(*splits))
-        self.low, self.high = (np.array([node[side] for node in nodes]) for side in (1, 2))
-        self.members = {cell: nodes[cell][0] for cell in np.flatnonzero(self.child < 0).tolist()}
+        space_of = sample.column("_space").to_numpy()
+        nodes = _grow(self.sample, [np.flatnonzero(space_of == space) for space in self.spaces])
+        self.child = np.array([node.child for node in nodes])
+        self.axis = np.array([node.axis for node in nodes])
+        self.cut = np.array([node.cut for node in nodes])
+        self.low = np.array([node.low for node in nodes])
+        self.high = np.array([node.high for node in nodes])
+        self.members = {cell: node.rows for cell, node in enumerate(nodes) if node.child < 0}
 
     @classmethod
     def fit(
@@ -89,20 +114,15 @@ class Cells:
         return nodes
 
     def within(
-        self,
-        batch: pa.RecordBatch,
-        reach: np.ndarray | float,
-        wanted: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None,
+        self, batch: pa.RecordBatch, reach: np.ndarray | float
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Every (row, cell) with the cell in the row's reach; ``wanted`` may rule out subtrees."""
+        """Every (row, cell) with the cell in the row's reach."""
         points, nodes = self._start(batch)
         reach, rows = np.broadcast_to(reach, len(points)), np.arange(len(points))
         visits = []
         while len(rows):
             gaps = box_distance(points[rows], self.low[nodes], self.high[nodes])
             keep = gaps <= reach[rows] * SLACK
-            if wanted:
-                keep &= wanted(rows, nodes)
             children = self.child[nodes]
             arrived, deeper = keep & (children < 0), keep & (children >= 0)
             visits.append((rows[arrived], nodes[arrived]))
@@ -168,10 +188,7 @@ def meet(
 
     def to_one_lane(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         rows, visited = route(batch)
-        mixed = np.zeros(batch.num_rows, dtype=np.uint64)
-        for bits in as_matrix(batch, cells.coordinates).view(np.uint64).T:
-            mixed = (mixed ^ bits ^ (bits >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
-        salt = (mixed >> np.uint64(33)).astype(np.int64)
+        salt = batch.column("_salt").to_numpy()
         return rows, first_task[visited] + salt[rows] % lanes[visited]
 
     def to_all_lanes(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -183,6 +200,7 @@ def meet(
     cores = probes.sparkSession.sparkContext.defaultParallelism
     n_tasks = int(lanes.sum())
     partitions = min(n_tasks, max(2 * cores, n_tasks // 16))
-    visitors = _dispatch(probes, to_one_lane, partitions)
+    salted = probes.withColumn("_salt", F.hash(*cells.coordinates))
+    visitors = _dispatch(salted, to_one_lane, partitions)
     hosts = _dispatch(residents, to_all_lanes, partitions)
     return visitors.cogroup(hosts).applyInArrow(work, schema.toNullable())

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tamis.functions.columns import named
 from tamis.functions.draws import DEFAULT_SEED
 from tamis.operators.clustering.density import density_clusters
-from tamis.operators.clustering.kmeans import Search, Segments, fit_kmeans
+from tamis.operators.clustering.kmeans import Search, find_segments, fit_kmeans
 from tamis.operators.clustering.layout import with_map_position
 from tamis.operators.clustering.mixture import fit_mixture, mixture_table, with_memberships
 from tamis.operators.clustering.ward import fit_ward
@@ -65,11 +65,12 @@ def customer_neighbour_map(
     """Lay all customers out on a two-dimensional map that keeps similar ones close.
 
     Each comes with its k-means segment, to colour the map by. Customers outside the usage space
-    are listed without a segment or a position.
+    have no segment, and are placed by the figures that they do have.
     """
     points = usage_points(spark, source)
-    (clustering,) = fit_kmeans(points, [Search(segments, seed)])
-    mapped = Segments(replace(points, rows=with_map_position(points, seed=seed)), clustering)
-    others = read_table(spark, source, "clients_mobile").where(~is_usable()).select(KEY)
-    placed = mapped.rows.select(KEY, "segment", "map_x", "map_y")
-    return placed.unionByName(others, allowMissingColumns=True)
+    members = find_segments(points, segments, seed).rows.select(KEY, "segment", *points.axes)
+    others = read_table(spark, source, "clients_mobile").where(~is_usable())
+    everyone = members.unionByName(
+        others.select(KEY, *named(points.scaling)), allowMissingColumns=True
+    )
+    return with_map_position(everyone, points, seed=seed).drop(*points.axes)

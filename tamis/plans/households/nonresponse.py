@@ -25,7 +25,7 @@ def household_missing_patterns(spark: SparkSession, source: str) -> DataFrame:
 
 
 def nonresponse_rates(spark: SparkSession, source: str) -> DataFrame:
-    """Compare how often income is missing across groups, to judge whether that is at random."""
+    """Compare how often income is missing across groups, to tell whether that is at random."""
     factors = ["milieu", EDUCATION, "region", "acces_internet", "sexe_chef"]
     return missing_rates(load_households(spark, source), INCOME, factors)
 

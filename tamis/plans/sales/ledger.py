@@ -8,10 +8,10 @@ from pyspark.sql.types import StructType
 
 from tamis.functions.numeric import nan_to_null
 from tamis.operators.duplicates import completeness
-from tamis.sources.checkpoints import scratch_folder
+from tamis.sources.checkpoints import materialise
 from tamis.sources.merged import MergedTable
 from tamis.sources.schemas import SCHEMAS, conform
-from tamis.sources.tables import Output, read_table
+from tamis.sources.tables import Output, read_as_stored
 
 
 def delivery_month() -> Column:
@@ -33,10 +33,7 @@ def merge_delivery(ledger: MergedTable, name: str, delivery: DataFrame) -> None:
 
 def _monthly_deliveries(raw: DataFrame) -> dict[str, DataFrame]:
     """The export cut by month in one scan. A name includes the row count, so it changes with it."""
-    spark, rows = raw.sparkSession, raw.withColumn("month", delivery_month())
-    folder = scratch_folder(spark)
-    rows.write.mode("append").partitionBy("month").parquet(folder)
-    landed = spark.read.schema(rows.schema).parquet(folder)
+    landed = materialise(raw.withColumn("month", delivery_month()), partition_by="month")
     return {
         f"{month}_{n}_rows": landed.where(F.col("month") == month).drop("month")
         for month, n in sorted(landed.groupBy("month").count().collect())
@@ -50,7 +47,7 @@ def till_monthly_upsert(spark: SparkSession, source: str, output: str | None = N
     """
     out = Output(spark, output)
     ledger = open_ledger(spark, out.path("till_ledger"))
-    for name, delivery in _monthly_deliveries(read_table(spark, source, "ventes")).items():
+    for name, delivery in _monthly_deliveries(read_as_stored(spark, source, "ventes")).items():
         if name not in ledger.batches:
             merge_delivery(ledger, name, delivery)
     out.publish("till_ledger_history", ledger.history())

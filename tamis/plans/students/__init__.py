@@ -21,13 +21,18 @@ from tamis.plans.students.estimates import (
     study_hours_bca_bootstrap,
     study_hours_correlation_tests,
 )
-from tamis.plans.students.regression import exam_mark_regression, exam_residual_diagnostics
+from tamis.plans.students.regression import (
+    exam_mark_regression,
+    exam_residual_bins,
+    exam_residual_diagnostics,
+)
 
 __all__ = [
     "admission_model_comparison",
     "admission_score_metrics",
     "exam_mark_regression",
     "exam_normality_test",
+    "exam_residual_bins",
     "exam_residual_diagnostics",
     "paired_mark_tests",
     "programme_anova_kruskal",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tamis.operators.charts import box_statistics
 from tamis.operators.features.design import Design, fit_design
 from tamis.operators.inference.correlation import trend_lines
 from tamis.operators.inference.normality import with_normal_scores
@@ -26,6 +27,16 @@ def exam_mark_regression(spark: SparkSession, source: str) -> DataFrame:
     return coefficient_table(spark, design, fit)
 
 
+def _residuals(spark: SparkSession, source: str) -> DataFrame:
+    """Each student's ``fitted`` mark and ``residual``; no rows if the fit supports no inference."""
+    students, design, fit = _fit_marks(spark, source)
+    if fit and fit.supports_inference:
+        fitted = design.predict(fit.coefficients)
+    else:
+        students, fitted = students.limit(0), F.lit(0.0)
+    return students.select(KEY, fitted.alias("fitted"), (F.col(EXAM) - fitted).alias("residual"))
+
+
 def exam_residual_diagnostics(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
@@ -33,18 +44,16 @@ def exam_residual_diagnostics(
 
     The line through those points is stored as ``exam_residual_line``.
     """
-    students, design, fit = _fit_marks(spark, source)
-    if fit and fit.supports_inference:
-        fitted = design.predict(fit.coefficients)
-    else:
-        students, fitted = students.limit(0), F.lit(0.0)
-    residuals = students.select(
-        KEY, fitted.alias("fitted"), (F.col(EXAM) - fitted).alias("residual")
-    )
-    scored = with_normal_scores(residuals, "residual", KEY)
     out = Output(spark, output)
-    points = out.publish(
-        "exam_residual_diagnostics", scored.withColumnRenamed("position", "residual_rank")
-    )
+    scored = with_normal_scores(_residuals(spark, source), "residual", KEY)
+    ranked = scored.withColumnRenamed("position", "residual_rank")
+    points = out.publish("exam_residual_diagnostics", ranked)
     out.publish("exam_residual_line", trend_lines(points, "normal_quantile", "residual"))
     return points
+
+
+def exam_residual_bins(spark: SparkSession, source: str, width: float = 1.0) -> DataFrame:
+    """Give box figures of the residuals per band of fitted marks, to show bends and funnels."""
+    lower_edge = F.floor(F.col("fitted") / width) * float(width)
+    banded = _residuals(spark, source).withColumn("fitted_from", lower_edge)
+    return box_statistics(banded, "residual", ["fitted_from"])

@@ -41,11 +41,11 @@ def scratch_folder(spark: SparkSession) -> str:
     return new_temporary_folder(spark, shared_folder(spark))
 
 
-def materialise(frame: DataFrame) -> DataFrame:
+def materialise(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute a row-level table once, as Parquet, which is cheaper to reread than a checkpoint."""
     spark = frame.sparkSession
     folder = scratch_folder(spark)
-    frame.write.mode("append").parquet(folder)
+    frame.write.parquet(folder, mode="append", partitionBy=partition_by)
     return spark.read.schema(frame.schema).parquet(folder)
 
 

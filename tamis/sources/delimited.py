@@ -1,7 +1,6 @@
-"""Importing hand-made CSV files, each with its own encoding, title lines and line ends.
+"""Importing CSV in local notation: decimal commas, grouped digits and codes for missing values.
 
-Spark's CSV reader needs one dialect for all files and cannot say on which line a row stood. Here
-each file is one binary value, which built-in functions decode, split and type.
+Fields are read as text and typed by expressions, so that what cannot be typed can be counted.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from tamis.sources.tables import Imported
 
 @dataclass(frozen=True)
 class Dialect:
-    """How fields are written. Nothing is quoted.
+    """How fields are written.
 
     ``missing`` codes mean null in every column, and ``missing_in`` adds codes for single columns.
     """
@@ -52,6 +51,36 @@ class Dialect:
         raise ValueError(f"cannot read a field as {data_type}")
 
 
+def _typed(
+    rows: DataFrame,
+    keep: Sequence[str],
+    fields: Sequence[Column],
+    columns: Mapping[str, str],
+    dialect: Dialect,
+) -> DataFrame:
+    """The kept columns, the typed fields, and ``n_unparsed``: those neither missing nor valid."""
+    texts = {f"_text_{name}": dialect.text(name, raw) for name, raw in zip(columns, fields)}
+    typed = {name: dialect.parse(F.col(text), columns[name]) for name, text in zip(columns, texts)}
+    lost = [(F.isnotnull(text) & F.isnull(name)).cast("int") for name, text in zip(columns, texts)]
+    return (
+        rows.select(*keep, *named(texts))
+        .withColumns(typed)
+        .select(*keep, *columns, total(lost).alias("n_unparsed"))
+    )
+
+
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    columns: Mapping[str, str],
+    dialect: Dialect,
+    encoding: str = "UTF-8",
+) -> DataFrame:
+    """Some ``columns``, by name and type, of regular files of any size that start with a header."""
+    texts = spark.read.csv(path, sep=dialect.separator, header=True, encoding=encoding, escape='"')
+    return _typed(texts, [], [F.col(name) for name in columns], columns, dialect)
+
+
 def read_files(spark: SparkSession, path: str) -> DataFrame:
     """The ``path`` and ``content`` of the files in a folder, as ``import_files`` takes them."""
     return spark.read.format("binaryFile").load(path).select("path", "content")
@@ -76,11 +105,12 @@ def _data_lines(files: DataFrame, key: str, content: str, header: str) -> DataFr
 def import_files(
     files: DataFrame, key: str, content: str, columns: Mapping[str, str], dialect: Dialect
 ) -> Imported:
-    """Type the lines that follow the header naming ``columns``, a mapping from name to type.
+    """Import hand-made, unquoted files, each with its own encoding, title lines and line ends.
 
-    Rows carry the file's ``key``, their ``line_no`` and ``n_unparsed``, the number of fields that
-    were neither missing nor of their type. Files without the header, and lines that are not blank
-    but have another number of fields, are kept aside.
+    Each file is one binary value, since Spark's CSV reader needs one layout for all and has no
+    line numbers. The lines after the header that names ``columns`` become rows, with the file's
+    ``key`` and their ``line_no``. Files without that header, and lines that are not blank but
+    have another number of fields, are kept aside.
     """
     # Files pack many lines into few bytes, so a scan of them can leave cores idle.
     cores = files.sparkSession.sparkContext.defaultParallelism
@@ -91,16 +121,8 @@ def import_files(
         "_fields", F.split(line, re.escape(dialect.separator))
     )
     well_formed = F.array_size(fields) == len(columns)
-
-    texts = {f"_text_{at}": dialect.text(name, fields[at]) for at, name in enumerate(columns)}
-    typed = {name: dialect.parse(F.col(text), columns[name]) for name, text in zip(columns, texts)}
-    lost = [(F.isnotnull(text) & F.isnull(name)).cast("int") for name, text in zip(columns, texts)]
-    rows = (
-        lines.where(well_formed)
-        .select(key, "line_no", *named(texts))
-        .withColumns(typed)
-        .select(key, "line_no", *columns, total(lost).alias("n_unparsed"))
-    )
+    raw = [fields[at] for at in range(len(columns))]
+    rows = _typed(lines.where(well_formed), [key, "line_no"], raw, columns, dialect)
 
     malformed = ~well_formed & line.rlike(r"\S")
     reason = F.when(line.isNull(), "no_header").when(malformed, "field_count")

@@ -41,13 +41,17 @@ class MergedTable:
         return self.spark.read.schema(self._schema).parquet(*folders)
 
     def _rivals(self, batch: DataFrame) -> DataFrame:
-        """The stored versions of the batch's keys, found without shuffling whole stored rows."""
-        versions = self._versions()
-        keys, few = sized_for_join(batch.select(self.key))
+        """The stored versions of the batch's keys, found without shuffling whole stored rows.
+
+        Keys are matched by hash. A key that only collides wins its own contest, and is not written.
+        """
+        hashed = F.xxhash64(self.key).alias("_hash")
+        versions = self._versions().select("*", hashed)
+        wanted, few = sized_for_join(batch.select(hashed))
         if not few:
-            stored_keys = versions.select(self.key)
-            keys, _ = sized_for_join(stored_keys.join(keys.distinct(), self.key, "left_semi"))
-        return versions.join(keys, self.key, "left_semi")
+            contested = versions.select("_hash").join(wanted.distinct(), "_hash", "left_semi")
+            wanted, _ = sized_for_join(contested)
+        return versions.join(wanted, "_hash", "left_semi").drop("_hash")
 
     def merge(self, name: str, batch: DataFrame) -> None:
         """Insert the batch's new keys and replace older versions; equal ones change nothing."""

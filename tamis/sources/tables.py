@@ -33,6 +33,14 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.load(path, file_format, SCHEMAS[table], **options)
 
 
+def read_as_stored(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Read a raw table with the columns that its Parquet files really have, for checking them."""
+    path = child(folder, f"{table}.parquet")
+    if exists(spark, path):
+        return spark.read.parquet(path, mergeSchema=True)
+    return read_table(spark, folder, table)
+
+
 def stream_table(
     spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:

@@ -240,7 +240,8 @@ def test_the_map_keeps_more_neighbours_than_two_principal_axes(spark, monkeypatc
 
     assert kept(places) > 1.5 * kept(x @ np.linalg.eigh(np.cov(x.T))[1][:, -2:])
     assert len(np.unique(places, axis=0)) > 0.99 * len(x)
-    assert result.count() == len(read_pandas(source, "clients_mobile"))
+    placed = result.dropna(subset=["map_x", "map_y"])
+    assert placed.count() == len(read_pandas(source, "clients_mobile"))
 
 
 def test_the_forest_is_about_as_accurate_as_the_nearest_label_mean(spark, source, usable, x):

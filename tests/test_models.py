@@ -156,6 +156,14 @@ def test_residual_diagnostics(spark, source, mark_model, tmp_path):
     assert [line.slope, line.intercept] == pytest.approx(np.polyfit(scores, residuals, 1), abs=1e-9)
 
 
+def test_residual_bins(spark, source, mark_model):
+    rows, x, weights = mark_model
+    bands = (rows.note_examen - x @ weights).groupby(np.floor(x @ weights))
+    expected = [(edge, len(own), *own.quantile([0.25, 0.5, 0.75])) for edge, own in bands]
+    found = students.exam_residual_bins(spark, source)
+    assert_rows(found.select("fitted_from", "n", "q1", "median", "q3"), expected)
+
+
 def test_a_regression_that_is_not_unique_reports_nothing(spark, tmp_path):
     rows = [
         (f"E{no}", "Droit", "F", 0.1 * no, "Oui", 0.3 * no, no * no % 7.0, "Oui") for no in range(9)

@@ -19,7 +19,7 @@ from tamis.sources.schemas import SCHEMAS, SchemaMismatch
 from tamis.sources.tables import small_table
 from tests import brute
 from tests.awkward import APRIL, sale
-from tests.support import assert_matches_sql, assert_rows, read_pandas, write_tables
+from tests.support import arrow_table, assert_matches_sql, assert_rows, read_pandas, write_tables
 
 
 def test_the_clean_table_is_stored_in_date_order_with_its_reports(store, clean_sales):
@@ -162,9 +162,10 @@ def test_the_ledger_ignores_batch_order_and_repeats(spark, tmp_path, any_size):
 
 
 def test_the_ledger_refuses_a_delivery_with_other_columns(spark, tmp_path):
-    delivery = small_table(spark, [sale(1)], SCHEMAS["ventes"]).drop("boutique")
+    delivery = arrow_table("ventes", [sale(1)]).drop_columns("boutique")
+    pq.write_table(delivery, tmp_path / "ventes.parquet")
     with pytest.raises(SchemaMismatch, match="boutique"):
-        merge_delivery(open_ledger(spark, str(tmp_path)), "broken", delivery)
+        sales.till_monthly_upsert(spark, str(tmp_path))
 
 
 def test_a_stopped_merge_is_invisible_and_resumed(spark, tmp_path):

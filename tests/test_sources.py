@@ -8,9 +8,10 @@ from pathlib import Path
 import pytest
 
 from tamis.plans.households import household_clean, household_format_export, survey_csv_import
+from tamis.plans.households.exchange import FIELD_DIALECT
 from tamis.plans.weather import station_json_flatten, weather_clean
 from tamis.sources.checkpoints import checkpoint, materialise
-from tamis.sources.delimited import Dialect, import_files, read_files
+from tamis.sources.delimited import Dialect, import_files, read_csv, read_files
 from tamis.sources.tables import read_table
 from tests.support import assert_rows, read_pandas
 
@@ -64,6 +65,14 @@ def test_files_on_disk_are_imported_in_any_dialect(spark, tmp_path):
     assert_rows(imported.rows.drop("path"), [(3, "tea", 1250.5, 0), (4, "rice", None, 0)])
 
 
+def test_regular_files_are_read_in_local_notation(spark, tmp_path):
+    text = 'ville;note;revenu\n"Tiémora; nord";x;1 280,5\nValdoré;y;NSP\nFanziré;z;peu\n'
+    (tmp_path / "incomes.csv").write_text(text, encoding="latin-1")
+    columns = {"revenu": "double", "ville": "string"}
+    found = read_csv(spark, str(tmp_path), columns, FIELD_DIALECT, "ISO-8859-1")
+    assert_rows(found, [(1280.5, "Tiémora; nord", 0), (None, "Valdoré", 0), (None, "Fanziré", 1)])
+
+
 def leaf(value: object, path: str, *kinds: type) -> object:
     for key in path.split("."):
         value = value.get(key) if isinstance(value, dict) else None
