@@ -3,6 +3,10 @@
 Equal rows are first merged into weighted *sites*, each named by its smallest key. One neighbour
 search finds the core sites. A second links them within each cell of space, and the few local
 groups that touch across cells are joined as a graph. No pair of neighbours is ever shuffled.
+
+In a dense clump every site would visit every cell. So *crowded* sites, which the sample alone
+proves to be cores, stay at home but for a few scouts. Afterwards they visit only the cells that
+hold crowded sites of another cluster, which finds every link that the scouts missed.
 """
 
 from __future__ import annotations
@@ -17,18 +21,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tamis.operators.batches import as_matrix, fold_batches
+from tamis.functions.draws import uniform
+from tamis.operators.batches import as_matrix, fold_batches, with_computed
 from tamis.operators.clustering.points import Points
 from tamis.operators.geometry import pairs_within, squared_distances
-from tamis.operators.graph import connected_components, merge_components
+from tamis.operators.graph import connected_components, merge_components, rename_nodes
 from tamis.operators.lookup import attach, summarise
-from tamis.operators.spatial import Cells, meet
+from tamis.operators.spatial import Cells, Route, meet
 from tamis.sources.checkpoints import materialise
 
 # The share of core rows that the default radius aims at, and the rows used to estimate it.
 CORE_SHARE = 0.8
 _RADIUS_PROBES = 500
 
+SCOUT_SHARE = 0.002
+
 
 @dataclass(frozen=True)
 class Sites:
@@ -36,6 +43,7 @@ class Sites:
 
     table: DataFrame
     n: int
+    least_rows: int
     typical_rows: int
     axes: list[str]
     cells: Cells
@@ -46,8 +54,8 @@ class Sites:
         axes = list(points.axes)
         merged = summarise(points.rows, axes, site=F.min(points.key), rows=F.count("*"))
         table = materialise(merged.withColumn("_space", F.lit(0)))
-        n, typical = table.selectExpr("count(*)", "exp(avg(ln(rows)))").first()
-        return cls(table, n, round(typical or 1), axes, Cells.fit(table, n, axes, [0]))
+        n, least, typical = table.selectExpr("count(*)", "min(rows)", "exp(avg(ln(rows)))").first()
+        return cls(table, n, least or 1, round(typical or 1), axes, Cells.fit(table, n, axes, [0]))
 
 
 def _default_radius(points: Points, sites: Sites, min_points: int) -> float:
@@ -74,86 +82,101 @@ def _default_radius(points: Points, sites: Sites, min_points: int) -> float:
     return float(f"{radius * 1.001:.4g}")
 
 
-def _with_core_flag(sites: Sites, radius: float, min_points: int) -> DataFrame:
-    axes, cells, columns = sites.axes, sites.cells, sites.table.columns
+def _with_flags(sites: Sites, radius: float, min_points: int) -> DataFrame:
+    """The sites with ``crowded`` and ``core``."""
+    axes, cells, columns = sites.axes, sites.cells, [*sites.table.columns, "crowded"]
+    enough_sites = math.ceil(min_points / sites.least_rows)
+
+    def look_at_sample(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
+        return {"crowded": cells.reach_for(batch, enough_sites) <= radius}
 
     def count_neighbours(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        counts, weights = np.zeros(residents.num_rows, np.int64), visitors["rows"].to_numpy()
+        counts, weights = np.zeros(visitors.num_rows, np.int64), residents["rows"].to_numpy()
         pairs = pairs_within(as_matrix(residents, axes), as_matrix(visitors, axes), radius)
-        for own, other in pairs:
-            np.add.at(counts, own, weights[other])
-        return residents.select(columns).append_column("neighbours", pa.array(counts))
+        for resident, visitor in pairs:
+            np.add.at(counts, visitor, weights[resident])
+        return visitors.select(columns).append_column("found", pa.array(counts)).filter(counts > 0)
 
+    marked = with_computed(sites.table, look_at_sample, "crowded boolean")
     counted = meet(
         cells,
-        probes=sites.table,
+        probes=marked.withColumn("_reach", F.when(F.col("crowded"), 0.0).otherwise(radius)),
         n_probes=sites.n,
-        residents=sites.table,
-        route=lambda batch: cells.within(batch, radius),
+        residents=sites.table.drop("site"),
         work=count_neighbours,
-        schema=StructType([*sites.table.schema, StructField("neighbours", LongType())]),
+        schema=StructType([*marked.schema, StructField("found", LongType())]),
     )
-    return materialise(summarise(counted, columns, core=F.sum("neighbours") >= min_points))
+    return materialise(summarise(counted, columns, core=F.sum("found") >= min_points))
 
 
-def _local_groups(
-    residents: np.ndarray,
-    own_nodes: np.ndarray,
-    cores: np.ndarray,
-    nodes: np.ndarray,
-    radius: float,
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Link one cell's residents to the visiting cores; ``own_nodes`` is -1 for a non-core.
-
-    Returns each node's smallest linked node, and the (resident row, node) of border contacts.
-    """
-    roots = np.arange(max(own_nodes.max(initial=-1), nodes.max(initial=-1)) + 1)
-    contacts = [(np.empty(0, int), np.empty(0, int))]
-    for rows, others in pairs_within(residents, cores, radius):
-        own, border = own_nodes[rows], own_nodes[rows] < 0
-        roots = merge_components(roots, own[~border], nodes[others[~border]])
-        contacts.append((rows[border], nodes[others[border]]))
-    return roots, *map(np.concatenate, zip(*contacts))
-
-
-def _link_cell(visitors: pa.Table, residents: pa.Table, axes: list[str], radius: float) -> pa.Table:
-    """The local ``group`` of every ``site`` that is linked, or borders on one, in this cell."""
-    resident_cores = residents["site"].filter(residents["core"])
-    chunks = [*visitors["site"].chunks, *resident_cores.chunks]
-    names = pa.chunked_array(chunks, resident_cores.type).unique().sort()
-
-    def nodes_of(side: pa.Table) -> np.ndarray:
-        return pc.index_in(side["site"], names).fill_null(-1).to_numpy()
-
-    own_nodes = nodes_of(residents)
-    roots, rows, touched = _local_groups(
-        as_matrix(residents, axes), own_nodes, as_matrix(visitors, axes), nodes_of(visitors), radius
+def _link_cell(visitors: pa.Table, cores: pa.Table, axes: list[str], radius: float) -> pa.Table:
+    """The local ``group`` of each core ``site`` linked in a cell, and those that borders touch."""
+    visiting_cores = visitors["site"].filter(visitors["core"])
+    chunks = [*cores["site"].chunks, *visiting_cores.chunks]
+    names = pa.chunked_array(chunks, visiting_cores.type).unique().sort()
+    core_nodes, visitor_nodes = (
+        pc.index_in(side["site"], names).fill_null(-1).to_numpy() for side in (cores, visitors)
     )
-    rows, touched = np.unique([rows, roots[touched]], axis=1)
-    in_use = np.concatenate([roots[own_nodes[own_nodes >= 0]], touched])
-    linked, borders = np.flatnonzero(np.isin(roots, in_use)), residents["site"].take(rows)
+
+    roots, met = np.arange(len(names)), np.zeros(len(names), bool)
+    contacts = [np.empty((2, 0), int)]
+    for core, visitor in pairs_within(as_matrix(cores, axes), as_matrix(visitors, axes), radius):
+        hosts, guests = core_nodes[core], visitor_nodes[visitor]
+        is_border = guests < 0
+        met[hosts] = met[guests[~is_border]] = True
+        roots = merge_components(roots, hosts[~is_border], guests[~is_border])
+        contacts.append([visitor[is_border], hosts[is_border]])
+
+    border_rows, touched = np.hstack(contacts)
+    border_rows, touched = np.unique([border_rows, roots[touched]], axis=1)
+    linked, borders = np.flatnonzero(met), visitors["site"].take(border_rows)
     return pa.table(
         {
             "site": pa.chunked_array([names.take(linked), *borders.chunks]),
             "group": names.take(np.concatenate([roots[linked], touched])),
-            "core": np.arange(len(linked) + len(rows)) < len(linked),
+            "core": np.arange(len(linked) + len(borders)) < len(linked),
         }
     )
 
 
-def _memberships(sites: Sites, flagged: DataFrame, radius: float) -> DataFrame:
-    """Each core or border ``site`` with the local ``groups`` that it belongs to or touches."""
-    axes, cells = sites.axes, sites.cells
-    links = meet(
-        cells,
-        probes=flagged.where("core"),
+def _links(sites: Sites, probes: DataFrame, radius: float, route: Route | None = None) -> DataFrame:
+    """Let the probes visit the cores among them."""
+    axes = sites.axes
+    return meet(
+        sites.cells,
+        probes=probes,
         n_probes=sites.n,
-        residents=flagged,
-        route=lambda batch: cells.within(batch, radius),
-        work=lambda visitors, residents: _link_cell(visitors, residents, axes, radius),
-        schema=flagged.select("site", F.col("site").alias("group"), "core").schema,
+        residents=probes.where("core").select("site", "_space", *axes),
+        work=lambda visitors, cores: _link_cell(visitors, cores, axes, radius),
+        schema=probes.select("site", F.col("site").alias("group"), "core").schema,
+        route=route,
     )
-    return materialise(summarise(links, ["site", "core"], groups=F.collect_set("group")))
+
+
+def _first_clusters(sites: Sites, flagged: DataFrame, radius: float) -> DataFrame:
+    """Each core ``site`` with its ``cluster_id`` so far, and each border with those it touches."""
+    stays = F.col("crowded") & (uniform("site", "scouts") >= SCOUT_SHARE)
+    probes = flagged.withColumn("_reach", F.when(stays, 0.0).otherwise(radius))
+    links = _links(sites, probes, radius)
+    members = materialise(summarise(links, ["site", "core"], groups=F.collect_set("group")))
+    core, smallest = F.col("core"), F.array_min("groups")
+    bridges = members.where(core & (F.size("groups") > 1)).select(smallest, F.explode("groups"))
+    deciding = F.when(core, F.array(smallest)).otherwise(F.col("groups"))
+    touches = members.select("site", F.explode(deciding).alias("cluster_id"))
+    return materialise(rename_nodes(touches, "cluster_id", connected_components(bridges)))
+
+
+def _missed_links(sites: Sites, crowded: DataFrame, radius: float) -> DataFrame:
+    """Pairs of clusters whose crowded sites are neighbours. Of two, the later by hash travels."""
+    cells, clusters = sites.cells, {"site": F.col("cluster_id"), "_turn": F.xxhash64("cluster_id")}
+    probes = materialise(crowded.withColumns({**clusters, "_reach": F.lit(radius)}))
+    earliest = cells.minima(probes, "_turn")
+
+    def route(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        turns = batch.column("_turn").to_numpy()
+        return cells.within(batch, lambda rows, nodes: earliest[nodes] < turns[rows])
+
+    return _links(sites, probes, radius, route).select("site", "group")
 
 
 def density_clusters(
@@ -169,18 +192,14 @@ def density_clusters(
     min_points = min_points or 2 * len(points.axes) * sites.typical_rows
     radius = _default_radius(points, sites, min_points) if radius is None else float(radius)
 
-    members = _memberships(sites, _with_core_flag(sites, radius, min_points), radius)
-    core, smallest = F.col("core"), F.array_min("groups")
-    bridges = members.where(core & (F.size("groups") > 1)).select(smallest, F.explode("groups"))
-    deciding = F.when(core, F.array(smallest)).otherwise(F.col("groups"))
-    touches = members.select("site", core, F.explode(deciding).alias("node"))
-    clusters = summarise(
-        attach(touches, connected_components(bridges), ["node"]),
-        ["site"],
-        role=F.when(F.max(core), "core").otherwise("border"),
-        cluster_id=F.min(F.coalesce("component", "node")),
-    )
-    labelled = materialise(sites.table.join(clusters, "site", "left").fillna({"role": "noise"}))
+    flagged = _with_flags(sites, radius, min_points)
+    touches, crowded = _first_clusters(sites, flagged, radius), flagged.where("crowded")
+    if not crowded.isEmpty():
+        missed = _missed_links(sites, crowded.join(touches, "site"), radius)
+        touches = rename_nodes(touches, "cluster_id", connected_components(missed))
+    clusters = summarise(touches, ["site"], cluster_id=F.min("cluster_id"))
+    role = F.when(F.col("core"), "core").when(F.isnull("cluster_id"), "noise").otherwise("border")
+    labelled = materialise(flagged.join(clusters, "site", "left").withColumn("role", role))
 
     # A site of one row is that row; only the others need to be looked up by their coordinates.
     alone = labelled.where("rows = 1").select(F.col("site").alias(points.key), "role", "cluster_id")

@@ -12,6 +12,7 @@ from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, astuple, dataclass, field
 from functools import cached_property
+from typing import get_args
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -101,7 +102,7 @@ class Coded:
 
 Step = Standardised | Symmetrised | WasMissing | Coded | Indicators
 
-_STEP_TYPES = {kind.__name__: kind for kind in Step.__args__}
+_STEP_TYPES = {kind.__name__: kind for kind in get_args(Step)}
 
 
 @dataclass(frozen=True)
@@ -199,5 +200,5 @@ def fit_preparations(
 
 
 def fit_preparation(training: DataFrame, recipe: Recipe) -> Preparation:
-    """Learn the recipe from all the given rows."""
+    """Learn the recipe from all the given rows, as one fold beside an empty held-out one."""
     return fit_preparations(training.withColumn("fold", F.lit(0)), recipe, [1])[1]

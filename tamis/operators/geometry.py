@@ -10,6 +10,7 @@ import numpy as np
 SLACK = 1 + 1e-12
 
 _TILE_PAIRS = 2**19
+_PRODUCT_ROUNDING = 1e-14
 
 
 def squared_norms(points: np.ndarray) -> np.ndarray:
@@ -72,8 +73,9 @@ def pairs_within(
     """Yield, a block at a time, the probe rows and other rows of all pairs within the radius."""
     others = np.ascontiguousarray(others)
     for asking, near in tiles(probes, others, radius):
-        # Measured from a point of the block, the products lose no digits that matter.
+        # Rounding grows with the squared lengths, so those are measured from within the block.
         origin = probes[asking[0]]
-        squares = np.matmul(*distance_factors(probes[asking] - origin, others[near] - origin))
-        rows, columns = np.divmod(np.flatnonzero(squares <= radius**2 * SLACK), len(near))
+        left, right = distance_factors(probes[asking] - origin, others[near] - origin)
+        limit = radius**2 * SLACK + _PRODUCT_ROUNDING * right[-1].max()
+        rows, columns = np.divmod(np.flatnonzero(left @ right <= limit), len(near))
         yield asking[rows], near[columns]

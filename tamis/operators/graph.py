@@ -35,7 +35,7 @@ def _solve_in_one_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         yield pa.record_batch({"node": nodes, "component": nodes.take(roots)})
 
 
-def _renamed(frame: DataFrame, column: str, names: DataFrame) -> DataFrame:
+def rename_nodes(frame: DataFrame, column: str, names: DataFrame) -> DataFrame:
     """Replace the column's values by their ``component`` where ``names`` lists them as ``node``."""
     joined = attach(frame, names.select("node", "component").toDF(column, "_new"), [column])
     return joined.withColumn(column, F.coalesce("_new", column)).drop("_new")
@@ -56,13 +56,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         first = F.least(*(F.struct(random_bits(end, step), F.col(end).alias("id")) for end in "ab"))
         ends = edges.select(F.explode(F.array("a", "b")).alias("node"), first.alias("first"))
         steps.append(materialise(summarise(ends, ["node"], component=F.min("first")["id"])))
-        edges = _renamed(_renamed(edges, "a", steps[-1]), "b", steps[-1])
+        edges = rename_nodes(rename_nodes(edges, "a", steps[-1]), "b", steps[-1])
 
     schema = edges.toDF("node", "component").schema
     components = edges.coalesce(1).mapInArrow(_solve_in_one_task, schema)
     if not steps:
         return components
     for merged in reversed(steps):
-        components = materialise(_renamed(merged, "component", components))
+        components = materialise(rename_nodes(merged, "component", components))
     smallest = with_group_statistics(components, ["component"], smallest=F.min("node"))
     return smallest.selectExpr("node", "smallest AS component")

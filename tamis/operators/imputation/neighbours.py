@@ -53,9 +53,6 @@ def _nearest_donors(
         wanted, lambda batch: {"_reach": cells.reach_for(batch, k) + margin}, "_reach double"
     )
 
-    def route(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        return cells.within(batch, batch.column("_reach").to_numpy())
-
     def search(visitors: pa.Table, residents: pa.Table) -> pa.Table:
         residents = residents.sort_by("_key")
         asked, chosen, gaps = _shortlist(
@@ -67,7 +64,7 @@ def _nearest_donors(
 
     fields = [donors.schema[name] for name in (*point, "_key", "_value")]
     schema = StructType([*fields, StructField("_distance", DoubleType())])
-    candidates = meet(cells, probes, n_wanted, donors, route, search, schema)
+    candidates = meet(cells, probes, n_wanted, donors, search, schema)
     return keep_first(candidates, point, ["_distance", "_key"], k)
 
 

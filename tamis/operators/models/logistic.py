@@ -151,5 +151,7 @@ class PreparedLogistic(Estimator):
 
     def _fit(self, dataset: DataFrame) -> LogisticModel:
         preparation = fit_preparation(dataset, self.recipe)
+        # All rows form fold 0, so holding out fold 1 leaves every one of them to learn from.
         packed, layouts = pack_folds(dataset.withColumn("fold", F.lit(0)), {1: preparation})
-        return LogisticModel(preparation, fit_coefficients(packed, layouts, [self.c])[1, self.c])
+        (coefficients,) = fit_coefficients(packed, layouts, [self.c]).values()
+        return LogisticModel(preparation, coefficients)

@@ -29,6 +29,7 @@ PROBES_PER_TASK = 200_000
 _SAMPLES_PER_CELL = 64
 
 Route = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
+Wanted = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 def _even_cut(sample: np.ndarray) -> tuple[int, float] | None:
@@ -114,15 +115,17 @@ class Cells:
         return nodes
 
     def within(
-        self, batch: pa.RecordBatch, reach: np.ndarray | float
+        self, batch: pa.RecordBatch, wanted: Wanted | None = None
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Every (row, cell) with the cell in the row's reach."""
+        """Every (row, cell) with the cell in the row's ``_reach``; ``wanted`` can skip nodes."""
         points, nodes = self._start(batch)
-        reach, rows = np.broadcast_to(reach, len(points)), np.arange(len(points))
+        reach, rows = batch.column("_reach").to_numpy(), np.arange(len(points))
         visits = []
         while len(rows):
             gaps = box_distance(points[rows], self.low[nodes], self.high[nodes])
             keep = gaps <= reach[rows] * SLACK
+            if wanted:
+                keep &= wanted(rows, nodes)
             children = self.child[nodes]
             arrived, deeper = keep & (children < 0), keep & (children >= 0)
             visits.append((rows[arrived], nodes[arrived]))
@@ -144,6 +147,21 @@ class Cells:
                 reach[rows] = np.partition(gaps, k - 1, axis=1)[:, k - 1] * SLACK
         return reach
 
+    def minima(self, frame: DataFrame, column: str) -> np.ndarray:
+        """For every node, the least value of a bigint column among the rows in its box."""
+        nothing = np.full(len(self.child), np.iinfo(np.int64).max)
+
+        def per_cell(batch: pa.RecordBatch) -> np.ndarray:
+            least = nothing.copy()
+            np.minimum.at(least, self.home(batch), batch.column(column).to_numpy())
+            return least
+
+        found = fold_batches(frame, per_cell, np.minimum)
+        least = nothing if found is None else found
+        for node in np.flatnonzero(self.child >= 0)[::-1]:
+            least[node] = min(least[self.child[node]], least[self.child[node] + 1])
+        return least
+
 
 def _lanes(cells: Cells, probes: DataFrame, n_probes: int, route: Route) -> np.ndarray:
     """The number of tasks that share each cell's visitors, estimated from a sample of them."""
@@ -175,14 +193,16 @@ def meet(
     probes: DataFrame,
     n_probes: int,
     residents: DataFrame,
-    route: Route,
     work: Callable[[pa.Table, pa.Table], pa.Table],
     schema: StructType,
+    route: Route | None = None,
 ) -> DataFrame:
-    """Call ``work(probes, residents)`` in every cell; ``route`` lists the (row, cell) visits.
+    """Call ``work(visitors, residents)`` in every cell.
 
-    A cell that draws too many visitors is served by several tasks, each with all its residents.
+    Probes visit all cells within their ``_reach``, unless a ``route`` lists their visits. A cell
+    that draws too many visitors is served by several tasks, each with all its residents.
     """
+    route = route or cells.within
     lanes = _lanes(cells, probes, n_probes, route)
     first_task = np.cumsum(lanes) - lanes
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -79,6 +80,19 @@ def kruskal(values: pd.Series, groups: pd.Series) -> tuple:
     return h, chi2_tail(h, groups.nunique() - 1)
 
 
+def shapiro_w(values: pd.Series) -> float:
+    """W with Royston's weights, for more than five values."""
+    n = len(values)
+    scores = np.array([NormalDist().inv_cdf((i - 0.375) / (n + 0.25)) for i in range(1, n + 1)])
+    corrections = [
+        [-3.582633, 5.682633, -1.752461, -0.293762, 0.042981, 0],
+        [-2.706056, 4.434685, -2.071190, -0.147981, 0.221157, 0],
+    ]
+    top = scores[-2:] / np.linalg.norm(scores) + [np.polyval(c, n**-0.5) for c in corrections]
+    middle = scores[2:-2] / np.linalg.norm(scores[2:-2]) * math.sqrt(1 - 2 * top @ top)
+    return np.corrcoef([*-top[::-1], *middle, *top], np.sort(values))[0, 1] ** 2
+
+
 def chi_square(table: np.ndarray) -> tuple[int, float, float, float, float]:
     """Degrees of freedom, statistic, p-value, Cramér's V and the least expected count."""
     expected = np.outer(table.sum(axis=1), table.sum(axis=0)) / table.sum()

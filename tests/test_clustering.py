@@ -6,7 +6,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tamis.operators.clustering import points
+from tamis.operators import spatial
+from tamis.operators.clustering import density, points
 from tamis.plans import customers, households
 from tamis.plans.customers.usage import AMOUNT, USAGE
 from tests import brute
@@ -226,6 +227,24 @@ def test_density_clusters_are_exact_across_many_cells(spark, source, usable, x,
     assert_rows(found.drop("radius", "min_points"), expected)
 
 
+def test_dense_clumps_are_linked_exactly_even_without_scouts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spatial, "CELL_ROWS", 64)
+    monkeypatch.setattr(density, "SCOUT_SHARE", 0.0)
+    # The first two clumps touch only by their outermost points; the third stands apart.
+    generator = np.random.default_rng(0)
+    clumps = [centre + 0.02 * generator.random((300, 6)) for centre in (5.0, 5.068, 5.2)]
+    values = np.vstack([*clumps, 4 + 2 * generator.random((200, 6))])
+    rows = [(f"C{number:04d}", *point, None) for number, point in enumerate(values)]
+    source = write_tables(tmp_path, clients_mobile=rows)
+    usable = usable_customers(source)
+    x = usage_space(usable)
+    radius = 1.002 * brute.distances(x[:300], x[300:600]).min()
+    expected = brute.density_clusters(usable.index, x, radius, 5)
+    assert {cluster for *_, cluster in expected} == {"C0000", "C0600", None}
+    found = customers.customer_density_clusters(spark, source, radius, min_points=5)
+    assert_rows(found.drop("radius", "min_points"), expected)
+
+
 def test_the_map_keeps_more_neighbours_than_two_principal_axes(spark, monkeypatch):
     monkeypatch.setattr(points, "SAMPLE_ROWS", 4000)
     source = str(data_folder("sf0.01"))
@@ -244,7 +263,7 @@ def test_the_map_keeps_more_neighbours_than_two_principal_axes(spark, monkeypatc
     assert placed.count() == len(read_pandas(source, "clients_mobile"))
 
 
-def test_the_forest_is_about_as_accurate_as_the_nearest_label_mean(spark, source, usable, x):
+def test_the_forest_rivals_the_nearest_label_mean(spark, source, usable, x, any_size):
     found = by_id(customers.segment_label_forest(spark, source), usable)
     training, test = (found.subset.values == name for name in ("train", "test"))
     labels = found.segment_reel.to_numpy()

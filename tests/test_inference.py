@@ -244,13 +244,12 @@ def test_shapiro_wilk_matches_published_examples(spark):
     )
 
 
-def test_exam_normality_is_near_the_squared_plot_correlation(spark, source, marks):
-    for row in students.exam_normality_test(spark, source).where("n > 50").collect():
-        x = np.sort(marks.mark[marks.tutorat == row.tutorat])
-        scores = [NormalDist().inv_cdf((i + 0.625) / (len(x) + 0.25)) for i in range(len(x))]
-        assert (row.n, row.w) == pytest.approx(
-            (len(x), np.corrcoef(x, scores)[0, 1] ** 2), abs=0.004
-        )
+def test_exam_normality(spark, source, marks):
+    rows = students.exam_normality_test(spark, source).where("n > 5").collect()
+    assert {row.tutorat for row in rows} == {"Oui", "Non"}
+    for row in rows:
+        x = marks.mark[marks.tutorat == row.tutorat]
+        assert (row.n, row.w) == pytest.approx((len(x), brute.shapiro_w(x)), rel=1e-10)
 
 
 def resampled_medians(values: pd.Series, seed: int) -> np.ndarray:
