@@ -19,13 +19,20 @@ from tamis.operators.geometry import distance_factors
 
 DELEGATES = 300
 
+# A point that moves mean distances this many times more than the average one is never thinned.
+_UNUSUAL_INFLUENCE = 3
+
 _BLOCK_ROWS = 64
 
 
-def _shares(weights: np.ndarray) -> np.ndarray:
-    """Thin one cluster's weights: heavy points keep their share, the first others take the rest."""
-    shares = weights / (weights.sum() or 1)
-    light = np.flatnonzero((shares > 0) & (shares < 1 / DELEGATES))
+def _shares(weights: np.ndarray, gaps: np.ndarray) -> np.ndarray:
+    """Thin the weights of one cluster's members, given their distances from its centre.
+
+    Unusually heavy or remote points keep their exact share; the first of the others take the rest.
+    """
+    shares, pull = weights / (weights.sum() or 1), weights * gaps
+    influence = np.maximum(shares, pull / (pull.sum() or 1)) * np.count_nonzero(weights)
+    light = np.flatnonzero((shares > 0) & (influence < _UNUSUAL_INFLUENCE))
     chosen, passed_over = light[:DELEGATES], light[DELEGATES:]
     if len(passed_over):
         shares[chosen] *= shares[light].sum() / shares[chosen].sum()
@@ -46,7 +53,8 @@ def _delegates(points: Points, clusterings: Sequence[Clustering]) -> tuple[np.nd
     columns = []
     for clustering in clusterings:
         labels = nearest(pool, clustering.centres)
-        columns += [_shares(weights * (labels == cluster)) for cluster in range(clustering.k)]
+        gaps = np.linalg.norm(pool - clustering.centres[labels], axis=1)
+        columns += [_shares(weights * (labels == cluster), gaps) for cluster in range(clustering.k)]
     shares = np.column_stack(columns)
     serving = shares.any(axis=1)
     return pool[serving], shares[serving]

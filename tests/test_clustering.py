@@ -8,8 +8,9 @@ import pytest
 
 from tamis.operators import spatial
 from tamis.operators.clustering import density, points
+from tamis.operators.clustering.selection import try_cluster_counts
 from tamis.plans import customers, households
-from tamis.plans.customers.usage import AMOUNT, USAGE
+from tamis.plans.customers.usage import AMOUNT, USAGE, usage_points
 from tests import brute
 from tests.support import assert_rows, data_folder, read_pandas, write_tables
 
@@ -143,15 +144,21 @@ def test_cluster_counts(spark, source, x):
             assert row.silhouette == pytest.approx(brute.silhouette(x, labels), abs=0.02)
 
 
-def test_silhouettes_hold_when_a_third_of_the_rows_are_equal(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("trouble", ["a third are equal", "a few are remote"])
+def test_silhouettes_hold_on_uneven_data(spark, tmp_path, monkeypatch, trouble):
     monkeypatch.setattr(points, "SAMPLE_ROWS", 4000)
     rows = read_pandas(data_folder("sf0.01"), "clients_mobile").head(3000)
-    rows.loc[::3, list(USAGE)] = [12.0, 8000.0, 0.4, 0.2, 24.0, 35.0]
+    if trouble == "a third are equal":
+        rows.loc[::3, list(USAGE)] = [12.0, 8000.0, 0.4, 0.2, 24.0, 35.0]
+    else:
+        rows.loc[[5, 6], "nb_transactions_mois"] = [1e6, 3e5]
+        rows.loc[7:12, "age"] = 9999.0
     source = write_tables(tmp_path, clients_mobile=rows.itertuples(index=False))
     x = usage_space(usable_customers(source))
-    for row in customers.segment_count_selection(spark, source, counts=[2, 3]).collect():
-        exact = brute.silhouette(x, brute.kmeans(x, row.k))
-        assert row.silhouette == pytest.approx(exact, abs=0.02)
+    tried = try_cluster_counts(usage_points(spark, source), [2, 3, 7])
+    for clustering, estimate in zip(tried.clusterings, tried.silhouettes):
+        exact = brute.silhouette(x, brute.distances(x, clustering.centres).argmin(axis=1))
+        assert estimate == pytest.approx(exact, abs=0.02)
 
 
 def test_household_segments(spark, source, clean_households, tmp_path):
