@@ -56,7 +56,10 @@ def household_segmentation(
     """Segment households by means, size and services, choosing how many by silhouette."""
     households = load_households(spark, source)
     amounts = {
-        "income": F.ln(INCOME), "spending": F.ln(SPENDING), "size": F.col(SIZE), "age": F.col(AGE)
+        "income": F.ln(INCOME),
+        "spending": F.ln(SPENDING),
+        "size": F.col(SIZE),
+        "age": F.col(AGE),
     }
     typical = learn_medians(households.select(*named(amounts)), list(amounts))
     features = {name: filled(value, typical[name] or 0.0) for name, value in amounts.items()}

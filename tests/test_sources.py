@@ -4,13 +4,14 @@ import json
 import re
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
 from tamis.plans.households import household_clean, household_format_export, survey_csv_import
 from tamis.plans.households.exchange import FIELD_DIALECT
 from tamis.plans.weather import station_json_flatten, weather_clean
-from tamis.sources.checkpoints import checkpoint, materialise
+from tamis.sources.checkpoints import checkpoint, materialise, shared_folder
 from tamis.sources.delimited import Dialect, import_files, read_csv, read_files
 from tamis.sources.tables import read_table
 from tests.support import assert_rows, read_pandas
@@ -144,3 +145,9 @@ def test_intermediate_results_go_to_the_shared_folder_of_the_session(spark, keep
     stored = keep(spark.range(5))
     assert set(shared.glob(pattern)) - before
     assert stored.count() == 5
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
