@@ -114,7 +114,7 @@ def fit_language_filters(
     """
     labelled = docs.where(F.isnotnull("lang")).select("lang", whole_text().alias("text"))
     partial = map_chunks(labelled, _count_ngrams, "lang string, ngram bigint, n bigint")
-    counts = materialise(partial.groupBy("lang", "ngram").agg(F.sum("n").alias("n")))
+    counts = materialise(partial.where("n > 0").groupBy("lang", "ngram").agg(F.sum("n").alias("n")))
     totals = sorted(counts.groupBy("lang").agg(F.sum("n")).take(MAX_LANGUAGES + 1))
     if len(totals) > MAX_LANGUAGES:
         raise ValueError(f"the column lang has more than {MAX_LANGUAGES} values")
