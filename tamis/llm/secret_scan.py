@@ -49,8 +49,8 @@ FORMAT_RULES = (
         "private_key",
         r"-----BEGIN [A-Z ]{0,20}KEY-----(?:[A-Za-z0-9+/=\s]+-----END [A-Z ]{0,20}KEY-----)?",
     ),
-    Rule("web_token", r"\beyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
-    Rule("code_host_token", r"\bgh[pos]_[A-Za-z0-9]{36,}"),
+    Rule("web_token", r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
+    Rule("code_host_token", r"(?<!\w)gh[opsu]_[A-Za-z0-9]{36,}"),
     Rule("url_password", r"://[^\s/:@]+:[^\s/@]+@"),
 )
 
