@@ -1,14 +1,8 @@
-"""Random forests from Spark ML, trained repeatably on an array of features.
-
-Spark ML walks every row through every tree at every level. On a large table the rows are
-therefore dealt at random into shards, and each shard grows an equal share of the trees. Every row
-is still learned from, and trees of bounded depth gain nothing from seeing more.
-"""
+"""Random forests from Spark ML, trained repeatably on an array of features of all given rows."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -16,61 +10,48 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tamis.functions.columns import named, total
-from tamis.functions.draws import DEFAULT_SEED, random_index
-from tamis.session import run_concurrently
-from tamis.sources.checkpoints import checkpoint, materialise
-
-# Starting a fit costs about as much as learning from this many rows, so the cheapest number of
-# shards grows with the square root of the rows.
-FIT_OVERHEAD_ROWS = 1500
-MAX_SHARDS = 30
+from tamis.functions.draws import DEFAULT_SEED
+from tamis.sources.checkpoints import checkpoint
 
-# Every partition sends its own split statistics for every node, so it should hold many rows.
-_ROWS_PER_PARTITION = 100_000
+# Every partition sends its own split statistics for every node, so it should hold many rows, and
+# the more so the more partitions there are. The second number is as many as a task should hold.
+_ROWS_PER_PARTITION = (4000, 500_000)
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The shape of a forest. The depth bounds the model's size however many rows it learns from."""
+    """The shape of a forest. Spark ML allows a depth of up to 30."""
 
     trees: int = 300
     min_leaf_rows: int = 5
-    depth: int = 6
+    depth: int = 8
     seed: int = DEFAULT_SEED
 
 
-class _Grove(RandomForestClassificationModel):
+class _PlainModel(RandomForestClassificationModel):
     """PySpark would wrap every tree in a Python object, which takes longer than growing it."""
 
     trees = None
 
 
-class _GroveClassifier(RandomForestClassifier):
-    def _create_model(self, java_model: object) -> _Grove:
-        return _Grove(java_model)
+class _PlainClassifier(RandomForestClassifier):
+    def _create_model(self, java_model: object) -> _PlainModel:
+        return _PlainModel(java_model)
 
 
 @dataclass(frozen=True)
 class Forest:
-    """The equally large ``groves`` of a trained forest, with the array of its features."""
+    """A trained forest, with the array of its features."""
 
     features: Column
     n_classes: int
-    groves: Sequence[RandomForestClassificationModel]
+    model: RandomForestClassificationModel
 
     def score(self, frame: DataFrame) -> DataFrame:
         """Add ``probabilities``, an array indexed by class number."""
-        scored, votes = frame.withColumn("_features", array_to_vector(self.features)), {}
-        for grove in self.groves:
-            scored, name = grove.transform(scored), grove.getProbabilityCol()
-            votes[name] = vector_to_array(name)
-        shares = (
-            total([F.col(name)[number] for name in votes]) / len(votes)
-            for number in range(self.n_classes)
-        )
-        probabilities = F.array(*shares).alias("probabilities")
-        return scored.withColumns(votes).select(*frame.columns, probabilities)
+        scored = self.model.transform(frame.withColumn("_features", array_to_vector(self.features)))
+        probabilities = F.slice(vector_to_array("_votes"), 1, self.n_classes)
+        return scored.select(*frame.columns, probabilities.alias("probabilities"))
 
 
 def fit_forest(
@@ -85,36 +66,27 @@ def fit_forest(
     n_rows = training.count()
     if not n_rows:
         return None
-    most = min(MAX_SHARDS, max(1, math.isqrt(n_rows // FIT_OVERHEAD_ROWS)))
-    shards = max(count for count in range(1, most + 1) if settings.trees % count == 0)
-    partitions = 1 + n_rows // shards // _ROWS_PER_PARTITION
-    shard = random_index(key, (settings.seed, "shard"), shards)
-    rows = training.select(key, *named({"_label": label, "_features": features, "_shard": shard}))
-    if shards > 1:
-        rows = materialise(rows, partition_by="_shard")
+    least, most = _ROWS_PER_PARTITION
+    partitions = max(math.isqrt(n_rows // least), math.ceil(n_rows / most))
     classes = {"ml_attr": {"type": "nominal", "num_vals": max(n_classes, 2)}}
-    inputs = [
-        F.col("_label").cast("double").alias("_label", metadata=classes),
-        array_to_vector("_features").alias("_features"),
-    ]
-
-    def grow(number: int) -> RandomForestClassificationModel:
-        classifier = _GroveClassifier(
-            featuresCol="_features",
-            labelCol="_label",
-            probabilityCol=f"_votes_{number}",
-            predictionCol="",
-            rawPredictionCol="",
-            numTrees=settings.trees // shards,
-            minInstancesPerNode=settings.min_leaf_rows,
-            maxDepth=settings.depth,
-            featureSubsetStrategy="sqrt",
-            seed=settings.seed + number,
-        )
-        # Bootstrap draws follow the layout of the rows, so that is made a function of the keys.
-        own = rows.where(F.col("_shard") == number).repartition(partitions, key)
-        laid_out = checkpoint(own.sortWithinPartitions(key).select(inputs))
-        # The copy sheds the training summary, which holds the session and cannot be sent to tasks.
-        return classifier.fit(laid_out).copy()
-
-    return Forest(features, n_classes, run_concurrently(training.sparkSession, grow, range(shards)))
+    rows = training.select(
+        key,
+        label.cast("double").alias("_label", metadata=classes),
+        array_to_vector(features).alias("_features"),
+    )
+    classifier = _PlainClassifier(
+        featuresCol="_features",
+        labelCol="_label",
+        probabilityCol="_votes",
+        predictionCol="",
+        rawPredictionCol="",
+        numTrees=settings.trees,
+        minInstancesPerNode=settings.min_leaf_rows,
+        maxDepth=settings.depth,
+        featureSubsetStrategy="sqrt",
+        seed=settings.seed,
+    )
+    # Bootstrap draws follow the layout of the rows, so that is made a function of the keys.
+    laid_out = checkpoint(rows.repartition(partitions, key).sortWithinPartitions(key).drop(key))
+    # The copy sheds the training summary, which holds the session and cannot be sent to tasks.
+    return Forest(features, n_classes, classifier.fit(laid_out).copy())

@@ -65,6 +65,7 @@ def admission_model_comparison(
     source: str,
     output: str | None = None,
     trees: int = ForestSettings.trees,
+    depth: int = ForestSettings.depth,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Cross-validate a baseline, a logistic regression and a forest, then test the regression once.
@@ -79,7 +80,7 @@ def admission_model_comparison(
     models = {
         "baseline": validation.baseline(),
         "logistic": validation.logistic().scores.drop("c"),
-        "forest": validation.forest(ForestSettings(trees, seed=seed)),
+        "forest": validation.forest(ForestSettings(trees, depth=depth, seed=seed)),
     }
     predictions = stack_tables(models, "model")
     admitted = F.col("label") == 1
