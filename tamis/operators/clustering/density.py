@@ -4,13 +4,14 @@ Equal rows are first merged into weighted *sites*, each named by its smallest ke
 search finds the core sites. A second links them within each cell of space, and the few local
 groups that touch across cells are joined as a graph. No pair of neighbours is ever shuffled.
 
-In a dense clump every site would visit every cell. So *crowded* sites, which the sample alone
-proves to be cores, stay at home but for a few scouts. Afterwards they visit only the cells that
+In a dense clump every site would visit every cell. So *crowded* sites, which a few witnesses
+alone prove to be cores, stay at home but for some scouts. Afterwards they visit only the cells that
 hold crowded sites of another cluster, which finds every link that the scouts missed.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 from dataclasses import dataclass
 
@@ -22,19 +23,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tamis.functions.draws import uniform
-from tamis.operators.batches import as_matrix, fold_batches, with_computed
+from tamis.operators.batches import as_matrix, fold_batches
 from tamis.operators.clustering.points import Points
 from tamis.operators.geometry import pairs_within, squared_distances
 from tamis.operators.graph import connected_components, merge_components, rename_nodes
 from tamis.operators.lookup import attach, summarise
-from tamis.operators.spatial import Cells, Route, meet
+from tamis.operators.quantiles import frequency_table
+from tamis.operators.spatial import Cells, Route, meet, with_reach
 from tamis.sources.checkpoints import materialise
 
-# The share of core rows that the default radius aims at, and the rows used to estimate it.
+_log = logging.getLogger(__name__)
+
+# The least, the preferred and the greatest share of noise under settings that are chosen here.
+NOISE_SHARES = (0.005, 0.05, 0.3)
+LEAST_MIN_POINTS = 5
+
+# The share of core rows that the first guess of a radius aims at, the rows used for that guess, and
+# the multiples of it that are tried in turn if the noise of all rows proves to be out of range.
 CORE_SHARE = 0.8
 _RADIUS_PROBES = 500
+_RADIUS_FACTORS = (1, 2, 0.5, 4, 0.25, 8, 16, 1 / 16, 64)
 
 SCOUT_SHARE = 0.002
+_WITNESSES = 64
 
 
 @dataclass(frozen=True)
@@ -58,13 +69,13 @@ class Sites:
         return cls(table, n, least or 1, round(typical or 1), axes, Cells.fit(table, n, axes, [0]))
 
 
-def _default_radius(points: Points, sites: Sites, min_points: int) -> float:
+def _guess_radius(points: Points, sites: Sites, min_points: int) -> float:
     """A quantile, over some rows, of the distance within which ``min_points`` of all rows lie."""
     if not sites.n:
         return 1.0
-    axes, unit, (sample, weights) = sites.axes, sites.typical_rows, points.sample.of()
-    marks = (np.arange(_RADIUS_PROBES) + 0.5) / _RADIUS_PROBES * weights.sum()
-    probes, k = sample[np.searchsorted(weights.cumsum(), marks)], math.ceil(min_points / unit)
+    axes, unit = sites.axes, sites.typical_rows
+    drawn = points.rows.orderBy(uniform(points.key, "radius")).limit(_RADIUS_PROBES)
+    probes, k = as_matrix(drawn.select(*axes).toArrow(), axes), math.ceil(min_points / unit)
 
     def smallest(*squares: np.ndarray) -> np.ndarray:
         joined = np.hstack(squares)
@@ -82,31 +93,49 @@ def _default_radius(points: Points, sites: Sites, min_points: int) -> float:
     return float(f"{radius * 1.001:.4g}")
 
 
+def _over_neighbours(
+    sites: Sites, probes: DataFrame, hosts: DataFrame, column: str, radius: float, fold: np.ufunc
+) -> DataFrame:
+    """Each probe, once per cell with neighbours, with a positive column of theirs as ``found``."""
+    axes, kept = sites.axes, probes.drop("_reach").schema
+
+    def visit(visitors: pa.Table, residents: pa.Table) -> pa.Table:
+        found, values = np.zeros(visitors.num_rows, np.int64), residents[column].to_numpy()
+        pairs = pairs_within(as_matrix(residents, axes), as_matrix(visitors, axes), radius)
+        for resident, visitor in pairs:
+            fold.at(found, visitor, values[resident])
+        return visitors.select(kept.names).append_column("found", [found]).filter(found > 0)
+
+    schema = StructType([*kept, StructField("found", LongType())])
+    return meet(sites.cells, probes, sites.n, hosts.select("_space", *axes, column), visit, schema)
+
+
 def _with_flags(sites: Sites, radius: float, min_points: int) -> DataFrame:
     """The sites with ``crowded`` and ``core``."""
-    axes, cells, columns = sites.axes, sites.cells, [*sites.table.columns, "crowded"]
     enough_sites = math.ceil(min_points / sites.least_rows)
+    bounded = with_reach(sites.cells, sites.table, sites.n, sites.table, enough_sites, _WITNESSES)
+    marked = materialise(bounded.withColumn("crowded", F.col("_reach") <= radius).drop("_reach"))
+    probes = marked.withColumn("_reach", F.when(F.col("crowded"), 0.0).otherwise(radius))
+    counted = _over_neighbours(sites, probes, sites.table, "rows", radius, np.add)
+    return materialise(summarise(counted, marked.columns, core=F.sum("found") >= min_points))
 
-    def look_at_sample(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
-        return {"crowded": cells.reach_for(batch, enough_sites) <= radius}
 
-    def count_neighbours(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        counts, weights = np.zeros(visitors.num_rows, np.int64), residents["rows"].to_numpy()
-        pairs = pairs_within(as_matrix(residents, axes), as_matrix(visitors, axes), radius)
-        for resident, visitor in pairs:
-            np.add.at(counts, visitor, weights[resident])
-        return visitors.select(columns).append_column("found", pa.array(counts)).filter(counts > 0)
+def _min_points_for_noise(sites: Sites, radius: float, least: int) -> int | None:
+    """The ``min_points`` whose share of noise is nearest the preferred one, if any is in range.
 
-    marked = with_computed(sites.table, look_at_sample, "crowded boolean")
-    counted = meet(
-        cells,
-        probes=marked.withColumn("_reach", F.when(F.col("crowded"), 0.0).otherwise(radius)),
-        n_probes=sites.n,
-        residents=sites.table.drop("site"),
-        work=count_neighbours,
-        schema=StructType([*marked.schema, StructField("found", LongType())]),
-    )
-    return materialise(summarise(counted, columns, core=F.sum("found") >= min_points))
+    A row is noise exactly if no row within the radius has ``min_points`` neighbours. The highest
+    count around each site therefore gives the noise of all rows under every ``min_points`` at once.
+    """
+    probes, columns = sites.table.withColumn("_reach", F.lit(radius)), sites.table.columns
+    parts = _over_neighbours(sites, probes, sites.table, "rows", radius, np.add)
+    counts = materialise(summarise(parts, columns, neighbours=F.sum("found")))
+    parts = _over_neighbours(sites, probes, counts, "neighbours", radius, np.maximum)
+    peaks = summarise(parts, ["site", "rows"], peak=F.max("found"))
+    (low, preferred, high), noise = NOISE_SHARES, F.col("n_below") / F.col("n_total")
+    choices = frequency_table(peaks, "peak", weight="rows").where(F.col("value") >= least)
+    in_range = choices.where(noise.between(low, high))
+    best = in_range.orderBy(F.abs(noise - preferred), "value").first()
+    return best and int(best.value)
 
 
 def _link_cell(visitors: pa.Table, cores: pa.Table, axes: list[str], radius: float) -> pa.Table:
@@ -179,19 +208,8 @@ def _missed_links(sites: Sites, crowded: DataFrame, radius: float) -> DataFrame:
     return _links(sites, probes, radius, route).select("site", "group")
 
 
-def density_clusters(
-    points: Points, radius: float | None = None, min_points: int | None = None
-) -> DataFrame:
-    """Each row's key, ``role`` ('core', 'border' or 'noise') and ``cluster_id``, with the settings.
-
-    A core row has at least ``min_points`` rows, itself included, within the radius. A cluster is
-    named by its smallest core key, and a border row joins the smallest that it touches. By default
-    ``min_points`` is twice the number of axes, times the usual number of equal rows.
-    """
-    sites = Sites.of(points)
-    min_points = min_points or 2 * len(points.axes) * sites.typical_rows
-    radius = _default_radius(points, sites, min_points) if radius is None else float(radius)
-
+def _label_sites(sites: Sites, radius: float, min_points: int) -> DataFrame:
+    """The sites with their ``role`` and ``cluster_id``."""
     flagged = _with_flags(sites, radius, min_points)
     touches, crowded = _first_clusters(sites, flagged, radius), flagged.where("crowded")
     if not crowded.isEmpty():
@@ -199,7 +217,43 @@ def density_clusters(
         touches = rename_nodes(touches, "cluster_id", connected_components(missed))
     clusters = summarise(touches, ["site"], cluster_id=F.min("cluster_id"))
     role = F.when(F.col("core"), "core").when(F.isnull("cluster_id"), "noise").otherwise("border")
-    labelled = materialise(flagged.join(clusters, "site", "left").withColumn("role", role))
+    return materialise(flagged.join(clusters, "site", "left").withColumn("role", role))
+
+
+def _noise_is_in_range(labelled: DataFrame) -> bool:
+    share = labelled.selectExpr("sum(rows * int(role = 'noise')) / sum(rows)").first()[0]
+    return NOISE_SHARES[0] <= share <= NOISE_SHARES[-1]
+
+
+def _settings_for_noise(sites: Sites, guess: float) -> tuple[float, int] | None:
+    for factor in _RADIUS_FACTORS:
+        if min_points := _min_points_for_noise(sites, guess * factor, LEAST_MIN_POINTS):
+            return guess * factor, min_points
+    _log.warning("no radius was found that leaves a share of noise within %s", NOISE_SHARES[::2])
+    return None
+
+
+def density_clusters(
+    points: Points, radius: float | None = None, min_points: int | None = None
+) -> DataFrame:
+    """Each row's key, ``role`` ('core', 'border' or 'noise') and ``cluster_id``, with the settings.
+
+    A core row has at least ``min_points`` rows, itself included, within the radius. A cluster is
+    named by its smallest core key, and a border row joins the smallest that it touches.
+
+    By default ``min_points`` is twice the number of axes, times the usual number of equal rows, and
+    the radius makes most rows cores. If neither is given, the noise of all rows is then counted,
+    and both are adjusted should it lie outside ``NOISE_SHARES``.
+    """
+    sites, is_free = Sites.of(points), radius is None and min_points is None
+    min_points = min_points or max(2 * len(points.axes), LEAST_MIN_POINTS) * sites.typical_rows
+    radius = _guess_radius(points, sites, min_points) if radius is None else float(radius)
+    labelled = _label_sites(sites, radius, min_points)
+    # Noise beside a cluster takes two distinct points, and more rows than the smallest cluster.
+    if is_free and sites.n > 1 and points.n > LEAST_MIN_POINTS and not _noise_is_in_range(labelled):
+        if adjusted := _settings_for_noise(sites, radius):
+            radius, min_points = adjusted
+            labelled = _label_sites(sites, radius, min_points)
 
     # A site of one row is that row; only the others need to be looked up by their coordinates.
     alone = labelled.where("rows = 1").select(F.col("site").alias(points.key), "role", "cluster_id")

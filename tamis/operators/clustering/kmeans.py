@@ -1,14 +1,15 @@
 """k-means, best of several starts, with all starts and all k sharing the same scans.
 
 Choosing k takes dozens of fits, and Spark ML would scan the table once per iteration of each.
-Here every start is first settled on a weighted sample in a task of its own. One scan then
-measures all starts on every row, and the best of each search goes on until it has converged.
+Here every start is seeded from a summary of all rows, and then takes Lloyd steps on all rows until
+it has converged. Each step of all unfinished starts is one scan.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import logging
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from itertools import zip_longest
 from typing import NamedTuple
 
@@ -21,17 +22,22 @@ from tamis.functions.columns import constant_array
 from tamis.functions.draws import DEFAULT_SEED
 from tamis.operators.batches import as_matrix, fold_batches, with_computed
 from tamis.operators.clustering.points import EVERY_ROW, Points
-from tamis.operators.geometry import squared_distances, squared_norms
+from tamis.operators.clustering.seeding import Draw, Summary, summarise_points
+from tamis.operators.geometry import cluster_sums, nearest, squared_distances
 from tamis.sources.tables import small_table
 
+_log = logging.getLogger(__name__)
+
 STARTS = 10
+MAX_STEPS = 300
 
-# Each start is the best of this many seedings on the sample, where trying costs next to nothing.
+# Each start is the best of this many seedings on the summary, where trying costs next to nothing.
 _SEEDINGS = 4
-_MAX_STEPS = 100
 
 # A clustering has converged when at most this share of its rows would still change cluster.
+# Micro-clusters have long borders, and nothing hangs on where exactly those lie.
 _SETTLED_SHARE = 0.002
+_SETTLED_MICRO_SHARE = 0.02
 
 
 @dataclass(frozen=True)
@@ -42,6 +48,11 @@ class Search:
     seed: int = DEFAULT_SEED
     subset: str = EVERY_ROW
 
+    @property
+    def draw(self) -> Draw:
+        """The summary that the search starts from."""
+        return Draw(self.seed, self.subset)
+
 
 class Run(NamedTuple):
     """One start of a search."""
@@ -55,13 +66,14 @@ class Clustering:
     """Rows belong to the nearest of the ``centres``; ``sizes`` and ``means`` are then exact.
 
     ``inertia`` sums the squared distances to those means. There are fewer clusters than were
-    asked for when there are fewer distinct points.
+    asked for when there are fewer distinct points. ``converged`` is false if the steps ran out.
     """
 
     centres: np.ndarray
     sizes: np.ndarray
     means: np.ndarray
     inertia: float
+    converged: bool = False
 
     @property
     def k(self) -> int:
@@ -69,17 +81,6 @@ class Clustering:
         return len(self.centres)
 
 
-def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """The number of each point's nearest centre."""
-    scores = points @ (-2 * centres.T)
-    scores += squared_norms(centres)
-    return scores.argmin(axis=1)
-
-
-def _cluster_sums(labels: np.ndarray, values: np.ndarray, k: int) -> np.ndarray:
-    return np.column_stack([np.bincount(labels, column, k) for column in values.T])
-
-
 def _means(sizes: np.ndarray, sums: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The clusters' means; an empty cluster keeps its centre."""
     return np.divide(sums, sizes[:, None], out=centres.copy(), where=sizes[:, None] > 0)
@@ -108,21 +109,23 @@ def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray, steps:
     for _ in range(steps):
         labels, before = nearest(points, centres), centres
         sizes = np.bincount(labels, weights, k)
-        centres = _means(sizes, _cluster_sums(labels, weighted, k), before)
+        centres = _means(sizes, cluster_sums(labels, weighted, k), before)
         if np.abs(centres - before).max() < 1e-3:
             break
     return np.unique(centres, axis=0)
 
 
-def _starting_centres(points: Points, runs: Sequence[Run]) -> list[np.ndarray]:
-    """The centres that each run starts from, worked out on the sample in parallel tasks."""
-    sample, spark = points.sample, points.rows.sparkSession
+def _starting_centres(
+    points: Points, runs: Sequence[Run], summaries: Mapping[Draw, Summary]
+) -> list[np.ndarray]:
+    """The centres that each run starts from, worked out on its summary in parallel tasks."""
+    spark = points.rows.sparkSession
 
     def prepare(run: Run) -> np.ndarray:
-        x, weights = sample.of(run.search.subset)
+        _, weights, x, _ = summaries[run.search.draw]
         generator = np.random.default_rng((run.search.seed % 2**64, run.start))
         seedings = (_seed(x, weights, run.search.k, generator) for _ in range(_SEEDINGS))
-        settled = (_settle(x, weights, centres, _MAX_STEPS) for centres in seedings)
+        settled = (_settle(x, weights, centres, MAX_STEPS) for centres in seedings)
         return min(settled, key=lambda centres: squared_distances(centres, x).min(axis=0) @ weights)
 
     def prepare_all(batch: pa.RecordBatch) -> dict[int, np.ndarray]:
@@ -150,7 +153,7 @@ def _lloyd_pass(
             labels = nearest(x, own)
             moved = 0 if before is None else np.count_nonzero(labels != nearest(x, before))
             sizes, squares = np.bincount(labels, minlength=k), np.einsum("ij,ij", x, x)
-            sums.append([sizes, _cluster_sums(labels, x, k), squares, moved])
+            sums.append([sizes, cluster_sums(labels, x, k), squares, moved])
         return sums
 
     outcomes = []
@@ -163,51 +166,62 @@ def _lloyd_pass(
 
 def _no_clusters(points: Points) -> Clustering:
     nowhere = np.empty((0, len(points.axes)))
-    return Clustering(nowhere, np.empty(0, int), nowhere, 0.0)
+    return Clustering(nowhere, np.empty(0, int), nowhere, 0.0, converged=True)
 
 
-def _best_starts(points: Points, runs: Sequence[Run]) -> dict[Search, Clustering]:
-    subsets, best = [run.search.subset for run in runs], {}
-    for run, (found, _) in zip(runs, _lloyd_pass(points, subsets, _starting_centres(points, runs))):
-        # The margin keeps the order of summation from picking the winner among equals.
-        if run.search not in best or found.inertia < best[run.search].inertia * (1 - 1e-9):
-            best[run.search] = found
-    return best
+def _converge(
+    points: Points, runs: Sequence[Run], centres: Sequence[np.ndarray], settled_share: float
+) -> dict[Run, Clustering]:
+    """Step every run on all rows until few enough of them would change cluster."""
+    first = _lloyd_pass(points, [run.search.subset for run in runs], centres)
+    found = {run: clustering for run, (clustering, _) in zip(runs, first)}
+    for _ in range(MAX_STEPS):
+        if not (active := [run for run in runs if not found[run].converged]):
+            break
+        stepped = _lloyd_pass(
+            points,
+            subsets=[run.search.subset for run in active],
+            centres=[found[run].means for run in active],
+            earlier=[found[run].centres for run in active],
+        )
+        for run, (clustering, moved) in zip(active, stepped):
+            settled = moved <= settled_share * clustering.sizes.sum()
+            found[run] = replace(found[run], converged=True) if settled else clustering
+    return found
 
 
 def fit_kmeans(
-    points: Points, searches: Sequence[Search], starts: int = STARTS
+    points: Points,
+    searches: Sequence[Search],
+    starts: int = STARTS,
+    summaries: Mapping[Draw, Summary] | None = None,
+    settled_share: float = _SETTLED_SHARE,
 ) -> list[Clustering]:
     """The clustering of least inertia that each search finds; without rows it has no clusters."""
-    active = [search for search in searches if points.sample.weights[search.subset].any()]
-    runs = [Run(search, start) for start in range(starts) for search in active]
-    best = _best_starts(points, runs) if runs else {}
-    for _ in range(_MAX_STEPS):
-        if not active:
-            break
-        stepped = _lloyd_pass(
-            points,
-            subsets=[search.subset for search in active],
-            centres=[best[search].means for search in active],
-            earlier=[best[search].centres for search in active],
-        )
-        unsettled = {
-            search: clustering
-            for search, (clustering, moved) in zip(active, stepped)
-            if moved > _SETTLED_SHARE * clustering.sizes.sum()
-        }
-        best, active = best | unsettled, list(unsettled)
+    if summaries is None:
+        summaries = summaries_for(points, searches)
+    runs = [Run(s, start) for start in range(starts) for s in searches if s.draw in summaries]
+    best: dict[Search, Clustering] = {}
+    if runs:
+        centres = _starting_centres(points, runs, summaries)
+        for (search, _), found in _converge(points, runs, centres, settled_share).items():
+            # The margin keeps the order of summation from picking the winner among equals.
+            if search not in best or found.inertia < best[search].inertia * (1 - 1e-9):
+                best[search] = found
+    for search in (search for search, found in best.items() if not found.converged):
+        _log.warning("%s has not converged after %d steps", search, MAX_STEPS)
     return [best.get(search) or _no_clusters(points) for search in searches]
 
 
+def summaries_for(points: Points, searches: Sequence[Search]) -> dict[Draw, Summary]:
+    """The summaries of all rows that the searches start from."""
+    draws = dict.fromkeys(search.draw for search in searches)
+    return summarise_points(points, draws, max((search.k for search in searches), default=1))
+
+
 def micro_clusters(points: Points, count: int, seed: int = DEFAULT_SEED) -> Clustering:
-    """Many small clusters that summarise all rows, from a single scan."""
-    if not points.n:
-        return _no_clusters(points)
-    x, weights = points.sample.of()
-    seeds = _seed(x, weights, count, np.random.default_rng(seed % 2**64))
-    ((clustering, _),) = _lloyd_pass(points, [EVERY_ROW], [_settle(x, weights, seeds, steps=10)])
-    return clustering
+    """Many small clusters that are fitted to all rows and summarise them."""
+    return fit_kmeans(points, [Search(count, seed)], 1, settled_share=_SETTLED_MICRO_SHARE)[0]
 
 
 def with_cluster(points: Points, clustering: Clustering) -> DataFrame:
@@ -242,14 +256,15 @@ class Segments:
 
     @property
     def means(self) -> DataFrame:
-        """Each segment's size ``n`` and its mean of every standardised variable."""
+        """Each segment's size ``n``, its standardised means, and whether the fit ``converged``."""
         rows = [
             (segment, int(self.clustering.sizes[cluster]), name, mean)
             for segment, cluster in enumerate(self.order)
             for name, mean in zip(self.points.names, self.clustering.means[cluster])
         ]
         schema = "segment int, n bigint, variable string, mean double"
-        return small_table(self.points.rows.sparkSession, rows, schema)
+        table = small_table(self.points.rows.sparkSession, rows, schema)
+        return table.withColumn("converged", F.lit(self.clustering.converged))
 
 
 def find_segments(points: Points, k: int, seed: int = DEFAULT_SEED) -> Segments:

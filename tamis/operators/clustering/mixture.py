@@ -1,37 +1,43 @@
 """Gaussian mixtures with full covariances, fitted by expectation-maximisation.
 
 Spark ML starts from a few random rows and often ends in a poor optimum. This fit starts from a
-k-means clustering, does its early steps on the weighted sample, and converges on all rows.
+k-means clustering, and takes every step on all rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+import logging
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tamis.operators.batches import as_matrix, fold_batches, with_computed
-from tamis.operators.clustering.kmeans import Clustering, nearest
+from tamis.operators.clustering.kmeans import Clustering
 from tamis.operators.clustering.points import Points
+from tamis.operators.geometry import nearest
 from tamis.sources.tables import small_table
 
+_log = logging.getLogger(__name__)
+
 # Added to every variance, so that a component on a single point keeps a finite density.
 RIDGE = 1e-6
 
-_MAX_STEPS = 300
+MAX_STEPS = 300
 _LIKELIHOOD_TOLERANCE = 1e-4
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """The components' weights, means and covariances, by falling weight."""
+    """Weights, means and covariances, by falling weight, and whether their fit converged."""
 
     weights: np.ndarray
     means: np.ndarray
     covariances: np.ndarray
+    converged: bool = False
 
     @classmethod
     def from_sums(cls, mass: np.ndarray, first: np.ndarray, second: np.ndarray) -> Mixture:
@@ -62,38 +68,31 @@ def _sums(points: np.ndarray, memberships: np.ndarray) -> list[np.ndarray]:
     return [memberships.sum(axis=0), memberships.T @ points, products]
 
 
-def _expectations(mixture: Mixture, points: np.ndarray, weights: np.ndarray) -> list:
+def _expectations(mixture: Mixture, axes: list[str], batch: pa.RecordBatch) -> list:
+    points = as_matrix(batch, axes)
     memberships, log_density = mixture.posterior(points)
-    return [weights @ log_density, *_sums(points, memberships * weights[:, None])]
-
-
-def _converge(mixture: Mixture, expect: Callable[[Mixture], list]) -> Mixture:
-    previous = -np.inf
-    for _ in range(_MAX_STEPS):
-        log_likelihood, mass, *moments = expect(mixture)
-        mixture, mean_log_density = Mixture.from_sums(mass, *moments), log_likelihood / mass.sum()
-        if mean_log_density - previous < _LIKELIHOOD_TOLERANCE:
-            break
-        previous = mean_log_density
-    return mixture
+    return [log_density.sum(), *_sums(points, memberships)]
 
 
 def fit_mixture(points: Points, start: Clustering, components: int) -> Mixture:
     """Fit to all rows. Components beyond the clusters of the start keep a weight of 0."""
-    axes, (sample, weights) = points.axes, points.sample.of()
-    labels = nearest(sample, start.centres) if start.k else np.empty(0, int)
-    mixture = Mixture.from_sums(*_sums(sample, np.eye(components)[labels] * weights[:, None]))
+    axes = points.axes
     if not points.n:
-        return mixture
-
-    def over_all_rows(current: Mixture) -> list:
-        def partial(batch: pa.RecordBatch) -> list:
-            return _expectations(current, as_matrix(batch, axes), np.ones(batch.num_rows))
-
-        return fold_batches(points.coordinates, partial)
-
-    mixture = _converge(mixture, lambda current: _expectations(current, sample, weights))
-    return _converge(mixture, over_all_rows)
+        return Mixture.from_sums(*_sums(np.empty((0, len(axes))), np.empty((0, components))))
+
+    def by_cluster(batch: pa.RecordBatch) -> list:
+        x = as_matrix(batch, axes)
+        return _sums(x, np.eye(components)[nearest(x, start.centres)])
+
+    mixture, previous = Mixture.from_sums(*fold_batches(points.coordinates, by_cluster)), -np.inf
+    for _ in range(MAX_STEPS):
+        likelihood, *sums = fold_batches(points.coordinates, partial(_expectations, mixture, axes))
+        mixture = Mixture.from_sums(*sums)
+        if likelihood - previous < _LIKELIHOOD_TOLERANCE * points.n:
+            return replace(mixture, converged=True)
+        previous = likelihood
+    _log.warning("the mixture has not converged after %d steps", MAX_STEPS)
+    return mixture
 
 
 def with_memberships(points: Points, mixture: Mixture) -> DataFrame:
@@ -118,4 +117,5 @@ def mixture_table(points: Points, mixture: Mixture) -> DataFrame:
         for entry in zip(points.names, means, covariance.tolist())
     ]
     schema = "component int, weight double, variable string, mean double, covariances array<double>"
-    return small_table(points.rows.sparkSession, rows, schema)
+    table = small_table(points.rows.sparkSession, rows, schema)
+    return table.withColumn("converged", F.lit(mixture.converged))

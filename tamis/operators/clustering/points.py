@@ -5,36 +5,16 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from typing import NamedTuple
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tamis.functions.columns import named, total
-from tamis.functions.draws import uniform
-from tamis.operators.batches import as_matrix, spread
+from tamis.functions.columns import named
+from tamis.operators.batches import spread
 from tamis.operators.features.scaling import standardised
-from tamis.operators.lookup import summarise
 
-SAMPLE_ROWS = 8192
 EVERY_ROW = "_every_row"
 
-# A sample with fewer distinct points than this may have missed some that deserve a cluster.
-_FEW_POINTS = 64
-
-
-class Sample(NamedTuple):
-    """Distinct points, and for each subset the number of rows that each point stands for."""
-
-    points: np.ndarray
-    weights: Mapping[str, np.ndarray]
-
-    def of(self, subset: str = EVERY_ROW) -> tuple[np.ndarray, np.ndarray]:
-        """The points and weights of one subset."""
-        present = self.weights[subset] > 0
-        return self.points[present], self.weights[subset][present]
-
 
 @dataclass(frozen=True)
 class Points:
@@ -61,30 +41,9 @@ class Points:
         """Only the columns that a pass needs."""
         return self.rows.select(*self.axes, *self.subsets)
 
-    @cached_property
-    def sample(self) -> Sample:
-        """About ``SAMPLE_ROWS`` weighted points, from which searches over all rows can start.
-
-        Rows far from the mean are likelier to be drawn and weigh less, as in the lightweight
-        coresets of Bachem, Lucic and Krause, so that small remote groups are not missed.
-        """
-        remoteness = total([F.pow(axis, 2) for axis in self.axes]) / len(self.axes)
-        chance = F.least((1 + remoteness) * (SAMPLE_ROWS / max(2 * self.n, 1)), F.lit(1.0))
-        weights = {name: F.col(name).cast("int") / chance for name in self.subsets}
-        drawn = self.rows.where(uniform(self.key, "starting points") < chance)
-        sample = self._gather(drawn.select(*self.axes, *named(weights)))
-        if len(sample.points) >= _FEW_POINTS:
-            return sample
-        counts = summarise(
-            self.rows, self.axes, **{name: F.count_if(name) for name in self.subsets}
-        )
-        return self._gather(counts.orderBy(F.desc(EVERY_ROW), *self.axes).limit(SAMPLE_ROWS))
-
-    def _gather(self, drawn: DataFrame) -> Sample:
-        table = drawn.toArrow()
-        points, which = np.unique(as_matrix(table, self.axes), axis=0, return_inverse=True)
-        weights = {name: np.bincount(which, table[name].to_numpy()) for name in self.subsets}
-        return Sample(points, weights)
+    def count_distinct(self, limit: int) -> int:
+        """The number of distinct points among all rows, counted no further than ``limit``."""
+        return self.rows.select(*self.axes).distinct().limit(limit).count()
 
 
 def standardised_points(

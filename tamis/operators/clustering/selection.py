@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tamis.functions.draws import DEFAULT_SEED
-from tamis.operators.clustering.kmeans import Clustering, Search, fit_kmeans
+from tamis.operators.clustering.kmeans import Clustering, Search, fit_kmeans, summaries_for
 from tamis.operators.clustering.points import Points
 from tamis.operators.clustering.silhouette import mean_silhouettes
 from tamis.sources.tables import small_table
@@ -42,5 +42,9 @@ def try_cluster_counts(
     points: Points, counts: Iterable[int], seed: int = DEFAULT_SEED
 ) -> ClusterCounts:
     """Cluster all rows for every k, none of which may exceed the number of distinct points."""
-    clusterings = fit_kmeans(points, [Search(k, seed) for k in sorted(counts)])
-    return ClusterCounts(points, clusterings, mean_silhouettes(points, clusterings))
+    if not (searches := [Search(k, seed) for k in sorted(counts)]):
+        return ClusterCounts(points, [], [])
+    summaries = summaries_for(points, searches)
+    clusterings = fit_kmeans(points, searches, summaries=summaries)
+    silhouettes = mean_silhouettes(points, clusterings, summaries[searches[0].draw])
+    return ClusterCounts(points, clusterings, silhouettes)

@@ -1,8 +1,8 @@
 """The mean silhouette under plain Euclidean distance.
 
 Spark ML's evaluator uses squared distances, which gives other values and can favour another k.
-The exact figure needs all pairs of rows. Here every row is scored, and only its mean distance to
-each cluster is estimated, from a few hundred weighted delegates of that cluster.
+The exact figure needs all pairs of rows. Here every row is scored, and its mean distance to each
+cluster is estimated from the counts, means and spreads of micro-clusters that hold all rows.
 """
 
 from __future__ import annotations
@@ -13,51 +13,40 @@ import numpy as np
 import pyarrow as pa
 
 from tamis.operators.batches import as_matrix, fold_batches
-from tamis.operators.clustering.kmeans import Clustering, nearest
+from tamis.operators.clustering.kmeans import Clustering
 from tamis.operators.clustering.points import Points
-from tamis.operators.geometry import distance_factors
-
-DELEGATES = 300
-
-# A point that moves mean distances this many times more than the average one is never thinned.
-_UNUSUAL_INFLUENCE = 3
+from tamis.operators.clustering.seeding import Summary
+from tamis.operators.geometry import distance_factors, nearest, squared_norms
 
 _BLOCK_ROWS = 64
 
 
-def _shares(weights: np.ndarray, gaps: np.ndarray) -> np.ndarray:
-    """Thin the weights of one cluster's members, given their distances from its centre.
-
-    Unusually heavy or remote points keep their exact share; the first of the others take the rest.
-    """
-    shares, pull = weights / (weights.sum() or 1), weights * gaps
-    influence = np.maximum(shares, pull / (pull.sum() or 1)) * np.count_nonzero(weights)
-    light = np.flatnonzero((shares > 0) & (influence < _UNUSUAL_INFLUENCE))
-    chosen, passed_over = light[:DELEGATES], light[DELEGATES:]
-    if len(passed_over):
-        shares[chosen] *= shares[light].sum() / shares[chosen].sum()
-        shares[passed_over] = 0
-    return shares
-
-
-def _delegates(points: Points, clusterings: Sequence[Clustering]) -> tuple[np.ndarray, np.ndarray]:
-    """Delegate points, and their shares in each cluster of one clustering after another.
+def _delegates(
+    points: Points, summary: Summary, clusterings: Sequence[Clustering]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Delegates, and their shares of every cluster of one clustering after another.
 
-    All clusters choose from one common shuffle of the sample, so most delegates serve several.
+    Each micro-cluster has one delegate for the rows right on its anchor, which may be a great many,
+    and one for the others. Their spread lengthens a mean distance, as a last axis of its own.
     """
-    sample, weights = points.sample.of()
-    shuffle = np.random.default_rng(0).permutation(len(sample))
-    pool = np.vstack([sample[shuffle], *(clustering.centres for clustering in clusterings)])
-    # The centres weigh next to nothing: they only speak for a cluster that the sample missed.
-    weights = np.pad(weights[shuffle], (0, len(pool) - len(sample)), constant_values=1e-12)
-    columns = []
-    for clustering in clusterings:
-        labels = nearest(pool, clustering.centres)
-        gaps = np.linalg.norm(pool - clustering.centres[labels], axis=1)
-        columns += [_shares(weights * (labels == cluster), gaps) for cluster in range(clustering.k)]
-    shares = np.column_stack(columns)
-    serving = shares.any(axis=1)
-    return pool[serving], shares[serving]
+    axes, anchors = points.axes, summary.anchors
+
+    def count(batch: pa.RecordBatch) -> np.ndarray:
+        x, n_micro = as_matrix(batch, axes), len(anchors)
+        micro = nearest(x, anchors)
+        own = micro + n_micro * (x != anchors[micro]).any(axis=1)
+        cells = ((own * found.k + nearest(x, found.centres), found.k) for found in clusterings)
+        return np.hstack([np.bincount(at, None, 2 * n_micro * k).reshape(-1, k) for at, k in cells])
+
+    counts = fold_batches(points.coordinates, count)
+    scale = summary.weights / np.maximum(counts[len(anchors) :].sum(axis=1) / len(clusterings), 1)
+    shifts = summary.means - anchors
+    spreads = (summary.spreads + squared_norms(shifts) * (1 - scale)) * scale
+    # Only the spread across the line of sight counts.
+    across = np.sqrt(np.maximum(spreads, 0) * (1 - 1 / len(axes)))
+    others = np.column_stack([anchors + shifts * scale[:, None], across])
+    delegates = np.vstack([np.pad(anchors, [(0, 0), (0, 1)]), others])
+    return delegates, counts / np.maximum(counts.sum(axis=0), 1)
 
 
 def _mean_distances(x: np.ndarray, delegates: np.ndarray, shares: np.ndarray) -> np.ndarray:
@@ -80,16 +69,16 @@ def _scores(mean_distances: np.ndarray, labels: np.ndarray, sizes: np.ndarray) -
     return np.divide(outside - inside, scale, out=np.zeros(len(labels)), where=defined)
 
 
-def mean_silhouettes(points: Points, clusterings: Sequence[Clustering]) -> list[float]:
-    """The mean silhouette of each clustering of all rows, in one scan; a lone member scores 0."""
-    if not clusterings:
-        return []
-    axes, (delegates, shares) = points.axes, _delegates(points, clusterings)
+def mean_silhouettes(
+    points: Points, clusterings: Sequence[Clustering], summary: Summary
+) -> list[float]:
+    """The mean silhouette of each clustering of all rows, in two scans; a lone member scores 0."""
+    axes, (delegates, shares) = points.axes, _delegates(points, summary, clusterings)
     ends = np.cumsum([clustering.k for clustering in clusterings])[:-1]
 
     def add_scores(batch: pa.RecordBatch) -> list[float]:
         x = as_matrix(batch, axes)
-        means = _mean_distances(x, delegates, shares)
+        means = _mean_distances(np.pad(x, [(0, 0), (0, 1)]), delegates, shares)
         return [
             float(_scores(distances, nearest(x, clustering.centres), clustering.sizes).sum())
             for clustering, distances in zip(clusterings, np.split(means, ends, axis=1))

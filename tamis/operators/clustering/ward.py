@@ -98,10 +98,15 @@ class Hierarchy:
         return small_table(self.rows.sparkSession, rows, schema)
 
 
-def fit_ward(points: Points, leaves: int = LEAVES, seed: int = DEFAULT_SEED) -> Hierarchy:
-    """The hierarchy over all rows; with no more distinct points than leaves it is exact."""
+def fit_ward(
+    points: Points, leaves: int = LEAVES, seed: int = DEFAULT_SEED, keep: Sequence[str] = ()
+) -> Hierarchy:
+    """The hierarchy over all rows; with no more distinct points than leaves it is exact.
+
+    The ``keep`` columns come along into its cuts.
+    """
     micro = micro_clusters(points, leaves, seed)
-    rows = materialise(with_cluster(points, micro).select(points.key, "cluster"))
+    rows = materialise(with_cluster(points, micro).select(points.key, *keep, "cluster"))
     groups = [
         Group(leaf, int(micro.sizes[leaf]), micro.means[leaf], first_key, (leaf,))
         for leaf, first_key in sorted(rows.groupBy("cluster").agg(F.min(points.key)).collect())

@@ -10,6 +10,7 @@ import numpy as np
 SLACK = 1 + 1e-12
 
 _TILE_PAIRS = 2**19
+_CACHED_PAIRS = 2**16
 _PRODUCT_ROUNDING = 1e-14
 
 
@@ -40,6 +41,22 @@ def squared_distances(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return np.abs(squares, out=squares)
 
 
+def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The number of each point's nearest centre."""
+    factors, offsets = -2 * centres.T, squared_norms(centres)
+    labels, step = np.empty(len(points), np.intp), max(1, _CACHED_PAIRS // len(centres))
+    for start in range(0, len(points), step):
+        scores = points[start : start + step] @ factors
+        scores += offsets
+        labels[start : start + step] = scores.argmin(axis=1)
+    return labels
+
+
+def cluster_sums(labels: np.ndarray, values: np.ndarray, k: int) -> np.ndarray:
+    """The sum of the rows of ``values`` under each of ``k`` labels."""
+    return np.column_stack([np.bincount(labels, column, k) for column in values.T])
+
+
 def box_distance(points: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     """The distance from each point to a box, or each to its own box; 0 inside."""
     gap = points - np.minimum(np.maximum(points, low), high)

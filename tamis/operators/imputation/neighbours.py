@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tamis.functions.columns import all_known, constant_array, named, total
-from tamis.operators.batches import as_matrix, with_computed
+from tamis.operators.batches import as_matrix
 from tamis.operators.duplicates import keep_first
 from tamis.operators.geometry import distances, tiles
 from tamis.operators.lookup import attach, summarise
-from tamis.operators.spatial import Cells, meet
-from tamis.sources.checkpoints import measure
+from tamis.operators.spatial import Cells, meet, with_reach
+from tamis.sources.checkpoints import checkpoint, measure
 
 NEIGHBOURS = 10
 
@@ -48,10 +48,8 @@ def _nearest_donors(
     # Of donors at one and the same point, only the first k can ever be chosen.
     donors, n_donors = measure(keep_first(donors, point, ["_key"], k), F.count("*"))
     cells = Cells.fit(donors, n_donors, axes, spaces)
-    margin = 2 * 10.0**-_DECIMALS
-    probes = with_computed(
-        wanted, lambda batch: {"_reach": cells.reach_for(batch, k) + margin}, "_reach double"
-    )
+    bounded = with_reach(cells, wanted, n_wanted, donors, k, witnesses=50 * k)
+    probes = checkpoint(bounded.withColumn("_reach", F.col("_reach") + 2 * 10.0**-_DECIMALS))
 
     def search(visitors: pa.Table, residents: pa.Table) -> pa.Table:
         residents = residents.sort_by("_key")

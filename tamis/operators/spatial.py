@@ -1,8 +1,9 @@
 """Exact neighbour search in a few dimensions.
 
 Space is cut into cells of similar population by k-d trees grown on a sample. *Residents* stay in
-their cell, and each *probe* visits the cells within its reach, so no neighbour is missed and no
-task sees more than a cell's worth of points. The sample affects only the balance of the work.
+their cell, and each *probe* visits the cells within its reach, so no neighbour is missed. The
+executors split an overfull cell into parts, and a much-visited one into lanes, so no task grows
+with the data. Only the trees reach the tasks, and they affect only the balance of the work.
 
 Rows carry an integer ``_space``; points of different spaces never meet.
 """
@@ -17,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from tamis.operators.batches import as_matrix, fold_batches
 from tamis.operators.geometry import SLACK, box_distance, distances
@@ -25,6 +26,7 @@ from tamis.operators.geometry import SLACK, box_distance, distances
 CELL_ROWS = 4096
 MAX_CELLS = 65_536
 PROBES_PER_TASK = 200_000
+RESIDENTS_PER_TASK = 32_768
 
 _SAMPLES_PER_CELL = 64
 
@@ -80,18 +82,21 @@ def _grow(sample: np.ndarray, roots: Sequence[np.ndarray]) -> list[_Node]:
 class Cells:
     """One k-d tree per space, as arrays indexed by node number. The leaves are the cells."""
 
-    def __init__(self, sample: pa.Table, coordinates: Sequence[str], spaces: Iterable[int]):
+    def __init__(
+        self, sample: pa.Table, share: float, coordinates: Sequence[str], spaces: Iterable[int]
+    ):
         self.coordinates = list(coordinates)
-        self.sample = as_matrix(sample, coordinates)
         self.spaces = np.array(sorted(spaces), dtype=np.int64)
         space_of = sample.column("_space").to_numpy()
-        nodes = _grow(self.sample, [np.flatnonzero(space_of == space) for space in self.spaces])
+        roots = [np.flatnonzero(space_of == space) for space in self.spaces]
+        nodes = _grow(as_matrix(sample, coordinates), roots)
         self.child = np.array([node.child for node in nodes])
         self.axis = np.array([node.axis for node in nodes])
         self.cut = np.array([node.cut for node in nodes])
         self.low = np.array([node.low for node in nodes])
         self.high = np.array([node.high for node in nodes])
-        self.members = {cell: node.rows for cell, node in enumerate(nodes) if node.child < 0}
+        residents = np.array([len(node.rows) for node in nodes]) / share
+        self.parts = 1 + (residents // RESIDENTS_PER_TASK).astype(np.int64)
 
     @classmethod
     def fit(
@@ -100,7 +105,7 @@ class Cells:
         """Grow the trees on a sample whose size is bounded by ``MAX_CELLS``."""
         share = min(1.0, _SAMPLES_PER_CELL / max(CELL_ROWS, n_rows / MAX_CELLS))
         sample = residents.select("_space", *coordinates).sample(share, seed=0)
-        return cls(sample.toArrow(), coordinates, spaces)
+        return cls(sample.toArrow(), share, coordinates, spaces)
 
     def _start(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         roots = np.searchsorted(self.spaces, batch.column("_space").to_numpy())
@@ -133,20 +138,6 @@ class Cells:
             nodes = np.concatenate([children[deeper], children[deeper] + 1])
         return tuple(map(np.concatenate, zip(*visits)))
 
-    def reach_for(self, batch: pa.RecordBatch, k: int) -> np.ndarray:
-        """For each row, a distance within which at least ``k`` residents are sure to lie.
-
-        It is the distance to the k-th nearest of the sampled residents of the row's own cell.
-        """
-        points, homes = as_matrix(batch, self.coordinates), self.home(batch)
-        reach, order = np.full(batch.num_rows, np.inf), np.argsort(homes)
-        for rows in np.split(order, np.flatnonzero(np.diff(homes[order])) + 1):
-            members = self.sample[self.members[homes[rows[0]]]]
-            if len(members) >= k:
-                gaps = distances(points[rows], members)
-                reach[rows] = np.partition(gaps, k - 1, axis=1)[:, k - 1] * SLACK
-        return reach
-
     def minima(self, frame: DataFrame, column: str) -> np.ndarray:
         """For every node, the least value of a bigint column among the rows in its box."""
         nothing = np.full(len(self.child), np.iinfo(np.int64).max)
@@ -188,6 +179,12 @@ def _dispatch(frame: DataFrame, route: Route, partitions: int) -> GroupedData:
     return frame.mapInArrow(send, schema).repartitionById(partitions, "_task").groupBy("_task")
 
 
+def _repeat_numbered(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each position as often as its count, and a number from 0 for each of its copies."""
+    positions = np.repeat(np.arange(len(counts)), counts)
+    return positions, np.arange(len(positions)) - (np.cumsum(counts) - counts)[positions]
+
+
 def meet(
     cells: Cells,
     probes: DataFrame,
@@ -196,31 +193,62 @@ def meet(
     work: Callable[[pa.Table, pa.Table], pa.Table],
     schema: StructType,
     route: Route | None = None,
+    all_parts: bool = True,
 ) -> DataFrame:
-    """Call ``work(visitors, residents)`` in every cell.
+    """Call ``work(visitors, residents)`` in every cell, or in every part and lane of it.
 
-    Probes visit all cells within their ``_reach``, unless a ``route`` lists their visits. A cell
-    that draws too many visitors is served by several tasks, each with all its residents.
+    Probes visit all cells within their ``_reach``, unless a ``route`` lists their visits. There
+    they meet each resident exactly once, or without ``all_parts`` only those of one part.
     """
     route = route or cells.within
-    lanes = _lanes(cells, probes, n_probes, route)
-    first_task = np.cumsum(lanes) - lanes
+    lanes, parts = _lanes(cells, probes, n_probes, route), cells.parts
+    first_task = np.cumsum(lanes * parts) - lanes * parts
 
     def to_one_lane(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         rows, visited = route(batch)
-        salt = batch.column("_salt").to_numpy()
-        return rows, first_task[visited] + salt[rows] % lanes[visited]
+        rest, lane = np.divmod(batch.column("_salt").to_numpy()[rows], lanes[visited])
+        tasks = first_task[visited] + lane * parts[visited]
+        if not all_parts:
+            return rows, tasks + rest % parts[visited]
+        visits, part = _repeat_numbered(parts[visited])
+        return rows[visits], tasks[visits] + part
 
     def to_all_lanes(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         homes = cells.home(batch)
-        rows = np.repeat(np.arange(batch.num_rows), lanes[homes])
-        lane = np.arange(len(rows)) - np.searchsorted(rows, rows)
-        return rows, first_task[homes[rows]] + lane
+        tasks = first_task[homes] + batch.column("_salt").to_numpy() % parts[homes]
+        rows, lane = _repeat_numbered(lanes[homes])
+        return rows, tasks[rows] + lane * parts[homes[rows]]
 
     cores = probes.sparkSession.sparkContext.defaultParallelism
-    n_tasks = int(lanes.sum())
+    n_tasks = int(lanes @ parts)
     partitions = min(n_tasks, max(2 * cores, n_tasks // 16))
-    salted = probes.withColumn("_salt", F.hash(*cells.coordinates))
-    visitors = _dispatch(salted, to_one_lane, partitions)
-    hosts = _dispatch(residents, to_all_lanes, partitions)
+    visitors = _dispatch(probes.withColumn("_salt", F.hash("*")), to_one_lane, partitions)
+    hosts = _dispatch(residents.withColumn("_salt", F.hash("*")), to_all_lanes, partitions)
     return visitors.cogroup(hosts).applyInArrow(work, schema.toNullable())
+
+
+def with_reach(
+    cells: Cells, probes: DataFrame, n_probes: int, residents: DataFrame, k: int, witnesses: int
+) -> DataFrame:
+    """Add ``_reach``, a distance within which at least ``k`` residents are sure to lie.
+
+    It is the distance to the k-th nearest of so many ``witnesses``, which are residents of the
+    probe's own cell; infinite if there are fewer. More witnesses give a shorter reach.
+    """
+    axes, columns = cells.coordinates, probes.columns
+
+    def look_around(visitors: pa.Table, hosts: pa.Table) -> pa.Table:
+        points, others = as_matrix(visitors, axes), as_matrix(hosts, axes)
+        others = others[np.lexsort(others.T)][:: max(1, len(others) // witnesses)]
+        reach = np.full(len(points), np.inf)
+        for start in range(0, len(points) if len(others) >= k else 0, _SAMPLES_PER_CELL):
+            rows = slice(start, start + _SAMPLES_PER_CELL)
+            reach[rows] = np.partition(distances(points[rows], others), k - 1)[:, k - 1] * SLACK
+        return visitors.select(columns).append_column("_reach", [reach])
+
+    def go_home(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        return np.arange(batch.num_rows), cells.home(batch)
+
+    schema = StructType([*probes.schema, StructField("_reach", DoubleType())])
+    hosts = residents.select("_space", *axes)
+    return meet(cells, probes, n_probes, hosts, look_around, schema, go_home, all_parts=False)

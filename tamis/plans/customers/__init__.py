@@ -14,6 +14,7 @@ from tamis.plans.customers.structure import (
     customer_gaussian_mixture,
     customer_neighbour_map,
     customer_ward_hierarchy,
+    ward_label_agreement,
 )
 from tamis.plans.customers.usage import customer_pca_axes, customer_pca_scores
 
@@ -32,4 +33,5 @@ __all__ = [
     "segment_label_forest",
     "segment_portraits",
     "segment_stability",
+    "ward_label_agreement",
 ]

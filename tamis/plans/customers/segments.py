@@ -49,7 +49,7 @@ def segment_count_selection(
 ) -> DataFrame:
     """Choose the number of segments from the elbow curve and the mean silhouette."""
     points = usage_points(spark, source)
-    n_distinct = len(points.sample.points)
+    n_distinct = points.count_distinct(max(counts) + 1)
     return try_cluster_counts(points, [k for k in counts if k < n_distinct], seed).table
 
 

@@ -5,35 +5,66 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tamis.functions.columns import named
 from tamis.functions.draws import DEFAULT_SEED
 from tamis.operators.clustering.density import density_clusters
 from tamis.operators.clustering.kmeans import Search, find_segments, fit_kmeans
-from tamis.operators.clustering.layout import with_map_position
+from tamis.operators.clustering.layout import LANDMARKS, with_map_position
 from tamis.operators.clustering.mixture import fit_mixture, mixture_table, with_memberships
-from tamis.operators.clustering.ward import fit_ward
+from tamis.operators.clustering.ward import LEAVES, fit_ward
+from tamis.operators.lookup import attach
+from tamis.operators.models.metrics import adjusted_rand
+from tamis.operators.reshape import cross_table
 from tamis.plans.customers.segments import SEGMENTS
-from tamis.plans.customers.usage import KEY, is_usable, usage_points
+from tamis.plans.customers.usage import KEY, LABEL, is_usable, usage_points
+from tamis.sources.checkpoints import settle
 from tamis.sources.tables import Output, read_table
 
+CUTS = (2, 3, 4, 5, 6, 7, 8)
+
 
 def customer_ward_hierarchy(
     spark: SparkSession,
     source: str,
     output: str | None = None,
-    counts: Sequence[int] = (2, 3, 4, 5, 6, 7, 8),
+    counts: Sequence[int] = CUTS,
     seed: int = DEFAULT_SEED,
+    leaves: int = LEAVES,
 ) -> DataFrame:
     """Build a Ward hierarchy over all customers and cut it into nested segments.
 
-    The merges, from which a dendrogram is drawn, are stored as ``customer_ward_merges``.
+    The tree is exact above its ``leaves``, which are micro-clusters fitted to all customers. The
+    merges, from which a dendrogram is drawn, are stored as ``customer_ward_merges``.
     """
-    hierarchy, out = fit_ward(usage_points(spark, source), seed=seed), Output(spark, output)
+    hierarchy, out = fit_ward(usage_points(spark, source), leaves, seed), Output(spark, output)
     out.publish("customer_ward_merges", hierarchy.merges)
     return out.publish("customer_ward_hierarchy", hierarchy.cuts(counts))
 
 
+def ward_label_agreement(
+    spark: SparkSession,
+    source: str,
+    counts: Sequence[int] = CUTS,
+    seed: int = DEFAULT_SEED,
+    leaves: int = LEAVES,
+    segments: int = SEGMENTS,
+) -> DataFrame:
+    """Compare every cut of the Ward hierarchy with the hand-given labels, beside k-means.
+
+    Each cut has a cross table and its adjusted Rand index. The cut into ``segments`` groups also
+    carries the index of the k-means segmentation. Neither clustering ever sees the labels.
+    """
+    points = usage_points(spark, source, keep=[LABEL])
+    cuts = fit_ward(points, leaves, seed, keep=[LABEL]).cuts(counts)
+    cells = settle(cross_table(cuts, LABEL, "segment", ["k"]).select("k", LABEL, "segment", "n"))
+    indexed = attach(cells, adjusted_rand(cells, LABEL, "segment", ["k"]), ["k"])
+    flat = cross_table(find_segments(points, segments, seed).rows, LABEL, "segment")
+    rival = adjusted_rand(flat, LABEL, "segment").toDF("kmeans_adjusted_rand")
+    return attach(indexed, rival.withColumn("k", F.lit(segments)), ["k"])
+
+
 def customer_gaussian_mixture(
     spark: SparkSession,
     source: str,
@@ -55,17 +86,25 @@ def customer_gaussian_mixture(
 def customer_density_clusters(
     spark: SparkSession, source: str, radius: float | None = None, min_points: int | None = None
 ) -> DataFrame:
-    """Find customer groups of any shape, and the isolated customers, by their density."""
+    """Find customer groups of any shape, and the isolated customers, by their density.
+
+    Unless a setting is given, both are chosen to leave between 0.5 % and 30 % of them as noise.
+    """
     return density_clusters(usage_points(spark, source), radius, min_points)
 
 
 def customer_neighbour_map(
-    spark: SparkSession, source: str, segments: int = SEGMENTS, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    source: str,
+    segments: int = SEGMENTS,
+    seed: int = DEFAULT_SEED,
+    landmarks: int = LANDMARKS,
 ) -> DataFrame:
     """Lay all customers out on a two-dimensional map that keeps similar ones close.
 
     Each comes with its k-means segment, to colour the map by. Customers outside the usage space
-    have no segment, and are placed by the figures that they do have.
+    have no segment, and are placed by the figures that they do have. The map is spanned by so many
+    ``landmarks``, which are micro-clusters fitted to all customers.
     """
     points = usage_points(spark, source)
     members = find_segments(points, segments, seed).rows.select(KEY, "segment", *points.axes)
@@ -73,4 +112,4 @@ def customer_neighbour_map(
     everyone = members.unionByName(
         others.select(KEY, *named(points.scaling)), allowMissingColumns=True
     )
-    return with_map_position(everyone, points, seed=seed).drop(*points.axes)
+    return with_map_position(everyone, points, landmarks, seed).drop(*points.axes)

@@ -66,7 +66,7 @@ def household_segmentation(
     features |= {name: F.col(name).eqNullSafe(YES).cast("double") for name in SERVICES}
     points = standardised_points(households, KEY, features, keep=_PORTRAIT_COLUMNS)
 
-    n_distinct = len(points.sample.points)
+    n_distinct = points.count_distinct(max(counts))
     tried = try_cluster_counts(points, [k for k in counts if k <= n_distinct], seed)
     clustering, silhouette = tried.best or (fit_kmeans(points, [Search(1)])[0], None)
     members = materialise(Segments(points, clustering).rows)

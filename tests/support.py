@@ -15,7 +15,6 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tamis.operators import batches, lookup, spatial
-from tamis.operators.models import forest
 from tamis.sources import checkpoints
 
 
@@ -99,9 +98,9 @@ def treat_data_as_large(patch: pytest.MonkeyPatch) -> None:
     patch.setattr(lookup, "BROADCAST_BYTES", 100)
     patch.setattr(lookup, "HOT_KEY_SAMPLE", 0.5)
     patch.setattr(batches, "FAN_IN", 2)
-    patch.setattr(forest, "FIT_OVERHEAD_ROWS", 15)
     patch.setattr(spatial, "CELL_ROWS", 64)
     patch.setattr(spatial, "PROBES_PER_TASK", 100)
+    patch.setattr(spatial, "RESIDENTS_PER_TASK", 50)
 
 
 def physical_plan(frame: DataFrame, capture: pytest.CaptureFixture) -> str:

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from tamis.operators import spatial
-from tamis.operators.clustering import density, points
+from tamis.operators.clustering import density, kmeans, mixture, seeding
 from tamis.operators.clustering.selection import try_cluster_counts
 from tamis.plans import customers, households
 from tamis.plans.customers.usage import AMOUNT, USAGE, usage_points
@@ -43,10 +43,10 @@ def x(usable) -> np.ndarray:
 
 
 @pytest.fixture(scope="module", autouse=True)
-def small_sample():
-    """Start searches from a part of the rows only, as happens on any large table."""
+def small_summary():
+    """Start searches from far fewer points than there are rows, as on any large table."""
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(points, "SAMPLE_ROWS", 400)
+        patch.setattr(seeding, "POINTS_PER_SCAN", 50)
         yield
 
 
@@ -144,23 +144,39 @@ def test_cluster_counts(spark, source, x):
             assert row.silhouette == pytest.approx(brute.silhouette(x, labels), abs=0.02)
 
 
-@pytest.mark.parametrize("trouble", ["a third are equal", "a few are remote"])
-def test_silhouettes_hold_on_uneven_data(spark, tmp_path, monkeypatch, trouble):
-    monkeypatch.setattr(points, "SAMPLE_ROWS", 4000)
+@pytest.mark.parametrize("trouble", ["none", "a third are equal", "a few are remote"])
+def test_silhouettes_hold_on_uneven_data(spark, tmp_path, trouble):
     rows = read_pandas(data_folder("sf0.01"), "clients_mobile").head(3000)
     if trouble == "a third are equal":
         rows.loc[::3, list(USAGE)] = [12.0, 8000.0, 0.4, 0.2, 24.0, 35.0]
-    else:
+    elif trouble == "a few are remote":
         rows.loc[[5, 6], "nb_transactions_mois"] = [1e6, 3e5]
         rows.loc[7:12, "age"] = 9999.0
     source = write_tables(tmp_path, clients_mobile=rows.itertuples(index=False))
     x = usage_space(usable_customers(source))
-    tried = try_cluster_counts(usage_points(spark, source), [2, 3, 7])
+    tried = try_cluster_counts(usage_points(spark, source), range(2, 9))
     for clustering, estimate in zip(tried.clusterings, tried.silhouettes):
         exact = brute.silhouette(x, brute.distances(x, clustering.centres).argmin(axis=1))
         assert estimate == pytest.approx(exact, abs=0.02)
 
 
+def test_the_seed_draws_a_summary_that_holds_every_row(spark, source, x):
+    draws = [seeding.Draw(1), seeding.Draw(2)]
+    first, second = seeding.summarise_points(usage_points(spark, source), draws, 4).values()
+    assert len(np.unique(np.vstack([first.anchors, second.anchors]), axis=0)) > 220
+    for _, weights, means, spreads in (first, second):
+        assert weights.sum() == len(x) and weights @ means == pytest.approx(x.sum(axis=0), abs=1e-6)
+        assert weights @ (spreads + np.sum(means**2, axis=1)) == pytest.approx(np.sum(x**2))
+
+
+def test_a_fit_that_runs_out_of_steps_says_so(spark, source, tmp_path, monkeypatch, caplog):
+    monkeypatch.setattr(kmeans, "MAX_STEPS", 0)
+    monkeypatch.setattr(mixture, "MAX_STEPS", 1)
+    customers.customer_gaussian_mixture(spark, source, str(tmp_path))
+    assert not read_pandas(tmp_path, "customer_mixture_components").converged.any()
+    assert caplog.text.count("has not converged") == 2
+
+
 def test_household_segments(spark, source, clean_households, tmp_path):
     rows = clean_households
     numbers = pd.concat(
@@ -194,6 +210,18 @@ def test_ward_cuts_are_nested_and_merge_the_closest_groups(spark, source, usable
     assert read_pandas(tmp_path, "customer_ward_merges")["size"].max() == len(x)
 
 
+def test_every_ward_cut_is_compared_with_the_labels(spark, source, segments, usable):
+    labels = usable.segment_reel.dropna()
+    rival = brute.adjusted_rand(labels.values, segments[usable.segment_reel.notna()])
+    expected = []
+    for k, cut in customers.customer_ward_hierarchy(spark, source).toPandas().groupby("k"):
+        found = cut.set_index("id_client").segment[labels.index]
+        indices = brute.adjusted_rand(labels.values, found.values), rival if k == 4 else None
+        cells = pd.crosstab(labels, found).stack().items()
+        expected += [(k, label, segment, n, *indices) for (label, segment), n in cells]
+    assert_rows(customers.ward_label_agreement(spark, source), expected)
+
+
 def mixture_log_density(x: np.ndarray, memberships: np.ndarray) -> np.ndarray:
     density = 0.0
     for shares in memberships.T:
@@ -227,6 +255,23 @@ def test_the_default_density_settings_leave_some_noise(spark, source, usable, x)
     assert 0.005 <= (found.role == "noise").mean() <= 0.3
 
 
+@pytest.mark.parametrize("shape", ["grid", "uniform", "hot point"])
+def test_the_noise_stays_in_range_on_even_data(spark, tmp_path, shape):
+    places = np.random.default_rng(0).integers(0, 50, (3000, 2))
+    if shape == "grid":
+        places = np.argwhere(np.ones((60, 50)))
+    elif shape == "hot point":
+        places[::3] = 25
+    rows = [(f"C{no:04d}", 5, 100, 0.5, 0.5, *at, None) for no, at in enumerate(places.tolist())]
+    source = write_tables(tmp_path, clients_mobile=rows)
+    usable = usable_customers(source)
+    found = by_id(customers.customer_density_clusters(spark, source), usable)
+    radius, min_points = found.radius.iloc[0], found.min_points.iloc[0]
+    assert 0.005 <= (found.role == "noise").mean() <= 0.3 and min_points >= 5
+    expected = brute.density_clusters(usable.index, usage_space(usable), radius, min_points)
+    assert_rows(found[["role", "cluster_id"]].itertuples(), expected)
+
+
 def test_density_clusters_are_exact_across_many_cells(spark, source, usable, x, large):
     found = customers.customer_density_clusters(spark, source, radius=0.8, min_points=5)
     expected = brute.density_clusters(usable.index, x, 0.8, 5)
@@ -252,8 +297,7 @@ def test_dense_clumps_are_linked_exactly_even_without_scouts(spark, tmp_path, mo
     assert_rows(found.drop("radius", "min_points"), expected)
 
 
-def test_the_map_keeps_more_neighbours_than_two_principal_axes(spark, monkeypatch):
-    monkeypatch.setattr(points, "SAMPLE_ROWS", 4000)
+def test_the_map_keeps_more_neighbours_than_two_principal_axes(spark):
     source = str(data_folder("sf0.01"))
     usable, result = usable_customers(source), customers.customer_neighbour_map(spark, source)
     x, places = usage_space(usable), by_id(result, usable)[["map_x", "map_y"]].to_numpy()
@@ -270,7 +314,7 @@ def test_the_map_keeps_more_neighbours_than_two_principal_axes(spark, monkeypatc
     assert placed.count() == len(read_pandas(source, "clients_mobile"))
 
 
-def test_the_forest_rivals_the_nearest_label_mean(spark, source, usable, x, any_size):
+def test_the_forest_rivals_the_nearest_label_mean(spark, source, usable, x):
     found = by_id(customers.segment_label_forest(spark, source), usable)
     training, test = (found.subset.values == name for name in ("train", "test"))
     labels = found.segment_reel.to_numpy()
@@ -281,6 +325,17 @@ def test_the_forest_rivals_the_nearest_label_mean(spark, source, usable, x, any_
     assert found.confidence.between(0.2, 1).all()
 
 
+def test_the_forest_finds_a_small_label_among_many_rows(spark, tmp_path):
+    values = 1 + np.random.default_rng(0).random((24_000, 6))
+    labels = np.where(values[:, 0] > 1.5, "heavy", "light").astype(object)
+    values[:16] += 2
+    labels[:16] = "rare"
+    rows = [(f"C{no:05d}", *point, labels[no]) for no, point in enumerate(values.tolist())]
+    found = customers.segment_label_forest(spark, write_tables(tmp_path, clients_mobile=rows))
+    rare = found.where("segment_reel = 'rare' OR predicted = 'rare'").toPandas()
+    assert len(rare) == 16 and set(rare.predicted) == {"rare"} and rare.confidence.min() > 0.8
+
+
 def test_few_distinct_points_get_a_segment_each(spark, tmp_path):
     ages = {"C1": 30.0, "C2": 20.0, "C3": 20.0, "C4": 30.0, "C5": 60.0}
     rows = [(name, 5.0, 100.0, 0.5, 0.5, 12.0, age, None) for name, age in ages.items()]
