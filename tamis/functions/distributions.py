@@ -22,6 +22,9 @@ from tamis.functions.columns import ColumnOrName, as_column
 # than Bartlett's chi-square form of the F tail.
 _LARGE_DOF = 1e8
 
+_KNOTS = np.arange(-9 * 256, 9 * 256 + 1) / 256
+_CDF_AT_KNOTS = np.array([math.erfc(-knot / math.sqrt(2)) / 2 for knot in _KNOTS])
+
 
 def _special(owner: str, method: str, *arguments: Column) -> Column:
     java_class = F.lit(f"org.apache.commons.math3.special.{owner}")
@@ -79,14 +82,22 @@ def t_critical(dof: ColumnOrName, confidence: float) -> Column:
     return F.when(as_column(dof) > 0, F.tan(F.aggregate(steps, F.lit(0.0), refine)))
 
 
+def _normal_cdf(x: np.ndarray) -> np.ndarray:
+    """The normal distribution function within 1e-12, by Taylor's series at the nearest knot."""
+    x = np.clip(x, _KNOTS[0], _KNOTS[-1])
+    nearest = np.rint((x - _KNOTS[0]) / (_KNOTS[1] - _KNOTS[0])).astype(np.intp)
+    knot, step = _KNOTS[nearest], x - _KNOTS[nearest]
+    growth = step * (1 - step * (knot / 2 - step * (knot * knot - 1) / 6))
+    return _CDF_AT_KNOTS[nearest] + growth * np.exp(-knot * knot / 2) / math.sqrt(2 * math.pi)
+
+
 def _range_tail(q: float, groups: int, dof: float) -> float:
     """Integrate the range of ``groups`` normal values over the spread of their estimated scale."""
     z, z_step = np.linspace(-9, 9, 181, retstep=True)
     scale_sd = 1 / math.sqrt(2 * dof)
     log_scale = np.linspace(-9 * scale_sd - 20 / dof, min(9 * scale_sd, 2.5), 161)
     weights = np.exp(dof * (log_scale - np.expm1(2 * log_scale) / 2))
-    cdf = np.vectorize(lambda x: math.erfc(-x / math.sqrt(2)) / 2)
-    inside = cdf(z) - cdf(z - q * np.exp(log_scale)[:, None])
+    inside = _normal_cdf(z) - _normal_cdf(z - q * np.exp(log_scale)[:, None])
     density = np.exp(-z * z / 2) / math.sqrt(2 * math.pi)
     covered = groups * z_step * (inside ** (groups - 1) @ density)
     return float(np.clip(1 - weights @ covered / weights.sum(), 0, 1))

@@ -1,4 +1,4 @@
-"""Bootstrap intervals, at a cost that does not multiply the rows by the resamples.
+"""Bootstrap intervals of medians, at a cost that does not multiply the rows by the resamples.
 
 A resample's median depends only on which positions of the sorted data its middle draws hit.
 Those are order statistics of uniform draws, which follow beta distributions. Drawing the
@@ -7,7 +7,7 @@ positions directly gives exactly the distribution of full-size resampling with r
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -17,7 +17,7 @@ from pyspark.sql.types import ArrayType, LongType
 
 from tamis.functions.columns import ColumnOrName
 from tamis.functions.distributions import normal_quantile, normal_tail
-from tamis.functions.draws import DEFAULT_SEED, random_bits, random_index
+from tamis.functions.draws import DEFAULT_SEED, random_bits
 from tamis.functions.numeric import clip
 from tamis.operators.inference.contrasts import (
     CONTRAST_SIDE,
@@ -31,7 +31,6 @@ from tamis.operators.quantiles import frequency_table, quantile, value_at
 from tamis.sources.checkpoints import settle
 
 RESAMPLES = 5000
-BLOCKS = 1000
 
 # A resampled middle strays this many times sqrt(n) from n / 2 with a probability below 1e-21.
 _MIDDLE_REACH = 5
@@ -160,46 +159,3 @@ def median_bca_intervals(
         .withColumns(levels)
         .select(*by, "n", "median", *ends)
     )
-
-
-def bootstrap_of_sums(
-    frame: DataFrame,
-    key: str,
-    sums: Mapping[str, Column],
-    statistic: Column,
-    by: Sequence[str] = (),
-    resamples: int = RESAMPLES,
-    confidence: float = CONFIDENCE,
-    seed: int = DEFAULT_SEED,
-) -> DataFrame:
-    """Per group: ``n``, the ``estimate`` of any statistic of named sums, and a percentile interval.
-
-    Means, ratios, variances and slopes are all such statistics. Rows are dealt at random into
-    ``BLOCKS`` blocks, and the blocks, which are as independent as the rows, are resampled.
-    """
-    dealt = frame.withColumn("_block", random_index(key, (seed, "block"), BLOCKS))
-    totals = {name: F.sum(F.zeroifnull(value).cast("double")) for name, value in sums.items()}
-    blocks = summarise(dealt, [*by, "_block"], n=F.count("*"), **totals)
-    listed = F.sort_array(F.collect_list(F.struct("_block", *sums)))
-    groups = summarise(blocks, by, n=F.sum("n"), _blocks=listed, **{s: F.sum(s) for s in sums})
-    groups = groups.where("n > 0").select(*by, "n", statistic.alias("estimate"), "_blocks")
-
-    group, n_blocks = [*by, "n", "estimate"], F.array_size("_blocks")
-    choice = F.pmod(random_bits(F.struct(*by, "_resample", "_draw"), seed), n_blocks).cast("int")
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    lanes = min(cores, resamples)
-    drawn = (
-        groups.withColumn("_lane", F.explode(F.sequence(F.lit(1), F.lit(lanes))))
-        .repartition(cores)
-        .withColumn("_resample", F.explode(F.sequence("_lane", F.lit(resamples), F.lit(lanes))))
-        .withColumn("_draw", F.explode(F.sequence(F.lit(1), n_blocks)))
-        .withColumn("_drawn", F.get("_blocks", choice))
-        .select(*group, "_resample", "_drawn.*")
-    )
-    replicates = summarise(drawn, [*group, "_resample"], **{name: F.sum(name) for name in sums})
-    return summarise(
-        replicates,
-        group,
-        ci_low=F.percentile(statistic, (1 - confidence) / 2),
-        ci_high=F.percentile(statistic, (1 + confidence) / 2),
-    )

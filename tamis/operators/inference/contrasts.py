@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tamis.functions.columns import ColumnOrName, as_column, recode, stack
 from tamis.operators.lookup import summarise
 from tamis.operators.ordering import number_rows
+from tamis.operators.reshape import expand_ranges
 from tamis.sources.tables import small_table
 
 CONTRAST_SIDE = ("contrast", "side")
@@ -60,13 +61,14 @@ def compare_groups(groups: DataFrame, key: str) -> DataFrame:
     """Set the one-row summaries of groups side by side for post-hoc tests.
 
     Columns get the suffixes ``_a`` and ``_b``, with ``key_a`` before ``key_b``. Each group asks
-    for its successors by number, so only the rows of the result are ever produced.
+    for its successors by number, so only the rows of the result are produced, by many tasks.
     """
     numbered = number_rows(groups, [key])
 
     def side(suffix: str) -> list[Column]:
         return [F.col(name).alias(f"{name}_{suffix}") for name in groups.columns]
 
-    successors = F.explode(F.sequence(F.col("position") + 1, "group_size"))
-    first = numbered.where("position < group_size").select(*side("a"), successors.alias("position"))
+    asking = numbered.where("position < group_size")
+    successors = expand_ranges(asking, F.col("position") + 1, F.col("group_size"), "_next")
+    first = successors.select(*side("a"), F.col("_next").alias("position"))
     return first.join(numbered.select(*side("b"), "position"), "position").drop("position")

@@ -6,7 +6,7 @@ import math
 from collections.abc import Iterable, Sequence
 from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tamis.functions.aggregates import pearson, varies
@@ -147,6 +147,12 @@ def kendall_test(points: DataFrame) -> DataFrame:
     )
 
 
+def correlation_p_value(r: Column, n: Column) -> Column:
+    """Student's two-sided test of a correlation of ``n`` pairs; 0 for a perfect one."""
+    t = r * F.sqrt(F.try_divide(n - 2, (1 - r) * (1 + r)))
+    return F.when(F.abs(r) == 1, 0.0).otherwise(t_two_sided(t, n - 2))
+
+
 def correlation_tests(frame: DataFrame, x: str, y: str) -> DataFrame:
     """The 'pearson', 'spearman' and 'kendall' coefficients of two columns, with p-values."""
     points = paired_values(frame, [(x, y)]).select("x", "y")
@@ -154,7 +160,5 @@ def correlation_tests(frame: DataFrame, x: str, y: str) -> DataFrame:
     methods = [(method, n, F.when(n > 2, F.col(method))) for method in ("pearson", "spearman")]
     entry = correlation_matrix(points, ["x", "y"]).where("column_a < column_b")
     linear = entry.select(stack(methods, "method", "n", "coefficient"))
-    t = r * F.sqrt(F.try_divide(n - 2, (1 - r) * (1 + r)))
-    p_value = F.when(F.abs(r) == 1, 0.0).otherwise(t_two_sided(t, n - 2))
     kendall = kendall_test(points).select(F.lit("kendall"), "*")
-    return linear.withColumn("p_value", p_value).union(kendall)
+    return linear.withColumn("p_value", correlation_p_value(r, n)).union(kendall)

@@ -33,15 +33,18 @@ def _corrected_chi2(cell: Column, row: Column, column: Column, n: Column) -> Col
     return F.try_divide(gap * gap * n**3, row * (n - row) * column * (n - column))
 
 
-def chi_square_tests(frame: DataFrame, rows: str, columns: str, by: Sequence[str]) -> DataFrame:
+def chi_square_tests(
+    frame: DataFrame, rows: str, columns: str, by: Sequence[str], weight: str | None = None
+) -> DataFrame:
     """Pearson's test and Cramér's V for each ``by``, with Yates's correction on one degree.
 
     Empty cells are accounted for without being listed: together they add their expected counts.
-    With one level on a side only ``n`` remains.
+    With one level on a side only ``n`` remains. ``weight`` counts each row's copies.
     """
     cell, row, column, n = map(F.col, ("_cell", "_row", "_column", "n"))
     known = frame.dropna(subset=[rows, columns])
-    cells = settle(summarise(known, [*by, rows, columns], _cell=F.count("*")))
+    count = F.sum(weight) if weight else F.count("*")
+    cells = settle(summarise(known, [*by, rows, columns], _cell=count))
     column_totals = with_group_statistics(
         summarise(cells, [*by, columns], _column=F.sum(cell)),
         by,

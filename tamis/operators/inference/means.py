@@ -31,7 +31,7 @@ from tamis.operators.quantiles import medians
 from tamis.sources.checkpoints import settle
 
 
-def _with_welch(sides: DataFrame) -> DataFrame:
+def with_welch(sides: DataFrame) -> DataFrame:
     """Add Welch's test to rows that hold the moments of two groups; each needs two values."""
     statistics = sides.selectExpr(
         "*",
@@ -64,7 +64,7 @@ def two_sample_tests(
     )
     figures = moments(values, "value", CONTRAST_SIDE).drop("minimum", "maximum")
     sides = side_by_side(figures.join(spreads, list(CONTRAST_SIDE)), contrasts)
-    tests = _with_welch(sides).selectExpr(
+    tests = with_welch(sides).selectExpr(
         "*",
         "if(n_a > 1 AND n_b > 1, n_a + n_b - 2, NULL) AS _dof",
         "try_divide(double(n_a) * n_b, n_a + n_b) AS _size",
@@ -114,7 +114,11 @@ def one_way_anova(
 
     With one group or one value only the counts remain; F also needs variation inside a group.
     """
-    groups = settle(moments(frame, value, [*by, group], weight))
+    return anova_of_groups(settle(moments(frame, value, [*by, group], weight)), by)
+
+
+def anova_of_groups(groups: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The figures of ``one_way_anova``, from the stored moments of every group."""
     comparable = F.expr("count(*) > 1 AND min(minimum) < max(maximum)")
     sums = summarise(
         with_group_statistics(groups, by, _grand_mean=F.expr("sum(n * mean) / sum(n)")),
@@ -135,7 +139,7 @@ def one_way_anova(
 
 def welch_comparisons(frame: DataFrame, value: ColumnOrName, group: str) -> DataFrame:
     """Welch's test between every two groups, with three corrections; Holm's decides."""
-    tests = _with_welch(compare_groups(moments(frame, value, [group]), group)).select(
+    tests = with_welch(compare_groups(moments(frame, value, [group]), group)).select(
         f"{group}_a",
         f"{group}_b",
         "difference",

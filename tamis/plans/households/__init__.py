@@ -34,9 +34,11 @@ from tamis.plans.households.inequality import (
     access_factor_tests,
     category_frequencies,
     education_internet_crosstab,
+    internet_income_confounding,
     median_gap_bootstrap,
     regional_income_dunn_pairs,
     spending_rate_bootstrap,
+    survey_association_screen,
 )
 from tamis.plans.households.models import (
     income_regression_holdout,
@@ -77,6 +79,7 @@ __all__ = [
     "income_regression_holdout",
     "income_scalers",
     "income_spending_hexbin",
+    "internet_income_confounding",
     "living_standard_terciles",
     "median_gap_bootstrap",
     "mobile_money_grid_search",
@@ -85,5 +88,6 @@ __all__ = [
     "nonresponse_sensitivity",
     "regional_income_dunn_pairs",
     "spending_rate_bootstrap",
+    "survey_association_screen",
     "survey_csv_import",
 ]

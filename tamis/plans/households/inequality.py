@@ -2,27 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tamis.functions.columns import stack
 from tamis.functions.draws import DEFAULT_SEED
-from tamis.operators.inference.bootstrap import RESAMPLES, bootstrap_of_sums, median_gap_interval
+from tamis.operators.inference.associations import screen_associations, stratified_gaps
+from tamis.operators.inference.bootstrap import RESAMPLES, median_gap_interval
 from tamis.operators.inference.contrasts import Contrast
 from tamis.operators.inference.counts import chi_square_tests
 from tamis.operators.inference.multiplicity import adjust_p_values
 from tamis.operators.inference.ranks import dunn_comparisons
+from tamis.operators.inference.resampling import Sample, Statistic, bootstrap
 from tamis.operators.profiling import level_frequencies
 from tamis.operators.reshape import cross_table
 from tamis.plans.households.cleaning import (
     EDUCATION,
     INCOME,
     KEY,
+    NO,
     RURAL,
     SPENDING,
     URBAN,
+    YES,
     load_households,
 )
 from tamis.sources.tables import read_table, small_table
@@ -82,12 +87,52 @@ def median_gap_bootstrap(
     )
 
 
+def spending_rate(households: Sample) -> Column:
+    """Total spending as a share of total income."""
+    return F.try_divide(households.sum(SPENDING), households.sum(INCOME))
+
+
 def spending_rate_bootstrap(
-    spark: SparkSession, source: str, resamples: int = RESAMPLES, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    source: str,
+    resamples: int = RESAMPLES,
+    seed: int = DEFAULT_SEED,
+    statistic: Statistic = spending_rate,
+    name: str = "spending_rate",
 ) -> DataFrame:
-    """Give a 95 % bootstrap interval for the share of its total income that each area spends."""
+    """Give a 95 % bootstrap interval for the share of its total income that each area spends.
+
+    Any other ``statistic`` of the households with known income and spending can take its place.
+    """
     households = load_households(spark, source).dropna(subset=[INCOME, SPENDING])
-    sums = {"spent": F.col(SPENDING), "earned": F.col(INCOME)}
-    rate = F.try_divide("spent", "earned")
-    found = bootstrap_of_sums(households, KEY, sums, rate, ["milieu"], resamples, seed=seed)
-    return found.withColumnRenamed("estimate", "spending_rate")
+    found = bootstrap(households, {name: statistic}, ["milieu"], resamples, seed=seed)
+    return found.drop("statistic").withColumnRenamed("estimate", name)
+
+
+def survey_association_screen(
+    spark: SparkSession, source: str, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Test every pair of survey variables by the test that suits it, correcting over the study.
+
+    Income and spending are taken on a log scale. By default all columns but the id are screened.
+    """
+    households = load_households(spark, source).drop(KEY)
+    logged = households.withColumns({name: F.log10(name) for name in (INCOME, SPENDING)})
+    return screen_associations(logged, columns or logged.columns)
+
+
+def internet_income_confounding(
+    spark: SparkSession,
+    source: str,
+    measure: str = f"log10({INCOME})",
+    column: str = "acces_internet",
+    groups: Sequence[str] = (YES, NO),
+    factors: Sequence[str] = ("milieu", EDUCATION, "region"),
+) -> DataFrame:
+    """Check whether the income gap by internet access holds inside every subgroup.
+
+    ``measure`` is an SQL expression, compared between two ``groups`` of values in ``column``.
+    """
+    contrast = Contrast("confounding", column, *groups)
+    gaps = stratified_gaps(load_households(spark, source), F.expr(measure), contrast, factors)
+    return gaps.withColumnsRenamed({"n_a": "n_with", "n_b": "n_without"})

@@ -16,6 +16,7 @@ from tamis.plans.students.comparisons import (
     two_group_rank_tests,
 )
 from tamis.plans.students.estimates import (
+    caller_statistic_bootstrap,
     programme_confidence_intervals,
     student_pair_trend_lines,
     study_hours_bca_bootstrap,
@@ -30,6 +31,7 @@ from tamis.plans.students.regression import (
 __all__ = [
     "admission_model_comparison",
     "admission_score_metrics",
+    "caller_statistic_bootstrap",
     "exam_mark_regression",
     "exam_normality_test",
     "exam_residual_bins",

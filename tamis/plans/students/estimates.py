@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,16 +11,35 @@ from pyspark.sql import functions as F
 from tamis.functions.aggregates import standard_deviation
 from tamis.functions.draws import DEFAULT_SEED
 from tamis.operators.inference.bootstrap import RESAMPLES, median_bca_intervals
+from tamis.operators.inference.contrasts import Contrast
 from tamis.operators.inference.correlation import (
     COLUMN_PAIR,
     correlation_tests,
     paired_values,
     trend_lines,
 )
-from tamis.operators.inference.intervals import with_mean_interval, with_rate_intervals
+from tamis.operators.inference.intervals import CONFIDENCE, with_mean_interval, with_rate_intervals
+from tamis.operators.inference.resampling import Statistic, TwoGroupStatistic, bootstrap_contrast
 from tamis.operators.lookup import summarise
 from tamis.operators.reshape import FACTOR_LEVEL, by_factor, with_overall_group
-from tamis.plans.students.results import COURSEWORK, EXAM, HOURS, PROGRAMME, answer, load_students
+from tamis.plans.students.results import (
+    COURSEWORK,
+    EXAM,
+    HOURS,
+    NO,
+    PROGRAMME,
+    YES,
+    answer,
+    load_students,
+)
+
+MARK_STATISTICS: Mapping[str, Statistic] = {
+    "total": lambda students: students.sum(EXAM),
+    "mean": lambda students: students.mean(EXAM),
+    "sd": lambda students: students.sd(EXAM),
+    "iqr": lambda students: students.quantile(EXAM, 0.75) - students.quantile(EXAM, 0.25),
+    "correlation": lambda students: students.correlation(EXAM, HOURS),
+}
 
 
 def programme_confidence_intervals(spark: SparkSession, source: str) -> DataFrame:
@@ -51,6 +71,33 @@ def study_hours_bca_bootstrap(
     return median_bca_intervals(groups, HOURS, FACTOR_LEVEL, resamples, seed=seed)
 
 
+def caller_statistic_bootstrap(
+    spark: SparkSession,
+    source: str,
+    statistics: Mapping[str, Statistic] = MARK_STATISTICS,
+    comparisons: Mapping[str, TwoGroupStatistic] | None = None,
+    column: str = "tutorat",
+    groups: Sequence[str] = (YES, NO),
+    resamples: int = RESAMPLES,
+    confidence: float = CONFIDENCE,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Give bootstrap intervals for the caller's statistics, in two groups and for their gap.
+
+    ``statistics`` take one group and ``comparisons`` both, as ``operators.inference.resampling``
+    describes. The students are those with a mark and study hours, in two ``groups`` of ``column``.
+    """
+    students = load_students(spark, source).dropna(subset=[EXAM, HOURS])
+    contrast = Contrast(column, column, *groups)
+    return bootstrap_contrast(
+        students, contrast, statistics, comparisons, resamples, confidence, seed
+    ).select(
+        *("statistic", "scope", "n", "estimate"),
+        F.lit(resamples).alias("n_resamples"),
+        *("ci_low", "ci_high"),
+    )
+
+
 def student_pair_trend_lines(spark: SparkSession, source: str) -> DataFrame:
     """Fit a trend line to each pair of measures within each programme and tutoring group."""
     students, facets = load_students(spark, source).dropna(subset="tutorat"), [PROGRAMME, "tutorat"]
