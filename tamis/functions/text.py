@@ -29,11 +29,14 @@ def extract_number(text: ColumnOrName) -> Column:
     return F.replace(kept, F.lit(","), F.lit(".")).try_cast("double")
 
 
-def parse_decimal(text: ColumnOrName, decimal_mark: str = ".", grouping_marks: str = "") -> Column:
+def parse_decimal(
+    text: ColumnOrName, decimal_mark: str = ".", grouping_marks: str = "", exponents: bool = False
+) -> Column:
     """Read a text that is wholly a decimal number in the given notation; otherwise null."""
     bare = F.translate(text, grouping_marks, "") if grouping_marks else as_column(text)
     number = F.replace(bare, F.lit(decimal_mark), F.lit(".")).try_cast("double")
-    return F.when(matches(bare, f"-?[0-9]+({re.escape(decimal_mark)}[0-9]+)?"), number)
+    exponent = "([eE][-+]?[0-9]+)?" if exponents else ""
+    return F.when(matches(bare, f"-?[0-9]+({re.escape(decimal_mark)}[0-9]+)?{exponent}"), number)
 
 
 def parse_count(text: ColumnOrName) -> Column:

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tamis.functions.draws import DEFAULT_SEED, uniform
-from tamis.operators.ordering import number_rows
-from tamis.sources.checkpoints import measure
+from tamis.operators.lookup import attach, summarise
+from tamis.operators.ordering import number_rows, running_totals
+from tamis.operators.quantiles import count_values
+from tamis.sources.checkpoints import materialise, measure
 
 TEST_SHARE = 0.25
 FOLDS = 5
@@ -62,6 +64,29 @@ def stratified_split(
     )
 
 
+def split_by_key(
+    frame: DataFrame, key: str, time: str, test_share: float = TEST_SHARE, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Add ``cutoff``, ``time_subset`` and ``random_subset``, the same for all rows of a key.
+
+    The cutoff is the earliest time by which the training share of the timed rows is reached. A key
+    is 'train' if all its times are up to the cutoff, 'test' if all are after it, and otherwise
+    'excluded'. At random, the test share of the distinct keys, rounded up, is 'test'.
+    """
+    times = running_totals(count_values(frame, time), ["value"], {"n": "n"})
+    reached = F.col("n_running") >= F.col("n_total") * F.lit(1 - Decimal(str(test_share)))
+    cutoff = times.where(reached).select(F.min("value").alias("cutoff"))
+    keys = materialise(summarise(frame, [key], _first=F.min(time), _last=F.max(time)))
+    in_time = F.when(F.expr("_last <= cutoff"), "train").when(F.expr("_first > cutoff"), "test")
+    labels = attach(stratified_split(keys, key, (), test_share, seed=seed), cutoff, []).select(
+        key,
+        "cutoff",
+        in_time.otherwise("excluded").alias("time_subset"),
+        F.when(F.col("is_test"), "test").otherwise("train").alias("random_subset"),
+    )
+    return attach(frame, labels, [key])
+
+
 def with_subset(
     frame: DataFrame, key: str, label: str, test_share: float = TEST_SHARE, seed: int = DEFAULT_SEED
 ) -> DataFrame:

@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tamis.functions.columns import stack
-from tamis.operators.lookup import summarise
+from tamis.sources.tables import small_table
 
 _log = logging.getLogger(__name__)
 
+# The SQLSTATE classes of errors that a value causes, and of those that an expression raises itself.
+_VALUE_ERROR_STATES = ("22", "P0")
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -43,23 +45,37 @@ def unique(name: str, *columns: str) -> Rule:
     return Rule(name, F.count("*") - F.count_distinct(F.struct(*columns)))
 
 
-def _countable(frame: DataFrame, rule: Rule) -> Column:
+def _count_failures(frame: DataFrame, rules: Sequence[Rule]) -> tuple[int, list[int | None]]:
+    """The rows, and the failures of each rule. If a rule breaks the pass, it is singled out."""
     try:
-        frame.select(rule.failures)
-    except AnalysisException as error:
-        _log.warning("rule %s cannot be evaluated: %s", rule.name, error.getCondition())
-        return F.lit(None).cast("bigint")
-    return rule.failures
+        n_rows, *failures = frame.agg(F.count("*"), *(rule.failures for rule in rules)).first()
+        return n_rows, failures
+    except PySparkException as error:
+        is_about_values = (error.getSqlState() or "").startswith(_VALUE_ERROR_STATES)
+        if not rules or not (is_about_values or isinstance(error, AnalysisException)):
+            raise
+        if len(rules) == 1:
+            _log.warning("rule %s cannot be evaluated: %s", rules[0].name, error.getCondition())
+            return _count_failures(frame, [])[0], [None]
+    middle = len(rules) // 2
+    n_rows, first = _count_failures(frame, rules[:middle])
+    return n_rows, first + _count_failures(frame, rules[middle:])[1]
+
+
+def rule_report(
+    spark: SparkSession, n_rows: int, failures: Iterable[tuple[str, int | None]]
+) -> DataFrame:
+    """The report for rules, by name, whose failures have been counted."""
+    rows = [(name, n_rows, n_failed, n_failed == 0) for name, n_failed in failures]
+    schema = "rule_name string, n_rows bigint, n_failed bigint, passed boolean"
+    return small_table(spark, rows, schema)
 
 
 def check_rules(frame: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One row per rule with ``n_rows``, ``n_failed`` and ``passed``.
 
-    No rule stops the audit. One that does not fit the table is reported as not passed, with a
-    null count.
+    No rule stops the audit. One that does not fit the table, or fails on one of its values, is
+    reported as not passed, with a null count.
     """
-    failures = {f"rule_{number}": _countable(frame, rule) for number, rule in enumerate(rules)}
-    counts = summarise(frame, n_rows=F.count("*"), **failures)
-    rows = [(rule.name, F.col("n_rows"), F.col(name)) for rule, name in zip(rules, failures)]
-    report = counts.select(stack(rows, "rule_name", "n_rows", "n_failed"))
-    return report.withColumn("passed", F.col("n_failed").eqNullSafe(0))
+    n_rows, failures = _count_failures(frame, rules)
+    return rule_report(frame.sparkSession, n_rows, zip((rule.name for rule in rules), failures))

@@ -1,7 +1,8 @@
 """The till exports of a shop network: cleaning, auditing and revenue reports.
 
 Reports take an optional ``store``, the output folder of the cleaning job. With it they read the
-stored clean table, which is built first if it is absent; without it they clean the raw export.
+stored clean table, which is built first if it is absent or out of date; without it they clean the
+raw export.
 """
 
 from tamis.plans.sales.audit import (
@@ -15,7 +16,12 @@ from tamis.plans.sales.audit import (
     till_validation_rules,
     value_shape_census,
 )
-from tamis.plans.sales.features import sale_derived_features, shop_target_encoding
+from tamis.plans.sales.dashboard import sales_dashboard_refresh
+from tamis.plans.sales.features import (
+    sale_derived_features,
+    sales_leak_free_split,
+    shop_target_encoding,
+)
 from tamis.plans.sales.ledger import till_monthly_upsert
 from tamis.plans.sales.products import (
     major_product_sales,
@@ -66,7 +72,9 @@ __all__ = [
     "repeated_transactions",
     "sale_derived_features",
     "sale_group_comparison",
+    "sales_dashboard_refresh",
     "sales_date_numbering",
+    "sales_leak_free_split",
     "shop_half_year_comparison",
     "shop_league_table",
     "shop_price_forward_fill",

@@ -102,9 +102,9 @@ def traced_sales(raw: DataFrame, regions: DataFrame) -> DataFrame:
     return mark_listed(sales, "region", regions.select("region"), "listed")
 
 
-def cleaning_journal(traced: DataFrame) -> DataFrame:
-    """What each cleaning step changed, counted in one pass over ``traced_sales``."""
-    steps = {
+def journal_counts() -> dict[str, Column]:
+    """Aggregates of ``traced_sales`` that count what each cleaning step changed."""
+    return {
         "rows_read": sum_or_zero("copies"),
         "duplicates_removed": sum_or_zero("copies") - F.count("*"),
         "prices_unparsed": F.count_if(F.isnull("prix_unitaire")),
@@ -115,8 +115,17 @@ def cleaning_journal(traced: DataFrame) -> DataFrame:
         "quantities_unfilled": F.count_if(F.isnull("quantite")),
         "rows_kept": F.count("*"),
     }
-    rows = [(step, number, F.col(step)) for number, step in enumerate(steps, start=1)]
-    return summarise(traced, **steps).select(stack(rows, "step", "step_no", "n_rows"))
+
+
+def journal_entries() -> Column:
+    """A generator that turns a row of ``journal_counts`` into one row per step."""
+    rows = [(step, number, F.col(step)) for number, step in enumerate(journal_counts(), start=1)]
+    return stack(rows, "step", "step_no", "n_rows")
+
+
+def cleaning_journal(traced: DataFrame) -> DataFrame:
+    """What each cleaning step changed, counted in one pass over ``traced_sales``."""
+    return summarise(traced, **journal_counts()).select(journal_entries())
 
 
 def raw_rules() -> list[Rule]:

@@ -11,7 +11,7 @@ from tamis.functions.dates import cyclic
 from tamis.functions.draws import DEFAULT_SEED
 from tamis.functions.numeric import band
 from tamis.operators.features.encoding import with_target_encoding
-from tamis.operators.sampling import FOLDS
+from tamis.operators.sampling import FOLDS, TEST_SHARE, split_by_key
 from tamis.plans.sales.cleaning import MOBILE_PAYMENTS
 from tamis.plans.sales.store import load_sales
 from tamis.sources.checkpoints import materialise
@@ -44,6 +44,21 @@ def sale_derived_features(spark: SparkSession, source: str, store: str | None =
     )
 
 
+def sales_leak_free_split(
+    spark: SparkSession,
+    source: str,
+    store: str | None = None,
+    key: str = "id_transaction",
+    time: str = "date_vente",
+    test_share: float = TEST_SHARE,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Split the sales for training and testing, by time and at random, keeping each id together."""
+    sales = load_sales(spark, source, store, key, time, "montant")
+    split = split_by_key(sales, key, time, test_share, seed)
+    return split.withColumnRenamed("cutoff", "cutoff_date")
+
+
 def shop_target_encoding(
     spark: SparkSession,
     source: str,

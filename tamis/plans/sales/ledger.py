@@ -31,24 +31,28 @@ def merge_delivery(ledger: MergedTable, name: str, delivery: DataFrame) -> None:
     ledger.merge(name, conform(delivery, "ventes").withColumn("quantite", nan_to_null("quantite")))
 
 
-def _monthly_deliveries(raw: DataFrame) -> dict[str, DataFrame]:
-    """The export cut by month in one scan. A name includes the row count, so it changes with it."""
-    landed = materialise(raw.withColumn("month", delivery_month()), partition_by="month")
-    return {
-        f"{month}_{n}_rows": landed.where(F.col("month") == month).drop("month")
-        for month, n in sorted(landed.groupBy("month").count().collect())
-    }
+def delivery_digests(raw: DataFrame) -> dict[str, str]:
+    """For each month of arrival, in order, a digest of its rows that ignores their order."""
+    # A hash passes over nulls, so their places are hashed as well.
+    row_hash = F.xxhash64(*raw.columns, *map(F.isnull, raw.columns)).cast("decimal(20)")
+    sums = raw.groupBy(delivery_month()).agg(F.count("*"), F.sum(row_hash)).collect()
+    return {month: f"{n}_rows_{int(total) % 2**64:016x}" for month, n, total in sorted(sums)}
 
 
 def till_monthly_upsert(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Merge each month's export into a stored table with the latest version of every transaction.
 
-    A rerun resumes with the first unfinished month, and merges a month again if it has grown.
+    A delivery is known by its month and the digest of its rows. A rerun therefore skips exactly
+    those that were merged before, and resumes with the first unfinished one.
     """
-    out = Output(spark, output)
+    out, raw = Output(spark, output), read_as_stored(spark, source, "ventes")
     ledger = open_ledger(spark, out.path("till_ledger"))
-    for name, delivery in _monthly_deliveries(read_as_stored(spark, source, "ventes")).items():
-        if name not in ledger.batches:
-            merge_delivery(ledger, name, delivery)
+    names = {month: f"{month}_{digest}" for month, digest in delivery_digests(raw).items()}
+    if pending := [month for month, name in names.items() if name not in ledger.batches]:
+        arrived = raw.withColumn("month", delivery_month()).where(F.col("month").isin(pending))
+        landed = materialise(arrived, partition_by="month")
+        for month in pending:
+            delivery = landed.where(F.col("month") == month).drop("month")
+            merge_delivery(ledger, names[month], delivery)
     out.publish("till_ledger_history", ledger.history())
     return ledger.read()

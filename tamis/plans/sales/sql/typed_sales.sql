@@ -1,6 +1,9 @@
 WITH kept AS (
-    SELECT DISTINCT * EXCLUDE (recu_le) REPLACE (if(isnan(quantite), NULL, quantite) AS quantite)
+    SELECT
+        * EXCLUDE (recu_le) REPLACE (if(isnan(quantite), NULL, quantite) AS quantite),
+        min(recu_le) AS first_received
     FROM ventes
+    GROUP BY ALL
 ),
 rewritten AS (
     SELECT
@@ -26,5 +29,6 @@ SELECT
     categorie,
     try_cast(replace(figures, ',', '.') AS DOUBLE) AS prix_unitaire,
     CASE WHEN quantite > 0 AND quantite <= 50 THEN quantite END AS valid_quantity,
-    coalesce(mode_paiement, 'Inconnu') AS mode_paiement
+    coalesce(mode_paiement, 'Inconnu') AS mode_paiement,
+    first_received
 FROM rewritten

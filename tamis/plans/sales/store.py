@@ -2,47 +2,89 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tamis import __version__
-from tamis.operators.validation import check_rules
+from tamis.functions.columns import named
+from tamis.operators.validation import rule_report
 from tamis.plans.sales.cleaning import (
     SALES_COLUMNS,
     clean_rules,
     clean_sales,
-    cleaning_journal,
+    journal_counts,
     traced_sales,
 )
-from tamis.sources.tables import Output, read_table
+from tamis.session import run_concurrently
+from tamis.sources.files import read_json, write_json
+from tamis.sources.tables import Output, import_table, read_table, small_table, table_files
 
 CLEAN_TABLE = "till_export_clean"
 
+_INPUTS_RECORD = "_inputs.json"
+
+
+def stamped(table: DataFrame) -> DataFrame:
+    """The table with its run date and job version."""
+    return table.withColumns({"run_date": F.current_date(), "job_version": F.lit(__version__)})
+
+
+def _inputs_digest(spark: SparkSession, source: str) -> str:
+    """Changes with the name, size or time of any input file."""
+    files = [table_files(spark, source, table) for table in ("ventes", "regions_ref")]
+    return hashlib.sha256(repr(files).encode()).hexdigest()
+
 
 def till_export_clean(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Turn the raw till export into the clean sales table that every sales report reads.
 
-    The table is written in date order with its run date and job version, after the cleaning
-    journal and the validation of the clean rows. It only counts as present once it is complete.
+    The table is written in date order with its run date and job version. Beside it go the cleaning
+    journal, the validation of the clean rows, and the CSV lines that could not be read, with their
+    counts. The table only counts as present once all of these are, and its inputs are recorded.
     """
-    out = Output(spark, output)
-    raw, regions = read_table(spark, source, "ventes"), read_table(spark, source, "regions_ref")
-    traced = traced_sales(raw, regions)
-    out.publish(f"{CLEAN_TABLE}_journal", cleaning_journal(traced))
-    out.publish(f"{CLEAN_TABLE}_validation", check_rules(traced, clean_rules()))
-    stamped = traced.select(
-        *SALES_COLUMNS, F.current_date().alias("run_date"), F.lit(__version__).alias("job_version")
-    )
+    out, inputs = Output(spark, output), _inputs_digest(spark, source)
+    raw, rejects = import_table(spark, source, "ventes")
+    traced = traced_sales(raw, read_table(spark, source, "regions_ref"))
+    steps, (key_rule, *row_rules) = journal_counts(), clean_rules()
     # The id lets a busy day span several files.
-    in_order = stamped.orderBy(F.asc_nulls_last("date_vente"), "id_transaction")
-    return out.publish(CLEAN_TABLE, in_order).select(*SALES_COLUMNS)
+    in_order = traced.orderBy(F.asc_nulls_last("date_vente"), "id_transaction")
+    counted = Observation()
+    observed = in_order.observe(counted, *named(steps | {r.name: r.failures for r in row_rules}))
+    stored = out.publish(CLEAN_TABLE, stamped(observed.select(*SALES_COLUMNS)))
+
+    counts = counted.get | {key_rule.name: stored.select(key_rule.failures).first()[0]}
+    entries = [(step, number, counts[step]) for number, step in enumerate(steps, start=1)]
+    failures = [(rule.name, counts[rule.name]) for rule in (key_rule, *row_rules)]
+    reports = {
+        "journal": small_table(spark, entries, "step string, step_no int, n_rows bigint"),
+        "validation": rule_report(spark, counts["rows_kept"], failures),
+        "rejects": rejects,
+        "rejects_journal": rejects.groupBy("reason").count().toDF("entry", "n"),
+    }
+    run_concurrently(spark, lambda x: out.publish(f"{CLEAN_TABLE}_{x}", reports[x]), list(reports))
+    write_json(spark, out.path(CLEAN_TABLE, _INPUTS_RECORD), inputs)
+    return stored.select(*SALES_COLUMNS)
+
+
+def ensure_clean_table(spark: SparkSession, source: str, store: str) -> None:
+    """Build the clean table if it is absent, or was made from other files than the source has now.
+
+    A finished table is trusted as it is when the source no longer holds the raw tables.
+    """
+    recorded = read_json(spark, Output(spark, store).path(CLEAN_TABLE, _INPUTS_RECORD))
+    try:
+        is_current = recorded == _inputs_digest(spark, source)
+    except FileNotFoundError:
+        is_current = recorded is not None
+    if not is_current:
+        till_export_clean(spark, source, store)
 
 
 def load_sales(spark: SparkSession, source: str, store: str | None, *columns: str) -> DataFrame:
     """Some columns of the clean sales: from the store if there is one, else cleaned on the way."""
     if store is None:
         return clean_sales(read_table(spark, source, "ventes"), *columns)
-    stored = Output(spark, store)
-    if not stored.has(CLEAN_TABLE):
-        till_export_clean(spark, source, store)
-    return spark.read.parquet(stored.path(CLEAN_TABLE)).select(*columns)
+    ensure_clean_table(spark, source, store)
+    return spark.read.parquet(Output(spark, store).path(CLEAN_TABLE)).select(*columns)

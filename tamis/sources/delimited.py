@@ -6,7 +6,7 @@ Fields are read as text and typed by expressions, so that what cannot be typed c
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,14 +16,20 @@ from tamis.functions.columns import named, total
 from tamis.functions.dates import parse_date
 from tamis.functions.numeric import void_codes
 from tamis.functions.text import decode_text, parse_count, parse_decimal
+from tamis.operators.duplicates import keep_first
+from tamis.operators.lookup import attach, summarise
 from tamis.sources.tables import Imported
 
+# 'string', 'int', 'double' or 'date', or a function that gives null for a text it cannot read.
+FieldType = str | Callable[[Column], Column]
+
 
 @dataclass(frozen=True)
 class Dialect:
     """How fields are written.
 
     ``missing`` codes mean null in every column, and ``missing_in`` adds codes for single columns.
+    If fields are ``padded``, the blanks around them are dropped.
     """
 
     separator: str = ","
@@ -32,20 +38,38 @@ class Dialect:
     date_layouts: Sequence[str] = ("y-m-d",)
     missing: Sequence[str] = ("",)
     missing_in: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    padded: bool = True
+    exponents: bool = False
 
     def text(self, name: str, raw: Column) -> Column:
         """A field without its padding; null if it is a missing code."""
-        return void_codes(F.trim(raw), [*self.missing, *self.missing_in.get(name, ())])
-
-    def parse(self, text: Column, data_type: str) -> Column:
-        """A field as 'string', 'int', 'double' or 'date'; null if it is not one."""
+        codes = [*self.missing, *self.missing_in.get(name, ())]
+        return void_codes(F.trim(raw) if self.padded else raw, codes)
+
+    def split(self, line: Column) -> Column:
+        """The fields of a line, without the quotes around those that have any."""
+        separator = re.escape(self.separator)
+        pattern = F.lit(f'("(?:[^"]++|"")*+"|[^{separator}]*+){separator}')
+        fields = F.regexp_extract_all(F.concat(line, F.lit(self.separator)), pattern)
+
+        def unquote(raw: Column) -> Column:
+            inner = F.replace(raw.substr(F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
+            return F.when(raw.like('"%"'), inner).otherwise(raw)
+
+        with_quotes = F.when(line.contains('"'), F.transform(fields, unquote))
+        return with_quotes.otherwise(F.split(line, separator))
+
+    def parse(self, text: Column, data_type: FieldType) -> Column:
+        """A field as a value of the type; null if it is not one."""
+        if callable(data_type):
+            return data_type(text)
         match data_type:
             case "string":
                 return text
             case "int":
                 return parse_count(text)
             case "double":
-                return parse_decimal(text, self.decimal_mark, self.grouping_marks)
+                return parse_decimal(text, self.decimal_mark, self.grouping_marks, self.exponents)
             case "date":
                 return parse_date(text, self.date_layouts)
         raise ValueError(f"cannot read a field as {data_type}")
@@ -55,7 +79,7 @@ def _typed(
     rows: DataFrame,
     keep: Sequence[str],
     fields: Sequence[Column],
-    columns: Mapping[str, str],
+    columns: Mapping[str, FieldType],
     dialect: Dialect,
 ) -> DataFrame:
     """The kept columns, the typed fields, and ``n_unparsed``: those neither missing nor valid."""
@@ -72,13 +96,42 @@ def _typed(
 def read_csv(
     spark: SparkSession,
     path: str,
-    columns: Mapping[str, str],
+    columns: Mapping[str, FieldType],
     dialect: Dialect,
     encoding: str = "UTF-8",
-) -> DataFrame:
-    """Some ``columns``, by name and type, of regular files of any size that start with a header."""
-    texts = spark.read.csv(path, sep=dialect.separator, header=True, encoding=encoding, escape='"')
-    return _typed(texts, [], [F.col(name) for name in columns], columns, dialect)
+    title_lines: int = 0,
+) -> Imported:
+    """Import some ``columns``, by name and type, from files with title lines and then a header.
+
+    Files may have any size, since they are split between lines; no field may hold a line break.
+    Each file's own header places the columns. Lines that are not blank but have another number of
+    fields than their header are kept aside, as are those of a file that lacks a column.
+    """
+    raw = F.col("value")
+    text = F.make_valid_utf8(raw) if encoding == "UTF-8" else F.decode(raw.cast("binary"), encoding)
+    # Within one split of a file, the ids rise from line to line, in every scan alike.
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        (F.col("_metadata.file_block_start") == 0).alias("_opens_file"),
+        F.monotonically_increasing_id().alias("_id"),
+        text.alias("line"),
+    )
+    heads = keep_first(lines.where("_opens_file"), ["file"], ["_id"], title_lines + 1)
+    header = F.transform(dialect.split(F.max_by("line", "_id")), lambda name: F.trim(name))
+    places = F.array(*(F.array_position(header, name).cast("int") for name in columns))
+    layouts = summarise(heads, ["file"], _last=F.max("_id"), _width=F.size(header), _places=places)
+
+    line, fields = F.col("line"), F.col("_fields")
+    is_data = ~F.col("_opens_file") | (F.col("_id") > F.col("_last"))
+    body = attach(lines, layouts, ["file"]).where(is_data & line.rlike(r"\S"))
+    reason = F.when(F.array_contains("_places", 0), "missing_column")
+    reason = reason.when(F.size(fields) != F.col("_width"), "field_count")
+    # As the output of a generator the fields are split once, not again for every use.
+    judged = body.withColumn("_fields", F.explode(F.array(dialect.split(line))))
+    wanted = [F.try_element_at(fields, F.col("_places")[at]) for at in range(len(columns))]
+    rows = _typed(judged.where(reason.isNull()), [], wanted, columns, dialect)
+    rejects = judged.select("file", line, reason.alias("reason")).dropna(subset="reason")
+    return Imported(rows, rejects)
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:

@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
+import json
 import uuid
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
 _COMPLETION_MARKER = "_SUCCESS"
 
 
+class DataFile(NamedTuple):
+    """A file's name, its bytes, and when it was last written, in milliseconds."""
+
+    name: str
+    size: int
+    modified: int
+
+
 def child(folder: str, *names: str) -> str:
     """A path below a folder, which may be a URI."""
     return "/".join([str(folder).rstrip("/"), *names])
@@ -54,6 +63,41 @@ def complete_children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in markers)
 
 
+def data_files(spark: SparkSession, path: str) -> list[DataFile]:
+    """The file at the path, or all below it, but for those that Spark's readers pass over."""
+    system, location = _locate(spark, path)
+    listing, found = system.listFiles(location, True), []
+    while listing.hasNext():
+        entry = listing.next()
+        name = entry.getPath().getName()
+        found.append(DataFile(name, entry.getLen(), entry.getModificationTime()))
+    return sorted(file for file in found if not file.name.startswith(("_", ".")))
+
+
+def write_json(spark: SparkSession, path: str, value: object) -> None:
+    """Store a small record, such as a manifest."""
+    system, location = _locate(spark, path)
+    stream = system.create(location, True)
+    try:
+        stream.write(json.dumps(value).encode())
+    finally:
+        stream.close()
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """A stored record; None if there is none, or if its write was cut short."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return None
+    stream = system.open(location)
+    try:
+        return json.loads(stream.readAllBytes())
+    except json.JSONDecodeError:
+        return None
+    finally:
+        stream.close()
+
+
 def data_size(spark: SparkSession, folder: str) -> int:
     """The bytes in the data files of a written folder; markers and checksums add nothing."""
     system, location = _locate(spark, folder)

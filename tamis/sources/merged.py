@@ -1,22 +1,27 @@
 """A Parquet table that keeps the latest version of every key as batches are merged into it.
 
-A merge writes one folder: the batch's rows that are new or beat the stored version, each noting
-which earlier merge held the row that it replaces. Stored files are never rewritten, so a merge
-writes no more than its batch, and it takes effect all at once, when its folder is complete.
-One job at a time may merge into a table.
+A manifest lists the files that make up the table, and these hold each key once. A merge looks up
+the batch's keys in them, and writes the batch together with the files that had one of its keys as
+new files. It takes effect all at once, with its manifest. Neither readers nor later merges ever
+open a superseded file. One job at a time may merge into a table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tamis.operators.lookup import sized_for_join, summarise
-from tamis.sources.files import child, complete_children
+from tamis.operators.lookup import summarise
+from tamis.sources.files import child, complete_children, data_files, read_json, write_json
 from tamis.sources.tables import small_table
 
+# Once a table has more than so many files below this size, the next merge rewrites them as well.
+MAX_SMALL_FILES, SMALL_FILE_BYTES = 32, 4 * 2**20
+
+_MANIFEST = "_manifest.json"
+
 
 class MergedTable:
     """The table in ``folder``. Of two versions the one greater by ``preference`` is the latest."""
@@ -25,65 +30,74 @@ class MergedTable:
         self, spark: SparkSession, folder: str, schema: str, key: str, preference: Sequence[Column]
     ):
         self.spark, self.folder, self.key = spark, folder, key
-        self._schema = f"{schema}, merge_no int, replaces int"
-        self._preference = preference
-        self._merges = complete_children(spark, folder)
+        self._schema, self._preference = schema, preference
+        merges = reversed(complete_children(spark, folder))
+        manifests = (read_json(spark, child(folder, merge, _MANIFEST)) for merge in merges)
+        self._manifest = next(filter(None, manifests), {"files": {}, "history": []})
 
     @property
     def batches(self) -> list[str]:
         """The names of the batches merged so far, in order."""
-        return [name.split("_", 1)[1] for name in self._merges]
-
-    def _versions(self) -> DataFrame:
-        if not self._merges:
-            return small_table(self.spark, [], self._schema)
-        folders = [child(self.folder, name) for name in self._merges]
-        return self.spark.read.schema(self._schema).parquet(*folders)
-
-    def _rivals(self, batch: DataFrame) -> DataFrame:
-        """The stored versions of the batch's keys, found without shuffling whole stored rows.
-
-        Keys are matched by hash. A key that only collides wins its own contest, and is not written.
-        """
-        hashed = F.xxhash64(self.key).alias("_hash")
-        versions = self._versions().select("*", hashed)
-        wanted, few = sized_for_join(batch.select(hashed))
-        if not few:
-            contested = versions.select("_hash").join(wanted.distinct(), "_hash", "left_semi")
-            wanted, _ = sized_for_join(contested)
-        return versions.join(wanted, "_hash", "left_semi").drop("_hash")
+        return [name for name, *_ in self._manifest["history"]]
+
+    @property
+    def files(self) -> list[str]:
+        """The data files in use, relative to the folder. The owner may delete all others."""
+        return list(self._manifest["files"])
+
+    def _read(self, files: Iterable[str]) -> DataFrame:
+        if paths := [child(self.folder, file) for file in files]:
+            return self.spark.read.schema(self._schema).parquet(*paths)
+        return small_table(self.spark, [], self._schema)
+
+    def _files_to_rewrite(self, batch: DataFrame) -> set[str]:
+        """Only keys are read, and Parquet's statistics skip those outside the batch's range."""
+        if not self.files:
+            return set()
+        keys = batch.select(self.key)
+        low, high = keys.select(F.min(self.key), F.max(self.key)).first()
+        stored = self.read().select(self.key, "_metadata.file_name")
+        rivals = stored.where(F.col(self.key).between(low, high)).join(keys, self.key, "semi")
+        contested = {row.file_name for row in rivals.select("file_name").distinct().collect()}
+        small = {file for file, size in self._manifest["files"].items() if size < SMALL_FILE_BYTES}
+        touched = {file for file in self.files if file.rpartition("/")[2] in contested}
+        return touched | small if len(small) > MAX_SMALL_FILES else touched
 
     def merge(self, name: str, batch: DataFrame) -> None:
         """Insert the batch's new keys and replace older versions; equal ones change nothing."""
-        merge_no, details = len(self._merges) + 1, batch.drop(self.key).columns
-        standing = F.struct(*self._preference, F.isnotnull("merge_no"))
+        rewritten, stored = self._files_to_rewrite(batch), F.col("_stored")
+        old, new = self._read(sorted(rewritten)), batch.withColumn("_stored", F.lit(False))
+        details = old.drop(self.key).columns
         contests = summarise(
-            batch.unionByName(self._rivals(batch), allowMissingColumns=True),
+            new.unionByName(old.withColumn("_stored", F.lit(True))),
             [self.key],
-            winner=F.max_by(F.struct(*details, "merge_no"), standing),
-            replaces=F.max("merge_no"),
+            winner=F.max_by(F.struct(*details, stored), F.struct(*self._preference, stored)),
+            known=F.max(stored),
+        )
+        counts, subfolder = Observation(), f"{len(self.batches) + 1:06d}"
+        winners = contests.select(self.key, "winner.*", "known").observe(
+            counts,
+            F.count_if(~F.col("known")).alias("n_inserted"),
+            F.count_if(F.col("known") & ~stored).alias("n_replaced"),
         )
-        changes = contests.select(self.key, "winner.*", "replaces").where(F.isnull("merge_no"))
-        folder = f"{merge_no:06d}_{name}"
-        numbered = changes.withColumn("merge_no", F.lit(merge_no))
-        numbered.write.mode("overwrite").parquet(child(self.folder, folder))
-        self._merges.append(folder)
+        folder = child(self.folder, subfolder)
+        winners.select(old.columns).write.mode("overwrite").parquet(folder)
+
+        files, changes = self._manifest["files"], counts.get
+        if any(changes.values()):
+            files = {file: size for file, size in files.items() if file not in rewritten}
+            files |= {child(subfolder, f.name): f.size for f in data_files(self.spark, folder)}
+        entry = (name, changes["n_inserted"], changes["n_replaced"])
+        manifest = {"files": files, "history": [*self._manifest["history"], entry]}
+        write_json(self.spark, child(folder, _MANIFEST), manifest)
+        self._manifest = manifest
 
     def read(self) -> DataFrame:
         """One row per key: its latest version."""
-        versions = self._versions()
-        replaced = versions.where(F.isnotnull("replaces")).select(self.key, "replaces")
-        outdated, _ = sized_for_join(replaced.toDF(self.key, "merge_no"))
-        current = versions.join(outdated, [self.key, "merge_no"], "left_anti")
-        return current.select(versions.drop("merge_no", "replaces").columns)
+        return self._read(self.files)
 
     def history(self) -> DataFrame:
         """The rows that each merge inserted and replaced."""
-        counts = summarise(
-            self._versions(),
-            ["merge_no"],
-            n_inserted=F.count_if(F.isnull("replaces")),
-            n_replaced=F.count("replaces"),
-        )
-        merges = small_table(self.spark, enumerate(self.batches, 1), "merge_no int, batch string")
-        return merges.join(counts, "merge_no", "left").fillna(0)
+        rows = [(number, *entry) for number, entry in enumerate(self._manifest["history"], 1)]
+        schema = "merge_no int, batch string, n_inserted bigint, n_replaced bigint"
+        return small_table(self.spark, rows, schema)

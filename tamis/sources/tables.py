@@ -7,32 +7,64 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tamis.functions.columns import named
+from tamis.functions.columns import first_match, named
 from tamis.sources.checkpoints import scratch_folder
-from tamis.sources.files import child, exists, is_complete
+from tamis.sources.files import DataFile, child, data_files, exists, is_complete
 from tamis.sources.formats import RAW_CSV
 from tamis.sources.schemas import SCHEMAS
 
 FILES_PER_BATCH = 1000
 
+# Set to true if quoted fields of raw CSV files hold line breaks. Each file then goes to one task.
+MULTI_LINE_SETTING = "spark.tamis.csv.multiLine"
+
 
 def _stored_format(spark: SparkSession, folder: str, table: str) -> tuple[str, dict[str, str]]:
-    for file_format, options in (("parquet", {}), ("csv", RAW_CSV)):
+    csv = {**RAW_CSV, "multiLine": spark.conf.get(MULTI_LINE_SETTING, "false")}
+    for file_format, options in (("parquet", {}), ("csv", csv)):
         if exists(spark, child(folder, f"{table}.{file_format}")):
             return file_format, options
     raise FileNotFoundError(f"{folder} holds neither {table}.parquet nor {table}.csv")
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Read ``TABLE.parquet``, or failing that ``TABLE.csv``; each may be a file or a folder."""
+    """Read ``TABLE.parquet``, or failing that ``TABLE.csv``; each may be a file or a folder.
+
+    A CSV line that does not fit the schema fails the read. ``import_table`` keeps it aside instead.
+    """
     file_format, options = _stored_format(spark, folder, table)
     path = child(folder, f"{table}.{file_format}")
     return spark.read.load(path, file_format, SCHEMAS[table], **options)
 
 
+def import_table(spark: SparkSession, folder: str, table: str) -> Imported:
+    """The rows of a raw table, and the CSV lines that have a wrong field count or a wrong value."""
+    file_format, options = _stored_format(spark, folder, table)
+    if file_format != "csv":
+        no_lines = small_table(spark, [], "line string, reason string")
+        return Imported(read_table(spark, folder, table), no_lines)
+    declared = StructType.fromDDL(SCHEMAS[table])
+    layout = ", ".join(f"{name} string" for name in [*declared.names, "_line"])
+    lenient = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_line", "columnPruning": "false"}
+    texts = spark.read.load(child(folder, f"{table}.csv"), "csv", layout, **options | lenient)
+    typed = {field.name: F.col(field.name).try_cast(field.dataType) for field in declared}
+    faults = [(F.isnotnull(name) & value.isNull(), f"bad_{name}") for name, value in typed.items()]
+    reason = first_match([(F.isnotnull("_line"), "field_count"), *faults])
+    line = F.coalesce("_line", F.to_csv(F.struct(*declared.names), {"escape": '"'}))
+    rejects = texts.select(line.alias("line"), reason.alias("reason")).dropna(subset="reason")
+    return Imported(texts.where(reason.isNull()).select(*named(typed)), rejects)
+
+
+def table_files(spark: SparkSession, folder: str, table: str) -> list[DataFile]:
+    """The files of a raw table."""
+    file_format, _ = _stored_format(spark, folder, table)
+    return data_files(spark, child(folder, f"{table}.{file_format}"))
+
+
 def read_as_stored(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read a raw table with the columns that its Parquet files really have, for checking them."""
     path = child(folder, f"{table}.parquet")

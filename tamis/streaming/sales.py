@@ -40,18 +40,16 @@ def stream_quantity_total(
     return summarise(stored.latest(), **{name: sum_or_zero(name) for name in totals.columns})
 
 
-def _sales_with_novelty(raw: DataFrame) -> DataFrame:
-    """Each distinct sale of a batch, with its ``takings`` and whether it ``is_new`` to the stream.
+def _new_sales(raw: DataFrame) -> DataFrame:
+    """The day, region and ``takings`` of each sale that is new to the stream.
 
     A repeat may come at any time, so there is no watermark and a digest of every sale stays in the
-    state. An aggregation, unlike ``dropDuplicates``, merges copies before they are shuffled.
+    state. Only those few columns are shuffled.
     """
     sent = as_sent(raw)
-    sales = with_types(sent.withColumn("sale", fingerprint(sent.columns))).withColumns(
-        {"takings": F.col("prix_unitaire") * valid_quantity(), "batch_time": F.current_timestamp()}
-    )
-    in_one_batch = F.min("batch_time") == F.max("batch_time")
-    return summarise(sales, ["sale", *_DAY, "takings"], is_new=in_one_batch)
+    sales = with_types(sent.withColumn("sale", fingerprint(sent.columns)))
+    takings = F.col("prix_unitaire") * valid_quantity()
+    return sales.select("sale", *_DAY, takings.alias("takings")).dropDuplicates(["sale"])
 
 
 def stream_daily_takings(
@@ -73,12 +71,12 @@ def stream_daily_takings(
             "n_valued": F.count("takings"),
             "takings": sum_or_zero("takings"),
         }
-        added = summarise(batch.where("is_new"), _DAY, **measures)
+        added = summarise(batch, _DAY, **measures)
         days = added.unionByName(stored.latest(before=batch_id))
         stored.write(summarise(days, _DAY, **{name: F.sum(name) for name in measures}), batch_id)
 
-    sales = _sales_with_novelty(stream_table(spark, source, "ventes", files_per_batch))
-    writer = sales.writeStream.outputMode("update").foreachBatch(add_new_sales)
+    sales = _new_sales(stream_table(spark, source, "ventes", files_per_batch))
+    writer = sales.writeStream.outputMode("append").foreachBatch(add_new_sales)
     with using_settings(spark, LARGE_STATE_SETTINGS):
         catch_up(writer, out, "stream_daily_takings")
 

@@ -111,8 +111,10 @@ def test_no_rule_stops_the_audit(frame):
         validation.unique("unique", "id"),
         validation.require("known", "x = x"),
         validation.forbid("misspelt", "no_such_column > 0"),
+        validation.require("text as a number", "g > 0"),
     ]
     expected = [("unique", 600, 0, True), ("known", 600, 12, False), ("misspelt", 600, None, False)]
+    expected += [("text as a number", 600, None, False)]
     assert_rows(validation.check_rules(frame, rules), expected)
 
 

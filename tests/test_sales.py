@@ -1,7 +1,9 @@
 """The sales jobs' stored outputs, and the reports that plain SQL cannot state."""
 
+import math
 import unicodedata
 from collections import Counter
+from datetime import date
 from difflib import SequenceMatcher
 from pathlib import Path
 
@@ -15,10 +17,12 @@ from tamis.catalog import plain_sql
 from tamis.operators.validation import require
 from tamis.plans import sales
 from tamis.plans.sales.ledger import merge_delivery, open_ledger
+from tamis.session import using_settings
+from tamis.sources import merged
 from tamis.sources.schemas import SCHEMAS, SchemaMismatch
-from tamis.sources.tables import small_table
+from tamis.sources.tables import MULTI_LINE_SETTING, read_table, small_table
 from tests import brute
-from tests.awkward import APRIL, sale
+from tests.awkward import APRIL, MARCH, sale
 from tests.support import arrow_table, assert_matches_sql, assert_rows, read_pandas, write_tables
 
 
@@ -39,10 +43,37 @@ def test_an_unfinished_clean_table_is_rebuilt_from_a_csv_export(spark, source, t
     (half_written / "part-0.parquet").write_text("cut short")
     for name in ("ventes", "regions_ref"):
         pyarrow.csv.write_csv(pq.read_table(f"{source}/{name}.parquet"), raw / f"{name}.csv")
-    summary = sales.regional_sales_summary(spark, str(raw), str(half_written.parent))
+    with using_settings(spark, {MULTI_LINE_SETTING: "true"}):
+        summary = sales.regional_sales_summary(spark, str(raw), str(half_written.parent))
     assert_matches_sql(summary, plain_sql()["regional_sales_summary"], source)
 
 
+def test_a_large_csv_export_is_split_and_its_bad_lines_are_kept_aside(spark, tmp_path):
+    raw = write_tables(tmp_path / "raw", regions_ref=[("Valdoré", "Ouest", 1)])
+    export = Path(raw, "ventes.csv")
+    pyarrow.csv.write_csv(arrow_table("ventes", map(sale, range(2000))), export)
+    # Two lines are damaged on purpose.
+    wordy = "Y1,2025-02-10,Valdoré,B,Savon,Bazar,500,deux,Carte,2025-03-02 08:00:00"
+    export.write_text(f"{export.read_text()}{wordy}\nY2,cut short\n")
+    with using_settings(spark, {"spark.sql.files.maxPartitionBytes": "32k"}):
+        assert read_table(spark, raw, "ventes").rdd.getNumPartitions() > 4
+        assert sales.till_export_clean(spark, raw, str(tmp_path)).count() == 2000
+    rejects = read_pandas(tmp_path, "till_export_clean_rejects")
+    assert dict(rejects.values) == {wordy: "bad_quantite", "Y2,cut short": "field_count"}
+    assert read_pandas(tmp_path, "till_export_clean_rejects_journal").n.sum() == 2
+
+
+def test_the_clean_table_is_rebuilt_only_when_the_export_has_changed(spark, tmp_path):
+    def report_and_files():
+        (shop,) = sales.shop_league_table(spark, raw, str(tmp_path)).collect()
+        return shop.n_transactions, sorted((tmp_path / "till_export_clean").iterdir())
+
+    raw = write_tables(tmp_path / "raw", ventes=[sale(1)], regions_ref=[])
+    assert report_and_files() == report_and_files()
+    write_tables(tmp_path / "raw", ventes=[sale(1), sale(2)])
+    assert report_and_files()[0] == 2
+
+
 def test_reports_need_no_raw_export_once_the_clean_table_is_stored(
     spark, store, clean_sales, tmp_path
 ):
@@ -161,6 +192,71 @@ def test_the_ledger_ignores_batch_order_and_repeats(spark, tmp_path, any_size):
     assert_rows(ledger.history(), [(1, "early", 2, 0), (2, "late", 1, 1), (3, "again", 0, 0)])
 
 
+def test_deliveries_of_the_same_month_and_size_are_told_apart(spark, tmp_path):
+    def deliver(*rows):
+        raw = write_tables(tmp_path / "raw", ventes=rows)
+        return sales.till_monthly_upsert(spark, raw, str(tmp_path))
+
+    corrected = sale(1, price="1", received=MARCH.replace(day=20))
+    deliver(sale(1), sale(2))
+    assert_rows(deliver(corrected, sale(3)), [corrected, sale(2), sale(3)])
+    stored = sorted((tmp_path / "till_ledger").rglob("*"))
+    assert_rows(deliver(sale(3), corrected), [corrected, sale(2), sale(3)])
+    assert sorted((tmp_path / "till_ledger").rglob("*")) == stored
+
+
+def test_the_ledger_keeps_few_files_and_no_superseded_version(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merged, "MAX_SMALL_FILES", 2)
+    ledger, corrected = open_ledger(spark, str(tmp_path)), sale(1, price="1", received=APRIL)
+    n_files = []
+    for number, row in enumerate([sale(1), sale(2), corrected, sale(3), sale(4)]):
+        merge_delivery(ledger, str(number), small_table(spark, [row], SCHEMAS["ventes"]))
+        n_files.append(len(ledger.files))
+    assert n_files == [1, 2, 2, 3, 1]
+    assert pq.read_metadata(tmp_path / ledger.files[0]).num_rows == 4
+    assert_rows(ledger.read(), [corrected, sale(2), sale(3), sale(4)])
+
+
+def test_the_dashboard_adds_deliveries_and_restates_earlier_months(spark, tmp_path):
+    early = [sale(1), sale(2, quantity=None), sale(9, day=None, region="Nulle", product="Sel")]
+    late = [sale(1, received=APRIL), sale(2, quantity=6.0, shop="B", received=APRIL)]
+    regions, output, audits = [("Valdoré", "Ouest", 1)], tmp_path / "out", {}
+    for delivery, rows in (("2025-03", early), ("2025-04", early + late)):
+        raw = write_tables(tmp_path / "raw", ventes=rows, regions_ref=regions)
+        before = set(output.glob("sales_dashboard/*/part-*"))
+        sales.sales_dashboard_refresh(spark, raw, str(output))
+        assert before < set(output.glob("sales_dashboard/*/part-*"))
+        for name in ("journal", "validation"):
+            audits[delivery, name] = read_pandas(output, f"till_export_clean_{name}")
+    line = ("Valdoré", "Bazar", date(2025, 2, 28))
+    assert_rows(
+        sales.sales_dashboard_refresh(spark, raw, str(output)),
+        [
+            ("2025-03", *line, 2, 1, 0, 2000.0, 1000.0, None),
+            ("2025-04", *line, 3, 2, 0, 6000.0, 2000.0, 2000.0),
+        ],
+    )
+    for (delivery, name), expected in audits.items():
+        stored = read_pandas(output / f"sales_dashboard_{name}", f"delivery={delivery}")
+        assert_rows(stored[expected.columns].values.tolist(), expected.values.tolist())
+        assert set(stored.job_version) == {__version__}
+    assert read_pandas(output, "shop_league_table").revenue.sum() == 6000 + 1000
+
+
+def test_no_transaction_is_on_both_sides_of_a_split(spark, source, store, clean_sales, any_size):
+    rows = sales.sales_leak_free_split(spark, source, store).toPandas()
+    days = sorted(clean_sales.date_vente.dropna())
+    cutoff = days[math.ceil(0.75 * len(days)) - 1]
+    assert len(rows) == len(clean_sales) and set(rows.cutoff_date) == {cutoff}
+    sides = {frozenset([False]): "train", frozenset([True]): "test"}
+    for _, versions in rows.groupby("id_transaction"):
+        after = frozenset(versions.date_vente.dropna() > cutoff)
+        assert set(versions.time_subset) == {sides.get(after, "excluded")}
+    drawn = rows[["id_transaction", "random_subset"]].drop_duplicates()
+    assert drawn.id_transaction.is_unique
+    assert (drawn.random_subset == "test").sum() == math.ceil(len(drawn) / 4)
+
+
 def test_the_ledger_refuses_a_delivery_with_other_columns(spark, tmp_path):
     delivery = arrow_table("ventes", [sale(1)]).drop_columns("boutique")
     pq.write_table(delivery, tmp_path / "ventes.parquet")

@@ -10,7 +10,9 @@ import pytest
 
 from tamis.plans.households import household_clean, household_format_export, survey_csv_import
 from tamis.plans.households.exchange import FIELD_DIALECT
+from tamis.plans.sales.imports import import_till_csv
 from tamis.plans.weather import station_json_flatten, weather_clean
+from tamis.session import using_settings
 from tamis.sources.checkpoints import checkpoint, materialise, shared_folder
 from tamis.sources.delimited import Dialect, import_files, read_csv, read_files
 from tamis.sources.tables import read_table
@@ -70,10 +72,39 @@ def test_regular_files_are_read_in_local_notation(spark, tmp_path):
     text = 'ville;note;revenu\n"Tiémora; nord";x;1 280,5\nValdoré;y;NSP\nFanziré;z;peu\n'
     (tmp_path / "incomes.csv").write_text(text, encoding="latin-1")
     columns = {"revenu": "double", "ville": "string"}
-    found = read_csv(spark, str(tmp_path), columns, FIELD_DIALECT, "ISO-8859-1")
+    found = read_csv(spark, str(tmp_path), columns, FIELD_DIALECT, "ISO-8859-1").rows
     assert_rows(found, [(1280.5, "Tiémora; nord", 0), (None, "Valdoré", 0), (None, "Fanziré", 1)])
 
 
+def test_till_exports_are_imported_in_many_splits(spark, tmp_path):
+    header = "id_transaction;date_vente;region;produit;prix_unitaire;quantite"
+    # The second title has as many fields as a row; the last lines are damaged on purpose.
+    files = {
+        "large.csv": [header, *(f"T{n};9/3/2025; é ;p;1 350,5 F;2,5" for n in range(3000))],
+        "other order.csv": [
+            "note;" + ";".join(header.split(";")[::-1]),
+            'x;1,0E7;offert;"a;""b""";ND;2025-02-30;U1',
+            ';;-;"";NSP;;U2',
+            *("", "cut;short", "1;2;3;4;5;6;7;8"),
+        ],
+        "no prices.csv": ["id_transaction", "V1"],
+        "titles only.csv": [],
+    }
+    (tmp_path / "in").mkdir()
+    for name, lines in files.items():
+        text = "\r\n".join(["Réseau", "a;b;c;d;e;f", *lines])
+        (tmp_path / "in" / name).write_text(text, encoding="latin-1")
+    with using_settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        import_till_csv(spark, str(tmp_path / "in"), str(tmp_path))
+        found = import_till_csv(spark, str(tmp_path / "in"), str(tmp_path))
+    expected = [(f"T{n}", date(2025, 3, 9), " é ", "p", 1350.5, 2.5, 0) for n in range(3000)]
+    expected += [("U1", None, None, 'a;"b"', None, 1e7, 2), ("U2", *[None] * 5, 0)]
+    assert_rows(found, expected)
+    assert len(list((tmp_path / "till_csv_import").glob("part-*"))) > 4
+    journal = dict(read_pandas(tmp_path, "till_csv_import_journal").values)
+    assert journal == {"field_count": 2, "missing_column": 1}
+
+
 def leaf(value: object, path: str, *kinds: type) -> object:
     for key in path.split("."):
         value = value.get(key) if isinstance(value, dict) else None
