@@ -54,31 +54,41 @@ class Indicators:
 
 
 def count_levels(
-    frame: DataFrame, columns: Sequence[str], fold: str | None = None, n_folds: int = 1
+    frame: DataFrame,
+    columns: Sequence[str],
+    fold: str | None = None,
+    n_folds: int = 1,
+    max_levels: int = MAX_LEVELS,
 ) -> dict[str, dict[int, Counter]]:
-    """Rows per level, null included, by column and fold (0 without). Fails on too many levels."""
-    counts = {name: defaultdict(Counter) for name in columns}
+    """Rows per level, null included, by column and fold (0 without)."""
     if not columns:
-        return counts
+        return {}
     cells = frame.select(
         (F.col(fold) if fold else F.lit(0)).alias("fold"),
         stack([(no, F.col(name).cast("string")) for no, name in enumerate(columns)], "no", "level"),
     )
-    allowed = MAX_LEVELS * len(columns) * n_folds
-    found = cells.groupBy("no", "fold", "level").count().take(allowed + 1)
-    if len(found) > allowed:
-        raise ValueError(f"one of {list(columns)} has more than {MAX_LEVELS} levels")
-    for no, fold_no, level, n in found:
+    return gather_levels(cells.groupBy("no", "fold", "level").count(), columns, n_folds, max_levels)
+
+
+def gather_levels(
+    counted: DataFrame, columns: Sequence[str], n_folds: int, max_levels: int = MAX_LEVELS
+) -> dict[str, dict[int, Counter]]:
+    """Fetch rows of column number, fold, level and count; fail if a column has too many levels."""
+    counts = {name: defaultdict(Counter) for name in columns}
+    for no, fold_no, level, n in counted.take(max_levels * len(columns) * n_folds + 1):
         counts[columns[no]][fold_no][level] = n
+    for name, by_fold in counts.items():
+        if len(set().union(*by_fold.values())) > max_levels:
+            raise ValueError(f"{name} has more than {max_levels} levels")
     return counts
 
 
 def fit_indicators(
-    frame: DataFrame, columns: Sequence[str], drop_first: bool = True
+    frame: DataFrame, columns: Sequence[str], drop_first: bool = True, max_levels: int = MAX_LEVELS
 ) -> list[Indicators]:
     """Learn each column's levels, by code point and null last; the first is the base by default."""
     learned = []
-    for name, counts in count_levels(frame, columns).items():
+    for name, counts in count_levels(frame, columns, max_levels=max_levels).items():
         levels = sorted(counts[0], key=lambda level: (level is None, level))
         learned.append(Indicators(name, levels[1:] if drop_first else levels))
     return learned

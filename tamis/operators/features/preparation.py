@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tamis.functions.columns import constant_array, stack
 from tamis.functions.numeric import ordinal
 from tamis.operators.features.design import Design
-from tamis.operators.features.encoding import Indicators, count_levels
+from tamis.operators.features.encoding import Indicators, gather_levels
 from tamis.operators.features.power import YeoJohnson, fit_yeo_johnson_by
 from tamis.operators.features.scaling import Scaler, centre_and_spread
 from tamis.operators.imputation.simple import filled
@@ -152,22 +152,29 @@ def _in_training_sets(rows: DataFrame, held_out: Sequence[int]) -> DataFrame:
     return copies.where("fold != _without")
 
 
+def _count_cells(rows: DataFrame, categories: Sequence[str], numbers: Sequence[str]) -> DataFrame:
+    """In one scan, the ``count`` per fold of each ``_level`` and ``_value`` of a ``_column``."""
+    cells = [(False, no, F.col(name).cast("string"), None) for no, name in enumerate(categories)]
+    cells += [(True, no, None, F.col(name).cast("double")) for no, name in enumerate(numbers)]
+    long = rows.select("fold", stack(cells, "_is_number", "_column", "_level", "_value"))
+    return settle(long.groupBy(long.columns).count())
+
+
 def _skewed_steps(
-    rows: DataFrame, columns: Sequence[str], sizes: Mapping[int, int]
+    cells: DataFrame, columns: Sequence[str], held_out: Sequence[int]
 ) -> Iterator[tuple[int, Step]]:
     """Values are counted per fold first, so only the counts are repeated for each training set."""
     group = ["_without", "_column"]
-    values = [(number, F.col(name).cast("double")) for number, name in enumerate(columns)]
-    cells = rows.select("fold", stack(values, "_column", "_value"))
-    counts = _in_training_sets(settle(cells.groupBy(cells.columns).count()), list(sizes))
+    counts = _in_training_sets(cells.where("_is_number").drop("_level"), held_out)
     table = frequency_table(counts, "_value", group, "count")
-    known = summarise(table, group, _median=quantile(0.5), _known=F.sum("n"))
-    completed = attach(counts, known, group)
+    completed = attach(counts, summarise(table, group, _median=quantile(0.5)), group)
     powers = fit_yeo_johnson_by(completed, F.coalesce("_value", "_median"), group, "count")
-    for fold, number, median, n_known in sorted(known.collect()):
+    gaps = F.expr("sum(count * int(_value IS NULL)) / sum(count)")
+    known = summarise(completed.dropna(subset="_median"), [*group, "_median"], _gaps=gaps)
+    for fold, number, median, gap_share in sorted(known.collect()):
         yield fold, Symmetrised(columns[number], median, astuple(powers[fold, number]))
-        if n_known < sizes[fold]:
-            yield fold, WasMissing(columns[number], 1 - n_known / sizes[fold])
+        if gap_share:
+            yield fold, WasMissing(columns[number], gap_share)
 
 
 def fit_preparations(
@@ -175,21 +182,21 @@ def fit_preparations(
 ) -> dict[int, Preparation]:
     """For each number in ``held_out``, learn the recipe from the rows of any other ``fold``.
 
-    All training sets share the same scans. One that has no rows learns no steps.
+    All training sets share one scan, and a second if there are plain numbers. One that has no rows
+    learns no steps.
     """
-    totals = (
-        _in_training_sets(rows, held_out)
-        .groupBy("_without")
-        .agg(F.count("*"), *map(centre_and_spread, recipe.plain))
-        .collect()
-    )
-    steps = {fold: [] for fold in held_out}
-    for fold, _, *scalers in totals:
-        steps[fold] += [Standardised(name, *scaler) for name, scaler in zip(recipe.plain, scalers)]
-    if recipe.skewed:
-        for fold, step in _skewed_steps(rows, recipe.skewed, {row[0]: row[1] for row in totals}):
+    steps, categories = {fold: [] for fold in held_out}, [*recipe.ordered, *recipe.nominal]
+    if recipe.plain:
+        sets = _in_training_sets(rows, held_out).groupBy("_without")
+        for fold, *scalers in sets.agg(*map(centre_and_spread, recipe.plain)).collect():
+            steps[fold] += [Standardised(x, *scaler) for x, scaler in zip(recipe.plain, scalers)]
+    levels = {}
+    if categories or recipe.skewed:
+        cells = _count_cells(rows, categories, recipe.skewed)
+        counted = cells.where("NOT _is_number").select("_column", "fold", "_level", "count")
+        levels = gather_levels(counted, categories, len(held_out))
+        for fold, step in _skewed_steps(cells, recipe.skewed, held_out) if recipe.skewed else ():
             steps[fold].append(step)
-    levels = count_levels(rows, [*recipe.ordered, *recipe.nominal], "fold", len(held_out))
     for fold in held_out:
         counts = {
             name: sum((n for other, n in by_fold.items() if other != fold), Counter())

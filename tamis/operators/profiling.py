@@ -12,13 +12,14 @@ from pyspark.sql.types import (
     DataType,
     DoubleType,
     FloatType,
+    IntegralType,
     NumericType,
     StringType,
     StructField,
 )
 
 from tamis.functions.aggregates import share_where
-from tamis.functions.columns import ColumnOrName, named, quoted, stack, total
+from tamis.functions.columns import ColumnOrName, all_of, named, quoted, stack, total
 from tamis.functions.numeric import canonical, finite, percent
 from tamis.functions.text import digit_shape
 from tamis.operators.descriptive import describe
@@ -36,24 +37,37 @@ _SKETCH_BITS = 14
 
 _COLUMN = ("table_name", "column_name")
 
+# The types whose values are counted as they are, which is much cheaper than as text.
+_SLOTS = ("string", "bigint", "double", "date", "timestamp_ntz")
 
-def _present(field: StructField) -> Column:
+
+def present(field: StructField) -> Column:
     """The column with NaN as null and one spelling of zero."""
     value = F.col(quoted(field.name))
     return canonical(value) if isinstance(field.dataType, (FloatType, DoubleType)) else value
 
 
-def _as_text(field: StructField) -> Column:
-    value = _present(field)
-    return F.hex(value) if isinstance(field.dataType, BinaryType) else value.cast("string")
+def _as_text(field: StructField) -> list[Column]:
+    value = present(field)
+    return [F.hex(value) if isinstance(field.dataType, BinaryType) else value.cast("string")]
+
+
+def _as_number(field: StructField) -> list[Column]:
+    return [finite(F.col(quoted(field.name)).cast("double"))]
 
 
-def _as_number(field: StructField) -> Column:
-    return finite(F.col(quoted(field.name)).cast("double"))
+def _in_own_slot(field: StructField) -> list[Column]:
+    """The value in the slot of its type, or else as text, and nulls in the other slots."""
+    kind = "bigint" if isinstance(field.dataType, IntegralType) else field.dataType.simpleString()
+    values = {kind: present(field)} if kind in _SLOTS else {"string": _as_text(field)[0]}
+    return [F.lit(values.get(slot)).cast(slot) for slot in _SLOTS]
 
 
 def _cells(
-    tables: Mapping[str, DataFrame], kind: type[DataType], read: Callable[[StructField], Column]
+    tables: Mapping[str, DataFrame],
+    kind: type[DataType],
+    read: Callable[[StructField], list[Column]],
+    slots: Sequence[str] = ("value",),
 ) -> tuple[DataFrame, DataFrame]:
     """The columns of one kind, listed by ``column_no``, and all their values in one long table."""
     listed, parts = [], []
@@ -62,8 +76,8 @@ def _cells(
         numbered = list(enumerate(fields, start=len(listed)))
         listed += [(no, table, field.name, field.dataType.simpleString()) for no, field in numbered]
         if fields:
-            values = [(no, read(field)) for no, field in numbered]
-            parts.append(frame.select(stack(values, "column_no", "value")))
+            values = [(no, *read(field)) for no, field in numbered]
+            parts.append(frame.select(stack(values, "column_no", *slots)))
     if not parts:
         raise ValueError(f"the tables have no column of {kind.__name__}")
     schema = "column_no int, table_name string, column_name string, data_type string"
@@ -77,14 +91,16 @@ def profile_columns(
 
     Columns come by falling missing share; ``sparse`` marks those too empty to keep.
     """
-    columns, cells = _cells(tables, DataType, _as_text)
+    columns, cells = _cells(tables, DataType, _in_own_slot, _SLOTS)
+    counts = summarise(cells, cells.columns, n=F.count("*"))
+    missing = all_of(map(F.isnull, _SLOTS))
     figures = summarise(
-        summarise(cells, ["column_no", "value"], n=F.count("*")),
+        counts,
         ["column_no"],
         n_rows=F.sum("n"),
-        n_missing=F.sum(F.when(F.isnull("value"), F.col("n"))),
-        n_distinct=F.count("value"),
-        example=F.min("value"),
+        n_missing=F.sum(F.when(missing, F.col("n"))),
+        n_distinct=F.count_if(~missing),
+        example=F.coalesce(*(F.min(slot).cast("string") for slot in _SLOTS)),
     )
     profile = columns.join(figures, "column_no", "left").fillna(0)
     return profile.select(
@@ -101,7 +117,7 @@ def profile_columns(
 
 def drop_sparse_columns(frame: DataFrame, above: float = SPARSE_ABOVE) -> DataFrame:
     """Drop the columns in which more than the given share of values is missing."""
-    shares = frame.select(*(share_where(_present(field).isNull()) for field in frame.schema))
+    shares = frame.select(*(share_where(present(field).isNull()) for field in frame.schema))
     missing = zip(frame.columns, shares.first())
     return frame.drop(*(name for name, share in missing if (share or 0) > above))
 
@@ -113,7 +129,7 @@ def sketch_columns(frame: DataFrame, part: str) -> DataFrame:
     """
     per_part, merged, rows = {"_rows": F.count("*")}, {"_rows": F.sum("_rows")}, []
     for number, field in enumerate(frame.drop(part).schema):
-        value, missing, sketch = _present(field), f"_missing_{number}", f"_sketch_{number}"
+        value, missing, sketch = present(field), f"_missing_{number}", f"_sketch_{number}"
         hashed = F.when(value.isNotNull(), F.xxhash64(value))
         per_part[missing], merged[missing] = F.count_if(value.isNull()), F.sum(missing)
         per_part[sketch] = F.hll_sketch_agg(hashed, _SKETCH_BITS)

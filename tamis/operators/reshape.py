@@ -72,12 +72,13 @@ def widen(
     long: DataFrame, by: Sequence[str], columns: Mapping[str, object], name: str, value: str
 ) -> DataFrame:
     """The inverse of ``lengthen``. Nothing is summed: the query fails on a repeated cell."""
-    cells = {}
-    for column, label in columns.items():
-        here = F.col(name) == label
-        refusal = F.when(F.count_if(here) > 1, F.raise_error(f"repeated cell in column {column}"))
-        cells[column] = refusal.otherwise(F.max(F.when(here, F.col(value))))
-    return summarise(long, by, **cells)
+    labels, found = list(columns.values()), F.col("_cells")
+    wanted = long.where(F.col(name).isin(labels))
+    rows = summarise(wanted, by, _cells=F.collect_list(F.struct(name, value)))
+    repeats = F.size(F.array_distinct(found[name])) < F.size(found)
+    refusal = F.when(repeats, F.raise_error(f"repeated cell: a row has the same {name} twice"))
+    checked = rows.withColumn("_cells", refusal.otherwise(F.map_from_entries(found)))
+    return checked.select(*by, *(found[label].alias(column) for column, label in columns.items()))
 
 
 def cross_table(frame: DataFrame, rows: str, columns: str, by: Sequence[str] = ()) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tamis.functions.columns import named
 from tamis.functions.numeric import band, ordinal
-from tamis.operators.features.encoding import fit_indicators
+from tamis.operators.features.encoding import MAX_LEVELS, fit_indicators
 from tamis.operators.features.power import fit_yeo_johnson
 from tamis.operators.features.scaling import fit_scalers, quantile_classes
 from tamis.plans.households.cleaning import (
@@ -57,15 +57,18 @@ def living_standard_terciles(spark: SparkSession, source: str) -> DataFrame:
     return rows.withColumn("niveau_vie", standard)
 
 
-def household_category_encoding(spark: SparkSession, source: str) -> DataFrame:
+def household_category_encoding(
+    spark: SparkSession, source: str, max_levels: int = MAX_LEVELS
+) -> DataFrame:
     """Encode area and region as indicators and education as an ordered code.
 
-    Each array's indicator names stand, in order, under ``names`` in its column's metadata.
+    Each array's indicator names stand, in order, under ``names`` in its column's metadata. A column
+    with more than ``max_levels`` levels is refused, since every row would carry as many values.
     """
     households = load_households(spark, source)
     arrays = (
         learned.vector.alias(f"{learned.column}_indicators", metadata={"names": learned.names})
-        for learned in fit_indicators(households, ["milieu", "region"])
+        for learned in fit_indicators(households, ["milieu", "region"], max_levels=max_levels)
     )
     education = ordinal(EDUCATION, EDUCATION_LEVELS).alias("education_ord")
     return households.select(KEY, *arrays, education)

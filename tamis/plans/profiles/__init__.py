@@ -1,6 +1,7 @@
 """First looks across the raw data sets."""
 
 from tamis.plans.profiles.columns import (
+    missing_data_triage,
     numeric_column_summary,
     raw_column_profile,
     text_column_summary,
@@ -9,6 +10,7 @@ from tamis.plans.profiles.screening import best_features_by_anova, selection_lea
 
 __all__ = [
     "best_features_by_anova",
+    "missing_data_triage",
     "numeric_column_summary",
     "raw_column_profile",
     "selection_leakage_check",

@@ -2,12 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tamis.operators.profiling import profile_columns, summarise_numbers, summarise_texts
-from tamis.sources.tables import read_table
+from tamis.operators.imputation.triage import (
+    RARE_BELOW,
+    apply_actions,
+    choose_actions,
+    measure_gaps,
+)
+from tamis.operators.profiling import (
+    SPARSE_ABOVE,
+    profile_columns,
+    summarise_numbers,
+    summarise_texts,
+)
+from tamis.plans.households.cleaning import clean_households
+from tamis.session import run_concurrently
+from tamis.sources.tables import Output, read_table, small_table
 
 DATA_SETS = ("ventes", "meteo", "menages", "etudiants", "clients_mobile")
 
@@ -23,6 +36,37 @@ def raw_column_profile(
     return profile_columns(_read_all(spark, source, tables))
 
 
+def missing_data_triage(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    tables: Sequence[str] = ("clients_mobile", "etudiants", "menages"),
+    sparse_above: float = SPARSE_ABOVE,
+    rare_below: float = RARE_BELOW,
+    keep: Collection[str] = (),
+) -> DataFrame:
+    """Drop sparse columns, delete the rows with rare gaps, flag the other gaps, and report on it.
+
+    Each result is stored as ``TABLE_reduced``. Columns named in ``keep`` are never dropped. The
+    households are cleaned first, so that their special codes count as missing.
+    """
+    out = Output(spark, output)
+
+    def reduce_table(table: str) -> list[tuple]:
+        raw = read_table(spark, source, table)
+        rows = clean_households(raw) if table == "menages" else raw
+        before = measure_gaps(rows)
+        actions = choose_actions(before, sparse_above, rare_below, keep)
+        after = measure_gaps(out.publish(f"{table}_reduced", apply_actions(rows, actions)))
+        dropped = (max(gaps.n_rows for gaps in after.values()), None, None)
+        return [(table, x, actions[x], *before[x], *after.get(x, dropped)) for x in rows.columns]
+
+    schema = """table_name string, column_name string, action string,
+        n_rows bigint, n_missing bigint, mean_before double,
+        n_rows_after bigint, n_missing_after bigint, mean_after double"""
+    return small_table(spark, sum(run_concurrently(spark, reduce_table, tables), []), schema)
+
+
 def numeric_column_summary(
     spark: SparkSession, source: str, tables: Sequence[str] = DATA_SETS
 ) -> DataFrame:

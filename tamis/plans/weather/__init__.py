@@ -3,6 +3,8 @@
 from tamis.plans.weather.series import (
     station_calendar_gaps,
     station_climate_profile,
+    station_month_sheet,
+    station_past_features,
     station_wind_outliers,
     weather_audit,
     weather_clean,
@@ -13,6 +15,8 @@ __all__ = [
     "station_calendar_gaps",
     "station_climate_profile",
     "station_json_flatten",
+    "station_month_sheet",
+    "station_past_features",
     "station_wind_outliers",
     "weather_audit",
     "weather_clean",

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tamis.functions.dates import period_end, period_number
-from tamis.functions.numeric import is_finite, nan_to_null, void_outside
+from tamis.functions.numeric import finite, is_finite, nan_to_null, void_outside
 from tamis.operators.duplicates import count_copies
 from tamis.operators.lookup import summarise
 from tamis.operators.outliers import FENCE_SLACK, far_from_median, fences
-from tamis.operators.timeseries import calendar_gaps, fill_calendar, interpolate
+from tamis.operators.reshape import lengthen, widen
+from tamis.operators.timeseries import along, calendar_gaps, fill_calendar, interpolate
 from tamis.sources.tables import Output, read_table
 
 MEASURES = {
@@ -28,6 +29,9 @@ MEASURES = {
 PLAUSIBLE_TEMPERATURES = (0, 50)
 LOWEST_READING = -50
 
+# The first and last month of the rainy season.
+RAINY_SEASON = (7, 10)
+
 _STATION = ["station"]
 
 
@@ -108,6 +112,39 @@ def station_climate_profile(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def station_month_sheet(spark: SparkSession, source: str) -> DataFrame:
+    """Widen the readings, unchanged, into monthly sheets: a row per measure, a column per day."""
+    readings = _readings(spark, source).distinct()
+    dated = readings.withColumns({"month_end": F.last_day("jour"), "day": F.dayofmonth("jour")})
+    sheet, measures = ["station", "month_end"], {name: name for name in MEASURES.values()}
+    # Gathered by sheet while they are still narrow, the cells need no further shuffle.
+    long = lengthen(dated.repartition(*sheet), [*sheet, "day"], measures, "measure", "value")
+    days = {f"day_{day:02d}": day for day in range(1, 32)}
+    return widen(long, [*sheet, "measure"], days, "day", "value")
+
+
+def station_past_features(spark: SparkSession, source: str) -> DataFrame:
+    """Build daily features for predicting the temperature from a station's earlier days only."""
+    temperature = void_outside("temp_moy_c", *PLAUSIBLE_TEMPERATURES)
+    readings = _readings(spark, source, "temp_moy_c", "precip_mm").distinct()
+    days = fill_calendar(readings.withColumn("temp_moy_c", temperature), "jour", _STATION)
+    series, value = along("jour", _STATION), F.col("temp_moy_c")
+    week, past = series.rowsBetween(-7, -1), series.rowsBetween(Window.unboundedPreceding, -1)
+    same_month = Window.partitionBy("station", F.month("jour")).orderBy(F.year("jour"))
+    earlier_years = same_month.rangeBetween(Window.unboundedPreceding, -1)
+    last_rain = F.max(F.when(finite("precip_mm") > 0, F.col("jour"))).over(past)
+    return days.select(
+        "station",
+        "jour",
+        value,
+        F.month("jour").between(*RAINY_SEASON).alias("rainy_season"),
+        F.lag(value).over(series).alias("temp_yesterday"),
+        F.when(F.count(value).over(week) == 7, F.avg(value).over(week)).alias("temp_mean_7"),
+        F.avg(value).over(earlier_years).alias("usual_temp"),
+        F.datediff("jour", last_rain).alias("days_since_rain"),
+    )
+
+
 def station_wind_outliers(spark: SparkSession, source: str, strongest: int = 5) -> DataFrame:
     """List each station's suspicious wind readings, and its strongest ones, for review."""
     wind, station = F.col("vent_ms"), Window.partitionBy("station")
