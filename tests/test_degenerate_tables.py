@@ -9,6 +9,16 @@ from tamis.plans.customers.extracts import SECRET_VARIABLE
 from tamis.sources.schemas import SCHEMAS
 from tests.support import assert_matches_sql, data_folder, rows_of
 
+# One job of each family is tried in every run of the tests.
+ALWAYS = (
+    "caller_statistic_bootstrap",
+    "customer_segmentation",
+    "income_distribution_by_group",
+    "missing_data_triage",
+    "monthly_revenue_trend",
+    "station_past_features",
+)
+
 NEVER_NULL = {
     "ventes": {"produit", "categorie", "recu_le"},
     "regions_ref": {"zone", "superficie_km2"},
@@ -42,8 +52,10 @@ def folder(request, tmp_path_factory):
     return str(path)
 
 
-@pytest.mark.exhaustive
-@pytest.mark.parametrize("name", jobs())
+@pytest.mark.parametrize(
+    "name",
+    [pytest.param(name, marks=() if name in ALWAYS else pytest.mark.exhaustive) for name in jobs()],
+)
 def test_job_survives(spark, folder, name, monkeypatch):
     # The secret is made up for the test.
     monkeypatch.setenv(SECRET_VARIABLE, "made-up secret")
