@@ -25,17 +25,21 @@ from tamis.llm.words import as_strings
 # The elements, and the words in a class, id or role, by which pages mark what is not content.
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav search".split())
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar
-    navigation newsletter notice pagination popup promo related replies reply share sidebar social
-    sponsor sponsored subscribe toolbar widget""".split()
+    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs byline
+    comment comments complementary consent contentinfo cookie cookies dialog foot footer gdpr
+    masthead menu modal nav navbar navigation newsletter notice pagination popup promo related
+    replies reply share side sidebar social sponsor sponsored subscribe toolbar topbar
+    widget""".split()
 )
 
+# A header is furniture unless it lies in a block that is named as an article.
+_HEADER_WORDS = frozenset("head header".split())
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+
 # Class names that tell what a block has or is about, such as "has-sidebar" or "tag-cookies".
 _DESCRIPTIVE_NAME = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
-_ARTICLES = ("article", "main")
 _PROSE = HEADINGS | {"p"}
 _PARTS_OF_PROSE = _PROSE | set("blockquote dd dl dt figcaption figure li ol pre ul".split())
 
@@ -89,35 +93,35 @@ def measure_densities(nodes: list[Node]) -> dict[Node, Density]:
     return measured
 
 
-def _is_furniture(node: Node, in_article: bool) -> bool:
+def _name_words(node: Node) -> set[str]:
+    """The tag, and the words of the class, id and role. A heading's names only repeat its text."""
     words = {node.tag}
-    if node.attributes:
+    if node.attributes and node.tag not in HEADINGS:
         names = " ".join(node.attributes.get(name, "") for name in ("class", "id", "role"))
-        if node.tag not in HEADINGS:
-            words.update(map(str.lower, _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names))))
-    is_page_header = "header" in words and not in_article
-    return node.tag in _FURNITURE_TAGS or is_page_header or not words.isdisjoint(_FURNITURE_WORDS)
+        words.update(map(str.lower, _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names))))
+    return words
 
 
-def _without_furniture(body: Node) -> tuple[list[Node], dict[Node, Node | None]]:
-    """Prune the tree; return what is left, and the innermost article around each node.
+def _without_furniture(body: Node) -> list[Node]:
+    """Prune the tree, and return what is left in page order.
 
-    A wrapper of the main element, or of an article with the title, stays whatever it is called.
+    A wrapper of the main element, or of an article with its title, stays whatever it is called.
     """
-    nodes = body.walk()
-    articles: dict[Node | None, Node | None] = {None: None}
-    for node in nodes:
-        articles[node] = node if node.tag in _ARTICLES else articles[node.parent]
+    blocks, in_article, furniture = [node for node in body.walk() if node.tag], set(), set()
+    for node in blocks:
+        words = _name_words(node)
+        if node.parent in in_article or node.tag == "main" or words & _ARTICLE_WORDS:
+            in_article.add(node)
+        elif words & _HEADER_WORDS:
+            furniture.add(node)
+        if node.tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS:
+            furniture.add(node)
     wrappers = set()
-    for node in reversed(nodes):
-        if node in wrappers or node.tag == "main" or (node.tag == "h1" and articles[node]):
+    for node in reversed(blocks):
+        if node in wrappers or node.tag == "main" or (node.tag == "h1" and node in in_article):
             wrappers.update((node, node.parent))
-        node.children = [
-            child
-            for child in node.children
-            if not child.tag or child in wrappers or not _is_furniture(child, bool(articles[child]))
-        ]
-    return body.walk(), articles
+        node.children = [x for x in node.children if x in wrappers or x not in furniture]
+    return body.walk()
 
 
 def _dense_nodes(nodes: list[Node], measured: dict[Node, Density]) -> list[Node]:
@@ -140,36 +144,50 @@ def _dense_nodes(nodes: list[Node], measured: dict[Node, Density]) -> list[Node]
     return found
 
 
-def _prose_containers(nodes: list[Node]) -> dict[Node, Node]:
-    """For each node, the outermost block below the body whose paragraphs it continues."""
-    containers = {nodes[0]: nodes[0]}
+def _has_prose(node: Node) -> bool:
+    return any(child.tag in _PROSE for child in node.children)
+
+
+def _wholes(nodes: list[Node]) -> dict[Node, Node]:
+    """For each node its article element, or else the outermost block whose prose it continues."""
+    wholes = {nodes[0]: nodes[0]}
     for node in nodes:
-        has_prose = node.parent and any(child.tag in _PROSE for child in node.children)
+        holds_all = wholes[node].tag == "article" or (node.parent and _has_prose(node))
         for child in node.children:
-            continues = has_prose or child.tag in _PARTS_OF_PROSE
-            containers[child] = containers[node] if continues else child
-    return containers
+            continues = child.tag != "article" and (holds_all or child.tag in _PARTS_OF_PROSE)
+            wholes[child] = wholes[node] if continues else child
+    return wholes
+
+
+def _content(nodes: list[Node], measured: dict[Node, Density]) -> set[Node]:
+    """The dense block with the title, or else the densest, and the dense blocks that look like it.
+
+    An article element with a title is the whole content, however short it is.
+    """
+    wholes = _wholes(nodes)
+    dense = dict.fromkeys(wholes[node] for node in _dense_nodes(nodes, measured))
+    titled = dict.fromkeys(wholes[node] for node in nodes if node.tag == "h1")
+    if articles := [node for node in titled if node.tag == "article"]:
+        return {max(articles, key=lambda node: (node in dense, measured[node].density_sum))}
+    lead = next((node for node in dense if node in titled), next(iter(dense)))
+    looks = {node: (node.tag, node.attributes.get("class"), _has_prose(node)) for node in dense}
+    return {node for node in dense if looks[node] == looks[lead]}
 
 
 def _is_menu(node: Node, figures: Density) -> bool:
     linked = figures.links >= _MENU_LINKS and figures.link_chars >= _MENU_SHARE * figures.chars
-    return linked and bool(node.tag) and node.tag not in _ARTICLES
+    return linked and node.tag not in ("", "article")
 
 
 def main_text(html: str) -> str:
     """The blocks of one page's content, in page order, one per line."""
-    nodes, articles = _without_furniture(parse(html))
+    nodes = _without_furniture(parse(html))
     measured = measure_densities(nodes)
-    dense = _dense_nodes(nodes, measured)
-    titled = [articles[node] for node in nodes if node.tag == "h1" and articles[node]]
-    content = {articles[node] for node in dense if articles[node]} or set(titled[:1])
-    if not content:
-        containers = _prose_containers(nodes)
-        content = {containers[node] for node in dense if not _is_menu(node, measured[node])}
+    content, kept = _content(nodes, measured), set()
     for node in nodes:
-        if node.parent in content and not _is_menu(node, measured[node]):
-            content.add(node)
-    return "\n".join(node.text for node in nodes if node.text and node in content)
+        if (node in content or node.parent in kept) and not _is_menu(node, measured[node]):
+            kept.add(node)
+    return "\n".join(node.text for node in nodes if node.text and node in kept)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -49,8 +49,9 @@ def test_passages_equal_those_of_all_windows(spark, any_size):
 def test_any_two_substitutions_are_forgiven_and_no_three(spark):
     item = words(13, "item")
     places = [*combinations(range(13), 2), *combinations(range(13), 3)]
-    texts = [" ".join("x" if at in gone else word for at, word in enumerate(item)) for gone in places]
-    kept = drop_contaminated(documents(spark, enumerate(texts)), benchmark(spark, [(1, " ".join(item))]))
+    texts = [" ".join("x" if at in gone else item[at] for at in range(13)) for gone in places]
+    items = benchmark(spark, [(1, " ".join(item))])
+    kept = drop_contaminated(documents(spark, enumerate(texts)), items)
     assert_rows(kept.select("doc_id"), [(n,) for n, gone in enumerate(places) if len(gone) == 3])
 
 

@@ -26,7 +26,8 @@ LAYOUTS = {
         <div><h3>More</h3>{LINKS}</div></div><div>{SMALL_PRINT}</div>""",
     "blocks as paragraphs": f"""<div>{LINKS}</div><div>{"".join(f"<div>{b}</div>" for b in BLOCKS)}
         </div><div><p>{SMALL_PRINT}</p></div>""",
-    "table": f"""<table><tr><td>{LINKS}<td>{"<br><br>".join(BLOCKS)}<tr><td>{SMALL_PRINT}</table>""",
+    "table": f"""<table><tr><td>{LINKS}<td>{"<br><br>".join(BLOCKS)}
+        <tr><td>{SMALL_PRINT}</table>""",
     "furniture inside": f"""<main><article><header><h1>{BLOCKS[0]}</h1></header><p>{BLOCKS[1]}
         <div class="ad-slot">{SMALL_PRINT}</div><p>{BLOCKS[2]}<p hidden>{SMALL_PRINT}<p>{BLOCKS[3]}
         <form><label>Name</label><input></form><blockquote><p>{BLOCKS[4]}</blockquote>{LINKS}
@@ -37,6 +38,10 @@ LAYOUTS = {
         </div><div>{LINKS}</div><div><p>{BLOCKS[3]}<p>{BLOCKS[4]}</div></div>""",
     "dense quotation": f"""<div>{LINKS}</div><div><h1>{BLOCKS[0]}</h1><blockquote>
         {"".join(f"<p>{block}" for block in BLOCKS[1:])}</blockquote></div>""",
+    "unnamed remarks": f"<div>{LINKS}</div><div><div>{STORY}</div><div>{REMARKS}</div></div>",
+    "teasers": f"<main><article>{STORY}</article><article><p>{prose(200, 4)}</article></main>",
+    "header of a post": f"""<div class="main-header"><h1>Site</h1></div><div class="post"><header>
+        <h1>{BLOCKS[0]}</h1></header>{"".join(f"<p>{block}" for block in BLOCKS[1:])}</div>""",
     "nothing else": STORY,
 }
 
@@ -81,13 +86,15 @@ def test_any_markup_gives_trimmed_lines(html):
 def test_links_lower_the_density():
     expected = 100 / 4 * math.log(100 / 20 * 4 / 2, math.log(100 / 80 * 20 + 0.1 * 100 + math.e))
     assert composite_density(100, 20, 4, 2, 0.1) == pytest.approx(expected)
-    assert composite_density(100, 100, 4, 4, 0.1) == 0 < expected < composite_density(100, 0, 4, 0, 0.1)
+    assert composite_density(100, 100, 4, 4, 0.1) == 0
+    assert composite_density(100, 0, 4, 0, 0.1) > expected
 
 
 def test_every_row_is_answered(spark):
     long = "é" * 1_000_000
     rows = [(1, "a", None), (2, None, ""), (None, "c", "<p>😀"), *[(4, "d", f"<p>{long}")] * 2]
-    pages = with_clashing_columns(small_table(spark, rows, "page_id bigint, url string, html string"))
+    table = small_table(spark, rows, "page_id bigint, url string, html string")
+    pages = with_clashing_columns(table)
     expected = [(1, "a", "", 0), (2, None, "", 0), (None, "c", "😀", 1)]
     assert_rows(extract_main_text(pages), expected + [(4, "d", long, len(long))] * 2)
     assert extract_main_text(pages.limit(0)).isEmpty()

@@ -45,7 +45,7 @@ def rows():
     """A chain of drifting texts, a dense clump, small groups, exact copies and a common passage."""
     drift = words(1500, "drift")
     texts = [" ".join(drift[at : at + 60]) for at in range(0, 1400, 3) if at % 300 > 20]
-    texts += [*near_copies(150, 0), *(text for seed in range(1, 30) for text in near_copies(3, seed))]
+    texts += [text for seed in range(30) for text in near_copies(3 if seed else 150, seed)]
     texts += [prose(40, "copied")] * 200 + [prose(40, "copied").upper().replace(" ", "\t\n")]
     texts += [f"{prose(seed % 25, seed)} {prose(60, 'passage')}" for seed in range(100, 160)]
     texts += ["one two", "One  two", "two one", "É b", "é b", None, ""]
@@ -66,7 +66,7 @@ def test_regions_that_are_split_and_tiled_give_the_same(spark, rows, monkeypatch
     assert len(levels) > 1
 
 
-@pytest.mark.parametrize("threshold", [Fraction(1), Fraction(17, 20), Fraction(7, 10), Fraction(1, 3)])
+@pytest.mark.parametrize("threshold", list(map(Fraction, ["1", "0.85", "0.7", "1/3"])))
 def test_the_recursion_finds_each_pair_once(threshold):
     draw = np.random.default_rng(0)
     starts, sizes = draw.integers(0, 900, 700), draw.integers(15, 25, 700)

@@ -39,7 +39,7 @@ def masked(text):
 
 
 def satisfies(query, text):
-    found = (term in text if isinstance(term, str) else satisfies(term, text) for term in query.terms)
+    found = (x in text if isinstance(x, str) else satisfies(x, text) for x in query.terms)
     return all(found) if query.needs_all else any(found)
 
 
@@ -53,7 +53,8 @@ def rows():
 
 
 def test_spans_equal_a_full_scan(spark, rows, any_size):
-    found = [(row.doc_id, list(map(tuple, row.spans))) for row in find_secrets(documents(spark, rows)).collect()]
+    result = find_secrets(documents(spark, rows)).collect()
+    found = [(row.doc_id, list(map(tuple, row.spans))) for row in result]
     assert sorted(found, key=str) == sorted(((key, scan(text)) for key, text in rows), key=str)
     assert {span[3] for _, spans in found for span in spans} == {rule.kind for rule in RULES}
 
@@ -68,11 +69,13 @@ def test_masking_covers_exactly_the_spans(spark, rows):
     docs = documents(spark, rows)
     result = mask_secrets(docs, mask="#")
     assert result.dtypes == docs.dtypes and result.where("key != 'extra'").isEmpty()
-    assert_rows(result.select("doc_id", "text"), [(key, text and masked(text)) for key, text in rows])
+    expected = [(key, text and masked(text)) for key, text in rows]
+    assert_rows(result.select("doc_id", "text"), expected)
 
 
 def test_an_empty_table_and_rules_without_trigrams(spark):
-    assert find_secrets(documents(spark, [])).isEmpty() and mask_secrets(documents(spark, [])).isEmpty()
+    empty = documents(spark, [])
+    assert find_secrets(empty).isEmpty() and mask_secrets(empty).isEmpty()
     found = find_secrets(documents(spark, [(1, "pin 1234")]), [Rule("pin", r"\p{N}{4}")])
     assert found.first().spans == [(4, 0, 8, "pin")]
 

@@ -78,7 +78,8 @@ def test_one_url_on_all_rows_is_spread_over_the_tasks(spark):
 
 def test_empty_tables_and_unusable_rules(spark):
     assert judged(spark, [], URL_RULES).count() == 0
-    rows, unusable = [(1, "http://a/")], [(None, "/", "block"), ("", "/", "block"), ("a", "/", None)]
+    rows = [(1, "http://a/")]
+    unusable = [(None, "/", "block"), ("", "/", "block"), ("a", "/", None)]
     assert_rows(judged(spark, rows, unusable), [(1, "a", "/", None, "allow")])
     assert_rows(judged(spark, rows, [("A", None, "block")]), [(1, "a", "/", "a", "block")])
     with pytest.raises(ValueError, match="verdict"):
