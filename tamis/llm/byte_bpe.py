@@ -1,42 +1,43 @@
 """Byte-level BPE that encodes each distinct word of the corpus once.
 
-Texts are split into pre-tokens, called words here. One shuffle finds the distinct words, which are
-encoded into a lexicon; its ids are joined back to every occurrence and put together by position.
+Texts are split into pre-tokens, called words here. A global shuffle brings equal words together,
+each is encoded once, and the ids are joined back and put together by position.
 
-Words are as skewed as data can be, so that join is split. The most frequent words, a table of
-bounded size, are joined inside the tasks. Only the others are exploded and shuffled, and none of
-them can be hot: each has fewer occurrences than every one of the frequent words.
+Words are as skewed as data can be, and there are hundreds to a document. So each block of documents
+sends only its distinct words, in one packed row per bucket, and keeps their positions to itself.
+The most common word then costs one entry per block, and no row is shuffled per occurrence.
 """
 
 from __future__ import annotations
 
 import base64
 import heapq
-from collections.abc import Mapping
-from itertools import chain, pairwise
+from collections.abc import Iterator, Mapping
+from functools import cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from zstandard import ZstdCompressor, ZstdDecompressor
 
-from tamis.llm.corpus import chunks, id_and_text, map_chunks, row_key
+from tamis.llm.corpus import chunks, id_and_text, map_chunks, part_counts
 from tamis.llm.ragged import from_lists, offsets_of, substitute, to_lists
-from tamis.llm.words import Words, as_strings, cut_before_spaces
-from tamis.sources.checkpoints import materialise
+from tamis.llm.words import Words, as_strings, cut_before_spaces, hash_strings
 
 # The usual pre-tokens: contractions, and runs of letters, digits, other signs or white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# So many words, of at most so many bytes each, are sent to every task.
-FREQUENT_WORDS = 2**18
-FREQUENT_WORD_BYTES = 48
+# The text in one block of documents, and the text whose words fill one bucket.
+BLOCK_BYTES = 6 * 2**20
+BUCKET_BYTES = 32 * 2**20
 
-_RARE = -1
+# Stands between packed words; UTF-8 never uses this byte.
+_SEPARATOR = b"\xff"
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -89,67 +90,68 @@ def pre_tokenize(texts: pa.StringArray, pattern: str = SPLIT_PATTERN) -> Words:
     return Words(words.dictionary, *substitute(pieces.codes, pieces.offsets, by_piece))
 
 
-def build_lexicon(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """Every distinct ``word`` of the texts, with its count ``n`` and its ``ids``."""
-    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
-
-    def count(chunk: pa.RecordBatch) -> dict[str, object]:
-        words = pre_tokenize(chunk["text"], pattern)
-        return {"word": words.vocabulary, "n": np.bincount(words.codes)}
-
-    def encode_each(chunk: pa.RecordBatch) -> dict[str, object]:
-        table = ranks.value
-        ids = [encode_word(word, table) for word in as_strings(chunk["word"].cast(pa.binary()))]
-        return {"word": chunk["word"], "n": chunk["n"], "ids": ids}
-
-    counted = map_chunks(id_and_text(docs).select("text"), count, "word string, n bigint")
-    distinct = counted.groupBy("word").agg(F.sum("n").alias("n"))
-    return map_chunks(distinct, encode_each, "word string, n bigint, ids array<int>")
-
-
-def _outlines(docs: DataFrame, frequent_words: pa.StringArray, pattern: str) -> DataFrame:
-    """Each row's words as numbers among the frequent ones, and its ``rare`` words by position."""
-    shared = docs.sparkSession.sparkContext.broadcast(frequent_words)
-
-    def outline(chunk: pa.RecordBatch) -> dict[str, object]:
-        words = pre_tokenize(chunk["text"], pattern)
-        known = pc.index_in(words.vocabulary, shared.value).fill_null(_RARE)
-        numbers = known.to_numpy()[words.codes]
-        gaps = np.flatnonzero(numbers == _RARE)
-        by_row = np.searchsorted(gaps, words.offsets)
-        positions = gaps - np.repeat(words.offsets[:-1], np.diff(by_row))
-        rare = [positions, words.vocabulary.take(words.codes[gaps])]
-        compress = zstandard.ZstdCompressor(level=1).compress
-        # With the bytes of equal weight next to each other, the numbers compress far better.
-        planes = numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T
-        return {
-            "doc_id": chunk["doc_id"],
-            "key": chunk["key"],
-            "n_bytes": pc.binary_length(chunk["text"]),
-            "numbers": [compress(planes[:, a:b].tobytes()) for a, b in pairwise(words.offsets)],
-            "rare": to_lists(pa.StructArray.from_arrays(rare, ["position", "word"]), by_row),
-        }
-
-    schema = """doc_id bigint, key binary, n_bytes int, numbers binary,
-        rare array<struct<position: bigint, word: string>>"""
-    return map_chunks(id_and_text(docs).withColumn("key", row_key()), outline, schema)
-
-
-def _reassemble(outlines: DataFrame, frequent_ids: pa.ListArray) -> DataFrame:
-    shared = outlines.sparkSession.sparkContext.broadcast(frequent_ids)
-
-    def assemble(chunk: pa.RecordBatch) -> dict[str, object]:
-        packed = map(zstandard.ZstdDecompressor().decompress, as_strings(chunk["numbers"]))
-        rows = [np.frombuffer(planes, np.uint8).reshape(4, -1).T for planes in packed]
-        numbers = np.ascontiguousarray(np.concatenate(rows)).view("<i4").ravel()
-        rare_ids = chunk["rare_ids"].flatten().cast(shared.value.type)
-        numbers[numbers == _RARE] = len(shared.value) + np.arange(len(rare_ids))
-        lexicon = pa.concat_arrays([shared.value, rare_ids])
-        ids, offsets = substitute(numbers, offsets_of(list(map(len, rows))), lexicon)
-        return {"doc_id": chunk["doc_id"], "token_ids": to_lists(ids, offsets)}
-
-    schema = "doc_id bigint, token_ids array<int>"
-    return map_chunks(outlines, assemble, schema, lambda batch: batch["n_bytes"].to_numpy())
+def _compressed(values: list[bytes]) -> pa.BinaryArray:
+    return pa.array(map(ZstdCompressor(level=1).compress, values), pa.binary())
+
+
+def _expanded(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
+    return list(map(ZstdDecompressor().decompress, as_strings(column)))
+
+
+def _compress_texts(chunk: pa.RecordBatch) -> dict[str, pa.Array]:
+    texts = _compressed(as_strings(chunk["text"].cast(pa.binary())))
+    return {"block": chunk["block"], "doc_id": chunk["doc_id"], "text": texts}
+
+
+def _read_block(
+    block: pa.Table, pattern: str, n_buckets: int
+) -> tuple[pa.ChunkedArray, Words, np.ndarray]:
+    """The ids and words of a block's rows, and the bucket of each distinct word.
+
+    The distinct words are ordered by bucket, and in the same way however the rows arrived.
+    """
+    docs = block.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    words = pre_tokenize(pa.array(_expanded(docs["text"]), pa.string()), pattern)
+    buckets = (hash_strings(words.vocabulary) % np.uint64(n_buckets)).astype(np.int64)
+    order = np.argsort(buckets, kind="stable")
+    ordered = Words(words.vocabulary.take(order), np.argsort(order)[words.codes], words.offsets)
+    return docs["doc_id"], ordered, buckets[order]
+
+
+def _ask(block: pa.Table, pattern: str, n_buckets: int) -> pa.Table:
+    _, words, buckets = _read_block(block, pattern, n_buckets)
+    asked, sizes = np.unique(buckets, return_counts=True)
+    by_bucket = to_lists(words.vocabulary.cast(pa.binary()), offsets_of(sizes))
+    packed = _compressed(as_strings(pc.binary_join(by_bucket, _SEPARATOR)))
+    asker = pa.repeat(block["block"][0], len(asked))
+    return pa.table({"asker": asker, "bucket": asked, "words": packed})
+
+
+def _answer(
+    questions: Iterator[pa.RecordBatch], ranks: Mapping[bytes, int], id_type: np.dtype
+) -> Iterator[pa.RecordBatch]:
+    """Encode the words of one bucket, each once. The type's highest number ends a word's ids."""
+
+    @cache
+    def ids_of(word: bytes) -> bytes:
+        return np.array([*encode_word(word, ranks), end], id_type).tobytes()
+
+    end = np.iinfo(id_type).max
+    for batch in questions:
+        ids = [b"".join(map(ids_of, row.split(_SEPARATOR))) for row in _expanded(batch["words"])]
+        yield batch.select(["asker", "bucket"]).append_column("ids", _compressed(ids))
+
+
+def _reassemble(
+    block: pa.Table, answers: pa.Table, pattern: str, n_buckets: int, id_type: np.dtype
+) -> pa.Table:
+    doc_ids, words, _ = _read_block(block, pattern, n_buckets)
+    stream = np.frombuffer(b"".join(_expanded(answers.sort_by("bucket")["ids"])), id_type)
+    ends = np.flatnonzero(stream == np.iinfo(id_type).max)
+    by_word = np.append(0, ends - np.arange(len(ends)))
+    lexicon = to_lists(np.delete(stream, ends).astype(np.int32), by_word)
+    token_ids = to_lists(*substitute(words.codes, words.offsets, lexicon))
+    return pa.table({"doc_id": doc_ids, "token_ids": token_ids})
 
 
 def encode(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -158,16 +160,28 @@ def encode(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> Da
     A null or empty text has no ids. Repeated rows and null ids are encoded like any other, and an
     empty table gives an empty result.
     """
-    lexicon = materialise(build_lexicon(docs, ranks_path, pattern))
-    short = lexicon.where(F.octet_length("word") <= FREQUENT_WORD_BYTES)
-    frequent = short.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
-    outlines = materialise(_outlines(docs, frequent["word"].combine_chunks(), pattern))
-
-    occurrences = outlines.select("key", F.inline("rare")).join(lexicon, "word")
-    in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
-    rare_ids = occurrences.groupBy("key").agg(in_order.alias("rare_ids"))
-    completed = outlines.drop("rare").join(rare_ids, "key", "left")
-    return _reassemble(completed, frequent["ids"].combine_chunks())
+    ranks = read_ranks(ranks_path)
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    id_type = np.min_scalar_type(max(ranks.values()) + 1)
+
+    def answer(questions: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _answer(questions, shared.value, id_type)
+
+    texts = id_and_text(docs)
+    n_blocks, n_buckets = part_counts(texts, BLOCK_BYTES, BUCKET_BYTES)
+    dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), n_blocks))
+    compact = map_chunks(dealt, _compress_texts, "block bigint, doc_id bigint, text binary")
+    blocks = compact.groupBy("block")
+    questions = blocks.applyInArrow(
+        lambda block: _ask(block, pattern, n_buckets), "asker bigint, bucket bigint, words binary"
+    )
+    answers = questions.groupBy("bucket").applyInArrow(
+        answer, "asker bigint, bucket bigint, ids binary"
+    )
+    return blocks.cogroup(answers.groupBy("asker")).applyInArrow(
+        lambda block, ids: _reassemble(block, ids, pattern, n_buckets, id_type),
+        "doc_id bigint, token_ids array<int>",
+    )
 
 
 def decode(encoded: DataFrame, ranks_path: str, column: str = "token_ids") -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import pairwise
@@ -28,6 +29,9 @@ SCHEMAS = {
 # A task works on about this much text at a time. A longer text is a chunk of its own.
 CHUNK_BYTES = 4 * 2**20
 
+# What a row weighs besides its text.
+_ROW_BYTES = 64
+
 RowWeights = Callable[[pa.RecordBatch], np.ndarray]
 
 
@@ -46,6 +50,12 @@ def shuffle_partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def part_counts(texts: DataFrame, *sizes: int) -> list[int]:
+    """For each size in bytes, how many parts the texts fill; at least one for every task."""
+    n_bytes = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
+    return [max(shuffle_partitions(texts), math.ceil(n_bytes / size)) for size in sizes]
+
+
 def whole_text(column: str = "text") -> Column:
     """The column as valid UTF-8, with null as the empty text."""
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))

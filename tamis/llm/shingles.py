@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tamis.llm.corpus import id_and_text, shuffle_partitions
+from tamis.llm.corpus import id_and_text, part_counts
 from tamis.llm.ragged import offsets_of, pack, unpack
 from tamis.llm.words import split_words, window_hashes
 
@@ -133,11 +133,7 @@ def shingle_profiles(docs: DataFrame, width: int, threshold: Fraction) -> DataFr
     a rare key in common.
     """
     texts = id_and_text(docs).where(F.isnotnull("doc_id"))
-    n_bytes = texts.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
-    n_blocks, n_buckets = (
-        max(shuffle_partitions(docs), math.ceil(n_bytes / size))
-        for size in (BLOCK_BYTES, BUCKET_BYTES)
-    )
+    n_blocks, n_buckets = part_counts(texts, BLOCK_BYTES, BUCKET_BYTES)
     blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), n_blocks)).groupBy("block")
     questions = blocks.applyInArrow(
         lambda block: _count_in_block(block, width, n_buckets),
