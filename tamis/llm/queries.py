@@ -163,3 +163,17 @@ def token_round_trip(
     """Encode every document by byte-level BPE and decode it again; give digests of both."""
     docs = read_corpus_table(spark, source, "documents")
     return encode_and_check(docs, tokenizer_dir).drop("token_ids")
+
+
+QUERIES = (
+    url_verdicts,
+    page_texts,
+    document_languages,
+    document_quality,
+    near_duplicate_groups,
+    benchmark_overlaps,
+    document_secrets,
+    token_round_trip,
+    token_record_export,
+    nearest_embeddings,
+)
