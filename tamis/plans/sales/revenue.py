@@ -10,7 +10,8 @@ from tamis.functions.dates import period_number
 from tamis.functions.numeric import percent
 from tamis.operators.joins import checked_join
 from tamis.operators.lookup import summarise, with_group_statistics
-from tamis.operators.quantiles import approximate_quantiles, medians
+from tamis.operators.ordering import running_totals
+from tamis.operators.quantiles import approximate_quantiles, medians, quantile
 from tamis.operators.reshape import lengthen, pivot_sums, with_margin
 from tamis.operators.timeseries import along
 from tamis.plans.sales.cleaning import CARD, CASH, MOBILE_PAYMENTS, UNKNOWN_PAYMENT
@@ -28,16 +29,22 @@ BASKET_RANK_ERROR = 0.0002
 def regional_sales_summary(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """Summarise the sales by region and reconcile the result with the official region list."""
     sales = load_sales(spark, source, store, "region", "boutique", "montant")
-    sales = sales.dropna(subset="region")
-    totals = summarise(
-        sales,
+    # One scan counts both the amounts and the shops of every region.
+    sets, amount = [["region", "montant"], ["region", "boutique"]], F.col("value")
+    counts = sales.groupingSets(sets, "region", "montant", "boutique").agg(
+        (F.count("*") * F.grouping("boutique")).alias("sales")
+    )
+    cells = counts.dropna(subset="region").withColumnRenamed("montant", "value")
+    valued = F.when(amount.isNotNull(), F.col("sales"))
+    summary = summarise(
+        running_totals(cells, ["value"], {"n": valued}, ["region"]),
         ["region"],
-        n_transactions=F.count("*"),
-        revenue=sum_or_zero("montant"),
-        mean_basket=F.avg("montant"),
-        n_shops=F.count_distinct("boutique"),
+        n_transactions=F.sum("sales"),
+        revenue=sum_or_zero(valued * amount),
+        mean_basket=F.sum(valued * amount) / F.sum(valued),
+        median_basket=quantile(0.5),
+        n_shops=F.count("boutique"),
     )
-    summary = totals.join(medians(sales, "montant", "median_basket", ["region"]), "region", "left")
     official = read_table(spark, source, "regions_ref")
     matched = checked_join(
         summary, official, ["region"], origins=("both", "sales_only", "list_only")
