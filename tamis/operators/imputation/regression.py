@@ -49,7 +49,11 @@ def _chain(groups: Mapping[int, Condensed], n_variables: int, sweeps: int) -> li
 
 
 def chained_predictions(
-    frame: DataFrame, variables: Mapping[str, Column], factors: Sequence[str], sweeps: int = 10
+    frame: DataFrame,
+    variables: Mapping[str, Column],
+    factors: Sequence[str],
+    sweeps: int = 10,
+    max_variables: int = MAX_CHAINED_VARIABLES,
 ) -> dict[str, Column]:
     """For each variable, its prediction on the rows where it is missing.
 
@@ -58,9 +62,10 @@ def chained_predictions(
 
     Among rows with the same gaps, every filled value is a linear function of the known ones. So
     one scan condenses each such group to a small matrix, and all sweeps run on those matrices.
+    Their number can double with every variable, so more than ``max_variables`` are refused.
     """
-    if len(variables) > MAX_CHAINED_VARIABLES:
-        raise ValueError(f"at most {MAX_CHAINED_VARIABLES} variables can be chained")
+    if len(variables) > max_variables:
+        raise ValueError(f"{len(variables)} variables exceed max_variables={max_variables}")
     pattern = total([x.isNull().cast("int") * 2**bit for bit, x in enumerate(variables.values())])
     design = fit_design(frame, {name: F.zeroifnull(x) for name, x in variables.items()}, factors)
     fills = _chain(condense(frame, design, part=pattern), len(variables), sweeps)
