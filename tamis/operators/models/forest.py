@@ -20,11 +20,15 @@ _ROWS_PER_PARTITION = (4000, 500_000)
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The shape of a forest. Spark ML allows a depth of up to 30."""
+    """The shape of a forest.
+
+    Spark ML allows a ``depth`` of up to 30, at a cost that grows with every level. Raise it for as
+    long as the held-out score rises with it.
+    """
 
     trees: int = 300
     min_leaf_rows: int = 5
-    depth: int = 8
+    depth: int = 6
     seed: int = DEFAULT_SEED
 
 

@@ -54,9 +54,8 @@ def regional_price_tests(spark: SparkSession, source: str, store: str | None = N
     The false discovery rate is controlled over all products tested.
     """
     sales = load_sales(spark, source, store, "produit", "region", "prix_unitaire")
-    counted = settle(sales.groupBy(sales.columns).count())
     official = read_table(spark, source, "regions_ref").select("region")
-    prices = attach(counted, official, ["region"], "left_semi")
+    prices = settle(attach(sales.groupBy(sales.columns).count(), official, ["region"], "left_semi"))
     anova = one_way_anova(prices, "prix_unitaire", "region", ["produit"], weight="count")
     ranks = kruskal_wallis(prices, "prix_unitaire", "region", ["produit"], weight="count")
     return adjust_p_values(anova.join(ranks, "produit"), "h_p").select(

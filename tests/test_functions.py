@@ -4,6 +4,7 @@ import math
 from datetime import date
 from statistics import NormalDist
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -119,6 +120,11 @@ def test_normal_quantiles(evaluate):
     assert found == pytest.approx(expected, rel=1e-9)
 
 
+def test_the_vectorised_normal_distribution_function():
+    x = np.linspace(-12, 12, 5001)
+    assert distributions._normal_cdf(x) == pytest.approx(list(map(NormalDist().cdf, x)), abs=1e-12)
+
+
 def test_studentised_range_matches_published_tables(spark):
     table = [
         (2, 1.0, 17.969), (10, 2.0, 13.988), (3, 10.0, 3.877), (5, 20.0, 4.232), (8, 1e9, 4.286)

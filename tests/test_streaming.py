@@ -8,7 +8,9 @@ import pyarrow.parquet as pq
 from tamis import streaming
 from tamis.catalog import plain_sql
 from tamis.plans.households import mobile_money_model
-from tests.support import assert_matches_sql, assert_rows, read_pandas, rows_of
+from tamis.sources.tables import stream_table
+from tamis.streaming.sales import _new_sales
+from tests.support import assert_matches_sql, assert_rows, physical_plan, read_pandas, rows_of
 
 
 def deliver(source: str, inbox: Path, table: str, part: int) -> None:
@@ -53,6 +55,11 @@ def test_takings_drop_repeats_across_batches_and_restarts(spark, source, clean_s
     assert spark.conf.getAll == settings
 
 
+def test_repeats_are_recognised_without_a_clock(spark, source, capsys):
+    plan = physical_plan(_new_sales(stream_table(spark, source, "ventes")), capsys)
+    assert "StreamingDeduplicate" in plan and "timestamp" not in plan.replace("timestamp_ntz", "")
+
+
 def test_streamed_scores_equal_the_batch_scores(spark, source, tmp_path):
     batch = mobile_money_model(spark, source, str(tmp_path / "out"))
     expected = rows_of(batch.select("id_menage", "probability", "predicted"))
