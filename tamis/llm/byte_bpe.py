@@ -21,13 +21,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from zstandard import ZstdCompressor, ZstdDecompressor
 
-from tamis.llm.corpus import chunks, id_and_text, map_chunks, part_counts
-from tamis.llm.ragged import from_lists, offsets_of, substitute, to_lists
+from tamis.llm.corpus import id_and_text, map_chunks, part_counts
+from tamis.llm.ragged import offsets_of, substitute, to_lists
 from tamis.llm.words import Words, as_strings, cut_before_spaces, hash_strings
+from tamis.sources.tables import small_table
 
 # The usual pre-tokens: contractions, and runs of letters, digits, other signs or white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -184,24 +185,24 @@ def encode(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> Da
     )
 
 
+def token_table(spark: SparkSession, ranks_path: str) -> DataFrame:
+    """Every ``id`` from 0 to the highest, with the bytes of its ``token``; null if it has none."""
+    by_id = {rank: token for token, rank in read_ranks(ranks_path).items()}
+    rows = [(number, by_id.get(number)) for number in range(max(by_id) + 1)]
+    return small_table(spark, rows, "id int, token binary")
+
+
 def decode(encoded: DataFrame, ranks_path: str, column: str = "token_ids") -> DataFrame:
     """Add, or replace, the column ``decoded``: the bytes that the ids in ``column`` stand for.
 
-    The token-byte table is as small as the vocabulary, so it is broadcast and joined by id inside
-    the tasks. Null ids give null, as does a row with an id that is null or not in the table.
+    The token-byte table is as small as the vocabulary, so every task gets it as one array and joins
+    it by id without a shuffle. Null ids give null, as does a row with a null or unknown id.
     """
-    by_id = {rank: token for token, rank in read_ranks(ranks_path).items()}
-    tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
-    shared = encoded.sparkSession.sparkContext.broadcast(tokens)
-
-    @F.arrow_udf("binary")
-    def join_tokens(rows: pa.Array) -> pa.Array:
-        decoded = [pa.array([], pa.binary())]
-        for chunk in chunks([pa.record_batch({"ids": rows})]):
-            values, offsets = from_lists(chunk["ids"])
-            ids = values.fill_null(-1).to_numpy()
-            known = pa.array(ids, mask=(ids < 0) | (ids >= len(shared.value)))
-            decoded.append(pc.binary_join(to_lists(shared.value.take(known), offsets), b""))
-        return pa.concat_arrays(decoded)
-
-    return encoded.withColumn("decoded", F.when(F.isnotnull(column), join_tokens(column)))
+    in_order = F.sort_array(F.collect_list(F.struct("id", "token")))["token"].cast("array<string>")
+    tokens = token_table(encoded.sparkSession, ranks_path).select(in_order).scalar()
+    rows = encoded.select(F.struct("*").alias("row"), tokens.alias("tokens"))
+    pieces = F.transform(F.col("row")[column], lambda number: F.get("tokens", number))
+    decoded = F.when(F.forall("pieces", F.isnotnull), F.array_join("pieces", "").cast("binary"))
+    joined = rows.select("row", pieces.alias("pieces"))
+    kept = [F.col("row")[name].alias(name) for name in encoded.columns if name != "decoded"]
+    return joined.select(*kept, decoded.alias("decoded"))

@@ -27,7 +27,7 @@ SCHEMAS = {
 }
 
 # A task works on about this much text at a time. A longer text is a chunk of its own.
-CHUNK_BYTES = 4 * 2**20
+CHUNK_BYTES = 2 * 2**20
 
 # What a row weighs besides its text.
 _ROW_BYTES = 64

@@ -144,9 +144,8 @@ def _train_epoch(
     shared.destroy()
 
     def averaged(name: str) -> np.ndarray:
-        parts = [np.frombuffer(end[name], np.float32) for end in ends]
-        mean = np.average(parts, axis=0, weights=[end.n_rows for end in ends])
-        return mean.astype(np.float32).reshape(getattr(model, name).shape)
+        total = sum(end.n_rows * np.frombuffer(end[name], np.float32) for end in ends)
+        return total.reshape(getattr(model, name).shape) / sum(end.n_rows for end in ends)
 
     return QualityModel(**{name: averaged(name) for name in vars(model)})
 
