@@ -102,8 +102,8 @@ SALES = [
     case("invalid_quantity_values", (-1.0, "not_positive", 1, 1)),
     case(
         "value_shape_census",
-        ("date_vente", "9999-99-99", 5, 500 / 6),
-        ("date_vente", "99/9/9999", 1, 100 / 6),
+        ("date_vente", "9999-99-99", 3, 50.0),
+        *[("date_vente", shape, 1, 100 / 6) for shape in ("99/9/9999", "9999-9-9", "99-99-9999")],
         where="column_name = 'date_vente'",
     ),
     case(
