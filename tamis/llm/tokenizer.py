@@ -8,13 +8,16 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer, pre_tokenizers
 
-from tamis.llm.ragged import offsets_of, pack, substitute, to_lists, unpack
+from tamis.llm.ragged import offsets_of, pack, substitute, to_lists
 from tamis.llm.words import as_strings, cut_before_spaces
 
 # The memory of pieces is emptied when their texts and ids take more than this.
 _MEMORY_BYTES = 96 * 2**20
 _ENTRY_BYTES = 160
 
+# A call to the library costs as much as several pieces, while long texts slow it down again.
+_PIECES_PER_CALL = 16
+
 
 class TextEncoder:
     """Gives the library's ids, without special tokens, whose names count as ordinary text.
@@ -28,7 +31,8 @@ class TextEncoder:
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self.largest_id = max(tokenizer.get_vocab().values())
+        vocabulary = tokenizer.get_vocab()
+        self.largest_id = max(vocabulary.values())
         self._by_pieces = (
             tokenizer.normalizer is None
             and isinstance(tokenizer.pre_tokenizer, pre_tokenizers.ByteLevel)
@@ -36,21 +40,43 @@ class TextEncoder:
             and not tokenizer.pre_tokenizer.add_prefix_space
             and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
         )
+        # A byte-level token is spelled with one character for each of its bytes.
+        self._token_bytes = np.zeros(self.largest_id + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._known: dict[str, bytes] = {}
         self._known_bytes = 0
 
     def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        encode = self._tokenizer.encode_batch_fast
+        ids = [encode([text], add_special_tokens=False)[0].ids for text in texts]
         return np.fromiter(chain.from_iterable(ids), np.int32), offsets_of(list(map(len, ids)))
 
+    def _encode_joined(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Encode pieces that begin with a cut several at a time, and part their ids by length."""
+        starts = range(0, len(pieces), _PIECES_PER_CALL)
+        ids, _ = self._encode_each(["".join(pieces[at : at + _PIECES_PER_CALL]) for at in starts])
+        reached = offsets_of(self._token_bytes[ids])
+        bounds = offsets_of([len(piece.encode()) for piece in pieces])
+        if reached[-1] != bounds[-1]:
+            return self._encode_each(pieces)
+        return ids, np.searchsorted(reached, bounds)
+
+    def _learn(self, pieces: list[str]) -> None:
+        alone, joinable = groups = [], []
+        for piece in pieces:
+            groups[piece[0] == " " and piece[1:2].isalnum()].append(piece)
+        for group, encode in ((alone, self._encode_each), (joinable, self._encode_joined)):
+            ids, offsets = encode(group)
+            self._known.update(zip(group, as_strings(pack(ids, offsets))))
+            self._known_bytes += _ENTRY_BYTES * len(group) + 2 * ids.nbytes
+
     def _recall(self, pieces: list[str]) -> pa.ListArray:
         if self._known_bytes > _MEMORY_BYTES:
             self._known, self._known_bytes = {}, 0
-        new = [piece for piece in pieces if piece not in self._known]
-        ids, offsets = self._encode_each(new)
-        self._known.update(zip(new, as_strings(pack(ids, offsets))))
-        self._known_bytes += _ENTRY_BYTES * len(new) + 2 * ids.nbytes
-        return to_lists(*unpack(pa.array(map(self._known.get, pieces), pa.binary()), np.int32))
+        self._learn([piece for piece in pieces if piece not in self._known])
+        packed = list(map(self._known.get, pieces))
+        ids = np.frombuffer(b"".join(packed), np.int32)
+        return to_lists(ids, offsets_of(list(map(len, packed))) // ids.itemsize)
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offset of each text."""
