@@ -53,9 +53,10 @@ def cut_before_spaces(texts: pa.StringArray) -> Words:
     """
     data, bounds = unpack(texts, np.uint8)
     begins = np.zeros(len(data) + 1, bool)
-    blanks = np.flatnonzero(data[:-1] == 0x20)
-    begins[blanks[~_MAY_BEGIN_SPACE[data[blanks + 1]]]] = True
     begins[bounds] = True
+    after_blanks = np.flatnonzero(data[:-1] == 0x20) + 1
+    is_visible = ~(_MAY_BEGIN_SPACE[data[after_blanks]] | begins[after_blanks])
+    begins[after_blanks[is_visible] - 1] = True
     cuts = np.flatnonzero(begins)
     encoded = pack(data, cuts).dictionary_encode()
     vocabulary = encoded.dictionary.cast(pa.string())

@@ -38,6 +38,11 @@ def test_any_text_is_encoded_as_by_the_library(text):
     assert encoded(text) == LIBRARY.encode_ordinary(text)
 
 
+def test_a_text_is_split_without_regard_to_the_next_one():
+    split = byte_bpe.pre_tokenize(pa.array(["a\n ", "b"]))
+    assert split.vocabulary.take(split.codes).to_pylist() == ["a", "\n ", "b"]
+
+
 def test_every_kind_of_character_is_split_as_by_the_library():
     signs = [*map(chr, range(0x3100)), *map(chr, range(0x3100, sys.maxunicode, 37))]
     known = [sign for sign in signs if unicodedata.category(sign) not in ("Cs", "Cn")]
