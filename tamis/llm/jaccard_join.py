@@ -12,6 +12,7 @@ Pairs never leave a task: it returns a count of links and a spanning forest.
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 from functools import reduce
 
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tamis.llm import voronoi
+from tamis.llm.corpus import shuffle_partitions
 from tamis.llm.shingles import shingle_profiles
 from tamis.operators.graph import connected_components, merge_components
 from tamis.sources.checkpoints import materialise
@@ -28,6 +30,7 @@ from tamis.sources.checkpoints import materialise
 # One part of a region has about this many sets and shingles at most. A task holds two parts.
 PART_SETS = 1024
 PART_SHINGLES = 2**19
+_MAX_REFINEMENT = 8
 
 _MEMBER = ("region", "doc_id", "copies", "n_shingles", "shingles", "guest_bits")
 
@@ -87,11 +90,19 @@ def _worth_splitting(stays: DataFrame, sizes: DataFrame) -> DataFrame:
     return work.where(F.col("work") <= voronoi.MAX_WORK_LEFT * F.pow("n_sets", 2)).select("region")
 
 
+def _refined(sizes: DataFrame, n_tasks: int) -> DataFrame:
+    """Cut the oversized regions into more parts while their tiles would leave most tasks idle."""
+    n_tiles = sizes.selectExpr("sum(n_parts * (n_parts + 1) DIV 2)").first()[0] or n_tasks
+    factor = min(max(1, math.isqrt(n_tasks // n_tiles)), _MAX_REFINEMENT)
+    return sizes.withColumn("n_parts", F.least(factor * F.col("n_parts"), "n_sets"))
+
+
 def _join_in_tasks(
     members: DataFrame, sizes: DataFrame, threshold: Fraction, level: int
 ) -> DataFrame:
-    """Join each region in one task, or in one task for every two of its parts."""
-    sized = members.join(sizes, "region", "left").fillna(1, ["n_parts"])
+    """Join each region in one task, or in one tile for every two of its parts."""
+    n_tasks = shuffle_partitions(members)
+    sized = members.join(_refined(sizes, n_tasks), "region", "left").fillna(1, ["n_parts"])
     paired = sized.withColumn("part", _own_part()).withColumn("other", _every_part())
     # Where two parts meet, each is marked as guests, so that its own pairs are not found again.
     side = F.when(F.col("part") < F.col("other"), 1 << voronoi.MAX_LEVELS)
@@ -109,7 +120,10 @@ def _join_in_tasks(
             np.add.at(n_links, b, copies[a])
         return pa.table({"doc_id": ids, "root": ids[roots], "n_links": n_links}).filter(n_links > 0)
 
-    grouped = tiles.groupBy("region", "low", "high")
+    # The tiles of a region go to consecutive tasks, where hashing would pile some up.
+    task = F.expr(f"int(pmod(hash(region) + high * (high + 1) DIV 2 + low, {n_tasks}))")
+    dealt = tiles.withColumn("task", task).repartitionById(n_tasks, "task")
+    grouped = dealt.groupBy("task", "region", "low", "high")
     return grouped.applyInArrow(join, "doc_id bigint, root bigint, n_links bigint")
 
 
