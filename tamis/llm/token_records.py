@@ -20,7 +20,6 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from itertools import chain, groupby, pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +31,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tamis.llm.corpus import chunks, id_and_text, shuffle_partitions
 from tamis.llm.ragged import offsets_of, pack, to_lists
-from tamis.llm.tokenizer import TextEncoder
+from tamis.llm.tokenizer import TextEncoder, shared_encoder
 from tamis.operators.lookup import attach
 from tamis.sources.files import child, exists, qualified
 
@@ -80,13 +79,12 @@ def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
 
 
 def _write_file(
-    batches: Iterator[pa.RecordBatch], folder: str, definition: str, end_id: int
+    batches: Iterator[pa.RecordBatch], folder: str, encoder: TextEncoder, end_id: int
 ) -> Iterator[pa.RecordBatch]:
     """Write a partition as one file, and return its part of the index."""
     parts = chunks(batches)
     if (first := next(parts, None)) is None:
         return
-    encoder = TextEncoder(definition)
     id_type = np.dtype("<u2" if max(encoder.largest_id, end_id) < 2**16 else "<u4")
     system, path = _open_folder(folder)
     name = f"part-{TaskContext.get().partitionId():06d}.bin"
@@ -127,10 +125,10 @@ def write_token_records(
     records = qualified(spark, child(folder, "records"))
     if exists(spark, records):
         raise FileExistsError(f"{folder} already holds token records")
-    definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    own_encoder = shared_encoder(spark, tokenizer_path)
     ranged = id_and_text(docs).repartitionByRange(n_files or shuffle_partitions(docs), "doc_id")
     index = ranged.sortWithinPartitions("doc_id", "text").mapInArrow(
-        lambda batches: _write_file(batches, records, definition.value, end_id),
+        lambda batches: _write_file(batches, records, own_encoder(), end_id),
         from_arrow_schema(_INDEX),
     )
     index.write.parquet(child(folder, "index"))

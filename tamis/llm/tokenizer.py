@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import chain
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 
 from tamis.llm.ragged import offsets_of, pack, substitute, to_lists
 from tamis.llm.words import as_strings, cut_before_spaces
 
 # The memory of pieces is emptied when their texts and ids take more than this.
-_MEMORY_BYTES = 96 * 2**20
+_MEMORY_BYTES = 192 * 2**20
 _ENTRY_BYTES = 160
 
 # A call to the library costs as much as several pieces, while long texts slow it down again.
@@ -73,8 +76,11 @@ class TextEncoder:
     def _recall(self, pieces: list[str]) -> pa.ListArray:
         if self._known_bytes > _MEMORY_BYTES:
             self._known, self._known_bytes = {}, 0
-        self._learn([piece for piece in pieces if piece not in self._known])
         packed = list(map(self._known.get, pieces))
+        new = [at for at, ids in enumerate(packed) if ids is None]
+        self._learn([pieces[at] for at in new])
+        for at in new:
+            packed[at] = self._known[pieces[at]]
         ids = np.frombuffer(b"".join(packed), np.int32)
         return to_lists(ids, offsets_of(list(map(len, packed))) // ids.itemsize)
 
@@ -84,3 +90,16 @@ class TextEncoder:
             return self._encode_each(as_strings(texts))
         pieces = cut_before_spaces(texts)
         return substitute(pieces.codes, pieces.offsets, self._recall(as_strings(pieces.vocabulary)))
+
+
+def shared_encoder(spark: SparkSession, path: str) -> Callable[[], TextEncoder]:
+    """Gives each task the encoder of its worker process, with all that earlier tasks taught it."""
+    shared = spark.sparkContext.broadcast({"definition": Path(path).read_text(encoding="utf-8")})
+
+    def own_encoder() -> TextEncoder:
+        local = shared.value
+        if "encoder" not in local:
+            local["encoder"] = TextEncoder(local["definition"])
+        return local["encoder"]
+
+    return own_encoder
