@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+import threading
+from collections.abc import Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -12,7 +15,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tamis.operators import batches, lookup, spatial
 from tamis.sources import checkpoints
@@ -103,6 +106,30 @@ def treat_data_as_large(patch: pytest.MonkeyPatch) -> None:
     patch.setattr(spatial, "RESIDENTS_PER_TASK", 50)
 
 
+@contextmanager
+def losing_machines(spark: SparkSession, every: int = 3) -> Iterator[None]:
+    """After every so many jobs, tell Spark that the machine with all shuffle files is gone."""
+    context = spark.sparkContext._jsc.sc()
+    scheduler, host = context.dagScheduler(), context.env().blockManager().blockManagerId().host()
+    finished = threading.Event()
+
+    def lose(last: int) -> int:
+        n_losses = 0
+        while not finished.wait(0.01):
+            if (n_jobs := scheduler.numTotalJobs()) >= last + every:
+                scheduler.workerRemoved("worker", host, "lost on purpose, for a test")
+                last, n_losses = n_jobs, n_losses + 1
+        return n_losses
+
+    with ThreadPoolExecutor(1) as pool:
+        losses = pool.submit(lose, scheduler.numTotalJobs())
+        try:
+            yield
+        finally:
+            finished.set()
+    assert losses.result(), "the work ended before a machine was lost"
+
+
 def physical_plan(frame: DataFrame, capture: pytest.CaptureFixture) -> str:
     """The text of the frame's physical plan."""
     frame.explain("formatted")
