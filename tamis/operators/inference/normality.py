@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tamis.functions.columns import ColumnOrName
-from tamis.functions.distributions import normal_quantile, normal_tail
+from tamis.functions.distributions import normal_tail
 from tamis.functions.numeric import clip, polynomial
+from tamis.operators.inference.probit import with_normal_quantile
 from tamis.operators.lookup import summarise
 from tamis.operators.ordering import number_rows
 from tamis.operators.quantiles import frequency_table
@@ -37,7 +38,7 @@ def _order_statistic_sums(frame: DataFrame, value: ColumnOrName, by: Sequence[st
     table = frequency_table(frame, value, by)
     ordered = expand_ranges(table, F.col("n_below") + 1, F.col("n_running"), "i")
     return summarise(
-        ordered.withColumn("m", normal_quantile((i - 0.375) / (size + 0.25))),
+        with_normal_quantile(ordered, (i - 0.375) / (size + 0.25), "m"),
         by,
         n=F.count("*"),
         squares=F.sum(x * x),
@@ -98,5 +99,5 @@ def with_normal_scores(frame: DataFrame, value: str, key: str) -> DataFrame:
     i, n = F.col("position"), F.col("group_size")
     last = F.pow(0.5, 1 / n)
     share = F.when(i == n, last).when(i == 1, 1 - last).otherwise((i - 0.3175) / (n + 0.365))
-    placed = number_rows(frame, [value, key]).withColumn("_share", share)
-    return placed.select(*frame.columns, i, normal_quantile("_share").alias("normal_quantile"))
+    placed = with_normal_quantile(number_rows(frame, [value, key]), share, "normal_quantile")
+    return placed.select(*frame.columns, i, "normal_quantile")
