@@ -102,12 +102,20 @@ def _name_words(node: Node) -> set[str]:
     return words
 
 
+def _shells(nodes: list[Node]) -> set[Node]:
+    """The nodes that hold all the text of the page."""
+    runs = [node for node in nodes if node.text]
+    return set(runs[0].path()).intersection(runs[-1].path()) if runs else set()
+
+
 def _without_furniture(body: Node) -> list[Node]:
     """Prune the tree, and return what is left in page order.
 
     A wrapper of the main element, or of an article with its title, stays whatever it is called.
+    So does a form or division around a whole page that has a title or furniture of its own.
     """
-    blocks, in_article, furniture = [node for node in body.walk() if node.tag], set(), set()
+    nodes = body.walk()
+    blocks, in_article, furniture = [node for node in nodes if node.tag], set(), set()
     for node in blocks:
         words = _name_words(node)
         if node.parent in in_article or node.tag == "main" or words & _ARTICLE_WORDS:
@@ -116,7 +124,9 @@ def _without_furniture(body: Node) -> list[Node]:
             furniture.add(node)
         if node.tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS:
             furniture.add(node)
-    wrappers = set()
+    shells, wrappers = _shells(nodes), set()
+    if furniture - shells or any(node.tag == "h1" for node in blocks):
+        furniture -= {node for node in shells if node.tag in ("div", "form")}
     for node in reversed(blocks):
         if node in wrappers or node.tag == "main" or (node.tag == "h1" and node in in_article):
             wrappers.update((node, node.parent))

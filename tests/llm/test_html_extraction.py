@@ -34,6 +34,9 @@ LAYOUTS = {
         <section id="comments"><article>{REMARKS}</article></section></article></main>""",
     "all in one form": f"""<form><div class="sidebar-layout"><nav>{LINKS}</nav>
         <article>{STORY}</article></div></form>""",
+    "unnamed blocks in one form": f"<form><div>{LINKS}</div><div>{STORY}</div></form>",
+    "layout named after its sidebar": f"""<div class="sidebar-left"><nav>{LINKS}</nav>
+        <div>{STORY.replace("h1", "h2")}</div><div class="sidebar">{REMARKS}</div></div>""",
     "two parts": f"""<div>{LINKS}</div><div><div><h1>{BLOCKS[0]}</h1><p>{BLOCKS[1]}<p>{BLOCKS[2]}
         </div><div>{LINKS}</div><div><p>{BLOCKS[3]}<p>{BLOCKS[4]}</div></div>""",
     "dense quotation": f"""<div>{LINKS}</div><div><h1>{BLOCKS[0]}</h1><blockquote>
@@ -65,6 +68,7 @@ def test_the_article_is_found_whole_and_alone(layout):
         ("<p>&#" + "9" * 5000 + ";</p>", "\N{REPLACEMENT CHARACTER}"),
         (f"<nav>{LINKS}</nav><footer>{SMALL_PRINT}</footer>", ""),
         (f"<div>{LINKS}</div>", ""),
+        (f"<form><p>{SMALL_PRINT}</p><p><label>Name</label><input></form>", ""),
         ("<div>" * 20_000 + "deep", "deep"),
         ("<a b='" * 50_000, ""),
     ],
