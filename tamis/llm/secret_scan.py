@@ -6,7 +6,7 @@ regular expression. A rule without mandatory trigrams is searched for in every d
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -65,7 +65,7 @@ def _verify(rule: Rule, number: int, is_candidate: Column) -> Column:
     return F.when(is_candidate, found).alias(f"matches_{number}")
 
 
-def _measure(rule: Rule, number: int) -> Column:
+def _measure(rule: Rule, number: int, size: Callable[[Column], Column]) -> Column:
     """For each match: its length, its distance from the one before, and whether it counts."""
     matches = F.col(f"matches_{number}")
     parts = F.arrays_zip(
@@ -79,16 +79,18 @@ def _measure(rule: Rule, number: int) -> Column:
             F.lit(number).alias("rule"),
             F.lit(rule.kind).alias("kind"),
             ordinal.alias("ordinal"),
-            F.length(part["gap"]).alias("gap"),
-            F.length(part["match"]).alias("length"),
+            size(part["gap"]).alias("gap"),
+            size(part["match"]).alias("length"),
             (F.length(part["value"]) >= rule.min_length).alias("counts"),
         )
 
     return F.when(F.size(matches) > 0, F.transform(parts, describe)).otherwise(F.array())
 
 
-def _spans_by_row(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """The ``key`` and sorted ``spans`` of every distinct row that holds a secret."""
+def _spans_by_row(
+    docs: DataFrame, rules: Sequence[Rule], size: Callable[[Column], Column]
+) -> DataFrame:
+    """The ``key`` and sorted ``spans``, in units of ``size``, of each distinct row with secrets."""
     if not rules or len({rule.kind for rule in rules}) < len(rules):
         raise ValueError("there must be at least one rule, and one rule per kind")
     texts = docs.select(row_key().alias("key"), whole_text().alias("text"))
@@ -105,7 +107,7 @@ def _spans_by_row(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         "text",
         *(_verify(rule, number, is_candidate(rule.kind)) for number, rule in enumerate(rules)),
     )
-    measured = F.concat(*(_measure(rule, number) for number, rule in enumerate(rules)))
+    measured = F.concat(*(_measure(rule, number, size) for number, rule in enumerate(rules)))
     matches = verified.select("key", F.inline(measured)).where(F.isnotnull("length")).distinct()
     so_far = Window.partitionBy("key", "rule").orderBy("ordinal")
     placed = matches.withColumn("end", F.sum(F.col("gap") + F.col("length")).over(so_far))
@@ -123,22 +125,28 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """
     rows = docs.select("doc_id", row_key().alias("key"))
     spans = F.coalesce("spans", F.array().cast(_SPANS)).alias("spans")
-    return rows.join(_spans_by_row(docs, rules), "key", "left").select("doc_id", spans)
+    return rows.join(_spans_by_row(docs, rules, F.length), "key", "left").select("doc_id", spans)
 
 
 def _masked(text: Column, spans: Column, mask: str) -> Column:
-    """The text with every stretch that spans cover replaced by one mask.
+    """The text with every stretch that spans of bytes cover replaced by one mask.
 
     With starts and ends sorted apart, the text between an end and the next start is uncovered.
+    Cutting bytes costs only the piece's length; code points would be counted anew for every cut.
     """
-    zero, length = F.array(F.lit(0).cast("bigint")), F.array(F.length(text).cast("bigint"))
+    zero, length = F.array(F.lit(0).cast("bigint")), F.array(F.octet_length(text).cast("bigint"))
     gaps = F.arrays_zip(
         F.concat(zero, F.sort_array(spans["end"])).alias("start"),
         F.concat(spans["start"], length).alias("end"),
     )
     kept = F.filter(gaps, lambda gap, at: (gap.end > gap.start) | (at == 0) | (at == F.size(spans)))
-    pieces = F.transform(kept, lambda gap: text.substr(gap.start + 1, gap.end - gap.start))
-    return F.array_join(pieces, mask)
+
+    def cut(data: Column) -> Column:
+        return F.transform(kept, lambda gap: data.substr(gap.start + 1, gap.end - gap.start))
+
+    # As the argument of a function, the bytes are worked out once for all the cuts.
+    pieces = F.transform(F.array(text.cast("binary")), cut)[0]
+    return F.array_join(pieces.cast("array<string>"), mask)
 
 
 def mask_secrets(
@@ -152,7 +160,7 @@ def mask_secrets(
     Secrets that overlap or touch share one mask, and ``length_column`` gets the new text's length.
     Rows without a secret, those with a null text included, stay as they are.
     """
-    found, _ = sized_for_join(_spans_by_row(docs, rules))
+    found, _ = sized_for_join(_spans_by_row(docs, rules, F.octet_length))
     rows = docs.select(F.struct("*").alias("row"), row_key().alias("key"))
     masked = _masked(whole_text("row.text"), F.col("spans"), mask)
     marked = rows.join(found, "key", "left").withColumn("new", F.when(F.isnotnull("spans"), masked))

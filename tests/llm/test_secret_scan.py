@@ -109,3 +109,11 @@ PATTERNS = [
 def test_every_match_satisfies_the_derived_query(pattern, data):
     matches = st.from_regex(re.compile(pattern, re.ASCII), fullmatch=True)
     assert satisfies(trigram_query(pattern), data.draw(matches).lower())
+
+
+def test_a_long_log_with_a_secret_on_every_line(spark):
+    # The digests are made up for the test.
+    lines = [(f"é😀 {number}: ", f"{number:032x}") for number in range(60_000)]
+    docs = documents(spark, [(1, "\n".join(head + digest for head, digest in lines))])
+    masked = mask_secrets(docs, mask="*").first().text
+    assert masked.split("\n") == [f"{head}*" for head, _ in lines]
