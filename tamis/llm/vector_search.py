@@ -2,25 +2,32 @@
 
 The vectors are dealt into shards, and each shard is quantised to a few bits per dimension. A
 block of queries scans a shard's cells for bounds on every score, then reads exact vectors, the
-most promising first, until no unread one can enter the top k. The shards' answers are merged.
+most promising first, until no unread one can enter the top k.
+
+The files are built once and stay where they are. The queries come to them one bounded block at a
+time, and a task carries its best scores from shard to shard, so that it reads ever fewer vectors
+and returns only k rows per query.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Row, Window
 from pyspark.sql import functions as F
 
 from tamis.llm.corpus import shuffle_partitions
 from tamis.llm.ragged import from_lists, owners_of
+from tamis.sources.checkpoints import checkpoint, materialise
+from tamis.sources.tables import small_table
 
 # The components in one shard of vectors and in one block of queries.
 SHARD_COMPONENTS = 2**20
-BLOCK_COMPONENTS = 2**20
+BLOCK_COMPONENTS = 2**22
 
 # The bounds that a task holds at once.
 _BOUNDS_AT_ONCE = 2**21
@@ -28,8 +35,9 @@ _BOUNDS_AT_ONCE = 2**21
 # Two vectors with squared lengths below this have an inner product that fits a long.
 _MAX_SQUARED_LENGTH = 9.2e18
 
-_FILE_SCHEMA = "shard int, vec_ids binary, marks binary, cells binary, vectors binary"
+_FILE_SCHEMA = "vec_ids binary, marks binary, cells binary, vectors binary"
 _SCORES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
+_RESULT = "query_id bigint, rank int, vec_id bigint, score bigint"
 
 
 def fixed_point(vector: Column, scale: int) -> Column:
@@ -85,11 +93,17 @@ def score_bounds(
 
 
 def refine(
-    query: np.ndarray, vectors: np.ndarray, lower: np.ndarray, upper: np.ndarray, k: int
+    query: np.ndarray,
+    vectors: np.ndarray,
+    lower: np.ndarray,
+    upper: np.ndarray,
+    k: int,
+    floor: float = -np.inf,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The rows that had to be read, k at a time, to be sure of the best k, with their scores."""
-    assured = np.partition(lower, -k)[-k] if len(lower) > k else -np.inf
-    waiting = np.flatnonzero(upper >= assured)
+    """The rows, and their scores, that were read to be sure of the best k from ``floor`` up."""
+    waiting = np.flatnonzero(upper >= floor)
+    if len(waiting) > k:
+        waiting = waiting[upper[waiting] >= np.partition(lower[waiting], -k)[-k]]
     waiting = waiting[np.argsort(-upper[waiting], kind="stable")]
     scores = vectors[waiting[:k]] @ query
     while len(scores) < len(waiting) and upper[waiting[len(scores)]] >= np.sort(scores)[-k]:
@@ -98,45 +112,76 @@ def refine(
     return waiting[: len(scores)], scores
 
 
-def _search_tile(tile: dict, width: int, k: int, skip_own: bool) -> pa.RecordBatch:
-    """One block of queries against one shard."""
-    vec_ids, query_ids = (np.frombuffer(tile[name], np.int64) for name in ("vec_ids", "query_ids"))
-    marks, vectors, queries = (
-        np.frombuffer(tile[name], np.int64).reshape(-1, width)
-        for name in ("marks", "vectors", "queries")
-    )
-    cells = np.frombuffer(tile["cells"], np.uint8).reshape(-1, width)
-    found = []
-    for query_id, query, bounds in zip(query_ids, queries, score_bounds(queries, marks, cells)):
-        rows, scores = refine(query, vectors, *bounds, k + skip_own)
-        order = np.lexsort([rows, -scores])
-        best = (order[vec_ids[rows[order]] != query_id] if skip_own else order)[:k]
-        found.append([np.full(len(best), query_id), vec_ids[rows[best]], scores[best]])
-    return pa.record_batch([np.concatenate(column) for column in zip(*found)], _SCORES)
-
-
-def _dealt(frame: DataFrame, name: str, n_parts: int) -> DataFrame:
-    return _usable(frame).withColumn(name, F.pmod(F.xxhash64("vec_id"), n_parts).cast("int"))
-
-
-def _approximation_files(vectors: DataFrame, n_shards: int, width: int, bits: int) -> DataFrame:
-    def build(key: tuple, rows: pa.Table) -> pa.Table:
+def _read_files(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """The ids, marks, cells and exact vectors of each shard."""
+    for batch in batches:
+        for row in range(batch.num_rows):
+            vec_ids, marks, cells, vectors = (column[row].as_py() for column in batch.columns)
+            yield (
+                np.frombuffer(vec_ids, np.int64),
+                np.frombuffer(marks, np.int64).reshape(-1, width),
+                np.frombuffer(cells, np.uint8).reshape(-1, width),
+                np.frombuffer(vectors, f"i{len(vectors) // len(cells)}").reshape(-1, width),
+            )
+
+
+def _search_files(
+    batches: Iterator[pa.RecordBatch], block: Row, k: int, skip_own: bool
+) -> Iterator[pa.RecordBatch]:
+    """The best k of each query in the block, over all the shards of one task."""
+    query_ids = np.frombuffer(block.query_ids, np.int64)
+    queries = np.frombuffer(block.queries, np.int64).reshape(len(query_ids), -1)
+    best_ids, best_scores = ([np.empty(0, np.int64)] * len(queries) for _ in range(2))
+    for vec_ids, marks, cells, vectors in _read_files(batches, queries.shape[1]):
+        for at, bounds in enumerate(score_bounds(queries, marks, cells)):
+            floor = best_scores[at][-1] if len(best_scores[at]) == k else -np.inf
+            rows, scores = refine(queries[at], vectors, *bounds, k + skip_own, floor)
+            ids, scores = np.append(best_ids[at], vec_ids[rows]), np.append(best_scores[at], scores)
+            order = np.lexsort([ids, -scores])
+            best = (order[ids[order] != query_ids[at]] if skip_own else order)[:k]
+            best_ids[at], best_scores[at] = ids[best], scores[best]
+    askers = np.repeat(query_ids, list(map(len, best_ids)))
+    yield pa.record_batch([askers, np.concatenate(best_ids), np.concatenate(best_scores)], _SCORES)
+
+
+def _dealt(frame: DataFrame, n_parts: int, n_tasks: int) -> GroupedData:
+    parts = _usable(frame).withColumn("part", F.pmod(F.xxhash64("vec_id"), n_parts).cast("int"))
+    return parts.repartitionById(n_tasks, "part").groupBy("part")
+
+
+def _approximation_files(shards: GroupedData, width: int, bits: int) -> DataFrame:
+    """One row per shard. Its exact vectors have the narrowest integer type that holds them."""
+
+    def build(rows: pa.Table) -> pa.Table:
         ids, matrix = _as_matrix(rows, width)
         marks, cells = approximate(matrix, bits)
-        parts = {"vec_ids": ids, "marks": marks, "cells": cells, "vectors": matrix}
-        return pa.table({"shard": [key[0]]} | {name: [x.tobytes()] for name, x in parts.items()})
+        exact = matrix.astype(np.min_scalar_type(-int(np.abs(matrix).max()) - 1))
+        parts = {"vec_ids": ids, "marks": marks, "cells": cells, "vectors": exact}
+        return pa.table({name: [values.tobytes()] for name, values in parts.items()})
 
-    return _dealt(vectors, "shard", n_shards).groupBy("shard").applyInArrow(build, _FILE_SCHEMA)
+    return shards.applyInArrow(build, _FILE_SCHEMA)
 
 
-def _query_blocks(queries: DataFrame, n_blocks: int, width: int) -> DataFrame:
-    def build(key: tuple, rows: pa.Table) -> pa.Table:
+def _query_blocks(blocks: GroupedData, width: int) -> DataFrame:
+    def build(rows: pa.Table) -> pa.Table:
         ids, matrix = _as_matrix(rows, width)
-        packed = {"query_ids": [ids.tobytes()], "queries": [matrix.tobytes()]}
-        return pa.table({"block": [key[0]]} | packed)
+        return pa.table({"query_ids": [ids.tobytes()], "queries": [matrix.tobytes()]})
 
-    blocks = _dealt(queries, "block", n_blocks).groupBy("block")
-    return blocks.applyInArrow(build, "block int, query_ids binary, queries binary")
+    return blocks.applyInArrow(build, "query_ids binary, queries binary")
+
+
+def _answer_block(files: DataFrame, block: Row, k: int, skip_own: bool) -> DataFrame:
+    """Broadcast a block, store its ranked answers, and free the broadcast for the next."""
+    shared = files.sparkSession.sparkContext.broadcast(block)
+    scores = files.mapInArrow(
+        lambda batches: _search_files(batches, shared.value, k, skip_own),
+        "query_id bigint, vec_id bigint, score bigint",
+    )
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    ranked = scores.select("query_id", rank.alias("rank"), "vec_id", "score")
+    answers = materialise(ranked.where(F.col("rank") <= k))
+    shared.destroy()
+    return answers
 
 
 def top_k(
@@ -160,22 +205,11 @@ def top_k(
     width = max(vector_width or 1, query_width or 1)
     cores = vectors.sparkSession.sparkContext.defaultParallelism
     n_shards = max(cores, math.ceil(n_vectors * width / SHARD_COMPONENTS))
-    n_blocks = max(1, math.ceil(n_queries * width / BLOCK_COMPONENTS))
-    n_tasks = min(n_shards * n_blocks, max(n_shards, shuffle_partitions(vectors)))
-
-    def with_each(frame: DataFrame, name: str, count: int) -> DataFrame:
-        copies = frame.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
-        return copies.repartition(n_tasks, "shard", "block")
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                yield _search_tile(batch.slice(row, 1).to_pylist()[0], width, k, skip_own)
-
-    files = with_each(_approximation_files(vectors, n_shards, width, bits), "block", n_blocks)
-    blocks = with_each(_query_blocks(queries, n_blocks, width), "shard", n_shards)
-    tiles = files.join(blocks.hint("merge"), ["shard", "block"])
-    scores = tiles.mapInArrow(search, "query_id bigint, vec_id bigint, score bigint")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    ranked = scores.select("query_id", rank.alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= k)
+    n_tasks = min(n_shards, max(cores, shuffle_partitions(vectors)))
+    n_blocks = max(1, math.ceil(n_queries * max(width, k) / BLOCK_COMPONENTS))
+
+    files = checkpoint(_approximation_files(_dealt(vectors, n_shards, n_tasks), width, bits))
+    # Each block is a partition of its own, so only one is fetched at a time.
+    blocks = _query_blocks(_dealt(queries, n_blocks, n_blocks), width).toLocalIterator()
+    answers = [_answer_block(files, block, k, skip_own) for block in blocks]
+    return reduce(DataFrame.union, answers or [small_table(vectors.sparkSession, [], _RESULT)])

@@ -41,6 +41,24 @@ def test_the_bounds_hold_and_spare_most_reads():
         assert set(np.argsort(-scores)[:10]) <= set(read) and len(read) < 250
 
 
+def test_scores_from_earlier_shards_spare_further_reads():
+    vectors = np.random.default_rng(2).normal(0, 128, (5000, 64)).astype(np.int64)
+    ((lower, upper),) = score_bounds(vectors[:1], *approximate(vectors, bits=6))
+    scores = vectors @ vectors[0]
+    best = np.argsort(-scores)[:2]
+    alone, _ = refine(vectors[0], vectors, lower, upper, 10)
+    helped, _ = refine(vectors[0], vectors, lower, upper, 10, floor=scores[best[-1]])
+    assert set(best) <= set(helped) and len(helped) < len(alone)
+
+
+def test_components_at_the_limits_of_each_integer_type(spark):
+    sizes = [2**bits + step for bits in (7, 15, 31) for step in (-1, 0, 1)]
+    values = sorted([*sizes, *(-size for size in sizes)], reverse=True)
+    rows = [(rank, [value]) for rank, value in enumerate(values, 1)]
+    found = top_k(table(spark, rows), table(spark, [(0, [1])]), k=len(rows))
+    assert_rows(found, [(0, rank, rank, value) for rank, (value,) in rows])
+
+
 def test_odd_vectors(spark):
     rows = [(1, [1, 2]), (2, [5]), (3, []), (4, [1, 1]), (4, [1, 1]), (5, [0, 0]), (5, [0, 1, 9])]
     rows += [(6, None), (7, [9, None]), (None, [9, 9]), (8, [2**40, 0])]
