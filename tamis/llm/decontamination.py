@@ -6,6 +6,9 @@ are compared. The masks are lossless: each overlap within the tolerance holds an
 
 Before the join, a bitmap of bounded size discards the documents' seeds that no item can have, so
 that only a small part of them is shuffled. The benchmark itself may have any size.
+
+Items often share a phrase that many documents have too. Its seeds would pair them all, so such a
+crowded seed is extended, in every possible way, to so many words that each hit is an overlap.
 """
 
 from __future__ import annotations
@@ -20,17 +23,21 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tamis.functions.columns import constant_array
 from tamis.llm.corpus import chunks, id_and_text, row_key, whole_text
 from tamis.llm.ragged import to_lists
 from tamis.llm.words import split_words, window_hashes
-from tamis.operators.lookup import attach, sized_for_join
-from tamis.sources.checkpoints import materialise
+from tamis.operators.lookup import attach, mark_listed, sized_for_join, summarise
+from tamis.sources.checkpoints import materialise, measure
 
 # The bitmap has so many bits for each seed of the benchmark, up to a limit.
 _BITS_PER_SEED, _MAX_BITS = 2048, 2**28
 
 _SEEDS_PER_BATCH = 20_000
 
+# A seed is crowded if the benchmark has it in more surroundings. This never changes a result.
+CROWDED_ABOVE = 128
+
 
 @dataclass(frozen=True)
 class SeedDesign:
@@ -65,6 +72,23 @@ class SeedDesign:
         """How far before a seed a window that holds it can begin."""
         return self.window - min(map(len, self.masks))
 
+    @property
+    def extensions(self) -> list[list[dict[str, object]]]:
+        """For each mask, every window around it with each least choice of words that must agree.
+
+        The window's ``start`` and those ``places`` count from ``lead`` words before the seed.
+        """
+        n_shared = self.window - self.substitutions
+        return [
+            [
+                {"start": start, "places": places}
+                for start in range(self.lead + 1)
+                for places in combinations(range(start, start + self.window), n_shared)
+                if all(self.lead + position in places for position in positions)
+            ]
+            for positions in self.positions
+        ]
+
 
 def _normalise(words: pa.StringArray) -> pa.StringArray:
     return pc.utf8_lower(pc.replace_substring_regex(words, r"[^\pL\pM\pN]+", ""))
@@ -73,9 +97,10 @@ def _normalise(words: pa.StringArray) -> pa.StringArray:
 def _seeds(
     texts: DataFrame, design: SeedDesign, wanted: Callable[[np.ndarray], np.ndarray] | None = None
 ) -> DataFrame:
-    """For each seed of each text: its ``owner``, hash, position, and the words ``around`` it.
+    """For each seed of each text: its ``owner``, hash, mask, position, and the words ``around`` it.
 
     Those are hashes, from ``design.lead`` words before the seed; they are null outside the text.
+    ``n_words`` is the length of the text's windows: that of the design, or of a shorter text.
     """
     reach = np.arange(-design.lead, design.window)
 
@@ -95,8 +120,9 @@ def _seeds(
                     columns = {
                         "owner": chunk["owner"].take(rows),
                         "seed": seeds[at].view(np.int64),
+                        "mask": np.full(len(at), number, np.int32),
                         "position": at - start,
-                        "n_words": end - start,
+                        "n_words": np.minimum(end - start, design.window).astype(np.int32),
                         "around": to_lists(
                             pa.array(around, mask=outside.ravel()),
                             np.arange(len(at) + 1) * len(reach),
@@ -105,8 +131,8 @@ def _seeds(
                     yield pa.record_batch(columns).filter(pa.array(at + positions[-1] < end))
 
     owner = texts.schema["owner"].dataType.simpleString()
-    schema = f"owner {owner}, seed bigint, position bigint, n_words bigint, around array<bigint>"
-    return texts.mapInArrow(extract, schema)
+    columns = "seed bigint, mask int, position bigint, n_words int, around array<bigint>"
+    return texts.mapInArrow(extract, f"owner {owner}, {columns}")
 
 
 def _bitmap_filter(item_seeds: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
@@ -128,11 +154,11 @@ def _bitmap_filter(item_seeds: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
 
 def _verified(hits: DataFrame, design: SeedDesign) -> DataFrame:
     """The words, from ``start`` up to ``end``, in the windows around each hit that are overlaps."""
-    length = F.least("item_words", F.lit(design.window)).cast("int")
-    allowed = F.when(F.col("item_words") >= design.window, design.substitutions).otherwise(0)
+    length = F.col("item_words")
+    allowed = F.when(length == design.window, design.substitutions).otherwise(0)
     # A place outside either text costs more than any window can afford.
     costs = F.zip_with(
-        "around", "item_around", lambda a, b: F.coalesce((a != b).cast("int"), F.lit(design.window))
+        "around", "theirs", lambda a, b: F.coalesce((a != b).cast("int"), F.lit(design.window))
     )
 
     def is_overlap(shift: Column) -> Column:
@@ -145,15 +171,50 @@ def _verified(hits: DataFrame, design: SeedDesign) -> DataFrame:
     return windows.select("key", "item_id", start.alias("start"), (start + length).alias("end"))
 
 
-def _findings(docs: DataFrame, benchmark: DataFrame, design: SeedDesign) -> DataFrame:
-    """The ``key`` of each distinct row with overlaps, and its merged ``passages`` of each item."""
+def _extended_seeds(design: SeedDesign) -> Column:
+    """A hash for each extension of a row's seed whose window lies within the text."""
+
+    def fits(extension: Column) -> Column:
+        return F.forall(F.slice("around", extension["start"] + 1, design.window), F.isnotnull)
+
+    def digest(extension: Column) -> Column:
+        words = F.transform(extension["places"], lambda place: F.get("around", place))
+        return F.xxhash64("seed", extension, words)
+
+    by_mask = constant_array(design.extensions, "array<struct<start: int, places: array<int>>>")
+    return F.transform(F.filter(F.get(by_mask, F.col("mask")), fits), digest)
+
+
+def _hits(doc_seeds: DataFrame, item_seeds: DataFrame, design: SeedDesign) -> DataFrame:
+    """Join the seeds of documents and items, the crowded ones through their extensions."""
+    counts = summarise(item_seeds, ["seed"], n=F.count_distinct(F.xxhash64("around")))
+    crowded, n_crowded = measure(counts.where(F.col("n") > CROWDED_ABOVE).drop("n"), F.count("*"))
+    identity = ["owner", "seed", "n_words"]
+    if n_crowded:
+        docs, items = (mark_listed(x, "seed", crowded, "crowded") for x in (doc_seeds, item_seeds))
+        extended = F.when(F.col("crowded"), _extended_seeds(design)).otherwise(F.array())
+        # An item shorter than the window has no extensions, so documents keep the plain seed too.
+        doc_seeds = docs.withColumn("seed", F.explode(F.concat(F.array("seed"), extended)))
+        is_replaced = F.col("crowded") & (F.col("n_words") == design.window)
+        replaced = items.where(is_replaced).withColumn("seed", F.explode(extended))
+        witnesses = summarise(replaced, identity, around=F.min("around"))
+        item_seeds = witnesses.union(items.where(~is_replaced).select(*identity, "around"))
+    side = item_seeds.select(*identity, "around").toDF("item_id", "seed", "item_words", "theirs")
+    return attach(doc_seeds, side, ["seed"], "inner")
+
+
+def _overlaps(docs: DataFrame, benchmark: DataFrame, design: SeedDesign) -> DataFrame:
+    """Rows, some repeated, of a document's ``key``, an item, and a window in which they overlap."""
     items = id_and_text(benchmark, "item_id").toDF("owner", "text")
     item_seeds = materialise(_seeds(items, design).drop("position").distinct())
-    item_seeds = item_seeds.toDF("item_id", "seed", "item_words", "item_around")
     texts = docs.select(row_key().alias("owner"), whole_text().alias("text"))
     doc_seeds = _seeds(texts, design, _bitmap_filter(item_seeds)).withColumnRenamed("owner", "key")
-    windows = _verified(attach(doc_seeds, item_seeds, ["seed"], "inner"), design).distinct()
+    return _verified(_hits(doc_seeds, item_seeds, design), design)
 
+
+def _findings(docs: DataFrame, benchmark: DataFrame, design: SeedDesign) -> DataFrame:
+    """The ``key`` of each distinct row with overlaps, and its merged ``passages`` of each item."""
+    windows = _overlaps(docs, benchmark, design).distinct()
     in_order = Window.partitionBy("key", "item_id").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = windows.withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)))
@@ -189,7 +250,11 @@ def find_contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, design: SeedDesign = SeedDesign()
 ) -> DataFrame:
-    """The rows, with all their columns, that ``find_contamination`` finds clean."""
-    contaminated, _ = sized_for_join(_findings(docs, benchmark, design).select("key"))
+    """The rows, with all their columns, that ``find_contamination`` finds clean.
+
+    It does not matter here which item is quoted, so text that many items share is compared once.
+    """
+    nameless = benchmark.select(F.lit(0).alias("item_id"), "text")
+    contaminated, _ = sized_for_join(_overlaps(docs, nameless, design).select("key").distinct())
     rows = docs.select(F.struct("*").alias("row"), row_key().alias("key"))
     return rows.join(contaminated, "key", "anti").select("row.*")

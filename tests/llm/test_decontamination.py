@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from tamis.llm import decontamination
 from tamis.llm.decontamination import SeedDesign, drop_contaminated, find_contamination
 from tamis.sources.tables import small_table
 from tests.llm.samples import ODD_ROWS, documents, prose, with_clashing_columns, words
@@ -46,6 +47,36 @@ def test_passages_equal_those_of_all_windows(spark, any_size):
     assert 100 < sum(bool(found) for _, found in expected) < 250
 
 
+def test_crowded_seeds_give_the_passages_of_all_windows(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "CROWDED_ABOVE", 2)
+    draw, phrases = random.Random(1), [prose(9, "short phrase"), prose(15, "long phrase")]
+    items = [(n, f"{prose(n % 5, -n)} {phrases[n % 2]} {prose(6, n)}") for n in range(1, 17)]
+    rows = []
+    for number in range(200):
+        quoted = [x if draw.random() > 0.2 else "other" for x in draw.choice(items)[1].split()]
+        rows.append((number, " ".join(words(number % 3, "lead") + quoted)))
+    expected = [(key, by_brute_force(text, items)) for key, text in rows]
+    assert passages(spark, rows, items) == sorted(expected, key=str)
+    clean = [(key,) for key, found in expected if not found]
+    kept = drop_contaminated(documents(spark, rows), benchmark(spark, items))
+    assert_rows(kept.select("doc_id"), clean)
+    assert 20 < len(clean) < 180
+    assert passages(spark, [(1, phrases[0])], [*items, (0, phrases[0])]) == [(1, [(0, 9, 0)])]
+
+
+def test_a_common_phrase_pairs_no_document_with_an_item(spark, monkeypatch):
+    n_hits, verified = [], decontamination._verified
+
+    def counted(hits, design):
+        n_hits.append(hits.count())
+        return verified(hits, design)
+
+    monkeypatch.setattr(decontamination, "_verified", counted)
+    texts = [(n, f"before{n} " * 5 + prose(9, "phrase") + f" after{n}" * 5) for n in range(600)]
+    assert not any(found for _, found in passages(spark, texts[:300], texts[300:]))
+    assert n_hits == [0]
+
+
 def test_any_two_substitutions_are_forgiven_and_no_three(spark):
     item = words(13, "item")
     places = [*combinations(range(13), 2), *combinations(range(13), 3)]
