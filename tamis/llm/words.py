@@ -38,7 +38,9 @@ def split_words(
 ) -> Words:
     """Split at white space, normalise each word, and leave out the words that end up empty."""
     split = pc.ascii_split_whitespace if ascii_spaces else pc.utf8_split_whitespace
-    words, offsets = from_lists(split(texts))
+    # Arrow looks one byte past a text's end, so the last text needs a known byte after it.
+    guarded = pa.concat_arrays([texts, pa.array(["."], texts.type)])[:-1]
+    words, offsets = from_lists(split(guarded))
     encoded = words.dictionary_encode()
     vocabulary = normalise(encoded.dictionary) if normalise else encoded.dictionary
     codes = encoded.indices.to_numpy()

@@ -27,6 +27,11 @@ def test_words_are_those_of_a_plain_split(texts):
     assert ["".join(pieces) for pieces in spelled(cut_before_spaces(sliced))] == texts
 
 
+def test_the_memory_after_the_last_text_does_not_matter():
+    texts = pack(np.frombuffer(b"a b \x80", np.uint8), np.array([0, 4])).view(pa.string())
+    assert spelled(split_words(texts)) == [["a", "b"]]
+
+
 @given(TEXTS)
 @settings(deadline=None, database=None)
 def test_equal_ngrams_and_only_those_get_equal_hashes(texts):
