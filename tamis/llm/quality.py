@@ -89,7 +89,8 @@ class QualityModel:
 
     def scores(self, texts: pa.StringArray) -> np.ndarray:
         """The probability of label 1 for each text."""
-        margins = (self.embeddings @ (self.output[1] - self.output[0])).astype(np.float64)
+        # In single precision, the order in which a machine adds would show in the scores.
+        margins = self.embeddings @ (self.output[1] - self.output[0]).astype(np.float64)
         logits = _Features.of(texts, len(margins)).averages(margins) + self.bias[1] - self.bias[0]
         return np.exp(-np.logaddexp(0, -logits))
 
