@@ -5,7 +5,8 @@ the sum of its children's. The node with the highest sum is content, and the low
 path to the body is the threshold above which other parts of the page are searched for more.
 
 Density cannot tell an article from a long comment or notice, so blocks that call themselves page
-furniture are taken out first. A chosen node is widened to the article that it is a part of.
+furniture are taken out first, and so are teasers and remarks that follow a longer story. A chosen
+node is widened to the article that it is a part of.
 """
 
 from __future__ import annotations
@@ -39,6 +40,7 @@ _ARTICLE_WORDS = frozenset("article entry post story".split())
 # Class names that tell what a block has or is about, such as "has-sidebar" or "tag-cookies".
 _DESCRIPTIVE_NAME = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_NAMING_ATTRIBUTES = ("class", "id", "role")
 
 _PROSE = HEADINGS | {"p"}
 _PARTS_OF_PROSE = _PROSE | set("blockquote dd dl dt figcaption figure li ol pre ul".split())
@@ -97,7 +99,7 @@ def _name_words(node: Node) -> set[str]:
     """The tag, and the words of the class, id and role. A heading's names only repeat its text."""
     words = {node.tag}
     if node.attributes and node.tag not in HEADINGS:
-        names = " ".join(node.attributes.get(name, "") for name in ("class", "id", "role"))
+        names = " ".join(node.attributes.get(name, "") for name in _NAMING_ATTRIBUTES)
         words.update(map(str.lower, _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names))))
     return words
 
@@ -134,6 +136,39 @@ def _without_furniture(body: Node) -> list[Node]:
     return body.walk()
 
 
+def _is_unnamed(node: Node, *tags: str) -> bool:
+    return node.tag in tags and not any(map(node.attributes.get, _NAMING_ATTRIBUTES))
+
+
+def _is_thread(node: Node) -> bool:
+    """Whether an unnamed division holds only several such divisions, each of paragraphs alone."""
+    posts = node.children
+    unnamed = len(posts) > 1 and all(_is_unnamed(x, "div") for x in (node, *posts))
+    return unnamed and all(child.tag == "p" for post in posts for child in post.children)
+
+
+def _is_appendix(node: Node, story: Node, measured: dict[Node, Density]) -> bool:
+    """Whether an untitled block after a titled one is a shorter article, or a few short remarks."""
+    if story.tag == "article":
+        return node.tag == "article" and measured[node].chars < measured[story].chars
+    few = story.tag == "div" and len(node.children) < len(story.children) and _is_thread(node)
+    return few and all(measured[post].chars < measured[story].chars for post in node.children)
+
+
+def _appendices(nodes: list[Node], measured: dict[Node, Density]) -> set[Node]:
+    """The teasers and threads of remarks that follow a titled story as its siblings."""
+    wholes, found = _wholes(nodes), set()
+    titled = {wholes[node] for node in nodes if node.tag == "h1"}
+    for parent in {node.parent for node in titled if node.parent}:
+        story = None
+        for node in parent.children:
+            if node in titled:
+                story = node
+            elif story and _is_appendix(node, story, measured):
+                found.add(node)
+    return found
+
+
 def _dense_nodes(nodes: list[Node], measured: dict[Node, Density]) -> list[Node]:
     """The node with the highest density sum, then the best below every node above the threshold."""
     best: dict[Node, Node] = {}
@@ -159,29 +194,24 @@ def _has_prose(node: Node) -> bool:
 
 
 def _wholes(nodes: list[Node]) -> dict[Node, Node]:
-    """For each node its article element, or else the outermost block whose prose it continues."""
+    """For each node its outermost article, or else the outermost block whose prose it continues."""
     wholes = {nodes[0]: nodes[0]}
     for node in nodes:
-        holds_all = wholes[node].tag == "article" or (node.parent and _has_prose(node))
+        in_article, holds_all = wholes[node].tag == "article", node.parent and _has_prose(node)
         for child in node.children:
             continues = child.tag != "article" and (holds_all or child.tag in _PARTS_OF_PROSE)
-            wholes[child] = wholes[node] if continues else child
+            wholes[child] = wholes[node] if in_article or continues else child
     return wholes
 
 
 def _content(nodes: list[Node], measured: dict[Node, Density]) -> set[Node]:
-    """The dense block with the title, or else the densest, and the dense blocks that look like it.
-
-    An article element with a title is the whole content, however short it is.
-    """
+    """The block with the highest density sum, and the dense blocks with its look or a title."""
     wholes = _wholes(nodes)
     dense = dict.fromkeys(wholes[node] for node in _dense_nodes(nodes, measured))
     titled = dict.fromkeys(wholes[node] for node in nodes if node.tag == "h1")
-    if articles := [node for node in titled if node.tag == "article"]:
-        return {max(articles, key=lambda node: (node in dense, measured[node].density_sum))}
-    lead = next((node for node in dense if node in titled), next(iter(dense)))
+    lead = next(iter(dense))
     looks = {node: (node.tag, node.attributes.get("class"), _has_prose(node)) for node in dense}
-    return {node for node in dense if looks[node] == looks[lead]}
+    return {node for node in dense if looks[node] == looks[lead] or node in titled}
 
 
 def _is_menu(node: Node, figures: Density) -> bool:
@@ -193,6 +223,11 @@ def main_text(html: str) -> str:
     """The blocks of one page's content, in page order, one per line."""
     nodes = _without_furniture(parse(html))
     measured = measure_densities(nodes)
+    if appendices := _appendices(nodes, measured):
+        for node in nodes:
+            node.children = [child for child in node.children if child not in appendices]
+        nodes = nodes[0].walk()
+        measured = measure_densities(nodes)
     content, kept = _content(nodes, measured), set()
     for node in nodes:
         if (node in content or node.parent in kept) and not _is_menu(node, measured[node]):

@@ -56,6 +56,30 @@ def test_the_article_is_found_whole_and_alone(layout):
     assert main_text(page).split("\n") == BLOCKS
 
 
+TEASER = f"<article><h1>Next</h1><p>{prose(12, 'teaser')}</p></article>"
+LONG_STORIES = {
+    "titled": f"<div>{STORY}</div>",
+    "untitled": f"<div>{STORY.replace('h1', 'h2')}</div>",
+    "untitled article": f"<article><div>{STORY.replace('h1', 'h2')}</div></article>",
+    "blocks as paragraphs": f"<div>{''.join(f'<div>{block}</div>' for block in BLOCKS)}</div>",
+    "wrapped paragraphs": f"<div>{''.join(f'<div><p>{block}</div>' for block in BLOCKS)}</div>",
+}
+
+
+@pytest.mark.parametrize("story", LONG_STORIES)
+def test_a_titled_teaser_does_not_displace_a_long_story(story):
+    for page in (LONG_STORIES[story] + TEASER, TEASER + LONG_STORIES[story]):
+        assert main_text(page).split("\n") == BLOCKS
+        # Links lower the threshold so far that the teaser passes it too.
+        assert "\n".join(BLOCKS) in main_text(f"<div>{LINKS}</div>{page}")
+
+
+def test_a_nested_article_is_widened_to_the_outer_one():
+    inner = "".join(f"<p>{block}" for block in BLOCKS[1:])
+    page = f"<article><h1>{BLOCKS[0]}</h1><article>{inner}</article></article>"
+    assert main_text(page).split("\n") == BLOCKS
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
