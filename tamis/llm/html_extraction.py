@@ -48,8 +48,8 @@ _PARTS_OF_PROSE = _PROSE | set("blockquote dd dl dt figcaption figure li ol pre
 # A list with so many links, which hold such a share of its text, is a menu.
 _MENU_LINKS, _MENU_SHARE = 3, 0.7
 
-# Further content must reach this share of the highest density sum.
-_MIN_SUM_SHARE = 0.3
+# The elements that say nothing about the text they hold.
+_PLAIN_TAGS = "div p table tbody td tr".split()
 
 
 class Density(NamedTuple):
@@ -179,11 +179,10 @@ def _dense_nodes(nodes: list[Node], measured: dict[Node, Density]) -> list[Node]
                 best[node] = best[child]
     top = best[nodes[0]]
     threshold = min(measured[node].density for node in top.path())
-    least_sum = _MIN_SUM_SHARE * measured[top].density_sum
     found, waiting = [], [nodes[0]]
     while waiting:
         node = waiting.pop()
-        if measured[node].density >= threshold and measured[best[node]].density_sum >= least_sum:
+        if measured[node].density >= threshold:
             found.append(best[node])
             waiting += node.children
     return found
@@ -204,14 +203,41 @@ def _wholes(nodes: list[Node]) -> dict[Node, Node]:
     return wholes
 
 
+def _box(node: Node) -> Node:
+    """The outermost wrapper that holds the node and nothing else."""
+    while node.parent and len(node.parent.children) == 1:
+        node = node.parent
+    return node
+
+
+def _small_print(blocks: list[Node], lead: Node, measured: dict[Node, Density]) -> set[Node]:
+    """The lone lines in unnamed blocks that are less dense than the lead, and not set like it."""
+    line_tags, around = {node.parent.tag for node in lead.walk() if node.text}, _box(lead).parent
+    found = set()
+    for block in blocks:
+        box = _box(block)
+        *wrappers, line = box.walk()
+        is_lone = all(len(x.children) == 1 and _is_unnamed(x, *_PLAIN_TAGS) for x in wrappers)
+        if wrappers and is_lone:
+            tag = line.parent.tag
+            continues = tag in line_tags and (tag == "p" or box.parent is around)
+            if not continues and measured[block].density < measured[lead].density:
+                found.add(block)
+    return found
+
+
 def _content(nodes: list[Node], measured: dict[Node, Density]) -> set[Node]:
-    """The block with the highest density sum, and the dense blocks with its look or a title."""
+    """The block with the highest density sum, and every other dense block but small print."""
     wholes = _wholes(nodes)
-    dense = dict.fromkeys(wholes[node] for node in _dense_nodes(nodes, measured))
-    titled = dict.fromkeys(wholes[node] for node in nodes if node.tag == "h1")
-    lead = next(iter(dense))
-    looks = {node: (node.tag, node.attributes.get("class"), _has_prose(node)) for node in dense}
-    return {node for node in dense if looks[node] == looks[lead] or node in titled}
+    lead, *others = (wholes[node] for node in _dense_nodes(nodes, measured))
+    dense, outermost, waiting = {lead, *others}, [], [nodes[0]]
+    while waiting:
+        node = waiting.pop()
+        if node in dense:
+            outermost.append(node)
+        else:
+            waiting += node.children
+    return dense.difference(*(block.walk() for block in _small_print(outermost, lead, measured)))
 
 
 def _is_menu(node: Node, figures: Density) -> bool:

@@ -74,6 +74,42 @@ def test_a_titled_teaser_does_not_displace_a_long_story(story):
         assert "\n".join(BLOCKS) in main_text(f"<div>{LINKS}</div>{page}")
 
 
+@pytest.mark.parametrize("sizes", [(30, 200, 20), (150, 200, 150)], ids=["uneven", "even"])
+@pytest.mark.parametrize(
+    "openings",
+    [
+        ("div", "div", "div"),
+        ("section class=intro", "section class=body", "section class=end"),
+        ("div class=intro", "section", "div"),
+    ],
+    ids=["alike", "classes", "tags"],
+)
+def test_a_story_in_sibling_blocks_is_kept_whole(openings, sizes):
+    page, expected = f"<div>{LINKS}</div>" * 3, []
+    for opening, size, count in zip(openings, sizes, (2, 4, 1)):
+        paragraphs = [prose(size, (count, n)) for n in range(count)]
+        page += f"<{opening}>{''.join(f'<p>{x}</p>' for x in paragraphs)}</{opening.split()[0]}>"
+        expected += paragraphs
+    assert main_text(page).split("\n") == expected
+
+
+@pytest.mark.parametrize(
+    "sibling",
+    [
+        "<div class=end>{}</div>",
+        "<section>{}</section>",
+        "<div><pre>{}</pre></div>",
+        "<div><ul><li>{}</ul></div>",
+        "<div><div><p>{}</div></div>",
+        "<div>{0}<br>{0}</div>",
+    ],
+)
+def test_a_dense_sibling_needs_no_paragraphs_of_its_own(sibling):
+    end = prose(30, "end")
+    page = f"<div>{LINKS}</div><div>{STORY}</div>{sibling.format(end)}"
+    assert main_text(page).split("\n") == BLOCKS + [end] * sibling.count("{")
+
+
 def test_a_nested_article_is_widened_to_the_outer_one():
     inner = "".join(f"<p>{block}" for block in BLOCKS[1:])
     page = f"<article><h1>{BLOCKS[0]}</h1><article>{inner}</article></article>"
