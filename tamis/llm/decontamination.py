@@ -9,12 +9,17 @@ that only a small part of them is shuffled. The benchmark itself may have any si
 
 Items often share a phrase that many documents have too. Its seeds would pair them all, so such a
 crowded seed is extended, in every possible way, to so many words that each hit is an overlap.
+
+An item shorter than the window is a window of its own. Each of its masks ignores one of its words,
+so they are lossless for one substitution, and each of their hits is an overlap as well.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import logging
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -24,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tamis.functions.columns import constant_array
-from tamis.llm.corpus import chunks, id_and_text, row_key, whole_text
+from tamis.llm.corpus import chunks, id_and_text, map_chunks, row_key, whole_text
 from tamis.llm.ragged import to_lists
 from tamis.llm.words import split_words, window_hashes
 from tamis.operators.lookup import attach, mark_listed, sized_for_join, summarise
@@ -38,19 +43,25 @@ _SEEDS_PER_BATCH = 20_000
 # A seed is crowded if the benchmark has it in more surroundings. This never changes a result.
 CROWDED_ABOVE = 128
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class SeedDesign:
     """What counts as an overlap: ``window`` words in a row with at most so many ``substitutions``.
 
-    In a mask, 1 marks a word that is hashed and 0 one that is ignored.
+    In a mask, 1 marks a word that is hashed and 0 one that is ignored. An item shorter than the
+    window must occur whole, with at most one substitution and at least ``min_shared`` words intact.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("11110011", "11010111")
+    min_shared: int = 4
 
     def __post_init__(self) -> None:
+        if self.min_shared < 1:
+            raise ValueError("an overlap must share at least one word")
         if not all(m[:1] == m[-1:] == "1" and len(m) <= self.window for m in self.masks):
             raise ValueError("a mask must begin and end with 1, and fit into the window")
         placements = [
@@ -62,6 +73,11 @@ class SeedDesign:
             if not any(placement.isdisjoint(replaced) for placement in placements):
                 raise ValueError(f"the masks miss an overlap with substitutions at {replaced}")
 
+    def ignored_places(self, length: int) -> list[list[int]]:
+        """The places that each mask ignores in an item shorter than the window."""
+        n_ignored = min(1, self.substitutions, length - self.min_shared)
+        return list(map(list, combinations(range(length), n_ignored)))
+
     @property
     def positions(self) -> list[list[int]]:
         """The positions that each mask marks."""
@@ -94,13 +110,53 @@ def _normalise(words: pa.StringArray) -> pa.StringArray:
     return pc.utf8_lower(pc.replace_substring_regex(words, r"[^\pL\pM\pN]+", ""))
 
 
+def _short_lengths(items: DataFrame, design: SeedDesign) -> list[int]:
+    """The lengths below the window that have items to search for. Warns of still shorter items."""
+
+    def count_words(chunk: pa.RecordBatch) -> dict[str, np.ndarray]:
+        lengths = np.diff(split_words(chunk["text"], _normalise).offsets)
+        return {"n_words": np.minimum(lengths, design.window)}
+
+    lengths = map_chunks(items, count_words, "n_words bigint")
+    counts = dict(lengths.groupBy("n_words").count().collect())
+    shortest = min(design.min_shared, design.window)
+    if n_too_short := sum(count for length, count in counts.items() if length < shortest):
+        message = "%d of %d benchmark items have fewer than %d words and are not searched for"
+        _log.warning(message, n_too_short, sum(counts.values()), shortest)
+    return sorted(length for length in counts if shortest <= length < design.window)
+
+
+def _masked_hashes(
+    hashes: np.ndarray, design: SeedDesign, short_lengths: Sequence[int]
+) -> Iterator[tuple[int, int, int, list[int], np.ndarray]]:
+    """Each mask's number, window length and span, the places to blank, and its seed at each word.
+
+    The masks of short items have the number -1. They combine one hash for each word and place, so
+    that ignoring a word takes a single step.
+    """
+    for number, positions in enumerate(design.positions):
+        yield number, design.window, positions[-1] + 1, [], window_hashes(hashes, positions, number)
+    placed = [window_hashes(hashes, [at], at) for at in range(max(short_lengths, default=0))]
+    for length in short_lengths:
+        terms = [term[: len(placed[length - 1])] for term in placed[:length]]
+        whole = reduce(np.bitwise_xor, terms, np.uint64(length))
+        for ignored in design.ignored_places(length):
+            seeds = reduce(np.bitwise_xor, (terms[at] for at in ignored), whole)
+            yield -1, length, length, ignored, seeds
+
+
 def _seeds(
-    texts: DataFrame, design: SeedDesign, wanted: Callable[[np.ndarray], np.ndarray] | None = None
+    texts: DataFrame,
+    design: SeedDesign,
+    short_lengths: Sequence[int],
+    wanted: Callable[[np.ndarray], np.ndarray] | None = None,
 ) -> DataFrame:
     """For each seed of each text: its ``owner``, hash, mask, position, and the words ``around`` it.
 
     Those are hashes, from ``design.lead`` words before the seed; they are null outside the text.
-    ``n_words`` is the length of the text's windows: that of the design, or of a shorter text.
+    The word that a short item's mask ignores is blanked, so that it agrees with any other.
+    ``n_words`` is the length of the mask's windows. Documents give their ``wanted`` seeds, and
+    items all seeds of the masks for their own length.
     """
     reach = np.arange(-design.lead, design.window)
 
@@ -108,27 +164,31 @@ def _seeds(
         for chunk in chunks(batches):
             words = split_words(chunk["text"], _normalise)
             hashes = words.hashes()
-            for number, positions in enumerate(design.positions):
-                seeds = window_hashes(hashes, positions, number)
-                found = np.flatnonzero(wanted(seeds)) if wanted else np.arange(len(seeds))
+            lengths = np.diff(words.offsets)
+            windows = None if wanted else np.repeat(np.minimum(lengths, design.window), lengths)
+            masked = _masked_hashes(hashes, design, short_lengths)
+            for number, n_words, span, blanked, seeds in masked:
+                chosen = wanted(seeds) if wanted else windows[: len(seeds)] == n_words
+                found = np.flatnonzero(chosen)
                 for at in np.array_split(found, len(found) // _SEEDS_PER_BATCH + 1):
                     rows = np.searchsorted(words.offsets, at, "right") - 1
                     start, end = words.offsets[rows], words.offsets[rows + 1]
                     near = at[:, None] + reach
                     outside = (near < start[:, None]) | (near >= end[:, None])
-                    around = hashes.view(np.int64).take(near.ravel(), mode="clip")
+                    around = hashes.view(np.int64).take(near, mode="clip")
+                    around[:, [design.lead + place for place in blanked]] = 0
                     columns = {
                         "owner": chunk["owner"].take(rows),
                         "seed": seeds[at].view(np.int64),
                         "mask": np.full(len(at), number, np.int32),
                         "position": at - start,
-                        "n_words": np.minimum(end - start, design.window).astype(np.int32),
+                        "n_words": np.full(len(at), n_words, np.int32),
                         "around": to_lists(
-                            pa.array(around, mask=outside.ravel()),
+                            pa.array(around.ravel(), mask=outside.ravel()),
                             np.arange(len(at) + 1) * len(reach),
                         ),
                     }
-                    yield pa.record_batch(columns).filter(pa.array(at + positions[-1] < end))
+                    yield pa.record_batch(columns).filter(pa.array(at + span <= end))
 
     owner = texts.schema["owner"].dataType.simpleString()
     columns = "seed bigint, mask int, position bigint, n_words int, around array<bigint>"
@@ -155,6 +215,7 @@ def _bitmap_filter(item_seeds: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
 def _verified(hits: DataFrame, design: SeedDesign) -> DataFrame:
     """The words, from ``start`` up to ``end``, in the windows around each hit that are overlaps."""
     length = F.col("item_words")
+    # The one word in which a short item may differ is blank on both sides.
     allowed = F.when(length == design.window, design.substitutions).otherwise(0)
     # A place outside either text costs more than any window can afford.
     costs = F.zip_with(
@@ -192,13 +253,12 @@ def _hits(doc_seeds: DataFrame, item_seeds: DataFrame, design: SeedDesign) -> Da
     identity = ["owner", "seed", "n_words"]
     if n_crowded:
         docs, items = (mark_listed(x, "seed", crowded, "crowded") for x in (doc_seeds, item_seeds))
-        extended = F.when(F.col("crowded"), _extended_seeds(design)).otherwise(F.array())
-        # An item shorter than the window has no extensions, so documents keep the plain seed too.
-        doc_seeds = docs.withColumn("seed", F.explode(F.concat(F.array("seed"), extended)))
-        is_replaced = F.col("crowded") & (F.col("n_words") == design.window)
-        replaced = items.where(is_replaced).withColumn("seed", F.explode(extended))
+        extended = F.when(F.col("crowded"), _extended_seeds(design)).otherwise(F.array("seed"))
+        doc_seeds = docs.withColumn("seed", F.explode(extended))
+        # A short item's seed has only one surrounding, and so is never crowded.
+        replaced = items.where("crowded").withColumn("seed", F.explode(extended))
         witnesses = summarise(replaced, identity, around=F.min("around"))
-        item_seeds = witnesses.union(items.where(~is_replaced).select(*identity, "around"))
+        item_seeds = witnesses.union(items.where(~F.col("crowded")).select(*identity, "around"))
     side = item_seeds.select(*identity, "around").toDF("item_id", "seed", "item_words", "theirs")
     return attach(doc_seeds, side, ["seed"], "inner")
 
@@ -206,9 +266,11 @@ def _hits(doc_seeds: DataFrame, item_seeds: DataFrame, design: SeedDesign) -> Da
 def _overlaps(docs: DataFrame, benchmark: DataFrame, design: SeedDesign) -> DataFrame:
     """Rows, some repeated, of a document's ``key``, an item, and a window in which they overlap."""
     items = id_and_text(benchmark, "item_id").toDF("owner", "text")
-    item_seeds = materialise(_seeds(items, design).drop("position").distinct())
+    short_lengths = _short_lengths(items, design)
+    item_seeds = materialise(_seeds(items, design, short_lengths).drop("position").distinct())
     texts = docs.select(row_key().alias("owner"), whole_text().alias("text"))
-    doc_seeds = _seeds(texts, design, _bitmap_filter(item_seeds)).withColumnRenamed("owner", "key")
+    wanted = _bitmap_filter(item_seeds)
+    doc_seeds = _seeds(texts, design, short_lengths, wanted).withColumnRenamed("owner", "key")
     return _verified(_hits(doc_seeds, item_seeds, design), design)
 
 
@@ -233,8 +295,9 @@ def find_contamination(
 
     ``benchmark`` has the columns item_id and text. Words are split at white space and compared by
     their letters and digits, in lower case. A passage (start, end, item_id) counts those words from
-    0 and excludes its end. An item shorter than the window must occur whole and unchanged; one
-    shorter than every mask is too short to be evidence, and is never found.
+    0 and excludes its end. An item shorter than the window must occur whole, with at most one word
+    replaced and at least ``design.min_shared`` intact. Items with fewer words than that are too
+    short to be evidence; a logged warning says how many rows of the benchmark those are.
 
     Null and empty texts are clean, as is everything if the benchmark is empty. Repeated items count
     once. Repeated rows and null ids are examined like any other.

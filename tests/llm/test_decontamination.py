@@ -86,15 +86,49 @@ def test_any_two_substitutions_are_forgiven_and_no_three(spark):
     assert_rows(kept.select("doc_id"), [(n,) for n, gone in enumerate(places) if len(gone) == 3])
 
 
+def test_short_items_are_forgiven_any_one_substitution_and_no_two(spark, any_size):
+    items, cases = [(n, prose(n, ("item", n))) for n in range(4, 13)], []
+    for length, item in items:
+        for gone in (places for n in range(3) for places in combinations(range(length), n)):
+            quoted = ["x" if at in gone else word for at, word in enumerate(item.split())]
+            start, is_overlap = len(cases) % 3, len(gone) <= min(1, length - 4)
+            text = " ".join(["before"] * start + quoted + ["after"] * (len(cases) % 2))
+            cases.append((text, [(start, start + length, length)] if is_overlap else []))
+        cases += [(part, []) for part in (*item.split(maxsplit=1), *item.rsplit(maxsplit=1))]
+    rows = [(key, text) for key, (text, _) in enumerate(cases)]
+    expected = [(key, found) for key, (_, found) in enumerate(cases)]
+    assert passages(spark, rows, items) == sorted(expected, key=str)
+    kept = drop_contaminated(documents(spark, rows), benchmark(spark, items))
+    assert_rows(kept.select("doc_id"), [(key,) for key, found in expected if not found])
+
+
+def test_short_items_of_one_template_are_all_found(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "CROWDED_ABOVE", 2)
+    template = prose(7, "template")
+    items = [(n, f"{template} word{n}") for n in range(5)]
+    expected = [(1, [(0, 8, n) for n in range(5)]), (2, [])]
+    assert passages(spark, [(1, f"{template} other"), (2, template)], items) == expected
+
+
+def test_items_too_short_to_search_are_reported(spark, caplog):
+    items = [(n, prose(n, n)) for n in (0, 1, 3, 4, 20)]
+    assert [key for key, found in passages(spark, items, items) if not found] == [0, 1, 3]
+    assert "3 of 5 benchmark items have fewer than 4 words" in caplog.text
+    design = SeedDesign(min_shared=1)
+    kept = drop_contaminated(documents(spark, items), benchmark(spark, items), design)
+    assert_rows(kept.select("doc_id"), [(0,)])
+
+
 def test_odd_rows_and_items(spark):
     item, short, tiny = prose(20, "item"), prose(9, "short"), prose(5, "tiny")
     items = [(1, item), (1, item), (2, short), (3, tiny), (4, None), (5, ""), (None, prose(13, 0))]
     found = [
         ((1, item.upper().replace(" ", ", - \n")), [(0, 20, 1)]),
         ((2, f"{prose(50_000, 'long')} {item}"), [(50_000, 50_020, 1)]),
-        ((3, f"a {short} b {tiny}"), [(1, 10, 2)]),
-        ((3, f"a {short} b {tiny}"), [(1, 10, 2)]),
-        ((3, short + "x"), []),
+        ((3, f"a {short} b {tiny}"), [(1, 10, 2), (11, 16, 3)]),
+        ((3, f"a {short} b {tiny}"), [(1, 10, 2), (11, 16, 3)]),
+        ((3, short + "x"), [(0, 9, 2)]),
+        ((3, f"x{short}x"), []),
         ((None, prose(13, 0)), [(0, 13, None)]),
         *((row, []) for row in ODD_ROWS),
     ]
