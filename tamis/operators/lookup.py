@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,10 @@ HOT_KEY_SAMPLE = 0.001
 _MAX_HOT_KEYS = 1000
 _MAX_SALTS = 1000
 
+# The fewest and the most 64-bit words of a Bloom filter, and the values that share one otherwise.
+_FILTER_WORDS = (2**16, 2_000_000)
+_VALUES_PER_WORD = 4
+
 
 def _row_bytes(frame: DataFrame) -> Column:
     sizes = [F.lit(32.0 + 8 * len(frame.columns))]
@@ -106,3 +111,22 @@ def mark_listed(frame: DataFrame, column: str, listing: DataFrame, flag: str) ->
     """Add a flag: whether the column's value is in the one-column ``listing``. Null never is."""
     listed = listing.toDF(column).dropna().distinct().withColumn(flag, F.lit(True))
     return attach(frame, listed, [column]).withColumn(flag, F.isnotnull(flag))
+
+
+def mark_possibly_listed(
+    frame: DataFrame, column: str, listing: DataFrame, n_listed: int, flag: str
+) -> DataFrame:
+    """Add a flag that is true for every value in the one-column ``listing``, and for few others.
+
+    The frame is not shuffled: the listing is broadcast as a Bloom filter of bounded size.
+    """
+    fewest, most = _FILTER_WORDS
+    n_words, hashed = min(max(n_listed // _VALUES_PER_WORD, fewest), most), F.xxhash64(column)
+    places = (F.shiftright(hashed, at).bitwiseAND(63).cast("int") for at in (0, 6, 12, 18))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    mask = reduce(lambda some, more: some.bitwiseOR(more), bits)
+    word = F.shiftrightunsigned(hashed, 24) % n_words
+    words = listing.toDF(column).groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    joined = frame.join(F.broadcast(words), word == F.col("_word"), "left")
+    is_set = F.zeroifnull("_bits").bitwiseAND(mask) == mask
+    return joined.withColumn(flag, is_set).drop("_word", "_bits")

@@ -8,11 +8,15 @@ from pyspark.sql.types import StructType
 
 from tamis.functions.numeric import nan_to_null
 from tamis.operators.duplicates import completeness
+from tamis.session import using_settings
 from tamis.sources.checkpoints import materialise
 from tamis.sources.merged import MergedTable
 from tamis.sources.schemas import SCHEMAS, conform
 from tamis.sources.tables import Output, read_as_stored
 
+# With a file open per month, a task need not sort its rows to write them apart.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
+
 
 def delivery_month() -> Column:
     """The month in which a row arrived, written like '2025-03'."""
@@ -50,7 +54,8 @@ def till_monthly_upsert(spark: SparkSession, source: str, output: str | None = N
     names = {month: f"{month}_{digest}" for month, digest in delivery_digests(raw).items()}
     if pending := [month for month, name in names.items() if name not in ledger.batches]:
         arrived = raw.withColumn("month", delivery_month()).where(F.col("month").isin(pending))
-        landed = materialise(arrived, partition_by="month")
+        with using_settings(spark, _UNSORTED_WRITE):
+            landed = materialise(arrived, partition_by="month")
         for month in pending:
             delivery = landed.where(F.col("month") == month).drop("month")
             merge_delivery(ledger, names[month], delivery)

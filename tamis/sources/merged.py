@@ -1,26 +1,44 @@
 """A Parquet table that keeps the latest version of every key as batches are merged into it.
 
-A manifest lists the files that make up the table, and these hold each key once. A merge looks up
-the batch's keys in them, and writes the batch together with the files that had one of its keys as
-new files. It takes effect all at once, with its manifest. Neither readers nor later merges ever
-open a superseded file. One job at a time may merge into a table.
+A manifest lists the files that make up the table. A merge looks up the batch's keys in them, and
+writes only the rows that are new or better, with a list of the stored versions that they supersede.
+Readers leave those out, and a file is rewritten once most of it is superseded, so the rows written
+follow the size of the batches however their keys are scattered. A merge takes effect all at once,
+with its manifest. One job at a time may merge into a table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections import Counter
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tamis.operators.lookup import summarise
+from tamis.operators.lookup import mark_possibly_listed
+from tamis.operators.partitioning import FineGroups
 from tamis.sources.files import child, complete_children, data_files, read_json, write_json
 from tamis.sources.tables import small_table
 
 # Once a table has more than so many files below this size, the next merge rewrites them as well.
 MAX_SMALL_FILES, SMALL_FILE_BYTES = 32, 4 * 2**20
 
-_MANIFEST = "_manifest.json"
+# It also rewrites the files in which more than this share of the rows is superseded.
+MAX_SUPERSEDED_SHARE = 0.5
+
+# A merge gives each task, and hence each file, at least so many rows if it has them.
+FILE_ROWS = 400_000
+
+_MANIFEST, _SUPERSEDED = "_manifest.json", "superseded"
+
+
+def _name(file: str) -> str:
+    return file.rpartition("/")[2]
+
+
+def _n_superseded(lists: Iterable[dict]) -> Counter[str]:
+    """How many rows of each data file the lists name."""
+    return sum((Counter(entry["rows"]) for entry in lists), Counter())
 
 
 class MergedTable:
@@ -30,10 +48,11 @@ class MergedTable:
         self, spark: SparkSession, folder: str, schema: str, key: str, preference: Sequence[Column]
     ):
         self.spark, self.folder, self.key = spark, folder, key
-        self._schema, self._preference = schema, preference
+        self._schema, self._preference = f"{schema}, _replaces string", preference
         merges = reversed(complete_children(spark, folder))
         manifests = (read_json(spark, child(folder, merge, _MANIFEST)) for merge in merges)
-        self._manifest = next(filter(None, manifests), {"files": {}, "history": []})
+        empty = {"files": {}, "rows": {}, "superseded": [], "history": []}
+        self._manifest = empty | next(filter(None, manifests), {})
 
     @property
     def batches(self) -> list[str]:
@@ -42,59 +61,112 @@ class MergedTable:
 
     @property
     def files(self) -> list[str]:
-        """The data files in use, relative to the folder. The owner may delete all others."""
-        return list(self._manifest["files"])
+        """The Parquet files in use, relative to the folder. The owner may delete all others."""
+        lists = (file for entry in self._manifest["superseded"] for file in entry["files"])
+        return [*self._manifest["files"], *lists]
 
     def _read(self, files: Iterable[str]) -> DataFrame:
-        if paths := [child(self.folder, file) for file in files]:
-            return self.spark.read.schema(self._schema).parquet(*paths)
-        return small_table(self.spark, [], self._schema)
-
-    def _files_to_rewrite(self, batch: DataFrame) -> set[str]:
-        """Only keys are read, and Parquet's statistics skip those outside the batch's range."""
-        if not self.files:
-            return set()
-        keys = batch.select(self.key)
-        low, high = keys.select(F.min(self.key), F.max(self.key)).first()
-        stored = self.read().select(self.key, "_metadata.file_name")
-        rivals = stored.where(F.col(self.key).between(low, high)).join(keys, self.key, "semi")
-        contested = {row.file_name for row in rivals.select("file_name").distinct().collect()}
-        small = {file for file, size in self._manifest["files"].items() if size < SMALL_FILE_BYTES}
-        touched = {file for file in self.files if file.rpartition("/")[2] in contested}
-        return touched | small if len(small) > MAX_SMALL_FILES else touched
+        """All versions, with the names of their ``_file`` and of the one each ``_replaces``."""
+        if paths := [child(self.folder, file) for file in sorted(files)]:
+            rows = self.spark.read.schema(self._schema).parquet(*paths)
+            return rows.withColumn("_file", F.col("_metadata.file_name"))
+        return small_table(self.spark, [], f"{self._schema}, _file string")
+
+    def _latest(self, files: Collection[str]) -> DataFrame:
+        """The rows of the files that are not superseded. Few of them need a shuffle to tell."""
+        rows = self._read(files)
+        lists = [entry for entry in self._manifest["superseded"] if entry["rows"].keys() & files]
+        if not lists:
+            return rows
+        listed = self._read(file for entry in lists for file in entry["files"])
+        gone = listed.select(self.key, "_replaces").toDF("_gone", "_gone_from")
+        n_gone = _n_superseded(lists).total()
+        marked = mark_possibly_listed(rows, self.key, gone.select("_gone"), n_gone, "_suspect")
+        is_gone = F.equal_null(self.key, "_gone") & F.expr("_file = _gone_from")
+        cleared = marked.where("_suspect").join(gone.hint("merge"), is_gone, "anti")
+        return marked.where("NOT _suspect").union(cleared).drop("_suspect")
+
+    def _files_to_rewrite(self) -> set[str]:
+        sizes, rows = self._manifest["files"], self._manifest["rows"]
+        gone = _n_superseded(self._manifest["superseded"])
+        worn = {file for file, n in rows.items() if gone[file] > MAX_SUPERSEDED_SHARE * n}
+        small = {file for file, size in sizes.items() if size < SMALL_FILE_BYTES}
+        return worn | small if len(small) > MAX_SMALL_FILES else worn
+
+    def _winners(self, batch: DataFrame, rewritten: set[str]) -> DataFrame:
+        """The rows to write: those of the batch and of the rewritten files that nothing beats.
+
+        Superseded versions in the other files may take part, since they always lose.
+        """
+        key, file = F.col(self.key), F.col("_file")
+        n_rows, low, high = batch.select(F.count("*"), F.min(key), F.max(key)).first()
+        contenders = batch.unionByName(self._latest(rewritten), allowMissingColumns=True)
+        contenders = contenders.withColumn("_stays", F.lit(False))
+        if others := self._manifest["files"].keys() - rewritten:
+            in_range = self._read(others).where(key.between(low, high) | key.isNull())
+            keys = batch.select(key)
+            rivals = mark_possibly_listed(in_range, self.key, keys, n_rows, "_stays")
+            contenders = contenders.unionByName(rivals.where("_stays"))
+        n_moved = sum(self._manifest["rows"].get(moved, 0) for moved in rewritten)
+        groups = FineGroups.fit(batch, [self.key], n_rows, max(1, (n_rows + n_moved) // FILE_ROWS))
+        details, stored = batch.drop(self.key).columns, file.isNotNull()
+        contests = groups.summarise(
+            contenders,
+            row=F.max_by(F.struct(*details, file, "_stays"), F.struct(*self._preference, stored)),
+            rival=F.max_by(file, F.when(stored, F.struct(*self._preference))),
+        )
+        replaces = F.when(F.isnull("row._file"), F.col("rival")).alias("_replaces")
+        return contests.select(key, "row.*", replaces).where("NOT _stays").drop("_stays")
+
+    def _with_written(self, subfolder: str, rewritten: set[str]) -> dict:
+        """List the versions that a merge's rows supersede; return the manifest with its files."""
+        folder = child(self.folder, subfolder)
+        new = {child(subfolder, file.name): file.size for file in data_files(self.spark, folder)}
+        sizes, written = self._manifest["files"] | new, self._read(new)
+        paths = {_name(file): file for file in sizes}
+        mentions = written.select(F.posexplode(F.array("_file", "_replaces"))).dropna()
+        added, replaced = dict.fromkeys(new, 0), {}
+        for is_replaced, name, n in mentions.groupBy("pos", "col").count().collect():
+            (replaced if is_replaced else added)[paths[name]] = n
+
+        rows, own = self._manifest["rows"] | added, {"files": [], "rows": replaced}
+        lists = [*self._manifest["superseded"], own]
+        gone = _n_superseded(lists)
+        kept = {file for file in sizes.keys() - rewritten if gone[file] != rows.get(file)}
+        if replaced.keys() & kept:
+            listing = child(folder, _SUPERSEDED)
+            written.dropna(subset="_replaces").select(self.key, "_replaces").write.parquet(listing)
+            names = (file.name for file in data_files(self.spark, listing))
+            own["files"] = [child(subfolder, _SUPERSEDED, name) for name in names]
+        return self._manifest | {
+            "files": {file: size for file, size in sizes.items() if file in kept},
+            "rows": {file: n for file, n in rows.items() if file in kept},
+            "superseded": [entry for entry in lists if entry["rows"].keys() & kept],
+        }
 
     def merge(self, name: str, batch: DataFrame) -> None:
         """Insert the batch's new keys and replace older versions; equal ones change nothing."""
-        rewritten, stored = self._files_to_rewrite(batch), F.col("_stored")
-        old, new = self._read(sorted(rewritten)), batch.withColumn("_stored", F.lit(False))
-        details = old.drop(self.key).columns
-        contests = summarise(
-            new.unionByName(old.withColumn("_stored", F.lit(True))),
-            [self.key],
-            winner=F.max_by(F.struct(*details, stored), F.struct(*self._preference, stored)),
-            known=F.max(stored),
-        )
+        rewritten = self._files_to_rewrite()
         counts, subfolder = Observation(), f"{len(self.batches) + 1:06d}"
-        winners = contests.select(self.key, "winner.*", "known").observe(
+        winners = self._winners(batch, rewritten).observe(
             counts,
-            F.count_if(~F.col("known")).alias("n_inserted"),
-            F.count_if(F.col("known") & ~stored).alias("n_replaced"),
+            F.count_if(F.isnull("_file") & F.isnull("_replaces")).alias("n_inserted"),
+            F.count("_replaces").alias("n_replaced"),
         )
         folder = child(self.folder, subfolder)
-        winners.select(old.columns).write.mode("overwrite").parquet(folder)
+        winners.drop("_file").write.mode("overwrite").parquet(folder)
 
-        files, changes = self._manifest["files"], counts.get
+        manifest, changes = self._manifest, counts.get
         if any(changes.values()):
-            files = {file: size for file, size in files.items() if file not in rewritten}
-            files |= {child(subfolder, f.name): f.size for f in data_files(self.spark, folder)}
+            manifest = self._with_written(subfolder, rewritten)
         entry = (name, changes["n_inserted"], changes["n_replaced"])
-        manifest = {"files": files, "history": [*self._manifest["history"], entry]}
+        manifest = manifest | {"history": [*manifest["history"], entry]}
         write_json(self.spark, child(folder, _MANIFEST), manifest)
         self._manifest = manifest
 
     def read(self) -> DataFrame:
         """One row per key: its latest version."""
-        return self._read(self.files)
+        return self._latest(self._manifest["files"].keys()).drop("_file", "_replaces")
 
     def history(self) -> DataFrame:
         """The rows that each merge inserted and replaced."""

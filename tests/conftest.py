@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tamis.catalog import plain_sql
+from tamis.operators import partitioning
 from tamis.plans.sales import till_export_clean
 from tamis.session import build_session
+from tamis.sources import checkpoints
 from tests.awkward import write_awkward_tables
 from tests.support import run_sql, treat_data_as_large
 
@@ -67,6 +69,14 @@ def large(monkeypatch: pytest.MonkeyPatch) -> None:
     treat_data_as_large(monkeypatch)
 
 
+@pytest.fixture
+def tiny_tasks(monkeypatch: pytest.MonkeyPatch) -> int:
+    """Lowers the rows meant for one task to the number returned."""
+    monkeypatch.setattr(checkpoints, "SMALL_ROWS", 1000)
+    monkeypatch.setattr(partitioning, "TASK_ROWS", 200)
+    return partitioning.TASK_ROWS
+
+
 @pytest.fixture(params=["small", "large"])
 def any_size(request: pytest.FixtureRequest) -> None:
     """Runs a test once on each of the code paths for small and for large data."""
