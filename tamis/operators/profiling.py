@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -25,8 +25,10 @@ from tamis.functions.text import digit_shape
 from tamis.operators.descriptive import describe
 from tamis.operators.lookup import summarise, with_group_statistics
 from tamis.operators.ordering import running_totals
+from tamis.operators.partitioning import fits_one_task, summarise_finely
 from tamis.operators.quantiles import count_values
 from tamis.operators.reshape import FACTOR_LEVEL, OVERALL, by_factor, with_overall_group
+from tamis.session import run_concurrently
 from tamis.sources.checkpoints import settle
 from tamis.sources.tables import small_table
 
@@ -35,6 +37,9 @@ SPARSE_ABOVE = 0.5
 # 2^14 registers give distinct counts with a standard error below 1 %.
 _SKETCH_BITS = 14
 
+# A column is varied if, among about so many rows, more than this share have a value of their own.
+_VARIETY_ROWS, _VARIED_ABOVE = 50_000, 0.1
+
 _COLUMN = ("table_name", "column_name")
 
 # The types whose values are counted as they are, which is much cheaper than as text.
@@ -68,8 +73,12 @@ def _cells(
     kind: type[DataType],
     read: Callable[[StructField], list[Column]],
     slots: Sequence[str] = ("value",),
+    apart: Collection[tuple[str, str]] = (),
 ) -> tuple[DataFrame, DataFrame]:
-    """The columns of one kind, listed by ``column_no``, and all their values in one long table."""
+    """The columns of one kind, listed by ``column_no``, and their values in one long table.
+
+    The columns set ``apart``, by table and name, are listed without their values.
+    """
     listed, parts = [], []
     for table, frame in tables.items():
         fields = [field for field in frame.schema if isinstance(field.dataType, kind)]
@@ -77,13 +86,60 @@ def _cells(
         listed += [(no, table, field.name, field.dataType.simpleString()) for no, field in numbered]
         if fields:
             values = [(no, *read(field)) for no, field in numbered]
-            parts.append(frame.select(stack(values, "column_no", *slots)))
+            wanted = [row for row, field in zip(values, fields) if (table, field.name) not in apart]
+            part = frame.select(stack(wanted or values, "column_no", *slots))
+            parts.append(part if wanted else part.limit(0))
     if not parts:
         raise ValueError(f"the tables have no column of {kind.__name__}")
     schema = "column_no int, table_name string, column_name string, data_type string"
     return small_table(parts[0].sparkSession, listed, schema), reduce(DataFrame.union, parts)
 
 
+def _varied_columns(frame: DataFrame, kind: type[DataType]) -> list[str]:
+    """The columns of one kind whose distinct values might not fit in a task, going by a sample."""
+    names = [field.name for field in frame.schema if isinstance(field.dataType, kind)]
+    if not names or fits_one_task((n_rows := frame.count()) * len(names)):
+        return []
+    sample = frame.select(*map(quoted, names)).sample(min(1.0, _VARIETY_ROWS / n_rows), seed=0)
+    hashes = sample.select(F.posexplode(F.array(*(F.xxhash64(quoted(name)) for name in names))))
+    lone = hashes.groupBy("pos", "col").count().where("count = 1").groupBy("pos").count()
+    limit = _VARIED_ABOVE * min(n_rows, _VARIETY_ROWS)
+    return [names[at] for at, n_lone in lone.collect() if n_lone > limit]
+
+
+def _counted_cells(
+    tables: Mapping[str, DataFrame],
+    kind: type[DataType],
+    read: Callable[[StructField], list[Column]],
+    slots: Sequence[str] = ("value",),
+) -> tuple[DataFrame, DataFrame]:
+    """As ``_cells``, with each value of a column once, null included, and its exact count ``n``.
+
+    Columns of few values share one scan and are combined map-side. Varied ones, such as keys, would
+    fill a task's memory that way, so each is counted in a shuffle of its own.
+    """
+    columns, _ = _cells(tables, kind, read, slots)
+    spark, frames = columns.sparkSession, list(tables.values())
+    varied = run_concurrently(spark, lambda frame: _varied_columns(frame, kind), frames)
+    apart = [(table, name) for table, names in zip(tables, varied) for name in names]
+    listed = [
+        (table, field.name)
+        for table, frame in tables.items()
+        for field in frame.schema
+        if isinstance(field.dataType, kind)
+    ]
+
+    def count_apart(column: tuple[str, str]) -> DataFrame:
+        table, name = column
+        values = tables[table].select(present(tables[table].schema[name]).alias("value"))
+        counts = summarise_finely(values, ["value"], n=F.count("*"))
+        return counts.select(F.lit(listed.index(column)), *read(counts.schema["value"]), "n")
+
+    _, cells = _cells(tables, kind, read, slots, apart)
+    together = summarise(cells, cells.columns, n=F.count("*"))
+    return columns, reduce(DataFrame.union, run_concurrently(spark, count_apart, apart), together)
+
+
 def profile_columns(
     tables: Mapping[str, DataFrame], sparse_above: float = SPARSE_ABOVE
 ) -> DataFrame:
@@ -91,8 +147,7 @@ def profile_columns(
 
     Columns come by falling missing share; ``sparse`` marks those too empty to keep.
     """
-    columns, cells = _cells(tables, DataType, _in_own_slot, _SLOTS)
-    counts = summarise(cells, cells.columns, n=F.count("*"))
+    columns, counts = _counted_cells(tables, DataType, _in_own_slot, _SLOTS)
     missing = all_of(map(F.isnull, _SLOTS))
     figures = summarise(
         counts,
