@@ -1,4 +1,4 @@
-"""Repeated rows and repeated keys. Copies are combined map-side, before the shuffle."""
+"""Repeated rows and repeated keys. Large groups of copies are combined before the shuffle."""
 
 from __future__ import annotations
 
@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from tamis.functions.columns import ColumnOrName, total
 from tamis.operators.lookup import summarise
+from tamis.operators.partitioning import summarise_finely
 
 
 def count_copies(frame: DataFrame) -> DataFrame:
     """One row per distinct row, nulls being equal, with its number of ``copies``."""
-    return summarise(frame, frame.columns, copies=F.count("*"))
+    return summarise_finely(frame, frame.columns, copies=F.count("*"))
 
 
 def count_copies_in(tables: Mapping[str, DataFrame]) -> DataFrame:

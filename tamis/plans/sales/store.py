@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tamis import __version__
 from tamis.functions.columns import named
+from tamis.operators.partitioning import partitions_for
 from tamis.operators.validation import rule_report
 from tamis.plans.sales.cleaning import (
     SALES_COLUMNS,
@@ -49,7 +50,9 @@ def till_export_clean(spark: SparkSession, source: str, output: str | None = Non
     traced = traced_sales(raw, read_table(spark, source, "regions_ref"))
     steps, (key_rule, *row_rules) = journal_counts(), clean_rules()
     # The id lets a busy day span several files.
-    in_order = traced.orderBy(F.asc_nulls_last("date_vente"), "id_transaction")
+    order = F.asc_nulls_last("date_vente"), "id_transaction"
+    ranges = traced.repartitionByRange(partitions_for(spark, raw.count()), *order)
+    in_order = ranges.sortWithinPartitions(*order)
     counted = Observation()
     observed = in_order.observe(counted, *named(steps | {r.name: r.failures for r in row_rules}))
     stored = out.publish(CLEAN_TABLE, stamped(observed.select(*SALES_COLUMNS)))
