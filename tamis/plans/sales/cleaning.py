@@ -71,7 +71,7 @@ def valid_quantity() -> Column:
 def with_amounts(typed: DataFrame) -> DataFrame:
     """Give implausible and missing quantities their product's median, and value each sale.
 
-    The typed rows are read twice, so they are stored first; only the medians are ever joined.
+    The typed rows are read twice, so they should be stored; only the medians are ever joined.
     """
     valid = valid_quantity()
     quantity = F.coalesce(valid, "_median")
@@ -80,7 +80,7 @@ def with_amounts(typed: DataFrame) -> DataFrame:
         "quantite_imputee": valid.isNull(),
         "montant": F.col("prix_unitaire") * quantity,
     }
-    sales = with_group_median(materialise(typed), valid, ["produit"], "_median")
+    sales = with_group_median(typed, valid, ["produit"], "_median")
     return sales.withColumns(valued).drop("_median")
 
 
@@ -90,13 +90,18 @@ def clean_sales(raw: DataFrame, *columns: str) -> DataFrame:
     sales = with_types(as_sent(raw).distinct())
     if _IMPUTED_COLUMNS.intersection(columns):
         needed = _IMPUTATION_INPUTS.union(columns)
-        sales = with_amounts(sales.select(*(name for name in sales.columns if name in needed)))
+        typed = sales.select(*(name for name in sales.columns if name in needed))
+        sales = with_amounts(materialise(typed))
     return sales.select(*columns)
 
 
 def traced_sales(raw: DataFrame, regions: DataFrame) -> DataFrame:
     """The clean sales with what an audit needs: ``copies``, ``was_invalid`` and ``listed``."""
-    typed = with_types(count_copies(as_sent(raw)))
+    return with_traces(materialise(with_types(count_copies(as_sent(raw)))), regions)
+
+
+def with_traces(typed: DataFrame, regions: DataFrame) -> DataFrame:
+    """``traced_sales`` from stored rows that are distinct and typed, with their ``copies``."""
     was_invalid = F.isnotnull("quantite") & valid_quantity().isNull()
     sales = with_amounts(typed.withColumn("was_invalid", was_invalid))
     return mark_listed(sales, "region", regions.select("region"), "listed")

@@ -2,19 +2,21 @@
 
 Cleaning the export anew for every delivery would multiply the work by their number. Instead each
 distinct sale is dated by its first delivery and summed into cells once. Only those cells are
-repeated for the later deliveries, and valued with the median quantities known at the time.
+repeated for the later deliveries, and valued with the median quantities known at the time. The
+latest clean table is made from the same distinct sales.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tamis.functions.aggregates import sum_or_zero
 from tamis.functions.columns import constant_array, stack
 from tamis.operators.lookup import attach, mark_listed, summarise
+from tamis.operators.partitioning import summarise_finely
 from tamis.operators.quantiles import medians
 from tamis.plans.sales.cleaning import (
     MOBILE_PAYMENTS,
@@ -27,7 +29,7 @@ from tamis.plans.sales.ledger import delivery_digests, delivery_month
 from tamis.plans.sales.products import regional_price_tests
 from tamis.plans.sales.revenue import payment_mix_progress
 from tamis.plans.sales.shops import shop_league_table
-from tamis.plans.sales.store import ensure_clean_table, stamped
+from tamis.plans.sales.store import TypedExport, ensure_clean_table, inputs_digest, stamped
 from tamis.session import run_concurrently
 from tamis.sources.checkpoints import materialise
 from tamis.sources.files import read_json, write_json
@@ -42,13 +44,17 @@ _SCHEMA = """
     n_shops bigint, n_mobile bigint, revenue double, mean_basket double, revenue_before double"""
 
 
+def _earliest() -> Column:
+    """Aggregate: the least ``since``. It is taken as a number, which needs no sort."""
+    digits = F.lpad(F.min(F.replace("since", F.lit("-"), F.lit("")).cast("int")), 6, "0")
+    return F.concat(digits.substr(1, 4), F.lit("-"), digits.substr(5, 2))
+
+
 def _first_arrivals(raw: DataFrame) -> DataFrame:
-    """Each distinct sale, typed, with its ``valid`` quantity and ``since`` when it is known."""
+    """Each distinct sale, typed, with its ``copies`` and ``since`` when it is known."""
     sent = as_sent(raw.withColumn("since", delivery_month()))
-    number = F.min(F.replace("since", F.lit("-"), F.lit("")).cast("int"))
-    since = F.format_string("%04d-%02d", (number / 100).cast("int"), number % 100)
-    sales = with_types(summarise(sent, sent.drop("since").columns, since=since))
-    return sales.withColumns({"month_end": F.last_day("date_vente"), "valid": valid_quantity()})
+    sale = sent.drop("since").columns
+    return with_types(summarise_finely(sent, sale, copies=F.count("*"), since=_earliest()))
 
 
 def _as_of(frame: DataFrame, deliveries: Sequence[str]) -> DataFrame:
@@ -89,7 +95,7 @@ def _figures(sales: DataFrame, cells: DataFrame, deliveries: Sequence[str]) -> D
         revenue=revenue,
         mean_basket=F.try_divide(revenue, F.expr("sum(if(median IS NULL, n_valued, n_priced))")),
     )
-    openings = summarise(sales, [*_LINE, "boutique"], since=F.min("since"))
+    openings = summarise_finely(sales, [*_LINE, "boutique"], since=_earliest())
     new_shops = summarise(openings, [*_LINE, "since"], n=F.count("boutique"))
     shops = summarise(_as_of(new_shops, deliveries), key, n_shops=F.sum("n"))
     before = F.lag("revenue").over(Window.partitionBy(*_LINE).orderBy("delivery"))
@@ -105,7 +111,7 @@ def _audits(
 ) -> tuple[DataFrame, DataFrame]:
     """The cleaning journal and the validation report as of each delivery."""
     received = raw.groupBy(delivery_month().alias("since")).agg(F.count("*").alias("n_read"))
-    first_seen = summarise(sales, ["id_transaction"], since=F.min("since"))
+    first_seen = summarise_finely(sales, ["id_transaction"], since=_earliest())
     arrivals = received.unionByName(summarise(first_seen, ["since"], n_ids=F.count("*")), True)
     listed = mark_listed(cells, "region", regions.select("region"), "listed")
     steps = {
@@ -137,11 +143,16 @@ def _audits(
 
 
 def _publish_deliveries(
-    out: Output, raw: DataFrame, regions: DataFrame, deliveries: Sequence[str], first: int
+    out: Output,
+    raw: DataFrame,
+    regions: DataFrame,
+    arrivals: DataFrame,
+    deliveries: Sequence[str],
+    first: int,
 ) -> None:
     """Write the partitions of the deliveries from number ``first`` on, and leave the others."""
     needed = deliveries[max(first - 1, 0) :]
-    sales = materialise(_first_arrivals(raw))
+    sales = arrivals.withColumns({"month_end": F.last_day("date_vente"), "valid": valid_quantity()})
     cells = _valued_cells(sales, needed)
     journal, validation = _audits(raw, regions, sales, cells, needed)
     tables = {"": _figures(sales, cells, needed), "_journal": journal, "_validation": validation}
@@ -160,18 +171,21 @@ def sales_dashboard_refresh(
     run writes those from the first new or changed delivery on. It also refreshes the clean sales,
     and the shop ranking, payment mix and regional price tests that are made from them.
     """
-    out, raw = Output(spark, output), import_table(spark, source, "ventes").rows
+    out, inputs = Output(spark, output), inputs_digest(spark, source)
+    raw = import_table(spark, source, "ventes").rows
     record = out.path(f"{DASHBOARD}_deliveries.json")
     digests, published = delivery_digests(raw), read_json(spark, record) or {}
     changed = [at for at, month in enumerate(digests) if digests[month] != published.get(month)]
+    typed = TypedExport(materialise(_first_arrivals(raw)), inputs) if changed else None
 
     def refresh_history() -> None:
         if changed:
             regions = read_table(spark, source, "regions_ref")
-            _publish_deliveries(out, raw, regions, list(digests), changed[0])
+            _publish_deliveries(out, raw, regions, typed.rows, list(digests), changed[0])
 
     def refresh_latest() -> None:
-        ensure_clean_table(spark, source, out.folder)
+        undated = typed and typed._replace(rows=typed.rows.drop("since"))
+        ensure_clean_table(spark, source, out.folder, undated)
         for report in LATEST_REPORTS:
             out.publish(report.__name__, report(spark, source, out.folder))
 

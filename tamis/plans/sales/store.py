@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from tamis.plans.sales.cleaning import (
     clean_sales,
     journal_counts,
     traced_sales,
+    with_traces,
 )
 from tamis.session import run_concurrently
 from tamis.sources.files import read_json, write_json
@@ -27,12 +29,19 @@ CLEAN_TABLE = "till_export_clean"
 _INPUTS_RECORD = "_inputs.json"
 
 
+class TypedExport(NamedTuple):
+    """Stored distinct, typed ``rows`` with their ``copies``, and the digest of their ``inputs``."""
+
+    rows: DataFrame
+    inputs: str
+
+
 def stamped(table: DataFrame) -> DataFrame:
     """The table with its run date and job version."""
     return table.withColumns({"run_date": F.current_date(), "job_version": F.lit(__version__)})
 
 
-def _inputs_digest(spark: SparkSession, source: str) -> str:
+def inputs_digest(spark: SparkSession, source: str) -> str:
     """Changes with the name, size or time of any input file."""
     files = [table_files(spark, source, table) for table in ("ventes", "regions_ref")]
     return hashlib.sha256(repr(files).encode()).hexdigest()
@@ -45,9 +54,16 @@ def till_export_clean(spark: SparkSession, source: str, output: str | None = Non
     journal, the validation of the clean rows, and the CSV lines that could not be read, with their
     counts. The table only counts as present once all of these are, and its inputs are recorded.
     """
-    out, inputs = Output(spark, output), _inputs_digest(spark, source)
+    return _publish_clean_table(spark, source, Output(spark, output))
+
+
+def _publish_clean_table(
+    spark: SparkSession, source: str, out: Output, typed: TypedExport | None = None
+) -> DataFrame:
+    inputs = typed.inputs if typed else inputs_digest(spark, source)
     raw, rejects = import_table(spark, source, "ventes")
-    traced = traced_sales(raw, read_table(spark, source, "regions_ref"))
+    regions = read_table(spark, source, "regions_ref")
+    traced = with_traces(typed.rows, regions) if typed else traced_sales(raw, regions)
     steps, (key_rule, *row_rules) = journal_counts(), clean_rules()
     # The id lets a busy day span several files.
     order = F.asc_nulls_last("date_vente"), "id_transaction"
@@ -71,18 +87,21 @@ def till_export_clean(spark: SparkSession, source: str, output: str | None = Non
     return stored.select(*SALES_COLUMNS)
 
 
-def ensure_clean_table(spark: SparkSession, source: str, store: str) -> None:
+def ensure_clean_table(
+    spark: SparkSession, source: str, store: str, typed: TypedExport | None = None
+) -> None:
     """Build the clean table if it is absent, or was made from other files than the source has now.
 
-    A finished table is trusted as it is when the source no longer holds the raw tables.
+    A finished table is trusted as it is when the source no longer holds the raw tables. A caller
+    who has already ``typed`` the export spares that work.
     """
     recorded = read_json(spark, Output(spark, store).path(CLEAN_TABLE, _INPUTS_RECORD))
     try:
-        is_current = recorded == _inputs_digest(spark, source)
+        is_current = recorded == inputs_digest(spark, source)
     except FileNotFoundError:
         is_current = recorded is not None
     if not is_current:
-        till_export_clean(spark, source, store)
+        _publish_clean_table(spark, source, Output(spark, store), typed)
 
 
 def load_sales(spark: SparkSession, source: str, store: str | None, *columns: str) -> DataFrame:
