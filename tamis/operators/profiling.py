@@ -211,9 +211,9 @@ def summarise_numbers(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def summarise_texts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Count, distinct count and mode (the smallest of equals) of every text column."""
-    columns, cells = _cells(tables, StringType, _as_text)
+    columns, counts = _counted_cells(tables, StringType, _as_text)
     figures = summarise(
-        count_values(cells, "value", ["column_no"]),
+        counts.dropna(subset="value"),
         ["column_no"],
         n=F.sum("n"),
         n_distinct=F.count("*"),

@@ -30,3 +30,11 @@ def test_only_varied_columns_are_profiled_in_shuffles_of_their_own(tables, capsy
         ("u", "the.key", "string", 4000, 1000, 25.0, 3000, "K0", False),
     ]
     assert_rows(profile, expected)
+
+
+def test_only_varied_texts_are_summarised_in_shuffles_of_their_own(tables, capsys):
+    summary = profiling.summarise_texts(tables)
+    widths = sized_shuffles(summary, capsys)
+    assert len(widths) == 2 and min(widths) >= 20
+    keys = [(table, "the.key", 3000, 3000, "K0", 1) for table in tables]
+    assert_rows(summary, [*keys, ("t", "kind", 4000, 2, "a", 3000)])
