@@ -18,6 +18,11 @@ def count_copies(frame: DataFrame) -> DataFrame:
     return summarise_finely(frame, frame.columns, copies=F.count("*"))
 
 
+def distinct_rows(frame: DataFrame) -> DataFrame:
+    """One row per distinct row, in tasks of bounded size even if few rows are repeated."""
+    return summarise_finely(frame, frame.columns, _copies=F.count("*")).drop("_copies")
+
+
 def count_copies_in(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every distinct row of like tables, with its number of copies under each table's name."""
     marked = (

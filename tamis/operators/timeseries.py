@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from tamis.functions.columns import ColumnOrName
 from tamis.functions.dates import period_end, period_number
 from tamis.operators.lookup import summarise
+from tamis.operators.partitioning import partitions_for
+
+# A task that chains windows holds each row in several sorts at once.
+_SORTS_PER_TASK = 4
 
 
 def along(date: ColumnOrName, by: Sequence[str] = ()) -> WindowSpec:
@@ -33,6 +37,13 @@ def moving_mean(
     return F.when(F.count(value).over(window) == width, F.avg(value).over(window))
 
 
+def calendar_partitions(frame: DataFrame, date: str, by: Sequence[str]) -> int:
+    """Enough partitions for windows over all series, once every absent day has its row."""
+    spans = summarise(frame, by, _days=F.datediff(F.max(date), F.min(date)) + 1)
+    n_days = spans.select(F.sum("_days")).first()[0] or 0
+    return partitions_for(frame.sparkSession, _SORTS_PER_TASK * n_days)
+
+
 def fill_calendar(
     series: DataFrame, date: str, by: Sequence[str] = (), period: str = "day"
 ) -> DataFrame:

@@ -11,11 +11,17 @@ from pyspark.sql import functions as F
 
 from tamis.functions.dates import period_end, period_number
 from tamis.functions.numeric import finite, is_finite, nan_to_null, void_outside
-from tamis.operators.duplicates import count_copies
+from tamis.operators.duplicates import count_copies, distinct_rows
 from tamis.operators.lookup import summarise
 from tamis.operators.outliers import FENCE_SLACK, far_from_median, fences
 from tamis.operators.reshape import lengthen, widen
-from tamis.operators.timeseries import along, calendar_gaps, fill_calendar, interpolate
+from tamis.operators.timeseries import (
+    along,
+    calendar_gaps,
+    calendar_partitions,
+    fill_calendar,
+    interpolate,
+)
 from tamis.sources.tables import Output, read_table
 
 MEASURES = {
@@ -41,6 +47,12 @@ def _readings(spark: SparkSession, source: str, *measures: str) -> DataFrame:
     return read_table(spark, source, "meteo").select("station", "jour", *values)
 
 
+def _by_station(readings: DataFrame) -> DataFrame:
+    """The distinct readings, laid out for windows over each station's full calendar."""
+    partitions = calendar_partitions(readings, "jour", _STATION)
+    return distinct_rows(readings).repartition(partitions, *_STATION)
+
+
 def weather_audit(spark: SparkSession, source: str) -> DataFrame:
     """Audit each station for repeats, absent days, missing values and impossible temperatures."""
     first, last, n_days = F.min("jour"), F.max("jour"), F.count("*")
@@ -68,7 +80,7 @@ def weather_clean(
 ) -> DataFrame:
     """Void impossible temperatures, restore the full calendar and interpolate short gaps."""
     plausible = void_outside("temp_moy_c", *PLAUSIBLE_TEMPERATURES)
-    readings = _readings(spark, source).withColumn("temp_moy_c", plausible).distinct()
+    readings = _by_station(_readings(spark, source).withColumn("temp_moy_c", plausible))
     no_temperature = F.isnull("temp_moy_c")
     days = fill_calendar(readings, "jour", _STATION).withColumn("temp_imputee", no_temperature)
     clean = interpolate(days, "jour", ["temp_moy_c", "humidite_pct"], max_gap_days, _STATION)
@@ -126,7 +138,7 @@ def station_month_sheet(spark: SparkSession, source: str) -> DataFrame:
 def station_past_features(spark: SparkSession, source: str) -> DataFrame:
     """Build daily features for predicting the temperature from a station's earlier days only."""
     temperature = void_outside("temp_moy_c", *PLAUSIBLE_TEMPERATURES)
-    readings = _readings(spark, source, "temp_moy_c", "precip_mm").distinct()
+    readings = _by_station(_readings(spark, source, "temp_moy_c", "precip_mm"))
     days = fill_calendar(readings.withColumn("temp_moy_c", temperature), "jour", _STATION)
     series, value = along("jour", _STATION), F.col("temp_moy_c")
     week, past = series.rowsBetween(-7, -1), series.rowsBetween(Window.unboundedPreceding, -1)
