@@ -4,9 +4,9 @@ Equal rows are first merged into weighted *sites*, each named by its smallest ke
 search finds the core sites. A second links them within each cell of space, and the few local
 groups that touch across cells are joined as a graph. No pair of neighbours is ever shuffled.
 
-In a dense clump every site would visit every cell. So *crowded* sites, which a few witnesses
-alone prove to be cores, stay at home but for some scouts. Afterwards they visit only the cells that
-hold crowded sites of another cluster, which finds every link that the scouts missed.
+The denser a region, the more cells each site would visit. So *crowded* sites, which their own cell
+alone proves to be cores, stay at home but for some scouts. Afterwards they visit only the cells
+that hold crowded sites of a larger cluster, which finds every link that the scouts missed.
 """
 
 from __future__ import annotations
@@ -20,16 +20,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from tamis.functions.draws import uniform
 from tamis.operators.batches import as_matrix, fold_batches
 from tamis.operators.clustering.points import Points
 from tamis.operators.geometry import pairs_within, squared_distances
 from tamis.operators.graph import connected_components, merge_components, rename_nodes
-from tamis.operators.lookup import attach, summarise
+from tamis.operators.lookup import attach, summarise, with_group_statistics
 from tamis.operators.quantiles import frequency_table
-from tamis.operators.spatial import Cells, Route, meet, with_reach
+from tamis.operators.spatial import Cells, Route, meet
 from tamis.sources.checkpoints import materialise
 
 _log = logging.getLogger(__name__)
@@ -45,7 +45,12 @@ _RADIUS_PROBES = 500
 _RADIUS_FACTORS = (1, 2, 0.5, 4, 0.25, 8, 16, 1 / 16, 64)
 
 SCOUT_SHARE = 0.002
-_WITNESSES = 64
+
+# A site is compared with so many sites of its cell in turn, until they prove it to be a core.
+_WITNESSES = (64, 1024, math.inf)
+
+# The larger the cells, the fewer of them lie within a site's radius.
+_CELL_GROWTH = 4
 
 
 @dataclass(frozen=True)
@@ -54,7 +59,6 @@ class Sites:
 
     table: DataFrame
     n: int
-    least_rows: int
     typical_rows: int
     axes: list[str]
     cells: Cells
@@ -65,8 +69,9 @@ class Sites:
         axes = list(points.axes)
         merged = summarise(points.rows, axes, site=F.min(points.key), rows=F.count("*"))
         table = materialise(merged.withColumn("_space", F.lit(0)))
-        n, least, typical = table.selectExpr("count(*)", "min(rows)", "exp(avg(ln(rows)))").first()
-        return cls(table, n, least or 1, round(typical or 1), axes, Cells.fit(table, n, axes, [0]))
+        n, typical = table.selectExpr("count(*)", "exp(avg(ln(rows)))").first()
+        cells = Cells.fit(table, n, axes, [0], _CELL_GROWTH)
+        return cls(table, n, round(typical or 1), axes, cells)
 
 
 def _guess_radius(points: Points, sites: Sites, min_points: int) -> float:
@@ -110,14 +115,36 @@ def _over_neighbours(
     return meet(sites.cells, probes, sites.n, hosts.select("_space", *axes, column), visit, schema)
 
 
+def _with_crowded(sites: Sites, radius: float, min_points: int) -> DataFrame:
+    """The sites with ``crowded``: whether they have ``min_points`` neighbours in their own cell."""
+    axes, table, cells = sites.axes, sites.table, sites.cells
+    columns = table.columns
+
+    def look_around(visitors: pa.Table, residents: pa.Table) -> pa.Table:
+        points, others = as_matrix(visitors, axes), as_matrix(residents, axes)
+        rows, crowded = residents["rows"].to_numpy(), np.zeros(len(points), bool)
+        order = np.lexsort(others.T)
+        for step in dict.fromkeys(max(1, int(len(others) / n)) for n in _WITNESSES):
+            unsure, witnesses = np.flatnonzero(~crowded), order[::step]
+            found, weights = np.zeros(len(unsure), np.int64), rows[witnesses]
+            for visitor, witness in pairs_within(points[unsure], others[witnesses], radius):
+                np.add.at(found, visitor, weights[witness])
+            crowded[unsure] = found >= min_points
+        return visitors.select(columns).append_column("crowded", [crowded])
+
+    schema = StructType([*table.schema, StructField("crowded", BooleanType())])
+    hosts = table.drop("site")
+    return meet(cells, table, sites.n, hosts, look_around, schema, cells.stay_home, all_parts=False)
+
+
 def _with_flags(sites: Sites, radius: float, min_points: int) -> DataFrame:
     """The sites with ``crowded`` and ``core``."""
-    enough_sites = math.ceil(min_points / sites.least_rows)
-    bounded = with_reach(sites.cells, sites.table, sites.n, sites.table, enough_sites, _WITNESSES)
-    marked = materialise(bounded.withColumn("crowded", F.col("_reach") <= radius).drop("_reach"))
-    probes = marked.withColumn("_reach", F.when(F.col("crowded"), 0.0).otherwise(radius))
+    marked = materialise(_with_crowded(sites, radius, min_points))
+    unsure = marked.where("NOT crowded")
+    probes = unsure.select("site", "_space", *sites.axes, F.lit(radius).alias("_reach"))
     counted = _over_neighbours(sites, probes, sites.table, "rows", radius, np.add)
-    return materialise(summarise(counted, marked.columns, core=F.sum("found") >= min_points))
+    decided = unsure.join(summarise(counted, ["site"], core=F.sum("found") >= min_points), "site")
+    return materialise(marked.where("crowded").withColumn("core", F.lit(True)).unionByName(decided))
 
 
 def _min_points_for_noise(sites: Sites, radius: float, least: int) -> int | None:
@@ -186,7 +213,7 @@ def _first_clusters(sites: Sites, flagged: DataFrame, radius: float) -> DataFram
     """Each core ``site`` with its ``cluster_id`` so far, and each border with those it touches."""
     stays = F.col("crowded") & (uniform("site", "scouts") >= SCOUT_SHARE)
     probes = flagged.withColumn("_reach", F.when(stays, 0.0).otherwise(radius))
-    links = _links(sites, probes, radius)
+    links = _links(sites, probes.drop("rows", "crowded"), radius)
     members = materialise(summarise(links, ["site", "core"], groups=F.collect_set("group")))
     core, smallest = F.col("core"), F.array_min("groups")
     bridges = members.where(core & (F.size("groups") > 1)).select(smallest, F.explode("groups"))
@@ -196,9 +223,14 @@ def _first_clusters(sites: Sites, flagged: DataFrame, radius: float) -> DataFram
 
 
 def _missed_links(sites: Sites, crowded: DataFrame, radius: float) -> DataFrame:
-    """Pairs of clusters whose crowded sites are neighbours. Of two, the later by hash travels."""
-    cells, clusters = sites.cells, {"site": F.col("cluster_id"), "_turn": F.xxhash64("cluster_id")}
-    probes = materialise(crowded.withColumns({**clusters, "_reach": F.lit(radius)}))
+    """Pairs of clusters whose crowded sites are neighbours. Of two, the smaller travels."""
+    cells, named = sites.cells, F.col("cluster_id").alias("site")
+    members = materialise(crowded.select(named, "core", "_space", *sites.axes))
+    # Clusters take turns by the magnitude of their size, the largest first, and then by hash.
+    magnitude = F.shiftleft(F.floor(F.log2(F.count("*"))), 57)
+    turn = F.shiftrightunsigned(F.xxhash64("site"), 7) - magnitude
+    in_turn = materialise(with_group_statistics(members, ["site"], _turn=turn))
+    probes = in_turn.withColumn("_reach", F.lit(radius))
     earliest = cells.minima(probes, "_turn")
 
     def route(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:

@@ -29,6 +29,7 @@ PROBES_PER_TASK = 200_000
 RESIDENTS_PER_TASK = 32_768
 
 _SAMPLES_PER_CELL = 64
+_ENOUGH_CELLS = 64
 
 Route = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 Wanted = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -100,10 +101,19 @@ class Cells:
 
     @classmethod
     def fit(
-        cls, residents: DataFrame, n_rows: int, coordinates: Sequence[str], spaces: Iterable[int]
+        cls,
+        residents: DataFrame,
+        n_rows: int,
+        coordinates: Sequence[str],
+        spaces: Iterable[int],
+        max_growth: int = 1,
     ) -> Cells:
-        """Grow the trees on a sample whose size is bounded by ``MAX_CELLS``."""
-        share = min(1.0, _SAMPLES_PER_CELL / max(CELL_ROWS, n_rows / MAX_CELLS))
+        """Grow the trees on a sample whose size is bounded by ``MAX_CELLS``.
+
+        Cells hold up to ``max_growth`` times ``CELL_ROWS``, as long as there are enough of them.
+        """
+        cell_rows = np.clip(n_rows / _ENOUGH_CELLS, CELL_ROWS, max_growth * CELL_ROWS)
+        share = min(1.0, _SAMPLES_PER_CELL / max(float(cell_rows), n_rows / MAX_CELLS))
         sample = residents.select("_space", *coordinates).sample(share, seed=0)
         return cls(sample.toArrow(), share, coordinates, spaces)
 
@@ -119,6 +129,10 @@ class Cells:
             nodes[moving] = self.child[at] + (points[moving, self.axis[at]] >= self.cut[at])
         return nodes
 
+    def stay_home(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """The route on which every row visits its own cell only."""
+        return np.arange(batch.num_rows), self.home(batch)
+
     def within(
         self, batch: pa.RecordBatch, wanted: Wanted | None = None
     ) -> tuple[np.ndarray, np.ndarray]:
@@ -246,9 +260,7 @@ def with_reach(
             reach[rows] = np.partition(distances(points[rows], others), k - 1)[:, k - 1] * SLACK
         return visitors.select(columns).append_column("_reach", [reach])
 
-    def go_home(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        return np.arange(batch.num_rows), cells.home(batch)
-
     schema = StructType([*probes.schema, StructField("_reach", DoubleType())])
     hosts = residents.select("_space", *axes)
-    return meet(cells, probes, n_probes, hosts, look_around, schema, go_home, all_parts=False)
+    route = cells.stay_home
+    return meet(cells, probes, n_probes, hosts, look_around, schema, route, all_parts=False)
