@@ -1,4 +1,8 @@
-"""Random forests from Spark ML, trained repeatably on an array of features of all given rows."""
+"""Random forests, trained repeatably on an array of features of all given rows.
+
+Spark ML takes every row through every tree at every level. Where many rows fall into the same
+bins, the same kind of forest is grown from their counts instead.
+"""
 
 from __future__ import annotations
 
@@ -11,7 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tamis.functions.draws import DEFAULT_SEED
-from tamis.sources.checkpoints import checkpoint
+from tamis.operators.lookup import summarise
+from tamis.operators.models.counted_forest import CountedForest, Grid
+from tamis.sources.checkpoints import checkpoint, is_small, materialise
+
+# Each task that grows trees from counts holds all of them, so there may be no more than these.
+MAX_COUNTS = 200_000
 
 # Every partition sends its own split statistics for every node, so it should hold many rows, and
 # the more so the more partitions there are. The second number is as many as a task should hold.
@@ -65,11 +74,17 @@ def fit_forest(
     n_classes: int,
     features: Column,
     settings: ForestSettings,
-) -> Forest | None:
+) -> Forest | CountedForest | None:
     """Train on rows whose ``label`` is a class number from 0; None if there are no rows."""
     n_rows = training.count()
     if not n_rows:
         return None
+    if not is_small(n_rows):
+        grid = Grid.fit(training, key, features, n_rows, settings.seed)
+        located = grid.with_cell(training, label.cast("bigint").alias("_label"))
+        counts = materialise(summarise(located, located.columns, n=F.count("*")))
+        if counts.count() <= min(MAX_COUNTS, n_rows / 2):
+            return CountedForest.fit(grid, counts, n_classes, settings)
     least, most = _ROWS_PER_PARTITION
     partitions = max(math.isqrt(n_rows // least), math.ceil(n_rows / most))
     classes = {"ml_attr": {"type": "nominal", "num_vals": max(n_classes, 2)}}
