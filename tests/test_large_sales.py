@@ -32,3 +32,16 @@ def test_the_clean_table_is_made_and_sorted_in_bounded_tasks(
     dates = pd.concat(files).date_vente
     assert dates.head(dates.count()).is_monotonic_increasing
     assert_matches_sql(clean, plain_sql()["till_export_clean"], source)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "till_cleaning_journal",
+    ],
+)
+def test_reports_remove_copies_in_bounded_tasks(spark, source, task_loads, name):
+    report = getattr(sales, name)(spark, source)
+    assert max(task_loads) < 2
+    if statement := plain_sql().get(name):
+        assert_matches_sql(report, statement, source)
