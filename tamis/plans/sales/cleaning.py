@@ -10,7 +10,7 @@ from tamis.functions.columns import stack
 from tamis.functions.dates import parse_date
 from tamis.functions.numeric import canonical, nan_to_null
 from tamis.functions.text import extract_number, matches, normalise_name
-from tamis.operators.duplicates import count_copies
+from tamis.operators.duplicates import count_copies, distinct_rows
 from tamis.operators.imputation.simple import with_group_median
 from tamis.operators.lookup import mark_listed, summarise
 from tamis.operators.validation import Rule, forbid, require, unique
@@ -87,7 +87,7 @@ def with_amounts(typed: DataFrame) -> DataFrame:
 def clean_sales(raw: DataFrame, *columns: str) -> DataFrame:
     """The clean sales, one per distinct raw row. Naming columns spares the work for the others."""
     columns = columns or SALES_COLUMNS
-    sales = with_types(as_sent(raw).distinct())
+    sales = with_types(distinct_rows(as_sent(raw)))
     if _IMPUTED_COLUMNS.intersection(columns):
         needed = _IMPUTATION_INPUTS.union(columns)
         typed = sales.select(*(name for name in sales.columns if name in needed))
