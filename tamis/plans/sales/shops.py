@@ -10,6 +10,7 @@ from tamis.functions.columns import named, recode
 from tamis.functions.numeric import percent
 from tamis.operators.joins import align, join_with_origin
 from tamis.operators.lookup import summarise
+from tamis.operators.partitioning import summarise_finely
 from tamis.operators.quantiles import with_ranks
 from tamis.operators.timeseries import carry_forward
 from tamis.plans.sales.store import load_sales
@@ -59,7 +60,7 @@ def shop_half_year_comparison(
 def shop_product_totals(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """Build the shop-by-product revenue matrix with totals per shop, per product and overall."""
     sales = load_sales(spark, source, store, *_ARTICLE, "quantite", "montant")
-    cells = summarise(
+    cells = summarise_finely(
         sales.dropna(subset="boutique"),
         _ARTICLE,
         units=sum_or_zero("quantite"),

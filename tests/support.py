@@ -51,6 +51,12 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 
 
+def fullest_task(frame: DataFrame) -> int:
+    """The most rows that one task gives."""
+    tasks = frame.selectExpr("*", "spark_partition_id() AS task").toArrow()["task"]
+    return tasks.to_pandas().value_counts().max()
+
+
 def _same(actual: object, expected: object, tolerance: float, floor: float) -> bool:
     if isinstance(actual, (list, tuple)) and isinstance(expected, (list, tuple)):
         pairs = zip(actual, expected)
