@@ -12,6 +12,7 @@ from tamis.functions.aggregates import sum_or_zero
 from tamis.functions.columns import all_known
 from tamis.functions.text import match_ratio
 from tamis.operators.lookup import sized_for_join, summarise
+from tamis.operators.partitioning import summarise_finely
 from tamis.sources.checkpoints import measure, settle
 
 ORIGINS = ("both", "left_only", "right_only")
@@ -58,11 +59,11 @@ def join_report(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFra
     """One row that tells what joining would give: repeated keys, orphans and result sizes.
 
     Sizes come from key counts, so a many-to-many blow-up is measured without being produced.
-    A key that holds a null matches nothing.
+    A key that holds a null matches nothing. Both sides should be cheap to reread.
     """
     is_left, n_left, n_right = F.col("_left"), F.col("_n_left"), F.col("_n_right")
     sides = left.select(*on, F.lit(True).alias("_left")).union(right.select(*on, F.lit(False)))
-    keys = summarise(sides, on, _n_left=F.count_if(is_left), _n_right=F.count_if(~is_left))
+    keys = summarise_finely(sides, on, _n_left=F.count_if(is_left), _n_right=F.count_if(~is_left))
     usable = all_known(on)
     matched = usable & (n_left > 0) & (n_right > 0)
     totals = summarise(
