@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from tamis.functions.columns import all_of, named, total
+from tamis.operators.partitioning import partitions_for
 from tamis.sources.checkpoints import measure
 
 BROADCAST_BYTES = 64 * 2**20
@@ -45,17 +46,38 @@ def _same_key(left: Sequence[str], right: Sequence[str]) -> Column:
     return all_of(F.equal_null(a, b) for a, b in zip(left, right, strict=True))
 
 
+def _join_in(
+    partitions: int,
+    left: DataFrame,
+    right: DataFrame,
+    left_keys: Sequence[str],
+    right_keys: Sequence[str],
+    how: str,
+) -> DataFrame:
+    """Join in so many tasks. Null keys match each other."""
+    # Structs match on null fields too, and unlike ``equal_null`` they keep the partitions given.
+    key_type = left.select(*left_keys).union(right.select(*right_keys)).schema
+    left_key, right_key = (F.struct(*keys).cast(key_type) for keys in (left_keys, right_keys))
+    left, right = left.repartition(partitions, left_key), right.repartition(partitions, right_key)
+    return left.join(right.hint("merge"), left_key == right_key, how)
+
+
 def _salted_join(
     frame: DataFrame, side: DataFrame, on: Sequence[str], side_keys: Sequence[str], how: str
 ) -> DataFrame:
     """A shuffle join in which the rows of the most frequent keys are spread over many tasks.
 
     The side's rows for those keys are repeated once per salt. Which keys count as hot affects
-    only the balance of the work, never the result.
+    only the balance of the work, never the result. If the session's shuffle partitions would leave
+    a task too many rows to sort, more are used.
     """
-    salts = min(_MAX_SALTS, int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    spark = frame.sparkSession
+    usual_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    salts = min(_MAX_SALTS, usual_partitions)
     hot_keys = [f"_hot_{number}" for number in range(len(on))]
     seen = frame.sample(HOT_KEY_SAMPLE, seed=0).groupBy(*on).count().toDF(*hot_keys, "_heat")
+    seen, n_sampled = measure(seen, F.sum("_heat"))
+    partitions = partitions_for(spark, round((n_sampled or 0) / HOT_KEY_SAMPLE))
     hot, _ = sized_for_join(seen.where("_heat > 1").orderBy(F.desc("_heat")).limit(_MAX_HOT_KEYS))
 
     def salted(rows: DataFrame, keys: Sequence[str], salt: Column) -> DataFrame:
@@ -65,7 +87,11 @@ def _salted_join(
     parts = F.when(F.isnull("_heat"), 1).otherwise(salts)
     left = salted(frame, on, F.pmod(F.spark_partition_id(), parts).alias("_salt"))
     right = salted(side, side_keys, F.explode(F.sequence(F.lit(0), parts - 1)).alias("_copy"))
-    joined = left.join(right, _same_key([*on, "_salt"], [*side_keys, "_copy"]), how)
+    left_keys, right_keys = [*on, "_salt"], [*side_keys, "_copy"]
+    if partitions > usual_partitions:
+        joined = _join_in(partitions, left, right, left_keys, right_keys, how)
+    else:
+        joined = left.join(right, _same_key(left_keys, right_keys), how)
     return joined.drop("_salt", "_copy")
 
 

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tamis.operators.lookup import summarise
+from tamis.functions.columns import named
 from tamis.sources.checkpoints import is_small
 
 # About so many rows are grouped or sorted by one task.
@@ -66,9 +66,9 @@ class FineGroups:
         """One row per group, with each aggregate under its keyword."""
         is_hot = F.xxhash64(*self.by).isin(*self.hot) if self.hot else F.lit(False)
         rare = frame.where(~is_hot).repartition(self.partitions, *self.by)
-        groups = summarise(rare, self.by, **aggregates)
+        groups = rare.groupBy(*self.by).agg(*named(aggregates))
         if self.hot:
-            return groups.union(summarise(frame.where(is_hot), self.by, **aggregates))
+            return groups.union(frame.where(is_hot).groupBy(*self.by).agg(*named(aggregates)))
         return groups
 
 
@@ -76,6 +76,6 @@ def summarise_finely(frame: DataFrame, by: Sequence[str], /, **aggregates: Colum
     """Like ``summarise``, for about as many groups as rows. The frame should be cheap to reread."""
     n_rows = frame.count()
     if is_small(n_rows):
-        return summarise(frame, by, **aggregates)
+        return frame.groupBy(*by).agg(*named(aggregates))
     groups = FineGroups.fit(frame, by, n_rows, partitions_for(frame.sparkSession, n_rows))
     return groups.summarise(frame, **aggregates)
